@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import parse_leading_date, period_end, period_start
 from lapsewatch.functions.status import detail, hyphen_piece, state
-from lapsewatch.functions.values import parse_number
+from lapsewatch.functions.values import evaluated_once, parse_number
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
@@ -63,12 +63,12 @@ def elements(payload: Column | str, keys: Sequence[str]) -> Column:
     paired = F.concat(F.lit("["), payload, F.lit(",[]]"))
     parsed = F.from_json(paired, f"array<array<struct<{fields}>>>", _STRICT_JSON)
 
-    def is_sound(pair: Column) -> Column:
+    def first_if_sound(pair: Column) -> Column:
+        first = F.get(pair, 0)
         reached_end = (F.array_size(pair) == 2) & (F.array_size(F.get(pair, 1)) == 0)
-        return reached_end & F.forall(F.get(pair, 0), F.isnotnull)
+        return F.when(reached_end & F.forall(first, F.isnotnull), first)
 
-    # Filtering a one-element array names the parse once, so it also runs once.
-    return F.get(F.get(F.filter(F.array(parsed), is_sound), 0), 0)
+    return evaluated_once(parsed, first_if_sound)
 
 
 def _typed_elements(payload: Column | str, fields: Mapping[str, Field]) -> Column:

@@ -1,6 +1,6 @@
 """Numbers, missing values and simple recoding."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -13,6 +13,11 @@ MISSING_CATEGORY = "nan"
 _NUMBER_TEXT = r"^ *[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)? *\z"
 
 
+def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)` for a costly `value`, which Spark would compute again in each branch of `use`."""
+    return F.transform(F.array(value), lambda computed: use(computed))[0]
+
+
 def parse_number(text: Column) -> Column:
     """The double written in `text` with a decimal point and no grouping, else null."""
     return F.when(text.rlike(_NUMBER_TEXT), text.try_cast("double"))
@@ -25,12 +30,12 @@ def parse_whole_number(text: Column) -> Column:
 
 
 def parse_as(text: Column, kind: T.DataType) -> Column:
-    """A delivered value as its column's type; null if it is empty or not of that type."""
+    """A delivered value as its column's type; null if it is not of that type."""
     if kind == T.LongType():
         return parse_whole_number(text)
     if kind == T.DoubleType():
         return parse_number(text)
-    return F.when(text != "", text.try_cast(kind))
+    return text.try_cast(kind)
 
 
 def nan_as_null(number: Column | str) -> Column:
@@ -50,7 +55,11 @@ def nullify_matching(text: Column, pattern: str) -> Column:
 
 def recode(text: Column, replacements: Mapping[str, str]) -> Column:
     """Replace whole values; those without an entry stay as they are."""
-    return F.coalesce(*[F.when(text == old, new) for old, new in replacements.items()], text)
+
+    def replaced(value: Column) -> Column:
+        return F.coalesce(*[F.when(value == old, new) for old, new in replacements.items()], value)
+
+    return evaluated_once(text, replaced)
 
 
 def in_open_range(number: Column, low: float, high: float) -> Column:

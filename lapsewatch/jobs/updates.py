@@ -12,7 +12,9 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lapsewatch.operators.joins import LookupTable
 from lapsewatch.plans import features, updates
+from lapsewatch.plans.households import HOLDER
 from lapsewatch.plans.programs import CODE, PROGRAM_KEY
 from lapsewatch.plans.updates import CUTOFF
 from lapsewatch.session import concurrently
@@ -123,8 +125,9 @@ class FeatureStore:
         return self._output("features").read("features")
 
     def _recombine(self, digests: DataFrame) -> DataFrame:
-        profiles = self._output("first").read("profiles")
-        table = features.feature_table(digests, profiles, self.stop_words, self.settings, PROGRAM_KEY)
+        options = self.stop_words, self.settings, PROGRAM_KEY
+        profiles = LookupTable(self._output("first").read("profiles"), [HOLDER], stored=True)
+        table = features.feature_table(features.program_features(digests, *options), profiles, *options)
         self._output("features").write({"features": table})
         return self.read()
 

@@ -52,5 +52,5 @@ def _deciles(rows: DataFrame) -> dict[str, list[float]]:
 
 def _bin(name: str, cuts: list[float]) -> Column:
     value = nan_as_null(name)
-    below = sum(((value > cut).cast("int") for cut in cuts), F.lit(0))
-    return F.when(value.isNotNull(), below).cast("string")
+    below = F.filter(F.lit(cuts).cast("array<double>"), lambda cut: cut < value)
+    return F.when(value.isNotNull(), F.size(below)).cast("string")

@@ -1,5 +1,6 @@
 """From feature rows to the numbers that a classifier reads: codes, z-scores and one vector."""
 
+import json
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -8,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.values import as_category, nan_as_null
+from lapsewatch.functions.values import as_category, evaluated_once, nan_as_null
 from lapsewatch.operators.joins import lookup
 from lapsewatch.operators.ordered import OrderedGroups, sum_before
 from lapsewatch.operators.reshape import long_form, small_table
@@ -55,7 +56,7 @@ class OrdinalCodes:
     def encode(self, rows: DataFrame) -> DataFrame:
         """Replace each category by its code; a value that `fit` never saw becomes null."""
         if self._inline is not None:
-            return rows.withColumns({name: self._inline_code(name) for name in self._columns})
+            return self._encode_inline(rows)
         encoded = rows
         for name in self._columns:
             codes = self.table.where(F.col("feature") == name).select("value", "code")
@@ -63,10 +64,20 @@ class OrdinalCodes:
             encoded = lookup(texts, codes.toDF("_value", name), ["_value"])
         return encoded.select(rows.columns)
 
-    def _inline_code(self, name: str) -> Column:
-        vocabulary = F.lit(self._inline[name]).cast("array<string>")
-        position = F.array_position(vocabulary, as_category(name))
-        return (F.nullifzero(position) - 1).cast("int")
+    def _encode_inline(self, rows: DataFrame) -> DataFrame:
+        def code(value: Column, vocabulary: Column) -> Column:
+            position = F.array_position(vocabulary, as_category(value))
+            return evaluated_once(position, lambda found: F.when(found > 0, found - 1).cast("int"))
+
+        # One loop over the columns. Twenty separate searches would be compiled into a method so
+        # long that the JVM only interprets it.
+        vocabularies = F.from_json(
+            F.lit(json.dumps([self._inline[name] for name in self._columns])),
+            "array<array<string>>",
+        )
+        coded = rows.withColumn("_codes", F.zip_with(F.array(*self._columns), vocabularies, code))
+        columns = {name: F.expr(f"_codes[{index}]") for index, name in enumerate(self._columns)}
+        return coded.withColumns(columns).drop("_codes")
 
 
 def _short_vocabularies(values: DataFrame) -> dict[str, list[str]] | None:

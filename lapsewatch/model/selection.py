@@ -10,9 +10,9 @@ from functools import partial, reduce
 from itertools import product
 from statistics import fmean
 
-from pyspark.ml import Estimator
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.shares import exact_share
@@ -31,6 +31,7 @@ from lapsewatch.operators.reshape import small_table
 from lapsewatch.schemas import FEATURES
 from lapsewatch.session import concurrently
 from lapsewatch.settings import ModelSettings
+from lapsewatch.storage.scratch import scratch_folder
 
 STUDY_SETTINGS = ModelSettings(trees=30, max_depth=4)
 TUNING_SETTINGS = ModelSettings(trees=20)
@@ -149,6 +150,19 @@ def _judge(
     matrix = training_matrix(training, encoder)
 
     def judge(learner: Estimator) -> Row:
-        return metrics.scores(ChurnModel(encoder, learner.fit(matrix)).score(test)).first()
+        model = ChurnModel(encoder, _without_summary(learner.fit(matrix), test.sparkSession))
+        return metrics.scores(model.score(test)).first()
 
     return concurrently(training.sparkSession, [partial(judge, learner) for learner in learners])
+
+
+def _without_summary(classifier: Model, spark: SparkSession) -> Model:
+    """Shed a training summary by saving and loading the classifier.
+
+    The summary refers to the session, which can't be sent to executors once it observes a query.
+    """
+    if not getattr(classifier, "hasSummary", False):
+        return classifier
+    folder = scratch_folder(spark, "classifier")
+    classifier.save(folder)
+    return classifier.load(folder)

@@ -1,17 +1,33 @@
 """Connected components by randomized contraction.
 
-The method is that of Bögeholz, Brand and Todor, "In-database connected component analysis"
-(ICDE 2020). Every node merges into the neighbour, itself included, with the least random
-priority. That removes a constant share of the nodes whatever the graph's shape, so even one
-long chain takes a logarithmic number of passes, each over a smaller graph than the last.
+The method builds on Bögeholz, Brand and Todor, "In-database connected component analysis"
+(ICDE 2020). Every node merges into the node of least random priority that it is known to be
+connected with. That removes a constant share of the nodes whatever the graph's shape, so even
+one long chain takes a logarithmic number of passes, each over a smaller graph than the last.
+
+A task follows whole paths among the edges that it holds, not just single edges. That changes no
+result, but saves the many last passes in which little of the graph is left.
 """
 
-from pyspark.sql import DataFrame
+import sys
+from collections.abc import Iterable, Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.joins import LookupTable, lookup
 from lapsewatch.storage.scratch import materialize
 
+# The tasks' code travels with them, so executors need not have this package installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+# A task holds this many Arrow batches, by default a million edges, at a time.
+_BATCHES_AT_ONCE = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label the nodes of an undirected graph with the smallest node of their component.
@@ -22,7 +38,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Returns:
         `node` and `component`, for every node that has an edge.
     """
-    roots = materialize(_roots(_simplified(edges), seed=0))
+    roots = _roots(_simplified(edges), seed=0)
     smallest = roots.groupBy("root").agg(F.min("node").alias("component"))
     return lookup(roots, smallest, ["root"]).select("node", "component")
 
@@ -33,7 +49,7 @@ def _simplified(edges: DataFrame) -> DataFrame:
 
 
 def _roots(edges: DataFrame, seed: int) -> DataFrame:
-    """Per `node`, a `root` that exactly the nodes of its component share."""
+    """A stored table with, per `node`, a `root` that exactly the nodes of its component share."""
     merges = LookupTable(_merge_targets(edges, seed), ["node"])
     contracted = edges
     for end in ("a", "b"):
@@ -45,13 +61,30 @@ def _roots(edges: DataFrame, seed: int) -> DataFrame:
 
     target_roots = _roots(contracted, seed + 1).withColumnRenamed("node", "target")
     resolved = lookup(merges.rows, target_roots, ["target"])
-    return resolved.select("node", F.coalesce("root", "target").alias("root"))
+    return materialize(resolved.select("node", F.coalesce("root", "target").alias("root")))
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    def priority(node: str):
+    def priority(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
-    stronger_end = F.when(priority("a") < priority("b"), F.col("a")).otherwise(F.col("b"))
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), stronger_end.alias("target"))
+    ranked = edges.select("a", "b", priority("a").alias("of_a"), priority("b").alias("of_b"))
+    offers = ranked.mapInArrow(_local_targets, "node bigint, target bigint")
     return offers.groupBy("node").agg(F.min_by("target", priority("target")).alias("target"))
+
+
+def _local_targets(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each node of these edges, the node of least priority that they connect it with."""
+    batches = iter(batches)
+    while held := list(islice(batches, _BATCHES_AT_ONCE)):
+        a, b, of_a, of_b = (column.to_numpy() for column in pa.Table.from_batches(held).columns)
+        # Number the nodes by priority, so that the least number in a component is its target.
+        _, first, ends = np.unique(np.r_[of_a, of_b], return_index=True, return_inverse=True)
+        nodes, ends = np.r_[a, b][first], ends.reshape(2, -1)
+        parent = np.arange(len(nodes))
+        while (ends[0] != ends[1]).any():
+            np.minimum.at(parent, ends.max(axis=0), ends.min(axis=0))
+            while (parent != parent[parent]).any():
+                parent = parent[parent]
+            ends = parent[ends]
+        yield pa.RecordBatch.from_pydict({"node": nodes, "target": nodes[parent]})

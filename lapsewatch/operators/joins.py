@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,18 +19,22 @@ _SALT = "_salt"
 
 
 class LookupTable:
-    """The right side of a join, computed once and measured while it is written.
+    """The right side of a join, computed once and then measured.
 
     A table within the broadcast limit is broadcast, which leaves the left side unshuffled. A
     larger one is joined by `salted_join`.
+
+    Args:
+        rows: The table.
+        keys: The columns to join on.
+        stored: Whether `rows` just reads a stored table, and so needn't be written first.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str]) -> None:
-        size = Observation()
-        self.rows = materialize(rows.observe(size, F.sum(_row_bytes(rows.schema)).alias("bytes")))
+    def __init__(self, rows: DataFrame, keys: Sequence[str], stored: bool = False) -> None:
+        self.rows = rows if stored else materialize(rows)
         self.keys = list(keys)
         limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
-        self.is_small = (size.get["bytes"] or 0) <= limit
+        self.is_small = (self.rows.agg(F.sum(_row_bytes(rows.schema))).first()[0] or 0) <= limit
 
     def join_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
         """Join `rows` with this table: "left", "inner", "semi" or "anti". Null matches nothing."""

@@ -7,13 +7,12 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.payloads import attempts, invoices
 from lapsewatch.functions.shares import share_of
-from lapsewatch.functions.text import clean_text
-from lapsewatch.functions.values import as_category, recode
+from lapsewatch.functions.values import recode
 from lapsewatch.operators.categories import CATCH_ALL, column_names, pivot_values, with_threshold
 from lapsewatch.operators.joins import lookup
 from lapsewatch.operators.ordered import quantiles, ranked_values
 from lapsewatch.operators.reshape import conditional_sums
-from lapsewatch.plans.programs import CODE, first_row_per_program
+from lapsewatch.plans.programs import CODE, first_row_per_program, sales_locality
 
 # The comments with which the billing system closes an attempt, and their feature names.
 SUCCESS = "Gestión de recaudo exitosa"
@@ -106,9 +105,8 @@ def lag_profile(export: DataFrame) -> DataFrame:
 
 def success_by_locality(export: DataFrame, stop_words: frozenset[str]) -> DataFrame:
     """Attempts and their outcomes per cleaned sales locality and month of the due date."""
-    locality = as_category(clean_text("localidad_venta", stop_words)).alias("localidad")
     return (
-        _program_attempts(export, ["comentario", "fecha_ideal"], locality)
+        _program_attempts(export, ["comentario", "fecha_ideal"], sales_locality(stop_words))
         .groupBy("localidad", F.trunc("fecha_ideal", "month").alias("mes"))
         .agg(
             F.count("*").alias("gestiones"),

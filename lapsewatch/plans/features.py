@@ -1,9 +1,9 @@
 """The feature table: one row per program, full status, plan and holder's profession.
 
 It is built in two stages. `program_digests` and `holder_profiles` each read one raw table and
-reduce it to a small fraction of its bytes. `feature_table` combines them and holds every step
-that depends on the whole population: the snapshot, the means and the rarity thresholds. After
-an update only the new rows need the first stage again.
+reduce it to a small fraction of its bytes. `program_features` and `feature_table` hold the steps
+that depend on all programs at once: the snapshot, the means and the rarity thresholds. After an
+update only the new rows need the first stage again.
 """
 
 from collections.abc import Sequence
@@ -15,7 +15,7 @@ from lapsewatch import schemas
 from lapsewatch.functions.payloads import invoice_totals
 from lapsewatch.functions.values import in_open_range
 from lapsewatch.operators.categories import pool_rare_values
-from lapsewatch.operators.joins import lookup
+from lapsewatch.operators.joins import LookupTable, lookup
 from lapsewatch.operators.means import with_group_means
 from lapsewatch.plans import attempts, households, invoices, programs
 from lapsewatch.plans.households import HOLDER, MEAN_AGE, PLAN_KEY
@@ -81,16 +81,21 @@ def holder_profiles(
     """One row per holder and plan, with the holder's mean age and all frequent counts."""
     _require_roster_columns(roster)
     summary = households.summary(roster, stop_words, settings, all_frequent=True)
-    return lookup(households.plans(roster), summary.drop("plausible"), [HOLDER])
+    return lookup(households.plans(roster, stop_words), summary.drop("plausible"), [HOLDER])
 
 
 def invoiced_programs(digests: DataFrame) -> DataFrame:
-    """The sound rows of programs with invoices, fees and tenure repaired, invoice features added."""
+    """The sound rows of invoiced programs, with repaired fees and tenure and invoice features."""
     rows = programs.repairable(digests)
-    with_means = with_group_means(rows, HOUSEHOLD_SIZE, [*FEES, "dias"])
+    with_means, pooled = concurrently(
+        digests.sparkSession,
+        [
+            lambda: with_group_means(rows, HOUSEHOLD_SIZE, [*FEES, "dias"]),
+            lambda: LookupTable(invoices.pooled_by_program(rows), [CODE]),
+        ],
+    )
     repaired = programs.with_tenure_repaired(programs.with_fees_imputed(with_means))
-    pooled = invoices.pooled_by_program(rows)
-    return lookup(invoices.with_fee_change(repaired).drop("facturas"), pooled, [CODE], "inner")
+    return pooled.join_to(invoices.with_fee_change(repaired), "inner")
 
 
 def invoiced_comment_counts(export: DataFrame) -> DataFrame:
@@ -105,29 +110,39 @@ def _has_usable_fee(settings: FeatureSettings) -> Column:
     return in_open_range(F.col("valor_ultima_cuota"), 0, settings.fee_limit)
 
 
-def feature_table(
+def program_features(
     digests: DataFrame,
-    profiles: DataFrame,
     stop_words: frozenset[str],
     settings: FeatureSettings = FeatureSettings(),
     row_key: Sequence[str] = EXPORT_POSITION,
 ) -> DataFrame:
-    """Combine stored `program_digests` and `holder_profiles` into the feature table.
+    """The columns `row_key` and the export's own features, for the usable rows of stored digests."""
+    located = invoiced_programs(digests).select("*", programs.sales_locality(stop_words))
+    wanted = {*row_key, *FIXED_COLUMNS, "comentarios"}
+    invoiced = materialize(located.select([name for name in located.columns if name in wanted]))
+    comments = attempts.count_matrix(attempts.comment_counts(invoiced), settings.comment_share)
+    # Every mean and threshold that includes unusable fees is taken by now, so they can go.
+    return lookup(invoiced.where(_has_usable_fee(settings)).drop("comentarios"), comments, [CODE])
+
+
+def feature_table(
+    rows: DataFrame,
+    profiles: LookupTable,
+    stop_words: frozenset[str],
+    settings: FeatureSettings = FeatureSettings(),
+    row_key: Sequence[str] = EXPORT_POSITION,
+) -> DataFrame:
+    """Combine `program_features` with `holder_profiles`, leaving out impossible households.
 
     Returns:
-        The digest columns `row_key`, then `FIXED_COLUMNS`, then one count for each other
-        frequent comment, profession and kinship.
+        The columns `row_key`, then `FIXED_COLUMNS`, then one count for each other frequent
+        comment, profession and kinship.
     """
-    invoiced = materialize(invoiced_programs(digests))
-    comments = attempts.count_matrix(attempts.comment_counts(invoiced), settings.comment_share)
-    counts = comments.drop(CODE).columns + profiles.drop(HOLDER, *PLAN_KEY, MEAN_AGE).columns
-
-    # Every mean and threshold that includes unusable fees is taken by now, so they can go early.
-    rows = lookup(invoiced.where(_has_usable_fee(settings)), comments, [CODE])
-    rows = households.with_holder_features(rows, profiles, stop_words).fillna(0, counts)
-    columns = dict.fromkeys([*row_key, *FIXED_COLUMNS, *counts])
-    kept = materialize(rows.where(households.is_plausible()).select(*columns))
-    return pool_rare_values(kept, CATEGORIES, settings.category_share)
+    joined = households.with_holder_features(rows, profiles, stop_words)
+    counts = [name for name, kind in profiles.rows.dtypes if kind == "bigint"]
+    plausible = joined.fillna(0, counts).where(households.is_plausible())
+    kept = plausible.select(*dict.fromkeys([*row_key, *FIXED_COLUMNS, *joined.columns]))
+    return pool_rare_values(materialize(kept), CATEGORIES, settings.category_share)
 
 
 def build(
@@ -139,12 +154,15 @@ def build(
 ) -> DataFrame:
     """The feature table of a raw export and roster, its rows identified by `position`."""
     _require_roster_columns(roster)
-    reduced = program_digests(export, position)
-    digests, profiles = concurrently(
+    digests = program_digests(export, position)
+    rows, profiles = concurrently(
         export.sparkSession,
-        [lambda: materialize(reduced), lambda: holder_profiles(roster, stop_words, settings)],
+        [
+            lambda: program_features(materialize(digests), stop_words, settings, position),
+            lambda: LookupTable(holder_profiles(roster, stop_words, settings), [HOLDER]),
+        ],
     )
-    return feature_table(digests, profiles, stop_words, settings, position)
+    return feature_table(rows, profiles, stop_words, settings, position)
 
 
 def exclusion_reasons(
@@ -155,12 +173,14 @@ def exclusion_reasons(
 ) -> DataFrame:
     """`fila` and `motivo`, the first rule that keeps the export row out of the feature table."""
     digests = materialize(program_digests(export))
-    relatives = households.MemberCounts(roster, stop_words, settings, [households.KINSHIP])
-    implausible = relatives.matrix().where(~households.is_plausible())
-    invoiced = lookup(
-        invoiced_programs(digests),
-        implausible.select(HOLDER, *households.SINGULAR_KINSHIPS),
-        [HOLDER],
+
+    def implausible_holders() -> LookupTable:
+        relatives = households.MemberCounts(roster, stop_words, settings, [households.KINSHIP])
+        counts = relatives.matrix().select(HOLDER, *households.SINGULAR_KINSHIPS)
+        return LookupTable(counts.where(~households.is_plausible()), [HOLDER])
+
+    invoiced, implausible = concurrently(
+        export.sparkSession, [lambda: invoiced_programs(digests), implausible_holders]
     )
 
     # Each stage gives every row that reaches it the reason that holds if it gets no further.
@@ -173,7 +193,7 @@ def exclusion_reasons(
             .otherwise("no_invoices"),
         ),
         (
-            invoiced,
+            implausible.join_to(invoiced),
             F.when(~_has_usable_fee(settings), "fee_range").when(
                 ~households.is_plausible(), "household"
             ),

@@ -4,7 +4,8 @@ The roster's only link to a program is the holder's name, and one company can ho
 of it. Every step therefore aggregates the roster by holder before anything is joined to it.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +15,8 @@ from lapsewatch.functions.shares import share_of
 from lapsewatch.functions.text import clean_text, compact_label
 from lapsewatch.functions.values import as_category, nan_as_null, recode
 from lapsewatch.operators.categories import CATCH_ALL, column_names, pivot_values, with_threshold
-from lapsewatch.operators.joins import lookup
+from lapsewatch.operators.joins import LookupTable, lookup
+from lapsewatch.operators.memo import map_labels
 from lapsewatch.operators.reshape import conditional_sums
 from lapsewatch.plans import programs
 from lapsewatch.schemas import KINSHIP_COUNTS, PROFESSION_COUNTS
@@ -36,7 +38,7 @@ class Family(NamedTuple):
         source: The roster column.
         synonyms: Cleaned values that are counted as another.
         omitted: Values that get no column however frequent they are.
-        model_columns: The columns that always exist; an underscore stands for a space.
+        model_columns: The values whose columns always exist, with the names of these.
         share: The field of `FeatureSettings` with the family's rarity share.
     """
 
@@ -44,17 +46,27 @@ class Family(NamedTuple):
     source: str
     synonyms: Mapping[str, str]
     omitted: Sequence[str]
-    model_columns: Sequence[str]
+    model_columns: Mapping[str, str]
     share: str
 
+    def category(self, stop_words: frozenset[str], label: Column) -> Column:
+        """The category under which a raw label is counted."""
+        return recode(as_category(clean_text(label, stop_words)), self.synonyms)
+
 
 PROFESSION = Family(
     name="profesion",
     source="profesion_inscrito",
     # Ways of stating no profession, and the usual word for keeping house.
-    synonyms={**dict.fromkeys(["", "nan", "ninguna", "identificada"], CATCH_ALL), "ama casa": "hogar"},
+    synonyms={
+        "": CATCH_ALL,
+        "nan": CATCH_ALL,
+        "ninguna": CATCH_ALL,
+        "identificada": CATCH_ALL,
+        "ama casa": "hogar",
+    },
     omitted=[CATCH_ALL],
-    model_columns=PROFESSION_COUNTS,
+    model_columns={name.replace("_", " "): name for name in PROFESSION_COUNTS},
     share="profession_share",
 )
 KINSHIP = Family(
@@ -62,7 +74,7 @@ KINSHIP = Family(
     source="parentesco",
     synonyms={"": CATCH_ALL},
     omitted=[CATCH_ALL, "titular"],
-    model_columns=KINSHIP_COUNTS,
+    model_columns={name: name for name in KINSHIP_COUNTS},
     share="kinship_share",
 )
 FAMILIES = (PROFESSION, KINSHIP)
@@ -89,13 +101,13 @@ class MemberCounts:
     ) -> None:
         self._settings = settings
         self._families = families
-        labels = [
-            recode(as_category(clean_text(family.source, stop_words)), family.synonyms).alias(
-                family.name
-            )
-            for family in families
-        ]
-        members = roster.select(F.col("nombre_tomador").alias(HOLDER), "sucursal_venta", *labels)
+        members = roster.select(
+            F.col("nombre_tomador").alias(HOLDER),
+            "sucursal_venta",
+            *[F.col(family.source).alias(family.name) for family in families],
+        )
+        for family in families:
+            members = map_labels(members, family.name, partial(family.category, stop_words))
         self._counts = materialize(
             members.unpivot([HOLDER, "sucursal_venta"], None, "familia", "categoria")
             .groupBy("familia", "categoria", HOLDER)
@@ -122,27 +134,19 @@ class MemberCounts:
 
         With `all_frequent`, every other frequent category gets a column too.
         """
-        fixed = {
-            (family.name, name.replace("_", " ")): name
-            for family in self._families
-            for name in family.model_columns
-        }
         features = self._features()
         if not all_frequent:
-            features = features.where(F.col("categoria").isin([value for _, value in fixed]))
-        frequent = {tuple(row) for row in pivot_values(features)}
+            in_model = self._by_family(lambda f: F.col("categoria").isin(*f.model_columns))
+            features = features.where(in_model)
+        frequent = pivot_values(features)
 
-        names = dict(fixed)
+        conditions = {}
         for family in self._families:
-            others = [value for name, value in frequent - set(fixed) if name == family.name]
-            for value, name in column_names(f"q_{family.name}", others).items():
-                names[family.name, value] = name
-        conditions = {
-            name: (F.col("familia") == family) & (F.col("categoria") == value)
-            if (family, value) in frequent
-            else F.lit(False)
-            for (family, value), name in names.items()
-        }
+            values = {row.categoria for row in frequent if row.familia == family.name}
+            further = column_names(f"q_{family.name}", values - set(family.model_columns))
+            for value, name in {**family.model_columns, **further}.items():
+                is_value = (F.col("categoria") == value) & (F.col("familia") == family.name)
+                conditions[name] = is_value if value in values else F.lit(False)
         sums = conditional_sums(F.col("inscritos"), conditions)
         return self._by_holder().groupBy(HOLDER).agg(*sums)
 
@@ -153,7 +157,7 @@ class MemberCounts:
         omitted = self._by_family(lambda family: F.col("categoria").isin(*family.omitted))
         return self.support().where(F.col("frecuente") & ~omitted).select("familia", "categoria")
 
-    def _by_family(self, value_for) -> Column:
+    def _by_family(self, value_for: Callable[[Family], Column]) -> Column:
         family = F.col("familia")
         return F.coalesce(*[F.when(family == each.name, value_for(each)) for each in self._families])
 
@@ -168,10 +172,18 @@ def mean_ages(roster: DataFrame) -> DataFrame:
     return _named_members(roster).groupBy(HOLDER).agg(F.avg(age).alias(MEAN_AGE))
 
 
-def plans(roster: DataFrame) -> DataFrame:
-    """Each holder's distinct pairs of plan and own profession, as they were written."""
+def plans(roster: DataFrame, stop_words: frozenset[str]) -> DataFrame:
+    """Each holder's distinct raw pairs of plan and own profession, and their cleaned labels."""
     pairs = _named_members(roster).select(HOLDER, "plan_exequial", "profesion_tomador")
-    return pairs.toDF(HOLDER, *PLAN_KEY).distinct()
+    labels = _plan_labels(*map(F.col, PLAN_KEY), stop_words)
+    return pairs.toDF(HOLDER, *PLAN_KEY).distinct().withColumns(labels)
+
+
+def _plan_labels(plan: Column, profession: Column, stop_words: frozenset[str]) -> dict[str, Column]:
+    return {
+        "nombre_plan": compact_label(plan, stop_words),
+        "profesion_tomador": recode(compact_label(profession, stop_words), {"": "noIdentificada"}),
+    }
 
 
 def summary(
@@ -186,31 +198,31 @@ def summary(
 
 
 def with_holder_features(
-    rows: DataFrame, holders: DataFrame, stop_words: frozenset[str]
+    rows: DataFrame, holders: LookupTable, stop_words: frozenset[str]
 ) -> DataFrame:
-    """Repeat each program for each plan of its holder, with cleaned labels and a mean age.
+    """Repeat each program for each plan of its holder.
+
+    A holder that the roster lacks gets the labels of a missing plan and profession. Without any
+    member's age, the holder's own stands in for the mean.
 
     Args:
-        rows: Programs with `tomador`, `edad` and `localidad_venta`.
+        rows: Programs with `tomador` and `edad`.
         holders: The rows of `plans` with the mean age, and any other columns to bring along.
         stop_words: The words that cleaning drops.
     """
-    profession = compact_label("profesion_raw", stop_words)
-    return lookup(rows, holders, [HOLDER]).withColumns(
-        {
-            "nombre_plan": compact_label("plan_raw", stop_words),
-            "profesion_tomador": recode(profession, {"": "noIdentificada"}),
-            "localidad": as_category(clean_text("localidad_venta", stop_words)),
-            MEAN_AGE: F.coalesce(MEAN_AGE, "edad"),
-        }
+    missing = F.lit(None).cast("string")
+    fallbacks = _plan_labels(missing, missing, stop_words) | {MEAN_AGE: F.col("edad")}
+    return holders.join_to(rows).withColumns(
+        {name: F.coalesce(name, fallback) for name, fallback in fallbacks.items()}
     )
 
 
 def holder_features(export: DataFrame, roster: DataFrame, stop_words: frozenset[str]) -> DataFrame:
     """Plan, holder's profession, locality and mean member age of each clean export row."""
-    rows = materialize(programs.cleaned(export, ["fila", HOLDER, "edad", "localidad_venta"]))
-    holders = lookup(plans(roster), mean_ages(roster), [HOLDER])
-    return with_holder_features(rows, holders, stop_words).select(
+    rows = programs.cleaned(export, ["fila", HOLDER, "edad", "localidad_venta"])
+    located = materialize(rows.select("fila", HOLDER, "edad", programs.sales_locality(stop_words)))
+    holders = lookup(plans(roster, stop_words), mean_ages(roster), [HOLDER])
+    return with_holder_features(located, LookupTable(holders, [HOLDER]), stop_words).select(
         "fila", *PLAN_KEY, "nombre_plan", "profesion_tomador", "localidad", MEAN_AGE
     )
 

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.dates import elapsed_days, parse_time
 from lapsewatch.functions.status import state
-from lapsewatch.functions.values import nan_as_null, nullify_matching, parse_number
+from lapsewatch.functions.text import clean_text
+from lapsewatch.functions.values import as_category, nan_as_null, nullify_matching, parse_number
 from lapsewatch.operators.dedup import first_per_key, nulls_last
 from lapsewatch.operators.means import mean_name, means_of, with_group_means
 from lapsewatch.schemas import OVERFLOW
@@ -49,6 +50,11 @@ def holder_id(document: Column) -> Column:
     return nullify_matching(document, "[CM]")
 
 
+def sales_locality(stop_words: frozenset[str]) -> Column:
+    """An export row's cleaned `localidad`."""
+    return as_category(clean_text("localidad_venta", stop_words)).alias("localidad")
+
+
 def typed(export: DataFrame) -> DataFrame:
     """Type the export's mixed cells, and name in `defecto` why a row is of no use, if it is."""
     cancellation = F.col("fecha_rescindido")

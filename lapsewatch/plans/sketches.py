@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.shares import share_of
 from lapsewatch.functions.text import clean_text
 from lapsewatch.functions.values import as_category, nan_as_null
+from lapsewatch.operators.memo import map_labels
 from lapsewatch.plans.households import FAMILIES, HOLDER
 
 PERCENTILES = (1, 25, 50, 75, 99)
@@ -38,13 +39,17 @@ def category_holders(roster: DataFrame, stop_words: frozenset[str]) -> DataFrame
 
     A theta sketch keeps the smallest hashes it has seen, so neither repeats nor order matter.
     """
-    labels = roster.unpivot("nombre_tomador", [f.source for f in FAMILIES], "columna", "valor")
+    columns = [family.source for family in FAMILIES]
+    cleaned = roster
+    for column in columns:
+        cleaned = map_labels(cleaned, column, lambda raw: as_category(clean_text(raw, stop_words)))
     # Names are hashed first because the sketch would skip an empty one.
     name = F.when(F.isnotnull("nombre_tomador"), F.xxhash64("nombre_tomador"))
     holders = F.theta_sketch_estimate(F.theta_sketch_agg(name, _DISTINCT_SKETCH_BITS))
-    category = as_category(clean_text("valor", stop_words)).alias("categoria")
-    return labels.groupBy("columna", category).agg(
-        F.count("*").alias("filas"), holders.alias("tomadores")
+    return (
+        cleaned.unpivot("nombre_tomador", columns, "columna", "categoria")
+        .groupBy("columna", "categoria")
+        .agg(F.count("*").alias("filas"), holders.alias("tomadores"))
     )
 
 

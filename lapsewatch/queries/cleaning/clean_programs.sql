@@ -6,14 +6,14 @@ SELECT
     tomador,
     CASE WHEN NOT regexp_matches(documento_cliente, '^$|C|M') THEN documento_cliente END
         AS id_tomador,
-    nullif(edad, 'NaN') AS edad,
+    if(isnan(edad), NULL, edad) AS edad,
     inscritos_activos AS q_personas,
     mascotas_activas AS q_mascotas,
     fecha_solicitud,
     rescindido AS fecha_rescindido,
     try_cast(regexp_extract(valor_cuota_1, '^ *([+-]?\d+(\.\d+)?([eE][+-]?\d+)?) *$', 1) AS DOUBLE)
         AS valor_cuota_1,
-    nullif(valor_ultima_cuota, 'NaN') AS valor_ultima_cuota,
+    if(isnan(valor_ultima_cuota), NULL, valor_ultima_cuota) AS valor_ultima_cuota,
     day(fecha_ideal_pago)::INTEGER AS dia_pago_cuota
 FROM kept_export
 LEFT JOIN cancellation_times USING (fila)

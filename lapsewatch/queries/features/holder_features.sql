@@ -4,7 +4,7 @@ WITH holders AS (
         nombre_tomador,
         plan_exequial AS plan_raw,
         profesion_tomador AS profesion_raw,
-        avg(nullif(edad_inscrito, 'NaN')) OVER (PARTITION BY nombre_tomador) AS age
+        avg(if(isnan(edad_inscrito), NULL, edad_inscrito)) OVER (PARTITION BY nombre_tomador) AS age
     FROM member_roster
 ),
 labels AS (

@@ -13,7 +13,7 @@ kinships AS (
     USING max(inscritos)
 ),
 ages AS (
-    SELECT nombre_tomador AS tomador, avg(nullif(edad_inscrito, 'NaN')) AS age
+    SELECT nombre_tomador AS tomador, avg(if(isnan(edad_inscrito), NULL, edad_inscrito)) AS age
     FROM member_roster
     WHERE nombre_tomador IS NOT NULL
     GROUP BY nombre_tomador

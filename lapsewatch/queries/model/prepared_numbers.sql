@@ -1,7 +1,7 @@
-SELECT
-    fila,
-    nullif(COLUMNS([
-        'edad', 'dia_pago_cuota', 'duracion', 'prom_perc_desc',
-        'gestion_exitosa', 'gestion_no_ejecutada', 'promedio_edad_inscritos'
-    ]), 'NaN')
-FROM prepared_features
+SELECT fila, if(isnan(COLUMNS(* EXCLUDE (fila))), NULL, COLUMNS(* EXCLUDE (fila)))
+FROM (
+    SELECT
+        fila, edad, dia_pago_cuota, duracion, prom_perc_desc,
+        gestion_exitosa, gestion_no_ejecutada, promedio_edad_inscritos
+    FROM prepared_features
+)

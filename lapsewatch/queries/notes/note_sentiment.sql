@@ -1,8 +1,8 @@
 SELECT
     codigo_programa,
     count(*) AS notas,
-    avg(nullif(neg, 'NaN')) AS mean_neg,
-    avg(nullif(pos, 'NaN')) AS mean_pos,
+    avg(if(isnan(neg), NULL, neg)) AS mean_neg,
+    avg(if(isnan(pos), NULL, pos)) AS mean_pos,
     CASE
         WHEN abs(mean_neg - mean_pos) < 1e-9 THEN '0'
         WHEN mean_neg > mean_pos THEN '1'

@@ -4,7 +4,7 @@ FROM (
     SELECT
         nombre_tomador AS tomador,
         count(*) AS inscritos,
-        avg(nullif(edad_inscrito, 'NaN')) AS promedio_edad_inscritos
+        avg(if(isnan(edad_inscrito), NULL, edad_inscrito)) AS promedio_edad_inscritos
     FROM member_roster
     GROUP BY nombre_tomador
 )

@@ -16,6 +16,7 @@ def session_builder(name: str = "lapsewatch") -> SparkSession.Builder:
         SparkSession.builder.appName(name)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
+        .config("spark.ui.enabled", "false")
         # Recording a call site per expression makes wide plans slow to build.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )

@@ -2,13 +2,14 @@
 
 Spark's CSV reader gives all files of a folder one column order. Delivered files each have their
 own, so `split_records` cuts them into fields with expressions and matches columns file by file.
-Nothing here shuffles or leaves the JVM, and it works on streams as well.
+Nothing here leaves the JVM, and it works on streams as well.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.values import parse_as
+from lapsewatch.operators.reshape import spread
 from lapsewatch.schemas import FEATURE_FILE, require_columns
 from lapsewatch.storage.scratch import materialize
 
@@ -18,7 +19,7 @@ BAD_HEADER, FIELD_COUNT = "bad_header", "field_count"
 # are possessive so that matching never backtracks and needs no stack.
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\n]*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\n|\z)"
-_BYTE_ORDER_MARK = "﻿"
+_BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
 def split_records(files: DataFrame) -> DataFrame:
@@ -33,21 +34,22 @@ def split_records(files: DataFrame) -> DataFrame:
     )
     expected = F.lit([column.header for column in FEATURE_FILE])
     header = F.coalesce(F.get("records", 0), F.lit(""))
-    by_file = (
-        _named(files, "records", records)
-        .transform(_named, "headers", _fields(header))
-        .withColumn("missing", F.array_join(F.array_except(expected, "headers"), ", "))
+    with_records = _named(spread(files, "file_name"), "records", records)
+    by_file = _named(with_records, "headers", _fields(header)).withColumns(
+        {
+            "missing": F.array_join(F.array_except(expected, "headers"), ", "),
+            "width": F.size("headers"),
+            "order": F.transform(expected, lambda name: F.array_position("headers", name) - 1),
+        }
     )
 
     accepted = F.col("missing") == ""
     body = F.when(accepted, F.slice("records", 2, F.size("records"))).otherwise(F.array(header))
-    by_record = by_file.select(
-        "file_name",
-        "missing",
-        F.size("headers").alias("width"),
-        F.transform(expected, lambda name: F.array_position("headers", name) - 1).alias("order"),
-        body.alias("body"),
-    ).select("*", F.posexplode_outer("body").alias("index", "texto"))
+    by_record = by_file.select("*", F.posexplode(body).alias("index", "texto"))
+
+    def field_or_null(index: Column) -> Column:
+        field = F.get("fields", index.cast("int"))
+        return F.when(field != "", field)
 
     found = F.size("fields")
     return _named(by_record, "fields", _fields(F.col("texto"))).select(
@@ -58,15 +60,14 @@ def split_records(files: DataFrame) -> DataFrame:
         .otherwise(F.concat(F.lit("missing headers: "), "missing"))
         .alias("detalle"),
         "texto",
-        F.transform("order", lambda index: F.get("fields", index.cast("int"))).alias("values"),
+        F.transform("order", field_or_null).alias("values"),
     )
 
 
 def typed_rows(records: DataFrame) -> DataFrame:
     """One row per sound record: `file_name`, the code, the state and the 27 features."""
-    values = F.col("values")
     columns = [
-        parse_as(values[index], column.type).alias(column.name)
+        parse_as(F.get("values", index), column.type).alias(column.name)
         for index, column in enumerate(FEATURE_FILE)
     ]
     return records.where(F.col("motivo").isNull()).select("file_name", *columns)

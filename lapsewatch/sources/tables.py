@@ -42,12 +42,18 @@ class Tables:
 
     def stop_words(self) -> frozenset[str]:
         """The words of the `stop_words` table."""
-        rows = self.read("stop_words").dropna().take(MAX_STOP_WORDS + 1)
-        if len(rows) > MAX_STOP_WORDS:
-            raise ValueError(f"stop_words holds more than {MAX_STOP_WORDS} words")
-        return frozenset(row.palabra for row in rows)
+        return _word_set(self.read("stop_words"))
 
 
-def spanish_stop_words() -> frozenset[str]:
-    """The Spanish list that comes with Spark, for runs without a `stop_words` table."""
-    return frozenset(StopWordsRemover.loadDefaultStopWords("spanish"))
+def read_stop_words(spark: SparkSession, path: str | None = None) -> frozenset[str]:
+    """The words of a text file, one per line, or else the Spanish list that comes with Spark."""
+    if path is None:
+        return frozenset(StopWordsRemover.loadDefaultStopWords("spanish"))
+    return _word_set(spark.read.text(path))
+
+
+def _word_set(words: DataFrame) -> frozenset[str]:
+    rows = words.dropna().take(MAX_STOP_WORDS + 1)
+    if len(rows) > MAX_STOP_WORDS:
+        raise ValueError(f"there are more than {MAX_STOP_WORDS} stop words")
+    return frozenset(word for (word,) in rows)

@@ -14,7 +14,7 @@ from zipfile import BadZipFile
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -81,13 +81,12 @@ def unpack(files: DataFrame, layout: Layout) -> DataFrame:
 
 def typed_rows(records: DataFrame, layout: Layout) -> DataFrame:
     """One row per data row of each landed file: `file_name`, `sheet_row` and the columns."""
-    cells = F.col("cells")
     columns = [
-        parse_as(cells[index], column.type).alias(column.name)
+        parse_as(F.get("cells", index), column.type).alias(column.name)
         for index, column in enumerate(layout.columns)
     ]
     if layout.overflow:
-        columns.append(cells[len(layout.columns)].alias(layout.overflow))
+        columns.append(F.get("cells", len(layout.columns)).alias(layout.overflow))
     numbers = F.expr("explode(sequence(first_row, first_row + repeats - 1))").alias("sheet_row")
     return records.select("file_name", numbers, *columns)
 

@@ -1,15 +1,63 @@
-"""Running SQL definitions in DuckDB, and comparing tables."""
+"""Running SQL definitions in DuckDB, comparing tables, and other small test helpers."""
 
 import math
+import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from lapsewatch.operators.reshape import small_table
 from lapsewatch.schemas import TABLES
 
 
+@contextmanager
+def configured(spark, settings: dict[str, str]):
+    """Change session settings for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
+def evaluate(spark, function, inputs: list, kind: str = "string") -> list:
+    """A column function's result for each input value."""
+    rows = small_table(spark, [(value,) for value in inputs], f"value {kind}")
+    return [result for (result,) in rows.select(function(rows["value"])).collect()]
+
+
+def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
+    """The rows, or some of their columns, in a fixed order with nulls first."""
+    collected = map(tuple, rows.select(*columns or "*").collect())
+    return sorted(collected, key=lambda row: [(value is not None, value) for value in row])
+
+
+def unpack_files(files: DataFrame, folder: Path) -> Path:
+    """Write a table of file names and contents into a new folder."""
+    folder.mkdir()
+    for name, content in files.collect():
+        (folder / name).write_bytes(content.encode() if isinstance(content, str) else content)
+    return folder
+
+
+def edit_distance(a: str, b: str) -> int:
+    """0 or 1 if the texts are that many edits apart, else 2."""
+    if a == b:
+        return 0
+    same = len(os.path.commonprefix([a, b]))
+    a, b = a[same:], b[same:]
+    return 1 if a[1:] in (b, b[1:]) or a == b[1:] else 2
+
+
 def connect(folder) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view for each input table in `folder`."""
     connection = duckdb.connect()
