@@ -50,6 +50,7 @@ ATTEMPT_FIELDS = {
     "fecha_ideal": Field("fechaidealpago", parse_leading_date),
     "mensaje": Field("Mensaje"),
 }
+DISCOUNT_FIELDS = ("porcentaje_descuento", "valor_descuento")
 _REQUIRED_IN_ATTEMPT = ("estado", "fecha_envio", "fecha_ideal")
 
 
@@ -103,7 +104,12 @@ def attempts(payload: Column | str, names: Sequence[str] = tuple(ATTEMPT_FIELDS)
 
 
 def invoice_totals(payload: Column | str) -> Column:
-    """The additive totals behind the discount features; null if the payload is unreadable.
+    """The `discount_totals` of all invoices in a payload; null if it is unreadable."""
+    return discount_totals(invoices(payload, DISCOUNT_FIELDS))
+
+
+def discount_totals(decoded: Column) -> Column:
+    """The additive totals behind the discount features, from invoices with `DISCOUNT_FIELDS`.
 
     The struct counts the invoices (`emitidas`), those with a discount above 0 (`con_descuento`)
     and those that state a percentage (`con_porcentaje`), and sums these (`suma_porcentaje`).
@@ -120,4 +126,4 @@ def invoice_totals(payload: Column | str) -> Column:
         return F.struct(*[(total[name] + step).alias(name) for name, step in increments.items()])
 
     nothing = F.expr("struct(0 emitidas, 0 con_descuento, 0 con_porcentaje, 0D suma_porcentaje)")
-    return F.aggregate(invoices(payload, ["porcentaje_descuento", "valor_descuento"]), nothing, add)
+    return F.aggregate(decoded, nothing, add)

@@ -136,7 +136,7 @@ def run_from_workbooks(
 
 
 def score_files(files: DataFrame, model_folder: str, folder: str) -> DataFrame:
-    """Score feature CSV files with a saved model, and return the `scores` as written to `folder`."""
+    """Score feature CSV files with a saved model, and return the `scores` written to `folder`."""
     spark = files.sparkSession
     scored = ChurnModel.load(Output(spark, model_folder)).score(feature_rows(files))
     results = F.col("prediction").alias("results")

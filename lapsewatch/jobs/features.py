@@ -31,9 +31,10 @@ def write_attempt_features(
 ) -> Output:
     """Write the invoiced programs' attempts by frequent outcome, both `long` and `wide`."""
     counts = features.invoiced_comment_counts(export)
+    frequent = attempts.frequent_comments(counts, settings.comment_share)
     tables = {
-        "long": attempts.frequent_counts(counts, settings.comment_share),
-        "wide": attempts.count_matrix(counts, settings.comment_share),
+        "long": attempts.frequent_counts(counts, frequent),
+        "wide": attempts.count_matrix(counts, frequent),
     }
     return Output(export.sparkSession, folder).write(tables)
 

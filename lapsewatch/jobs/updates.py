@@ -23,6 +23,8 @@ from lapsewatch.storage.outputs import Output
 from lapsewatch.storage.scratch import materialize
 from lapsewatch.storage.upserts import UpsertTable
 
+_FIRST = "first"
+
 
 class Delivery(NamedTuple):
     """The rows of one export, and the label under which they are applied."""
@@ -33,7 +35,7 @@ class Delivery(NamedTuple):
 
 def first_delivery(export: DataFrame) -> Delivery:
     """The full export with which a stored table starts."""
-    return Delivery("first", updates.as_first_export(export))
+    return Delivery(_FIRST, updates.as_first_export(export))
 
 
 def later_deliveries(later: DataFrame) -> list[Delivery]:
@@ -65,7 +67,7 @@ def merge_exports(spark: SparkSession, deliveries: list[Delivery], folder: str)
         spark,
         [
             lambda: _apply(table, deliveries, updates.program_rows),
-            lambda: _apply(quarantine, deliveries, lambda rows: rows.where(F.isnull(CODE)).distinct()),
+            lambda: _apply(quarantine, deliveries, updates.unmergeable),
         ],
     )
     return table
@@ -103,33 +105,31 @@ class FeatureStore:
 
     def create(self, export: DataFrame, roster: DataFrame) -> DataFrame:
         """Store the first export's feature table, unless that is done, and return that table."""
-        first = self._output("first")
-        if not first.commits():
+        reduced, tables = self._output("reduced"), self._output("features")
+        if not reduced.has(_FIRST):
             digests = features.program_digests(updates.as_first_export(export), also=[CUTOFF])
             profiles = features.holder_profiles(roster, self.stop_words, self.settings)
-            first.write({"digests": digests, "profiles": profiles})
-        tables = self._output("features")
-        if not tables.commits():
-            self._recombine(first.read("digests"))
-        return self.spark.read.parquet(f"{tables.commits()[0].folder}/features")
+            reduced.write({"digests": digests, "profiles": profiles}, _FIRST)
+        if not tables.has(_FIRST):
+            tables.write({"features": self._combined(reduced.read("digests"))}, _FIRST)
+        return tables.read("features", _FIRST)
 
     def refresh(self, deliveries: list[Delivery]) -> DataFrame:
         """Apply later exports and return the new table, equal to one built from scratch."""
         digests = UpsertTable(self.spark, f"{self.folder}/digests", [CODE], updates.merge_programs)
-        digests.upsert(updates.mergeable(self._output("first").read("digests")), "first")
-        _apply(digests, deliveries, updates.digest_rows)
-        return self._recombine(materialize(digests.read()))
+        digests.upsert(updates.mergeable(self._output("reduced").read("digests")), _FIRST)
+        current = materialize(_apply(digests, deliveries, updates.digest_rows).read())
+        self._output("features").write({"features": self._combined(current)})
+        return self.read()
 
     def read(self) -> DataFrame:
         """The current feature table."""
         return self._output("features").read("features")
 
-    def _recombine(self, digests: DataFrame) -> DataFrame:
-        options = self.stop_words, self.settings, PROGRAM_KEY
-        profiles = LookupTable(self._output("first").read("profiles"), [HOLDER], stored=True)
-        table = features.feature_table(features.program_features(digests, *options), profiles, *options)
-        self._output("features").write({"features": table})
-        return self.read()
+    def _combined(self, digests: DataFrame) -> DataFrame:
+        rows = features.program_features(digests, self.stop_words, self.settings, PROGRAM_KEY)
+        profiles = LookupTable(self._output("reduced").read("profiles"), [HOLDER], stored=True)
+        return features.feature_table(rows, profiles, self.stop_words, self.settings, PROGRAM_KEY)
 
     def _output(self, name: str) -> Output:
         return Output(self.spark, f"{self.folder}/{name}")

@@ -166,7 +166,8 @@ class FeatureEncoder:
         values = [f"coalesce(`{name}`, 0D)" for name in self.features]
         flags = [f"double(`{name}` IS NULL)" for name in self._numbers]
         vector = array_to_vector(F.expr(f"array({', '.join(values + flags)})"))
-        return self.scaling.scale(self.codes.encode(packed)).select("_row.*", vector.alias("vector"))
+        scaled = self.scaling.scale(self.codes.encode(packed))
+        return scaled.select("_row.*", vector.alias("vector"))
 
     def save(self, folder: str) -> None:
         """Write the codes and the scaling into `folder`."""

@@ -1,4 +1,4 @@
-"""Judging hard 0/1 predictions. Every metric follows from four counts, taken in one pass."""
+"""Judging predictions. Every metric follows from a few counts, taken in one pass."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,7 +50,7 @@ def scores(scored: DataFrame) -> DataFrame:
 
 
 def rounded_scores(scored: DataFrame) -> DataFrame:
-    """`scores` as a run reports them, with the predicted shares and the recall, `tasa`, in percent."""
+    """`scores` as a run reports them, with predicted shares and the recall (`tasa`) in percent."""
     tn, fp, fn, tp = map(F.col, COUNTS)
     total = tn + fp + fn + tp
     return scores(scored).select(
@@ -79,3 +79,28 @@ def class_report(scored: DataFrame) -> DataFrame:
 
     lines = F.array(line(ACTIVE, tn, tn + fn, tn + fp), line(INACTIVE, tp, tp + fp, tp + fn))
     return confusion(scored).select(F.inline(lines))
+
+
+def threshold_curve(scored: DataFrame, steps: int = 20) -> DataFrame:
+    """What flagging above each of `steps` evenly spaced probabilities `umbral` would give.
+
+    That is the rows flagged, the cancellations among them, and the precision and recall. A
+    threshold that no row exceeds is left out.
+    """
+    highest_exceeded = F.ceil(F.col("probability") * steps) - 1
+    bands = scored.groupBy(highest_exceeded.alias("band")).agg(
+        F.count("*").alias("rows"), F.sum("label").alias("positives")
+    )
+    exceeds = F.col("band") >= F.col("step")
+    flagged, hits = (F.sum(F.when(exceeds, F.col(name))) for name in ("rows", "positives"))
+    return (
+        bands.withColumn("step", F.explode(F.sequence(F.lit(0), F.lit(steps - 1))))
+        .groupBy((F.col("step") / steps).alias("umbral"))
+        .agg(
+            flagged.alias("flagged"),
+            hits.alias("cancelados"),
+            (hits / flagged).alias("flag_precision"),
+            F.try_divide(hits, F.sum("positives")).alias("flag_recall"),
+        )
+        .where("flagged > 0")
+    )

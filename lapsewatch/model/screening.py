@@ -1,9 +1,10 @@
-"""Which features go with cancellation, by classical tests and a readable linear model."""
+"""Which features go with cancellation and with each other, by classical linear methods."""
 
 import math
 from collections.abc import Sequence
 
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.feature import PCA
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -105,16 +106,38 @@ def logistic_coefficients(
     """
     rows = labelled(features)
     ClassSizes.of(rows).require_both()
-    scaled = Scaling.fit(rows, columns).scale(rows).fillna(0.0, list(columns))
-    matrix = scaled.select("label", array_to_vector(F.array(*columns)).alias("vector"))
     # MLlib halves the penalty.
     learner = LogisticRegression(
         featuresCol="vector", regParam=2 * ridge, standardization=False, tol=1e-12, maxIter=500
     )
-    model = learner.fit(matrix)
+    model = learner.fit(_with_standardized_vector(rows, columns))
     terms = [*zip(columns, model.coefficients.toArray().tolist(), strict=True)]
     return small_table(
         features.sparkSession,
         [*terms, ("intercept", model.intercept)],
         "term string, coefficient double",
     )
+
+
+def principal_components(features: DataFrame, columns: Sequence[str] = NUMBERS) -> DataFrame:
+    """How far the standardized numbers repeat each other, by principal component analysis.
+
+    One row per `componente`, counted from 1 by falling share of the `varianza`, and feature, with
+    the feature's `carga` in it. Each component is signed so that its largest loading is positive.
+    """
+    vectors = _with_standardized_vector(features, columns)
+    model = PCA(k=len(columns), inputCol="vector").fit(vectors)
+    rows = []
+    for index, loadings in enumerate(model.pc.toArray().T.tolist()):
+        share = float(model.explainedVariance[index])
+        sign = math.copysign(1, max(loadings, key=abs))
+        for feature, loading in zip(columns, loadings, strict=True):
+            rows.append((index + 1, share, feature, sign * loading))
+    return small_table(
+        features.sparkSession, rows, "componente int, varianza double, feature string, carga double"
+    )
+
+
+def _with_standardized_vector(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    scaled = Scaling.fit(rows, columns).scale(rows).fillna(0.0, list(columns))
+    return scaled.withColumn("vector", array_to_vector(F.array(*columns)))

@@ -104,7 +104,8 @@ def tune(
     by_fold = []
     for fold in range(folds):
         held_out = row_fold(row_key, folds, _FOLD_SEED) == fold
-        by_fold.append(_judge(learners, holdout.encoder, rows.where(~held_out), rows.where(held_out)))
+        training, test = rows.where(~held_out), rows.where(held_out)
+        by_fold.append(_judge(learners, holdout.encoder, training, test))
     recalls = [fmean(result.recall for result in results) for results in zip(*by_fold, strict=True)]
 
     best = recalls.index(max(recalls))

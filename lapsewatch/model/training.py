@@ -75,7 +75,7 @@ class ChurnModel:
         )
 
     def importances(self, spark: SparkSession) -> DataFrame:
-        """Each feature's share of the trees' total gain, its missing flag included, and its rank."""
+        """Each feature's share of the trees' gain, its missing flag included, and its rank."""
         shares = dict.fromkeys(self.encoder.features, 0.0)
         gains = self.classifier.featureImportances.toArray().tolist()
         for feature, gain in zip(self.encoder.slots, gains, strict=True):

@@ -9,7 +9,6 @@ from lapsewatch.functions.payloads import attempts, invoices
 from lapsewatch.functions.shares import share_of
 from lapsewatch.functions.values import recode
 from lapsewatch.operators.categories import CATCH_ALL, column_names, pivot_values, with_threshold
-from lapsewatch.operators.joins import lookup
 from lapsewatch.operators.ordered import quantiles, ranked_values
 from lapsewatch.operators.reshape import conditional_sums
 from lapsewatch.plans.programs import CODE, first_row_per_program, sales_locality
@@ -61,25 +60,25 @@ def comment_support(counts: DataFrame, share: float) -> DataFrame:
     return with_threshold(support, share_of(total, share))
 
 
-def _feature_comments(counts: DataFrame, share: float) -> DataFrame:
+def frequent_comments(counts: DataFrame, share: float) -> set[str]:
+    """The comments in `comment_counts` that become features: 1 / `share` of them at most."""
     support = comment_support(counts, share)
     features = support.where(F.col("frecuente") & (F.col("categoria") != CATCH_ALL))
-    return features.select(F.col("categoria").alias("comentario"))
+    return {row.categoria for row in pivot_values(features)}
 
 
-def frequent_counts(counts: DataFrame, share: float) -> DataFrame:
+def frequent_counts(counts: DataFrame, frequent: set[str]) -> DataFrame:
     """The `comment_counts` of the frequent comments, each with the name of its feature."""
-    frequent = lookup(counts, _feature_comments(counts, share), ["comentario"], "semi")
-    feature = recode(F.col("comentario"), NAMED_COMMENTS).alias("feature")
-    return frequent.select(CODE, "comentario", feature, "gestiones")
+    comment = F.col("comentario")
+    feature = recode(comment, NAMED_COMMENTS).alias("feature")
+    return counts.where(comment.isin(sorted(frequent))).select(CODE, comment, feature, "gestiones")
 
 
-def count_matrix(counts: DataFrame, share: float) -> DataFrame:
+def count_matrix(counts: DataFrame, frequent: set[str]) -> DataFrame:
     """`comment_counts` with one row per code and one column per frequent comment.
 
     The four named columns always exist; that of a rare comment is 0 throughout.
     """
-    frequent = {row.comentario for row in pivot_values(_feature_comments(counts, share))}
     names = NAMED_COMMENTS | column_names("comentario", frequent - set(NAMED_COMMENTS))
     conditions = {
         name: F.col("comentario") == comment if comment in frequent else F.lit(False)

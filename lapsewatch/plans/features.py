@@ -116,13 +116,15 @@ def program_features(
     settings: FeatureSettings = FeatureSettings(),
     row_key: Sequence[str] = EXPORT_POSITION,
 ) -> DataFrame:
-    """The columns `row_key` and the export's own features, for the usable rows of stored digests."""
+    """`row_key` and the export's own features, for the usable rows of stored digests."""
     located = invoiced_programs(digests).select("*", programs.sales_locality(stop_words))
     wanted = {*row_key, *FIXED_COLUMNS, "comentarios"}
     invoiced = materialize(located.select([name for name in located.columns if name in wanted]))
-    comments = attempts.count_matrix(attempts.comment_counts(invoiced), settings.comment_share)
+    counts = attempts.comment_counts(invoiced)
+    frequent = attempts.frequent_comments(counts, settings.comment_share)
     # Every mean and threshold that includes unusable fees is taken by now, so they can go.
-    return lookup(invoiced.where(_has_usable_fee(settings)).drop("comentarios"), comments, [CODE])
+    usable = invoiced.where(_has_usable_fee(settings)).drop("comentarios")
+    return lookup(usable, attempts.count_matrix(counts, frequent), [CODE])
 
 
 def feature_table(

@@ -158,8 +158,8 @@ class MemberCounts:
         return self.support().where(F.col("frecuente") & ~omitted).select("familia", "categoria")
 
     def _by_family(self, value_for: Callable[[Family], Column]) -> Column:
-        family = F.col("familia")
-        return F.coalesce(*[F.when(family == each.name, value_for(each)) for each in self._families])
+        name = F.col("familia")
+        return F.coalesce(*[F.when(name == each.name, value_for(each)) for each in self._families])
 
 
 def _named_members(roster: DataFrame) -> DataFrame:

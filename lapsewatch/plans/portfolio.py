@@ -101,7 +101,7 @@ def churn_by_segment(features: DataFrame) -> DataFrame:
     rate = F.sum("inactivos") / F.sum("filas")
     return (
         cells.cube(*SEGMENTS)
-        .agg(F.sum("filas").alias("filas"), F.sum("inactivos").alias("inactivos"), rate.alias("tasa"))
+        .agg(*[F.sum(name).alias(name) for name in ("filas", "inactivos")], rate.alias("tasa"))
         .withColumn("lift", F.try_divide("tasa", cells.agg(rate).scalar()))
     )
 

@@ -23,11 +23,16 @@ def as_first_export(export: DataFrame) -> DataFrame:
 
 
 def mergeable(export: DataFrame) -> DataFrame:
-    """One export's rows that have a code, with the `accion` that holds if no other export has it."""
+    """One export's rows that have a code, with the `accion` that holds until they are merged."""
     action = F.when(F.isnull(CUTOFF), KEPT).otherwise(INSERTED)
     return export.where(F.isnotnull(CODE)).withColumn("accion", action)
 
 
+def unmergeable(export: DataFrame) -> DataFrame:
+    """One export's rows that have no code, each once."""
+    return export.where(F.isnull(CODE)).distinct()
+
+
 def program_rows(export: DataFrame) -> DataFrame:
     """The current programs, with all their columns, if this one export were all there is."""
     rows = mergeable(export)
@@ -48,7 +53,8 @@ def merge_programs(rows: DataFrame) -> DataFrame:
     newest = rows.groupBy(CODE).agg(
         F.max(CUTOFF).alias("newest"), F.bool_or(F.col("accion") != INSERTED).alias("was_in_first")
     )
-    action = F.when(F.isnull(CUTOFF), KEPT).when(F.col("was_in_first"), REPLACED).otherwise(INSERTED)
+    update = F.when(F.col("was_in_first"), REPLACED).otherwise(INSERTED)
+    action = F.when(F.isnull(CUTOFF), KEPT).otherwise(update)
     current = lookup(rows, newest, [CODE]).where(F.col(CUTOFF).eqNullSafe(F.col("newest")))
     return earliest_applications(current.withColumn("accion", action), rows.columns)
 

@@ -30,7 +30,9 @@ def changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
         later.select(CODE, F.col("flagged").alias("flagged_ahora")), CODE, "full"
     )
     active = before.isNotNull().alias("activo_antes"), now.isNotNull().alias("activo_ahora")
-    change = F.when(before & now, "kept").when(now, "new").when(before, "dropped").otherwise("never")
+    change = (
+        F.when(before & now, "kept").when(now, "new").when(before, "dropped").otherwise("never")
+    )
     return both.select(CODE, *active, before, now).fillna(False).withColumn("cambio", change)
 
 

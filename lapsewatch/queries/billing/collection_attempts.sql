@@ -5,8 +5,10 @@ SELECT
     codigo_programa,
     trim(string_split(attempt ->> 'Estado', '-')[1], ' ') AS estado,
     trim(string_split(attempt ->> 'Estado', '-')[2], ' ') AS comentario,
-    try_cast(regexp_extract(attempt ->> 'FechaEnvio', '^\d{4}-\d\d-\d\d') AS DATE) AS fecha_envio,
-    try_cast(regexp_extract(attempt ->> 'fechaidealpago', '^\d{4}-\d\d-\d\d') AS DATE) AS fecha_ideal,
+    try_cast(regexp_extract(attempt ->> 'FechaEnvio', '^\d{4}-\d\d-\d\d') AS DATE)
+        AS fecha_envio,
+    try_cast(regexp_extract(attempt ->> 'fechaidealpago', '^\d{4}-\d\d-\d\d') AS DATE)
+        AS fecha_ideal,
     (fecha_envio - fecha_ideal)::INTEGER AS dias_gestion,
     attempt ->> 'Mensaje' AS mensaje
 FROM (

@@ -2,8 +2,8 @@
 SELECT fila, posicion, regla, codigo_programa
 FROM (
     SELECT *, unnest([
-        if(cuota_sin_descuento + cuota_con_descuento + porcentaje_descuento + valor_descuento IS NULL,
-            'missing_amount', NULL),
+        if(cuota_sin_descuento + cuota_con_descuento + porcentaje_descuento + valor_descuento
+            IS NULL, 'missing_amount', NULL),
         if(abs(cuota_sin_descuento - valor_descuento - cuota_con_descuento) > 1,
             'net_mismatch', NULL),
         if(abs(cuota_sin_descuento * porcentaje_descuento / 100 - valor_descuento) > 1,

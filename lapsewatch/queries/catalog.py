@@ -17,10 +17,10 @@ def all_queries() -> dict[str, Query]:
     found = {}
     for package in pkgutil.iter_modules(queries.__path__, f"{queries.__name__}."):
         if package.ispkg:
-            functions = inspect.getmembers(importlib.import_module(package.name), inspect.isfunction)
+            module = importlib.import_module(package.name)
             found |= {
                 name: function
-                for name, function in functions
+                for name, function in inspect.getmembers(module, inspect.isfunction)
                 if function.__module__ == package.name and not name.startswith("_")
             }
     return found

@@ -1,5 +1,10 @@
 -- uses: cleaned_texts
-SELECT columna, valor, limpio, count(*) AS filas, count(*) OVER (PARTITION BY columna, limpio) AS variantes
+SELECT
+    columna,
+    valor,
+    limpio,
+    count(*) AS filas,
+    count(*) OVER (PARTITION BY columna, limpio) AS variantes
 FROM (
     SELECT 'localidad_venta' AS columna, localidad_venta AS valor FROM program_export
     UNION ALL SELECT 'plan_exequial', plan_exequial FROM member_roster

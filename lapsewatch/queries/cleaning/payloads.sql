@@ -7,7 +7,9 @@ SELECT
     if(list_filter(items, lambda item: json_type(item) IS DISTINCT FROM 'OBJECT') = [], items, NULL)
         AS objects
 FROM (
-    SELECT *, try(CASE WHEN json_type(payload) = 'ARRAY' THEN json_extract(payload, '$[*]') END) AS items
+    SELECT
+        *,
+        try(CASE WHEN json_type(payload) = 'ARRAY' THEN json_extract(payload, '$[*]') END) AS items
     FROM (
         SELECT fila, codigo_programa, 'cuotas' AS columna, cuotas AS payload FROM program_export
         UNION ALL

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.jobs import features as jobs
 from lapsewatch.operators.categories import pool_rare_values
-from lapsewatch.plans import features, households, invoices
+from lapsewatch.plans import features, households, invoices, point_in_time
 from lapsewatch.plans.households import KINSHIP, PROFESSION, Family, MemberCounts
 from lapsewatch.plans.programs import CODE
 from lapsewatch.schemas import CATEGORIES
@@ -33,7 +33,7 @@ def rare_category_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def invoice_features(spark: SparkSession, folder: str) -> DataFrame:
-    """Per invoiced program: its invoices, their mean discount, the discounted ones, its fee change."""
+    """Per invoiced program: its invoices, their discounts and the change in its fee."""
     return invoices.features(Tables(spark, folder).read_spread("program_export"))
 
 
@@ -72,6 +72,11 @@ def bucket_rare_categories(spark: SparkSession, folder: str) -> DataFrame:
     return pool_rare_values(categories, CATEGORIES, FeatureSettings().category_share)
 
 
+def point_in_time_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Each running program's billing as of half a year ago, and whether it has cancelled since."""
+    return point_in_time.billing_features(Tables(spark, folder).read_spread("program_export"))
+
+
 def _frequent_members(tables: Tables, family: Family) -> DataFrame:
     counts = MemberCounts(tables.read("member_roster"), tables.stop_words(), families=[family])
     return counts.frequent().drop("familia").withColumnRenamed("categoria", family.name)

@@ -11,6 +11,7 @@ SELECT
 FROM member_roster
 LEFT JOIN cleaned_texts ON raw = profesion_inscrito
 UNION ALL
-SELECT nombre_tomador, sucursal_venta, 'parentesco', if(limpio = '', 'otros', coalesce(limpio, 'nan'))
+SELECT
+    nombre_tomador, sucursal_venta, 'parentesco', if(limpio = '', 'otros', coalesce(limpio, 'nan'))
 FROM member_roster
 LEFT JOIN cleaned_texts ON raw = parentesco

@@ -1,8 +1,12 @@
 """Landing the delivered files."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewatch.jobs.ingest import land_feature_files, land_workbooks
+from lapsewatch.plans.deliveries import rejected_records, rejected_workbooks, repeated_files
 from lapsewatch.sources.tables import Tables
 from lapsewatch.sources.workbooks import PROGRAM_LAYOUT, ROSTER_LAYOUT
 from lapsewatch.storage.scratch import scratch_folder
@@ -24,3 +28,28 @@ def ingest_feature_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The typed records of all sound feature files, whatever the order of their columns."""
     files = Tables(spark, folder).read("feature_files")
     return land_feature_files(files, scratch_folder(spark, "features")).read("rows")
+
+
+def delivery_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered file and record that can't be landed, and why."""
+    tables = Tables(spark, folder)
+    return _by_table(
+        export_workbooks=rejected_workbooks(tables.read("export_workbooks"), PROGRAM_LAYOUT),
+        roster_workbooks=rejected_workbooks(tables.read("roster_workbooks"), ROSTER_LAYOUT),
+        feature_files=rejected_records(tables.read("feature_files")),
+    )
+
+
+def repeated_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Every delivered file that repeats another under a new name, and so lands twice."""
+    tables = Tables(spark, folder)
+    return _by_table(
+        export_workbooks=repeated_files(tables.read("export_workbooks"), "file_bytes"),
+        roster_workbooks=repeated_files(tables.read("roster_workbooks"), "file_bytes"),
+        feature_files=repeated_files(tables.read("feature_files"), "file_text"),
+    )
+
+
+def _by_table(**findings: DataFrame) -> DataFrame:
+    named = [rows.select(F.lit(table).alias("tabla"), "*") for table, rows in findings.items()]
+    return reduce(DataFrame.unionByName, named)

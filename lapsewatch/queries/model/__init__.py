@@ -7,7 +7,7 @@ from lapsewatch.functions.status import churn_label
 from lapsewatch.functions.values import nan_as_null
 from lapsewatch.model import drift, metrics, screening, selection
 from lapsewatch.model.encoding import OrdinalCodes, Scaling
-from lapsewatch.model.splitting import in_balanced_set, labelled, with_split
+from lapsewatch.model.splitting import TEST, in_balanced_set, labelled, with_split
 from lapsewatch.model.training import train
 from lapsewatch.plans.programs import CODE
 from lapsewatch.schemas import CATEGORIES, FEATURES, NUMBERS
@@ -88,6 +88,11 @@ def logistic_churn_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     return screening.logistic_coefficients(_features(spark, folder))
 
 
+def principal_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The directions in which the numbers vary together, to spot redundant ones."""
+    return screening.principal_components(_features(spark, folder))
+
+
 def cross_validate_model(spark: SparkSession, folder: str) -> DataFrame:
     """Each labelled row's probability from a model that never saw its program."""
     scored = selection.cross_validate(_features(spark, folder), _ROW_KEY)
@@ -110,6 +115,12 @@ def leak_free_holdout(spark: SparkSession, folder: str) -> DataFrame:
     return scored.select("fila", CODE, "label", "split", "probability")
 
 
+def flag_threshold_curve(spark: SparkSession, folder: str) -> DataFrame:
+    """That model's precision and recall per flagging threshold, to size the retention list."""
+    scored = leak_free_holdout(spark, folder)
+    return metrics.threshold_curve(scored.where(F.col("split") == TEST))
+
+
 def feature_drift(spark: SparkSession, folder: str) -> DataFrame:
     """How far each feature in the delivered files has moved from the prepared ones."""
     delivered = feature_rows(Tables(spark, folder).read("feature_files"))

@@ -3,8 +3,8 @@ SELECT
     termino,
     count(DISTINCT nota_id) AS notas,
     count(DISTINCT codigo_programa) AS programas,
-    count(DISTINCT codigo_programa) FILTER (trim(split_part(estado_actual, '-', 1), ' ') = 'Inactivo')
-        AS inactivos,
+    count(DISTINCT codigo_programa)
+        FILTER (trim(split_part(estado_actual, '-', 1), ' ') = 'Inactivo') AS inactivos,
     inactivos / programas AS tasa
 FROM (
     SELECT nota_id, codigo_programa, unnest(string_split(limpio, ' ')) AS termino

@@ -26,8 +26,8 @@ PREVIOUS_RUN_DATE = date(2023, 9, 15)
 def churn_run_from_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """From spreadsheet files to a verdict on every active program, published on the way."""
     tables = Tables(spark, folder)
-    files = tables.read("export_workbooks"), tables.read("roster_workbooks")
-    run = churn.run_from_workbooks(*files, tables.stop_words(), scratch_folder(spark, "run"), RUN_DATE)
+    inputs = tables.read("export_workbooks"), tables.read("roster_workbooks"), tables.stop_words()
+    run = churn.run_from_workbooks(*inputs, scratch_folder(spark, "run"), RUN_DATE)
     return run.active.select(
         *WORKBOOK_POSITION, *PLAN_KEY, CODE, "nombre_plan", "duracion", "results", "tasa"
     )
@@ -55,7 +55,8 @@ def score_new_files(spark: SparkSession, folder: str) -> DataFrame:
     saved = Output(spark, scratch_folder(spark, "model"))
     model, _ = train(tables.read("prepared_features"), ["fila"])
     model.save(saved)
-    return churn.score_files(tables.read("feature_files"), saved.folder, scratch_folder(spark, "scores"))
+    files = tables.read("feature_files")
+    return churn.score_files(files, saved.folder, scratch_folder(spark, "scores"))
 
 
 def publish_flagged_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +71,8 @@ def publish_run_report(spark: SparkSession, folder: str) -> DataFrame:
     """The codes that the baseline rule flags, as they read back from the dated report."""
     predicted = _predicted_by_rule(spark, folder)
     outputs = RunOutputs(spark, scratch_folder(spark, "run"), RUN_DATE)
-    outputs.write_report(churn.flagged_rows(predicted), metrics.rounded_scores(predicted).first().asDict())
+    scores = metrics.rounded_scores(predicted).first().asDict()
+    outputs.write_report(churn.flagged_rows(predicted), scores)
     return outputs.read_report()
 
 

@@ -1,5 +1,5 @@
 -- uses: labelled_rows
-SELECT fila, codigo_programa, texts.* EXCLUDE (fila, codigo_programa), n.* EXCLUDE (fila), 1 AS results
+SELECT texts.*, n.* EXCLUDE (fila), 1 AS results
 FROM (
     SELECT
         fila,

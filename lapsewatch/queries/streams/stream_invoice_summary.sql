@@ -6,7 +6,9 @@ WITH newest AS (
         try(CASE WHEN json_type(cuotas) = 'ARRAY' THEN json_extract(cuotas, '$[*]') END) AS items
     FROM program_updates
     WHERE codigo_programa IS NOT NULL
-    QUALIFY row_number() OVER (PARTITION BY codigo_programa ORDER BY fecha_corte DESC, fila DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY codigo_programa ORDER BY fecha_corte DESC, fila DESC
+    ) = 1
 ),
 invoices AS (
     SELECT

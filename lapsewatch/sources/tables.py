@@ -20,13 +20,13 @@ class Tables:
     folder: str
 
     def read(self, name: str) -> DataFrame:
-        """The table with its declared types. A missing column is an error, not a column of nulls."""
+        """The table with its declared types. A missing column is an error."""
         path = f"{self.folder}/{name}.parquet"
         require_columns(self.spark.read.parquet(path), TABLES[name].names, name)
         return self.spark.read.schema(TABLES[name]).parquet(path)
 
     def read_spread(self, name: str) -> DataFrame:
-        """`read`, for a job that decodes every row: even a small table then keeps all cores busy."""
+        """`read`, for a job that decodes every row: a small table, too, keeps all cores busy."""
         return spread(self.read(name), key=TABLES[name].names[0])
 
     def raw_inputs(self) -> tuple[DataFrame, DataFrame, frozenset[str]]:

@@ -9,6 +9,7 @@ import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 from xml.etree.ElementTree import ParseError
 from zipfile import BadZipFile
 
@@ -127,8 +128,7 @@ def _file_records(data: bytes, read_file: Callable[[bytes], Iterator[dict]]) ->
         if len(data) <= _MAX_BUFFERED_FILE:
             rows = list(read_file(data))
         else:
-            for _ in read_file(data):
-                pass
+            _read_through(read_file(data))
             rows = read_file(data)
     except _BadHeaderError as error:
         yield {"resultado": BAD_HEADER, "detalle": str(error)}
@@ -152,7 +152,10 @@ def _row_records(
         for position, cell in sorted(header.cells.items()):
             positions.setdefault(cell.text, position)
     if missing := [name for name in kinds if name not in positions]:
+        _read_through(rows)
         raise _BadHeaderError(f"missing headers: {', '.join(missing)}")
+    if header.repeats > 1:
+        rows = chain([SheetRow(2, header.repeats - 1, header.cells)], rows)
 
     wanted = [(positions[name], kind) for name, kind in kinds.items()]
     if has_overflow:
@@ -164,6 +167,12 @@ def _row_records(
             yield {"first_row": row.number, "repeats": row.repeats, "cells": cells}
 
 
+def _read_through(rows: Iterator) -> None:
+    """Raise whatever damage lies ahead."""
+    for _ in rows:
+        pass
+
+
 def _cell_text(cell: Cell | None, kind: str) -> str | None:
     """A text column takes any cell, times to the second; others take only their own kind."""
     if cell is None or kind not in (TEXT, cell.kind):

@@ -3,6 +3,8 @@
 They go through Hadoop's file system API, so they work on every store that Spark can write to.
 """
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -11,12 +13,11 @@ def _resolve(spark: SparkSession, location: str):
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in `folder`; none if it doesn't exist."""
-    store, path = _resolve(spark, folder)
-    if not store.exists(path):
-        return []
-    return sorted(entry.getPath().getName() for entry in store.listStatus(path))
+def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The names of the files that match a glob pattern, each fetched only when it is needed."""
+    store, path = _resolve(spark, pattern)
+    for entry in reversed(store.globStatus(path) or []):
+        yield entry.getPath().getName()
 
 
 def create_marker(spark: SparkSession, location: str) -> None:

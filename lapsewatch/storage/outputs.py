@@ -7,17 +7,20 @@ rerun replaces it, and nothing is ever deleted. One job at a time may write to a
 
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from functools import partial
 from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.storage.filesystem import create_marker, list_names
+from lapsewatch.session import concurrently
+from lapsewatch.storage.filesystem import create_marker, names_descending
 
 
 class Commit(NamedTuple):
-    """A finished write: the label that its writer gave it, and the folder with its files."""
+    """A finished write: its number from 1, the label that its writer gave it, and its folder."""
 
+    number: int
     label: str
     folder: str
 
@@ -29,41 +32,53 @@ class Output:
         self.spark = spark
         self.folder = folder
 
-    def commits(self) -> list[Commit]:
-        """The finished writes, oldest first."""
-        names = list_names(self.spark, f"{self.folder}/_committed")
-        return [Commit(name.split("-", 2)[2], f"{self.folder}/{name}") for name in names]
-
-    def has(self, label: str) -> bool:
-        """Whether a write with this label has finished."""
-        return any(commit.label == label for commit in self.commits())
-
-    def current(self) -> str:
-        """The folder of the newest finished write."""
-        commits = self.commits()
-        if not commits:
-            raise FileNotFoundError(f"{self.folder} holds no finished output")
-        return commits[-1].folder
+    def commits(self, label: str = "*") -> Iterator[Commit]:
+        """The finished writes, or those with the given label, newest first."""
+        pattern = f"{self.folder}/_committed/????????-????????-{label}"
+        for name in names_descending(self.spark, pattern):
+            number, _, found_label = name.split("-", 2)
+            yield Commit(int(number), found_label, f"{self.folder}/{name}")
+
+    def has(self, label: str = "*") -> bool:
+        """Whether any write, or one with the given label, has finished."""
+        return any(self.commits(label))
+
+    def current(self, label: str = "*") -> str:
+        """The folder of the newest finished write, or of the newest with the given label."""
+        for commit in self.commits(label):
+            return commit.folder
+        raise FileNotFoundError(f"{self.folder} holds no finished output")
+
+    def folders(self, since: str | None = None) -> list[str]:
+        """The commits' folders, oldest first, from the last one labelled `since`, if any."""
+        folders = []
+        for commit in self.commits():
+            folders.append(commit.folder)
+            if commit.label == since:
+                break
+        return folders[::-1] or [self.current()]
 
     @contextmanager
     def commit(self, label: str = "run") -> Iterator[str]:
         """Yield a new folder, and commit it if the block ends without an error."""
-        name = f"{len(self.commits()) + 1:08d}-{uuid4().hex[:8]}-{label}"
+        last = next((commit.number for commit in self.commits()), 0)
+        name = f"{last + 1:08d}-{uuid4().hex[:8]}-{label}"
         yield f"{self.folder}/{name}"
         create_marker(self.spark, f"{self.folder}/_committed/{name}")
 
     def write(self, tables: Mapping[str, DataFrame], label: str = "run") -> "Output":
         """Commit the named tables together, as Parquet."""
         with self.commit(label) as folder:
-            for name, rows in tables.items():
-                rows.write.parquet(f"{folder}/{name}")
+            concurrently(
+                self.spark,
+                [partial(rows.write.parquet, f"{folder}/{name}") for name, rows in tables.items()],
+            )
         return self
 
-    def read(self, table: str) -> DataFrame:
-        """The named table of the newest commit."""
-        return self.spark.read.parquet(f"{self.current()}/{table}")
+    def read(self, table: str, label: str = "*") -> DataFrame:
+        """The named table of the `current` commit."""
+        return self.spark.read.parquet(f"{self.current(label)}/{table}")
 
     def read_appended(self, table: str) -> DataFrame:
         """The named table of all commits together, for outputs that only grow."""
-        self.current()
-        return self.spark.read.parquet(*[f"{commit.folder}/{table}" for commit in self.commits()])
+        return self.spark.read.parquet(*[f"{folder}/{table}" for folder in self.folders()])

@@ -79,13 +79,17 @@ class RunOutputs:
 
     def read_report(self) -> DataFrame:
         """Per listed code, its `entradas` beside the summary's date, totals and `tasa`."""
-        summary = self.read_summary()
-        kinds = {"run_date": "date", "total_entradas": "long", "total_programas": "long", "tasa": "int"}
+        summary = {name: F.lit(value) for name, value in self.read_summary().items()}
         return (
             self.spark.read.text(f"{self.output('report').current()}/codes")
             .groupBy(F.col("value").cast("bigint").alias(_CODE))
-            .agg(F.count("*").alias("entradas"))
-            .withColumns({name: F.lit(summary[name]).try_cast(kind) for name, kind in kinds.items()})
+            .agg(
+                F.count("*").alias("entradas"),
+                summary["run_date"].cast("date").alias("run_date"),
+                summary["total_entradas"].cast("bigint").alias("total_entradas"),
+                summary["total_programas"].cast("bigint").alias("total_programas"),
+                summary["tasa"].try_cast("int").alias("tasa"),
+            )
         )
 
     def write_watchlist(self, risks: DataFrame) -> None:

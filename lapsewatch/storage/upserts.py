@@ -48,7 +48,7 @@ class UpsertTable:
             return
         with self._output.commit(label) as folder:
             batch.write.parquet(folder)
-        if len(self._live_folders()) > self._max_batches:
+        if len(self._output.folders(since=_COMPACTED)) > self._max_batches:
             self.compact()
 
     def compact(self) -> None:
@@ -58,7 +58,7 @@ class UpsertTable:
 
     def read(self) -> DataFrame:
         """The current rows. While few keys have changed, the other rows are never shuffled."""
-        first, *later = self._live_folders()
+        first, *later = self._output.folders(since=_COMPACTED)
         base = self._spark.read.parquet(first)
         if not later:
             return base
@@ -72,12 +72,3 @@ class UpsertTable:
         touched = changed.join_to(keyed, "semi").drop(_KEY)
         untouched = changed.join_to(keyed, "anti").drop(_KEY)
         return untouched.unionByName(self._merge(touched.unionByName(changes)))
-
-    def _live_folders(self) -> list[str]:
-        self._output.current()
-        folders = []
-        for commit in self._output.commits():
-            if commit.label == _COMPACTED:
-                folders.clear()
-            folders.append(commit.folder)
-        return folders

@@ -50,7 +50,7 @@ def score_arriving_files(
         folder: Where the model, the watchlist and the checkpoint are kept.
     """
     saved = Output(files.sparkSession, f"{folder}/model")
-    if not saved.commits():
+    if not saved.has():
         first_model().save(saved)
     active = feature_rows(files).where(churn_label("estado") == 0)
     return upsert_into(risk_by_program(ChurnModel.load(saved).score(active)), [CODE], folder)

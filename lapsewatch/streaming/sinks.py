@@ -58,10 +58,11 @@ def upsert_into(totals: DataFrame, keys: Sequence[str], folder: str) -> StreamJo
     )
 
     def commit(changed: DataFrame, number: int) -> None:
-        if table.has(batch_label(number)):
+        label = batch_label(number)
+        if table.has(label):
             # The aggregation saves its state only when its output is read through.
             changed.write.format("noop").mode("append").save()
         else:
-            table.upsert(changed.withColumn(_BATCH, F.lit(number).cast("long")), batch_label(number))
+            table.upsert(changed.withColumn(_BATCH, F.lit(number).cast("long")), label)
 
     return StreamJob(batch_writer(totals, folder, commit), lambda: table.read().drop(_BATCH))

@@ -66,6 +66,11 @@ def dirty_tables(seed: int = 11) -> dict[str, list[dict]]:
         "member_roster": [draw.member() for _ in range(500)],
         "prepared_features": [draw.features(fila) for fila in range(400)],
         "program_notes": notes + notes[::5],
+        "export_workbooks": [
+            {"file_name": f"{n}.ods", "file_bytes": bytes(n % 4)} for n in range(11)
+        ],
+        "roster_workbooks": [{"file_name": "0.xlsx", "file_bytes": b""}],
+        "feature_files": [{"file_name": f"{n}.csv", "file_text": "ñ" * (n % 3)} for n in range(4)],
         "stop_words": [{"palabra": word} for word in sorted(STOP_WORDS)],
     }
 
@@ -83,7 +88,9 @@ class _Draw(random.Random):
 
     def time(self) -> datetime:
         # The last of the odd times doesn't exist in Santiago, whose clocks skip that hour.
-        usual = datetime(2021, 1, 1) + timedelta(days=20 * self.randrange(40), hours=self.randrange(3))
+        usual = datetime(2021, 1, 1) + timedelta(
+            days=20 * self.randrange(40), hours=self.randrange(3)
+        )
         return self.mostly(usual, datetime(2020, 2, 29, 23, 59, 59), datetime(2021, 9, 5, 0, 30))
 
     def number(self, limit: int) -> float | None:
@@ -119,7 +126,9 @@ class _Draw(random.Random):
                 "factura": self.mostly("F-1", None, 17, 'a, "b"'),
                 "valorTotalFacturaSinDescuento": amount(200),
                 "valorTotalFacturaConDescuento": amount(190),
-                "cuota": self.mostly(f"Contrato# 7-Cuota# {self.randrange(6)}", None, "7", "1-2-B", "-"),
+                "cuota": self.mostly(
+                    f"Contrato# 7-Cuota# {self.randrange(6)}", None, "7", "1-2-B", "-"
+                ),
                 "valorCuotaSinDescuento": amount(self.choice([100, 101, 200])),
                 "valorCuotaConDescuento": amount(95),
                 "porcentajeDescuento": amount(self.choice([0, 5])),
@@ -130,7 +139,9 @@ class _Draw(random.Random):
 
     def attempt(self) -> dict:
         def day():
-            return self.mostly(self.time().isoformat(), None, "2021-02-30", "2021-2-3T1", "aplazada")
+            return self.mostly(
+                self.time().isoformat(), None, "2021-02-30", "2021-2-3T1", "aplazada"
+            )
 
         comment = self.choice([*NAMED_COMMENTS, "Visita aplazada", "VISITA aplazada", "otros"])
         odd = (None, "", "Pendiente", "Cerrada -", f"a - rara {self.randrange(9)} - c")
@@ -164,7 +175,9 @@ class _Draw(random.Random):
             "valor_cuota_1": self.mostly(
                 str(self.randrange(900)), None, "", "sin factura", "nan", " 1e2 ", "5.", "12,5"
             ),
-            "valor_ultima_cuota": self.mostly(self.number(900), 1_200_000.0, 1_199_999.0, share=0.05),
+            "valor_ultima_cuota": self.mostly(
+                self.number(900), 1_200_000.0, 1_199_999.0, share=0.05
+            ),
             "fecha_ideal_pago": self.mostly(self.time(), None),
             "localidad_venta": self.text("El Peñón", "el peñon.", "Río Alto"),
             "cuotas": self.payload(self.invoice),
@@ -180,7 +193,9 @@ class _Draw(random.Random):
             "plan_exequial": self.mostly("Plan de Oro", self.text("No identificada 2"), None),
             "profesion_tomador": self.mostly("Ama de casa", self.text("Plan de Oro"), None),
             "profesion_inscrito": self.text("Ama de Casa", "Oficios varios", "Ninguna", "Tomador"),
-            "parentesco": self.text("Titular", "HIJO.", "hija", "Madre", "Esposa", "Tía", "Docente"),
+            "parentesco": self.text(
+                "Titular", "HIJO.", "hija", "Madre", "Esposa", "Tía", "Docente"
+            ),
             "sucursal_venta": self.mostly("Sede", None, ""),
         }
 

@@ -34,7 +34,9 @@ def ods_cell(value) -> str:
 
 
 def ods_row(values: list, repeats: int = 1) -> str:
-    cells = "".join(map(ods_cell, values)) + '<table:table-cell table:number-columns-repeated="999"/>'
+    cells = "".join(
+        map(ods_cell, values)
+    ) + '<table:table-cell table:number-columns-repeated="999"/>'
     return f'<table:table-row table:number-rows-repeated="{repeats}">{cells}</table:table-row>'
 
 
@@ -54,7 +56,9 @@ def xlsx_row(number: int, values: list) -> str:
     cells = []
     for letter, value in zip("ABCDEFGHIJ", values):
         if isinstance(value, str):
-            cells.append(f'<c r="{letter}{number}" t="inlineStr"><is><t>{escape(value)}</t></is></c>')
+            cells.append(
+                f'<c r="{letter}{number}" t="inlineStr"><is><t>{escape(value)}</t></is></c>'
+            )
         elif value is not None:
             cells.append(f'<c r="{letter}{number}"><v>{value}</v></c>')
     return f'<row r="{number}">{"".join(cells)}</row>'

@@ -62,8 +62,12 @@ def test_awkward_files_read_as_with_the_csv_module(spark):
         header = draw.sample([*HEADERS, "edad", "extra, one"], len(HEADERS) + 2)
         widths = [len(header) + draw.choice([0, 0, 0, 1, -1, -len(header)]) for _ in range(number)]
         records = [[], header, *[draw.choices(fields, k=width) for width in widths]]
-        text = draw.choice(["", "\N{BYTE ORDER MARK}"]) + as_csv(records, draw.choice(["\n", "\r\n"]))
-        files.append({"file_name": str(number), "file_text": draw.choice([text, text.rstrip("\r\n")])})
+        text = draw.choice(["", "\N{BYTE ORDER MARK}"]) + as_csv(
+            records, draw.choice(["\n", "\r\n"])
+        )
+        files.append(
+            {"file_name": str(number), "file_text": draw.choice([text, text.rstrip("\r\n")])}
+        )
     rows = feature_rows(made_up.table(spark, "feature_files", files)).toArrow()
     assert rows.num_rows > 100
     assert_same_table(rows, read_with_python(files, rows.schema))
@@ -86,7 +90,13 @@ def test_rejects_are_kept_with_reasons_and_a_rerun_adds_nothing(spark, tmp_path)
     assert tuples(landed.read("rows"), "codigo_programa") == [(1,), (3,)]
     assert tuples(landed.read("rejects")) == [
         ("mixed.csv", 2, "field_count", "2 fields under 29 headers", "2,2"),
-        ("narrow.csv", None, "bad_header", "missing headers: codigoPrograma", ",".join(HEADERS[1:])),
+        (
+            "narrow.csv",
+            None,
+            "bad_header",
+            "missing headers: codigoPrograma",
+            ",".join(HEADERS[1:]),
+        ),
     ]
 
 

@@ -80,7 +80,9 @@ def test_one_holder_cannot_make_a_kinship_frequent(spark):
 
 
 def test_the_written_table_counts_every_frequent_category(spark, tmp_path):
-    rows = export(spark, program(1, gestiones_recaudo=attempts_with("Portón", "Portón", SUCCESS)), program(2))
+    rows = export(
+        spark, program(1, gestiones_recaudo=attempts_with("Portón", "Portón", SUCCESS)), program(2)
+    )
     roster = table(
         spark,
         "member_roster",

@@ -55,7 +55,10 @@ def test_percentages_round_half_to_even(spark):
 
 
 def test_time_text(spark):
-    times = {"2024-02-29": datetime(2024, 2, 29), "2023-01-02 03:04:05": datetime(2023, 1, 2, 3, 4, 5)}
+    times = {
+        "2024-02-29": datetime(2024, 2, 29),
+        "2023-01-02 03:04:05": datetime(2023, 1, 2, 3, 4, 5),
+    }
     others = ["", " ", "20000", "2023-02-29", "2023-1-2", "2023-01-02T03:04:05", "0000-01-01"]
     check(spark, dates.parse_time, times | dict.fromkeys([*others, "2023-01-02 03:04:60"]))
 
@@ -73,7 +76,9 @@ def test_each_bound_of_a_period_fails_alone(spark):
         "01/02/2023": [date(2023, 2, 1), None],
         "01/02/23 - 01/03/20233": [None, None],
     }
-    check(spark, lambda period: F.array(dates.period_start(period), dates.period_end(period)), cases)
+    check(
+        spark, lambda period: F.array(dates.period_start(period), dates.period_end(period)), cases
+    )
 
 
 def test_elapsed_days_round_down(spark):

@@ -20,7 +20,9 @@ def test_every_near_name_is_suggested(tables):
         names = {name for (name,) in tuples(tables.read(table), column) if name is not None}
         return {name: re.sub(" +", " ", name.lower().translate(plain)).strip(" ") for name in names}
 
-    exported, enrolled = folded("program_export", "tomador"), folded("member_roster", "nombre_tomador")
+    exported, enrolled = folded("program_export", "tomador"), folded(
+        "member_roster", "nombre_tomador"
+    )
     pairs = [
         (name, other, edit_distance(exported[name], enrolled[other]))
         for name in exported.keys() - enrolled.keys()
@@ -50,13 +52,18 @@ def test_fee_quantiles_are_within_their_rank_error(tables):
 
 
 def test_small_categories_have_their_exact_holders(tables):
-    cleaned = {row["raw"]: row["limpio"] for row in run_sql(definition("cleaned_texts"), tables.folder).to_pylist()}
+    cleaned = {
+        row["raw"]: row["limpio"]
+        for row in run_sql(definition("cleaned_texts"), tables.folder).to_pylist()
+    }
     names = defaultdict(list)
     for row in tables.read("member_roster").collect():
         for column in ("profesion_inscrito", "parentesco"):
             category = "nan" if row[column] is None else cleaned[row[column]]
             names[column, category].append(row.nombre_tomador)
-    expected = [(*key, len(group), len(set(group) - {None})) for key, group in sorted(names.items())]
+    expected = [
+        (*key, len(group), len(set(group) - {None})) for key, group in sorted(names.items())
+    ]
     assert tuples(holders.approx_category_holders(tables.spark, tables.folder)) == expected
 
 
@@ -79,5 +86,7 @@ def test_heavy_holders_are_those_with_one_percent(tables):
 
 @pytest.mark.parametrize("is_company", ["id < 500", "id >= 49500", "id % 100 = 7"])
 def test_a_holder_at_the_threshold_is_found_in_any_order(spark, is_company):
-    roster = spark.range(50_000).selectExpr(f"if({is_company}, 'Company', string(id)) nombre_tomador")
+    roster = spark.range(50_000).selectExpr(
+        f"if({is_company}, 'Company', string(id)) nombre_tomador"
+    )
     assert tuples(sketches.heavy_holders(roster)) == [("Company", 500)]

@@ -38,7 +38,9 @@ def trained(small):
     return train(small.read("prepared_features"), ["fila"])
 
 
-@pytest.mark.parametrize(("inactive", "train_rows", "test_rows"), [(6, 8, 4), (5, 7, 3), (20, 28, 12)])
+@pytest.mark.parametrize(
+    ("inactive", "train_rows", "test_rows"), [(6, 8, 4), (5, 7, 3), (20, 28, 12)]
+)
 def test_split_sizes_are_exact(spark, inactive, train_rows, test_rows):
     split = with_split(labelled(with_states(spark, 20, inactive)), ["fila"], ModelSettings())
     sizes = Counter(row.split for row in split.collect())
@@ -53,11 +55,15 @@ def test_the_split_divides_the_balanced_set_in_any_row_order(small):
     assert sizes[0, True] == sizes[1, True] and sizes[1, False] == 0
 
     shuffled = small.read("prepared_features").repartition(5, "localidad")
-    assert_same_table(with_split(labelled(shuffled), ["fila"], ModelSettings()).select(split.columns), split)
+    assert_same_table(
+        with_split(labelled(shuffled), ["fila"], ModelSettings()).select(split.columns), split
+    )
 
 
 @pytest.mark.parametrize(
-    ("active", "inactive", "message"), [(3, 4, "undersample"), (0, 4, "undersample"), (5, 0, "both")]
+    ("active", "inactive", "message"), [
+        (3, 4, "undersample"), (0, 4, "undersample"), (5, 0, "both")
+    ]
 )
 def test_training_rejects_unusable_labels(spark, active, inactive, message):
     with pytest.raises(ClassBalanceError, match=message):
@@ -73,7 +79,9 @@ def test_training_names_a_missing_feature(spark):
 def test_codes_follow_code_points_whether_inlined_or_joined(spark, monkeypatch, inline_limit):
     monkeypatch.setattr(encoding, "MAX_INLINE_VALUES", inline_limit)
     ordered = ["", "10", "2", "Otros", 'a"\\', None, "～", "𝒜"]
-    rows = small_table(spark, [(n, v, "x") for n, v in enumerate([*ordered, "new"])], "n int, a string, b string")
+    rows = small_table(
+        spark, [(n, v, "x") for n, v in enumerate([*ordered, "new"])], "n int, a string, b string"
+    )
     codes = OrdinalCodes.fit(rows.where(F.col("n") < len(ordered)), ["a", "b"])
     assert tuples(codes.encode(rows)) == [*[(n, n, 0) for n in range(len(ordered))], (8, None, 0)]
 
@@ -97,6 +105,16 @@ def test_scores_of_a_known_confusion(spark):
     assert tuples(metrics.class_report(one_class))[1] == ("Inactivo", 0, 0, 0, None, None)
 
 
+def test_threshold_curve_counts_rows_strictly_above_each_threshold(spark):
+    rows = [(0.0, 1), (0.1, 0), (0.25, 0), (0.3, 1), (0.5, 0), (0.75, 1), (0.75, 1)]
+    scored = small_table(spark, rows, "probability double, label int")
+    assert tuples(metrics.threshold_curve(scored, steps=4)) == [
+        (0.0, 6, 3, 0.5, 0.75),
+        (0.25, 4, 3, 0.75, 0.75),
+        (0.5, 2, 2, 1.0, 0.5),
+    ]
+
+
 def test_the_model_predicts_held_out_rows(trained):
     model, holdout = trained
     assert (model.classifier.getNumTrees, model.classifier.getMaxDepth()) == (300, 7)
@@ -113,7 +131,9 @@ def test_tenure_matters_more_than_any_household_count(spark, trained):
     assert names.index("duracion") < min(map(names.index, HOUSEHOLD_COUNTS))
 
 
-def test_a_saved_model_scores_new_and_dirty_rows_like_the_fitted_one(small, dirty, trained, tmp_path):
+def test_a_saved_model_scores_new_and_dirty_rows_like_the_fitted_one(
+    small, dirty, trained, tmp_path
+):
     model, saved = trained[0], Output(small.spark, str(tmp_path))
     model.save(saved)
     loaded = ChurnModel.load(saved)

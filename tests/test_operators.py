@@ -35,7 +35,9 @@ def test_one_row_per_key(spark):
     )
     first = first_per_key(rows, ["key"], [*nulls_last("day"), "position"], count_as="copies")
     assert tuples(first) == [(None, None, 4, 2), ("a", 1, 2, 4)]
-    assert tuples(last_per_key(rows, ["key"], ["day", "position"])) == [(None, None, 5), ("a", 2, 1)]
+    assert tuples(
+        last_per_key(rows, ["key"], ["day", "position"])
+    ) == [(None, None, 5), ("a", 2, 1)]
 
 
 def skewed_rows(spark):
@@ -126,8 +128,12 @@ def test_draws_tell_apart_where_the_null_is(spark):
 
 def test_running_aggregates_cross_blocks(spark, as_on_a_cluster):
     draw = random.Random(1)
-    data = [(draw.choice(["hot"] * 5 + ["a", "b", None]), at, draw.randrange(9)) for at in range(600)]
-    ordered = OrderedGroups.of(small_table(spark, data, "key string, at int, v int"), ["key"], ["at"])
+    data = [
+        (draw.choice(["hot"] * 5 + ["a", "b", None]), at, draw.randrange(9)) for at in range(600)
+    ]
+    ordered = OrderedGroups.of(
+        small_table(spark, data, "key string, at int, v int"), ["key"], ["at"]
+    )
     assert ordered.blocks.where("key = 'hot'").select("_block").distinct().count() >= 4
 
     result = ordered.with_running(

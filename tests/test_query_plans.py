@@ -36,7 +36,9 @@ def test_payloads_are_scanned_and_decoded_once(tiny, plan, payloads, shuffles):
 def test_a_scan_reads_only_the_columns_in_use(tiny):
     text = physical_plan(programs.business_lines(tiny.read("program_export")))
     scanned = re.findall(r"(\w+)#", re.search(r"FileScan parquet \[(.*?)\]", text)[1])
-    assert scanned == ["fila", "codigo_programa", "estado_actual", "fecha_solicitud", "tipo_programa"]
+    assert scanned == [
+        "fila", "codigo_programa", "estado_actual", "fecha_solicitud", "tipo_programa"
+    ]
 
 
 def test_files_records_and_headers_are_each_split_once(tiny):

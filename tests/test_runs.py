@@ -31,7 +31,10 @@ def test_a_run_scores_every_active_row_and_publishes_the_flagged(dirty, tmp_path
     features = dirty.read("prepared_features")
     run = churn.run_from_features(features, str(tmp_path), RUN_DATE, ModelSettings(trees=3))
     assert tuples(run.active, "fila") == tuples(features.where("trim(estado) = 'Activo'"), "fila")
-    assert set(tuples(run.active, "results", "tasa")) == {(0, run.scores["tasa"]), (1, run.scores["tasa"])}
+    assert set(tuples(run.active, "results", "tasa")) == {
+        (0, run.scores["tasa"]),
+        (1, run.scores["tasa"]),
+    }
 
     flagged = run.active.where("results = 1").drop("probability", "tasa")
     assert tuples(run.outputs.read_flagged(flagged.schema), "fila") == tuples(flagged, "fila")
@@ -47,7 +50,14 @@ def test_from_folders_of_workbooks(small, tmp_path, capsys):
     rosters = unpack_files(small.read("roster_workbooks"), tmp_path / "rosters")
     # A made-up damaged delivery.
     (exports / "damaged.ods").write_bytes(b"not a workbook")
-    command("run-workbooks", exports=exports, rosters=rosters, output=tmp_path, run_date=RUN_DATE, trees=3)
+    command(
+        "run-workbooks",
+        exports=exports,
+        rosters=rosters,
+        output=tmp_path,
+        run_date=RUN_DATE,
+        trees=3,
+    )
 
     flagged = RunOutputs(small.spark, str(tmp_path), RUN_DATE).read_flagged()
     assert {"file_name", "sheet_row", *FIXED_COLUMNS} <= set(flagged.columns)
@@ -58,7 +68,9 @@ def test_from_folders_of_workbooks(small, tmp_path, capsys):
 
 
 def test_from_tables_to_a_backtest(tiny, tmp_path):
-    command("run", tables=tiny.folder, output=tmp_path, run_date=RUN_DATE, trees=3, kinship_share=0.05)
+    command(
+        "run", tables=tiny.folder, output=tmp_path, run_date=RUN_DATE, trees=3, kinship_share=0.05
+    )
     command("backtest", tables=tiny.folder, output=tmp_path, run_date=RUN_DATE)
     outputs = RunOutputs(tiny.spark, str(tmp_path), RUN_DATE)
     active = outputs.output("features").read("features").where("estado = 'Activo'")
@@ -71,7 +83,9 @@ def test_from_a_feature_csv(tiny, tmp_path):
     frame = tiny.read("prepared_features").toArrow().to_pandas()
     frame = frame.rename(columns={column.name: column.header for column in FEATURE_FILE})
     frame.to_csv(tmp_path / "features.csv", index=False)
-    command("retrain", features=tmp_path / "features.csv", output=tmp_path, run_date=RUN_DATE, trees=3)
+    command(
+        "retrain", features=tmp_path / "features.csv", output=tmp_path, run_date=RUN_DATE, trees=3
+    )
     assert not RunOutputs(tiny.spark, str(tmp_path), RUN_DATE).read_report().isEmpty()
 
     frame.drop(columns="hijo").to_csv(tmp_path / "narrow.csv", index=False)
@@ -85,7 +99,9 @@ def test_scoring_files_twice_with_a_saved_model(tiny, tmp_path):
     command("fit", features=f"{tiny.folder}/prepared_features.parquet", output=model, trees=3)
     for _ in range(2):
         command("score", files=files, model=model, output=scores)
-    written, columns = Output(tiny.spark, str(scores)).read("scores"), ["file_name", "codigo_programa", "estado"]
+    written, columns = Output(tiny.spark, str(scores)).read("scores"), [
+        "file_name", "codigo_programa", "estado"
+    ]
     assert tuples(written, *columns) == tuples(feature_rows(tiny.read("feature_files")), *columns)
 
 

@@ -39,12 +39,16 @@ def test_chi_square(tables):
         chi2 = ((observed - expected) ** 2 / expected).sum()
         assert (row.categorias, row.dof) == (len(observed), len(observed) - 1)
         assert (row.chi2, row.cramers_v) == pytest.approx((chi2, math.sqrt(chi2 / len(frame))))
-        assert row.significativa == (row.dof > 0 and screening.chi_square_tail(chi2, row.dof) < 0.05)
+        assert row.significativa == (
+            row.dof > 0 and screening.chi_square_tail(chi2, row.dof) < 0.05
+        )
 
 
 def test_screens_with_a_single_class(dirty):
     active = dirty.read("prepared_features").where("estado = 'Activo'")
-    assert {(r.chi2, r.dof, r.significativa) for r in screening.chi_square(active).collect()} == {(0, 0, False)}
+    assert {
+        (r.chi2, r.dof, r.significativa) for r in screening.chi_square(active).collect()
+    } == {(0, 0, False)}
     assert {(r.n_inactivo, r.t) for r in screening.t_test(active).collect()} == {(0, None)}
     with pytest.raises(ClassBalanceError, match="both classes"):
         screening.logistic_coefficients(active)
@@ -75,6 +79,22 @@ def test_logistic_coefficients_are_the_penalized_minimum(tables):
     assert found == pytest.approx(dict(zip(scaled.columns, weights)), abs=1e-6)
 
 
+def test_principal_components_rebuild_the_covariance(tables):
+    numbers = tables.read("prepared_features").toArrow().to_pandas()[list(NUMBERS)]
+    covariance = ((numbers - numbers.mean()) / numbers.std(ddof=0)).fillna(0).cov().to_numpy()
+
+    found = queries.principal_components(tables.spark, tables.folder).toArrow().to_pandas()
+    axes = found.pivot(
+        index="componente", columns="feature", values="carga"
+    )[list(NUMBERS)].to_numpy()
+    shares = found.groupby("componente").varianza.first()
+    assert shares.is_monotonic_decreasing
+    assert axes @ axes.T == pytest.approx(np.eye(len(NUMBERS)), abs=1e-9)
+    assert axes.T @ np.diag(shares) @ axes == pytest.approx(
+        covariance / covariance.trace(), abs=1e-9
+    )
+
+
 def drift_by_hand(old, new) -> dict[str, tuple[int, float]]:
     old, new = old.toArrow().to_pandas(), new.toArrow().to_pandas()
     results = {}
@@ -83,20 +103,29 @@ def drift_by_hand(old, new) -> dict[str, tuple[int, float]]:
         if name in NUMBERS:
             known = np.sort(old[name].dropna())
             cuts = [known[-(-k * len(known) // 10) - 1] for k in range(1, 10) if len(known)]
-            sides = [pd.Series(np.searchsorted(cuts, side)).where(side.notna(), -1) for side in sides]
+            sides = [
+                pd.Series(np.searchsorted(cuts, side)).where(side.notna(), -1) for side in sides
+            ]
         counts = pd.concat([side.fillna("nan").value_counts() for side in sides], axis=1)
         before, after = ((counts.fillna(0) + 0.5) / (counts.sum() + len(counts) / 2)).to_numpy().T
-        results[name] = pytest.approx((len(counts), ((after - before) * np.log(after / before)).sum()))
+        results[name] = pytest.approx(
+            (len(counts), ((after - before) * np.log(after / before)).sum())
+        )
     return results
 
 
 def test_drift_of_the_sample_files(small):
-    found = {name: (bins, psi) for name, bins, psi in queries.feature_drift(small.spark, small.folder).collect()}
+    found = {
+        name: (bins, psi)
+        for name, bins, psi in queries.feature_drift(small.spark, small.folder).collect()
+    }
     delivered = feature_rows(small.read("feature_files"))
     assert found == drift_by_hand(small.read("prepared_features"), delivered)
 
 
 def test_drift_from_dirty_to_clean_features(dirty, tiny, as_on_a_cluster):
     old, new = dirty.read("prepared_features"), tiny.read("prepared_features")
-    found = {name: (bins, psi) for name, bins, psi in drift.population_stability(old, new).collect()}
+    found = {
+        name: (bins, psi) for name, bins, psi in drift.population_stability(old, new).collect()
+    }
     assert found == drift_by_hand(old, new)

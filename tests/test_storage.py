@@ -36,11 +36,15 @@ def test_upserts_replace_by_key_through_compactions(spark, tmp_path, request, la
     if large:
         request.getfixturevalue("as_on_a_cluster")
     table = UpsertTable(
-        spark, str(tmp_path), ["key"], lambda rows: last_per_key(rows, ["key"], ["at"]), max_batches=3
+        spark, str(tmp_path), ["key"], lambda rows: last_per_key(
+            rows, ["key"], ["at"]
+        ), max_batches=3
     )
     expected = {}
     for at, keys in enumerate([["a", "b", None], ["b", "c"], [], [None], ["a"]]):
-        table.upsert(small_table(spark, [(at, key) for key in keys], "at int, key string"), f"n-{at}")
+        table.upsert(
+            small_table(spark, [(at, key) for key in keys], "at int, key string"), f"n-{at}"
+        )
         expected |= dict.fromkeys(keys, at)
         assert sorted(table.read().select("key", "at").collect(), key=str) == sorted(
             small_table(spark, list(expected.items()), "key string, at int").collect(), key=str
@@ -62,7 +66,9 @@ def test_flagged_csv_reads_back_without_loss(spark, tmp_path):
 def test_a_rerun_replaces_only_its_own_date(spark, tmp_path):
     def publish(day: int, codes: list) -> RunOutputs:
         outputs = RunOutputs(spark, str(tmp_path), date(2024, 1, day))
-        flagged = small_table(spark, [(code, 1) for code in codes], "codigo_programa long, results int")
+        flagged = small_table(
+            spark, [(code, 1) for code in codes], "codigo_programa long, results int"
+        )
         outputs.write_flagged(flagged)
         outputs.write_report(flagged, {"tasa": 80 + len(codes)})
         return outputs

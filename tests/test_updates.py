@@ -40,7 +40,7 @@ def test_a_stop_leaves_a_whole_table_and_a_restart_continues(spark, dirty, tmp_p
     restarted = updates.merge_exports(spark, deliveries, str(tmp_path)).read()
     expected = run_sql(definition("current_programs"), dirty.folder)
     assert_same_table(restarted.select(expected.column_names), expected)
-    assert len(Output(spark, f"{tmp_path}/programs").commits()) == len(deliveries)
+    assert len(Output(spark, f"{tmp_path}/programs").folders()) == len(deliveries)
 
     uncoded = later.unionByName(export, allowMissingColumns=True).where("codigo_programa IS NULL")
     quarantined = tuples(updates.rows_without_code(spark, str(tmp_path)), "fecha_corte", "fila")

@@ -14,7 +14,15 @@ from lapsewatch.sources.files import read_files
 from lapsewatch.sources.sheets import DATE, NUMBER, TEXT
 from lapsewatch.sources.workbooks import PROGRAM_LAYOUT, ROSTER_LAYOUT
 from tests import made_up
-from tests.spreadsheets import ods, ods_cell, ods_row, program_workbook, roster_workbook, xlsx, xlsx_row
+from tests.spreadsheets import (
+    ods,
+    ods_cell,
+    ods_row,
+    program_workbook,
+    roster_workbook,
+    xlsx,
+    xlsx_row,
+)
 from tests.support import assert_same_table, tuples
 
 PROGRAM_HEADERS = [column.header for column in PROGRAM_SHEET]
@@ -70,7 +78,12 @@ def test_program_columns_are_matched_by_header_and_typed(spark, tmp_path):
 
     time = datetime(2023, 2, 1, 9, 30, 0, 250_000)
     right = {"CodigoPrograma": 7.0, "fechaSolicitud": time, "FechaRescindido": time, "edad": 0.5}
-    wrong = {"CodigoPrograma": 7.5, "fechaSolicitud": "2023-02-01", "FechaRescindido": 2e4, "edad": "9"}
+    wrong = {
+        "CodigoPrograma": 7.5,
+        "fechaSolicitud": "2023-02-01",
+        "FechaRescindido": 2e4,
+        "edad": "9",
+    }
     sheet = (
         ods_row([*headers, None, "edad"])
         + row(right, None, 99, repeats=2)
@@ -148,3 +161,13 @@ def test_a_table_survives_a_trip_through_a_folder_twice(spark, tiny, tmp_path, n
 def test_sample_workbooks_land_each_row_once(small, query):
     positions = tuples(query(small.spark, small.folder), "file_name", "sheet_row")
     assert len(positions) == len(set(positions)) > 100
+
+
+def test_deliveries_with_nothing_usable_are_all_reported(dirty):
+    rejects = ingest.delivery_rejects(dirty.spark, dirty.folder)
+    assert tuples(rejects.groupBy("tabla", "registro", "motivo").count()) == [
+        ("export_workbooks", None, "unreadable", 11),
+        ("feature_files", None, "bad_header", 4),
+        ("roster_workbooks", None, "unreadable", 1),
+    ]
+    assert ingest.ingest_program_workbooks(dirty.spark, dirty.folder).isEmpty()
