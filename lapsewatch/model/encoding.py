@@ -1,22 +1,22 @@
 """From feature rows to the numbers that a classifier reads: codes, z-scores and one vector."""
 
-import json
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.functions.values import as_category, evaluated_once, nan_as_null
+from lapsewatch.functions.values import as_category, nan_as_null
 from lapsewatch.operators.joins import lookup
 from lapsewatch.operators.ordered import OrderedGroups, sum_before
 from lapsewatch.operators.reshape import long_form, small_table
 from lapsewatch.schemas import CATEGORIES, FEATURES
 from lapsewatch.storage.scratch import materialize
 
-# Up to this many values, over all columns, codes are written into the plan; beyond it, joined.
+# Up to this many values, over all columns, codes travel with the tasks; beyond it they are joined.
 MAX_INLINE_VALUES = 2_000
 
 _CODES = "feature string, value string, code int"
@@ -65,19 +65,17 @@ class OrdinalCodes:
         return encoded.select(rows.columns)
 
     def _encode_inline(self, rows: DataFrame) -> DataFrame:
-        def code(value: Column, vocabulary: Column) -> Column:
-            position = F.array_position(vocabulary, as_category(value))
-            return evaluated_once(position, lambda found: F.when(found > 0, found - 1).cast("int"))
-
-        # One loop over the columns. Twenty separate searches would be compiled into a method so
-        # long that the JVM only interprets it.
-        vocabularies = F.from_json(
-            F.lit(json.dumps([self._inline[name] for name in self._columns])),
-            "array<array<string>>",
+        indexes = {name: f"_index_{name}" for name in self._columns}
+        indexer = StringIndexerModel.from_arrays_of_labels(
+            [self._inline[name] for name in indexes], list(indexes), list(indexes.values()), "keep"
         )
-        coded = rows.withColumn("_codes", F.zip_with(F.array(*self._columns), vocabularies, code))
-        columns = {name: F.expr(f"_codes[{index}]") for index, name in enumerate(self._columns)}
-        return coded.withColumns(columns).drop("_codes")
+        indexed = indexer.transform(rows.withColumns({name: as_category(name) for name in indexes}))
+        # The indexer gives unseen values an index past the known ones.
+        codes = {
+            name: F.expr(f"if(`{index}` < {len(self._inline[name])}, int(`{index}`), NULL)")
+            for name, index in indexes.items()
+        }
+        return indexed.withColumns(codes).drop(*indexes.values())
 
 
 def _short_vocabularies(values: DataFrame) -> dict[str, list[str]] | None:

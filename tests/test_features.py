@@ -57,7 +57,7 @@ def test_tenure_runs_to_a_snapshot_that_corporate_rows_can_set(spark):
 
 
 def test_invoices_are_pooled_over_a_program_s_statuses(spark):
-    discounted = '[{"porcentajeDescuento": 10, "valorDescuento": 5}, {"porcentajeDescuento": "N/D"}]'
+    discounted = '[{"porcentajeDescuento": 10, "valorDescuento": 5}, {"porcentajeDescuento": "?"}]'
     rows = export(
         spark,
         program(1),
