@@ -102,8 +102,10 @@ def apply_updates(spark: SparkSession, args: Namespace) -> None:
     export, roster, stop_words = tables.raw_inputs()
     later = updates.later_deliveries(tables.read("program_updates"))
     deliveries = [updates.first_delivery(export), *later]
-    updates.merge_exports(spark, deliveries, f"{args.output}/current")
-    updates.extend_history(spark, deliveries, f"{args.output}/history")
+    for name, apply in (("current", updates.merge_exports), ("history", updates.extend_history)):
+        table = apply(spark, deliveries, f"{args.output}/{name}")
+        if args.compact:
+            table.compact()
     settings = _settings(FeatureSettings, args)
     store = updates.FeatureStore(spark, f"{args.output}/features", stop_words, settings)
     store.create(export, roster)
@@ -187,6 +189,7 @@ def _parser() -> argparse.ArgumentParser:
         "--output": path("folder for the results"),
         "--stop-words": {"metavar": "PATH", "help": "text, one word per line (default: Spark's)"},
         "--run-date": {"type": date.fromisoformat, "default": date.today(), "help": "yyyy-mm-dd"},
+        "--compact": {"action": "store_true", "help": "rewrite the tables so that they read fast"},
         "--every": {"help": 'keep running at an interval such as "5 minutes"'},
     }
     parser = argparse.ArgumentParser("lapsewatch", description=__doc__)
@@ -214,7 +217,7 @@ def _parser() -> argparse.ArgumentParser:
     add(score, "--files", "--model")
     add(land, "kind", "--files")
     add(build_features, "--tables", settings=[FeatureSettings])
-    add(apply_updates, "--tables", settings=[FeatureSettings])
+    add(apply_updates, "--tables", "--compact", settings=[FeatureSettings])
     add(stream_table, "job", "--tables", "--every")
     add(stream_workbooks, "layout", "--files", "--every")
     add(stream_scores, "--files", "--model", "--every")

@@ -15,7 +15,7 @@ _NUMBER_TEXT = r"^ *[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)? *\z"
 
 def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
     """`use(value)` for a costly `value`, which Spark would otherwise compute once per mention."""
-    return F.transform(F.array(value), lambda computed: use(computed))[0]
+    return F.transform(F.array(value), use)[0]
 
 
 def parse_number(text: Column) -> Column:

@@ -14,7 +14,7 @@ from lapsewatch.model import metrics
 from lapsewatch.model.splitting import TEST
 from lapsewatch.model.training import ChurnModel, train
 from lapsewatch.plans import watchlist
-from lapsewatch.plans.households import PLAN_KEY
+from lapsewatch.plans.features import ROW_KEY
 from lapsewatch.plans.programs import CODE, EXPORT_POSITION, WORKBOOK_POSITION
 from lapsewatch.schemas import require_columns
 from lapsewatch.session import concurrently
@@ -99,7 +99,7 @@ def run_from_tables(
     features = write_feature_table(
         export, roster, stop_words, f"{folder}/features-{run_date}", feature_settings, position
     )
-    return run_from_features(features, folder, run_date, model_settings, [*position, *PLAN_KEY])
+    return run_from_features(features, folder, run_date, model_settings, ROW_KEY)
 
 
 def run_from_workbooks(

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lapsewatch.operators.joins import LookupTable
 from lapsewatch.plans import features, updates
 from lapsewatch.plans.households import HOLDER
-from lapsewatch.plans.programs import CODE, PROGRAM_KEY
+from lapsewatch.plans.programs import CODE
 from lapsewatch.plans.updates import CUTOFF
 from lapsewatch.session import concurrently
 from lapsewatch.settings import FeatureSettings
@@ -90,12 +90,12 @@ def extend_history(spark: SparkSession, deliveries: list[Delivery], folder: str)
 
 @dataclass(frozen=True)
 class FeatureStore:
-    """A stored feature table, keyed by code and full status, that can follow later exports.
+    """A stored feature table that can follow later exports.
 
     An update moves the snapshot, the means and the thresholds, and with them rows that it never
     touched, so the table is recombined as a whole. What is saved is the costly part: the store
     keeps each program's digest and each holder's profile, and never rereads old payloads or the
-    roster.
+    roster. A new roster, or other shares for it, therefore calls for a new store.
     """
 
     spark: SparkSession
@@ -127,9 +127,10 @@ class FeatureStore:
         return self._output("features").read("features")
 
     def _combined(self, digests: DataFrame) -> DataFrame:
-        rows = features.program_features(digests, self.stop_words, self.settings, PROGRAM_KEY)
+        position = CUTOFF, "fila"
+        rows = features.program_features(digests, self.stop_words, self.settings, position)
         profiles = LookupTable(self._output("reduced").read("profiles"), [HOLDER], stored=True)
-        return features.feature_table(rows, profiles, self.stop_words, self.settings, PROGRAM_KEY)
+        return features.feature_table(rows, profiles, self.stop_words, self.settings, position)
 
     def _output(self, name: str) -> Output:
         return Output(self.spark, f"{self.folder}/{name}")

@@ -26,7 +26,7 @@ from lapsewatch.model.splitting import (
     program_fold,
     row_fold,
 )
-from lapsewatch.model.training import ChurnModel, Holdout, boosted_trees, training_matrix
+from lapsewatch.model.training import ChurnModel, Holdout, boosted_trees, fit_trees, training_matrix
 from lapsewatch.operators.reshape import small_table
 from lapsewatch.schemas import FEATURES
 from lapsewatch.session import concurrently
@@ -80,7 +80,7 @@ def _fit_alone(
 ) -> ChurnModel:
     """Boosted trees whose balancing, codes and scaling come from `rows` and nothing else."""
     training = rows.where(in_balanced_set(rows, row_key, settings.balance_seed))
-    return ChurnModel.fit(training, FeatureEncoder.fit(training, features), boosted_trees(settings))
+    return fit_trees(training, row_key, FeatureEncoder.fit(training, features), settings)
 
 
 def tune(
@@ -104,8 +104,8 @@ def tune(
     by_fold = []
     for fold in range(folds):
         held_out = row_fold(row_key, folds, _FOLD_SEED) == fold
-        training, test = rows.where(~held_out), rows.where(held_out)
-        by_fold.append(_judge(learners, holdout.encoder, training, test))
+        matrix = training_matrix(rows.where(~held_out), row_key, holdout.encoder)
+        by_fold.append(_judge(learners, matrix, holdout.encoder, rows.where(held_out)))
     recalls = [fmean(result.recall for result in results) for results in zip(*by_fold, strict=True)]
 
     best = recalls.index(max(recalls))
@@ -131,7 +131,8 @@ def compare(
             seed=settings.fit_seed,
         ),
     }
-    results = _judge(list(learners.values()), holdout.encoder, holdout.training, holdout.test)
+    matrix = training_matrix(holdout.training, row_key, holdout.encoder)
+    results = _judge(list(learners.values()), matrix, holdout.encoder, holdout.test)
     rows = []
     for name, result in zip(learners, results, strict=True):
         counts = [result[count] for count in metrics.COUNTS]
@@ -145,16 +146,15 @@ def compare(
 
 
 def _judge(
-    learners: Sequence[Estimator], encoder: FeatureEncoder, training: DataFrame, test: DataFrame
+    learners: Sequence[Estimator], matrix: DataFrame, encoder: FeatureEncoder, test: DataFrame
 ) -> list[Row]:
     """Each learner's `metrics.scores` on `test`, after fitting on one shared training matrix."""
-    matrix = training_matrix(training, encoder)
 
     def judge(learner: Estimator) -> Row:
         model = ChurnModel(encoder, _without_summary(learner.fit(matrix), test.sparkSession))
         return metrics.scores(model.score(test)).first()
 
-    return concurrently(training.sparkSession, [partial(judge, learner) for learner in learners])
+    return concurrently(test.sparkSession, [partial(judge, learner) for learner in learners])
 
 
 def _without_summary(classifier: Model, spark: SparkSession) -> Model:

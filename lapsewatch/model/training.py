@@ -4,7 +4,7 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
@@ -16,7 +16,7 @@ from lapsewatch.operators.reshape import small_table
 from lapsewatch.schemas import FEATURES, require_columns
 from lapsewatch.settings import ModelSettings
 from lapsewatch.storage.outputs import Output
-from lapsewatch.storage.scratch import shared_folder
+from lapsewatch.storage.scratch import checkpoint
 
 # A learner makes thousands of passes over its rows. Below the first size, starting a task costs
 # more than its work; above the second, a cached partition gets too large to keep in memory.
@@ -38,17 +38,19 @@ def boosted_trees(settings: ModelSettings) -> GBTClassifier:
     )
 
 
-def training_matrix(rows: DataFrame, encoder: FeatureEncoder) -> DataFrame:
+def training_matrix(rows: DataFrame, row_key: Sequence[str], encoder: FeatureEncoder) -> DataFrame:
     """`label` and `vector` of the training rows, evenly spread and checkpointed.
 
-    The checkpoint means that losing an executor costs a learner one reread of the lost part.
+    Learners sample rows by position, so the rows are placed by their key: the same rows then give
+    the same model in whatever order they came. The checkpoint means that losing an executor costs
+    a learner one reread of the lost part.
     """
     spark = rows.sparkSession
     total = sum(ClassSizes.of(rows).require_both())
     busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(total / _MIN_ROWS_PER_TASK))
     tasks = max(busy_cores, math.ceil(total / _MAX_ROWS_PER_TASK))
-    shared_folder(spark)
-    return encoder.with_vector(rows).select("label", "vector").repartition(tasks).checkpoint()
+    placed = encoder.with_vector(rows).repartition(tasks, *row_key).sortWithinPartitions(*row_key)
+    return checkpoint(placed.select("label", "vector"))
 
 
 @dataclass(frozen=True)
@@ -58,11 +60,6 @@ class ChurnModel:
     encoder: FeatureEncoder
     classifier: Model
 
-    @classmethod
-    def fit(cls, training: DataFrame, encoder: FeatureEncoder, learner: Estimator) -> "ChurnModel":
-        """Fit `learner` on labelled feature rows."""
-        return cls(encoder, learner.fit(training_matrix(training, encoder)))
-
     def score(self, rows: DataFrame) -> DataFrame:
         """Add the `probability` of cancelling, and `prediction`: 1 if it exceeds one half."""
         require_columns(rows, self.encoder.features, "the table to score")
@@ -124,6 +121,14 @@ class Holdout:
         return self.rows.where(F.col("split") == TEST)
 
 
+def fit_trees(
+    training: DataFrame, row_key: Sequence[str], encoder: FeatureEncoder, settings: ModelSettings
+) -> ChurnModel:
+    """Fit boosted trees on all of the given labelled rows."""
+    matrix = training_matrix(training, row_key, encoder)
+    return ChurnModel(encoder, boosted_trees(settings).fit(matrix))
+
+
 def train(
     features: DataFrame, row_key: Sequence[str], settings: ModelSettings = ModelSettings()
 ) -> tuple[ChurnModel, Holdout]:
@@ -133,4 +138,4 @@ def train(
         ClassBalanceError: A class is absent, or the active rows are the fewer.
     """
     holdout = Holdout.of(features, row_key, settings)
-    return ChurnModel.fit(holdout.training, holdout.encoder, boosted_trees(settings)), holdout
+    return fit_trees(holdout.training, row_key, holdout.encoder, settings), holdout

@@ -19,13 +19,17 @@ from lapsewatch.operators.joins import LookupTable, lookup
 from lapsewatch.operators.means import with_group_means
 from lapsewatch.plans import attempts, households, invoices, programs
 from lapsewatch.plans.households import HOLDER, MEAN_AGE, PLAN_KEY
-from lapsewatch.plans.programs import CODE, EXPORT_POSITION, FEES, HOUSEHOLD_SIZE
+from lapsewatch.plans.programs import CODE, EXPORT_POSITION, FEES, HOUSEHOLD_SIZE, PROGRAM_KEY
 from lapsewatch.schemas import CATEGORIES, require_columns
 from lapsewatch.session import concurrently
 from lapsewatch.settings import FeatureSettings
 from lapsewatch.storage.scratch import materialize
 
-# The columns that every feature table has, after those that identify the export row.
+# What identifies a feature row. Unlike its position, this stays the same from export to export,
+# and with it the row's place in or out of the training set.
+ROW_KEY = (*PROGRAM_KEY, *PLAN_KEY)
+
+# The columns that every feature table has, besides the export row's position and full status.
 FIXED_COLUMNS = (
     *PLAN_KEY,
     CODE,
@@ -114,11 +118,11 @@ def program_features(
     digests: DataFrame,
     stop_words: frozenset[str],
     settings: FeatureSettings = FeatureSettings(),
-    row_key: Sequence[str] = EXPORT_POSITION,
+    position: Sequence[str] = EXPORT_POSITION,
 ) -> DataFrame:
-    """`row_key` and the export's own features, for the usable rows of stored digests."""
+    """The features that the export alone gives, for the usable rows of stored digests."""
     located = invoiced_programs(digests).select("*", programs.sales_locality(stop_words))
-    wanted = {*row_key, *FIXED_COLUMNS, "comentarios"}
+    wanted = {*position, *ROW_KEY, *FIXED_COLUMNS, "comentarios"}
     invoiced = materialize(located.select([name for name in located.columns if name in wanted]))
     counts = attempts.comment_counts(invoiced)
     frequent = attempts.frequent_comments(counts, settings.comment_share)
@@ -132,19 +136,20 @@ def feature_table(
     profiles: LookupTable,
     stop_words: frozenset[str],
     settings: FeatureSettings = FeatureSettings(),
-    row_key: Sequence[str] = EXPORT_POSITION,
+    position: Sequence[str] = EXPORT_POSITION,
 ) -> DataFrame:
     """Combine `program_features` with `holder_profiles`, leaving out impossible households.
 
     Returns:
-        The columns `row_key`, then `FIXED_COLUMNS`, then one count for each other frequent
-        comment, profession and kinship.
+        The columns `position`, the full status, `FIXED_COLUMNS`, and one count for each other
+        frequent comment, profession and kinship.
     """
     joined = households.with_holder_features(rows, profiles, stop_words)
     counts = [name for name, kind in profiles.rows.dtypes if kind == "bigint"]
     plausible = joined.fillna(0, counts).where(households.is_plausible())
-    kept = plausible.select(*dict.fromkeys([*row_key, *FIXED_COLUMNS, *joined.columns]))
-    return pool_rare_values(materialize(kept), CATEGORIES, settings.category_share)
+    columns = dict.fromkeys([*position, "estado_actual", *FIXED_COLUMNS, *joined.columns])
+    kept = materialize(plausible.select(*columns))
+    return pool_rare_values(kept, CATEGORIES, settings.category_share)
 
 
 def build(

@@ -82,18 +82,23 @@ def typed(export: DataFrame) -> DataFrame:
     )
 
 
+def application_order(position: Sequence[str]) -> list[Column | str]:
+    """Sort keys for the earliest application first, undated ones last, ties by position."""
+    return [*nulls_last("fecha_solicitud"), *position]
+
+
 def earliest_applications(
     rows: DataFrame,
     columns: Sequence[str],
     position: Sequence[str] = EXPORT_POSITION,
     count_as: str | None = None,
 ) -> DataFrame:
-    """Per program and full status, the earliest application; undated ones last, ties by position.
+    """Per program and full status, the row that comes first in `application_order`.
 
     Only `columns`, the key, the position and the application time go through the shuffle.
     """
     narrow = rows.select(*dict.fromkeys([*PROGRAM_KEY, *position, "fecha_solicitud", *columns]))
-    return first_per_key(narrow, PROGRAM_KEY, [*nulls_last("fecha_solicitud"), *position], count_as)
+    return first_per_key(narrow, PROGRAM_KEY, application_order(position), count_as)
 
 
 def first_row_per_program(export: DataFrame, *columns: Column | str) -> DataFrame:

@@ -5,13 +5,15 @@ The first export has a null `fecha_corte`; later ones hold only new and changed
 exports, which is what makes late and repeated deliveries harmless.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.operators.dedup import last_per_key
+from lapsewatch.operators.dedup import first_per_key, last_per_key
 from lapsewatch.operators.joins import lookup
 from lapsewatch.plans.features import program_digests
-from lapsewatch.plans.programs import CODE, earliest_applications
+from lapsewatch.plans.programs import CODE, PROGRAM_KEY, application_order, earliest_applications
 
 CUTOFF = "fecha_corte"
 KEPT, INSERTED, REPLACED = "kept", "inserted", "replaced"
@@ -48,15 +50,26 @@ def merge_programs(rows: DataFrame) -> DataFrame:
     """Keep, of several exports' `program_rows` or `digest_rows`, each code's newest export.
 
     It replaces all the code's older rows, whatever their status. `accion` tells whether the code
-    is in the first export only, in later ones only, or in both.
+    is in the first export only, in later ones only, or in both. Which statuses stay is settled
+    on a few narrow columns, so that the payloads are shuffled only once.
     """
-    newest = rows.groupBy(CODE).agg(
-        F.max(CUTOFF).alias("newest"), F.bool_or(F.col("accion") != INSERTED).alias("was_in_first")
+    was_in_first = F.col("accion") != INSERTED
+    statuses = rows.select(*PROGRAM_KEY, CUTOFF, was_in_first.alias("was_in_first")).distinct()
+    newest = statuses.groupBy(CODE).agg(
+        F.max(CUTOFF).alias("newest"), F.bool_or("was_in_first").alias("replaces")
+    )
+    key = F.struct(*PROGRAM_KEY).alias("key")
+    action = F.when(F.isnull(CUTOFF), KEPT).when(F.col("replaces"), REPLACED).otherwise(INSERTED)
+    current = (
+        lookup(statuses, newest, [CODE])
+        .where(F.col(CUTOFF).eqNullSafe(F.col("newest")))
+        .groupBy(key)
+        .agg(F.max(action).alias("accion"))
     )
-    update = F.when(F.col("was_in_first"), REPLACED).otherwise(INSERTED)
-    action = F.when(F.isnull(CUTOFF), KEPT).otherwise(update)
-    current = lookup(rows, newest, [CODE]).where(F.col(CUTOFF).eqNullSafe(F.col("newest")))
-    return earliest_applications(current.withColumn("accion", action), rows.columns)
+    age = F.datediff(F.lit(date.max), CUTOFF)
+    order = [age.isNull(), age, *application_order(["fila"])]
+    chosen = first_per_key(rows.drop("accion").select("*", key), ["key"], order)
+    return chosen.join(current, "key").select(rows.columns)
 
 
 def status_runs(export: DataFrame) -> DataFrame:

@@ -10,8 +10,9 @@ from lapsewatch.model import metrics
 from lapsewatch.model.splitting import labelled
 from lapsewatch.model.training import train
 from lapsewatch.plans import watchlist
+from lapsewatch.plans.features import ROW_KEY
 from lapsewatch.plans.households import PLAN_KEY
-from lapsewatch.plans.programs import CODE, PROGRAM_KEY, WORKBOOK_POSITION
+from lapsewatch.plans.programs import CODE, WORKBOOK_POSITION
 from lapsewatch.session import concurrently
 from lapsewatch.sources.tables import Tables
 from lapsewatch.storage.outputs import Output
@@ -87,17 +88,16 @@ def flag_list_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Which programs joined or left the flagged list between the first export and the latest."""
     tables, runs = Tables(spark, folder), scratch_folder(spark, "runs")
     export, roster, stop_words = tables.raw_inputs()
-
-    def earlier_run() -> churn.ChurnRun:
-        return churn.run_from_tables(export, roster, stop_words, runs, PREVIOUS_RUN_DATE)
-
-    def later_run() -> churn.ChurnRun:
-        store = FeatureStore(spark, f"{runs}/store", stop_words)
-        store.create(export, roster)
-        features = store.refresh(later_deliveries(tables.read("program_updates")))
-        return churn.run_from_features(features, runs, RUN_DATE, row_key=[*PROGRAM_KEY, *PLAN_KEY])
-
-    earlier, later = concurrently(spark, [earlier_run, later_run])
+    store = FeatureStore(spark, f"{runs}/store", stop_words)
+    first = store.create(export, roster)
+    refreshed = store.refresh(later_deliveries(tables.read("program_updates")))
+    earlier, later = concurrently(
+        spark,
+        [
+            lambda: churn.run_from_features(first, runs, PREVIOUS_RUN_DATE, row_key=ROW_KEY),
+            lambda: churn.run_from_features(refreshed, runs, RUN_DATE, row_key=ROW_KEY),
+        ],
+    )
     return watchlist.changes(earlier.outputs.read_watchlist(), later.outputs.read_watchlist())
 
 

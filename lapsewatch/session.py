@@ -9,6 +9,8 @@ from pyspark.sql import SparkSession
 
 MAX_CONCURRENT_ACTIONS = 8
 
+_ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def session_builder(name: str = "lapsewatch") -> SparkSession.Builder:
     """A builder with the settings that suit these jobs. No result depends on any of them."""
@@ -17,6 +19,9 @@ def session_builder(name: str = "lapsewatch") -> SparkSession.Builder:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        # Streams keep state for every key they have seen, which must be able to spill to disk.
+        .config("spark.sql.streaming.stateStore.providerClass", _ROCKSDB_STATE_STORE)
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
         # Recording a call site per expression makes wide plans slow to build.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )

@@ -1,8 +1,8 @@
 """Streams of export and roster rows.
 
 Rows can be months late and must still count, so none of these jobs sets a watermark. Their state
-holds one narrow row per key and never a payload; for many keys, run them with the RocksDB state
-store. Each result is the same for any arrival order and any batch boundaries.
+holds one narrow row per key and never a payload; `session_builder` keeps it in RocksDB, off the
+heap. Each result is the same for any arrival order and any batch boundaries.
 """
 
 from pyspark.sql import DataFrame

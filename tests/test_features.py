@@ -93,7 +93,7 @@ def test_the_written_table_counts_every_frequent_category(spark, tmp_path):
     )
     written = jobs.write_feature_table(rows, roster, STOP_WORDS, str(tmp_path))
     further = ["comentario_porton", "q_profesion_guia", "q_parentesco_tia"]
-    assert written.columns == ["fila", *features.FIXED_COLUMNS, *further]
+    assert written.columns == ["fila", "estado_actual", *features.FIXED_COLUMNS, *further]
     assert tuples(written, "fila", "nombre_plan", "hijo", "promedio_edad_inscritos", *further) == [
         (1, "oro", "1", 8.0, 2, 1, 1),
         (1, "oro", "1", 8.0, 2, 1, 1),
@@ -102,13 +102,13 @@ def test_the_written_table_counts_every_frequent_category(spark, tmp_path):
 
     strict = FeatureSettings(comment_share=0.9, profession_share=0.9, kinship_share=0.9)
     rewritten = jobs.write_feature_table(rows, roster, STOP_WORDS, str(tmp_path), strict)
-    assert rewritten.columns == ["fila", *features.FIXED_COLUMNS]
+    assert rewritten.columns == ["fila", "estado_actual", *features.FIXED_COLUMNS]
     assert tuples(rewritten, "hijo", "gestion_exitosa") == [("0", 0)] * 3
 
 
 def test_empty_inputs_give_an_empty_table(spark):
     built = features.build(export(spark), table(spark, "member_roster", []), STOP_WORDS)
-    assert built.columns == ["fila", *features.FIXED_COLUMNS]
+    assert built.columns == ["fila", "estado_actual", *features.FIXED_COLUMNS]
     assert built.isEmpty()
 
 

@@ -123,6 +123,15 @@ def test_the_model_predicts_held_out_rows(trained):
     assert min(scores.recall, scores.f1, scores.auc) >= 0.67
 
 
+def test_the_same_rows_give_the_same_model_in_any_order(tiny):
+    def probabilities(features):
+        model, holdout = train(features, ["fila"], ModelSettings(trees=5))
+        return model.score(holdout.rows).select("fila", "probability")
+
+    features = tiny.read("prepared_features")
+    assert_same_table(probabilities(features.repartition(3, "edad")), probabilities(features))
+
+
 def test_tenure_matters_more_than_any_household_count(spark, trained):
     ranked = trained[0].importances(spark).orderBy("puesto").collect()
     names = [row.feature for row in ranked]
