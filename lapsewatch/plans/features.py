@@ -82,10 +82,17 @@ def program_digests(
 def holder_profiles(
     roster: DataFrame, stop_words: frozenset[str], settings: FeatureSettings = FeatureSettings()
 ) -> DataFrame:
-    """One row per holder and plan, with the holder's mean age and all frequent counts."""
+    """One row per holder and plan, with the holder's mean age and all frequent counts.
+
+    An impossible household gets a single row without a plan. Its programs are dropped anyway,
+    and such a holder, typically a company, would first multiply them by very many plans.
+    """
     _require_roster_columns(roster)
     summary = households.summary(roster, stop_words, settings, all_frequent=True)
-    return lookup(households.plans(roster, stop_words), summary.drop("plausible"), [HOLDER])
+    holders = LookupTable(summary, [HOLDER])
+    possible = holders.join_to(households.plans(roster, stop_words)).where("plausible")
+    impossible = holders.rows.where("NOT plausible")
+    return possible.unionByName(impossible, allowMissingColumns=True).drop("plausible")
 
 
 def invoiced_programs(digests: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ SELECT
     (sum(count(*)) OVER ())::BIGINT AS total_entradas,
     count(*) OVER () AS total_programas,
     (
-        SELECT round_even(100 * count(*) FILTER (label = prediction) / count(*), 0)::INTEGER
+        SELECT round_even(100 * sum((label = prediction)::INTEGER) / count(*), 0)::INTEGER
         FROM labelled_rows
     ) AS tasa
 FROM prepared_features
