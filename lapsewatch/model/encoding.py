@@ -1,5 +1,6 @@
 """From feature rows to the numbers that a classifier reads: codes, z-scores and one vector."""
 
+import math
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -112,6 +113,19 @@ class Scaling:
         moments = {feature: (mean, deviation) for feature, mean, deviation in measured.collect()}
         return cls({name: moments.get(name, (None, None)) for name in columns})
 
+    def rounded(self) -> "Scaling":
+        """The moments to nine digits of the deviation, free of the order they were summed in.
+
+        Trees split halfway between training values, often exactly on another row's value. The
+        last bits of a z-score would then decide which way that row goes.
+        """
+        moments = dict(self.moments)
+        for name, (mean, deviation) in self.moments.items():
+            if deviation and math.isfinite(deviation):
+                digits = 8 - math.floor(math.log10(deviation))
+                moments[name] = round(mean, digits), round(deviation, digits)
+        return Scaling(moments)
+
     def scale(self, rows: DataFrame) -> DataFrame:
         """Replace each column by its z-score; missing values stay missing."""
         return rows.withColumns(
@@ -142,7 +156,7 @@ class FeatureEncoder:
     ) -> "FeatureEncoder":
         """Learn the scaling, and unless they are given the codes, from the training rows."""
         codes = codes or OrdinalCodes.fit(training, [f for f in features if f in CATEGORIES])
-        return cls(codes, Scaling.fit(codes.encode(training), features))
+        return cls(codes, Scaling.fit(codes.encode(training), features).rounded())
 
     @property
     def features(self) -> list[str]:

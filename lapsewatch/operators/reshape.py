@@ -25,7 +25,7 @@ def conditional_sums(amount: Column, conditions: Mapping[str, Column]) -> list[C
     ]
 
 
-def spread(rows: DataFrame, key: str) -> DataFrame:
+def spread(rows: DataFrame) -> DataFrame:
     """Give every core a part of a scan that is small but costly per row.
 
     A scan that already has a partition per core is returned as it is, so large inputs are never
@@ -34,7 +34,7 @@ def spread(rows: DataFrame, key: str) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
         return rows
-    return rows.repartition(cores, key)
+    return rows.repartition(cores)
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:

@@ -34,7 +34,7 @@ def split_records(files: DataFrame) -> DataFrame:
     )
     expected = F.lit([column.header for column in FEATURE_FILE])
     header = F.coalesce(F.get("records", 0), F.lit(""))
-    with_records = _named(spread(files, "file_name"), "records", records)
+    with_records = _named(spread(files), "records", records)
     by_file = _named(with_records, "headers", _fields(header)).withColumns(
         {
             "missing": F.array_join(F.array_except(expected, "headers"), ", "),

@@ -27,7 +27,7 @@ class Tables:
 
     def read_spread(self, name: str) -> DataFrame:
         """`read`, for a job that decodes every row: a small table, too, keeps all cores busy."""
-        return spread(self.read(name), key=TABLES[name].names[0])
+        return spread(self.read(name))
 
     def raw_inputs(self) -> tuple[DataFrame, DataFrame, frozenset[str]]:
         """The export, the roster and the stop words, from which the feature table is built."""

@@ -75,7 +75,7 @@ def unpack(files: DataFrame, layout: Layout) -> DataFrame:
         kinds={column.header: _CELL_KINDS[column.type] for column in layout.columns},
         has_overflow=layout.overflow is not None,
     )
-    return spread(files.select("file_name", "file_bytes"), "file_name").mapInArrow(
+    return spread(files.select("file_name", "file_bytes")).mapInArrow(
         partial(_unpack_batches, read_file=read_file), from_arrow_schema(_RECORD)
     )
 

@@ -71,8 +71,8 @@ def test_broadcast_limit_counts_bytes_not_rows(spark):
 def test_spread_leaves_a_well_partitioned_scan_alone(spark):
     cores = spark.sparkContext.defaultParallelism
     wide = spark.range(0, 1_000, numPartitions=cores)
-    assert spread(wide, "id") is wide
-    assert spread(wide.coalesce(1), "id").rdd.getNumPartitions() == cores
+    assert spread(wide) is wide
+    assert spread(wide.coalesce(1)).rdd.getNumPartitions() == cores
 
 
 def test_labels_beyond_the_memo_are_computed_too(spark, monkeypatch):

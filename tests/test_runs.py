@@ -10,6 +10,7 @@ import pytest
 
 from lapsewatch.cli import main
 from lapsewatch.jobs import churn
+from lapsewatch.jobs.updates import FeatureStore
 from lapsewatch.operators.reshape import small_table
 from lapsewatch.plans import watchlist
 from lapsewatch.plans.features import FIXED_COLUMNS
@@ -18,7 +19,8 @@ from lapsewatch.settings import ModelSettings
 from lapsewatch.sources.feature_csv import feature_rows
 from lapsewatch.storage.outputs import Output
 from lapsewatch.storage.reports import RunOutputs
-from tests.support import tuples, unpack_files
+from lapsewatch.streaming.files import landed_rows
+from tests.support import assert_same_table, tuples, unpack_files
 
 RUN_DATE = date(2024, 3, 1)
 
@@ -135,3 +137,24 @@ def test_flags_against_later_cancellations(spark):
     later = small_table(spark, statuses, "codigo_programa bigint, estado_actual string")
     outcomes = watchlist.with_outcomes(flags(spark, {1: True, 2: True, 3: False, 4: False}), later)
     assert watchlist.flag_quality(outcomes).first() == (4, 2, 1, 0.5, 1.0, 2.0)
+
+
+def test_maintenance_commands_write_their_tables(tiny, tmp_path):
+    spark, out = tiny.spark, str(tmp_path)
+    command("build-features", tables=tiny.folder, output=out)
+    kept = Output(spark, f"{out}/table").read("features").select("fila").distinct()
+    excluded = Output(spark, f"{out}/rows").read("rows")
+    assert kept.count() + excluded.count() == tiny.read("program_export").count()
+
+    command("apply-updates", "--compact", tables=tiny.folder, output=out)
+    assert Output(spark, f"{out}/current/programs").has("compacted")
+    assert Output(spark, f"{out}/history").has("compacted")
+    assert FeatureStore(spark, f"{out}/features", frozenset()).read().count() >= kept.count()
+
+
+def test_landing_a_folder_at_once_or_as_a_stream(tiny, tmp_path):
+    rosters = unpack_files(tiny.read("roster_workbooks"), tmp_path / "rosters")
+    command("land", "roster", files=rosters, output=tmp_path / "at_once")
+    command("stream-workbooks", "roster", files=rosters, output=tmp_path / "streamed")
+    at_once = Output(tiny.spark, str(tmp_path / "at_once")).read("rows")
+    assert_same_table(landed_rows(tiny.spark, str(tmp_path / "streamed")), at_once)
