@@ -107,9 +107,8 @@ class FeatureStore:
         """Store the first export's feature table, unless that is done, and return that table."""
         reduced, tables = self._output("reduced"), self._output("features")
         if not reduced.has(_FIRST):
-            digests = features.program_digests(updates.as_first_export(export), also=[CUTOFF])
-            profiles = features.holder_profiles(roster, self.stop_words, self.settings)
-            reduced.write({"digests": digests, "profiles": profiles}, _FIRST)
+            with reduced.commit(_FIRST) as folder:
+                self._store_reduced(export, roster, folder)
         if not tables.has(_FIRST):
             tables.write({"features": self._combined(reduced.read("digests"))}, _FIRST)
         return tables.read("features", _FIRST)
@@ -126,6 +125,17 @@ class FeatureStore:
         """The current feature table."""
         return self._output("features").read("features")
 
+    def _store_reduced(self, export: DataFrame, roster: DataFrame, folder: str) -> None:
+        def store_digests() -> None:
+            digests = features.program_digests(updates.as_first_export(export), also=[CUTOFF])
+            digests.write.parquet(f"{folder}/digests")
+
+        def store_profiles() -> None:
+            profiles = features.holder_profiles(roster, self.stop_words, self.settings)
+            profiles.write.parquet(f"{folder}/profiles")
+
+        concurrently(self.spark, [store_digests, store_profiles])
+
     def _combined(self, digests: DataFrame) -> DataFrame:
         position = CUTOFF, "fila"
         rows = features.program_features(digests, self.stop_words, self.settings, position)

@@ -1,7 +1,6 @@
 """From feature rows to the numbers that a classifier reads: codes, z-scores and one vector."""
 
 import math
-from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
@@ -11,16 +10,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.values import as_category, nan_as_null
-from lapsewatch.operators.joins import lookup
+from lapsewatch.operators.joins import LookupTable
 from lapsewatch.operators.ordered import OrderedGroups, sum_before
 from lapsewatch.operators.reshape import long_form, small_table
 from lapsewatch.schemas import CATEGORIES, FEATURES
 from lapsewatch.storage.scratch import materialize
 
-# Up to this many values, over all columns, codes travel with the tasks; beyond it they are joined.
+# A column with up to this many values has them sent with the tasks; one with more is joined.
 MAX_INLINE_VALUES = 2_000
 
-_CODES = "feature string, value string, code int"
+_VALUES = "feature string, value string"
 _MOMENTS = "position int, feature string, mean double, deviation double"
 
 
@@ -28,47 +27,51 @@ class OrdinalCodes:
     """Numbers each category's values from 0 in code point order, so "10" comes before "2".
 
     Args:
-        table: `feature`, `value` and `code`.
-        columns: The categories that it covers.
+        values: The distinct pairs of `feature` and `value`.
+        columns: The categories that they cover.
     """
 
-    def __init__(self, table: DataFrame, columns: Sequence[str]) -> None:
-        self.table = table
-        self._columns = columns
-        self._inline = _short_vocabularies(table)
+    def __init__(self, values: DataFrame, columns: Sequence[str]) -> None:
+        listed, long = values.take(MAX_INLINE_VALUES + 1), []
+        if len(listed) <= MAX_INLINE_VALUES:
+            self.values = small_table(values.sparkSession, listed, _VALUES)
+        else:
+            self.values = materialize(values)
+            sizes = self.values.groupBy("feature").count().collect()
+            long = [name for name, size in sizes if size > MAX_INLINE_VALUES]
+            listed = self.values.where(~F.col("feature").isin(long)).collect()
+
+        self._joined = {name: self._code_table(name) for name in long}
+        self._inline = {
+            name: sorted(row.value for row in listed if row.feature == name)
+            for name in columns
+            if name not in long
+        }
 
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str] = CATEGORIES) -> "OrdinalCodes":
         """Learn the values in `rows`; null is a value like any other."""
         texts = rows.select(*[as_category(name).alias(name) for name in columns])
-        values = long_form(texts, columns).distinct()
-        vocabularies = _short_vocabularies(values)
-        if vocabularies is None:
-            ordered = OrderedGroups.of(values, ["feature"], ["value"])
-            numbered = ordered.with_running(code=sum_before(F.lit(1))).rows()
-            return cls(materialize(numbered.withColumn("code", F.col("code").cast("int"))), columns)
-        entries = [
-            (feature, value, code)
-            for feature, vocabulary in vocabularies.items()
-            for code, value in enumerate(vocabulary)
-        ]
-        return cls(small_table(rows.sparkSession, entries, _CODES), columns)
+        return cls(long_form(texts, columns).distinct(), columns)
 
     def encode(self, rows: DataFrame) -> DataFrame:
         """Replace each category by its code; a value that `fit` never saw becomes null."""
-        if self._inline is not None:
-            return self._encode_inline(rows)
         encoded = rows
-        for name in self._columns:
-            codes = self.table.where(F.col("feature") == name).select("value", "code")
-            texts = encoded.withColumn("_value", as_category(name)).drop(name)
-            encoded = lookup(texts, codes.toDF("_value", name), ["_value"])
-        return encoded.select(rows.columns)
+        for name, table in self._joined.items():
+            encoded = table.join_to(encoded.withColumn("_value", as_category(name)).drop(name))
+        return (self._encode_inline(encoded) if self._inline else encoded).select(rows.columns)
+
+    def _code_table(self, name: str) -> LookupTable:
+        values = self.values.where(F.col("feature") == name)
+        ordered = OrderedGroups.of(values, ["feature"], ["value"])
+        numbered = ordered.with_running(code=sum_before(F.lit(1))).rows()
+        codes = numbered.select("value", F.col("code").cast("int"))
+        return LookupTable(codes.toDF("_value", name), ["_value"])
 
     def _encode_inline(self, rows: DataFrame) -> DataFrame:
-        indexes = {name: f"_index_{name}" for name in self._columns}
+        indexes = {name: f"_index_{name}" for name in self._inline}
         indexer = StringIndexerModel.from_arrays_of_labels(
-            [self._inline[name] for name in indexes], list(indexes), list(indexes.values()), "keep"
+            list(self._inline.values()), list(indexes), list(indexes.values()), "keep"
         )
         indexed = indexer.transform(rows.withColumns({name: as_category(name) for name in indexes}))
         # The indexer gives unseen values an index past the known ones.
@@ -76,18 +79,7 @@ class OrdinalCodes:
             name: F.expr(f"if(`{index}` < {len(self._inline[name])}, int(`{index}`), NULL)")
             for name, index in indexes.items()
         }
-        return indexed.withColumns(codes).drop(*indexes.values())
-
-
-def _short_vocabularies(values: DataFrame) -> dict[str, list[str]] | None:
-    """Each feature's sorted values, or None if there are too many to collect."""
-    head = values.take(MAX_INLINE_VALUES + 1)
-    if len(head) > MAX_INLINE_VALUES:
-        return None
-    vocabularies = defaultdict(list)
-    for row in sorted(head, key=lambda row: row.value):
-        vocabularies[row.feature].append(row.value)
-    return vocabularies
+        return indexed.withColumns(codes)
 
 
 @dataclass(frozen=True)
@@ -182,13 +174,13 @@ class FeatureEncoder:
         return scaled.select("_row.*", vector.alias("vector"))
 
     def save(self, folder: str) -> None:
-        """Write the codes and the scaling into `folder`."""
+        """Write the category values, which fix their codes, and the scaling into `folder`."""
         moments = [
             (position, name, *pair)
             for position, (name, pair) in enumerate(self.scaling.moments.items())
         ]
-        self.codes.table.write.parquet(f"{folder}/codes")
-        spark = self.codes.table.sparkSession
+        self.codes.values.write.parquet(f"{folder}/categories")
+        spark = self.codes.values.sparkSession
         small_table(spark, moments, _MOMENTS).write.parquet(f"{folder}/scaling")
 
     @classmethod
@@ -196,5 +188,5 @@ class FeatureEncoder:
         """Read what `save` wrote."""
         stored = sorted(spark.read.schema(_MOMENTS).parquet(f"{folder}/scaling").collect())
         moments = {row.feature: (row.mean, row.deviation) for row in stored}
-        table = spark.read.schema(_CODES).parquet(f"{folder}/codes")
-        return cls(OrdinalCodes(table, [f for f in moments if f in CATEGORIES]), Scaling(moments))
+        values = spark.read.schema(_VALUES).parquet(f"{folder}/categories")
+        return cls(OrdinalCodes(values, [f for f in moments if f in CATEGORIES]), Scaling(moments))

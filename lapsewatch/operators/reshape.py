@@ -28,11 +28,11 @@ def conditional_sums(amount: Column, conditions: Mapping[str, Column]) -> list[C
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a part of a scan that is small but costly per row.
 
-    A scan that already has a partition per core is returned as it is, so large inputs are never
+    A scan that already keeps most cores busy is returned as it is, so large inputs are never
     shuffled for this. Streams are sized by their source.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.isStreaming or rows.rdd.getNumPartitions() >= cores:
+    if rows.isStreaming or rows.rdd.getNumPartitions() > cores / 2:
         return rows
     return rows.repartition(cores)
 

@@ -54,7 +54,7 @@ def merge_programs(rows: DataFrame) -> DataFrame:
     on a few narrow columns, so that the payloads are shuffled only once.
     """
     was_in_first = F.col("accion") != INSERTED
-    statuses = rows.select(*PROGRAM_KEY, CUTOFF, was_in_first.alias("was_in_first")).distinct()
+    statuses = rows.select(*PROGRAM_KEY, CUTOFF, was_in_first.alias("was_in_first"))
     newest = statuses.groupBy(CODE).agg(
         F.max(CUTOFF).alias("newest"), F.bool_or("was_in_first").alias("replaces")
     )

@@ -16,7 +16,7 @@ from lapsewatch.plans import households
 from lapsewatch.plans.invoices import discount_features
 from lapsewatch.plans.programs import CODE, PROGRAM_KEY, earliest_applications
 from lapsewatch.plans.updates import CUTOFF
-from lapsewatch.streaming.sinks import StreamJob, upsert_into
+from lapsewatch.streaming.sinks import StreamJob, count_distinct_into, upsert_into
 
 
 def deduplicate_programs(export: DataFrame, folder: str) -> StreamJob:
@@ -38,15 +38,12 @@ def summarize_invoices(updates: DataFrame, folder: str) -> StreamJob:
 def count_cancellations(updates: DataFrame, folder: str) -> StreamJob:
     """Keep the number of distinct cancelled programs per week, from Monday, and reason."""
     week = F.trunc(parse_time(F.col("fecha_rescindido")), "week")
-    weekly = (
+    cancellations = (
         updates.where(state("estado_actual") == INACTIVE)
         .select(week.alias("semana"), detail("estado_actual").alias("motivo"), CODE)
         .dropna(subset=["semana", CODE])
-        .dropDuplicates()
-        .groupBy("semana", "motivo")
-        .agg(F.count("*").alias("programas"))
     )
-    return upsert_into(weekly, ["semana", "motivo"], folder)
+    return count_distinct_into(cancellations, ["semana", "motivo"], "programas", folder)
 
 
 def check_households(roster: DataFrame, stop_words: frozenset[str], folder: str) -> StreamJob:

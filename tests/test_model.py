@@ -75,7 +75,7 @@ def test_training_names_a_missing_feature(spark):
         train(with_states(spark, 5, 5).drop("duracion"), ["fila"])
 
 
-@pytest.mark.parametrize("inline_limit", [2, 100])
+@pytest.mark.parametrize("inline_limit", [0, 2, 100])
 def test_codes_follow_code_points_whether_inlined_or_joined(spark, monkeypatch, inline_limit):
     monkeypatch.setattr(encoding, "MAX_INLINE_VALUES", inline_limit)
     ordered = ["", "10", "2", "Otros", 'a"\\', None, "～", "𝒜"]

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from lapsewatch.jobs.ingest import land_workbooks
+from lapsewatch.model import encoding
 from lapsewatch.model.training import train
 from lapsewatch.plans.watchlist import risk_by_program
 from lapsewatch.queries.definitions import definition
@@ -95,7 +96,11 @@ def test_each_arriving_workbook_lands_once(spark, small, tmp_path):
     assert_same_table(stream_workbook_ingest(spark, small.folder), log.drop("detalle"))
 
 
-def test_streamed_scores_equal_scoring_at_once_with_the_first_model(spark, tiny, tmp_path):
+def test_streamed_scores_equal_scoring_at_once_with_the_first_model(
+    spark, tiny, tmp_path, monkeypatch, as_on_a_cluster
+):
+    # Makes the localities, and only them, a vocabulary that has to be joined.
+    monkeypatch.setattr(encoding, "MAX_INLINE_VALUES", 20)
     model, _ = train(tiny.read("prepared_features"), ["fila"], ModelSettings(trees=3))
     offered, delivered = [model], tiny.read("feature_files")
     arrivals = unpack_files(delivered, tmp_path / "arrivals")
