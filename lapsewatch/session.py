@@ -19,6 +19,7 @@ def session_builder(name: str = "lapsewatch") -> SparkSession.Builder:
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
         # Streams keep state for every key they have seen, which must be able to spill to disk.
         .config("spark.sql.streaming.stateStore.providerClass", _ROCKSDB_STATE_STORE)
         .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")

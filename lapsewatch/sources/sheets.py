@@ -14,7 +14,8 @@ from zipfile import ZipFile
 
 TEXT, NUMBER, DATE = "text", "number", "date"
 
-_MAX_COLUMNS = 16_384
+# No spreadsheet program writes larger sheets, so a run that ends beyond these is damage.
+_MAX_ROWS, _MAX_COLUMNS = 2**24, 2**14
 
 # XML namespaces of OpenDocument.
 _OFFICE = "{urn:oasis:names:tc:opendocument:xmlns:office:1.0}"
@@ -45,6 +46,8 @@ def ods_rows(data: bytes) -> Iterator[SheetRow]:
             if element.tag == _TABLE + "table-row":
                 repeats = int(element.get(_TABLE + "number-rows-repeated", 1))
                 if in_first_sheet and (cells := _ods_cells(element)):
+                    if not number < number + repeats <= _MAX_ROWS + 1:
+                        raise ValueError("a run of rows is longer than any sheet")
                     yield SheetRow(number, repeats, cells)
                 number += repeats
                 element.clear()
@@ -107,6 +110,8 @@ def xlsx_rows(data: bytes) -> Iterator[SheetRow]:
         number = 0
         for row in _streamed(archive, parts[link], namespace + "row"):
             number = int(row.get("r", number + 1))
+            if not 0 < number <= _MAX_ROWS:
+                raise ValueError("a row lies outside any sheet")
             if cells := _xlsx_cells(row, shared, namespace):
                 yield SheetRow(number, 1, cells)
 

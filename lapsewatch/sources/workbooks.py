@@ -10,6 +10,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import chain
+from lzma import LZMAError
 from xml.etree.ElementTree import ParseError
 from zipfile import BadZipFile
 
@@ -31,7 +32,9 @@ LANDED, BAD_HEADER, UNREADABLE = "landed", "bad_header", "unreadable"
 cloudpickle.register_pickle_by_value(sheets)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-_DAMAGE = (BadZipFile, zlib.error, EOFError, ParseError, LookupError, ValueError, RuntimeError)
+# A file is unpacked in memory, so even an OSError can only come from its own bytes.
+_ARCHIVE_DAMAGE = (BadZipFile, zlib.error, LZMAError, OSError, EOFError, RuntimeError)
+_DAMAGE = (*_ARCHIVE_DAMAGE, ParseError, LookupError, ValueError, OverflowError)
 _CELL_KINDS = {schemas.TEXT: TEXT, schemas.WHOLE: NUMBER, schemas.REAL: NUMBER, schemas.TIME: DATE}
 _ROWS_PER_BATCH = 2_000
 _MAX_BUFFERED_FILE = 4 * 1024 * 1024

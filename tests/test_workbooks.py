@@ -113,13 +113,16 @@ def test_a_bad_file_gives_no_rows_and_a_reason(spark, tmp_path, monkeypatch, buf
         "empty archive": empty_archive.getvalue(),
         "no sheet": ods(),
         "broken at the end": ods(sound + ods_row([2]) * 5_000 + ods_cell("x")[:-1]),
+        "wrong compression": ods(sound).replace(b"\x00\x00\x08\x00", b"\x00\x00\x0c\x00"),
+        "endless run": ods(sound + ods_row([2], repeats=10**12)),
+        "broken and lacks edad": ods(sound.replace("edad", "Edad") + ods_row([2]) * 5_000 + "<"),
         "lacks edad": ods(sound.replace("edad", "Edad")),
         "starts blank": ods(ods_row([]) + sound),
     }
     landed = land(spark, tmp_path, PROGRAM_LAYOUT, files)
     assert tuples(landed.read("rows"), "file_name", "codigo_programa") == [("sound", 1)]
     log = {row.file_name: row for row in landed.read("files").collect()}
-    outcomes = ["landed"] * 2 + ["unreadable"] * 4 + ["bad_header"] * 2
+    outcomes = ["landed"] * 2 + ["unreadable"] * 7 + ["bad_header"] * 2
     assert [log[name].resultado for name in files] == outcomes
     assert log["lacks edad"].detalle == "missing headers: edad"
 
