@@ -13,6 +13,7 @@ from lapsewatch.jobs.ingest import land_workbooks
 from lapsewatch.model import metrics
 from lapsewatch.model.splitting import TEST
 from lapsewatch.model.training import ChurnModel, train
+from lapsewatch.operators.reshape import spread
 from lapsewatch.plans import watchlist
 from lapsewatch.plans.features import ROW_KEY
 from lapsewatch.plans.programs import CODE, EXPORT_POSITION, WORKBOOK_POSITION
@@ -66,7 +67,7 @@ def run_from_features(
     require_columns(features, [CODE], "the feature table")
     model, holdout = train(features, row_key, settings)
     is_active, is_test = F.col("label") == 0, F.col("split") == TEST
-    scored = materialize(model.score(holdout.rows.where(is_active | is_test)))
+    scored = materialize(model.score(spread(holdout.rows.where(is_active | is_test))))
     scores = metrics.rounded_scores(scored.where(is_test)).first().asDict()
     log.info("test scores of the run for %s: %s", run_date, scores)
 

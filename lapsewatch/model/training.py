@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.model.encoding import FeatureEncoder, OrdinalCodes
 from lapsewatch.model.splitting import TEST, TRAIN, ClassSizes, labelled, with_split
-from lapsewatch.operators.reshape import small_table, spread
+from lapsewatch.operators.reshape import small_table
 from lapsewatch.schemas import FEATURES, require_columns
 from lapsewatch.settings import ModelSettings
 from lapsewatch.storage.outputs import Output
@@ -65,7 +65,7 @@ class ChurnModel:
         require_columns(rows, self.encoder.features, "the table to score")
         unwanted = {self.classifier.predictionCol: "", self.classifier.rawPredictionCol: ""}
         return (
-            self.classifier.transform(self.encoder.with_vector(spread(rows)), unwanted)
+            self.classifier.transform(self.encoder.with_vector(rows), unwanted)
             .withColumn("probability", vector_to_array("probability")[1])
             .withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
             .drop("vector")
@@ -134,6 +134,8 @@ def train(
 ) -> tuple[ChurnModel, Holdout]:
     """Fit boosted trees on the balanced training rows of a feature table.
 
+    Balancing, splitting and encoding each take a pass over `features`, so it should be stored.
+
     Raises:
         ClassBalanceError: A class is absent, or the active rows are the fewer.
     """

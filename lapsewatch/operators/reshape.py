@@ -29,7 +29,8 @@ def spread(rows: DataFrame) -> DataFrame:
     """Give every core a part of a scan that is small but costly per row.
 
     A scan that already keeps most cores busy is returned as it is, so large inputs are never
-    shuffled for this. Streams are sized by their source.
+    shuffled for this. Streams are sized by their source. `rows` should hold no shuffle of its own:
+    counting the partitions would run it.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     if rows.isStreaming or rows.rdd.getNumPartitions() > cores / 2:

@@ -9,6 +9,7 @@ from lapsewatch.model import drift, metrics, screening, selection
 from lapsewatch.model.encoding import OrdinalCodes, Scaling
 from lapsewatch.model.splitting import TEST, in_balanced_set, labelled, with_split
 from lapsewatch.model.training import train
+from lapsewatch.operators.reshape import spread
 from lapsewatch.plans.programs import CODE
 from lapsewatch.schemas import CATEGORIES, FEATURES, NUMBERS
 from lapsewatch.settings import ModelSettings
@@ -48,13 +49,14 @@ def split_train_test(spark: SparkSession, folder: str) -> DataFrame:
 def train_churn_model(spark: SparkSession, folder: str) -> DataFrame:
     """The trained model's probability and prediction for every labelled row."""
     model, holdout = train(_features(spark, folder), _ROW_KEY)
-    return model.score(holdout.rows).select("fila", "label", "split", "probability", "prediction")
+    scored = model.score(spread(holdout.rows))
+    return scored.select("fila", "label", "split", "probability", "prediction")
 
 
 def holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The trained model's recall, F1, AUC and predicted class shares on its test rows."""
     model, holdout = train(_features(spark, folder), _ROW_KEY)
-    return metrics.rounded_scores(model.score(holdout.test)).drop("tasa")
+    return metrics.rounded_scores(model.score(spread(holdout.test))).drop("tasa")
 
 
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,6 +20,7 @@ BAD_HEADER, FIELD_COUNT = "bad_header", "field_count"
 _FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\n]*+'
 _RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\n|\z)"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
+_RECORDS_PER_CHUNK = 1_000
 
 
 def split_records(files: DataFrame) -> DataFrame:
@@ -45,7 +46,10 @@ def split_records(files: DataFrame) -> DataFrame:
 
     accepted = F.col("missing") == ""
     body = F.when(accepted, F.slice("records", 2, F.size("records"))).otherwise(F.array(header))
-    by_record = by_file.select("*", F.posexplode(body).alias("index", "texto"))
+    # Only finding the records needs a whole file. All later work on a large one is shared out.
+    by_record = by_file.select("*", F.posexplode(body).alias("index", "texto")).repartition(
+        "file_name", F.floor(F.col("index") / _RECORDS_PER_CHUNK)
+    )
 
     def field_or_null(index: Column) -> Column:
         field = F.get("fields", index.cast("int"))

@@ -7,6 +7,7 @@ import re
 
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from lapsewatch import schemas
 from lapsewatch.jobs.ingest import land_feature_files
@@ -80,6 +81,13 @@ def test_a_very_long_quoted_field_is_read_whole(spark):
     assert feature_rows(files).first().estado == state
 
 
+def test_a_large_file_is_shared_out_over_tasks(spark, as_on_a_cluster):
+    text = as_csv([HEADERS, *[[1] * 29] * 20_000])
+    rows = feature_rows(made_up.table(spark, "feature_files", [{"file_text": text}]))
+    per_task = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 20_000 and max(per_task) <= 7_000
+
+
 def test_rejects_are_kept_with_reasons_and_a_rerun_adds_nothing(spark, tmp_path):
     (tmp_path / "mixed.csv").write_text(as_csv([HEADERS, [1] * 29, [2, 2], [3] * 29]))
     (tmp_path / "narrow.csv").write_text(as_csv([HEADERS[1:], [1] * 28]))

@@ -11,6 +11,7 @@ from lapsewatch.model.splitting import ClassBalanceError
 from lapsewatch.queries import model as queries
 from lapsewatch.schemas import CATEGORIES, FEATURES, NUMBERS
 from lapsewatch.sources.feature_csv import feature_rows
+from tests.support import tuples
 
 
 def labelled_frame(tables) -> pd.DataFrame:
@@ -46,10 +47,9 @@ def test_chi_square(tables):
 
 def test_screens_with_a_single_class(dirty):
     active = dirty.read("prepared_features").where("estado = 'Activo'")
-    assert {
-        (r.chi2, r.dof, r.significativa) for r in screening.chi_square(active).collect()
-    } == {(0, 0, False)}
-    assert {(r.n_inactivo, r.t) for r in screening.t_test(active).collect()} == {(0, None)}
+    tests = screening.chi_square(active)
+    assert set(tuples(tests, "chi2", "dof", "significativa")) == {(0, 0, False)}
+    assert set(tuples(screening.t_test(active), "n_inactivo", "t")) == {(0, None)}
     with pytest.raises(ClassBalanceError, match="both classes"):
         screening.logistic_coefficients(active)
 
@@ -84,9 +84,8 @@ def test_principal_components_rebuild_the_covariance(tables):
     covariance = ((numbers - numbers.mean()) / numbers.std(ddof=0)).fillna(0).cov().to_numpy()
 
     found = queries.principal_components(tables.spark, tables.folder).toArrow().to_pandas()
-    axes = found.pivot(
-        index="componente", columns="feature", values="carga"
-    )[list(NUMBERS)].to_numpy()
+    loadings = found.pivot(index="componente", columns="feature", values="carga")
+    axes = loadings[list(NUMBERS)].to_numpy()
     shares = found.groupby("componente").varianza.first()
     assert shares.is_monotonic_decreasing
     assert axes @ axes.T == pytest.approx(np.eye(len(NUMBERS)), abs=1e-9)
@@ -114,18 +113,17 @@ def drift_by_hand(old, new) -> dict[str, tuple[int, float]]:
     return results
 
 
+def by_feature(rows) -> dict[str, tuple[int, float]]:
+    return {name: (bins, psi) for name, bins, psi in rows.collect()}
+
+
 def test_drift_of_the_sample_files(small):
-    found = {
-        name: (bins, psi)
-        for name, bins, psi in queries.feature_drift(small.spark, small.folder).collect()
-    }
+    found = by_feature(queries.feature_drift(small.spark, small.folder))
     delivered = feature_rows(small.read("feature_files"))
     assert found == drift_by_hand(small.read("prepared_features"), delivered)
 
 
 def test_drift_from_dirty_to_clean_features(dirty, tiny, as_on_a_cluster):
     old, new = dirty.read("prepared_features"), tiny.read("prepared_features")
-    found = {
-        name: (bins, psi) for name, bins, psi in drift.population_stability(old, new).collect()
-    }
+    found = by_feature(drift.population_stability(old, new))
     assert found == drift_by_hand(old, new)
