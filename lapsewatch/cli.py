@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewatch.jobs import churn, features, ingest, updates
 from lapsewatch.model.splitting import ClassBalanceError
 from lapsewatch.model.training import ChurnModel, train
+from lapsewatch.plans.features import row_key_of
 from lapsewatch.queries.catalog import all_queries
 from lapsewatch.schemas import MissingColumnsError
 from lapsewatch.session import session_builder
@@ -69,7 +70,8 @@ def backtest(spark: SparkSession, args: Namespace) -> None:
 
 def fit(spark: SparkSession, args: Namespace) -> None:
     """Train on prepared features and save the model."""
-    model, _ = train(_prepared(spark, args.features), ["fila"], _settings(ModelSettings, args))
+    prepared = _prepared(spark, args.features)
+    model, _ = train(prepared, row_key_of(prepared), _settings(ModelSettings, args))
     model.save(Output(spark, args.output))
 
 

@@ -15,7 +15,7 @@ from lapsewatch.model.splitting import TEST
 from lapsewatch.model.training import ChurnModel, train
 from lapsewatch.operators.reshape import spread
 from lapsewatch.plans import watchlist
-from lapsewatch.plans.features import ROW_KEY
+from lapsewatch.plans.features import row_key_of
 from lapsewatch.plans.programs import CODE, EXPORT_POSITION, WORKBOOK_POSITION
 from lapsewatch.schemas import require_columns
 from lapsewatch.session import concurrently
@@ -54,18 +54,14 @@ def flagged_rows(predicted: DataFrame) -> DataFrame:
 
 
 def run_from_features(
-    features: DataFrame,
-    folder: str,
-    run_date: date,
-    settings: ModelSettings = ModelSettings(),
-    row_key: Sequence[str] = EXPORT_POSITION,
+    features: DataFrame, folder: str, run_date: date, settings: ModelSettings = ModelSettings()
 ) -> ChurnRun:
     """Retrain on a feature table, score its active rows and publish the outputs of `run_date`.
 
     For features in a CSV file, pass `sources.feature_csv.read_feature_csv(spark, path)`.
     """
     require_columns(features, [CODE], "the feature table")
-    model, holdout = train(features, row_key, settings)
+    model, holdout = train(features, row_key_of(features), settings)
     is_active, is_test = F.col("label") == 0, F.col("split") == TEST
     scored = materialize(model.score(spread(holdout.rows.where(is_active | is_test))))
     scores = metrics.rounded_scores(scored.where(is_test)).first().asDict()
@@ -100,7 +96,7 @@ def run_from_tables(
     features = write_feature_table(
         export, roster, stop_words, f"{folder}/features-{run_date}", feature_settings, position
     )
-    return run_from_features(features, folder, run_date, model_settings, ROW_KEY)
+    return run_from_features(features, folder, run_date, model_settings)
 
 
 def run_from_workbooks(

@@ -1,9 +1,14 @@
 """Joining texts that are at most one edit apart."""
 
+from itertools import pairwise
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.joins import lookup
+from lapsewatch.storage.scratch import materialize
+
+_PARTS = 4
 
 
 def one_edit_pairs(probes: DataFrame, texts: DataFrame) -> DataFrame:
@@ -21,13 +26,12 @@ def one_edit_pairs(probes: DataFrame, texts: DataFrame) -> DataFrame:
         The columns of both sides, and `distance`.
     """
     text, probe = F.col("text"), F.col("probe")
+    probes = materialize(probes.where(probe != ""))
+    texts = materialize(_possible_matches(probes, texts.where(text != "")))
     candidates = lookup(
-        texts.where(text != "").select("*", _variants(text)),
-        probes.where(probe != "").select("*", _variants(probe)),
-        ["variant"],
-        "inner",
+        texts.select("*", _variants(text)), probes.select("*", _variants(probe)), ["key"], "inner"
     )
-    pairs = candidates.drop("variant").distinct()
+    pairs = candidates.drop("key").distinct()
     return pairs.withColumn("distance", F.levenshtein(probe, text)).where("distance <= 1")
 
 
@@ -35,4 +39,31 @@ def _variants(text: Column) -> Column:
     """Hashes of `text` with each code point deleted in turn; past its end, nothing is deleted."""
     positions = F.sequence(F.lit(1), F.length(text) + 1)
     hashes = F.transform(positions, lambda at: F.xxhash64(F.overlay(text, F.lit(""), at, 1)))
-    return F.explode(F.array_distinct(hashes)).alias("variant")
+    return F.explode(F.array_distinct(hashes)).alias("key")
+
+
+def _possible_matches(probes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The texts that equal some probe outside one of their quarters, as every match does.
+
+    This takes four keys per text instead of one per code point, and as a semi join forms no pairs.
+    """
+    text, probe = F.col("text"), F.col("probe")
+    sought = F.concat(*[_outlines(probe, F.length(probe) + change) for change in (-1, 0, 1)])
+    found = lookup(
+        texts.select("*", F.explode(_outlines(text, F.length(text))).alias("key")),
+        probes.select(F.explode(sought).alias("key")).distinct(),
+        ["key"],
+        "semi",
+    )
+    return found.drop("key").distinct()
+
+
+def _outlines(text: Column, length: Column) -> Column:
+    """Per part of a string of this length, a hash of as much of `text` as lies before and after."""
+    cuts = [(length * part / _PARTS).cast("int") for part in range(_PARTS + 1)]
+    return F.array(
+        *[
+            F.xxhash64(length, start, F.left(text, start), F.right(text, length - end))
+            for start, end in pairwise(cuts)
+        ]
+    )

@@ -59,6 +59,11 @@ _DIGEST_COLUMNS = (
 )
 
 
+def row_key_of(features: DataFrame) -> Sequence[str]:
+    """`ROW_KEY` for a table that was built here, `fila` for one that was prepared elsewhere."""
+    return ROW_KEY if set(ROW_KEY) <= set(features.columns) else ("fila",)
+
+
 def program_digests(
     export: DataFrame, position: Sequence[str] = EXPORT_POSITION, also: Sequence[str] = ()
 ) -> DataFrame:
@@ -186,7 +191,9 @@ def exclusion_reasons(
     settings: FeatureSettings = FeatureSettings(),
 ) -> DataFrame:
     """`fila` and `motivo`, the first rule that keeps the export row out of the feature table."""
-    digests = materialize(program_digests(export))
+    # Collection attempts exclude no row, so they aren't read.
+    without_attempts = export.withColumn("gestiones_recaudo", F.lit(None).cast("string"))
+    digests = materialize(program_digests(without_attempts))
 
     def implausible_holders() -> LookupTable:
         relatives = households.MemberCounts(roster, stop_words, settings, [households.KINSHIP])

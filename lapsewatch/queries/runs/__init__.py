@@ -10,7 +10,6 @@ from lapsewatch.model import metrics
 from lapsewatch.model.splitting import labelled
 from lapsewatch.model.training import train
 from lapsewatch.plans import watchlist
-from lapsewatch.plans.features import ROW_KEY
 from lapsewatch.plans.households import PLAN_KEY
 from lapsewatch.plans.programs import CODE, WORKBOOK_POSITION
 from lapsewatch.session import concurrently
@@ -94,8 +93,8 @@ def flag_list_changes(spark: SparkSession, folder: str) -> DataFrame:
     earlier, later = concurrently(
         spark,
         [
-            lambda: churn.run_from_features(first, runs, PREVIOUS_RUN_DATE, row_key=ROW_KEY),
-            lambda: churn.run_from_features(refreshed, runs, RUN_DATE, row_key=ROW_KEY),
+            lambda: churn.run_from_features(first, runs, PREVIOUS_RUN_DATE),
+            lambda: churn.run_from_features(refreshed, runs, RUN_DATE),
         ],
     )
     return watchlist.changes(earlier.outputs.read_watchlist(), later.outputs.read_watchlist())

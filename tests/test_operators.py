@@ -185,8 +185,14 @@ def test_components_of_no_edges(spark):
     assert connected_components(small_table(spark, [], "a bigint, b bigint")).isEmpty()
 
 
+# Inserting, replacing and deleting a code point: what is put in, and how much is cut out.
+EDITS = [("x", 0), ("y", 1), ("", 1)]
+
+
 def test_one_edit_pairs_miss_nothing(spark):
     words = ["".join(word) for n in range(5) for word in itertools.product("añ𝒜", repeat=n)]
+    long = "abcdefghijk"
+    words += [long[:at] + put + long[at + cut :] for at in range(11) for put, cut in EDITS] + [long]
     probes = small_table(spark, [(word,) for word in words[::2]], "probe string")
     texts = small_table(spark, [(word,) for word in words], "text string")
     pairs = [(a, b, edit_distance(a, b)) for a in words[::2] for b in words if a and b]
