@@ -1 +1 @@
-"""Preparing, training, judging and monitoring the churn classifier."""
+"""Preparing, training, evaluating and monitoring the churn classifier."""

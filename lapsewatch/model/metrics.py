@@ -1,4 +1,4 @@
-"""Judging predictions. Every metric follows from a few counts, taken in one pass."""
+"""Scoring predictions against labels. Every metric follows from one pass of counting."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F

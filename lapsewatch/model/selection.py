@@ -105,7 +105,7 @@ def tune(
     for fold in range(folds):
         held_out = row_fold(row_key, folds, _FOLD_SEED) == fold
         matrix = training_matrix(rows.where(~held_out), row_key, holdout.encoder)
-        by_fold.append(_judge(learners, matrix, holdout.encoder, rows.where(held_out)))
+        by_fold.append(_evaluate(learners, matrix, holdout.encoder, rows.where(held_out)))
     recalls = [fmean(result.recall for result in results) for results in zip(*by_fold, strict=True)]
 
     best = recalls.index(max(recalls))
@@ -132,7 +132,7 @@ def compare(
         ),
     }
     matrix = training_matrix(holdout.training, row_key, holdout.encoder)
-    results = _judge(list(learners.values()), matrix, holdout.encoder, holdout.test)
+    results = _evaluate(list(learners.values()), matrix, holdout.encoder, holdout.test)
     rows = []
     for name, result in zip(learners, results, strict=True):
         counts = [result[count] for count in metrics.COUNTS]
@@ -145,16 +145,16 @@ def compare(
     )
 
 
-def _judge(
+def _evaluate(
     learners: Sequence[Estimator], matrix: DataFrame, encoder: FeatureEncoder, test: DataFrame
 ) -> list[Row]:
     """Each learner's `metrics.scores` on `test`, after fitting on one shared training matrix."""
 
-    def judge(learner: Estimator) -> Row:
+    def evaluate(learner: Estimator) -> Row:
         model = ChurnModel(encoder, _without_summary(learner.fit(matrix), test.sparkSession))
         return metrics.scores(model.score(test)).first()
 
-    return concurrently(test.sparkSession, [partial(judge, learner) for learner in learners])
+    return concurrently(test.sparkSession, [partial(evaluate, learner) for learner in learners])
 
 
 def _without_summary(classifier: Model, spark: SparkSession) -> Model:

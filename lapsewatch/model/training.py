@@ -117,7 +117,7 @@ class Holdout:
 
     @property
     def test(self) -> DataFrame:
-        """The rows to judge by."""
+        """The held-out rows."""
         return self.rows.where(F.col("split") == TEST)
 
 

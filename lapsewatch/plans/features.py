@@ -115,7 +115,7 @@ def invoiced_programs(digests: DataFrame) -> DataFrame:
 
 
 def invoiced_comment_counts(export: DataFrame) -> DataFrame:
-    """The attempts per invoiced program and comment, on which the comments' rarity is judged."""
+    """The attempts per invoiced program and comment, which decide the comments' rarity."""
     usable = programs.sound(program_digests(export)).where(programs.has_household_size())
     rows = materialize(usable.select(CODE, "facturas", "comentarios"))
     invoiced = lookup(rows, invoices.pooled_by_program(rows).select(CODE), [CODE], "semi")

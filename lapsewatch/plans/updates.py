@@ -73,20 +73,33 @@ def merge_programs(rows: DataFrame) -> DataFrame:
 
 
 def status_runs(export: DataFrame) -> DataFrame:
-    """Cut each code's exports into runs of one status, numbered as `version`.
+    """The status history, one open run per code, if this one export were all there is.
 
-    A code's status in an export is that of its last row there. `vistas` lists the export date and
-    row behind each sighting in a run, so that a late export can still split it. The windows see
-    one row per code and export.
+    `vistas` lists the export date and row behind each sighting in a run, so that a late export
+    can still split it.
+    """
+    return _sightings(export).select(
+        CODE,
+        F.lit(1).alias("version"),
+        "estado_actual",
+        F.array(F.struct(CUTOFF, "fila")).alias("vistas"),
+        F.col(CUTOFF).alias("desde"),
+        F.lit(None).cast("date").alias("hasta"),
+        F.lit(True).alias("vigente"),
+    )
+
+
+def merge_status_runs(runs: DataFrame) -> DataFrame:
+    """One history from several exports' `status_runs`: a new `version` at each change of status.
+
+    The windows see one row per code and export.
     """
-    rows = export.where(F.isnotnull(CODE)).select(CODE, CUTOFF, "fila", "estado_actual")
     by_age = Window.partitionBy(CODE).orderBy(CUTOFF)
     status = F.struct("estado_actual")
-    starts_run = ~status.eqNullSafe(F.lag(status).over(by_age))
     next_start = F.lead("desde").over(Window.partitionBy(CODE).orderBy("version"))
     return (
-        last_per_key(rows, [CODE, CUTOFF], ["fila"])
-        .withColumn("starts_run", starts_run)
+        _sightings(runs.select(CODE, "estado_actual", F.inline("vistas")))
+        .withColumn("starts_run", ~status.eqNullSafe(F.lag(status).over(by_age)))
         .withColumn("version", F.count_if("starts_run").over(by_age).cast("int"))
         .groupBy(CODE, "version", "estado_actual")
         .agg(F.sort_array(F.collect_list(F.struct(CUTOFF, "fila"))).alias("vistas"))
@@ -96,6 +109,7 @@ def status_runs(export: DataFrame) -> DataFrame:
     )
 
 
-def merge_status_runs(runs: DataFrame) -> DataFrame:
-    """One history from the `status_runs` of several exports."""
-    return status_runs(runs.select(CODE, "estado_actual", F.inline("vistas")))
+def _sightings(rows: DataFrame) -> DataFrame:
+    """Each code's status in each export, which is that of its last row there."""
+    coded = rows.where(F.isnotnull(CODE)).select(CODE, CUTOFF, "fila", "estado_actual")
+    return last_per_key(coded, [CODE, CUTOFF], ["fila"])

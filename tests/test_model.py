@@ -1,4 +1,4 @@
-"""Splitting, encoding, training, validating and judging the classifier."""
+"""Splitting, encoding, training, validating and evaluating the classifier."""
 
 from collections import Counter
 

@@ -1,7 +1,7 @@
 """Whole runs through the command line, and what they publish.
 
 These tests follow the data from files to outputs, for which a few trees are enough. The full-size
-model is judged in `test_model`.
+model is tested in `test_model`.
 """
 
 from datetime import date
