@@ -5,7 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Together these bound the broadcast at about 10 MB. They affect speed only, never a result.
+# A label is common if one in this many rows has it, so there are at most this many. With their
+# length that bounds the broadcast at about 10 MB. Neither number affects a result.
 _MAX_ENTRIES = 20_000
 _MAX_LABEL_BYTES = 200
 
@@ -13,7 +14,7 @@ _MAX_LABEL_BYTES = 200
 def map_labels(rows: DataFrame, column: str, function: Callable[[Column], Column]) -> DataFrame:
     """Replace a text column by `function` of it.
 
-    The results for the most common values are computed once and broadcast; all other values, and
+    The results for the common values are computed once and broadcast; all other values, and
     all values of a stream, are computed in their row. Finding the common values takes an extra
     pass over that one column, so `rows` should be a stored table.
     """
@@ -21,7 +22,7 @@ def map_labels(rows: DataFrame, column: str, function: Callable[[Column], Column
     if rows.isStreaming:
         return rows.withColumn(column, function(label))
     counts = rows.where(F.octet_length(label) <= _MAX_LABEL_BYTES).groupBy(column).count()
-    common = counts.orderBy(F.desc("count"), column).limit(_MAX_ENTRIES)
+    common = counts.where(F.col("count") * _MAX_ENTRIES >= rows.agg(F.count("*")).scalar())
     known = common.select(column, function(label).alias("_known"))
     return (
         rows.join(F.broadcast(known), column, "left")

@@ -76,7 +76,7 @@ def test_spread_leaves_a_well_partitioned_scan_alone(spark):
 
 
 def test_labels_beyond_the_memo_are_computed_too(spark, monkeypatch):
-    monkeypatch.setattr(memo, "_MAX_ENTRIES", 2)
+    monkeypatch.setattr(memo, "_MAX_ENTRIES", 4)
     labels = ["a", "a", "b", "b", "c", "d" * 300, None]
     rows = small_table(spark, list(enumerate(labels)), "id int, label string")
     mapped = memo.map_labels(rows, "label", lambda label: F.coalesce(F.upper(label), F.lit("?")))
