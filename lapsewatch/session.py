@@ -23,6 +23,8 @@ def session_builder(name: str = "lapsewatch") -> SparkSession.Builder:
         # Streams keep state for every key they have seen, which must be able to spill to disk.
         .config("spark.sql.streaming.stateStore.providerClass", _ROCKSDB_STATE_STORE)
         .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+        # The JVM never compiles a longer method, which wide projections would otherwise get.
+        .config("spark.sql.codegen.hugeMethodLimit", "8000")
         # Recording a call site per expression makes wide plans slow to build.
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
     )
