@@ -8,27 +8,28 @@ from collections.abc import Iterator
 from pyspark.sql import SparkSession
 
 
-def _resolve(spark: SparkSession, location: str):
+def resolve(spark: SparkSession, location: str):
+    """Hadoop's file system and path objects for a location."""
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()), path
 
 
 def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
     """The names of the files that match a glob pattern, each fetched only when it is needed."""
-    store, path = _resolve(spark, pattern)
+    store, path = resolve(spark, pattern)
     for entry in reversed(store.globStatus(path) or []):
         yield entry.getPath().getName()
 
 
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, failing if there is one already."""
-    store, path = _resolve(spark, location)
+    store, path = resolve(spark, location)
     store.create(path, False).close()
 
 
 def create_temporary_folder(spark: SparkSession, folder: str) -> None:
     """Create a folder that didn't exist, and have it removed when the application ends."""
-    store, path = _resolve(spark, folder)
+    store, path = resolve(spark, folder)
     if store.exists(path):
         raise FileExistsError(folder)
     store.mkdirs(path)

@@ -5,12 +5,14 @@ read only the columns they need.
 """
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.storage.filesystem import create_temporary_folder
+from lapsewatch.storage.filesystem import create_temporary_folder, resolve
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,6 +38,17 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return f"{_session_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+@contextmanager
+def short_lived_folder(spark: SparkSession) -> Iterator[str]:
+    """A new scratch folder that is removed as soon as the block ends."""
+    folder = scratch_folder(spark, "stage")
+    store, path = resolve(spark, folder)
+    try:
+        yield folder
+    finally:
+        store.delete(path, True)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, for a result that several steps read."""
     spark = rows.sparkSession
