@@ -4,16 +4,59 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lapsewatch.llm import packing, pii, quality, simhash
+from lapsewatch.llm import hamming_search, packing, passages, pii, quality, simhash
 from lapsewatch.llm.byte_bpe import ByteBpe
 from lapsewatch.llm.corpus import read_table
+from lapsewatch.llm.katz import KatzModel
 from lapsewatch.llm.tokenizing import vocabulary_file
+from lapsewatch.llm.toxicity import ToxicityModel
 from lapsewatch.operators.reshape import spread
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 BASE_PII_KINDS = ("email", "ip", "card", "phone")
+TOXIC_FROM = 0.7
+MODEL_ORDER = 2
+NEIGHBORS = 10
+QUERY_EVERY = 50
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its toxicity, by a model that never saw the labels of the `held_out` third."""
+    docs = read_table(spark, folder, "documents")
+    model = ToxicityModel.fit(docs, read_table(spark, folder, "labels").where(~_held_out(3)))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return model.score(spread(docs)).select("doc_id", _held_out(3), "score", predicted)
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every passage of 50 or more words that repeats, exactly or nearly, an earlier document."""
+    return passages.repeated_passages(_documents(spark, folder))
+
+
+def hamming_neighbors(spark: SparkSession, folder: str) -> DataFrame:
+    """For each embedding whose id is a multiple of 50, the ten of all with the closest sign bits."""
+    code = hamming_search.sign_codes(F.col("embedding")).alias("code")
+    codes = read_table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), code)
+    queries = codes.where(F.col("id") % QUERY_EVERY == 0)
+    return hamming_search.nearest_codes(queries, codes, NEIGHBORS)
+
+
+def katz_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its log10 probability by a model that never saw the `held_out` fifth."""
+    docs = _documents(spark, folder)
+    model = KatzModel.fit(docs.where(~_held_out(5)), MODEL_ORDER)
+    return model.score(docs).select(
+        "doc_id",
+        _held_out(5),
+        "n_tokens",
+        "n_known",
+        F.lit(model.statistics[0].total).cast("bigint").alias("train_tokens"),
+        F.col("unigram_score").alias("base_score"),
+        "score",
+        "perplexity",
+    )
 
 
 def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,3 +113,8 @@ def pack_for_training(docs: DataFrame) -> DataFrame:
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return spread(read_table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def _held_out(folds: int) -> Column:
+    """Whether a row is in fold 1 of `folds`, by its id. A row without an id is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(1).alias("held_out")
