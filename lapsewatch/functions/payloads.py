@@ -58,15 +58,17 @@ def elements(payload: Column | str, keys: Sequence[str]) -> Column:
     """The objects of a JSON array with the given keys as text; null for any other payload.
 
     On its own `from_json` wraps a lone object into an array and ignores whatever follows the
-    first value. Parsed as the first half of the pair `[payload, []]`, both fail.
+    first value. Parsed as the first half of the pair `[payload, [mark]]`, both fail. The mark holds
+    the payload's own hash, so that no payload can imitate it.
     """
     fields = ", ".join(f"`{key}`: string" for key in dict.fromkeys(keys))
-    paired = F.concat(F.lit("["), payload, F.lit(",[]]"))
+    mark = F.xxhash64(payload).cast("string")
+    paired = F.concat(F.lit("["), payload, F.lit(f',[{{"{keys[0]}":"'), mark, F.lit('"}]]'))
     parsed = F.from_json(paired, f"array<array<struct<{fields}>>>", _STRICT_JSON)
 
     def first_if_sound(pair: Column) -> Column:
         first = F.get(pair, 0)
-        reached_end = (F.array_size(pair) == 2) & (F.array_size(F.get(pair, 1)) == 0)
+        reached_end = F.get(F.get(pair, 1), 0)[keys[0]] == mark
         return F.when(reached_end & F.forall(first, F.isnotnull), first)
 
     return evaluated_once(parsed, first_if_sound)

@@ -10,7 +10,7 @@ from pyspark.sql import types as T
 MISSING_CATEGORY = "nan"
 
 # Stricter than a cast, which would also accept "nan", "Infinity", ".5" and "1d".
-_NUMBER_TEXT = r"^ *[+-]?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)? *\z"
+_NUMBER_TEXT = r"^ *[+-]?([0-9]+)(?:\.([0-9]+))?(?:[eE]([+-]?[0-9]+))? *\z"
 
 
 def evaluated_once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -25,8 +25,16 @@ def parse_number(text: Column) -> Column:
 
 def parse_whole_number(text: Column) -> Column:
     """The bigint written in `text`, also as "7.0" or "7e3"; exact beyond a double's 53 bits."""
-    exact = F.when(text.rlike(_NUMBER_TEXT), text.try_cast("decimal(38,19)"))
-    return F.when(exact % 1 == 0, exact.try_cast("bigint"))
+    whole, fraction, exponent = (F.regexp_extract(text, _NUMBER_TEXT, group) for group in (1, 2, 3))
+    # A cast would round, so the digits decide: none but zeros may follow the shifted point.
+    significant = F.length(F.rtrim(F.concat(whole, fraction), F.lit("0")))
+    before_point = F.length(whole) + F.zeroifnull(exponent.try_cast("double"))
+    return (
+        F.when(text.rlike(r"^[0-9]+\z"), text.try_cast("bigint"))
+        .when(whole == "", None)
+        .when(significant == 0, 0)
+        .when(significant <= before_point, text.try_cast("decimal(38,0)").try_cast("bigint"))
+    )
 
 
 def parse_as(text: Column, kind: T.DataType) -> Column:

@@ -30,6 +30,12 @@ def test_whole_numbers_are_exact_beyond_doubles(spark):
     check(spark, values.parse_whole_number, whole | dict.fromkeys(["7.5", "1e30", "9" * 19, "x"]))
 
 
+def test_wholeness_is_decided_before_any_rounding(spark):
+    whole = {"700e-2": 7, "-0.07e2": -7, "7." + "0" * 50: 7, "0e-400": 0, "-0.0e99999999999": 0}
+    fractions = ["1e-30", "7.00000000000000000001", "701e-2", "1e-99999999999", "1e99999999999"]
+    check(spark, values.parse_whole_number, whole | dict.fromkeys([*fractions, None]))
+
+
 def test_nullify_matching_is_case_sensitive(spark):
     cases = {"": None, "C12": None, "1M": None, "c12": "c12", "12": "12", " ": " ", None: None}
     check(spark, lambda value: values.nullify_matching(value, "[CM]"), cases)
@@ -152,7 +158,8 @@ def test_only_arrays_of_objects_are_payloads(spark):
     # Payloads corrupted on purpose for this test.
     broken = ["", "]", "null", '{"a": 1}', '[{"a": 1}', "[{}] x", "[{}]]", "[{}],[{}]", "[{},]"]
     foreign = ["[1]", "[null]", "[{}, []]", "[{'a': 1}]", '[{"a": NaN}]', None]
-    cases = readable | dict.fromkeys(broken + foreign)
+    imitating = ['[{"a":1}],[]] junk', "[],[]]", '[],[{"a":"0"}]]']
+    cases = readable | dict.fromkeys(broken + foreign + imitating)
     check(spark, lambda payload: F.array_size(payloads.elements(payload, ["a"])), cases)
 
 
