@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_NUMBERS_AT_ONCE = 1 << 16
+
 
 def long_form(rows: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and column: `keep`, the column's name as `feature`, and `value`.
@@ -25,6 +27,17 @@ def conditional_sums(amount: Column, conditions: Mapping[str, Column]) -> list[C
     ]
 
 
+def one_row_per_number(rows: DataFrame, name: str, first: Column, count: Column) -> DataFrame:
+    """Repeat each row `count` times, numbered from `first` as `name`. A null count gives none.
+
+    A long run is expanded in chunks, so that no array grows with it.
+    """
+    last = first + count - 1
+    chunks = rows.withColumn(name, F.explode(F.sequence(first, last, F.lit(_NUMBERS_AT_ONCE))))
+    chunk_end = F.least(F.col(name) + _NUMBERS_AT_ONCE - 1, last)
+    return chunks.withColumn(name, F.explode(F.sequence(name, chunk_end)))
+
+
 def spread(rows: DataFrame) -> DataFrame:
     """Give every core a part of a scan that is small but costly per row.
 

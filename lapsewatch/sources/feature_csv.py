@@ -9,7 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.values import parse_as
-from lapsewatch.operators.reshape import spread
+from lapsewatch.operators.ordered import OrderedGroups, sum_before
+from lapsewatch.operators.reshape import one_row_per_number, spread
 from lapsewatch.schemas import FEATURE_FILE, require_columns
 from lapsewatch.storage.scratch import materialize
 
@@ -87,14 +88,34 @@ def feature_rows(files: DataFrame) -> DataFrame:
     return typed_rows(split_records(files))
 
 
-def read_feature_csv(spark: SparkSession, path: str) -> DataFrame:
-    """One CSV table of any size, whose parts share a header, with its rows numbered as `fila`."""
-    raw = spark.read.csv(
-        path, header=True, escape='"', multiLine=True, enforceSchema=False, mode="FAILFAST"
+def scan_csv(spark: SparkSession, path: str) -> DataFrame:
+    """One CSV table, whose parts share a header, with all its columns as text.
+
+    Spark can share a file out over tasks only if no quoted field holds a line break, so a parallel
+    pass looks for one first. If there is one, each part is read by a single task.
+    """
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    has_breaks = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
+    return spark.read.csv(
+        path, header=True, escape='"', multiLine=has_breaks, enforceSchema=False, mode="FAILFAST"
     )
-    require_columns(raw, [column.header for column in FEATURE_FILE], path)
-    columns = [parse_as(raw[header], kind).alias(name) for header, name, kind in FEATURE_FILE]
-    return materialize(raw.select(F.monotonically_increasing_id().alias("fila"), *columns))
+
+
+def read_feature_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The typed rows of `scan_csv`, numbered from 0 as `fila`.
+
+    The numbers follow from the records' content. So they, and the split into training and test
+    rows, are the same however the records are ordered and divided into files and tasks.
+    """
+    raw, headers = scan_csv(spark, path), [column.header for column in FEATURE_FILE]
+    require_columns(raw, headers, path)
+    distinct = raw.groupBy(*headers).count().withColumn("hash", F.xxhash64(*headers))
+    ordered = OrderedGroups.of(distinct.withColumn("all", F.lit(0)), ["all"], ["hash", *headers])
+    counted = ordered.with_running(before=sum_before("count")).rows()
+    numbered = one_row_per_number(counted, "fila", F.col("before"), F.col("count"))
+    columns = [parse_as(F.col(header), kind).alias(name) for header, name, kind in FEATURE_FILE]
+    return materialize(numbered.select("fila", *columns))
 
 
 def _named(rows: DataFrame, name: str, value: Column) -> DataFrame:

@@ -1,12 +1,13 @@
 """Unpacking the first sheet of one ODS or XLSX file into cells, inside a Spark task.
 
-Spark has no reader for either format. The XML is streamed, and runs of repeated rows are
-reported rather than expanded: sheets usually end in a million empty ones.
+Spark has no reader for either format. The XML is streamed, and runs of repeated rows and cells
+are reported rather than expanded: sheets usually end in a million empty ones.
 """
 
 import io
 import posixpath
-from collections.abc import Iterator
+from bisect import bisect_right
+from collections.abc import Iterable, Iterator, Mapping
 from decimal import Decimal
 from typing import NamedTuple
 from xml.etree.ElementTree import Element, fromstring, iterparse
@@ -14,8 +15,8 @@ from zipfile import ZipFile
 
 TEXT, NUMBER, DATE = "text", "number", "date"
 
-# No spreadsheet program writes larger sheets, so a run that ends beyond these is damage.
-_MAX_ROWS, _MAX_COLUMNS = 2**24, 2**14
+# Spreadsheet programs number rows with 32-bit integers, so a count beyond those is damage.
+_ROW_COUNTS = range(1, 2**31)
 
 # XML namespaces of OpenDocument.
 _OFFICE = "{urn:oasis:names:tc:opendocument:xmlns:office:1.0}"
@@ -30,12 +31,32 @@ class Cell(NamedTuple):
     text: str
 
 
+class Cells(Mapping[int, Cell]):
+    """A row's non-empty cells by column from 0, held as `runs` of first column, end and cell."""
+
+    def __init__(self, runs: Iterable[tuple[int, int, Cell]]) -> None:
+        self.runs = sorted(run for run in runs if run[0] < run[1] and run[2].text)
+        self._firsts = [first for first, _, _ in self.runs]
+
+    def __getitem__(self, column: int) -> Cell:
+        index = bisect_right(self._firsts, column) - 1
+        if index < 0 or column >= self.runs[index][1]:
+            raise KeyError(column)
+        return self.runs[index][2]
+
+    def __iter__(self) -> Iterator[int]:
+        return (column for first, end, _ in self.runs for column in range(first, end))
+
+    def __len__(self) -> int:
+        return sum(end - first for first, end, _ in self.runs)
+
+
 class SheetRow(NamedTuple):
-    """`repeats` equal rows from row `number` on, with their non-empty cells by column from 0."""
+    """`repeats` equal rows from row `number` on, with their cells."""
 
     number: int
     repeats: int
-    cells: dict[int, Cell]
+    cells: Cells
 
 
 def ods_rows(data: bytes) -> Iterator[SheetRow]:
@@ -45,9 +66,9 @@ def ods_rows(data: bytes) -> Iterator[SheetRow]:
         for _, element in iterparse(content):
             if element.tag == _TABLE + "table-row":
                 repeats = int(element.get(_TABLE + "number-rows-repeated", 1))
-                if in_first_sheet and (cells := _ods_cells(element)):
-                    if not number < number + repeats <= _MAX_ROWS + 1:
-                        raise ValueError("a run of rows is longer than any sheet")
+                if in_first_sheet and (cells := Cells(_ods_runs(element))):
+                    if repeats not in _ROW_COUNTS:
+                        raise ValueError(f"a row can't be repeated {repeats} times")
                     yield SheetRow(number, repeats, cells)
                 number += repeats
                 element.clear()
@@ -57,17 +78,12 @@ def ods_rows(data: bytes) -> Iterator[SheetRow]:
         raise ValueError("the file has no sheet")
 
 
-def _ods_cells(row: Element) -> dict[int, Cell]:
-    cells, column = {}, 0
+def _ods_runs(row: Element) -> Iterator[tuple[int, int, Cell]]:
+    column = 0
     for element in row:
         end = column + int(element.get(_TABLE + "number-columns-repeated", 1))
-        cell = _ods_cell(element)
-        if cell.text:
-            if end > _MAX_COLUMNS:
-                raise ValueError("a row is wider than any sheet")
-            cells.update(dict.fromkeys(range(column, end), cell))
+        yield column, end, _ods_cell(element)
         column = end
-    return cells
 
 
 def _ods_cell(element: Element) -> Cell:
@@ -110,9 +126,7 @@ def xlsx_rows(data: bytes) -> Iterator[SheetRow]:
         number = 0
         for row in _streamed(archive, parts[link], namespace + "row"):
             number = int(row.get("r", number + 1))
-            if not 0 < number <= _MAX_ROWS:
-                raise ValueError("a row lies outside any sheet")
-            if cells := _xlsx_cells(row, shared, namespace):
+            if cells := Cells(_xlsx_runs(row, shared, namespace)):
                 yield SheetRow(number, 1, cells)
 
 
@@ -133,15 +147,12 @@ def _streamed(archive: ZipFile, part: str, tag: str) -> Iterator[Element]:
                 element.clear()
 
 
-def _xlsx_cells(row: Element, shared: list[str], namespace: str) -> dict[int, Cell]:
-    cells, column = {}, -1
+def _xlsx_runs(row: Element, shared: list[str], namespace: str) -> Iterator[tuple[int, int, Cell]]:
+    column = -1
     for element in row.findall(namespace + "c"):
         address = element.get("r")
         column = _column_index(address) if address else column + 1
-        cell = _xlsx_cell(element, shared, namespace)
-        if cell.text:
-            cells[column] = cell
-    return cells
+        yield column, column + 1, _xlsx_cell(element, shared, namespace)
 
 
 def _column_index(address: str) -> int:

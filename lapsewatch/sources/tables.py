@@ -8,9 +8,6 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewatch.operators.reshape import spread
 from lapsewatch.schemas import TABLES, require_columns
 
-# Stop words become part of the query plan, which suits a word list but not a dictionary.
-MAX_STOP_WORDS = 10_000
-
 
 @dataclass(frozen=True)
 class Tables:
@@ -53,7 +50,4 @@ def read_stop_words(spark: SparkSession, path: str | None = None) -> frozenset[s
 
 
 def _word_set(words: DataFrame) -> frozenset[str]:
-    rows = words.dropna().take(MAX_STOP_WORDS + 1)
-    if len(rows) > MAX_STOP_WORDS:
-        raise ValueError(f"there are more than {MAX_STOP_WORDS} stop words")
-    return frozenset(word for (word,) in rows)
+    return frozenset(word for (word,) in words.dropna().collect())

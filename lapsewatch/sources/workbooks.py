@@ -22,7 +22,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from lapsewatch import schemas
 from lapsewatch.functions.values import parse_as
-from lapsewatch.operators.reshape import spread
+from lapsewatch.operators.reshape import one_row_per_number, spread
 from lapsewatch.sources import sheets
 from lapsewatch.sources.sheets import DATE, NUMBER, TEXT, Cell, SheetRow
 
@@ -91,8 +91,8 @@ def typed_rows(records: DataFrame, layout: Layout) -> DataFrame:
     ]
     if layout.overflow:
         columns.append(F.get("cells", len(layout.columns)).alias(layout.overflow))
-    numbers = F.expr("explode(sequence(first_row, first_row + repeats - 1))").alias("sheet_row")
-    return records.select("file_name", numbers, *columns)
+    numbered = one_row_per_number(records, "sheet_row", F.col("first_row"), F.col("repeats"))
+    return numbered.select("file_name", "sheet_row", *columns)
 
 
 def file_log(records: DataFrame, layout: Layout) -> DataFrame:
@@ -152,7 +152,7 @@ def _row_records(
     header = next(rows, None)
     positions = {}
     if header is not None and header.number == 1:
-        for position, cell in sorted(header.cells.items()):
+        for position, _, cell in header.cells.runs:
             positions.setdefault(cell.text, position)
     if missing := [name for name in kinds if name not in positions]:
         _read_through(rows)

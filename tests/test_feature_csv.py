@@ -13,10 +13,10 @@ from lapsewatch import schemas
 from lapsewatch.jobs.ingest import land_feature_files
 from lapsewatch.queries.ingest import ingest_feature_csv
 from lapsewatch.schemas import FEATURE_FILE, MissingColumnsError
-from lapsewatch.sources.feature_csv import feature_rows, read_feature_csv
+from lapsewatch.sources.feature_csv import feature_rows, read_feature_csv, scan_csv
 from lapsewatch.sources.files import as_text, read_files
 from tests import made_up
-from tests.support import assert_same_table, tuples
+from tests.support import assert_same_table, configured, tuples
 
 HEADERS = [column.header for column in FEATURE_FILE]
 
@@ -119,3 +119,19 @@ def test_one_csv_table_is_read_by_header_with_distinct_row_numbers(spark, tmp_pa
     (tmp_path / "narrow.csv").write_text(as_csv([HEADERS[:-1]]))
     with pytest.raises(MissingColumnsError, match="promedioEdadInscritos"):
         read_feature_csv(spark, str(tmp_path / "narrow.csv"))
+
+
+def test_one_csv_file_is_read_by_several_tasks_and_numbered_alike(spark, tmp_path):
+    records = [[number // 2, 'say "no", twice', *[0] * 27] for number in range(2_000)]
+    path, parts = tmp_path / "whole.csv", tmp_path / "parts.csv"
+    path.write_text(as_csv([HEADERS, *records]))
+    parts.mkdir()
+    for part in range(3):
+        (parts / f"{part}.csv").write_text(as_csv([HEADERS, *records[::-1][part::3]]))
+
+    whole = read_feature_csv(spark, str(path))
+    assert tuples(whole, "fila") == [(number,) for number in range(2_000)]
+    with configured(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        assert scan_csv(spark, str(path)).select(F.spark_partition_id()).distinct().count() > 4
+        assert_same_table(read_feature_csv(spark, str(path)), whole)
+    assert_same_table(read_feature_csv(spark, str(parts)), whole)

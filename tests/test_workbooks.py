@@ -1,10 +1,13 @@
 """Landing ODS and XLSX files. All workbooks here, the damaged ones included, are made up."""
 
+import html
 import io
+import re
 import zipfile
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from lapsewatch.jobs.ingest import land_workbooks
 from lapsewatch.queries import ingest
@@ -160,6 +163,38 @@ def test_a_table_survives_a_trip_through_a_folder_twice(spark, tiny, tmp_path, n
     assert tuples(landed.read("files"), "file_name")[1] == (f"año 1.{layout.extension}",)
 
 
+def test_long_runs_of_cells_and_rows_land_whole(spark, tmp_path):
+    wide = ods_cell("x").replace("-cell ", '-cell table:number-columns-repeated="1000000000" ', 1)
+    sheet = (
+        ods_row(PROGRAM_HEADERS)
+        + ods_row([], repeats=2**24)
+        + f"<table:table-row>{ods_cell(1)}{wide}</table:table-row>"
+        + ods_row([2], repeats=70_000)
+    )
+    rows = land(spark, tmp_path, PROGRAM_LAYOUT, {"a.ods": ods(sheet)}).read("rows")
+    found = rows.groupBy("codigo_programa", "unnamed_21").agg(F.max("sheet_row"), F.count("*"))
+    assert tuples(found) == [(1, "x", 2**24 + 2, 1), (2, None, 2**24 + 70_002, 70_000)]
+
+
+@pytest.mark.parametrize(
+    ("table", "query", "column"),
+    [
+        ("export_workbooks", ingest.ingest_program_workbooks, "tomador"),
+        ("roster_workbooks", ingest.ingest_roster_workbooks, "nombre_tomador"),
+    ],
+)
+def test_sample_workbooks_land_the_holders_that_their_files_spell_out(small, table, query, column):
+    files = dict(small.read(table).collect())
+    by_file = query(small.spark, small.folder).groupBy("file_name")
+    landed = by_file.agg(F.collect_set(column)).collect()
+    assert sum(len(holders) for _, holders in landed) > 100
+    for file, holders in landed:
+        archive = zipfile.ZipFile(io.BytesIO(files[file]))
+        markup = "".join(archive.read(part).decode() for part in archive.namelist())
+        letters = html.unescape(re.sub("<[^>]*>| ", "", markup))
+        assert all(len(name.split()) >= 2 and name.replace(" ", "") in letters for name in holders)
+
+
 @pytest.mark.parametrize("query", [ingest.ingest_program_workbooks, ingest.ingest_roster_workbooks])
 def test_sample_workbooks_land_each_row_once(small, query):
     positions = tuples(query(small.spark, small.folder), "file_name", "sheet_row")
