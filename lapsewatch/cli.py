@@ -28,6 +28,7 @@ from lapsewatch.streaming import tables as table_streams
 from lapsewatch.streaming.sinks import StreamJob
 
 _LAYOUTS = {"programs": PROGRAM_LAYOUT, "roster": ROSTER_LAYOUT}
+_BAD_INPUT = MissingColumnsError, ClassBalanceError, updates.ChangedExportError, FileNotFoundError
 
 
 def run_workbooks(spark: SparkSession, args: Namespace) -> None:
@@ -40,6 +41,7 @@ def run_workbooks(spark: SparkSession, args: Namespace) -> None:
         args.run_date,
         _settings(FeatureSettings, args),
         _settings(ModelSettings, args),
+        business_headers=args.business_headers,
     )
     _print_summary(finished.outputs)
 
@@ -52,14 +54,18 @@ def run(spark: SparkSession, args: Namespace) -> None:
         args.run_date,
         _settings(FeatureSettings, args),
         _settings(ModelSettings, args),
+        business_headers=args.business_headers,
     )
     _print_summary(finished.outputs)
 
 
 def retrain(spark: SparkSession, args: Namespace) -> None:
     """From prepared features to the programs likely to cancel."""
-    prepared, settings = _prepared(spark, args.features), _settings(ModelSettings, args)
-    _print_summary(churn.run_from_features(prepared, args.output, args.run_date, settings).outputs)
+    prepared, settings = _prepared(spark, args.prepared), _settings(ModelSettings, args)
+    finished = churn.run_from_features(
+        prepared, args.output, args.run_date, settings, args.business_headers
+    )
+    _print_summary(finished.outputs)
 
 
 def backtest(spark: SparkSession, args: Namespace) -> None:
@@ -70,7 +76,7 @@ def backtest(spark: SparkSession, args: Namespace) -> None:
 
 def fit(spark: SparkSession, args: Namespace) -> None:
     """Train on prepared features and save the model."""
-    prepared = _prepared(spark, args.features)
+    prepared = _prepared(spark, args.prepared)
     model, _ = train(prepared, row_key_of(prepared), _settings(ModelSettings, args))
     model.save(Output(spark, args.output))
 
@@ -159,11 +165,14 @@ def _settings(kind: type, args: Namespace):
     return kind(**{field.name: getattr(args, field.name) for field in fields(kind)})
 
 
+def _names(listed: str) -> tuple[str, ...]:
+    return tuple(name.strip() for name in listed.split(","))
+
+
 def _print_summary(outputs: RunOutputs) -> None:
     for name, value in outputs.read_summary().items():
         print(f"{name}: {value}")
-    for kind in ("flagged", "report"):
-        print(f"{kind}: {outputs.output(kind).current()}")
+    print(f"published: {outputs.path}")
 
 
 def _follow(job: StreamJob, interval: str | None) -> None:
@@ -185,12 +194,14 @@ def _parser() -> argparse.ArgumentParser:
         "--tables": path("folder with the input tables, each as <name>.parquet"),
         "--exports": path("folder of ODS program exports"),
         "--rosters": path("folder of XLSX member rosters"),
-        "--features": path("prepared features: CSV if the path ends in .csv, else Parquet"),
+        "--features": path("prepared features: CSV if the path ends in .csv, else Parquet")
+        | {"dest": "prepared"},
         "--files": path("folder of delivered files"),
         "--model": path("folder in which `fit` saved a model"),
         "--output": path("folder for the results"),
         "--stop-words": {"metavar": "PATH", "help": "text, one word per line (default: Spark's)"},
         "--run-date": {"type": date.fromisoformat, "default": date.today(), "help": "yyyy-mm-dd"},
+        "--business-headers": {"action": "store_true", "help": "head the CSV in camel case"},
         "--compact": {"action": "store_true", "help": "rewrite the tables so that they read fast"},
         "--every": {"help": 'keep running at an interval such as "5 minutes"'},
     }
@@ -205,15 +216,20 @@ def _parser() -> argparse.ArgumentParser:
             command.add_argument(name, **arguments[name])
         for kind in settings:
             for field in fields(kind):
-                option = "--" + field.name.replace("_", "-")
+                is_list = field.name == "features"
                 command.add_argument(
-                    option, type=field.type, default=field.default, help="default: %(default)s"
+                    "--model-columns" if is_list else "--" + field.name.replace("_", "-"),
+                    dest=field.name,
+                    type=_names if is_list else field.type,
+                    default=field.default,
+                    help="separated by commas" if is_list else "default: %(default)s",
                 )
 
     both = FeatureSettings, ModelSettings
-    add(run_workbooks, "--exports", "--rosters", "--stop-words", "--run-date", settings=both)
-    add(run, "--tables", "--run-date", settings=both)
-    add(retrain, "--features", "--run-date", settings=[ModelSettings])
+    dated = "--run-date", "--business-headers"
+    add(run_workbooks, "--exports", "--rosters", "--stop-words", *dated, settings=both)
+    add(run, "--tables", *dated, settings=both)
+    add(retrain, "--features", *dated, settings=[ModelSettings])
     add(backtest, "--tables", "--run-date")
     add(fit, "--features", settings=[ModelSettings])
     add(score, "--files", "--model")
@@ -234,5 +250,5 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.getLogger("lapsewatch").setLevel(logging.INFO)
     try:
         args.action(session_builder().getOrCreate(), args)
-    except (MissingColumnsError, ClassBalanceError, FileNotFoundError) as error:
+    except _BAD_INPUT as error:
         raise SystemExit(f"lapsewatch: {error}") from error

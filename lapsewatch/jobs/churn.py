@@ -11,11 +11,13 @@ from pyspark.sql import functions as F
 from lapsewatch.jobs.features import write_feature_table
 from lapsewatch.jobs.ingest import land_workbooks
 from lapsewatch.model import metrics
+from lapsewatch.model.reasons import FOREST_SETTINGS, predict_reasons
 from lapsewatch.model.splitting import TEST
 from lapsewatch.model.training import ChurnModel, train
+from lapsewatch.operators.joins import LookupTable
 from lapsewatch.operators.reshape import spread
 from lapsewatch.plans import watchlist
-from lapsewatch.plans.features import row_key_of
+from lapsewatch.plans.features import ROW_KEY, row_key_of
 from lapsewatch.plans.programs import CODE, EXPORT_POSITION, WORKBOOK_POSITION
 from lapsewatch.schemas import require_columns
 from lapsewatch.session import concurrently
@@ -36,6 +38,8 @@ class ChurnRun:
     Attributes:
         model: The fitted model.
         scores: Its recall, F1, AUC and predicted class shares on the test rows.
+        labelled: Every active or cancelled feature row with its `label`, `split`, `probability`
+            and `prediction`.
         active: Every active feature row with its `probability`, with `results`, which is 1 if it
             is flagged, and with `tasa`, the test recall in percent.
         outputs: The published files.
@@ -43,6 +47,7 @@ class ChurnRun:
 
     model: ChurnModel
     scores: dict[str, float]
+    labelled: DataFrame
     active: DataFrame
     outputs: RunOutputs
 
@@ -54,32 +59,43 @@ def flagged_rows(predicted: DataFrame) -> DataFrame:
 
 
 def run_from_features(
-    features: DataFrame, folder: str, run_date: date, settings: ModelSettings = ModelSettings()
+    features: DataFrame,
+    folder: str,
+    run_date: date,
+    settings: ModelSettings = ModelSettings(),
+    business_headers: bool = False,
 ) -> ChurnRun:
     """Retrain on a feature table, score its active rows and publish the outputs of `run_date`.
 
-    For features in a CSV file, pass `sources.feature_csv.read_feature_csv(spark, path)`.
+    For features in a CSV file, pass `sources.feature_csv.read_feature_csv(spark, path)`. With
+    `business_headers`, the flagged CSV is headed in camel case, like such a file.
     """
-    require_columns(features, [CODE], "the feature table")
-    model, holdout = train(features, row_key_of(features), settings)
-    is_active, is_test = F.col("label") == 0, F.col("split") == TEST
-    scored = materialize(model.score(spread(holdout.rows.where(is_active | is_test))))
-    scores = metrics.rounded_scores(scored.where(is_test)).first().asDict()
+    row_key = row_key_of(features)
+    needed = list(dict.fromkeys([*row_key, CODE, "estado", *settings.features]))
+    require_columns(features, needed, "the feature table")
+    # However wide the table is, only these columns are trained on and scored.
+    model, holdout = train(features.select(needed), row_key, settings)
+    key = F.struct(*row_key).alias("key")
+    scored = model.score(spread(holdout.rows))
+    scored = materialize(scored.select(key, CODE, "label", "split", "probability", "prediction"))
+    scores = metrics.rounded_scores(scored.where(F.col("split") == TEST)).first().asDict()
     log.info("test scores of the run for %s: %s", run_date, scores)
 
-    active = scored.where(is_active)
-    flagged = flagged_rows(scored).select(*features.columns, "results")
+    verdicts = LookupTable(scored.drop(CODE), ["key"], stored=True)
+    labelled = verdicts.join_to(features.select("*", key), "inner").drop("key")
     outputs = RunOutputs(features.sparkSession, folder, run_date)
-    outputs.write_flagged(flagged)
-    outputs.write_watchlist(watchlist.risk_by_program(active))
-    outputs.write_report(flagged, scores)
-    verdicts = active.select(
-        *features.columns,
-        "probability",
-        F.col("prediction").alias("results"),
-        F.lit(scores["tasa"]).alias("tasa"),
+    with outputs.publishing() as draft:
+        flagged = flagged_rows(labelled).drop("label", "split", "probability")
+        draft.write_flagged(flagged, business_headers)
+        draft.write_report(flagged_rows(scored), scores)
+        draft.write_watchlist(watchlist.risk_by_program(scored.where("label = 0")))
+    active = (
+        labelled.where("label = 0")
+        .drop("label", "split")
+        .withColumnRenamed("prediction", "results")
+        .withColumn("tasa", F.lit(scores["tasa"]))
     )
-    return ChurnRun(model, scores, verdicts, outputs)
+    return ChurnRun(model, scores, labelled, active, outputs)
 
 
 def run_from_tables(
@@ -91,12 +107,13 @@ def run_from_tables(
     feature_settings: FeatureSettings = FeatureSettings(),
     model_settings: ModelSettings = ModelSettings(),
     position: Sequence[str] = EXPORT_POSITION,
+    business_headers: bool = False,
 ) -> ChurnRun:
     """Build and store the feature table of a landed export and roster, then run on it."""
     features = write_feature_table(
         export, roster, stop_words, f"{folder}/features-{run_date}", feature_settings, position
     )
-    return run_from_features(features, folder, run_date, model_settings)
+    return run_from_features(features, folder, run_date, model_settings, business_headers)
 
 
 def run_from_workbooks(
@@ -107,6 +124,7 @@ def run_from_workbooks(
     run_date: date,
     feature_settings: FeatureSettings = FeatureSettings(),
     model_settings: ModelSettings = ModelSettings(),
+    business_headers: bool = False,
 ) -> ChurnRun:
     """The whole job, from ODS exports and XLSX rosters as `sources.files.read_files` lists them.
 
@@ -129,6 +147,7 @@ def run_from_workbooks(
         feature_settings,
         model_settings,
         WORKBOOK_POSITION,
+        business_headers,
     )
 
 
@@ -141,6 +160,21 @@ def score_files(files: DataFrame, model_folder: str, folder: str) -> DataFrame:
     return Output(spark, folder).write({"scores": scores}).read("scores")
 
 
+def forecast_reasons(
+    features: DataFrame,
+    folder: str,
+    settings: ModelSettings = FOREST_SETTINGS,
+    position: Sequence[str] = EXPORT_POSITION,
+) -> Output:
+    """Write each feature row's `chances` per cancellation reason, and their test `accuracy`."""
+    forecast = predict_reasons(features, ROW_KEY, settings)
+    chances = forecast.chances.select(*position, *ROW_KEY, "split", "motivo", "probability")
+    output = Output(features.sparkSession, folder)
+    output.write({"chances": chances, "accuracy": forecast.accuracy})
+    log.info("test scores of the reasons: %s", output.read("accuracy").first().asDict())
+    return output
+
+
 def backtest(run: RunOutputs, later: DataFrame) -> Output:
     """Hold a published run against later exports: write `outcomes` and the flags' `quality`."""
     outcomes = materialize(watchlist.with_outcomes(run.read_watchlist(), later))

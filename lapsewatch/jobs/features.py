@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.operators.categories import widened
 from lapsewatch.operators.joins import LookupTable
 from lapsewatch.plans import attempts, features, quality
 from lapsewatch.plans.programs import EXPORT_POSITION
@@ -21,20 +22,28 @@ def write_feature_table(
     settings: FeatureSettings = FeatureSettings(),
     position: Sequence[str] = EXPORT_POSITION,
 ) -> DataFrame:
-    """Build the table `features` in `folder`, replacing an earlier one, and return it as stored."""
+    """Build the table `features` in `folder`, replacing an earlier one, and return it as stored.
+
+    The table `columns` beside it tells what each further count column counts.
+    """
     table = features.build(export, roster, stop_words, settings, position)
-    return Output(export.sparkSession, folder).write({"features": table}).read("features")
+    return Output(export.sparkSession, folder).write(table._asdict()).read("features")
 
 
 def write_attempt_features(
     export: DataFrame, folder: str, settings: FeatureSettings = FeatureSettings()
 ) -> Output:
-    """Write the invoiced programs' attempts by frequent outcome, both `long` and `wide`."""
+    """Write the invoiced programs' attempts by frequent outcome, both `long` and `wide`.
+
+    The table `columns` gives the exact comment behind each further column of `wide`.
+    """
     counts = features.invoiced_comment_counts(export)
     frequent = attempts.frequent_comments(counts, settings.comment_share)
+    matrix, columns = attempts.count_matrix(counts, frequent), attempts.further_columns(frequent)
     tables = {
         "long": attempts.frequent_counts(counts, frequent),
-        "wide": attempts.count_matrix(counts, frequent),
+        "wide": widened(matrix, attempts.FURTHER_COMMENTS, columns),
+        "columns": columns,
     }
     return Output(export.sparkSession, folder).write(tables)
 

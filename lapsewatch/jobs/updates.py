@@ -2,19 +2,21 @@
 
 Each export is one atomic upsert, labelled with its date and a fingerprint of its rows. A stop
 leaves the table complete as of the last upsert, a restart skips what is already in, and an
-export that has since received late rows is applied again.
+export that has since received late rows is applied again. A store remembers the inputs that it
+was built from, and never serves stale ones.
 """
 
+import hashlib
 from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.operators.joins import LookupTable
+from lapsewatch.operators.sampling import random_draw
 from lapsewatch.plans import features, updates
-from lapsewatch.plans.households import HOLDER
+from lapsewatch.plans.features import FeatureTable
 from lapsewatch.plans.programs import CODE
 from lapsewatch.plans.updates import CUTOFF
 from lapsewatch.session import concurrently
@@ -26,6 +28,10 @@ from lapsewatch.storage.upserts import UpsertTable
 _FIRST = "first"
 
 
+class ChangedExportError(ValueError):
+    """A stored table was started from another first export than the one that is given now."""
+
+
 class Delivery(NamedTuple):
     """The rows of one export, and the label under which they are applied."""
 
@@ -35,24 +41,38 @@ class Delivery(NamedTuple):
 
 def first_delivery(export: DataFrame) -> Delivery:
     """The full export with which a stored table starts."""
-    return Delivery(_FIRST, updates.as_first_export(export))
+    return Delivery(f"{_FIRST}-{_fingerprint_of(export)}", updates.as_first_export(export))
 
 
 def later_deliveries(later: DataFrame) -> list[Delivery]:
     """One delivery per export date, oldest first."""
-    checksum = F.sum(F.xxhash64("fila").cast("decimal(38,0)"))
-    fingerprint = F.hex(F.xxhash64(F.count("*"), checksum))
     return [
         Delivery(f"{day.isoformat()}-{mark}", later.where(F.col(CUTOFF) == day))
-        for day, mark in sorted(later.groupBy(CUTOFF).agg(fingerprint).collect())
+        for day, mark in sorted(later.groupBy(CUTOFF).agg(_fingerprint(["fila"])).collect())
     ]
 
 
+def _fingerprint(columns: list[str]) -> Column:
+    """An aggregate that changes with the columns' content, but not with the order of the rows."""
+    checksum = F.sum(random_draw(columns, seed=0).cast("decimal(38,0)"))
+    return F.hex(F.xxhash64(F.count("*"), checksum))
+
+
+def _fingerprint_of(rows: DataFrame) -> str:
+    return rows.agg(_fingerprint(sorted(rows.columns))).first()[0]
+
+
 def _apply(
     table: UpsertTable, deliveries: list[Delivery], reduce: Callable[[DataFrame], DataFrame]
 ) -> UpsertTable:
     for label, rows in deliveries:
-        table.upsert(reduce(rows), label)
+        if table.has(label):
+            continue
+        if label.startswith(_FIRST) and table.has(f"{_FIRST}*"):
+            raise ChangedExportError(
+                "the stored table began with another first export; use a new folder for this one"
+            )
+        table.append(reduce(rows), label)
     return table
 
 
@@ -95,7 +115,7 @@ class FeatureStore:
     An update moves the snapshot, the means and the thresholds, and with them rows that it never
     touched, so the table is recombined as a whole. What is saved is the costly part: the store
     keeps each program's digest and each holder's profile, and never rereads old payloads or the
-    roster. A new roster, or other shares for it, therefore calls for a new store.
+    roster. These are stored under fingerprints of what they were made from.
     """
 
     spark: SparkSession
@@ -104,43 +124,59 @@ class FeatureStore:
     settings: FeatureSettings = FeatureSettings()
 
     def create(self, export: DataFrame, roster: DataFrame) -> DataFrame:
-        """Store the first export's feature table, unless that is done, and return that table."""
-        reduced, tables = self._output("reduced"), self._output("features")
-        if not reduced.has(_FIRST):
-            with reduced.commit(_FIRST) as folder:
-                self._store_reduced(export, roster, folder)
-        if not tables.has(_FIRST):
-            tables.write({"features": self._combined(reduced.read("digests"))}, _FIRST)
-        return tables.read("features", _FIRST)
+        """Store the first export's feature table, and return it.
+
+        Whatever is stored from the same inputs and settings is used again, and the rest is rebuilt.
+        After another first export, `refresh` needs all later exports anew.
+        """
+        digests, profiles, tables = map(self._output, ("first_digests", "profiles", "features"))
+        export_mark = _fingerprint_of(export)
+        roster_mark = f"{_fingerprint_of(roster)}-{self._settings_mark()}"
+
+        def store_digests() -> None:
+            if digests.last_label() != export_mark:
+                rows = features.program_digests(updates.as_first_export(export), also=[CUTOFF])
+                digests.write({"digests": rows}, export_mark)
+
+        def store_profiles() -> None:
+            if profiles.last_label() != roster_mark:
+                found = features.holder_profiles(roster, self.stop_words, self.settings)
+                profiles.write(found._asdict(), roster_mark)
+
+        concurrently(self.spark, [store_digests, store_profiles])
+        label = f"{self._inputs_mark()}-{_FIRST}"
+        if not (tables.last_label().startswith(self._inputs_mark()) and tables.has(label)):
+            tables.write(self._combined(digests.read("digests"))._asdict(), label)
+        return tables.read("features", label)
 
     def refresh(self, deliveries: list[Delivery]) -> DataFrame:
         """Apply later exports and return the new table, equal to one built from scratch."""
-        digests = UpsertTable(self.spark, f"{self.folder}/digests", [CODE], updates.merge_programs)
-        digests.upsert(updates.mergeable(self._output("reduced").read("digests")), _FIRST)
+        if not self._output("profiles").last_label().endswith(self._settings_mark()):
+            raise ValueError("the store wasn't created with these settings; call `create` first")
+        first = self._output("first_digests")
+        folder = f"{self.folder}/digests-{first.last_label()}"
+        digests = UpsertTable(self.spark, folder, [CODE], updates.merge_programs)
+        digests.upsert(updates.mergeable(first.read("digests")), _FIRST)
         current = materialize(_apply(digests, deliveries, updates.digest_rows).read())
-        self._output("features").write({"features": self._combined(current)})
+        self._output("features").write(self._combined(current)._asdict(), self._inputs_mark())
         return self.read()
 
     def read(self) -> DataFrame:
         """The current feature table."""
         return self._output("features").read("features")
 
-    def _store_reduced(self, export: DataFrame, roster: DataFrame, folder: str) -> None:
-        def store_digests() -> None:
-            digests = features.program_digests(updates.as_first_export(export), also=[CUTOFF])
-            digests.write.parquet(f"{folder}/digests")
-
-        def store_profiles() -> None:
-            profiles = features.holder_profiles(roster, self.stop_words, self.settings)
-            profiles.write.parquet(f"{folder}/profiles")
-
-        concurrently(self.spark, [store_digests, store_profiles])
-
-    def _combined(self, digests: DataFrame) -> DataFrame:
+    def _combined(self, digests: DataFrame) -> FeatureTable:
         position = CUTOFF, "fila"
         rows = features.program_features(digests, self.stop_words, self.settings, position)
-        profiles = LookupTable(self._output("reduced").read("profiles"), [HOLDER], stored=True)
+        profiles = FeatureTable(*map(self._output("profiles").read, FeatureTable._fields))
         return features.feature_table(rows, profiles, self.stop_words, self.settings, position)
 
+    def _inputs_mark(self) -> str:
+        return "-".join(self._output(name).last_label() for name in ("first_digests", "profiles"))
+
+    def _settings_mark(self) -> str:
+        described = repr((self.settings, sorted(self.stop_words)))
+        return hashlib.sha256(described.encode()).hexdigest()[:16]
+
     def _output(self, name: str) -> Output:
         return Output(self.spark, f"{self.folder}/{name}")

@@ -20,7 +20,12 @@ from lapsewatch.storage.scratch import materialize
 MAX_INLINE_VALUES = 2_000
 
 _VALUES = "feature string, value string"
-_MOMENTS = "position int, feature string, mean double, deviation double"
+_MOMENTS = "position int, feature string, mean double, deviation double, category boolean"
+
+
+def categories_of(rows: DataFrame, features: Sequence[str]) -> list[str]:
+    """The features that are text, and so need codes."""
+    return [name for name, kind in rows.select(*features).dtypes if kind == "string"]
 
 
 class OrdinalCodes:
@@ -32,6 +37,7 @@ class OrdinalCodes:
     """
 
     def __init__(self, values: DataFrame, columns: Sequence[str]) -> None:
+        self.columns = list(columns)
         listed, long = values.take(MAX_INLINE_VALUES + 1), []
         if len(listed) <= MAX_INLINE_VALUES:
             self.values = small_table(values.sparkSession, listed, _VALUES)
@@ -51,6 +57,8 @@ class OrdinalCodes:
     @classmethod
     def fit(cls, rows: DataFrame, columns: Sequence[str] = CATEGORIES) -> "OrdinalCodes":
         """Learn the values in `rows`; null is a value like any other."""
+        if not columns:
+            return cls(small_table(rows.sparkSession, [], _VALUES), columns)
         texts = rows.select(*[as_category(name).alias(name) for name in columns])
         return cls(long_form(texts, columns).distinct(), columns)
 
@@ -147,7 +155,7 @@ class FeatureEncoder:
         codes: OrdinalCodes | None = None,
     ) -> "FeatureEncoder":
         """Learn the scaling, and unless they are given the codes, from the training rows."""
-        codes = codes or OrdinalCodes.fit(training, [f for f in features if f in CATEGORIES])
+        codes = codes or OrdinalCodes.fit(training, categories_of(training, features))
         return cls(codes, Scaling.fit(codes.encode(training), features).rounded())
 
     @property
@@ -162,7 +170,7 @@ class FeatureEncoder:
 
     @property
     def _numbers(self) -> list[str]:
-        return [name for name in self.features if name not in CATEGORIES]
+        return [name for name in self.features if name not in self.codes.columns]
 
     def with_vector(self, rows: DataFrame) -> DataFrame:
         """Add the column `vector`, leaving the others as they are."""
@@ -176,7 +184,7 @@ class FeatureEncoder:
     def save(self, folder: str) -> None:
         """Write the category values, which fix their codes, and the scaling into `folder`."""
         moments = [
-            (position, name, *pair)
+            (position, name, *pair, name in self.codes.columns)
             for position, (name, pair) in enumerate(self.scaling.moments.items())
         ]
         self.codes.values.write.parquet(f"{folder}/categories")
@@ -189,4 +197,5 @@ class FeatureEncoder:
         stored = sorted(spark.read.schema(_MOMENTS).parquet(f"{folder}/scaling").collect())
         moments = {row.feature: (row.mean, row.deviation) for row in stored}
         values = spark.read.schema(_VALUES).parquet(f"{folder}/categories")
-        return cls(OrdinalCodes(values, [f for f in moments if f in CATEGORIES]), Scaling(moments))
+        categories = [row.feature for row in stored if row.category]
+        return cls(OrdinalCodes(values, categories), Scaling(moments))

@@ -1,6 +1,6 @@
 """Validating the model and weighing it against alternatives.
 
-These studies fit many models, so they use smaller ensembles than the production run and fit
+The studies that fit many models use smaller ensembles than the production run and fit
 them side by side. Every single fit is distributed.
 """
 
@@ -21,14 +21,22 @@ from lapsewatch.model.encoding import FeatureEncoder
 from lapsewatch.model.splitting import (
     TEST,
     TRAIN,
+    UNUSED,
+    ClassSizes,
     in_balanced_set,
     labelled,
     program_fold,
     row_fold,
 )
-from lapsewatch.model.training import ChurnModel, Holdout, boosted_trees, fit_trees, training_matrix
+from lapsewatch.model.training import (
+    ChurnModel,
+    Holdout,
+    boosted_trees,
+    fit_trees,
+    train,
+    training_matrix,
+)
 from lapsewatch.operators.reshape import small_table
-from lapsewatch.schemas import FEATURES
 from lapsewatch.session import concurrently
 from lapsewatch.settings import ModelSettings
 from lapsewatch.storage.scratch import scratch_folder
@@ -68,19 +76,30 @@ def score_without_leaks(
     share = exact_share(settings.test_share)
     held_out = program_fold(row_key, share.denominator, settings.split_seed) < share.numerator
     rows = labelled(features).withColumn("split", F.when(held_out, TEST).otherwise(TRAIN))
-    known_in_advance = [name for name in FEATURES if name != "duracion"]
-    return _fit_alone(rows.where(~held_out), row_key, settings, known_in_advance).score(rows)
+    in_advance = replace(settings, features=tuple(f for f in settings.features if f != "duracion"))
+    return _fit_alone(rows.where(~held_out), row_key, in_advance).score(rows)
 
 
-def _fit_alone(
-    rows: DataFrame,
-    row_key: Sequence[str],
-    settings: ModelSettings,
-    features: Sequence[str] = FEATURES,
-) -> ChurnModel:
+def threshold_curve(
+    features: DataFrame, row_key: Sequence[str], settings: ModelSettings = ModelSettings()
+) -> DataFrame:
+    """`metrics.threshold_curve` of the very model that a run with these settings fits.
+
+    The test rows are balanced, so the same share of the unused active rows joins them. The classes
+    are then as frequent as in the whole table, and a precision carries over to it.
+    """
+    model, holdout = train(features, row_key, settings)
+    share = exact_share(settings.test_share)
+    drawn = row_fold(row_key, share.denominator, settings.split_seed) < share.numerator
+    unseen = holdout.rows.where((F.col("split") == TEST) | (F.col("split") == UNUSED) & drawn)
+    return metrics.threshold_curve(model.score(unseen))
+
+
+def _fit_alone(rows: DataFrame, row_key: Sequence[str], settings: ModelSettings) -> ChurnModel:
     """Boosted trees whose balancing, codes and scaling come from `rows` and nothing else."""
     training = rows.where(in_balanced_set(rows, row_key, settings.balance_seed))
-    return fit_trees(training, row_key, FeatureEncoder.fit(training, features), settings)
+    ClassSizes.of(training).require_both()
+    return fit_trees(training, row_key, FeatureEncoder.fit(training, settings.features), settings)
 
 
 def tune(
@@ -104,7 +123,8 @@ def tune(
     by_fold = []
     for fold in range(folds):
         held_out = row_fold(row_key, folds, _FOLD_SEED) == fold
-        matrix = training_matrix(rows.where(~held_out), row_key, holdout.encoder)
+        training = rows.where(~held_out)
+        matrix = training_matrix(training, row_key, holdout.encoder, settings.partitions)
         by_fold.append(_evaluate(learners, matrix, holdout.encoder, rows.where(held_out)))
     recalls = [fmean(result.recall for result in results) for results in zip(*by_fold, strict=True)]
 
@@ -131,7 +151,7 @@ def compare(
             seed=settings.fit_seed,
         ),
     }
-    matrix = training_matrix(holdout.training, row_key, holdout.encoder)
+    matrix = training_matrix(holdout.training, row_key, holdout.encoder, settings.partitions)
     results = _evaluate(list(learners.values()), matrix, holdout.encoder, holdout.test)
     rows = []
     for name, result in zip(learners, results, strict=True):

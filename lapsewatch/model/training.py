@@ -1,6 +1,6 @@
 """Fitting, applying, saving and explaining the churn classifier."""
 
-import math
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -10,18 +10,18 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.model.encoding import FeatureEncoder, OrdinalCodes
+from lapsewatch.model.encoding import FeatureEncoder, OrdinalCodes, categories_of
 from lapsewatch.model.splitting import TEST, TRAIN, ClassSizes, labelled, with_split
 from lapsewatch.operators.reshape import small_table
-from lapsewatch.schemas import FEATURES, require_columns
+from lapsewatch.schemas import require_columns
 from lapsewatch.settings import ModelSettings
 from lapsewatch.storage.outputs import Output
 from lapsewatch.storage.scratch import checkpoint
 
-# A learner makes thousands of passes over its rows. Below the first size, starting a task costs
-# more than its work; above the second, a cached partition gets too large to keep in memory.
-_MIN_ROWS_PER_TASK = 10_000
-_MAX_ROWS_PER_TASK = 1_000_000
+log = logging.getLogger(__name__)
+
+# A learner makes thousands of passes over its rows, and a larger partition won't stay in memory.
+_COMFORTABLE_ROWS = 2_000_000
 
 
 def boosted_trees(settings: ModelSettings) -> GBTClassifier:
@@ -38,36 +38,35 @@ def boosted_trees(settings: ModelSettings) -> GBTClassifier:
     )
 
 
-def training_matrix(rows: DataFrame, row_key: Sequence[str], encoder: FeatureEncoder) -> DataFrame:
+def training_matrix(
+    rows: DataFrame, row_key: Sequence[str], encoder: FeatureEncoder, partitions: int
+) -> DataFrame:
     """`label` and `vector` of the training rows, evenly spread and checkpointed.
 
     Learners sample rows by position, so the rows are placed by their key: the same rows then give
     the same model in whatever order they came. The checkpoint means that losing an executor costs
     a learner one reread of the lost part.
     """
-    spark = rows.sparkSession
-    total = sum(ClassSizes.of(rows).require_both())
-    busy_cores = min(spark.sparkContext.defaultParallelism, math.ceil(total / _MIN_ROWS_PER_TASK))
-    tasks = max(busy_cores, math.ceil(total / _MAX_ROWS_PER_TASK))
-    placed = encoder.with_vector(rows).repartition(tasks, *row_key).sortWithinPartitions(*row_key)
-    return checkpoint(placed.select("label", "vector"))
+    placed = encoder.with_vector(rows).repartition(partitions, *row_key)
+    return checkpoint(placed.sortWithinPartitions(*row_key).select("label", "vector"))
 
 
 @dataclass(frozen=True)
 class ChurnModel:
-    """A classifier with the codes and scaling that it was trained on."""
+    """A classifier with the codes and scaling that it was trained on, and its threshold."""
 
     encoder: FeatureEncoder
     classifier: Model
+    threshold: float = 0.5
 
     def score(self, rows: DataFrame) -> DataFrame:
-        """Add the `probability` of cancelling, and `prediction`: 1 if it exceeds one half."""
+        """Add the `probability` of cancelling, and `prediction`: 1 if above the threshold."""
         require_columns(rows, self.encoder.features, "the table to score")
         unwanted = {self.classifier.predictionCol: "", self.classifier.rawPredictionCol: ""}
         return (
             self.classifier.transform(self.encoder.with_vector(rows), unwanted)
             .withColumn("probability", vector_to_array("probability")[1])
-            .withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
+            .withColumn("prediction", (F.col("probability") > self.threshold).cast("int"))
             .drop("vector")
         )
 
@@ -86,13 +85,16 @@ class ChurnModel:
         with output.commit() as folder:
             self.encoder.save(folder)
             self.classifier.save(f"{folder}/trees")
+            threshold = small_table(output.spark, [(self.threshold,)], "threshold double")
+            threshold.write.parquet(f"{folder}/threshold")
 
     @classmethod
     def load(cls, output: Output) -> "ChurnModel":
         """The model that was last saved in `output`."""
         folder = output.current()
         trees = GBTClassificationModel.load(f"{folder}/trees")
-        return cls(FeatureEncoder.load(output.spark, folder), trees)
+        (threshold,) = output.spark.read.parquet(f"{folder}/threshold").first()
+        return cls(FeatureEncoder.load(output.spark, folder), trees, threshold)
 
 
 @dataclass(frozen=True)
@@ -105,10 +107,13 @@ class Holdout:
     @classmethod
     def of(cls, features: DataFrame, row_key: Sequence[str], settings: ModelSettings) -> "Holdout":
         """Balance and split a feature table. Codes come from all rows, scaling from training."""
-        require_columns(features, [*row_key, "estado", *FEATURES], "the feature table")
+        require_columns(features, [*row_key, "estado", *settings.features], "the feature table")
         rows = with_split(labelled(features), row_key, settings)
         training = rows.where(F.col("split") == TRAIN)
-        return cls(rows, FeatureEncoder.fit(training, codes=OrdinalCodes.fit(features)))
+        if sum(ClassSizes.of(training).require_both()) > settings.partitions * _COMFORTABLE_ROWS:
+            log.warning("%d partitions are few for these rows; set more", settings.partitions)
+        codes = OrdinalCodes.fit(features, categories_of(features, settings.features))
+        return cls(rows, FeatureEncoder.fit(training, settings.features, codes))
 
     @property
     def training(self) -> DataFrame:
@@ -125,8 +130,8 @@ def fit_trees(
     training: DataFrame, row_key: Sequence[str], encoder: FeatureEncoder, settings: ModelSettings
 ) -> ChurnModel:
     """Fit boosted trees on all of the given labelled rows."""
-    matrix = training_matrix(training, row_key, encoder)
-    return ChurnModel(encoder, boosted_trees(settings).fit(matrix))
+    matrix = training_matrix(training, row_key, encoder, settings.partitions)
+    return ChurnModel(encoder, boosted_trees(settings).fit(matrix), settings.threshold)
 
 
 def train(

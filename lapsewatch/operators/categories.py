@@ -1,12 +1,8 @@
 """Telling frequent category values from rare ones."""
 
-import hashlib
-import re
-import unicodedata
-from collections import Counter
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.shares import share_of
@@ -18,8 +14,6 @@ POOLED_CATEGORY = "Otros"
 # The cleaned label that stands for anything unspecific, and so never becomes a count column.
 CATCH_ALL = "otros"
 
-MAX_PIVOT_COLUMNS = 1_000
-
 
 def with_threshold(support: DataFrame, threshold: Column) -> DataFrame:
     """Add the threshold as `umbral`, and `frecuente`: whether a row's `soporte` reaches it."""
@@ -49,24 +43,23 @@ def pool_rare_values(rows: DataFrame, columns: Sequence[str], share: float) -> D
     )
 
 
-def pivot_values(frequent: DataFrame) -> list[Row]:
-    """Collect the values that are to become columns, failing if no table could be that wide."""
-    values = frequent.take(MAX_PIVOT_COLUMNS + 1)
-    if len(values) > MAX_PIVOT_COLUMNS:
-        raise ValueError(f"over {MAX_PIVOT_COLUMNS} categories are frequent; raise their share")
-    return values
+def column_name(prefix: Column, value: Column) -> Column:
+    """A name for the count of a free-text value, safe in any file format and fixed by the value.
+
+    Its hash keeps apart the values that differ only in case, accents or symbols.
+    """
+    plain = F.translate(F.lower(value), "áéíóúüñ", "aeiouun")
+    words = F.regexp_extract_all(plain, F.lit("[a-z0-9]+"), 0)
+    return F.concat_ws("_", prefix, words, F.substring(F.sha2(value, 256), 1, 8))
 
 
-def column_names(prefix: str, values: Collection[str]) -> dict[str, str]:
-    """A column name for each free-text value, safe in any file format and distinct in any case."""
+def count_map(name: Column, amount: Column) -> Column:
+    """An aggregate that carries any number of counts in one column. Null names are skipped."""
+    return F.map_from_entries(F.collect_list(F.when(name.isNotNull(), F.struct(name, amount))))
 
-    def plain(value: str) -> str:
-        ascii_only = unicodedata.normalize("NFKD", value).encode("ascii", "ignore").decode()
-        return "_".join([prefix, *re.findall("[a-z0-9]+", ascii_only.lower())])
 
-    names = {value: plain(value) for value in sorted(values)}
-    uses = Counter(names.values())
-    for value, name in names.items():
-        if uses[name] > 1 or name == prefix:
-            names[value] = f"{name}__{hashlib.sha256(value.encode()).hexdigest()[:8]}"
-    return names
+def widened(rows: DataFrame, counts: str, names: DataFrame) -> DataFrame:
+    """Replace the `count_map` called `counts` by a column for each `columna` in `names`."""
+    listed = sorted(name for (name,) in names.select("columna").collect())
+    columns = [f"coalesce({counts}['{name}'], 0L) AS {name}" for name in listed]
+    return rows.selectExpr("*", *columns).drop(counts)

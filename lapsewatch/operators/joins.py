@@ -11,11 +11,14 @@ from lapsewatch.storage.scratch import materialize
 # Session setting: the most bytes, measured uncompressed, that a broadcast table may have.
 BROADCAST_LIMIT = "spark.lapsewatch.broadcastBytes"
 _DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
+# A table of up to this many rows can be measured without being written.
+_FEW_ROWS = 10_000
 
 # Keys above this share of the rows are salted, so there are at most a thousand of them.
 _HOT_SHARE = 0.001
 _MAX_SALTS = 1024
 _SALT = "_salt"
+_VARIABLE_WIDTH = T.StringType | T.BinaryType | T.ArrayType | T.MapType | T.StructType
 
 
 class LookupTable:
@@ -28,22 +31,34 @@ class LookupTable:
         rows: The table.
         keys: The columns to join on.
         stored: Whether `rows` just reads a stored table, and so needn't be written first.
+        likely_few: Whether to try fetching the table at once, which saves writing a tiny one.
     """
 
-    def __init__(self, rows: DataFrame, keys: Sequence[str], stored: bool = False) -> None:
-        self.rows = rows if stored else materialize(rows)
+    def __init__(
+        self, rows: DataFrame, keys: Sequence[str], stored: bool = False, likely_few: bool = False
+    ) -> None:
+        spark = rows.sparkSession
+        if likely_few and len(fetched := rows.limit(_FEW_ROWS + 1).toArrow()) <= _FEW_ROWS:
+            self.rows, size = spark.createDataFrame(fetched, rows.schema), fetched.nbytes
+        else:
+            self.rows = rows if stored else materialize(rows)
+            size = self.rows.agg(F.sum(_row_bytes(rows.schema))).first()[0] or 0
         self.keys = list(keys)
-        limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
-        self.is_small = (self.rows.agg(F.sum(_row_bytes(rows.schema))).first()[0] or 0) <= limit
+        self.is_small = size <= int(spark.conf.get(BROADCAST_LIMIT, str(_DEFAULT_BROADCAST_LIMIT)))
 
-    def join_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
-        """Join `rows` with this table: "left", "inner", "semi" or "anti". Null matches nothing."""
+    def join_to(
+        self, rows: DataFrame, how: str = "left", source: DataFrame | None = None
+    ) -> DataFrame:
+        """Join `rows` with this table: "left", "inner", "semi" or "anti". Null matches nothing.
+
+        If `rows` is costly to compute, name as `source` the stored table that its keys come from.
+        """
         if self.is_small:
             return rows.join(F.broadcast(self.rows), self.keys, how)
         if rows.isStreaming:
             # A stream's hot keys can't be known ahead; its source bounds each micro-batch.
             return rows.join(self.rows, self.keys, how)
-        return salted_join(rows, self.rows, self.keys, how)
+        return salted_join(rows, self.rows, self.keys, how, source)
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -51,15 +66,22 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "l
     return LookupTable(table, keys).join_to(rows, how)
 
 
-def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+def salted_join(
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    source: DataFrame | None = None,
+) -> DataFrame:
     """A shuffle join that spreads each hot key of `rows`, null included, over many tasks.
 
-    One pass over the key columns finds the hot keys, and only their rows in `table` are copied
-    to every salt. The salt is the input partition's number, which a retried task draws again
-    and which also separates identical rows.
+    One pass over the key columns of `source`, or else of `rows`, finds the hot keys, and only their
+    rows in `table` are copied to every salt. The salt is the input partition's number, which a
+    retried task draws again and which also separates identical rows.
     """
     key = F.xxhash64(*keys)
-    hot_keys = rows.select(key.alias("key")).stat.freqItems(["key"], _HOT_SHARE).first()[0]
+    hashes = (rows if source is None else source).select(key.alias("key"))
+    hot_keys = hashes.stat.freqItems(["key"], _HOT_SHARE).first()[0]
     is_hot = key.isin(hot_keys)
     salts = min(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), _MAX_SALTS)
     own_salt = F.when(is_hot, F.spark_partition_id() % salts).otherwise(0)
@@ -72,6 +94,6 @@ def _row_bytes(schema: T.StructType) -> Column:
     """About what a row takes in a hash table: a header, a word per field, and its text."""
     sizes = [f"{24 + 8 * len(schema)}L"]
     for field in schema:
-        if isinstance(field.dataType, T.StringType | T.BinaryType | T.ArrayType | T.StructType):
+        if isinstance(field.dataType, _VARIABLE_WIDTH):
             sizes.append(f"coalesce(octet_length(string(`{field.name}`)), 0)")
     return F.expr(" + ".join(sizes))

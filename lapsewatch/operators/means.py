@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.operators.joins import lookup
+from lapsewatch.operators.joins import LookupTable
 
 
 def mean_name(column: str) -> str:
@@ -24,4 +24,4 @@ def with_group_means(rows: DataFrame, keys: Sequence[str], columns: Sequence[str
     A window would send a whole group to one task, so the means are aggregated and joined back.
     """
     means = rows.dropna(subset=list(keys)).groupBy(*keys).agg(*means_of(columns))
-    return lookup(rows, means, keys)
+    return LookupTable(means, keys, likely_few=True).join_to(rows)

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.payloads import attempts, invoices
 from lapsewatch.functions.shares import share_of
 from lapsewatch.functions.values import recode
-from lapsewatch.operators.categories import CATCH_ALL, column_names, pivot_values, with_threshold
+from lapsewatch.operators.categories import CATCH_ALL, column_name, count_map, with_threshold
+from lapsewatch.operators.joins import LookupTable
 from lapsewatch.operators.ordered import quantiles, ranked_values
 from lapsewatch.operators.reshape import conditional_sums
 from lapsewatch.plans.programs import CODE, first_row_per_program, sales_locality
@@ -22,6 +23,8 @@ NAMED_COMMENTS = {
     NOT_CARRIED_OUT: "gestion_no_ejecutada",
     "Gestión de recaudo cambio en cuotas de carpeta de pagos del cliente": "gestion_cambio_cuotas",
 }
+# The map that holds the counts of all other frequent comments.
+FURTHER_COMMENTS = "otros_comentarios"
 
 
 def _lag() -> Column:
@@ -60,31 +63,38 @@ def comment_support(counts: DataFrame, share: float) -> DataFrame:
     return with_threshold(support, share_of(total, share))
 
 
-def frequent_comments(counts: DataFrame, share: float) -> set[str]:
-    """The comments in `comment_counts` that become features: 1 / `share` of them at most."""
-    support = comment_support(counts, share)
-    features = support.where(F.col("frecuente") & (F.col("categoria") != CATCH_ALL))
-    return {row.categoria for row in pivot_values(features)}
+def frequent_comments(counts: DataFrame, share: float) -> LookupTable:
+    """Each `comentario` that becomes a feature, and its `columna`: 1 / `share` of them at most."""
+    comment = F.col("categoria")
+    name = F.when(comment.isin(*NAMED_COMMENTS), recode(comment, NAMED_COMMENTS)).otherwise(
+        column_name(F.col("familia"), comment)
+    )
+    features = comment_support(counts, share).where(F.col("frecuente") & (comment != CATCH_ALL))
+    named = features.select(comment.alias("comentario"), name.alias("columna"))
+    return LookupTable(named, ["comentario"], likely_few=True)
+
+
+def further_columns(frequent: LookupTable) -> DataFrame:
+    """`columna`, `familia` and `categoria` of the frequent comments beyond the four named ones."""
+    further = frequent.rows.where(~F.col("comentario").isin(*NAMED_COMMENTS))
+    return further.selectExpr("columna", "'comentario' AS familia", "comentario AS categoria")
 
 
-def frequent_counts(counts: DataFrame, frequent: set[str]) -> DataFrame:
+def frequent_counts(counts: DataFrame, frequent: LookupTable) -> DataFrame:
     """The `comment_counts` of the frequent comments, each with the name of its feature."""
-    comment = F.col("comentario")
-    feature = recode(comment, NAMED_COMMENTS).alias("feature")
-    return counts.where(comment.isin(sorted(frequent))).select(CODE, comment, feature, "gestiones")
+    feature = recode(F.col("comentario"), NAMED_COMMENTS).alias("feature")
+    return frequent.join_to(counts, "semi").select(CODE, "comentario", feature, "gestiones")
 
 
-def count_matrix(counts: DataFrame, frequent: set[str]) -> DataFrame:
-    """`comment_counts` with one row per code and one column per frequent comment.
+def count_matrix(counts: DataFrame, frequent: LookupTable) -> DataFrame:
+    """`comment_counts` with one row per code: the four named columns, and `FURTHER_COMMENTS`.
 
-    The four named columns always exist; that of a rare comment is 0 throughout.
+    The named columns always exist; that of a rare comment is 0 throughout.
     """
-    names = NAMED_COMMENTS | column_names("comentario", frequent - set(NAMED_COMMENTS))
-    conditions = {
-        name: F.col("comentario") == comment if comment in frequent else F.lit(False)
-        for comment, name in names.items()
-    }
-    return counts.groupBy(CODE).agg(*conditional_sums(F.col("gestiones"), conditions))
+    name, amount, named = F.col("columna"), F.col("gestiones"), NAMED_COMMENTS.values()
+    sums = conditional_sums(amount, {each: name == each for each in named})
+    further = count_map(F.when(~name.isin(*named), name), amount).alias(FURTHER_COMMENTS)
+    return frequent.join_to(counts).groupBy(CODE).agg(*sums, further)
 
 
 def lag_profile(export: DataFrame) -> DataFrame:

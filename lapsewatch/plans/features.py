@@ -7,6 +7,7 @@ update only the new rows need the first stage again.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,11 +15,11 @@ from pyspark.sql import functions as F
 from lapsewatch import schemas
 from lapsewatch.functions.payloads import invoice_totals
 from lapsewatch.functions.values import in_open_range
-from lapsewatch.operators.categories import pool_rare_values
+from lapsewatch.operators.categories import pool_rare_values, widened
 from lapsewatch.operators.joins import LookupTable, lookup
 from lapsewatch.operators.means import with_group_means
 from lapsewatch.plans import attempts, households, invoices, programs
-from lapsewatch.plans.households import HOLDER, MEAN_AGE, PLAN_KEY
+from lapsewatch.plans.households import FURTHER_MEMBERS, HOLDER, MEAN_AGE, PLAN_KEY
 from lapsewatch.plans.programs import CODE, EXPORT_POSITION, FEES, HOUSEHOLD_SIZE, PROGRAM_KEY
 from lapsewatch.schemas import CATEGORIES, require_columns
 from lapsewatch.session import concurrently
@@ -59,6 +60,19 @@ _DIGEST_COLUMNS = (
 )
 
 
+class FeatureTable(NamedTuple):
+    """Features, and what their further counts mean.
+
+    Attributes:
+        features: The rows. Until the table is finished, its further counts travel in one map per
+            source, so that no join or aggregation depends on how many there are.
+        columns: Each further count's `columna`, with the `familia` and `categoria` that it counts.
+    """
+
+    features: DataFrame
+    columns: DataFrame
+
+
 def row_key_of(features: DataFrame) -> Sequence[str]:
     """`ROW_KEY` for a table that was built here, `fila` for one that was prepared elsewhere."""
     return ROW_KEY if set(ROW_KEY) <= set(features.columns) else ("fila",)
@@ -86,40 +100,43 @@ def program_digests(
 
 def holder_profiles(
     roster: DataFrame, stop_words: frozenset[str], settings: FeatureSettings = FeatureSettings()
-) -> DataFrame:
+) -> FeatureTable:
     """One row per holder and plan, with the holder's mean age and all frequent counts.
 
     An impossible household gets a single row without a plan. Its programs are dropped anyway,
     and such a holder, typically a company, would first multiply them by very many plans.
     """
     _require_roster_columns(roster)
-    summary = households.summary(roster, stop_words, settings, all_frequent=True)
-    holders = LookupTable(summary, [HOLDER])
-    possible = holders.join_to(households.plans(roster, stop_words)).where("plausible")
+    members = households.MemberCounts(roster, stop_words, settings)
+    holders = LookupTable(households.summary(members), [HOLDER])
+    named = roster.withColumnRenamed("nombre_tomador", HOLDER)
+    plans = households.plans(roster, stop_words)
+    possible = holders.join_to(plans, source=named).where("plausible")
     impossible = holders.rows.where("NOT plausible")
-    return possible.unionByName(impossible, allowMissingColumns=True).drop("plausible")
+    profiles = possible.unionByName(impossible, allowMissingColumns=True).drop("plausible")
+    return FeatureTable(profiles, members.further_columns())
 
 
-def invoiced_programs(digests: DataFrame) -> DataFrame:
-    """The sound rows of invoiced programs, with repaired fees and tenure and invoice features."""
-    rows = programs.repairable(digests)
-    with_means, pooled = concurrently(
-        digests.sparkSession,
-        [
-            lambda: with_group_means(rows, HOUSEHOLD_SIZE, [*FEES, "dias"]),
-            lambda: LookupTable(invoices.pooled_by_program(rows), [CODE]),
-        ],
-    )
+def repaired_programs(digests: DataFrame) -> DataFrame:
+    """The sound rows with a household size, their fees and tenure repaired."""
+    with_means = with_group_means(programs.repairable(digests), HOUSEHOLD_SIZE, [*FEES, "dias"])
     repaired = programs.with_tenure_repaired(programs.with_fees_imputed(with_means))
-    return pooled.join_to(invoices.with_fee_change(repaired), "inner")
+    return invoices.with_fee_change(repaired)
 
 
 def invoiced_comment_counts(export: DataFrame) -> DataFrame:
     """The attempts per invoiced program and comment, which decide the comments' rarity."""
-    usable = programs.sound(program_digests(export)).where(programs.has_household_size())
-    rows = materialize(usable.select(CODE, "facturas", "comentarios"))
-    invoiced = lookup(rows, invoices.pooled_by_program(rows).select(CODE), [CODE], "semi")
-    return materialize(attempts.comment_counts(invoiced))
+    billing = _usable(program_digests(export)).select(CODE, "facturas", "comentarios")
+    return _comment_counts(materialize(billing))
+
+
+def _usable(digests: DataFrame) -> DataFrame:
+    return programs.sound(digests).where(programs.has_household_size())
+
+
+def _comment_counts(usable: DataFrame) -> DataFrame:
+    invoiced = invoices.pooled_by_program(usable).select(CODE)
+    return materialize(attempts.comment_counts(usable).join(invoiced, CODE))
 
 
 def _has_usable_fee(settings: FeatureSettings) -> Column:
@@ -131,37 +148,49 @@ def program_features(
     stop_words: frozenset[str],
     settings: FeatureSettings = FeatureSettings(),
     position: Sequence[str] = EXPORT_POSITION,
-) -> DataFrame:
+) -> FeatureTable:
     """The features that the export alone gives, for the usable rows of stored digests."""
-    located = invoiced_programs(digests).select("*", programs.sales_locality(stop_words))
-    wanted = {*position, *ROW_KEY, *FIXED_COLUMNS, "comentarios"}
-    invoiced = materialize(located.select([name for name in located.columns if name in wanted]))
-    counts = attempts.comment_counts(invoiced)
-    frequent = attempts.frequent_comments(counts, settings.comment_share)
+
+    def billing() -> tuple[LookupTable, DataFrame]:
+        counts = _comment_counts(_usable(digests))
+        frequent = attempts.frequent_comments(counts, settings.comment_share)
+        pooled = invoices.pooled_by_program(_usable(digests))
+        by_code = LookupTable(pooled.join(attempts.count_matrix(counts, frequent), CODE), [CODE])
+        return by_code, attempts.further_columns(frequent)
+
+    repaired, (by_code, columns) = concurrently(
+        digests.sparkSession, [lambda: repaired_programs(digests), billing]
+    )
     # Every mean and threshold that includes unusable fees is taken by now, so they can go.
-    usable = invoiced.where(_has_usable_fee(settings)).drop("comentarios")
-    return lookup(usable, attempts.count_matrix(counts, frequent), [CODE])
+    usable = repaired.where(_has_usable_fee(settings))
+    rows = usable.select("*", programs.sales_locality(stop_words))
+    wanted = {*position, *ROW_KEY, *FIXED_COLUMNS}
+    narrow = rows.select([name for name in rows.columns if name in wanted])
+    return FeatureTable(by_code.join_to(narrow, "inner", digests), columns)
 
 
 def feature_table(
-    rows: DataFrame,
-    profiles: LookupTable,
+    by_program: FeatureTable,
+    profiles: FeatureTable,
     stop_words: frozenset[str],
     settings: FeatureSettings = FeatureSettings(),
     position: Sequence[str] = EXPORT_POSITION,
-) -> DataFrame:
-    """Combine `program_features` with `holder_profiles`, leaving out impossible households.
+) -> FeatureTable:
+    """Combine `program_features` with stored `holder_profiles`, without impossible households.
 
     Returns:
         The columns `position`, the full status, `FIXED_COLUMNS`, and one count for each other
         frequent comment, profession and kinship.
     """
-    joined = households.with_holder_features(rows, profiles, stop_words)
-    counts = [name for name, kind in profiles.rows.dtypes if kind == "bigint"]
-    plausible = joined.fillna(0, counts).where(households.is_plausible())
+    holders = LookupTable(profiles.features, [HOLDER], stored=True)
+    joined = households.with_holder_features(by_program.features, holders, stop_words)
+    plausible = joined.fillna(0, schemas.HOUSEHOLD_COUNTS).where(households.is_plausible())
     columns = dict.fromkeys([*position, "estado_actual", *FIXED_COLUMNS, *joined.columns])
     kept = materialize(plausible.select(*columns))
-    return pool_rare_values(kept, CATEGORIES, settings.category_share)
+    rows = pool_rare_values(kept, CATEGORIES, settings.category_share)
+    rows = widened(rows, attempts.FURTHER_COMMENTS, by_program.columns)
+    rows = widened(rows, FURTHER_MEMBERS, profiles.columns)
+    return FeatureTable(rows, by_program.columns.unionByName(profiles.columns))
 
 
 def build(
@@ -170,18 +199,20 @@ def build(
     stop_words: frozenset[str],
     settings: FeatureSettings = FeatureSettings(),
     position: Sequence[str] = EXPORT_POSITION,
-) -> DataFrame:
+) -> FeatureTable:
     """The feature table of a raw export and roster, its rows identified by `position`."""
     _require_roster_columns(roster)
     digests = program_digests(export, position)
-    rows, profiles = concurrently(
-        export.sparkSession,
-        [
-            lambda: program_features(materialize(digests), stop_words, settings, position),
-            lambda: LookupTable(holder_profiles(roster, stop_words, settings), [HOLDER]),
-        ],
-    )
-    return feature_table(rows, profiles, stop_words, settings, position)
+
+    def of_programs() -> FeatureTable:
+        return program_features(materialize(digests), stop_words, settings, position)
+
+    def of_holders() -> FeatureTable:
+        profiles, columns = holder_profiles(roster, stop_words, settings)
+        return FeatureTable(materialize(profiles), columns)
+
+    parts = concurrently(export.sparkSession, [of_programs, of_holders])
+    return feature_table(*parts, stop_words, settings, position)
 
 
 def exclusion_reasons(
@@ -200,8 +231,12 @@ def exclusion_reasons(
         counts = relatives.matrix().select(HOLDER, *households.SINGULAR_KINSHIPS)
         return LookupTable(counts.where(~households.is_plausible()), [HOLDER])
 
+    def invoiced_programs() -> DataFrame:
+        pooled = invoices.pooled_by_program(_usable(digests))
+        return lookup(repaired_programs(digests), pooled.select(CODE), [CODE], "semi")
+
     invoiced, implausible = concurrently(
-        export.sparkSession, [lambda: invoiced_programs(digests), implausible_holders]
+        export.sparkSession, [invoiced_programs, implausible_holders]
     )
 
     # Each stage gives every row that reaches it the reason that holds if it gets no further.

@@ -7,7 +7,7 @@ from lapsewatch.functions.dates import elapsed_days
 from lapsewatch.functions.status import INACTIVE
 from lapsewatch.functions.text import fold_name
 from lapsewatch.operators.components import connected_components
-from lapsewatch.operators.joins import lookup
+from lapsewatch.operators.joins import LookupTable, lookup
 from lapsewatch.operators.ordered import OrderedGroups, least_after
 from lapsewatch.operators.similarity import one_edit_pairs
 from lapsewatch.plans import programs
@@ -76,15 +76,16 @@ def identity_clusters(export: DataFrame) -> DataFrame:
     linked = rows
     for identifier, end in (("name", "a"), ("document", "b")):
         first_rows = rows.groupBy(identifier).agg(F.min("fila").alias(end))
-        linked = lookup(linked, first_rows, [identifier])
+        linked = LookupTable(first_rows, [identifier]).join_to(linked, source=rows)
     linked = materialize(linked.select("fila", "a", "b"))
 
     anchored = linked.withColumn("node", F.coalesce("a", "b", "fila"))
-    members = lookup(anchored, connected_components(linked.select("a", "b")), ["node"]).select(
+    grouped = lookup(anchored, connected_components(linked.select("a", "b")), ["node"]).select(
         "fila",
         F.coalesce("component", "node").alias("grupo"),
         (F.col("fila") == F.col("a")).alias("introduces_name"),
     )
+    members = materialize(grouped)
     sizes = members.groupBy("grupo").agg(
         F.count("*").alias("filas"), F.count_if("introduces_name").alias("nombres")
     )

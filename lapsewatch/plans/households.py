@@ -5,7 +5,7 @@ of it. Every step therefore aggregates the roster by holder before anything is j
 """
 
 from collections.abc import Callable, Mapping, Sequence
-from functools import partial
+from functools import cached_property, partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.shares import share_of
 from lapsewatch.functions.text import clean_text, compact_label
 from lapsewatch.functions.values import as_category, nan_as_null, recode
-from lapsewatch.operators.categories import CATCH_ALL, column_names, pivot_values, with_threshold
+from lapsewatch.operators.categories import CATCH_ALL, column_name, count_map, with_threshold
 from lapsewatch.operators.joins import LookupTable, lookup
 from lapsewatch.operators.memo import map_labels
 from lapsewatch.operators.reshape import conditional_sums
@@ -25,6 +25,8 @@ from lapsewatch.storage.scratch import materialize
 
 HOLDER = "tomador"
 MEAN_AGE = "promedio_edad_inscritos"
+# The map that holds the counts of the frequent categories that the model doesn't read.
+FURTHER_MEMBERS = "otros_inscritos"
 PLAN_KEY = ("plan_raw", "profesion_raw")
 # Nobody has two of these, so a holder who does is really several people with one name.
 SINGULAR_KINSHIPS = ("madre", "esposa", "esposo")
@@ -53,6 +55,11 @@ class Family(NamedTuple):
         """The category under which a raw label is counted."""
         return recode(as_category(clean_text(label, stop_words)), self.synonyms)
 
+    def column(self, category: Column) -> Column:
+        """The name of a category's count column."""
+        in_model = F.when(category.isin(*self.model_columns), recode(category, self.model_columns))
+        return in_model.otherwise(column_name(F.lit(f"q_{self.name}"), category))
+
 
 PROFESSION = Family(
     name="profesion",
@@ -101,17 +108,24 @@ class MemberCounts:
     ) -> None:
         self._settings = settings
         self._families = families
+        self._model_columns = [name for each in families for name in each.model_columns.values()]
         members = roster.select(
             F.col("nombre_tomador").alias(HOLDER),
             "sucursal_venta",
+            nan_as_null("edad_inscrito").alias("edad"),
             *[F.col(family.source).alias(family.name) for family in families],
         )
         for family in families:
             members = map_labels(members, family.name, partial(family.category, stop_words))
         self._counts = materialize(
-            members.unpivot([HOLDER, "sucursal_venta"], None, "familia", "categoria")
+            members.unpivot([HOLDER, "sucursal_venta", "edad"], None, "familia", "categoria")
             .groupBy("familia", "categoria", HOLDER)
-            .agg(F.count("*").alias("filas"), F.count("sucursal_venta").alias("inscritos"))
+            .agg(
+                F.count("*").alias("filas"),
+                F.count("sucursal_venta").alias("inscritos"),
+                F.count("edad").alias("con_edad"),
+                F.sum("edad").alias("suma_edad"),
+            )
         )
 
     def support(self) -> DataFrame:
@@ -126,36 +140,37 @@ class MemberCounts:
 
     def frequent(self) -> DataFrame:
         """`inscritos` per holder, family and category that is a feature."""
-        kept = lookup(self._by_holder(), self._features(), ["familia", "categoria"], "semi")
+        kept = self._features.join_to(self._by_holder(), "semi")
         return kept.select(HOLDER, "familia", "categoria", "inscritos")
 
-    def matrix(self, all_frequent: bool = False) -> DataFrame:
-        """One row per holder with the model's count columns; that of a rare category is 0.
+    def matrix(self) -> DataFrame:
+        """Per holder: the model's count columns, the mean age and `FURTHER_MEMBERS`.
 
-        With `all_frequent`, every other frequent category gets a column too.
+        The column of a rare category is 0.
         """
-        features = self._features()
-        if not all_frequent:
-            in_model = self._by_family(lambda f: F.col("categoria").isin(*f.model_columns))
-            features = features.where(in_model)
-        frequent = pivot_values(features)
-
-        conditions = {}
-        for family in self._families:
-            values = {row.categoria for row in frequent if row.familia == family.name}
-            further = column_names(f"q_{family.name}", values - set(family.model_columns))
-            for value, name in {**family.model_columns, **further}.items():
-                is_value = (F.col("categoria") == value) & (F.col("familia") == family.name)
-                conditions[name] = is_value if value in values else F.lit(False)
-        sums = conditional_sums(F.col("inscritos"), conditions)
-        return self._by_holder().groupBy(HOLDER).agg(*sums)
+        name, amount = F.col("columna"), F.col("inscritos")
+        sums = conditional_sums(amount, {each: name == each for each in self._model_columns})
+        # Every member is counted once per family, which leaves the mean as it is.
+        mean_age = F.try_divide(F.sum("suma_edad"), F.sum("con_edad")).alias(MEAN_AGE)
+        further = count_map(F.when(~name.isin(self._model_columns), name), amount)
+        by_holder = self._features.join_to(self._by_holder()).groupBy(HOLDER)
+        return by_holder.agg(*sums, mean_age, further.alias(FURTHER_MEMBERS))
+
+    def further_columns(self) -> DataFrame:
+        """`columna`, `familia` and `categoria` of each count in `FURTHER_MEMBERS`."""
+        return self._features.rows.where(~F.col("columna").isin(self._model_columns))
 
     def _by_holder(self) -> DataFrame:
         return self._counts.where(F.isnotnull(HOLDER))
 
-    def _features(self) -> DataFrame:
-        omitted = self._by_family(lambda family: F.col("categoria").isin(*family.omitted))
-        return self.support().where(F.col("frecuente") & ~omitted).select("familia", "categoria")
+    @cached_property
+    def _features(self) -> LookupTable:
+        category = F.col("categoria")
+        omitted = self._by_family(lambda family: category.isin(*family.omitted))
+        name = self._by_family(lambda family: family.column(category)).alias("columna")
+        keys = ["familia", "categoria"]
+        features = self.support().where(F.col("frecuente") & ~omitted).select(name, *keys)
+        return LookupTable(features, keys, likely_few=True)
 
     def _by_family(self, value_for: Callable[[Family], Column]) -> Column:
         name = F.col("familia")
@@ -186,15 +201,9 @@ def _plan_labels(plan: Column, profession: Column, stop_words: frozenset[str]) -
     }
 
 
-def summary(
-    roster: DataFrame,
-    stop_words: frozenset[str],
-    settings: FeatureSettings = FeatureSettings(),
-    all_frequent: bool = False,
-) -> DataFrame:
-    """One row per holder: the count columns, the mean age and whether the household is possible."""
-    counts = MemberCounts(roster, stop_words, settings).matrix(all_frequent)
-    return counts.join(mean_ages(roster), HOLDER).withColumn("plausible", is_plausible())
+def summary(members: MemberCounts) -> DataFrame:
+    """The `matrix` of the members, and whether each household is `plausible`."""
+    return members.matrix().withColumn("plausible", is_plausible())
 
 
 def with_holder_features(

@@ -54,7 +54,8 @@ def with_fee_change(rows: DataFrame) -> DataFrame:
 
 def features(export: DataFrame) -> DataFrame:
     """The invoice features of each clean row whose program was ever invoiced."""
-    summed = programs.typed(export).withColumn("facturas", invoice_totals("cuotas"))
+    totals = F.when(F.isnull("defecto") & programs.has_household_size(), invoice_totals("cuotas"))
+    summed = programs.typed(export).withColumn("facturas", totals)
     kept = programs.earliest_applications(summed, [*HOUSEHOLD_SIZE, *FEES, "defecto", "facturas"])
     rows = materialize(programs.sound(kept).where(programs.has_household_size()))
     imputed = programs.with_fees_imputed(with_group_means(rows, HOUSEHOLD_SIZE, FEES))

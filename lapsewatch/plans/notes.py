@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.status import INACTIVE, state
 from lapsewatch.functions.text import clean_text, sentiment_label
 from lapsewatch.functions.values import nan_as_null
-from lapsewatch.operators.joins import lookup
+from lapsewatch.operators.joins import LookupTable
 from lapsewatch.operators.means import means_of
 from lapsewatch.plans.programs import CODE
 
@@ -37,12 +37,8 @@ def sentiment(notes: DataFrame, window_days: int = 300) -> DataFrame:
 def terms_by_status(notes: DataFrame, export: DataFrame, stop_words: frozenset[str]) -> DataFrame:
     """Per word: the notes and exported programs that use it, and how many of these cancelled."""
     cancelled = F.bool_or(state("estado_actual").eqNullSafe(INACTIVE)).alias("cancelled")
-    known = lookup(
-        notes.select("nota_id", CODE, "texto").distinct(),
-        export.groupBy(CODE).agg(cancelled),
-        [CODE],
-        "inner",
-    )
+    exported = LookupTable(export.groupBy(CODE).agg(cancelled), [CODE])
+    known = exported.join_to(notes.select("nota_id", CODE, "texto").distinct(), "inner", notes)
     words = F.array_remove(F.array_distinct(F.split(clean_text("texto", stop_words), " ")), "")
     return (
         known.select(F.explode(words).alias("termino"), CODE, "cancelled")

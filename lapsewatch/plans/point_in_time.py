@@ -5,26 +5,35 @@ short its tenure, its invoices and its attempts. A model trained here instead se
 that were still running, and only what was known about them, as it will when it is used.
 """
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.payloads import DISCOUNT_FIELDS, attempts, discount_totals, invoices
+from lapsewatch.functions.status import INACTIVE
 from lapsewatch.plans import programs
 from lapsewatch.plans.attempts import NAMED_COMMENTS
 from lapsewatch.plans.invoices import discount_features
 from lapsewatch.plans.programs import CODE
 
 
-def billing_features(export: DataFrame, horizon_days: int = 180) -> DataFrame:
+def billing_features(
+    export: DataFrame, horizon_days: int = 180, cutoff_date: date | None = None
+) -> DataFrame:
     """Per program running on `fecha_corte`: its billing until then, and whether it cancelled next.
 
-    The cut-off lies `horizon_days` before the latest application, so that every program has been
-    observed for that long. Billing is read from the code's sound row with the earliest
-    application. An invoice is known from the start of its period, and an attempt once it is both
-    sent and due. A program ends at the latest cancellation in any of its sound rows.
+    Only sound rows count. Unless it is given, the cut-off lies `horizon_days` before their latest
+    application, so that every program has been observed for that long. Billing is read from the
+    code's row with the earliest application. An invoice is known from the start of its period, and
+    an attempt once it is both sent and due. A program ends at the latest cancellation in any of its
+    rows. One that is inactive without any such date is left out: nobody knows when it ended.
     """
-    latest = export.agg(F.max("fecha_solicitud").cast("date")).first()[0]
-    cutoff = F.date_sub(F.lit(latest).cast("date"), horizon_days)
+    rows = programs.sound(programs.typed(export)).dropna(subset=[CODE, "fecha_solicitud"])
+    if cutoff_date is None:
+        latest = F.max("fecha_solicitud").cast("date")
+        (cutoff_date,) = rows.agg(F.date_sub(latest, horizon_days)).first()
+    cutoff = F.lit(cutoff_date).cast("date")
 
     issued = F.filter(
         invoices("cuotas", [*DISCOUNT_FIELDS, "periodo_inicial"]),
@@ -37,22 +46,18 @@ def billing_features(export: DataFrame, horizon_days: int = 180) -> DataFrame:
     billing = F.struct(
         discount_totals(issued).alias("facturas"), closed["comentario"].alias("comentarios")
     )
-    histories = (
-        programs.sound(programs.typed(export))
-        .dropna(subset=[CODE, "fecha_solicitud"])
-        .groupBy(CODE)
-        .agg(
-            F.datediff(cutoff, F.min("fecha_solicitud")).alias("duracion"),
-            F.datediff(F.max("fecha_rescindido"), cutoff).alias("days_left"),
-            F.min_by(billing, F.struct("fecha_solicitud", "fila")).alias("billing"),
-        )
+    histories = rows.groupBy(CODE).agg(
+        F.datediff(cutoff, F.min("fecha_solicitud")).alias("duracion"),
+        F.datediff(F.max("fecha_rescindido"), cutoff).alias("days_left"),
+        F.bool_or(F.col("estado").eqNullSafe(INACTIVE)).alias("inactive"),
+        F.min_by(billing, F.struct("fecha_solicitud", "fila")).alias("billing"),
     )
 
     def attempts_with(comment: str) -> Column:
         matching = F.filter("billing.comentarios", lambda each: each == comment)
         return F.zeroifnull(F.array_size(matching)).cast("bigint")
 
-    return histories.where("duracion >= 0 AND (days_left IS NULL OR days_left > 0)").select(
+    return histories.where("duracion >= 0 AND coalesce(days_left > 0, NOT inactive)").select(
         CODE,
         cutoff.alias("fecha_corte"),
         "duracion",

@@ -5,13 +5,11 @@ The first export has a null `fecha_corte`; later ones hold only new and changed
 exports, which is what makes late and repeated deliveries harmless.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.operators.dedup import first_per_key, last_per_key
-from lapsewatch.operators.joins import lookup
+from lapsewatch.operators.joins import LookupTable, lookup
 from lapsewatch.plans.features import program_digests
 from lapsewatch.plans.programs import CODE, PROGRAM_KEY, application_order, earliest_applications
 
@@ -36,9 +34,18 @@ def unmergeable(export: DataFrame) -> DataFrame:
 
 
 def program_rows(export: DataFrame) -> DataFrame:
-    """The current programs, with all their columns, if this one export were all there is."""
+    """The current programs, with all their columns, if this one export were all there is.
+
+    The keys alone tell which programs recur. While those are few, only their payloads are shuffled.
+    """
     rows = mergeable(export)
-    return earliest_applications(rows, rows.columns)
+    keyed = rows.withColumn("key", F.xxhash64(*PROGRAM_KEY))
+    keys = keyed.groupBy("key").count().where("count > 1")
+    recurring = LookupTable(keys, ["key"], likely_few=True)
+    if not recurring.is_small:
+        return earliest_applications(rows, rows.columns)
+    earliest = earliest_applications(recurring.join_to(keyed, "semi"), rows.columns)
+    return earliest.unionByName(recurring.join_to(keyed, "anti").drop("key"))
 
 
 def digest_rows(export: DataFrame) -> DataFrame:
@@ -51,7 +58,7 @@ def merge_programs(rows: DataFrame) -> DataFrame:
 
     It replaces all the code's older rows, whatever their status. `accion` tells whether the code
     is in the first export only, in later ones only, or in both. Which statuses stay is settled
-    on a few narrow columns, so that the payloads are shuffled only once.
+    on a few narrow columns, so that the payloads are shuffled and sorted only once.
     """
     was_in_first = F.col("accion") != INSERTED
     statuses = rows.select(*PROGRAM_KEY, CUTOFF, was_in_first.alias("was_in_first"))
@@ -64,12 +71,11 @@ def merge_programs(rows: DataFrame) -> DataFrame:
         lookup(statuses, newest, [CODE])
         .where(F.col(CUTOFF).eqNullSafe(F.col("newest")))
         .groupBy(key)
-        .agg(F.max(action).alias("accion"))
+        .agg(F.max(action).alias("accion"), F.max("newest").alias("newest"))
     )
-    age = F.datediff(F.lit(date.max), CUTOFF)
-    order = [age.isNull(), age, *application_order(["fila"])]
-    chosen = first_per_key(rows.drop("accion").select("*", key), ["key"], order)
-    return chosen.join(current, "key").select(rows.columns)
+    joined = rows.drop("accion").select("*", key).join(current, "key")
+    latest = joined.where(F.col(CUTOFF).eqNullSafe(F.col("newest")))
+    return first_per_key(latest, ["key"], application_order(["fila"])).select(rows.columns)
 
 
 def status_runs(export: DataFrame) -> DataFrame:

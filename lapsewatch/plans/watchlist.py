@@ -1,10 +1,14 @@
 """The risk of each active program, and how it compares with other runs and with what followed."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.status import INACTIVE, state
-from lapsewatch.plans.programs import CODE
+from lapsewatch.operators.dedup import nulls_last
+from lapsewatch.plans.households import PLAN_KEY
+from lapsewatch.plans.programs import CODE, EXPORT_POSITION
 
 
 def risk_by_program(scored: DataFrame) -> DataFrame:
@@ -23,6 +27,32 @@ def risk_by_program(scored: DataFrame) -> DataFrame:
     )
 
 
+def fees_at_risk(active: DataFrame, position: Sequence[str] = EXPORT_POSITION) -> DataFrame:
+    """Per locality and plan: a run's programs and their last fees, in all and of those flagged.
+
+    A program counts once, with its first active row, and is flagged if any of its rows is.
+    """
+    segment = ["localidad", "nombre_plan"]
+    order = F.struct(*position, *[key for name in PLAN_KEY for key in nulls_last(name)])
+    by_program = active.where(F.isnotnull(CODE)).groupBy(CODE).agg(
+        F.min_by(F.struct(*segment, "valor_ultima_cuota"), order).alias("first"),
+        (F.max("results") == 1).alias("flagged"),
+    )
+    fee = F.col("valor_ultima_cuota")
+    total, at_risk = F.sum(fee), F.sum(F.when(F.col("flagged"), fee).otherwise(0))
+    return (
+        by_program.select("first.*", "flagged")
+        .groupBy(*segment)
+        .agg(
+            F.count("*").alias("programas"),
+            total.alias("cuota_total"),
+            F.count_if("flagged").alias("marcados"),
+            at_risk.alias("cuota_en_riesgo"),
+            F.try_divide(at_risk, total).alias("participacion"),
+        )
+    )
+
+
 def changes(earlier: DataFrame, later: DataFrame) -> DataFrame:
     """Per program on either watchlist, whether its flag is new, dropped, kept or was never set."""
     before, now = F.col("flagged_antes"), F.col("flagged_ahora")

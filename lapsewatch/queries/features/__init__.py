@@ -1,10 +1,12 @@
 """The feature table and each of its parts."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewatch.jobs import features as jobs
 from lapsewatch.operators.categories import pool_rare_values
-from lapsewatch.plans import features, households, invoices, point_in_time
+from lapsewatch.plans import features, households, invoices, point_in_time, status_log
+from lapsewatch.plans.attempts import NAMED_COMMENTS
 from lapsewatch.plans.households import KINSHIP, PROFESSION, Family, MemberCounts
 from lapsewatch.plans.programs import CODE
 from lapsewatch.schemas import CATEGORIES
@@ -43,6 +45,24 @@ def attempt_features(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.write_attempt_features(export, scratch_folder(spark, "attempts")).read("long")
 
 
+def attempt_matrix(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide form of those counts as it is stored, with its further columns listed in `otras`."""
+    export = Tables(spark, folder).read_spread("program_export")
+    written = jobs.write_attempt_features(export, scratch_folder(spark, "attempts"))
+    names = sorted(written.read("columns").select("columna", "categoria").collect())
+    element = "struct<columna: string, comentario: string, gestiones: bigint>"
+    further = [F.struct(F.lit(name), F.lit(comment), name).cast(element) for name, comment in names]
+    listed = F.array(*further).cast(f"array<{element}>")
+    return written.read("wide").select(CODE, *NAMED_COMMENTS.values(), listed.alias("otras"))
+
+
+def past_cancellations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per program, the cancellations in its status log that it came back from, by reason."""
+    tables = Tables(spark, folder)
+    exports = tables.read("program_export"), tables.read("program_updates")
+    return status_log.past_cancellations(*exports, tables.stop_words())
+
+
 def holder_features(spark: SparkSession, folder: str) -> DataFrame:
     """Each clean program with its holder's plans, profession and mean member age."""
     tables = Tables(spark, folder)
@@ -63,7 +83,8 @@ def kinship_counts(spark: SparkSession, folder: str) -> DataFrame:
 def household_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Each holder's 16 household counts and mean member age, and whether these are plausible."""
     tables = Tables(spark, folder)
-    return households.summary(tables.read("member_roster"), tables.stop_words())
+    members = MemberCounts(tables.read("member_roster"), tables.stop_words())
+    return households.summary(members).drop(households.FURTHER_MEMBERS)
 
 
 def bucket_rare_categories(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,20 +1,25 @@
 -- uses: cancellation_times, invoice_lines, collection_attempts
-WITH running AS (
-    SELECT
-        codigo_programa,
-        fecha_corte,
-        first(fila ORDER BY fecha_solicitud, fila) AS first_row,
-        min(fecha_solicitud)::DATE AS started,
-        max(rescindido)::DATE AS ended
-    FROM (SELECT *, (max(fecha_solicitud) OVER ())::DATE - 180 AS fecha_corte FROM program_export)
+WITH sound AS (
+    SELECT *, (max(fecha_solicitud) OVER ())::DATE - 180 AS fecha_corte
+    FROM program_export
     LEFT JOIN cancellation_times USING (fila)
     WHERE unnamed_21 IS NULL
         AND tipo_programa <> 'Empresarial'
         AND (fecha_rescindido IS NULL OR rescindido IS NOT NULL)
         AND codigo_programa IS NOT NULL
         AND fecha_solicitud IS NOT NULL
+),
+running AS (
+    SELECT
+        codigo_programa,
+        fecha_corte,
+        first(fila ORDER BY fecha_solicitud, fila) AS first_row,
+        min(fecha_solicitud)::DATE AS started,
+        max(rescindido)::DATE AS ended,
+        count(*) FILTER (trim(split_part(estado_actual, '-', 1), ' ') = 'Inactivo') AS inactive_rows
+    FROM sound
     GROUP BY codigo_programa, fecha_corte
-    HAVING started <= fecha_corte AND (ended IS NULL OR ended > fecha_corte)
+    HAVING started <= fecha_corte AND (ended > fecha_corte OR ended IS NULL AND inactive_rows = 0)
 )
 SELECT
     r.codigo_programa,

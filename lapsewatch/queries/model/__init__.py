@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.status import churn_label
 from lapsewatch.functions.values import nan_as_null
 from lapsewatch.model import drift, metrics, screening, selection
+from lapsewatch.model.calibration import calibrate
 from lapsewatch.model.encoding import OrdinalCodes, Scaling
-from lapsewatch.model.splitting import TEST, in_balanced_set, labelled, with_split
+from lapsewatch.model.explanations import explain
+from lapsewatch.model.splitting import in_balanced_set, labelled, with_split
 from lapsewatch.model.training import train
 from lapsewatch.operators.reshape import spread
 from lapsewatch.plans.programs import CODE
@@ -15,6 +17,8 @@ from lapsewatch.schemas import CATEGORIES, FEATURES, NUMBERS
 from lapsewatch.settings import ModelSettings
 from lapsewatch.sources.feature_csv import feature_rows
 from lapsewatch.sources.tables import Tables
+from lapsewatch.storage.outputs import Output
+from lapsewatch.storage.scratch import materialize, scratch_folder
 
 _ROW_KEY = ["fila"]
 
@@ -65,6 +69,24 @@ def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     return model.importances(spark)
 
 
+def risk_explanations(spark: SparkSession, folder: str) -> DataFrame:
+    """For each active row, what every feature adds to the trained model's log-odds."""
+    model, holdout = train(_features(spark, folder), _ROW_KEY)
+    explained = explain(model, model.score(spread(holdout.rows.where("label = 0"))))
+    return explained.select(
+        "fila", CODE, "probability", "base", "contributions.*", "factor_principal"
+    )
+
+
+def calibrated_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """The trained model's probabilities as real cancellation rates, and how well these hold."""
+    calibration = calibrate(materialize(train_churn_model(spark, folder)), _ROW_KEY)
+    written = Output(spark, scratch_folder(spark, "calibration")).write(calibration._asdict())
+    return written.read("rows").select(
+        "fila", "label", "split", "probability", "risk", "tramo", "riesgo_medio", "tasa_observada"
+    )
+
+
 def baseline_rule_metrics(spark: SparkSession, folder: str) -> DataFrame:
     """The scores of a one-line rule, which a model has to beat."""
     return metrics.scores(metrics.with_rule_prediction(labelled(_features(spark, folder))))
@@ -118,9 +140,8 @@ def leak_free_holdout(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def flag_threshold_curve(spark: SparkSession, folder: str) -> DataFrame:
-    """That model's precision and recall per flagging threshold, to size the retention list."""
-    scored = leak_free_holdout(spark, folder)
-    return metrics.threshold_curve(scored.where(F.col("split") == TEST))
+    """The run's precision and recall per flagging threshold, to size the retention list."""
+    return selection.threshold_curve(_features(spark, folder), _ROW_KEY)
 
 
 def feature_drift(spark: SparkSession, folder: str) -> DataFrame:

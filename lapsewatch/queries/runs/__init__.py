@@ -3,24 +3,33 @@
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lapsewatch.jobs import churn
+from lapsewatch.jobs.features import write_feature_table
 from lapsewatch.jobs.updates import FeatureStore, later_deliveries
 from lapsewatch.model import metrics
 from lapsewatch.model.splitting import labelled
 from lapsewatch.model.training import train
+from lapsewatch.operators.joins import lookup
 from lapsewatch.plans import watchlist
 from lapsewatch.plans.households import PLAN_KEY
 from lapsewatch.plans.programs import CODE, WORKBOOK_POSITION
+from lapsewatch.schemas import KNOWN_IN_ADVANCE
 from lapsewatch.session import concurrently
+from lapsewatch.settings import ModelSettings
+from lapsewatch.sources.feature_csv import feature_rows
+from lapsewatch.sources.files import as_text, read_files
 from lapsewatch.sources.tables import Tables
 from lapsewatch.storage.outputs import Output
-from lapsewatch.storage.reports import RunOutputs
+from lapsewatch.storage.reports import FLAGGED, RunOutputs
 from lapsewatch.storage.scratch import scratch_folder
 
 # Fixed dates make these queries repeatable; the jobs behind them take any date.
 RUN_DATE = date(2024, 1, 15)
 PREVIOUS_RUN_DATE = date(2023, 9, 15)
+# A short list from a model that isn't told the tenure.
+RETENTION_SETTINGS = ModelSettings(features=(*KNOWN_IN_ADVANCE, "profesion_tomador"), threshold=0.7)
 
 
 def churn_run_from_workbooks(spark: SparkSession, folder: str) -> DataFrame:
@@ -63,7 +72,8 @@ def publish_flagged_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that the baseline rule flags, as they read back from the dated CSV."""
     flagged = churn.flagged_rows(_predicted_by_rule(spark, folder)).drop("label")
     outputs = RunOutputs(spark, scratch_folder(spark, "run"), RUN_DATE)
-    outputs.write_flagged(flagged)
+    with outputs.publishing() as draft:
+        draft.write_flagged(flagged)
     return outputs.read_flagged(flagged.schema)
 
 
@@ -72,10 +82,51 @@ def publish_run_report(spark: SparkSession, folder: str) -> DataFrame:
     predicted = _predicted_by_rule(spark, folder)
     outputs = RunOutputs(spark, scratch_folder(spark, "run"), RUN_DATE)
     scores = metrics.rounded_scores(predicted).first().asDict()
-    outputs.write_report(churn.flagged_rows(predicted), scores)
+    with outputs.publishing() as draft:
+        draft.write_report(churn.flagged_rows(predicted), scores)
     return outputs.read_report()
 
 
+def publish_retention_list(spark: SparkSession, folder: str) -> DataFrame:
+    """A run with chosen features and threshold: every labelled row, and whether it is `listed`.
+
+    `entradas` counts the row's code in the published CSV, read back like any delivered file.
+    """
+    run = churn.run_from_tables(
+        *Tables(spark, folder).raw_inputs(),
+        scratch_folder(spark, "run"),
+        RUN_DATE,
+        model_settings=RETENTION_SETTINGS,
+        business_headers=True,
+    )
+    published = feature_rows(as_text(read_files(spark, f"{run.outputs.path}/{FLAGGED}", "csv")))
+    return lookup(run.labelled, published.groupBy(CODE).count(), [CODE]).select(
+        "fila",
+        *PLAN_KEY,
+        CODE,
+        "label",
+        "split",
+        "probability",
+        ((F.col("label") == 0) & (F.col("prediction") == 1)).alias("listed"),
+        F.zeroifnull("count").alias("entradas"),
+    )
+
+
+def fees_at_risk(spark: SparkSession, folder: str) -> DataFrame:
+    """The last fees of the programs that `churn_run` flags, by locality and plan."""
+    inputs = Tables(spark, folder).raw_inputs()
+    run = churn.run_from_tables(*inputs, scratch_folder(spark, "run"), RUN_DATE)
+    return watchlist.fees_at_risk(run.active)
+
+
+def predict_cancellation_reason(spark: SparkSession, folder: str) -> DataFrame:
+    """For each active or cancelled feature row, the chance of each reason given a cancellation."""
+    output = scratch_folder(spark, "reasons")
+    features = write_feature_table(*Tables(spark, folder).raw_inputs(), f"{output}/features")
+    chances = churn.forecast_reasons(features, f"{output}/forecast").read("chances")
+    return chances.select("fila", *PLAN_KEY, CODE, "split", "motivo", "probability")
+
+
 def backtest_flags(spark: SparkSession, folder: str) -> DataFrame:
     """Each active program's flag beside whether a later export shows it cancelled."""
     tables = Tables(spark, folder)

@@ -84,11 +84,18 @@ NUMBERS = (
     "promedio_edad_inscritos",
 )
 FEATURES = (*CATEGORIES, *NUMBERS)
+# The tenure is cut short by the very cancellation that a model is to predict.
+KNOWN_IN_ADVANCE = tuple(name for name in FEATURES if name != "duracion")
 
 
-def _camel_cased(name: str, kind: T.DataType) -> FileColumn:
+def camel_case(name: str) -> str:
+    """A column's header in the business's own feature files."""
     first, *others = name.split("_")
-    return FileColumn(first + "".join(word.capitalize() for word in others), name, kind)
+    return first + "".join(word.capitalize() for word in others)
+
+
+def _camel_cased(name: str, kind: T.DataType) -> FileColumn:
+    return FileColumn(camel_case(name), name, kind)
 
 
 FEATURE_FILE = (

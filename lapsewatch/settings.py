@@ -2,6 +2,8 @@
 
 from dataclasses import dataclass
 
+from lapsewatch.schemas import FEATURES
+
 
 @dataclass(frozen=True)
 class FeatureSettings:
@@ -31,8 +33,19 @@ class FeatureSettings:
 
 @dataclass(frozen=True)
 class ModelSettings:
-    """Size of the boosted-tree ensemble, and the seeds and share behind its training set."""
+    """The boosted-tree ensemble, what it learns from, and the seeds behind its training set.
+
+    Attributes:
+        features: The columns that the model reads. Those of type text are categories.
+        threshold: The probability above which a row is predicted to cancel.
+        partitions: Over how many tasks the training rows are dealt. MLlib samples rows per
+            partition, so this is part of the model, like a seed, and follows neither the cluster
+            nor the data. Allow about one per million training rows.
+    """
 
+    features: tuple[str, ...] = FEATURES
+    threshold: float = 0.5
+    partitions: int = 4
     trees: int = 300
     max_depth: int = 7
     learning_rate: float = 0.1
@@ -44,7 +57,10 @@ class ModelSettings:
     fit_seed: int = 0
 
     def __post_init__(self) -> None:
-        if not 0 < self.test_share < 1:
-            raise ValueError("test_share must lie between 0 and 1")
+        for name in ("test_share", "threshold"):
+            if not 0 < getattr(self, name) < 1:
+                raise ValueError(f"{name} must lie between 0 and 1")
+        if not self.features or len(set(self.features)) < len(self.features):
+            raise ValueError("features must name at least one column, and none twice")
         if self.balance_seed == self.split_seed:
             raise ValueError("balance_seed and split_seed must differ to give independent draws")

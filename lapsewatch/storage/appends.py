@@ -1,0 +1,60 @@
+"""Stored tables that only grow, batch by batch."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+
+from lapsewatch.storage.outputs import Commit, Output
+
+_MERGED = "merged"
+
+
+class AppendedTables:
+    """The commits of an `Output`, read as one.
+
+    Whenever `fan_in` commits stand for equally many batches, `compact` rewrites them as one. So
+    both the folders to read and the times that a row is rewritten grow only logarithmically.
+    """
+
+    def __init__(self, output: Output, tables: Sequence[str], fan_in: int = 16) -> None:
+        self.output = output
+        self._tables = tables
+        self._fan_in = fan_in
+
+    def last_batch(self) -> str:
+        """The label of the newest batch; empty without any."""
+        return self.output.last_label(skipping=_MERGED)
+
+    def read(self, table: str) -> DataFrame:
+        """The named table of all batches together."""
+        folders = [commit.folder for commit in self._live()]
+        return self._read(table, folders or [self.output.current()])
+
+    def compact(self) -> None:
+        """Merge the newest commits, as long as there are enough of one size."""
+        while len(newest := self._live()[: self._fan_in]) == self._fan_in:
+            first, batches = _extent(newest[-1])
+            if batches != _extent(newest[0])[1]:
+                return
+            folders = [commit.folder for commit in newest]
+            merged = {table: self._read(table, folders) for table in self._tables}
+            self.output.write(merged, f"{_MERGED}-{first}-{batches * self._fan_in}")
+
+    def _live(self) -> list[Commit]:
+        """The commits that no later one has taken in, newest first."""
+        live, before = [], None
+        while commit := next(self.output.commits(before=before), None):
+            live.append(commit)
+            before, _ = _extent(commit)
+        return live
+
+    def _read(self, table: str, folders: Sequence[str]) -> DataFrame:
+        return self.output.spark.read.parquet(*[f"{folder}/{table}" for folder in folders])
+
+
+def _extent(commit: Commit) -> tuple[int, int]:
+    """The number of the first commit that this one stands for, and how many batches it holds."""
+    if not commit.label.startswith(_MERGED):
+        return commit.number, 1
+    _, first, batches = commit.label.split("-")
+    return int(first), int(batches)

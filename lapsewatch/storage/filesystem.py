@@ -21,6 +21,21 @@ def names_descending(spark: SparkSession, pattern: str) -> Iterator[str]:
         yield entry.getPath().getName()
 
 
+def exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder at this location."""
+    store, path = resolve(spark, location)
+    return store.exists(path)
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Rename a folder, failing if its new name is taken."""
+    store, old = resolve(spark, source)
+    _, new = resolve(spark, target)
+    store.mkdirs(new.getParent())
+    if store.exists(new) or not store.rename(old, new):
+        raise OSError(f"can't move {source} to {target}")
+
+
 def create_marker(spark: SparkSession, location: str) -> None:
     """Create an empty file, failing if there is one already."""
     store, path = resolve(spark, location)

@@ -1,15 +1,21 @@
 """The dated outputs of a churn run, written and read by all executors in parallel.
 
-Each is an `Output` named after the run date, so a rerun replaces that date's files and no others:
+A run lies at paths that follow from its date alone, where any reader finds exactly one run:
 
-    flagged-<date>/     the flagged rows as CSV with a header
-    report-<date>/      text: `codes`, one line per flagged row, and a `summary`
-    watchlist-<date>/   Parquet: the risk of every active program, flagged or not
+    run-<date>/flagged.csv/   the flagged rows as CSV with a header
+    run-<date>/codes.txt/     one line per flagged row
+    run-<date>/summary.txt/   "name: value" lines with the totals and test scores
+    run-<date>/watchlist/     Parquet: the risk of every active program, flagged or not
+
+All parts are drafted elsewhere and appear by one rename, so they always belong to the same run.
+An earlier run of that date is kept under `_superseded`; other dates aren't touched.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,8 +23,12 @@ from pyspark.sql import types as T
 
 from lapsewatch.functions.values import nan_as_null
 from lapsewatch.operators.reshape import small_table
+from lapsewatch.schemas import camel_case
+from lapsewatch.storage.filesystem import exists, move
 from lapsewatch.storage.outputs import Output
 
+FLAGGED, CODES, SUMMARY, WATCHLIST = "flagged.csv", "codes.txt", "summary.txt", "watchlist"
+
 _CODE = "codigo_programa"
 
 # RFC 4180 quoting. By default Spark escapes quotes with a backslash and trims what it writes.
@@ -32,6 +42,44 @@ _CSV = {
 }
 
 
+@dataclass(frozen=True)
+class RunDraft:
+    """The parts of a run that no reader sees yet."""
+
+    path: str
+    run_date: date
+
+    def write_flagged(self, flagged: DataFrame, business_headers: bool = False) -> None:
+        """Write the rows as CSV. Missing values and empty text become empty fields.
+
+        With `business_headers` the columns are headed in camel case, as in the feature files, so
+        that the jobs which read those accept this file too.
+        """
+        doubles = [name for name, kind in flagged.dtypes if kind == "double"]
+        rows = flagged.withColumns({name: nan_as_null(name) for name in doubles})
+        headed = rows.toDF(*map(camel_case, rows.columns)) if business_headers else rows
+        headed.write.options(**_CSV, emptyValue="").csv(f"{self.path}/{FLAGGED}")
+
+    def write_report(self, flagged: DataFrame, scores: Mapping[str, object]) -> None:
+        """Write every flagged row's code, and a summary with `scores`."""
+        spark = flagged.sparkSession
+        flagged.select(F.col(_CODE).cast("string")).dropna().write.text(f"{self.path}/{CODES}")
+        written = spark.read.text(f"{self.path}/{CODES}")
+        entries, programs = written.agg(F.count("*"), F.count_distinct("value")).first()
+        summary = {
+            "run_date": self.run_date,
+            "total_entradas": entries,
+            "total_programas": programs,
+            **scores,
+        }
+        text = "\n".join(f"{name}: {value}" for name, value in summary.items())
+        small_table(spark, [(text,)], "value string").write.text(f"{self.path}/{SUMMARY}")
+
+    def write_watchlist(self, risks: DataFrame) -> None:
+        """Keep the run's risk per program, for comparing it with later runs and events."""
+        risks.write.parquet(f"{self.path}/{WATCHLIST}")
+
+
 @dataclass(frozen=True)
 class RunOutputs:
     """The outputs under `folder` of the run dated `run_date`."""
@@ -40,48 +88,40 @@ class RunOutputs:
     folder: str
     run_date: date
 
+    @property
+    def path(self) -> str:
+        """Where the published run lies."""
+        return f"{self.folder}/run-{self.run_date.isoformat()}"
+
     def output(self, kind: str) -> Output:
-        """The output `<kind>-<date>`."""
+        """The working tables `<kind>-<date>` beside the run."""
         return Output(self.spark, f"{self.folder}/{kind}-{self.run_date.isoformat()}")
 
-    def write_flagged(self, flagged: DataFrame) -> None:
-        """Write the rows as CSV. Missing values and empty text become empty fields."""
-        doubles = [name for name, kind in flagged.dtypes if kind == "double"]
-        rows = flagged.withColumns({name: nan_as_null(name) for name in doubles})
-        with self.output("flagged").commit() as folder:
-            rows.write.options(**_CSV, emptyValue="").csv(folder)
+    @contextmanager
+    def publishing(self) -> Iterator[RunDraft]:
+        """Yield a draft, which becomes this date's run if the block ends without an error."""
+        name = f"{self.run_date.isoformat()}-{uuid4().hex[:8]}"
+        draft = RunDraft(f"{self.folder}/_drafts/{name}", self.run_date)
+        yield draft
+        if exists(self.spark, self.path):
+            move(self.spark, self.path, f"{self.folder}/_superseded/{name}")
+        move(self.spark, draft.path, self.path)
 
     def read_flagged(self, schema: T.StructType | None = None) -> DataFrame:
-        """The rows that `write_flagged` wrote, with the types of `schema` or else as text."""
+        """The flagged rows, with the names and types of `schema` or else as text."""
         reader = self.spark.read.options(**_CSV, multiLine=True, mode="FAILFAST")
-        return reader.csv(self.output("flagged").current(), schema)
-
-    def write_report(self, flagged: DataFrame, scores: Mapping[str, object]) -> None:
-        """Write every flagged row's code, and a summary of "name: value" lines with `scores`."""
-        codes = flagged.select(F.col(_CODE).cast("string")).dropna()
-        with self.output("report").commit() as folder:
-            codes.write.text(f"{folder}/codes")
-            written = self.spark.read.text(f"{folder}/codes")
-            entries, programs = written.agg(F.count("*"), F.count_distinct("value")).first()
-            summary = {
-                "run_date": self.run_date,
-                "total_entradas": entries,
-                "total_programas": programs,
-                **scores,
-            }
-            text = "\n".join(f"{name}: {value}" for name, value in summary.items())
-            small_table(self.spark, [(text,)], "value string").write.text(f"{folder}/summary")
+        return reader.csv(f"{self.path}/{FLAGGED}", schema)
 
     def read_summary(self) -> dict[str, str]:
         """The lines of the report's summary, by name."""
-        lines = self.spark.read.text(f"{self.output('report').current()}/summary").collect()
+        lines = self.spark.read.text(f"{self.path}/{SUMMARY}").collect()
         return dict(line.value.split(": ", 1) for line in lines)
 
     def read_report(self) -> DataFrame:
         """Per listed code, its `entradas` beside the summary's date, totals and `tasa`."""
         summary = {name: F.lit(value) for name, value in self.read_summary().items()}
         return (
-            self.spark.read.text(f"{self.output('report').current()}/codes")
+            self.spark.read.text(f"{self.path}/{CODES}")
             .groupBy(F.col("value").cast("bigint").alias(_CODE))
             .agg(
                 F.count("*").alias("entradas"),
@@ -92,10 +132,6 @@ class RunOutputs:
             )
         )
 
-    def write_watchlist(self, risks: DataFrame) -> None:
-        """Keep the run's risk per program, for comparing it with later runs and events."""
-        self.output("watchlist").write({"programs": risks})
-
     def read_watchlist(self) -> DataFrame:
-        """What `write_watchlist` kept."""
-        return self.output("watchlist").read("programs")
+        """The risk of every active program."""
+        return self.spark.read.parquet(f"{self.path}/{WATCHLIST}")

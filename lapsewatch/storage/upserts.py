@@ -42,10 +42,17 @@ class UpsertTable:
         """Whether the batch with this label is in the table."""
         return self._output.has(label)
 
+    def last_batch(self) -> str:
+        """The label of the newest batch; empty without any."""
+        return self._output.last_label(skipping=_COMPACTED)
+
     def upsert(self, batch: DataFrame, label: str) -> None:
         """Apply a batch atomically, unless one with this label was applied before."""
-        if self.has(label):
-            return
+        if not self.has(label):
+            self.append(batch, label)
+
+    def append(self, batch: DataFrame, label: str) -> None:
+        """Apply a batch that is known to be new, without searching the earlier labels."""
         with self._output.commit(label) as folder:
             batch.write.parquet(folder)
         if len(self._output.folders(since=_COMPACTED)) > self._max_batches:

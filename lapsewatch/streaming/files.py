@@ -11,6 +11,7 @@ from lapsewatch.plans.programs import CODE
 from lapsewatch.plans.watchlist import risk_by_program
 from lapsewatch.sources.feature_csv import feature_rows
 from lapsewatch.sources.workbooks import Layout
+from lapsewatch.storage.appends import AppendedTables
 from lapsewatch.storage.outputs import Output
 from lapsewatch.streaming.sinks import StreamJob, batch_label, batch_writer, upsert_into
 
@@ -23,19 +24,20 @@ def land_arriving_workbooks(files: DataFrame, layout: Layout, folder: str) -> St
     landed = _landed(files.sparkSession, folder)
 
     def commit(arrived: DataFrame, number: int) -> None:
-        if not landed.has(batch_label(number)):
-            land_workbooks(arrived, layout, landed.folder, batch_label(number))
+        if landed.last_batch() != batch_label(number):
+            land_workbooks(arrived, layout, landed.output.folder, batch_label(number))
+        landed.compact()
 
-    return StreamJob(batch_writer(files, folder, commit), lambda: landed.read_appended("files"))
+    return StreamJob(batch_writer(files, folder, commit), lambda: landed.read("files"))
 
 
 def landed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """All rows that `land_arriving_workbooks` has landed in `folder`."""
-    return _landed(spark, folder).read_appended("rows")
+    return _landed(spark, folder).read("rows")
 
 
-def _landed(spark: SparkSession, folder: str) -> Output:
-    return Output(spark, f"{folder}/landed")
+def _landed(spark: SparkSession, folder: str) -> AppendedTables:
+    return AppendedTables(Output(spark, f"{folder}/landed"), ["rows", "files"])
 
 
 def score_arriving_files(

@@ -7,6 +7,7 @@ stream's checkpoint lies beside the table, so that the two are kept and moved to
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -50,49 +51,26 @@ def batch_label(number: int) -> str:
 
 def upsert_into(totals: DataFrame, keys: Sequence[str], folder: str) -> StreamJob:
     """Keep a streaming aggregation's current row per key in `folder`, writing only what changes."""
+    newest = partial(last_per_key, keys=keys, order=[_BATCH])
+    table = UpsertTable(totals.sparkSession, f"{folder}/table", keys, newest)
 
-    def numbered(changed: DataFrame, number: int) -> DataFrame:
-        return changed.withColumn(_BATCH, F.lit(number).cast("long"))
+    def commit(changed: DataFrame, number: int) -> None:
+        if table.last_batch() == batch_label(number):
+            # The aggregation saves its state only when its output is read through.
+            changed.write.format("noop").mode("append").save()
+        else:
+            numbered = changed.withColumn(_BATCH, F.lit(number).cast("long"))
+            table.append(numbered, batch_label(number))
 
-    return _store(totals, keys, folder, numbered, lambda rows: last_per_key(rows, keys, [_BATCH]))
+    return StreamJob(batch_writer(totals, folder, commit), lambda: table.read().drop(_BATCH))
 
 
 def count_distinct_into(rows: DataFrame, keys: Sequence[str], name: str, folder: str) -> StreamJob:
-    """Keep the number of distinct `rows` per key in `folder`, as the column `name`.
+    """Keep the distinct `rows` in `folder`, and read them as their number per key, called `name`.
 
     A streaming `dropDuplicates` would send all copies of a row to one task, whereas an aggregation
-    reduces them first. In a stream the current time is that of the micro-batch, also when it is
-    replayed, so a row is new exactly if it was first and last seen at the same time.
+    reduces them first.
     """
-    sightings = (
-        rows.withColumn("_seen", F.current_timestamp())
-        .groupBy(*rows.columns)
-        .agg((F.min("_seen") == F.max("_seen")).alias("_is_new"))
-    )
-
-    def increments(changed: DataFrame, _: int) -> DataFrame:
-        return changed.where("_is_new").groupBy(*keys).agg(F.count("*").alias(name))
-
-    def total(stored: DataFrame) -> DataFrame:
-        return stored.groupBy(*keys).agg(F.sum(name).alias(name))
-
-    return _store(sightings, keys, folder, increments, total)
-
-
-def _store(
-    aggregation: DataFrame,
-    keys: Sequence[str],
-    folder: str,
-    to_batch: Callable[[DataFrame, int], DataFrame],
-    merge: Callable[[DataFrame], DataFrame],
-) -> StreamJob:
-    table = UpsertTable(aggregation.sparkSession, f"{folder}/table", keys, merge)
-
-    def commit(changed: DataFrame, number: int) -> None:
-        if table.has(batch_label(number)):
-            # The aggregation saves its state only when its output is read through.
-            changed.write.format("noop").mode("append").save()
-        else:
-            table.upsert(to_batch(changed, number), batch_label(number))
-
-    return StreamJob(batch_writer(aggregation, folder, commit), lambda: table.read().drop(_BATCH))
+    stored = upsert_into(rows.groupBy(*rows.columns).count(), rows.columns, folder)
+    total = F.count("*").alias(name)
+    return StreamJob(stored.writer, lambda: stored.read().groupBy(*keys).agg(total))

@@ -1,23 +1,26 @@
 """The Spark session and the data that all tests share."""
 
 import os
+from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
 
-from lapsewatch.operators.joins import BROADCAST_LIMIT
-from lapsewatch.session import session_builder
+from lapsewatch.jobs import churn
+from lapsewatch.session import concurrently, session_builder
 from lapsewatch.sources.tables import Tables
 from tests import made_up
-from tests.support import configured
+from tests.support import AS_ON_A_CLUSTER, configured
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (
         session_builder("lapsewatch-tests")
         .master("local[*]")
         .config("spark.driver.memory", "6g")
+        .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -53,17 +56,22 @@ def tables(request) -> Tables:
     return request.getfixturevalue(request.param)
 
 
+@pytest.fixture(scope="session")
+def full_runs(small, tmp_path_factory) -> dict[str, churn.ChurnRun]:
+    """A run with the production model from each kind of input. They take minutes, side by side."""
+    workbooks = small.read("export_workbooks"), small.read("roster_workbooks"), small.stop_words()
+    jobs = {
+        "features": partial(churn.run_from_features, small.read("prepared_features")),
+        "tables": partial(churn.run_from_tables, *small.raw_inputs()),
+        "workbooks": partial(churn.run_from_workbooks, *workbooks),
+    }
+    day = date(2024, 1, 15)
+    runs = [partial(job, str(tmp_path_factory.mktemp(name)), day) for name, job in jobs.items()]
+    return dict(zip(jobs, concurrently(small.spark, runs)))
+
+
 @pytest.fixture
 def as_on_a_cluster(spark):
-    """Make small data take the paths of large data: no broadcasts, and many partitions.
-
-    The time zone has daylight saving, which must not affect zoneless times.
-    """
-    settings = {
-        BROADCAST_LIMIT: "-1",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.session.timeZone": "America/Santiago",
-    }
-    with configured(spark, settings):
+    """Make small data take the paths of large data."""
+    with configured(spark, AS_ON_A_CLUSTER):
         yield

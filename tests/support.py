@@ -9,9 +9,18 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from lapsewatch.operators.joins import BROADCAST_LIMIT
 from lapsewatch.operators.reshape import small_table
 from lapsewatch.schemas import TABLES
 
+# No broadcasts and many partitions. The zone's daylight saving must not affect zoneless times.
+AS_ON_A_CLUSTER = {
+    BROADCAST_LIMIT: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.session.timeZone": "America/Santiago",
+}
+
 
 @contextmanager
 def configured(spark, settings: dict[str, str]):

@@ -1,25 +1,43 @@
 """Every query that has an SQL definition returns what that definition states."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from lapsewatch.queries.catalog import all_queries
 from lapsewatch.queries.definitions import definition, has_definition
-from tests.support import assert_same_table, run_sql
+from tests.support import AS_ON_A_CLUSTER, assert_same_table, configured, run_sql
 
 QUERIES = all_queries()
 DEFINED = sorted(filter(has_definition, QUERIES))
 
 
-def check(name, tables):
-    result = QUERIES[name](tables.spark, tables.folder)
-    assert_same_table(result, run_sql(definition(name), tables.folder))
+def run_all(tables) -> dict[str, Future]:
+    """Run the queries side by side. Each one's error is raised in its own test."""
+
+    def run(name: str):
+        return QUERIES[name](tables.spark, tables.folder).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in DEFINED}
+
+
+@pytest.fixture(scope="module")
+def sample_results(small):
+    return run_all(small)
+
+
+@pytest.fixture(scope="module")
+def dirty_results(dirty):
+    with configured(dirty.spark, AS_ON_A_CLUSTER):
+        return run_all(dirty)
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables(name, small):
-    check(name, small)
+def test_on_sample_tables(name, small, sample_results):
+    assert_same_table(sample_results[name].result(), run_sql(definition(name), small.folder))
 
 
 @pytest.mark.parametrize("name", DEFINED)
-def test_on_dirty_tables_without_broadcasts(name, dirty, as_on_a_cluster):
-    check(name, dirty)
+def test_on_dirty_tables_without_broadcasts(name, dirty, dirty_results):
+    assert_same_table(dirty_results[name].result(), run_sql(definition(name), dirty.folder))

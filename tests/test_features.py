@@ -10,6 +10,7 @@ from lapsewatch.plans import features, households, invoices, programs
 from lapsewatch.plans.attempts import SUCCESS
 from lapsewatch.schemas import MissingColumnsError
 from lapsewatch.settings import FeatureSettings
+from lapsewatch.storage.outputs import Output
 from tests.made_up import STOP_WORDS, program, table
 from tests.support import assert_same_table, tuples
 
@@ -92,7 +93,11 @@ def test_the_written_table_counts_every_frequent_category(spark, tmp_path):
         ],
     )
     written = jobs.write_feature_table(rows, roster, STOP_WORDS, str(tmp_path))
-    further = ["comentario_porton", "q_profesion_guia", "q_parentesco_tia"]
+    meanings = Output(spark, str(tmp_path)).read("columns").collect()
+    names = {(row.familia, row.categoria): row.columna for row in meanings}
+    expected = ("comentario", "Portón"), ("parentesco", "tia"), ("profesion", "guia")
+    further = [names.pop(category) for category in expected]
+    assert not names and further[2].startswith("q_profesion_guia_")
     assert written.columns == ["fila", "estado_actual", *features.FIXED_COLUMNS, *further]
     assert tuples(written, "fila", "nombre_plan", "hijo", "promedio_edad_inscritos", *further) == [
         (1, "oro", "1", 8.0, 2, 1, 1),
@@ -107,7 +112,7 @@ def test_the_written_table_counts_every_frequent_category(spark, tmp_path):
 
 
 def test_empty_inputs_give_an_empty_table(spark):
-    built = features.build(export(spark), table(spark, "member_roster", []), STOP_WORDS)
+    built = features.build(export(spark), table(spark, "member_roster", []), STOP_WORDS).features
     assert built.columns == ["fila", "estado_actual", *features.FIXED_COLUMNS]
     assert built.isEmpty()
 
@@ -134,7 +139,7 @@ def test_the_wide_attempt_table_has_every_invoiced_program(spark, tmp_path):
 
 def test_every_export_row_is_either_kept_or_quarantined_whole(dirty, tmp_path):
     raw, roster, stop_words = dirty.raw_inputs()
-    kept = features.build(raw, roster, stop_words)
+    kept = features.build(raw, roster, stop_words).features
     quarantine = jobs.quarantine_excluded_rows(raw, roster, stop_words, str(tmp_path))
     excluded = quarantine.read("rows")
     assert_same_table(excluded.drop("motivo"), raw.join(kept, "fila", "anti"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lapsewatch.model import encoding, metrics, selection
 from lapsewatch.model.encoding import OrdinalCodes, Scaling
 from lapsewatch.model.splitting import ClassBalanceError, labelled, with_split
-from lapsewatch.model.training import ChurnModel, train
+from lapsewatch.model.training import ChurnModel, Holdout, train
 from lapsewatch.operators.reshape import small_table
 from lapsewatch.queries import model as queries
 from lapsewatch.schemas import FEATURES, HOUSEHOLD_COUNTS, MissingColumnsError
@@ -33,9 +33,10 @@ def area_under_curve(scored) -> float:
 
 
 @pytest.fixture(scope="module")
-def trained(small):
-    """The production model, at its full size."""
-    return train(small.read("prepared_features"), ["fila"])
+def trained(small, full_runs):
+    """The production model, at its full size, and the split behind it."""
+    holdout = Holdout.of(small.read("prepared_features"), ["fila"], ModelSettings())
+    return full_runs["features"].model, holdout
 
 
 @pytest.mark.parametrize(

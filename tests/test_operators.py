@@ -21,10 +21,10 @@ from lapsewatch.operators.ordered import (
     sum_after,
     sum_before,
 )
-from lapsewatch.operators.reshape import small_table, spread
+from lapsewatch.operators.reshape import one_row_per_number, small_table, spread
 from lapsewatch.operators.sampling import exact_sample, random_draw
 from lapsewatch.operators.similarity import one_edit_pairs
-from tests.support import assert_same_table, configured, edit_distance, tuples
+from tests.support import assert_same_table, configured, edit_distance, evaluate, tuples
 
 
 def test_one_row_per_key(spark):
@@ -92,16 +92,19 @@ def test_a_value_at_the_threshold_is_not_pooled(spark):
     assert_same_table(categories.pool_rare_values(pooled, ["plan"], 0.01), pooled)
 
 
-def test_column_names_are_plain_and_distinct():
-    names = categories.column_names("q", ["Día 1.", "dia 1", "¿?", "", "Guía bilingüe"])
-    assert names["Guía bilingüe"] == "q_guia_bilingue"
-    assert len(set(names.values())) == 5
-    assert all(name.isidentifier() and name.islower() for name in names.values())
+def test_column_names_are_plain_distinct_and_fixed_by_their_value(spark):
+    values = ["Dirección errada", "Día 1.", "dia 1", "¿?", "", "Guía bilingüe"]
+    names = evaluate(spark, lambda value: categories.column_name(F.lit("q"), value), values)
+    assert names[0] == "q_direccion_errada_8a658162"
+    assert names[-1].startswith("q_guia_bilingue_")
+    assert len(set(names)) == len(values)
+    assert all(name.isidentifier() and name.islower() and "__" not in name for name in names)
 
 
-def test_too_wide_a_pivot_is_an_error(spark):
-    with pytest.raises(ValueError, match="frequent"):
-        categories.pivot_values(spark.range(categories.MAX_PIVOT_COLUMNS + 1))
+def test_long_runs_are_expanded_whole(spark):
+    runs = small_table(spark, [(5, 200_000), (-1, 1), (0, None)], "first bigint, size bigint")
+    numbered = one_row_per_number(runs, "number", F.col("first"), F.col("size"))
+    assert sorted(numbered.toArrow()["number"].to_pylist()) == [-1, *range(5, 200_005)]
 
 
 @pytest.mark.parametrize("size", [0, 1, 31_415, 99_999, 100_000])

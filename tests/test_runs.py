@@ -1,9 +1,12 @@
 """Whole runs through the command line, and what they publish.
 
 These tests follow the data from files to outputs, for which a few trees are enough. The full-size
-model is tested in `test_model`.
+model is tested in `test_full_runs`.
 """
 
+import os
+import subprocess
+import sys
 from datetime import date
 
 import pytest
@@ -11,15 +14,17 @@ import pytest
 from lapsewatch.cli import main
 from lapsewatch.jobs import churn
 from lapsewatch.jobs.updates import FeatureStore
+from lapsewatch.model.training import ChurnModel, train
 from lapsewatch.operators.reshape import small_table
 from lapsewatch.plans import watchlist
 from lapsewatch.plans.features import FIXED_COLUMNS
-from lapsewatch.schemas import FEATURE_FILE
+from lapsewatch.schemas import FEATURE_FILE, MissingColumnsError
 from lapsewatch.settings import ModelSettings
-from lapsewatch.sources.feature_csv import feature_rows
+from lapsewatch.sources.feature_csv import feature_rows, read_feature_csv
 from lapsewatch.storage.outputs import Output
 from lapsewatch.storage.reports import RunOutputs
 from lapsewatch.streaming.files import landed_rows
+from tests.made_up import STOP_WORDS, program, table
 from tests.support import assert_same_table, tuples, unpack_files
 
 RUN_DATE = date(2024, 3, 1)
@@ -47,6 +52,53 @@ def test_a_run_scores_every_active_row_and_publishes_the_flagged(dirty, tmp_path
     assert {"recall", "f1", "auc", "pct_activo", "pct_inactivo"} <= set(run.outputs.read_summary())
 
 
+def test_a_run_with_chosen_features_threshold_and_headers(tiny, tmp_path):
+    features = tiny.read("prepared_features").selectExpr("*", "upper(localidad) AS zona_venta")
+    settings = ModelSettings(features=("zona_venta", "gestion_exitosa"), threshold=0.7, trees=3)
+    run = churn.run_from_features(features, str(tmp_path), RUN_DATE, settings, True)
+    assert run.model.encoder.features == ["zona_venta", "gestion_exitosa"]
+
+    path = f"{tmp_path}/run-{RUN_DATE}/flagged.csv"
+    assert {"zonaVenta", "results"} <= set(tiny.spark.read.csv(path, header=True).columns)
+    expected = tuples(run.active.where("probability > 0.7"), "codigo_programa")
+    assert tuples(read_feature_csv(tiny.spark, path), "codigo_programa") == expected
+    assert 0 < len(expected) < run.active.where("probability > 0.5").count()
+
+    run.model.save(saved := Output(tiny.spark, f"{tmp_path}/model"))
+    assert_same_table(ChurnModel.load(saved).score(features), run.model.score(features))
+    with pytest.raises(MissingColumnsError, match="zona_venta"):
+        churn.run_from_features(features.drop("zona_venta"), str(tmp_path), RUN_DATE, settings)
+
+
+def test_the_model_is_the_same_on_another_number_of_cores(small, tmp_path):
+    path, features = f"{small.folder}/prepared_features.parquet", small.read("prepared_features")
+    cores = 2 if small.spark.sparkContext.defaultParallelism == 1 else 1
+    options = f"--master local[{cores}] --conf spark.checkpoint.dir={tmp_path}/shared pyspark-shell"
+    fit = ["fit", f"--features={path}", f"--output={tmp_path}/model", "--trees=4", "--partitions=5"]
+    environment = os.environ | {"PYSPARK_SUBMIT_ARGS": options, "PYTHONPATH": ":".join(sys.path)}
+    subprocess.run([sys.executable, "-m", "lapsewatch", *fit], env=environment, check=True)
+
+    elsewhere = ChurnModel.load(Output(small.spark, f"{tmp_path}/model"))
+    here, _ = train(features, ["fila"], ModelSettings(trees=4, partitions=5))
+    assert_same_table(*[m.score(features).select("fila", "probability") for m in (here, elsewhere)])
+
+
+def test_a_roster_whose_1200_professions_are_all_frequent_still_gives_a_run(spark, tmp_path):
+    statuses = ["Inactivo - Costo", "Activo - Vigente", "Activo - Vigente"]
+    export = [program(n, estado_actual=statuses[n % 3]) for n in range(30)]
+    roster = [
+        {"nombre_tomador": f"Holder {n % 30}", "profesion_inscrito": chr(0x4E00 + n)}
+        for n in range(1_200)
+    ]
+    inputs = table(spark, "program_export", export), table(spark, "member_roster", roster)
+    run = churn.run_from_tables(
+        *inputs, STOP_WORDS, str(tmp_path), RUN_DATE, model_settings=ModelSettings(trees=2)
+    )
+    written = run.outputs.output("features").read("features")
+    assert sum(name.startswith("q_profesion_") for name in written.columns) == 1_200
+    assert (written.count(), run.active.count()) == (30, 20)
+
+
 def test_from_folders_of_workbooks(small, tmp_path, capsys):
     exports = unpack_files(small.read("export_workbooks"), tmp_path / "exports")
     rosters = unpack_files(small.read("roster_workbooks"), tmp_path / "rosters")
@@ -132,6 +184,24 @@ def test_changes_between_two_watchlists(spark):
     ]
 
 
+def test_fees_at_risk_count_each_program_once_by_its_first_row(spark):
+    rows = [
+        (1, None, "a", 1, "sur", "plata", 99.0, 1),
+        (1, "Oro", "b", 1, "norte", "oro", 10.0, 0),
+        (2, "Oro", "a", 2, "norte", "oro", 30.0, 0),
+        (3, "A", "a", 2, "sur", "plata", 99.0, 0),
+        (4, None, None, 3, "nan", "", 5.0, 0),
+    ]
+    schema = (
+        "fila long, plan_raw string, profesion_raw string, codigo_programa long, "
+        "localidad string, nombre_plan string, valor_ultima_cuota double, results int"
+    )
+    assert tuples(watchlist.fees_at_risk(small_table(spark, rows, schema))) == [
+        ("nan", "", 1, 5.0, 0, 0.0, 0.0),
+        ("norte", "oro", 2, 40.0, 1, 10.0, 0.25),
+    ]
+
+
 def test_flags_against_later_cancellations(spark):
     statuses = [(1, "Inactivo - Costo"), (1, "Inactivo"), (1, "Activo"), (2, None), (9, "Inactivo")]
     later = small_table(spark, statuses, "codigo_programa bigint, estado_actual string")

@@ -8,9 +8,11 @@ import pytest
 
 from lapsewatch.operators.dedup import last_per_key
 from lapsewatch.operators.reshape import small_table
+from lapsewatch.storage import outputs
+from lapsewatch.storage.appends import AppendedTables
 from lapsewatch.storage.outputs import Output
 from lapsewatch.storage.reports import RunOutputs
-from lapsewatch.storage.scratch import materialize, shared_folder
+from lapsewatch.storage.scratch import materialize, shared_folder, short_lived_folder
 from lapsewatch.storage.upserts import UpsertTable
 from tests.support import tuples
 
@@ -28,7 +30,32 @@ def test_a_stop_leaves_the_earlier_output_in_force(spark, tmp_path):
 
     output.write({"rows": spark.range(3)})
     assert output.read("rows").count() == 3
-    assert output.read_appended("rows").count() == 5
+    assert AppendedTables(output, ["rows"]).read("rows").count() == 5
+
+
+def test_the_newest_commit_is_found_without_listing_the_old_ones(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(outputs, "_MARKERS_PER_PAGE", 4)
+    output = Output(spark, str(tmp_path))
+    for number in range(1, 43):
+        with output.commit(f"n{number}"):
+            assert output.last_label() == (f"n{number - 1}" if number > 1 else "")
+    assert [commit.number for commit in output.commits()] == list(range(42, 0, -1))
+    assert output.has("n1") and next(output.commits(before=8)).number == 7
+
+    listing = Mock(wraps=outputs.names_descending)
+    monkeypatch.setattr(outputs, "names_descending", listing)
+    assert output.last_label() == "n42" and listing.call_count == 1
+
+
+def test_appended_batches_are_merged_into_few_folders(spark, tmp_path):
+    tables = AppendedTables(Output(spark, str(tmp_path)), ["rows"], fan_in=2)
+    for number in range(7):
+        tables.output.write({"rows": spark.range(number, number + 1, 1, 1)}, f"batch{number}")
+        tables.compact()
+        rows = tables.read("rows")
+        assert tables.last_batch() == f"batch{number}"
+        assert tuples(rows) == [(each,) for each in range(number + 1)]
+        assert len({Path(file).parent for file in rows.inputFiles()}) == (number + 1).bit_count()
 
 
 @pytest.mark.parametrize("large", [False, True])
@@ -58,24 +85,33 @@ def test_flagged_csv_reads_back_without_loss(spark, tmp_path):
     texts = ["#ñandú 🙂", " a ", "a,b", '"', '""', "\\", '\\"', "a\nb", "a\r\nb", "\r", "\t", "null"]
     rows = [(text, number * 1e-7 / 3) for number, text in enumerate(texts)]
     table = small_table(spark, [*rows, ("", float("nan"))], "text string, number double")
-    outputs = RunOutputs(spark, str(tmp_path), date(2024, 1, 15))
-    outputs.write_flagged(table)
-    assert tuples(outputs.read_flagged(table.schema)) == [(None, None), *sorted(rows)]
+    run = RunOutputs(spark, str(tmp_path), date(2024, 1, 15))
+    with run.publishing() as draft:
+        draft.write_flagged(table)
+    assert tuples(run.read_flagged(table.schema)) == [(None, None), *sorted(rows)]
 
 
-def test_a_rerun_replaces_only_its_own_date(spark, tmp_path):
-    def publish(day: int, codes: list) -> RunOutputs:
-        outputs = RunOutputs(spark, str(tmp_path), date(2024, 1, day))
+def test_a_rerun_replaces_only_its_own_date_and_a_stop_nothing(spark, tmp_path):
+    def publish(day: int, codes: list, stop: bool = False) -> RunOutputs:
+        run = RunOutputs(spark, str(tmp_path), date(2024, 1, day))
         flagged = small_table(
             spark, [(code, 1) for code in codes], "codigo_programa long, results int"
         )
-        outputs.write_flagged(flagged)
-        outputs.write_report(flagged, {"tasa": 80 + len(codes)})
-        return outputs
+        with run.publishing() as draft:
+            draft.write_flagged(flagged)
+            if stop:
+                raise InterruptedError
+            draft.write_report(flagged, {"tasa": 80 + len(codes)})
+        return run
 
     other = publish(14, [1])
     publish(15, [2, 3])
     rerun = publish(15, [4, 4, None])
+    with pytest.raises(InterruptedError):
+        publish(15, [5], stop=True)
+    any_reader = spark.read.option("recursiveFileLookup", True)
+    assert any_reader.csv(f"{tmp_path}/run-2024-01-15/flagged.csv", header=True).count() == 3
+    assert tuples(any_reader.text(f"{tmp_path}/run-2024-01-15/codes.txt")) == [("4",), ("4",)]
     assert tuples(rerun.read_flagged(), "codigo_programa") == [(None,), ("4",), ("4",)]
     assert tuples(rerun.read_report()) == [(4, 2, date(2024, 1, 15), 2, 1, 83)]
     assert tuples(other.read_report()) == [(1, 1, date(2024, 1, 14), 1, 1, 81)]
@@ -87,9 +123,17 @@ def test_a_rerun_replaces_only_its_own_date(spark, tmp_path):
 
 
 def test_the_report_lists_every_code(spark, tmp_path):
-    outputs = RunOutputs(spark, str(tmp_path), date(2024, 1, 15))
-    outputs.write_report(spark.range(5_000).toDF("codigo_programa"), {"tasa": None})
-    assert outputs.read_report().where("tasa IS NULL").count() == 5_000
+    run = RunOutputs(spark, str(tmp_path), date(2024, 1, 15))
+    with run.publishing() as draft:
+        draft.write_report(spark.range(5_000).toDF("codigo_programa"), {"tasa": None})
+    assert run.read_report().where("tasa IS NULL").count() == 5_000
+
+
+def test_a_short_lived_folder_goes_with_its_block(spark):
+    with short_lived_folder(spark) as folder:
+        spark.range(3).write.parquet(folder)
+        assert Path(folder).is_dir()
+    assert not Path(folder).exists()
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):

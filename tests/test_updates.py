@@ -9,7 +9,9 @@ from lapsewatch.jobs.updates import Delivery, FeatureStore, first_delivery, late
 from lapsewatch.plans.features import FIXED_COLUMNS
 from lapsewatch.queries.definitions import definition
 from lapsewatch.queries.updates import refresh_feature_table
+from lapsewatch.settings import FeatureSettings
 from lapsewatch.storage.outputs import Output
+from tests.made_up import STOP_WORDS, program, table
 from tests.support import assert_same_table, connect, run_sql, tuples
 
 JOBS = {"merge_program_updates": updates.merge_exports, "status_history": updates.extend_history}
@@ -63,7 +65,7 @@ def test_a_refreshed_table_equals_a_rebuilt_one(small):
     assert_same_table(refreshed, rebuilt_from_scratch(small.folder).select(refreshed.columns))
 
 
-def test_refreshing_in_steps_needs_no_old_input(spark, dirty, tmp_path):
+def test_refreshing_in_steps_reduces_the_old_input_once(spark, dirty, tmp_path):
     export, roster, stop_words = dirty.raw_inputs()
     deliveries = later_deliveries(dirty.read("program_updates"))
     store = FeatureStore(spark, str(tmp_path), stop_words)
@@ -71,8 +73,41 @@ def test_refreshing_in_steps_needs_no_old_input(spark, dirty, tmp_path):
     store.refresh(deliveries[1:])
 
     restarted = FeatureStore(spark, str(tmp_path), stop_words)
-    assert_same_table(restarted.create(export.limit(0), roster.limit(0)), original)
+    assert_same_table(restarted.create(export.repartition(3), roster.repartition(2)), original)
+    for part in ("first_digests", "profiles"):
+        assert len(Output(spark, f"{tmp_path}/{part}").folders()) == 1
     restarted.refresh(deliveries)
     columns = ["estado_actual", *FIXED_COLUMNS]
     expected = rebuilt_from_scratch(dirty.folder).select(columns)
     assert_same_table(restarted.read().select(columns), expected)
+
+
+def test_a_changed_roster_export_or_share_rebuilds_the_store(spark, tmp_path):
+    def stored(fee: float, sons: int, share: float) -> list[tuple]:
+        son = {"nombre_tomador": "Holder 1", "parentesco": "Hijo", "sucursal_venta": "Sede"}
+        export = table(spark, "program_export", [program(1, valor_ultima_cuota=fee)])
+        store = FeatureStore(spark, str(tmp_path), STOP_WORDS, FeatureSettings(kinship_share=share))
+        created = store.create(export, table(spark, "member_roster", [son] * sons))
+        assert_same_table(store.read(), created)
+        return tuples(created, "valor_ultima_cuota", "hijo")
+
+    assert stored(fee=10.0, sons=1, share=0.03) == [(10.0, "1")]
+    assert stored(fee=10.0, sons=2, share=0.03) == [(10.0, "2")]
+    assert stored(fee=10.0, sons=2, share=0.9) == [(10.0, "0")]
+    with pytest.raises(ValueError, match="settings"):
+        FeatureStore(spark, str(tmp_path), STOP_WORDS).refresh([])
+    assert stored(fee=20.0, sons=2, share=0.03) == [(20.0, "2")]
+    refreshed = FeatureStore(spark, str(tmp_path), STOP_WORDS).refresh([])
+    assert tuples(refreshed, "valor_ultima_cuota", "hijo") == [(20.0, "2")]
+
+
+@pytest.mark.parametrize("name", JOBS)
+def test_a_stored_table_refuses_another_first_export(spark, tmp_path, name):
+    def start_with(fee: float) -> None:
+        export = table(spark, "program_export", [program(1, valor_ultima_cuota=fee)])
+        JOBS[name](spark, [first_delivery(export)], str(tmp_path))
+
+    start_with(10.0)
+    start_with(10.0)
+    with pytest.raises(updates.ChangedExportError):
+        start_with(20.0)
