@@ -16,6 +16,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +32,8 @@ FEATURES = _BIAS + 1
 _PAIR_DISTANCES = (1, 2)
 # A feature of less value is neutral, and needn't be carried through the epochs.
 _LEAST_VALUE = 0.01
+# The shards' changes are added up in slices of this many numbers.
+_SLICE = 1 << 15
 
 
 @dataclass(frozen=True)
@@ -86,9 +89,11 @@ class ToxicityModel:
         """
         examples = _examples(docs, labels, settings)
         features, values = _feature_values(examples, settings)
-        state = np.zeros((2, len(features)))
+        shared = docs.sparkSession.sparkContext.broadcast((features, values))
+        state = np.zeros((2, len(features)), np.float32)
         for _ in range(settings.epochs):
-            state = state + _epoch(examples, features, values, state, settings)
+            _run_epoch(examples, shared, state, settings)
+        shared.destroy()
         weights = settings.weights(*state) * values
         return cls(features[weights != 0], weights[weights != 0])
 
@@ -182,34 +187,40 @@ def _feature_values(examples: DataFrame, settings: FtrlSettings) -> tuple[np.nda
     value = ratio * ratio * F.when(F.col("feature") < _WORD_BUCKETS, 1).otherwise(settings.pair_value)
     recurring = counted.groupBy("feature").agg(*sums).where("harmless + toxic > 1")
     telling = recurring.where((F.col("feature") != _BIAS) & (value >= _LEAST_VALUE))
-    found = telling.select("feature", value.alias("value")).toArrow().sort_by("feature")
-    return np.append(found["feature"].to_numpy(), _BIAS), np.append(found["value"].to_numpy(), 1.0)
+    compact = telling.select(F.col("feature").cast("int"), value.cast("float").alias("value"))
+    features, values = (column.to_numpy() for column in compact.toArrow().sort_by("feature"))
+    return np.append(features, np.int32(_BIAS)), np.append(values, np.float32(1))
 
 
-def _epoch(
-    examples: DataFrame,
-    features: np.ndarray,
-    values: np.ndarray,
-    state: np.ndarray,
-    settings: FtrlSettings,
-) -> np.ndarray:
-    """The sum of what each shard changes in `state`, whose rows are `z` and `n`."""
-    shared = examples.sparkSession.sparkContext.broadcast((features, values, state))
+def _run_epoch(
+    examples: DataFrame, feature_values: Broadcast, state: np.ndarray, settings: FtrlSettings
+) -> None:
+    """Add to `state`, whose rows are `z` and `n`, what each shard changes in its own copy."""
+    start = examples.sparkSession.sparkContext.broadcast(state)
 
     def advance(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        features, values, start = shared.value
-        numbers, (z, n) = _numbering(features), start.copy()
+        features, values = feature_values.value
+        numbers, (z, n) = _numbering(features), start.value.copy()
         for chunk in text_chunks(batches):
             text, feature = _present(chunk["text"], numbers)
             bounds = text.searchsorted(np.arange(len(chunk) + 1)).tolist()
             for (low, high), toxic in zip(pairwise(bounds), chunk["toxic"].to_pylist()):
                 active = feature[low:high]
                 z[active], n[active] = _step(z[active], n[active], values[active], toxic, settings)
-        yield pa.record_batch({"change": [(np.stack([z, n]) - start).tobytes()]})
-
-    changes = examples.mapInArrow(advance, "change binary").collect()
-    shared.destroy()
-    return sum(np.frombuffer(change).reshape(state.shape) for (change,) in changes)
+        change = (np.stack([z, n]) - start.value).ravel()
+        for first in range(0, len(change), _SLICE):
+            yield pa.record_batch({"first": [first], "change": [change[first:][:_SLICE].tobytes()]})
+
+    def add_up(shards: pa.Table) -> pa.Table:
+        # A fixed order makes the rounding, and so the model, repeatable.
+        total = sum(np.frombuffer(each, np.float32) for each in sorted(shards["change"].to_pylist()))
+        return pa.table({"first": shards["first"][:1], "change": [total.tobytes()]})
+
+    schema = "first bigint, change binary"
+    changes = examples.mapInArrow(advance, schema).groupBy("first").applyInArrow(add_up, schema)
+    for first, change in changes.collect():
+        state.ravel()[first:][:_SLICE] += np.frombuffer(change, np.float32)
+    start.destroy()
 
 
 def _step(
