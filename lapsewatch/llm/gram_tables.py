@@ -13,6 +13,7 @@ from itertools import groupby, pairwise
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -161,9 +162,8 @@ class _Distinct(NamedTuple):
 
     @classmethod
     def of(cls, grams: np.ndarray, parts: int) -> "_Distinct":
-        coded = pa.array(combine(grams.T)).dictionary_encode()
-        codes = coded.indices.to_numpy()
-        part = (coded.dictionary.to_numpy() % parts).astype(np.min_scalar_type(parts))
+        codes, hashes = pd.factorize(combine(grams.T))
+        part = (hashes % parts).astype(np.min_scalar_type(parts))
         order = np.argsort(part, kind="stable")
         rank, example = np.empty_like(order), np.empty_like(order)
         rank[order], example[codes] = np.arange(len(order)), np.arange(len(codes))
@@ -188,13 +188,13 @@ class _Part:
 
     def __init__(self, rows: np.ndarray, n: int) -> None:
         self._n = n
-        self._hashes = pa.array(combine(rows.T[:n]))
+        self._hashes = pd.Index(combine(rows.T[:n]))
+        # The last row, all zeros, answers for the n-grams that aren't there.
         self._values = np.pad(rows[:, n:], ((0, 1), (0, 0)))
 
     def look_up(self, requests: pa.Array) -> pa.Array:
         """For each block of n-grams, a block of their values."""
-        wanted = combine(from_blocks(requests).reshape(-1, self._n).T)
-        rows = pc.index_in(wanted, self._hashes).fill_null(-1).to_numpy()
+        rows = self._hashes.get_indexer(combine(from_blocks(requests).reshape(-1, self._n).T))
         data, bounds = flat_bytes(requests)
         asked = np.flatnonzero(data < 0x80).searchsorted(bounds) // self._n
         return to_blocks(self._values.take(rows, axis=0).ravel(), asked * self._values.shape[1])

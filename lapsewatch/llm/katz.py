@@ -17,6 +17,7 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
@@ -211,10 +212,11 @@ def _token_blocks(docs: DataFrame, numbered: np.ndarray, order: int) -> DataFram
     shared = docs.sparkSession.sparkContext.broadcast(numbered)
 
     def encode(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = pd.Index(shared.value)
         for chunk in text_chunks(batches, _CHUNK_BYTES):
             words = Words.of(chunk["text"])
             hashes, bounds = words.hashes(), bounds_of(words.counts + order)
-            number = pc.index_in(hashes, pa.array(shared.value)).fill_null(-1).to_numpy()
+            number = numbers.get_indexer(hashes)
             ids = np.full(bounds[-1], _START, np.uint64)
             ids[ranges(bounds[:-1] + order - 1, words.counts)] = np.where(
                 number < 0, hashes >> 1, number.astype(np.uint64) + _FIRST_WORD
