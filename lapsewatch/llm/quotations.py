@@ -10,16 +10,18 @@ null text is empty, and a null `conv_id` is a conversation like any other. No st
 conversation in one task.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.columns import let, whole_text
-from lapsewatch.operators.joins import lookup
-from lapsewatch.operators.ordered import OrderedGroups, Running
-from lapsewatch.storage.scratch import materialize
+from lapsewatch.llm.groups import with_group_aggregates
+from lapsewatch.llm.stages import store
+from lapsewatch.operators.ordered import OrderedGroups, Running, sum_after, sum_before
 
-# A shorter passage, such as "yes", doesn't tell where it came from.
-MIN_PASSAGE_CHARS = 12
+# A passage of fewer letters and digits, such as "yes", doesn't tell where it came from.
+MIN_PASSAGE_CHARS = 10
 
 _MARKS = r"(?:[ \t]*+>)"
 # Consecutive lines that begin with the same quote marks, or with none.
@@ -27,62 +29,60 @@ _BLOCK = rf"(?dm)^({_MARKS}*+).*+(?:\n\1(?!{_MARKS}).*+)*+"
 _QUOTED_LINE = rf"(?dm)^{_MARKS}.*+\n?"
 # A line such as "Ann wrote:" that announces a quotation.
 _ATTRIBUTION = (
-    r"(?dm)^.{0,200}(?:wrote|writes|escribió|a écrit|schrieb.{0,80}) ?:[ \t\r]*+\n(?=\s{0,8}>)"
+    r"(?dm)^(?=.*+(?<=:[ \t\r]{0,3})\n\s{0,8}>)"
+    r".{0,200}(?:wrote|writes|escribió|a écrit|schrieb.{0,80}) ?:[ \t\r]*+\n"
 )
-_SENTENCE_BREAK = r"[.!?…。！？]\s|\n[ \t\r]*+\n"
+_SENTENCE_BREAK = r"[.!?…](?:\s|$)|[。！？]|\n[ \t\r]*+\n"
 
 
 def own_text(text: Column) -> Column:
     """A message without its quoted lines, the lines that announce them, and outer white space."""
-    unquoted = F.regexp_replace(F.regexp_replace(text, _ATTRIBUTION, ""), _QUOTED_LINE, "")
-    return F.btrim(unquoted, F.lit(" \t\r\n"))
+    return F.btrim(F.regexp_replace(_unannounced(text), _QUOTED_LINE, ""), F.lit(" \t\r\n"))
 
 
 def hashed_passages(text: Column) -> Column:
-    """A message's sentences and lines, each with its `level`, `passage` hash and `chars`.
+    """A message's passages, each with its quote `level`, its `passage` hash and its `chars`.
 
-    Level 0 is the writer's own text. Case, punctuation and line wrapping don't change a sentence's
-    hash.
+    Level 0 is the writer's own text. The passages are the sentences, whose hashes don't depend on
+    case, punctuation or line wrapping. Own text and unpunctuated quotations also give their lines.
     """
 
-    def of_block(block: Column) -> Column:
-        content = F.regexp_replace(block, f"(?dm)^{_MARKS}++", "")
-        pieces = F.concat(F.split(content, _SENTENCE_BREAK), F.split(content, "\n"))
+    def of_block(block: Column, level: Column) -> Column:
+        def pieces(content: Column) -> Column:
+            by_line = (level == 0) | ~content.rlike(_SENTENCE_BREAK)
+            lines = F.when(by_line, F.split(content, "\n")).otherwise(F.array())
+            return F.concat(F.split(content, _SENTENCE_BREAK), lines)
+
+        def described(plain: Column) -> Column:
+            fields = {"level": level, "passage": F.xxhash64(plain), "chars": F.length(plain)}
+            return F.struct(*[value.alias(name) for name, value in fields.items()])
+
         plain = F.transform(
-            pieces, lambda piece: F.trim(F.regexp_replace(F.lower(piece), r"[^\p{L}\p{N}]+", " "))
+            let(F.regexp_replace(block, f"(?dm)^{_MARKS}++", ""), pieces),
+            lambda piece: F.regexp_replace(F.lower(piece), r"[^\p{L}\p{N}]+", ""),
         )
-        telling = F.filter(plain, lambda piece: F.length(piece) >= MIN_PASSAGE_CHARS)
-
-        def described(level: Column) -> Column:
-            return F.transform(
-                telling,
-                lambda piece: F.struct(
-                    level.alias("level"),
-                    F.xxhash64(piece).alias("passage"),
-                    F.length(piece).alias("chars"),
-                ),
-            )
+        return F.transform(F.array_distinct(plain), described)
 
-        return let(F.regexp_count(F.regexp_extract(block, f"^{_MARKS}*+", 0), F.lit(">")), described)
+    def with_level(block: Column) -> Column:
+        marks = F.regexp_count(F.regexp_extract(block, f"^{_MARKS}*+", 0), F.lit(">"))
+        return let(marks, lambda level: of_block(block, level))
 
-    blocks = F.regexp_extract_all(F.regexp_replace(text, _ATTRIBUTION, ""), F.lit(_BLOCK), 0)
-    return F.flatten(F.transform(blocks, of_block))
+    blocks = F.regexp_extract_all(_unannounced(text), F.lit(_BLOCK), 0)
+    passages = F.flatten(F.transform(blocks, with_level))
+    return F.filter(passages, lambda passage: passage["chars"] >= MIN_PASSAGE_CHARS)
 
 
 def quotation_links(messages: DataFrame) -> DataFrame:
     """Who quotes whom: `message`, quote `level`, `original`, and the matching `chars`.
 
-    A passage belongs to the latest earlier message of its conversation that has it as its own
-    text. Messages are named by structs of `conv_id`, `turn` and a `digest`.
+    A passage's original is the first message of its conversation that has it as its own text, and
+    must precede the quotation. Messages are named by structs of `conv_id`, `turn` and a `digest`.
     """
     found = _named(messages).select("message", F.inline(hashed_passages(F.col("text"))))
-    passages = materialize(found.withColumn("passage", F.xxhash64("message.conv_id", "passage")))
-    quoted = passages.where("level > 0").select("passage").distinct()
-    uses = lookup(passages, quoted, ["passage"], "semi").distinct()
-    # A message's quotations come before its own text, so that it can't quote itself.
-    ordered = OrderedGroups.of(uses.withColumn("rise", -F.col("level")), ["passage"], ["message", "rise"])
-    linked = ordered.with_running(original=_latest(F.when(F.col("level") == 0, F.col("message"))))
-    quotations = linked.rows().where("level > 0 AND original IS NOT NULL")
+    passages = store(found.withColumn("passage", F.xxhash64("message.conv_id", "passage")))
+    first_writer = F.min(F.when(F.col("level") == 0, F.col("message")))
+    traced = with_group_aggregates(passages, "passage", original=first_writer)
+    quotations = traced.where("level > 0 AND original < message")
     return quotations.groupBy("message", "level", "original").agg(F.sum("chars").alias("chars"))
 
 
@@ -97,17 +97,21 @@ def reply_threads(messages: DataFrame) -> DataFrame:
         ones first; its `turn` and `depth`; the `reply_to_turn`; whether that is `linked` by a
         quotation; its `role` and `text`.
     """
-    named = _named(messages)
+    named, one = _named(messages), F.lit(1)
     listed = named.select("message", "message.conv_id").distinct()
-    in_order = OrderedGroups.of(listed, ["conv_id"], ["message"])
+    in_order = OrderedGroups.of(listed, ["conv_id"], ["message"]).with_running(
+        previous=_latest("message"), earlier=sum_before(one), later=sum_after(one)
+    )
     strongest = F.max_by("original", F.struct(-F.col("level"), "chars", "original"))
     quoted = quotation_links(messages).groupBy("message").agg(strongest.alias("quoted"))
-    joined = in_order.with_running(previous=_latest("message")).rows().join(quoted, "message", "left")
-    replies = joined.selectExpr(
-        "message", "coalesce(quoted, previous) AS parent", "quoted IS NOT NULL AS linked"
+    replies = in_order.rows().join(quoted, "message", "left").selectExpr(
+        "message",
+        "coalesce(quoted, previous) AS parent",
+        "quoted IS NOT NULL AS linked",
+        "earlier + 1 + later AS size",
     )
     texts = named.withColumn("text", own_text(F.col("text"))).dropDuplicates(["message"])
-    return texts.join(_walked(materialize(replies)), "message").selectExpr(
+    return texts.join(_walked(store(replies)), "message").selectExpr(
         "message.conv_id",
         "position",
         "message.turn",
@@ -132,9 +136,13 @@ def transcripts(threads: DataFrame, messages_per_part: int = 64) -> DataFrame:
     return spoken.agg(F.array_join(ordered["text"], "\n").alias("text"))
 
 
+def _unannounced(text: Column) -> Column:
+    return F.regexp_replace(text, _ATTRIBUTION, "")
+
+
 def _named(messages: DataFrame) -> DataFrame:
-    digest = F.xxhash64("role", whole_text()).alias("digest")
-    return messages.select(F.struct("conv_id", "turn", digest).alias("message"), "role", whole_text())
+    name = F.struct("conv_id", "turn", F.xxhash64("role", whole_text()).alias("digest"))
+    return messages.select(name.alias("message"), "role", whole_text())
 
 
 def _latest(message: Column | str) -> Running:
@@ -142,12 +150,34 @@ def _latest(message: Column | str) -> Running:
 
 
 def _walked(replies: DataFrame) -> DataFrame:
-    """Add each message's `position` and `depth` in its tree.
+    """Add each message's `position` and `depth` in its tree of `size` messages.
 
     A walk around a tree enters and leaves every message, and each visit has one predecessor.
-    Pointer doubling sums along that list, in passes that are logarithmic in the longest
-    conversation, and whose join keys are unique however many replies a message has.
+    Pointer doubling sums along that list. A conversation takes part in a number of passes that is
+    logarithmic in its size, and the join keys are unique however many replies a message has.
     """
+    walk, finished, reach = store(_visits(replies)), [], 1
+    while True:
+        is_done = 2 * F.col("size") <= reach
+        finished.append(walk.where(is_done))
+        if (walk := walk.where(~is_done)).isEmpty():
+            break
+        own = walk.where("before IS NOT NULL").alias("own")
+        doubled = own.join(walk.alias("far"), F.expr("own.before = far.visit")).selectExpr(
+            "own.size",
+            "own.visit",
+            "far.before",
+            "own.entered + far.entered",
+            "own.descended + far.descended",
+        )
+        walk, reach = store(walk.where("before IS NULL").union(doubled)), 2 * reach
+    entries = reduce(DataFrame.union, finished).where("NOT visit.leaving")
+    places = entries.selectExpr("visit.message", "entered - 1 position", "descended - 1 depth")
+    return replies.join(places, "message")
+
+
+def _visits(replies: DataFrame) -> DataFrame:
+    """Each `visit`, the one `before` it, and by how much it changes the position and the depth."""
 
     def visit(message: str, leaving: bool) -> Column:
         both = F.struct(F.col(message).alias("message"), F.lit(leaving).alias("leaving"))
@@ -161,21 +191,10 @@ def _walked(replies: DataFrame) -> DataFrame:
             F.lit(-1 if leaving else 1).cast("bigint").alias("descended"),
         )
 
-    siblings = OrderedGroups.of(replies, ["parent"], ["message"])
-    tree = siblings.with_running(elder=_latest(F.when(F.col("parent").isNotNull(), F.col("message"))))
-    youngest = replies.groupBy(F.col("parent").alias("message")).agg(F.max("message").alias("child"))
+    elder = _latest(F.when(F.col("parent").isNotNull(), F.col("message")))
+    siblings = OrderedGroups.of(replies, ["parent"], ["message"]).with_running(elder=elder)
+    youngest = replies.groupBy("parent").agg(F.max("message")).toDF("message", "child")
     entering = step(False, F.coalesce(visit("elder", True), visit("parent", False)))
     leaving = step(True, F.coalesce(visit("child", True), visit("message", False)))
-    family = tree.rows().join(youngest, "message", "left")
-    walk = materialize(family.select(F.inline(F.array(entering, leaving))))
-
-    while not (unfinished := walk.where("before IS NOT NULL")).isEmpty():
-        joined = unfinished.alias("own").join(walk.alias("far"), F.expr("own.before = far.visit"))
-        doubled = joined.selectExpr(
-            "own.visit", "far.before", "own.entered + far.entered", "own.descended + far.descended"
-        )
-        walk = materialize(walk.where("before IS NULL").union(doubled))
-    places = walk.where("NOT visit.leaving").selectExpr(
-        "visit.message", "entered - 1 AS position", "descended - 1 AS depth"
-    )
-    return replies.join(places, "message")
+    family = siblings.rows().join(youngest, "message", "left")
+    return family.select("size", F.inline(F.array(entering, leaving)))
