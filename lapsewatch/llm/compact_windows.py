@@ -93,5 +93,6 @@ def _windows(
     end = np.minimum(centre, right - width) + 1
     repeats = (following < first + width) & (first < end)
     opens = ~(repeats & np.roll(repeats, 1))
-    merged = centre[opens], first[opens], end[np.roll(opens, -1)], (following < centre + width)[opens]
-    return Windows(*[column[merged[1] < merged[2]] for column in merged])
+    tied = following < centre + width
+    merged = Windows(centre[opens], first[opens], end[np.roll(opens, -1)], tied[opens])
+    return Windows(*[column[merged.first < merged.end] for column in merged])

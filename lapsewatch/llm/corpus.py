@@ -12,13 +12,22 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def spread_scan(docs: DataFrame) -> DataFrame:
+    """Deal a table of few row groups to all cores. A larger one is never shuffled for this."""
+    cores = docs.sparkSession.sparkContext.defaultParallelism
+    tasks_with_rows = docs.select(F.spark_partition_id()).distinct()
+    if len(docs.inputFiles()) > cores / 2 or tasks_with_rows.count() > cores / 2:
+        return docs
+    return docs.repartition(cores)
+
+
 def text_bytes(docs: DataFrame) -> int:
     """The size of all texts together."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
 
 
 def boxed(docs: DataFrame) -> DataFrame:
-    """`doc_id`, and all columns in the struct `row`, where no working column can clash with them."""
+    """`doc_id`, and all columns in the struct `row`, where no working column clashes with them."""
     return docs.select("doc_id", F.struct("*").alias("row"))
 
 

@@ -96,7 +96,7 @@ class GramTable:
         return cls(store(_per_group(blocks, ["part"], add_up, BLOCKS)), n, final_width, parts)
 
     def answers(self, askers: DataFrame, question: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-        """Per asker and part, the values of the distinct n-grams that it asks for; see `consult`."""
+        """Per asker and part, the values of the distinct n-grams asked for; see `consult`."""
         n, width, parts = self.n, self.width, self.parts
         schema = f"{BLOCKS}, asker bigint"
 

@@ -61,13 +61,14 @@ def nearest_codes(
     corpus = materialize(_first(_usable(corpus), k, "code", "id").drop("rank"))
     queries = materialize(_usable(queries))
     sizes = F.count("*"), F.max(F.size("code"))
-    (indexed, corpus_words), (asked, query_words) = (t.agg(*sizes).first() for t in (corpus, queries))
+    indexed, corpus_words = corpus.agg(*sizes).first()
+    asked, query_words = queries.agg(*sizes).first()
     words = max(corpus_words or 1, query_words or 1)
     side = math.sqrt(corpus.sparkSession.sparkContext.defaultParallelism)
     shards = math.ceil(max(indexed * words / shard_words, side))
     blocks = math.ceil(max(asked * (words + k) / _BLOCK_WORDS, side))
 
-    def dealt(rows: DataFrame, own: str, owners: int, every: str, copies: int):
+    def dealt(rows: DataFrame, own: str, owners: int, every: str, copies: int) -> DataFrame:
         keys = {
             own: F.pmod(F.xxhash64("id"), F.lit(owners)).cast("int"),
             every: F.explode(indices(F.lit(copies))),

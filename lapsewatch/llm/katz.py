@@ -46,6 +46,7 @@ _CHUNK_BYTES = 4 * 1024 * 1024
 _TOKENS_PER_PART = 1_000_000
 # Counts and probabilities are summed as multiples of these units, so their order can't matter.
 _COUNT_UNIT, _PROBABILITY_UNIT = 2.0**-24, 2.0**-62
+_SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double, score double"
 
 
 class Statistics(NamedTuple):
@@ -92,7 +93,7 @@ class KatzModel:
 
     @classmethod
     def fit(cls, docs: DataFrame, order: int) -> "KatzModel":
-        """Count all n-grams of up to `order` tokens in the column `text`, and normalize them.
+        """Count all n-grams of up to `order` tokens in the documents, and normalize them.
 
         A null text is an empty one, and a repeated row counts again. Without any rows, every token
         is the unknown word and has probability 1.
@@ -142,8 +143,7 @@ class KatzModel:
         questions = [(table, partial(_grams, n=table.n)) for table in self.counts]
         questions += [(table, partial(_grams, n=table.n, back=1)) for table in self.contexts]
         corpus = store(_token_blocks(docs, self.numbered, order))
-        schema = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double, score double"
-        scores = consult(corpus, questions, conclude, schema)
+        scores = consult(corpus, questions, conclude, _SCORES)
         return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
     def save(self, folder: str) -> None:
@@ -162,13 +162,12 @@ class KatzModel:
         parts, listed, numbered = spark.read.parquet(f"{folder}/summary").first()
         statistics = [Statistics(*fields) for fields in json.loads(listed)]
 
-        def tables(kind: str, longest: int, width: int) -> list[GramTable]:
-            reader = spark.read.schema(BLOCKS)
-            sizes = range(1, longest + 1)
-            return [GramTable(reader.parquet(f"{folder}/{kind}-{n}"), n, width, parts) for n in sizes]
+        def table(kind: str, n: int, width: int) -> GramTable:
+            blocks = spark.read.schema(BLOCKS).parquet(f"{folder}/{kind}-{n}")
+            return GramTable(blocks, n, width, parts)
 
-        counts = tables("counts", len(statistics), 1)
-        contexts = tables("contexts", len(statistics) - 1, 2)
+        counts = [table("counts", n, 1) for n in range(1, len(statistics) + 1)]
+        contexts = [table("contexts", n, 2) for n in range(1, len(statistics))]
         return cls(np.frombuffer(numbered, np.uint64), counts, statistics, contexts)
 
 

@@ -89,7 +89,7 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
     cuts = _repeats(docs, search, ["doc_id"]).groupBy("doc_id").agg(ordered)
     rest = F.when(F.col("cuts").isNotNull(), _without(F.col("row.text"), F.col("cuts")))
     # The generator keeps the filter from cutting each text a second time.
-    rows = lookup(boxed(docs), cuts, ["doc_id"]).select("row", F.explode(F.array(rest)).alias("rest"))
+    rows = lookup(boxed(docs), cuts, ["doc_id"]).withColumn("rest", F.explode(F.array(rest)))
     left = rows.where(F.col("rest").isNull() | F.col("rest").rlike(WORD))
     shortened = F.col("row").withField("text", F.coalesce("rest", "row.text"))
     return left.select(shortened.alias("row")).select("row.*")
@@ -107,7 +107,8 @@ def _repeats(docs: DataFrame, search: PassageSearch, keys: list[str]) -> DataFra
 
 def _alignments(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """The windows whose signature several documents have, with the `shift` to its first holder."""
-    with staged(compact_windows(texts, search.shingle_words, search.width, search.hashes)) as windows:
+    found = compact_windows(texts, search.shingle_words, search.width, search.hashes)
+    with staged(found) as windows:
         holders = {"source": F.min(F.struct("doc_id", "centre")), "last_id": F.max("doc_id")}
         shared = with_group_aggregates(windows, "signature", **holders)
         return store(
@@ -173,7 +174,8 @@ def _source_blocks(texts: DataFrame, candidates: DataFrame, search: PassageSearc
     blocks = lookup(sources, wanted, ["source_doc_id"], "inner").mapInArrow(
         cut_blocks, "source_doc_id bigint, block bigint, shingles binary"
     )
-    return LookupTable(store(blocks), ["source_doc_id", "block"], stored=True).join_to(needs, "inner")
+    table = LookupTable(store(blocks), ["source_doc_id", "block"], stored=True)
+    return table.join_to(needs, "inner")
 
 
 def _verify_chunk(chunk: pa.RecordBatch, search: PassageSearch) -> Iterator[pa.RecordBatch]:
@@ -203,7 +205,7 @@ def _verify_chunk(chunk: pa.RecordBatch, search: PassageSearch) -> Iterator[pa.R
     yield pa.record_batch([chunk["doc_id"].take(text), first, first + 1, no_source, digest], names)
 
 
-def _assembled(blocks: dict[tuple[int, int], bytes], source: int, start: int, size: int) -> np.ndarray:
+def _assembled(blocks: dict[tuple, bytes], source: int, start: int, size: int) -> np.ndarray:
     """A stretch of a source's shingles, with zeros before its start and after its end."""
     numbers = range(start // _BLOCK, (start + size) // _BLOCK + 1)
     joined = b"".join(blocks.get((source, n), b"").ljust(8 * _BLOCK, b"\0") for n in numbers)

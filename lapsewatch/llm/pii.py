@@ -31,7 +31,8 @@ _SPANS = "array<struct<kind: string, start: bigint, end: bigint, score: double>>
 def passes_luhn(number: Column) -> Column:
     """Whether the digits in a text pass the Luhn check."""
     weighted = F.transform(_digit_values(F.reverse(number)), lambda digit, i: digit * (i % 2 + 1))
-    return array_sum(weighted, lambda value: F.when(value > 9, value - 9).otherwise(value)) % 10 == 0
+    digit_sum = array_sum(weighted, lambda value: F.when(value > 9, value - 9).otherwise(value))
+    return digit_sum % 10 == 0
 
 
 def passes_mod_97(iban: Column) -> Column:

@@ -136,7 +136,7 @@ def _cleaned_lines(lines: Column, rules: QualityRules) -> Column:
     numbered = F.transform(
         lines, lambda line, i: F.when(line.rlike(WORD), line).otherwise(F.concat_ws("\n", line, i))
     )
-    distinct = F.transform(F.array_distinct(numbered), lambda line: F.substring_index(line, "\n", 1))
+    distinct = F.transform(F.array_distinct(numbered), lambda key: F.substring_index(key, "\n", 1))
 
     def judge(line: Column) -> Column:
         return F.struct(line.alias("line"), line_fault(line, rules).alias("fault"))
@@ -181,10 +181,10 @@ def _recurring(values: Column, key: Callable[[Column], Column]) -> Column:
     """The values that share their key with another. The key must decide their order first."""
 
     def beside_their_like(ordered: Column) -> Column:
-        return F.filter(
-            ordered,
-            lambda value, i: key(value).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1))),
-        )
+        def has_like(value: Column, i: Column) -> Column:
+            return key(value).isin(key(F.get(ordered, i - 1)), key(F.get(ordered, i + 1)))
+
+        return F.filter(ordered, has_like)
 
     return let(F.sort_array(values), beside_their_like)
 

@@ -4,13 +4,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lapsewatch.llm import hamming_search, packing, passages, pii, quality, simhash
+from lapsewatch.llm import hamming_search, packing, passages, pii, quality, quotations, simhash
 from lapsewatch.llm.byte_bpe import ByteBpe
-from lapsewatch.llm.corpus import read_table
+from lapsewatch.llm.corpus import read_table, spread_scan
 from lapsewatch.llm.katz import KatzModel
 from lapsewatch.llm.tokenizing import vocabulary_file
 from lapsewatch.llm.toxicity import ToxicityModel
-from lapsewatch.operators.reshape import spread
 
 PACKING_VOCABULARY = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
@@ -27,7 +26,12 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     docs = read_table(spark, folder, "documents")
     model = ToxicityModel.fit(docs, read_table(spark, folder, "labels").where(~_held_out(3)))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
-    return model.score(spread(docs)).select("doc_id", _held_out(3), "score", predicted)
+    return model.score(spread_scan(docs)).select("doc_id", _held_out(3), "score", predicted)
+
+
+def reply_threads(spark: SparkSession, folder: str) -> DataFrame:
+    """Every message of the conversations, without its quotations and after the one it answers."""
+    return quotations.reply_threads(spread_scan(read_table(spark, folder, "conversations")))
 
 
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,7 +40,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def hamming_neighbors(spark: SparkSession, folder: str) -> DataFrame:
-    """For each embedding whose id is a multiple of 50, the ten of all with the closest sign bits."""
+    """For each embedding whose id is a multiple of 50, the ten with the closest sign bits."""
     code = hamming_search.sign_codes(F.col("embedding")).alias("code")
     codes = read_table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), code)
     queries = codes.where(F.col("id") % QUERY_EVERY == 0)
@@ -65,7 +69,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document: its `spans` of personal data, and counts and a digest of the four base kinds."""
+    """Per document: its `spans` of personal data, and counts and a digest of the base kinds."""
 
     def of_kinds(*kinds: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*kinds))
@@ -112,7 +116,7 @@ def pack_for_training(docs: DataFrame) -> DataFrame:
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
-    return spread(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return spread_scan(read_table(spark, folder, "documents").select("doc_id", "text"))
 
 
 def _held_out(folds: int) -> Column:

@@ -141,7 +141,7 @@ def _occurrences(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 
 
 def _present(texts: pa.Array, numbers: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct pairs of text and feature, by text. `numbers` renames or, with -1, omits them."""
+    """Distinct pairs of text and feature. `numbers` renames features or, with -1, omits them."""
     pairs = []
     for text, feature in _occurrences(texts):
         feature = feature if numbers is None else numbers[feature]
@@ -177,14 +177,15 @@ def _feature_values(examples: DataFrame, settings: FtrlSettings) -> tuple[np.nda
             text, feature = _present(chunk["text"])
             np.add.at(counts.ravel(), 2 * feature + chunk["toxic"].to_numpy()[text], np.int32(1))
         seen = np.flatnonzero(counts.any(axis=1))
-        yield pa.record_batch({"feature": seen, "harmless": counts[seen, 0], "toxic": counts[seen, 1]})
+        yield pa.record_batch([seen, *counts[seen].T], ["feature", "harmless", "toxic"])
 
     counted = examples.mapInArrow(count, "feature bigint, harmless int, toxic int")
     sums = [F.sum(name).alias(name) for name in ("harmless", "toxic")]
     harmless, toxic = (total or 1 for total in counted.agg(*sums).first())
     prior = settings.prior_examples / (harmless + toxic)
     ratio = F.log((F.col("toxic") / toxic + prior) / (F.col("harmless") / harmless + prior))
-    value = ratio * ratio * F.when(F.col("feature") < _WORD_BUCKETS, 1).otherwise(settings.pair_value)
+    is_word = F.col("feature") < _WORD_BUCKETS
+    value = ratio * ratio * F.when(is_word, 1).otherwise(settings.pair_value)
     recurring = counted.groupBy("feature").agg(*sums).where("harmless + toxic > 1")
     telling = recurring.where((F.col("feature") != _BIAS) & (value >= _LEAST_VALUE))
     compact = telling.select(F.col("feature").cast("int"), value.cast("float").alias("value"))
@@ -213,7 +214,8 @@ def _run_epoch(
 
     def add_up(shards: pa.Table) -> pa.Table:
         # A fixed order makes the rounding, and so the model, repeatable.
-        total = sum(np.frombuffer(each, np.float32) for each in sorted(shards["change"].to_pylist()))
+        ordered = sorted(shards["change"].to_pylist())
+        total = sum(np.frombuffer(change, np.float32) for change in ordered)
         return pa.table({"first": shards["first"][:1], "change": [total.tobytes()]})
 
     schema = "first bigint, change binary"

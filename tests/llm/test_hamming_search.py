@@ -16,7 +16,9 @@ def codes(spark, rows):
     return small_table(spark, rows, "id bigint, code array<bigint>").selectExpr("*", "0 AS rank")
 
 
-@pytest.mark.parametrize(("size", "words", "k"), [(5_000, 1, 10), (300, 3, 7), (4, 2, 9), (0, 1, 3)])
+@pytest.mark.parametrize(
+    ("size", "words", "k"), [(5_000, 1, 10), (300, 3, 7), (4, 2, 9), (0, 1, 3)]
+)
 def test_the_index_is_exact_for_scattered_and_clustered_codes(monkeypatch, size, words, k):
     monkeypatch.setattr(hamming_search, "_AT_ONCE", 2_000)
     random = np.random.default_rng(size)
@@ -33,8 +35,9 @@ def test_the_query_has_a_recall_of_one(small):
     ids, signs = table["vec_id"].to_pylist(), np.array(table["embedding"].to_pylist()) > 0
     expected = []
     for query, own in zip(ids, signs):
-        nearest = sorted(zip((signs != own).sum(axis=1).tolist(), ids))[:10] if query % 50 == 0 else []
-        expected += [(query, other, bits, rank) for rank, (bits, other) in enumerate(nearest, 1)]
+        if query % 50 == 0:
+            nearest = sorted(zip((signs != own).sum(axis=1).tolist(), ids))[:10]
+            expected += [(query, other, bits, n) for n, (bits, other) in enumerate(nearest, 1)]
     assert tuples(queries.hamming_neighbors(small.spark, small.folder)) == sorted(expected)
 
 

@@ -94,7 +94,8 @@ def test_discounts_free_exactly_the_mass_of_the_singletons():
     frequency = {1: 1000, 2: 300, 3: 150, 4: 90, 5: 60, 6: 45}
     discounts = good_turing_discounts(frequency)
     assert discounts[0] == pytest.approx((0.6 - 0.27) / (1 - 0.27))
-    assert sum((1 - d) * r * frequency[r] for r, d in enumerate(discounts, 1)) == pytest.approx(1000)
+    freed = sum((1 - d) * count * frequency[count] for count, d in enumerate(discounts, 1))
+    assert freed == pytest.approx(frequency[1])
     assert good_turing_discounts({2: 7})[:2] == [0.5, 0.75]
 
 
@@ -102,7 +103,8 @@ def test_scores_match_the_textbook_on_new_and_odd_rows(spark, trigrams):
     texts = [*skewed_texts(2, 20), "only ever that", "only ever this", *[t for _, t in ODD_ROWS]]
     textbook = Textbook(TRAINING, 3)
     found = tuples(trigrams.score(documents(spark, [(None, ""), (None, ""), *enumerate(texts)])))
-    assert [row[1:5] for row in found] == [pytest.approx(textbook.scores(t)) for t in ["", "", *texts]]
+    for row, text in zip(found, ["", "", *texts], strict=True):
+        assert row[1:5] == pytest.approx(textbook.scores(text))
 
 
 def test_every_context_of_the_textbook_model_sums_to_one():
@@ -120,10 +122,12 @@ def test_a_saved_model_scores_alike(spark, trigrams, tmp_path):
 
 def test_the_query_learns_from_four_fifths_and_beats_unigrams_on_the_rest(tiny, sample_rows):
     held_out = {doc_id: zlib.crc32(str(doc_id).encode()) % 5 == 1 for doc_id, _ in sample_rows}
-    textbook = Textbook([t for doc_id, t in sample_rows if not held_out[doc_id]], queries.MODEL_ORDER)
+    training = [text for doc_id, text in sample_rows if not held_out[doc_id]]
+    textbook = Textbook(training, queries.MODEL_ORDER)
     found = sorted(queries.katz_scores(tiny.spark, tiny.folder).collect())
     for row, (doc_id, text) in zip(found, sorted(sample_rows), strict=True):
-        assert (row.doc_id, row.held_out, row.train_tokens) == (doc_id, held_out[doc_id], textbook.tokens)
+        assert (row.doc_id, row.held_out) == (doc_id, held_out[doc_id])
+        assert row.train_tokens == textbook.tokens
         scores = row.n_tokens, row.n_known, row.base_score, row.score
         assert scores == pytest.approx(textbook.scores(text))
     assert sum(row.score - row.base_score for row in found if row.held_out) > 0

@@ -1,5 +1,7 @@
 """Compact windows against sliding minima, and repeated passages against brute force."""
 
+from itertools import pairwise
+
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -38,7 +40,9 @@ def around(doc_id: int, passage: list[str]) -> tuple[int, str]:
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.lists(st.integers(0, 9), max_size=40), min_size=1, max_size=4), st.integers(1, 8))
+@given(
+    st.lists(st.lists(st.integers(0, 9), max_size=40), min_size=1, max_size=4), st.integers(1, 8)
+)
 def test_windows_tile_all_starts_and_name_their_minimum(texts, width):
     values, bounds = np.array(sum(texts, []), np.uint64), bounds_of([*map(len, texts)])
     starts = []
@@ -48,7 +52,7 @@ def test_windows_tile_all_starts_and_name_their_minimum(texts, width):
             assert values[centre] == window.min()
             assert tied or np.flatnonzero(window == window.min()).tolist() == [centre - start]
             starts.append(start)
-    assert sorted(starts) == [s for a, b in zip(bounds, bounds[1:]) for s in range(a, b - width + 1)]
+    assert sorted(starts) == [s for a, b in pairwise(bounds) for s in range(a, b - width + 1)]
 
 
 def test_the_query_finds_every_exact_repeat_and_only_similar_passages(tiny, sample_rows):
@@ -79,8 +83,9 @@ def test_passages_are_bounded_to_the_word_and_bridge_small_edits(spark):
 def test_earlier_holders_of_its_parts_do_not_hide_a_repeat(spark):
     passage, run = invented_words(1, 55), ["same"] * 60
     fragments = [around(n, passage[n : n + 5]) for n in range(51)]
-    rows = [*fragments, around(98, passage), around(99, passage), around(100, run), around(101, run * 9)]
-    assert tuples(repeated_passages(documents(spark, rows))) == [(99, 98, 20, 55), (101, 100, 20, 540)]
+    rows = [*fragments, around(98, passage), around(99, passage)]
+    docs = documents(spark, [*rows, around(100, run), around(101, run * 9)])
+    assert tuples(repeated_passages(docs)) == [(99, 98, 20, 55), (101, 100, 20, 540)]
 
 
 def test_a_passage_in_most_documents_stays_only_in_the_first(spark, as_on_a_cluster):

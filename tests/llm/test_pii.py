@@ -43,8 +43,8 @@ def found(spark, texts: list[str], **options) -> list[list]:
 
 
 def test_spans_match_the_plain_patterns_on_scrambled_text(spark):
-    pieces = ["a@b.c", "_", "@", ".", " ", "-", "+", "(", "\n", "é🙂", "0", "00", "1.2", "255", "256"]
-    pieces += ["4111111111111111", "4111 1111 1111 1111", "+1 (555) 010-0000", "9.0.00.000"]
+    pieces = ["a@b.c", "_", "@", ".", " ", "-", "+", "(", "\n", "é🙂", "0", "00", "1.2", "255"]
+    pieces += ["256", "4111111111111111", "4111 1111 1111 1111", "+1 (555) 010-0000", "9.0.00.000"]
     draw = random.Random(1)
     texts = ["".join(draw.choices(pieces, k=draw.randint(0, 25))) for _ in range(1_500)]
     spans = found(spark, texts, recognizers=RECOGNIZERS[:4])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lapsewatch.llm import pii, quality, quotations
+from lapsewatch.llm.__main__ import main
 from lapsewatch.storage.scratch import materialize
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import tuples
@@ -47,6 +48,11 @@ def test_an_empty_table_passes_through(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
 
 
+def test_a_query_from_the_command_line(tiny, sample_rows, tmp_path):
+    main(["personal_data", f"--tables={tiny.folder}", f"--output={tmp_path}/found"])
+    assert tiny.spark.read.parquet(f"{tmp_path}/found").count() == len(sample_rows)
+
+
 @pytest.mark.parametrize(
     ("operator", "table", "shuffles"),
     [

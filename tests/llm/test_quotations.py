@@ -29,8 +29,8 @@ def garden(spark):
         f"> Nobody here ever said this.\n>> {SAND}\nNot in winter.",
         "> Yes.",
     ]
-    elsewhere = (2, 9, "user", f"> {LOAM}\nWrong list.")
-    return messages(spark, [*[(1, turn, "user", text) for turn, text in enumerate(texts)], elsewhere])
+    rows = [(1, turn, "user", text) for turn, text in enumerate(texts)]
+    return messages(spark, [*rows, (2, 9, "user", f"> {LOAM}\nWrong list.")])
 
 
 def test_own_text_loses_quotations_and_their_announcements(spark):

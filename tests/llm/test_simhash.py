@@ -37,7 +37,8 @@ def least_connected(nodes, pairs) -> dict:
 
 def brute_force(rows: Rows) -> list[tuple]:
     prints = [fingerprint(text) for _, text in rows]
-    roots = least_connected(prints, [(a, b) for a in prints for b in prints if (a ^ b).bit_count() <= 4])
+    close = [(a, b) for a in prints for b in prints if (a ^ b).bit_count() <= 4]
+    roots = least_connected(prints, close)
     named = [(roots[bits], doc_id) for bits, (doc_id, _) in zip(prints, rows) if doc_id is not None]
     least_id = dict(sorted(named, reverse=True))
     return [(doc_id, bits, least_id.get(roots[bits])) for bits, (doc_id, _) in zip(prints, rows)]
@@ -51,7 +52,8 @@ def test_the_query_matches_brute_force(tiny, sample_rows):
 def test_classes_of_odd_rows_and_near_copies_match_brute_force(spark):
     rows = [*ODD_ROWS, *[(n, prose(1, 2_000).upper() + " more" * n) for n in range(12)]]
     classes = near_duplicate_classes(documents(spark, rows)).collect()
-    assert Counter((i, bits % 2**64, least) for i, bits, least in classes) == Counter(brute_force(rows))
+    unsigned = [(doc_id, bits % 2**64, least) for doc_id, bits, least in classes]
+    assert Counter(unsigned) == Counter(brute_force(rows))
     assert len({row.fingerprint for row in classes if row.component_id == 0}) > 1
 
 
@@ -70,9 +72,10 @@ def test_trees_connect_exactly_the_close_points(spark, radius, shard_points):
     signed = points.view(np.int64)
     close = signed[np.argwhere(np.tril(np.bitwise_count(points[:, None] ^ points) <= radius))]
 
-    table = small_table(spark, [(value,) for value in signed.tolist()], "fingerprint bigint")
+    nodes = signed.tolist()
+    table = small_table(spark, [(node,) for node in nodes], "fingerprint bigint")
     links = spanning_links(table, radius, shard_points).distinct().collect()
-    assert least_connected(signed.tolist(), links) == least_connected(signed.tolist(), close.tolist())
+    assert least_connected(nodes, links) == least_connected(nodes, close.tolist())
 
 
 def test_one_document_of_each_class_stays(spark, as_on_a_cluster):

@@ -51,7 +51,9 @@ def ranked() -> ByteBpe:
 def by_tiktoken():
     lines = vocabulary_file(queries.BYTE_RANKS).read_bytes().splitlines()
     ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    encoding = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return lambda text: encoding.encode_ordinary(text or "")
 
 
@@ -62,7 +64,9 @@ def by_words():
 
 
 @pytest.mark.parametrize("remembered", [0, 10**6])
-def test_cutting_texts_into_segments_changes_no_id(ranked, by_tiktoken, by_words, monkeypatch, remembered):
+def test_cutting_texts_into_segments_changes_no_id(
+    ranked, by_tiktoken, by_words, monkeypatch, remembered
+):
     monkeypatch.setattr(tokenizing, "_REMEMBERED_SEGMENTS", remembered)
     texts = scrambled_texts()
     assert encoded(ranked.tokenizer, texts) == [*map(by_tiktoken, texts)]
@@ -99,7 +103,8 @@ def test_offsets_match_those_of_the_library(spark):
 def test_split_characters_and_unknown_ids_decode_to_a_replacement(spark, ranked, by_tiktoken):
     ids = by_tiktoken("a𝒜")
     lists = [ids[:-1], ids[-1:], [ids[0], -1, None, 10**6], None]
-    rows = sorted(ranked.decode(small_table(spark, enumerate(lists), "n int, ids array<int>")).collect())
+    table = small_table(spark, enumerate(lists), "n int, ids array<int>")
+    rows = sorted(ranked.decode(table).collect())
     assert [row.text for row in rows] == ["a\ufffd", "\ufffd", "a" + "\ufffd" * 3, ""]
     assert rows[0].bytes + rows[1].bytes == "a𝒜".encode()
 

@@ -28,8 +28,9 @@ def remark(number: int) -> str:
 
 @pytest.fixture(scope="module")
 def training(spark):
-    marks = [(n, int(n % 4 == 0)) for n in range(400)] + [(0, 0), (1, None), (None, 1), (-9, 0), (-1, 0)]
-    return documents(spark, [*ODD_ROWS, *[(n, remark(n)) for n in range(400)]]), labels(spark, marks)
+    docs = documents(spark, [*ODD_ROWS, *[(n, remark(n)) for n in range(400)]])
+    odd_marks = [(0, 0), (1, None), (None, 1), (-9, 0), (-1, 0)]
+    return docs, labels(spark, [*odd_marks, *[(n, int(n % 4 == 0)) for n in range(400)]])
 
 
 @pytest.fixture(scope="module")
@@ -42,20 +43,21 @@ def test_held_out_documents_are_told_apart(small):
     scores = queries.toxicity_scores(small.spark, small.folder)
     frame = scores.join(marks, "doc_id", "left").toArrow().to_pandas()
     assert len(frame) == small.spark.read.parquet(f"{small.folder}/documents.parquet").count()
-    assert frame.held_out.tolist() == [zlib.crc32(b"%d" % doc_id) % 3 == 1 for doc_id in frame.doc_id]
+    assert frame.held_out.tolist() == [zlib.crc32(b"%d" % n) % 3 == 1 for n in frame.doc_id]
     assert (frame.predicted == (frame.score >= 0.7)).all()
     flagged = frame[frame.held_out].groupby("toxic").predicted.mean()
     assert flagged[1] >= 0.6 and flagged[0] <= 0.02
 
 
 def test_a_skip_gram_is_learnt_with_few_weights_and_found_at_the_end_of_a_long_text(spark, model):
-    rows = [(n, remark(n)) for n in range(400, 440)] + [(440, "calm " * 100_000 + "YOU old Turnip!")]
+    rows = [(n, remark(n)) for n in range(400, 440)]
+    rows.append((440, "calm " * 100_000 + "YOU old Turnip!"))
     scores = tuples(model.score(documents(spark, rows)))
     assert [score >= 0.7 for _, score in scores] == [n % 4 == 0 for n, _ in rows]
     assert len(model.features) < 100
 
 
-def test_the_model_is_the_same_from_any_partitions_and_after_saving(spark, training, model, tmp_path):
+def test_the_model_is_the_same_from_any_partitions_or_a_file(spark, training, model, tmp_path):
     model.save(spark, f"{tmp_path}/model")
     refitted = ToxicityModel.fit(*[table.repartition(3) for table in training])
     for other in (refitted, ToxicityModel.load(spark, f"{tmp_path}/model")):
@@ -64,7 +66,9 @@ def test_the_model_is_the_same_from_any_partitions_and_after_saving(spark, train
 
 
 def test_one_example_moves_the_bias_by_the_proximal_rule(spark):
-    settings = FtrlSettings(alpha=2, beta=1, l1=1, l2=0.25, epochs=1, toxic_weight=3, max_examples=1)
+    settings = FtrlSettings(
+        alpha=2, beta=1, l1=1, l2=0.25, epochs=1, toxic_weight=3, max_examples=1
+    )
     docs, marks = documents(spark, [(1, ""), (2, "")]), labels(spark, [(1, 1), (2, 1), (3, 0)])
     weight = (1.5 - 1) / ((1 + 1.5) / 2 + 0.25)
     score = ToxicityModel.fit(docs, marks, settings).score(docs).first().score
