@@ -9,15 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.llm import passages, pii, quality, simhash
-from lapsewatch.llm.corpus import read_table
+from lapsewatch.llm.corpus import read_table, spread_scan
 from lapsewatch.llm.queries import pack_for_training
 from lapsewatch.llm.stages import store
-from lapsewatch.operators.reshape import spread
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove bad lines, and the documents that the quality rules reject, null and empty ones too."""
-    return _remeasured(quality.keep_good_documents(spread(docs)))
+    """Remove bad lines, and the documents that the rules reject, null and empty ones too."""
+    return _remeasured(quality.keep_good_documents(spread_scan(docs)))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
