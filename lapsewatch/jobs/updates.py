@@ -63,16 +63,22 @@ def _fingerprint_of(rows: DataFrame) -> str:
 
 
 def _apply(
-    table: UpsertTable, deliveries: list[Delivery], reduce: Callable[[DataFrame], DataFrame]
+    table: UpsertTable,
+    deliveries: list[Delivery],
+    reduce: Callable[[DataFrame], DataFrame],
+    reduce_first: Callable[[DataFrame], DataFrame] | None = None,
 ) -> UpsertTable:
     for label, rows in deliveries:
         if table.has(label):
             continue
-        if label.startswith(_FIRST) and table.has(f"{_FIRST}*"):
+        if not label.startswith(_FIRST):
+            table.append(reduce(rows), label)
+        elif not table.has(f"{_FIRST}*"):
+            table.append((reduce_first or reduce)(rows), label)
+        else:
             raise ChangedExportError(
                 "the stored table began with another first export; use a new folder for this one"
             )
-        table.append(reduce(rows), label)
     return table
 
 
@@ -86,7 +92,7 @@ def merge_exports(spark: SparkSession, deliveries: list[Delivery], folder: str)
     concurrently(
         spark,
         [
-            lambda: _apply(table, deliveries, updates.program_rows),
+            lambda: _apply(table, deliveries, updates.program_rows, updates.full_program_rows),
             lambda: _apply(quarantine, deliveries, updates.unmergeable),
         ],
     )

@@ -34,16 +34,22 @@ def unmergeable(export: DataFrame) -> DataFrame:
 
 
 def program_rows(export: DataFrame) -> DataFrame:
-    """The current programs, with all their columns, if this one export were all there is.
+    """The current programs, with all their columns, if this one export were all there is."""
+    rows = mergeable(export)
+    return earliest_applications(rows, rows.columns)
+
+
+def full_program_rows(export: DataFrame) -> DataFrame:
+    """`program_rows` of a full export, which is worth a pass over its keys first.
 
-    The keys alone tell which programs recur. While those are few, only their payloads are shuffled.
+    They tell which programs recur. While those are few, only their payloads are shuffled.
     """
     rows = mergeable(export)
     keyed = rows.withColumn("key", F.xxhash64(*PROGRAM_KEY))
     keys = keyed.groupBy("key").count().where("count > 1")
     recurring = LookupTable(keys, ["key"], likely_few=True)
     if not recurring.is_small:
-        return earliest_applications(rows, rows.columns)
+        return program_rows(export)
     earliest = earliest_applications(recurring.join_to(keyed, "semi"), rows.columns)
     return earliest.unionByName(recurring.join_to(keyed, "anti").drop("key"))
 

@@ -134,4 +134,6 @@ class RunOutputs:
 
     def read_watchlist(self) -> DataFrame:
         """The risk of every active program."""
+        if not exists(self.spark, self.path):
+            raise FileNotFoundError(f"no run is published at {self.path}")
         return self.spark.read.parquet(f"{self.path}/{WATCHLIST}")
