@@ -27,6 +27,7 @@ from lapsewatch.llm.arrays import (
     slices,
     text_chunks,
 )
+from lapsewatch.llm.corpus import ids_and_texts
 from lapsewatch.llm.tokenizing import SharedTokenizer
 
 # The bytes that stand for themselves; the others take the characters from U+0100 on, in order.
@@ -97,7 +98,7 @@ class ByteBpe:
                 lists = [list_column(values, bounds) for values in (ids, *places)]
                 yield pa.record_batch([chunk["doc_id"], *lists], ["doc_id", *names])
 
-        texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
+        texts = ids_and_texts(docs).withColumn("text", F.make_valid_utf8("text"))
         schema = ", ".join(["doc_id bigint", *[f"{name} array<int>" for name in names]])
         return texts.mapInArrow(encode_all, schema)
 

@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from lapsewatch.llm.arrays import bounds_of, mix, ranges, run_starts, text_chunks
+from lapsewatch.llm.corpus import ids_and_texts
 from lapsewatch.llm.words import Words
 
 _WINDOWS = "signature bigint, doc_id bigint, centre int, first int, end int, tied boolean"
@@ -51,7 +52,7 @@ def compact_windows(docs: DataFrame, shingle_words: int, width: int, hashes: int
                 names = ["signature", "doc_id", *Windows._fields]
                 yield pa.record_batch([*keys, *places, windows.tied], names)
 
-    return docs.select("doc_id", "text").mapInArrow(find_all, _WINDOWS)
+    return ids_and_texts(docs).mapInArrow(find_all, _WINDOWS)
 
 
 def cartesian_windows(values: np.ndarray, bounds: np.ndarray, width: int) -> Windows:

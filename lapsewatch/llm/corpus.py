@@ -21,6 +21,11 @@ def spread_scan(docs: DataFrame) -> DataFrame:
     return docs.repartition(cores)
 
 
+def ids_and_texts(docs: DataFrame) -> DataFrame:
+    """Just `doc_id` and `text`, in the types that tasks expect."""
+    return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
+
+
 def text_bytes(docs: DataFrame) -> int:
     """The size of all texts together."""
     return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0

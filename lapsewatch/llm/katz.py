@@ -7,7 +7,7 @@
 The recursion ends in unigrams with half a count added, which leaves room for one unknown word.
 
 The tokens of a text are its words, with A-Z in lower case, and one end. Every n-gram is kept, in
-partitioned tables, and no task or driver holds all of them or all followers of one context.
+partitioned tables, and no process holds all of them or all followers of one context.
 """
 
 import json
@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.arrays import bounds_of, list_column, ranges, text_chunks
+from lapsewatch.llm.corpus import ids_and_texts
 from lapsewatch.llm.gram_tables import (
     BLOCKS,
     GramTable,
@@ -42,6 +43,8 @@ MAX_DISCOUNTED = 5
 _START, _END, _FIRST_WORD = range(3)
 # So many frequent words are numbered, to take fewer bytes; any other word's id is its hash.
 _NUMBERED_WORDS = 1 << 19
+# Only a word that makes up one in so many tokens competes, which bounds how many are ranked.
+_RANKED_WORDS = 1 << 25
 _CHUNK_BYTES = 4 * 1024 * 1024
 _TOKENS_PER_PART = 1_000_000
 # Counts and probabilities are summed as multiples of these units, so their order can't matter.
@@ -200,9 +203,10 @@ def _frequent_words(docs: DataFrame) -> np.ndarray:
             rows = pa.RecordBatch.from_struct_array(counted)
             yield rows.filter(pc.greater(rows["counts"], 1))
 
-    words = docs.select("text").mapInArrow(recurring, "values bigint, counts bigint")
-    totals = words.groupBy("values").agg(F.sum("counts").alias("counts"))
-    top = totals.orderBy(F.desc("counts"), "values").limit(_NUMBERED_WORDS).toArrow()
+    words = ids_and_texts(docs).mapInArrow(recurring, "values bigint, counts bigint")
+    totals = store(words.groupBy("values").agg(F.sum("counts").alias("counts")))
+    ranked = totals.where(F.col("counts") >= totals.agg(F.sum("counts")).scalar() / _RANKED_WORDS)
+    top = ranked.orderBy(F.desc("counts"), "values").limit(_NUMBERED_WORDS).toArrow()
     return top["values"].to_numpy().view(np.uint64)
 
 
@@ -230,7 +234,7 @@ def _token_blocks(docs: DataFrame, numbered: np.ndarray, order: int) -> DataFram
             )
 
     schema = "doc_ids array<bigint>, tokens bigint, block binary"
-    chunks = docs.select("doc_id", "text").mapInArrow(encode, schema)
+    chunks = ids_and_texts(docs).mapInArrow(encode, schema)
     return chunks.withColumn("asker", F.monotonically_increasing_id())
 
 

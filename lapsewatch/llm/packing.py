@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 
 from lapsewatch.llm.arrays import binary_column, bounds_of, ranges, text_chunks
 from lapsewatch.llm.columns import whole_text
-from lapsewatch.llm.corpus import text_bytes
+from lapsewatch.llm.corpus import ids_and_texts, text_bytes
 from lapsewatch.llm.tokenizing import BatchEncoder, SharedTokenizer
 
 _PIECES = (
@@ -78,7 +78,7 @@ def pack(
     def pack_shard(rows: pa.Table) -> pa.Table:
         return _pack_shard(rows, shared.load(), end_id, plan)
 
-    texts = docs.select("doc_id", F.make_valid_utf8(whole_text()).alias("text"))
+    texts = ids_and_texts(docs).withColumn("text", F.make_valid_utf8(whole_text()))
     dealt = texts.withColumn("shard", F.pmod(F.xxhash64("doc_id", "text"), F.lit(shards)))
     return dealt.repartition("shard").distinct().groupBy("shard").applyInArrow(pack_shard, _PIECES)
 

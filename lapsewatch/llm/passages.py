@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from lapsewatch.llm.arrays import binary_column, bounds_of, combine, ranges, text_chunks
 from lapsewatch.llm.columns import WORD, let
 from lapsewatch.llm.compact_windows import compact_windows
-from lapsewatch.llm.corpus import boxed, one_row_per_id
+from lapsewatch.llm.corpus import boxed, ids_and_texts, one_row_per_id
 from lapsewatch.llm.groups import covered, with_group_aggregates
 from lapsewatch.llm.stages import staged, store
 from lapsewatch.llm.words import Words
@@ -97,7 +97,7 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
 
 def _repeats(docs: DataFrame, search: PassageSearch, keys: list[str]) -> DataFrame:
     """Per `keys`, the repeated stretches of words from `first` until before `end`."""
-    texts = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
+    texts = ids_and_texts(docs).where("doc_id IS NOT NULL")
     findings = _verified(texts, _alignments(texts, search), search)
     unsettled = findings.where("digest IS NOT NULL").drop("source_doc_id")
     exact = with_group_aggregates(unsettled, "digest", source_doc_id=F.min("doc_id"))

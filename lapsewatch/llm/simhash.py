@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.arrays import ranges, row_numbers, text_chunks
-from lapsewatch.llm.corpus import boxed, one_row_per_id
+from lapsewatch.llm.corpus import boxed, ids_and_texts, one_row_per_id
 from lapsewatch.llm.vantage_trees import spanning_links
 from lapsewatch.llm.words import Words
 from lapsewatch.operators.components import connected_components
@@ -36,8 +36,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
             bits = _majority_bits(*_shingle_hashes(Words.of(chunk["text"]), shingle_words))
             yield pa.record_batch({"doc_id": chunk["doc_id"], "fingerprint": bits})
 
-    texts = docs.select("doc_id", "text")
-    return texts.mapInArrow(fingerprint_all, "doc_id bigint, fingerprint bigint")
+    return ids_and_texts(docs).mapInArrow(fingerprint_all, "doc_id bigint, fingerprint bigint")
 
 
 def near_duplicate_classes(

@@ -21,8 +21,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.arrays import combine, row_numbers, run_starts, text_chunks
+from lapsewatch.llm.corpus import ids_and_texts
 from lapsewatch.llm.words import PUNCTUATION, WHITE_SPACE, Words
-from lapsewatch.storage.scratch import checkpoint
+from lapsewatch.operators.sampling import exact_sample
+from lapsewatch.storage.scratch import checkpoint, materialize
 
 # Words have buckets of their own, where the far more numerous pairs can't collide with them.
 _WORD_BUCKETS, _PAIR_BUCKETS = 1 << 22, 1 << 21
@@ -114,7 +116,7 @@ class ToxicityModel:
                 probability = (1 + np.tanh(margin / 2)) / 2
                 yield pa.record_batch({"doc_id": chunk["doc_id"], "score": probability})
 
-        return docs.select("doc_id", "text").mapInArrow(score_all, "doc_id bigint, score double")
+        return ids_and_texts(docs).mapInArrow(score_all, "doc_id bigint, score double")
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the weights to a new folder."""
@@ -160,9 +162,10 @@ def _numbering(features: np.ndarray) -> np.ndarray:
 def _examples(docs: DataFrame, labels: DataFrame, settings: FtrlSettings) -> DataFrame:
     """The sample's `text` and `toxic`, with one partition per shard in a fixed, shuffled order."""
     marked = labels.where("toxic IN (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    usable = marked.join(docs.select("doc_id").distinct(), "doc_id")
-    sample = usable.orderBy(F.xxhash64("doc_id")).limit(settings.max_examples)
-    rows = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id").distinct()
+    usable = materialize(marked.join(docs.select("doc_id").distinct(), "doc_id"))
+    size = min(population := usable.count(), settings.max_examples)
+    sample = usable.where(exact_sample(usable, F.xxhash64("doc_id"), size, population))
+    rows = ids_and_texts(docs).join(F.broadcast(sample), "doc_id").distinct()
     draw = F.xxhash64("doc_id", "text")
     dealt = rows.repartitionById(settings.shards, F.pmod(draw, F.lit(settings.shards)).cast("int"))
     return checkpoint(dealt.sortWithinPartitions(draw).select("text", F.col("toxic").cast("int")))

@@ -86,5 +86,10 @@ def test_one_document_of_each_class_stays(spark, as_on_a_cluster):
     assert tuples(kept, "doc_id", "_salt") == [(doc_id, "extra") for doc_id in ids]
 
 
+def test_narrow_ids_and_untyped_null_texts_are_accepted(spark):
+    docs = spark.range(3).selectExpr("int(id) AS doc_id", "NULL AS text")
+    assert tuples(near_duplicate_classes(docs)) == [(0, 0, 0), (1, 0, 0), (2, 0, 0)]
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert drop_near_duplicates(documents(spark, [])).isEmpty()
