@@ -26,6 +26,8 @@ BLOCKS = "part int, block binary"
 
 # A task unpacks about this many bytes of blocks at a time.
 _AT_ONCE = 2 * 1024 * 1024
+# So many integers stay in the processor's cache over several passes.
+_CACHED_WORDS = 1 << 13
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -49,14 +51,28 @@ def to_blocks(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
 def from_blocks(blocks: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The integers of all these blocks."""
     data, _ = flat_bytes(blocks)
-    at = np.flatnonzero(data < 0x80)
-    values, which = data[at].astype(np.uint64), np.arange(len(at))
-    while len(longer := np.flatnonzero(data[at - 1] > 0x7F)):
-        at, which = at[longer] - 1, which[longer]
-        values[which] = values[which] << 7 | data[at] & 0x7F
+    bounds = np.r_[0, np.flatnonzero(data < 0x80) + 1]
+    unaligned = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
+    values = _leading_integers(unaligned[bounds[:-1]])
+    long = np.flatnonzero(np.diff(bounds) > 8)
+    values[long] |= _leading_integers(unaligned[bounds[long] + 8]) << 56
     return values
 
 
+def _leading_integers(words: np.ndarray) -> np.ndarray:
+    """Turn each eight bytes into the integer that they begin with, or into its first 56 bits."""
+    for first in range(0, len(words), _CACHED_WORDS):
+        bits = words[first : first + _CACHED_WORDS]
+        last_bytes = ~bits & 0x8080808080808080
+        bits &= (last_bytes ^ (last_bytes - 1)) & 0x7F7F7F7F7F7F7F7F
+        # Close the gaps between the groups of 7 bits, then between those of 14 and of 28.
+        for gap, mask in (1, 0x7F007F007F007F00), (2, 0x3FFF00003FFF0000), (4, 0x0FFFFFFF00000000):
+            upper = bits & mask
+            bits ^= upper
+            bits |= upper >> gap
+    return words
+
+
 def partial_sums(grams: np.ndarray, amounts: Sequence[np.ndarray], parts: int) -> pa.RecordBatch:
     """`BLOCKS` whose rows are the distinct n-grams, each followed by the sums of its amounts."""
     distinct = _Distinct.of(grams, parts)
