@@ -6,8 +6,8 @@ follow the message that it answers.
 
 Messages have the columns `conv_id`, `turn`, `role` and `text`; others are ignored. They were
 written in the order of `turn`, null first, with ties broken by a hash. Repeated rows count once, a
-null text is empty, and a null `conv_id` is a conversation like any other. No step holds a whole
-conversation in one task.
+null text is empty, and a null `conv_id` is a conversation like any other. No step gathers the texts
+of a conversation, and a long conversation is never held by one task.
 """
 
 from functools import reduce
@@ -18,10 +18,13 @@ from pyspark.sql import functions as F
 from lapsewatch.llm.columns import let, whole_text
 from lapsewatch.llm.groups import with_group_aggregates
 from lapsewatch.llm.stages import store
+from lapsewatch.operators.joins import LookupTable
 from lapsewatch.operators.ordered import OrderedGroups, Running, sum_after, sum_before
 
 # A passage of fewer letters and digits, such as "yes", doesn't tell where it came from.
 MIN_PASSAGE_CHARS = 10
+# Up to this many messages are put in order within one row, and more by joins, to the same result.
+SHORT_CONVERSATION = 256
 
 _MARKS = r"(?:[ \t]*+>)"
 # Consecutive lines that begin with the same quote marks, or with none.
@@ -57,10 +60,8 @@ def hashed_passages(text: Column) -> Column:
             fields = {"level": level, "passage": F.xxhash64(plain), "chars": F.length(plain)}
             return F.struct(*[value.alias(name) for name, value in fields.items()])
 
-        plain = F.transform(
-            let(F.regexp_replace(block, f"(?dm)^{_MARKS}++", ""), pieces),
-            lambda piece: F.regexp_replace(F.lower(piece), r"[^\p{L}\p{N}]+", ""),
-        )
+        unmarked = F.when(level > 0, F.regexp_replace(block, f"(?dm)^{_MARKS}++", ""))
+        plain = F.transform(let(unmarked.otherwise(block), pieces), _letters_and_digits)
         return F.transform(F.array_distinct(plain), described)
 
     def with_level(block: Column) -> Column:
@@ -78,40 +79,28 @@ def quotation_links(messages: DataFrame) -> DataFrame:
     A passage's original is the first message of its conversation that has it as its own text, and
     must precede the quotation. Messages are named by structs of `conv_id`, `turn` and a `digest`.
     """
-    found = _named(messages).select("message", F.inline(hashed_passages(F.col("text"))))
-    passages = store(found.withColumn("passage", F.xxhash64("message.conv_id", "passage")))
-    first_writer = F.min(F.when(F.col("level") == 0, F.col("message")))
-    traced = with_group_aggregates(passages, "passage", original=first_writer)
-    quotations = traced.where("level > 0 AND original < message")
-    return quotations.groupBy("message", "level", "original").agg(F.sum("chars").alias("chars"))
+    return _links(_parsed(_named(messages).distinct()))
 
 
-def reply_threads(messages: DataFrame) -> DataFrame:
+def reply_threads(messages: DataFrame, short: int = SHORT_CONVERSATION) -> DataFrame:
     """Every message without its quotations, placed after the message that it answers.
 
     A message answers the one that it quotes most at its shallowest linked level, the later one if
-    two tie. Without such a link it answers the message before it.
+    two tie. Without such a link it answers the message before it. `messages` is read once, and
+    `short` changes only the plan; see `SHORT_CONVERSATION`.
 
     Returns:
         Per message: `conv_id`; its `position` from 0 in a depth-first walk of the replies, older
         ones first; its `turn` and `depth`; the `reply_to_turn`; whether that is `linked` by a
         quotation; its `role` and `text`.
     """
-    named, one = _named(messages), F.lit(1)
-    listed = named.select("message", "message.conv_id").distinct()
-    in_order = OrderedGroups.of(listed, ["conv_id"], ["message"]).with_running(
-        previous=_latest("message"), earlier=sum_before(one), later=sum_after(one)
-    )
-    strongest = F.max_by("original", F.struct(-F.col("level"), "chars", "original"))
-    quoted = quotation_links(messages).groupBy("message").agg(strongest.alias("quoted"))
-    replies = in_order.rows().join(quoted, "message", "left").selectExpr(
-        "message",
-        "coalesce(quoted, previous) AS parent",
-        "quoted IS NOT NULL AS linked",
-        "earlier + 1 + later AS size",
-    )
-    texts = named.withColumn("text", own_text(F.col("text"))).dropDuplicates(["message"])
-    return texts.join(_walked(store(replies)), "message").selectExpr(
+    parsed = _parsed(_named(messages))
+    links = _links(parsed).unionByName(parsed.select("message"), allowMissingColumns=True)
+    # Copies of a message multiply all its `chars` alike, so they don't change which link wins.
+    strength = F.when(F.isnotnull("original"), F.struct(-F.col("level"), "chars", "original"))
+    quoting = store(links.groupBy("message").agg(F.max(strength)["original"].alias("quoted")))
+    texts = parsed.drop("passages").repartition("message").distinct()
+    return texts.join(_placed(quoting, short), "message").selectExpr(
         "message.conv_id",
         "position",
         "message.turn",
@@ -145,6 +134,78 @@ def _named(messages: DataFrame) -> DataFrame:
     return messages.select(name.alias("message"), "role", whole_text())
 
 
+def _letters_and_digits(text: Column) -> Column:
+    # Taking the spaces out first leaves the slower regular expression few matches.
+    return F.regexp_replace(F.replace(F.lower(text), F.lit(" ")), r"[^\p{L}\p{N}]+", "")
+
+
+def _parsed(named: DataFrame) -> DataFrame:
+    """A stored table of each row's `message`, `role`, own `text` and hashed `passages`."""
+    text = F.col("text")
+    return store(named.withColumns({"text": own_text(text), "passages": hashed_passages(text)}))
+
+
+def _links(parsed: DataFrame) -> DataFrame:
+    found = parsed.select("message", F.inline("passages"))
+    passages = found.withColumn("passage", F.xxhash64("message.conv_id", "passage"))
+    first_writer = F.min(F.when(F.col("level") == 0, F.col("message")))
+    traced = with_group_aggregates(passages, "passage", original=first_writer)
+    quotations = traced.where("level > 0 AND original < message")
+    return quotations.groupBy("message", "level", "original").agg(F.sum("chars").alias("chars"))
+
+
+def _placed(quoting: DataFrame, short: int) -> DataFrame:
+    """From each `message` and the one it `quoted`: its `parent`, `linked`, `position`, `depth`."""
+    keyed = quoting.withColumn("conversation", F.struct("message.conv_id"))
+    sizes = keyed.groupBy("conversation").count()
+    long = LookupTable(sizes.where(F.col("count") > short).drop("count"), ["conversation"])
+    places = _placed_by_paths(long.join_to(keyed, "anti"))
+    if long.rows.isEmpty():
+        return places
+    return places.unionByName(_placed_by_doubling(long.join_to(keyed, "semi")))
+
+
+def _placed_by_paths(quoting: DataFrame) -> DataFrame:
+    """Sorting the paths from a conversation's first message to each other walks it depth first."""
+
+    def places(listed: Column, messages: Column) -> Column:
+        def with_path(paths: Column, quoted: Column) -> Column:
+            parent = F.coalesce(F.array_position(messages, quoted), F.size(paths)) - 1
+            above = F.coalesce(F.get(paths, parent.cast("int")), F.array())
+            return F.concat(paths, F.array(F.concat(above, F.array(F.size(paths)))))
+
+        def place(path: Column, position: Column) -> Column:
+            own = listed[F.element_at(path, -1)]
+            return F.struct(
+                own["message"].alias("message"),
+                F.get(messages, F.try_element_at(path, F.lit(-2))).alias("parent"),
+                own["quoted"].isNotNull().alias("linked"),
+                position.cast("bigint").alias("position"),
+                (F.size(path) - 1).cast("bigint").alias("depth"),
+            )
+
+        paths = F.aggregate(listed["quoted"], F.array().cast("array<array<int>>"), with_path)
+        return F.transform(F.sort_array(paths), place)
+
+    in_order = F.sort_array(F.collect_list(F.struct("message", "quoted"))).alias("listed")
+    placed = let(F.col("listed.message"), lambda messages: places(F.col("listed"), messages))
+    return quoting.groupBy("conversation").agg(in_order).select(F.inline(placed))
+
+
+def _placed_by_doubling(quoting: DataFrame) -> DataFrame:
+    one = F.lit(1)
+    in_order = OrderedGroups.of(quoting, ["conversation"], ["message"]).with_running(
+        previous=_latest("message"), earlier=sum_before(one), later=sum_after(one)
+    )
+    replies = in_order.rows().selectExpr(
+        "message",
+        "coalesce(quoted, previous) AS parent",
+        "quoted IS NOT NULL AS linked",
+        "earlier + 1 + later AS size",
+    )
+    return _walked(store(replies)).drop("size")
+
+
 def _latest(message: Column | str) -> Running:
     return Running(message, F.max, F.greatest)
 

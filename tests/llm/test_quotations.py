@@ -4,7 +4,13 @@ import random
 
 import pytest
 
-from lapsewatch.llm.quotations import own_text, quotation_links, reply_threads, transcripts
+from lapsewatch.llm.quotations import (
+    SHORT_CONVERSATION,
+    own_text,
+    quotation_links,
+    reply_threads,
+    transcripts,
+)
 from lapsewatch.operators.reshape import small_table
 from tests.llm.corpora import prose
 from tests.support import evaluate, tuples
@@ -13,6 +19,8 @@ QUESTION = "Which soil suits tomatoes best? Mine keep wilting in the clay."
 LOAM, SAND = "Try loam with plenty of compost.", "Sand drains far better than that."
 THANKS = "Thank you, that worked well."
 
+in_a_row_and_by_joins = pytest.mark.parametrize("short", [SHORT_CONVERSATION, 1])
+
 
 def messages(spark, rows):
     table = small_table(spark, rows, "conv_id bigint, turn bigint, role string, text string")
@@ -47,8 +55,13 @@ def test_each_level_links_to_its_own_original_despite_case_and_wrapping(garden):
     assert links == [(1, 1, 0), (2, 1, 0), (3, 1, 1), (3, 2, 0), (4, 2, 2)]
 
 
-def test_replies_follow_what_they_answer(garden):
-    threads = reply_threads(garden)
+def test_repeated_rows_add_nothing_to_a_link(garden):
+    assert tuples(quotation_links(garden.union(garden))) == tuples(quotation_links(garden))
+
+
+@in_a_row_and_by_joins
+def test_replies_follow_what_they_answer(garden, short):
+    threads = reply_threads(garden, short)
     assert tuples(threads.drop("role")) == [
         (1, 0, 0, 0, None, False, QUESTION),
         (1, 1, 1, 1, 0, True, LOAM),
@@ -64,7 +77,8 @@ def test_replies_follow_what_they_answer(garden):
     ]
 
 
-def test_one_large_conversation_is_walked_depth_first(spark, as_on_a_cluster):
+@in_a_row_and_by_joins
+def test_one_large_conversation_is_walked_depth_first(spark, as_on_a_cluster, short):
     draw, size = random.Random(1), 250
     parent = {turn: draw.choice([0, turn - 1, draw.randrange(turn)]) for turn in range(1, size)}
     quoted = {turn: f"> {prose(answered, 10)}\n" for turn, answered in parent.items()}
@@ -74,17 +88,18 @@ def test_one_large_conversation_is_walked_depth_first(spark, as_on_a_cluster):
         replies = [walk(reply, depth + 1) for reply in parent if parent[reply] == turn]
         return sum(replies, [(turn, depth, parent.get(turn))])
 
-    threads = reply_threads(messages(spark, rows))
+    threads = reply_threads(messages(spark, rows), short)
     found = tuples(threads, "position", "turn", "depth", "reply_to_turn")
     assert found == [(position, *place) for position, place in enumerate(walk(0, 0))]
 
 
-def test_nulls_ties_repeats_and_long_texts(spark):
+@in_a_row_and_by_joins
+def test_nulls_ties_repeats_and_long_texts(spark, short):
     long = prose(1, 20_000)
     quoted = "> " + long.replace("\n", "\n> ")
     rows = [(None, None, None, None)] * 2 + [(None, 1, "a", long), (None, 3, "a", quoted)]
     rows += [(None, 2, "a", "one"), (None, 2, "a", "one"), (None, 2, "b", "")]
-    threads = reply_threads(messages(spark, rows))
+    threads = reply_threads(messages(spark, rows), short)
     assert tuples(threads, "position", "turn", "reply_to_turn", "linked") == [
         (0, None, None, False),
         (1, 1, None, False),
