@@ -52,12 +52,10 @@ class LookupTable:
         """Join `rows` with this table: "left", "inner", "semi" or "anti". Null matches nothing.
 
         If `rows` is costly to compute, name as `source` the stored table that its keys come from.
+        A stream's hot keys can't be known ahead, so join each of its micro-batches instead.
         """
         if self.is_small:
             return rows.join(F.broadcast(self.rows), self.keys, how)
-        if rows.isStreaming:
-            # A stream's hot keys can't be known ahead; its source bounds each micro-batch.
-            return rows.join(self.rows, self.keys, how)
         return salted_join(rows, self.rows, self.keys, how, source)
 
 

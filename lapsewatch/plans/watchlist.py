@@ -12,10 +12,7 @@ from lapsewatch.plans.programs import CODE, EXPORT_POSITION
 
 
 def risk_by_program(scored: DataFrame) -> DataFrame:
-    """Per code: its scored rows, their highest probability, and whether any of them is flagged.
-
-    It is a single aggregation, so `scored` can be a stream.
-    """
+    """Per code: its scored rows, their highest probability, and whether any of them is flagged."""
     return (
         scored.where(F.isnotnull(CODE))
         .groupBy(CODE)
@@ -27,6 +24,15 @@ def risk_by_program(scored: DataFrame) -> DataFrame:
     )
 
 
+def combined_risks(risks: DataFrame) -> DataFrame:
+    """Merge results of `risk_by_program` into what all their scored rows would give together."""
+    return risks.groupBy(CODE).agg(
+        F.sum("registros").alias("registros"),
+        F.max("probability").alias("probability"),
+        F.bool_or("flagged").alias("flagged"),
+    )
+
+
 def fees_at_risk(active: DataFrame, position: Sequence[str] = EXPORT_POSITION) -> DataFrame:
     """Per locality and plan: a run's programs and their last fees, in all and of those flagged.
 

@@ -8,12 +8,13 @@ from lapsewatch.functions.status import churn_label
 from lapsewatch.jobs.ingest import land_workbooks
 from lapsewatch.model.training import ChurnModel
 from lapsewatch.plans.programs import CODE
-from lapsewatch.plans.watchlist import risk_by_program
+from lapsewatch.plans.watchlist import combined_risks, risk_by_program
 from lapsewatch.sources.feature_csv import feature_rows
 from lapsewatch.sources.workbooks import Layout
 from lapsewatch.storage.appends import AppendedTables
 from lapsewatch.storage.outputs import Output
-from lapsewatch.streaming.sinks import StreamJob, batch_label, batch_writer, upsert_into
+from lapsewatch.storage.upserts import UpsertTable
+from lapsewatch.streaming.sinks import StreamJob, batch_label, batch_writer
 
 
 def land_arriving_workbooks(files: DataFrame, layout: Layout, folder: str) -> StreamJob:
@@ -45,6 +46,9 @@ def score_arriving_files(
 ) -> StreamJob:
     """Keep a watchlist with the highest risk seen for each active program in the feature files.
 
+    Each micro-batch is scored like a table, so its hot categories are found and salted if a
+    vocabulary is too large to broadcast. The batches' totals add up in the stored watchlist.
+
     Args:
         files: A stream of `file_name` and `file_text`.
         first_model: Called on the very first start only. Its model is saved beside the watchlist
@@ -54,5 +58,12 @@ def score_arriving_files(
     saved = Output(files.sparkSession, f"{folder}/model")
     if not saved.has():
         first_model().save(saved)
-    active = feature_rows(files).where(churn_label("estado") == 0)
-    return upsert_into(risk_by_program(ChurnModel.load(saved).score(active)), [CODE], folder)
+    model = ChurnModel.load(saved)
+    watchlist = UpsertTable(files.sparkSession, f"{folder}/watchlist", [CODE], combined_risks)
+
+    def commit(arrived: DataFrame, number: int) -> None:
+        if watchlist.last_batch() != batch_label(number):
+            active = feature_rows(arrived).where(churn_label("estado") == 0)
+            watchlist.append(risk_by_program(model.score(active)), batch_label(number))
+
+    return StreamJob(batch_writer(files, folder, commit), watchlist.read)
