@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A label is common if one in this many rows has it, so there are at most this many. With their
-# length that bounds the broadcast at about 10 MB. Neither number affects a result.
+# A label is common if it makes up one in this many short labels, so there are at most this many.
+# With their length that bounds the broadcast at about 10 MB. Neither number affects a result.
 _MAX_ENTRIES = 20_000
 _MAX_LABEL_BYTES = 200
 
@@ -22,7 +22,7 @@ def map_labels(rows: DataFrame, column: str, function: Callable[[Column], Column
     if rows.isStreaming:
         return rows.withColumn(column, function(label))
     counts = rows.where(F.octet_length(label) <= _MAX_LABEL_BYTES).groupBy(column).count()
-    common = counts.where(F.col("count") * _MAX_ENTRIES >= rows.agg(F.count("*")).scalar())
+    common = counts.where(F.col("count") * _MAX_ENTRIES >= counts.agg(F.sum("count")).scalar())
     known = common.select(column, function(label).alias("_known"))
     return (
         rows.join(F.broadcast(known), column, "left")
