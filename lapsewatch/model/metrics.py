@@ -1,11 +1,14 @@
 """Scoring predictions against labels. Every metric follows from one pass of counting."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.shares import whole_percent
 from lapsewatch.functions.status import ACTIVE, INACTIVE
 from lapsewatch.functions.values import nan_as_null
+from lapsewatch.operators.ordered import OrderedGroups, sum_before
 
 # The label and the prediction behind each count; a cancellation is the positive class.
 COUNTS = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
@@ -81,6 +84,31 @@ def class_report(scored: DataFrame) -> DataFrame:
     return confusion(scored).select(F.inline(lines))
 
 
+def ranking_scores(scored: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Per group: its rows, cancellations and flags, the flags' precision and recall, and `auc`.
+
+    This `auc` judges the probabilities, and is exact: the chance that a cancelled row has a higher
+    one than an active row, with ties counting half. A ratio without a denominator is null.
+    """
+    label, positives, negatives = F.col("label"), F.sum("positives"), F.sum("negatives")
+    levels = scored.groupBy(*keys, "probability").agg(
+        F.sum(label).alias("positives"),
+        F.sum(1 - label).alias("negatives"),
+        F.sum("prediction").alias("flags"),
+        F.sum(label * F.col("prediction")).alias("hits"),
+    )
+    ordered = OrderedGroups.of(levels, keys, ["probability"])
+    wins = F.sum(F.col("positives") * (F.col("below") + F.col("negatives") / 2))
+    return ordered.with_running(below=sum_before("negatives")).rows().groupBy(*keys).agg(
+        (positives + negatives).alias("test_rows"),
+        positives.alias("cancelados"),
+        F.sum("flags").alias("flagged"),
+        F.try_divide(F.sum("hits"), F.sum("flags")).alias("flag_precision"),
+        F.try_divide(F.sum("hits"), positives).alias("flag_recall"),
+        F.try_divide(wins, positives.cast("double") * negatives).alias("auc"),
+    )
+
+
 def threshold_curve(scored: DataFrame, steps: int = 20) -> DataFrame:
     """What flagging above each of `steps` evenly spaced probabilities `umbral` would give.
 

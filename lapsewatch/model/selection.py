@@ -37,12 +37,19 @@ from lapsewatch.model.training import (
     training_matrix,
 )
 from lapsewatch.operators.reshape import small_table
+from lapsewatch.plans.point_in_time import (
+    BILLING_FEATURES,
+    before_latest_application,
+    billing_features,
+)
+from lapsewatch.plans.programs import CODE
 from lapsewatch.session import concurrently
 from lapsewatch.settings import ModelSettings
-from lapsewatch.storage.scratch import scratch_folder
+from lapsewatch.storage.scratch import materialize, scratch_folder
 
 STUDY_SETTINGS = ModelSettings(trees=30, max_depth=4)
 TUNING_SETTINGS = ModelSettings(trees=20)
+BACKTEST_SETTINGS = replace(STUDY_SETTINGS, features=BILLING_FEATURES)
 
 _FOLD_SEED = 7
 _HIDDEN_UNITS = 8
@@ -80,6 +87,44 @@ def score_without_leaks(
     return _fit_alone(rows.where(~held_out), row_key, in_advance).score(rows)
 
 
+def feature_lift(
+    features: DataFrame,
+    row_key: Sequence[str],
+    candidates: Sequence[str],
+    settings: ModelSettings = STUDY_SETTINGS,
+) -> DataFrame:
+    """`metrics.ranking_scores` of the leak-free model without and with the `candidates` columns.
+
+    `extended` tells the two rows apart. Both models have the same training and test rows.
+    """
+
+    def score(added: Sequence[str]) -> DataFrame:
+        chosen = replace(settings, features=(*settings.features, *added))
+        test = score_without_leaks(features, row_key, chosen).where(F.col("split") == TEST)
+        extended = F.lit(bool(added)).alias("extended")
+        return test.select(extended, "label", "probability", "prediction")
+
+    both = concurrently(features.sparkSession, [partial(score, ()), partial(score, candidates)])
+    return metrics.ranking_scores(reduce(DataFrame.unionByName, both), ["extended"])
+
+
+def backtest_in_time(
+    export: DataFrame, horizon_days: int = 180, settings: ModelSettings = BACKTEST_SETTINGS
+) -> DataFrame:
+    """`metrics.ranking_scores` of a model that learns from one period and predicts the next.
+
+    The test period is the last `horizon_days` of the export, from `fecha_corte`. The training
+    period is as long and ends on that day, so all that the model learns was known by then.
+
+    Raises:
+        ClassBalanceError: In the training period no program cancelled, or most did.
+    """
+    cutoffs = [before_latest_application(export, periods * horizon_days) for periods in (2, 1)]
+    training, test = (billing_features(export, horizon_days, day) for day in cutoffs)
+    model = _fit_alone(materialize(training), [CODE], settings)
+    return metrics.ranking_scores(model.score(test), ["fecha_corte"])
+
+
 def threshold_curve(
     features: DataFrame, row_key: Sequence[str], settings: ModelSettings = ModelSettings()
 ) -> DataFrame:

@@ -17,6 +17,16 @@ from lapsewatch.plans.attempts import NAMED_COMMENTS
 from lapsewatch.plans.invoices import discount_features
 from lapsewatch.plans.programs import CODE
 
+BILLING_FEATURES = (
+    "duracion", "q_facturas", "prom_perc_desc", "q_desc_otorgado", *NAMED_COMMENTS.values()
+)
+
+
+def before_latest_application(export: DataFrame, days: int) -> date | None:
+    """The date so many days before the latest sound application; None without any."""
+    latest = F.max("fecha_solicitud").cast("date")
+    return _dated_rows(export).agg(F.date_sub(latest, days)).first()[0]
+
 
 def billing_features(
     export: DataFrame, horizon_days: int = 180, cutoff_date: date | None = None
@@ -29,11 +39,8 @@ def billing_features(
     an attempt once it is both sent and due. A program ends at the latest cancellation in any of its
     rows. One that is inactive without any such date is left out: nobody knows when it ended.
     """
-    rows = programs.sound(programs.typed(export)).dropna(subset=[CODE, "fecha_solicitud"])
-    if cutoff_date is None:
-        latest = F.max("fecha_solicitud").cast("date")
-        (cutoff_date,) = rows.agg(F.date_sub(latest, horizon_days)).first()
-    cutoff = F.lit(cutoff_date).cast("date")
+    rows = _dated_rows(export)
+    cutoff = F.lit(cutoff_date or before_latest_application(export, horizon_days)).cast("date")
 
     issued = F.filter(
         invoices("cuotas", [*DISCOUNT_FIELDS, "periodo_inicial"]),
@@ -65,3 +72,7 @@ def billing_features(
         *[attempts_with(comment).alias(name) for comment, name in NAMED_COMMENTS.items()],
         F.when(F.col("days_left") <= horizon_days, 1).otherwise(0).alias("label"),
     )
+
+
+def _dated_rows(export: DataFrame) -> DataFrame:
+    return programs.sound(programs.typed(export)).dropna(subset=[CODE, "fecha_solicitud"])

@@ -8,6 +8,7 @@ from lapsewatch.functions.status import ACTIVE, INACTIVE, detail, state
 from lapsewatch.functions.text import clean_text
 from lapsewatch.functions.values import evaluated_once, recode
 from lapsewatch.operators.dedup import last_per_key
+from lapsewatch.operators.joins import lookup
 from lapsewatch.plans.programs import CODE
 from lapsewatch.plans.updates import CUTOFF, as_first_export
 
@@ -26,6 +27,7 @@ REASON_WORDS = (
     "ubicacion",
     "voluntario",
 )
+REASON_COUNTS = {f"inactivo{word}": word for word in REASON_WORDS}
 
 _DATE_LENGTH = len("yyyy-MM-dd")
 
@@ -49,15 +51,8 @@ def entries(log: Column | str) -> Column:
     return F.sort_array(dated)["status"]
 
 
-def past_cancellations(
-    export: DataFrame, later: DataFrame, stop_words: frozenset[str]
-) -> DataFrame:
-    """Per code, from its newest row's log: its entries, and the cancellations that were undone.
-
-    `previas` counts those, and a column per reason word counts them again by reason. A standing
-    cancellation never counts, so unlike the status these are fair features for the model. Each log
-    is reduced to its counts before the newest row is chosen.
-    """
+def undone_cancellations(log: Column | str, stop_words: frozenset[str]) -> Column:
+    """A struct of a log's `entradas`, its undone cancellations (`previas`) and `REASON_COUNTS`."""
 
     def reason(status: Column) -> Column:
         cleaned = clean_text(F.coalesce(detail(status), F.lit("")), stop_words)
@@ -69,13 +64,36 @@ def past_cancellations(
         undone = F.filter(before_return, lambda status: state(status) == INACTIVE)
         return evaluated_once(F.transform(undone, reason), lambda words: _counts(statuses, words))
 
+    return evaluated_once(entries(log), summarize)
+
+
+def past_cancellations(
+    export: DataFrame, later: DataFrame, stop_words: frozenset[str]
+) -> DataFrame:
+    """Per code, from its newest row's log: its entries, and the cancellations that were undone.
+
+    `previas` counts those, and a column per reason word counts them again by reason. A standing
+    cancellation never counts, so unlike the status these are fair features for the model. Each log
+    is reduced to its counts before the newest row is chosen.
+    """
     rows = as_first_export(export).unionByName(later).where(F.isnotnull(CODE))
-    counts = evaluated_once(entries("estados"), summarize).alias("counts")
+    counts = undone_cancellations("estados", stop_words).alias("counts")
     newest = last_per_key(rows.select(CODE, CUTOFF, "fila", counts), [CODE], [CUTOFF, "fila"])
     return newest.select(CODE, "counts.*")
 
 
+def with_past_cancellations(
+    features: DataFrame, export: DataFrame, stop_words: frozenset[str]
+) -> DataFrame:
+    """Add `REASON_COUNTS` to each feature row, from the log of the export row that it came from.
+
+    A newer row's log could count the very cancellation that the feature row is labelled with.
+    """
+    counts = F.inline(F.array(undone_cancellations("estados", stop_words)))
+    return lookup(features, export.select("fila", counts).select("fila", *REASON_COUNTS), ["fila"])
+
+
 def _counts(statuses: Column, words: Column) -> Column:
     lists = {"entradas": statuses, "previas": words}
-    lists |= {f"inactivo{word}": F.filter(words, F.lit(word).eqNullSafe) for word in REASON_WORDS}
+    lists |= {name: F.filter(words, F.lit(word).eqNullSafe) for name, word in REASON_COUNTS.items()}
     return F.struct(*[F.size(items).cast("bigint").alias(name) for name, items in lists.items()])

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from lapsewatch.jobs import churn
 from lapsewatch.jobs.features import write_feature_table
 from lapsewatch.jobs.updates import FeatureStore, later_deliveries
-from lapsewatch.model import metrics
+from lapsewatch.model import metrics, selection
 from lapsewatch.model.splitting import labelled
 from lapsewatch.model.training import train
 from lapsewatch.operators.joins import lookup
-from lapsewatch.plans import watchlist
+from lapsewatch.plans import status_log, watchlist
+from lapsewatch.plans.features import row_key_of
 from lapsewatch.plans.households import PLAN_KEY
 from lapsewatch.plans.programs import CODE, WORKBOOK_POSITION
 from lapsewatch.schemas import KNOWN_IN_ADVANCE
@@ -23,7 +24,7 @@ from lapsewatch.sources.files import as_text, read_files
 from lapsewatch.sources.tables import Tables
 from lapsewatch.storage.outputs import Output
 from lapsewatch.storage.reports import FLAGGED, RunOutputs
-from lapsewatch.storage.scratch import scratch_folder
+from lapsewatch.storage.scratch import materialize, scratch_folder
 
 # Fixed dates make these queries repeatable; the jobs behind them take any date.
 RUN_DATE = date(2024, 1, 15)
@@ -134,6 +135,19 @@ def backtest_flags(spark: SparkSession, folder: str) -> DataFrame:
     return churn.backtest(run.outputs, tables.read("program_updates")).read("outcomes")
 
 
+def point_in_time_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """How well billing up to half a year ago foretold cancellations, learnt a half year earlier."""
+    return selection.backtest_in_time(Tables(spark, folder).read_spread("program_export"))
+
+
+def past_cancellation_lift(spark: SparkSession, folder: str) -> DataFrame:
+    """The leak-free model's test scores without and with the counts of past cancellations."""
+    export, roster, stop_words = Tables(spark, folder).raw_inputs()
+    features = write_feature_table(export, roster, stop_words, scratch_folder(spark, "features"))
+    extended = materialize(status_log.with_past_cancellations(features, export, stop_words))
+    return selection.feature_lift(extended, row_key_of(features), list(status_log.REASON_COUNTS))
+
+
 def flag_list_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Which programs joined or left the flagged list between the first export and the latest."""
     tables, runs = Tables(spark, folder), scratch_folder(spark, "runs")
