@@ -84,15 +84,14 @@ class KatzModel:
 
     Attributes:
         numbered: The hashes of the numbered words.
-        counts: Per n from 1, the n-grams with their counts.
-        statistics: Those of each count table.
-        contexts: Per n from 2, the contexts with their total count and backoff weight.
+        tables: Per n from 1, the n-grams with their counts. In all but the last, each also has its
+            total count and backoff weight as a context, so one lookup serves two tokens.
+        statistics: Those of each table's counts.
     """
 
     numbered: np.ndarray
-    counts: list[GramTable]
+    tables: list[GramTable]
     statistics: list[Statistics]
-    contexts: list[GramTable]
 
     @classmethod
     def fit(cls, docs: DataFrame, order: int) -> "KatzModel":
@@ -103,15 +102,29 @@ class KatzModel:
         """
         numbered = _frequent_words(docs)
         with staged(_token_blocks(docs, numbered, order)) as corpus:
-            tokens = corpus.agg(F.sum("tokens")).first()[0] or 0
-            cores = docs.sparkSession.sparkContext.defaultParallelism
-            parts = max(tokens // _TOKENS_PER_PART, cores)
-            counts = [_count(corpus, n, parts) for n in range(1, order + 1)]
-        statistics = [_statistics(table) for table in counts]
-        contexts = []
+            return cls._of_tokens(corpus, numbered, order)
+
+    @classmethod
+    def fit_and_score(
+        cls, training: DataFrame, others: DataFrame, order: int
+    ) -> tuple["KatzModel", DataFrame]:
+        """`fit` on `training`, then `score` both tables, without tokenizing `training` again."""
+        numbered = _frequent_words(training)
+        seen = store(_token_blocks(training, numbered, order))
+        model = cls._of_tokens(seen, numbered, order)
+        unseen = store(_token_blocks(others, numbered, order))
+        both = seen.union(unseen.withColumn("asker", -1 - F.col("asker")))
+        return model, model._score_tokens(both)
+
+    @classmethod
+    def _of_tokens(cls, corpus: DataFrame, numbered: np.ndarray, order: int) -> "KatzModel":
+        tokens = corpus.agg(F.sum("tokens")).first()[0] or 0
+        parts = max(tokens // _TOKENS_PER_PART, corpus.sparkSession.sparkContext.defaultParallelism)
+        tables = [_count(corpus, n, parts) for n in range(1, order + 1)]
+        statistics = [_statistics(table) for table in tables]
         for n in range(2, order + 1):
-            contexts.append(_normalize(counts[:n], statistics[:n], contexts))
-        return cls(numbered, counts, statistics, contexts)
+            tables[n - 2] = _normalize(tables[:n], statistics[:n])
+        return cls(numbered, tables, statistics)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Score every whole text. Null is empty; repeated rows and null ids stay.
@@ -120,10 +133,16 @@ class KatzModel:
             Per row: `doc_id`; `n_tokens`, and `n_known` of them seen in training; the text's log10
             probability by unigrams (`unigram_score`) and by the model (`score`); and `perplexity`.
         """
-        order, statistics = len(self.counts), self.statistics
+        return self._score_tokens(store(_token_blocks(docs, self.numbered, len(self.tables))))
+
+    def _score_tokens(self, corpus: DataFrame) -> DataFrame:
+        order, statistics = len(self.tables), self.statistics
 
         def conclude(row: pa.RecordBatch, ids: np.ndarray, found: list) -> pa.RecordBatch:
-            counts, contexts = [values[:, 0] for values in found[:order]], found[order:]
+            *shorter, longest = found
+            tokens = np.flatnonzero(ids[_places(ids, with_starts=True)] != _START)
+            counts = [*[values[tokens, 0] for values in shorter], longest[:, 0]]
+            contexts = [values.take(tokens - 1, axis=0)[:, 1:] for values in shorter]
 
             def probability(n: int) -> np.ndarray:
                 if n == 1:
@@ -143,19 +162,19 @@ class KatzModel:
             sums = {name: np.add.reduceat(values, starts) for name, values in per_token.items()}
             return pa.record_batch({"doc_id": row["doc_ids"].flatten(), **sums})
 
-        questions = [(table, partial(_grams, n=table.n)) for table in self.counts]
-        questions += [(table, partial(_grams, n=table.n, back=1)) for table in self.contexts]
-        corpus = store(_token_blocks(docs, self.numbered, order))
+        questions = [
+            (table, partial(_grams, n=table.n, with_starts=table.n < order))
+            for table in self.tables
+        ]
         scores = consult(corpus, questions, conclude, _SCORES)
         return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
     def save(self, folder: str) -> None:
         """Write the model to a new folder."""
-        spark = self.counts[0].blocks.sparkSession
-        for kind, tables in (("counts", self.counts), ("contexts", self.contexts)):
-            for table in tables:
-                table.blocks.write.parquet(f"{folder}/{kind}-{table.n}", compression="zstd")
-        summary = self.counts[0].parts, json.dumps(self.statistics), self.numbered.tobytes()
+        spark = self.tables[0].blocks.sparkSession
+        for table in self.tables:
+            table.blocks.write.parquet(f"{folder}/grams-{table.n}", compression="zstd")
+        summary = self.tables[0].parts, json.dumps(self.statistics), self.numbered.tobytes()
         schema = "parts int, statistics string, numbered binary"
         small_table(spark, [summary], schema).write.parquet(f"{folder}/summary")
 
@@ -165,13 +184,12 @@ class KatzModel:
         parts, listed, numbered = spark.read.parquet(f"{folder}/summary").first()
         statistics = [Statistics(*fields) for fields in json.loads(listed)]
 
-        def table(kind: str, n: int, width: int) -> GramTable:
-            blocks = spark.read.schema(BLOCKS).parquet(f"{folder}/{kind}-{n}")
-            return GramTable(blocks, n, width, parts)
+        def table(n: int) -> GramTable:
+            blocks = spark.read.schema(BLOCKS).parquet(f"{folder}/grams-{n}")
+            return GramTable(blocks, n, 3 if n < len(statistics) else 1, parts)
 
-        counts = [table("counts", n, 1) for n in range(1, len(statistics) + 1)]
-        contexts = [table("contexts", n, 2) for n in range(1, len(statistics))]
-        return cls(np.frombuffer(numbered, np.uint64), counts, statistics, contexts)
+        tables = [table(n) for n in range(1, len(statistics) + 1)]
+        return cls(np.frombuffer(numbered, np.uint64), tables, statistics)
 
 
 def good_turing_discounts(frequency: dict[int, int]) -> list[float]:
@@ -238,9 +256,17 @@ def _token_blocks(docs: DataFrame, numbered: np.ndarray, order: int) -> DataFram
     return chunks.withColumn("asker", F.monotonically_increasing_id())
 
 
-def _grams(ids: np.ndarray, n: int, back: int = 0) -> np.ndarray:
-    """For each token, the n-gram that ends `back` places before it."""
-    last = np.flatnonzero(ids != _START) - back
+def _places(ids: np.ndarray, with_starts: bool) -> np.ndarray:
+    """Where the tokens are and, `with_starts`, the place before each text's first token."""
+    wanted = ids != _START
+    if with_starts:
+        wanted[:-1] |= ids[1:] != _START
+    return np.flatnonzero(wanted)
+
+
+def _grams(ids: np.ndarray, n: int, with_starts: bool = False) -> np.ndarray:
+    """The n-gram that ends at each of the `_places`."""
+    last = _places(ids, with_starts)
     return np.column_stack([ids[last - distance] for distance in reversed(range(n))])
 
 
@@ -272,11 +298,9 @@ def _statistics(counts: GramTable) -> Statistics:
     return Statistics(sum(total for *_, total in found), sum(frequency.values()), [0, *freed, 0])
 
 
-def _normalize(
-    counts: list[GramTable], statistics: list[Statistics], contexts: list[GramTable]
-) -> GramTable:
-    """The contexts of the last count table, given those of the tables before it."""
-    n, parts = counts[-1].n, counts[-1].parts
+def _normalize(tables: list[GramTable], statistics: list[Statistics]) -> GramTable:
+    """Add totals and backoff weights to the next-to-last table. Those before it have theirs."""
+    n, parts = tables[-1].n, tables[-1].parts
     lower, own = statistics[-2:]
 
     def columns(values: np.ndarray, first: int, end: int) -> np.ndarray:
@@ -284,31 +308,37 @@ def _normalize(
 
     def context_sums(_row: pa.RecordBatch, values: np.ndarray, found: list) -> pa.RecordBatch:
         # Every seen n-gram ends in a seen shorter one, whose probability needs no backoff.
-        known = [answer[:, 0] for answer in found]
-        shorter = lower.discounted(*known) if n > 2 else lower.smoothed(*known)
+        known = found[0][:, 0]
+        shorter = lower.discounted(known, found[1][:, 1]) if n > 2 else lower.smoothed(known)
         count = values[n :: n + 1]
         scaled = own.freed_of(count) / _COUNT_UNIT, shorter / _PROBABILITY_UNIT
         amounts = [count, *[np.rint(amount).astype(np.uint64) for amount in scaled]]
-        return partial_sums(columns(values, 0, n - 1), amounts, parts)
+        return partial_sums(columns(values, 0, n - 1), [np.zeros_like(count), *amounts], parts)
+
+    def own_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (batch[i : i + 1] for batch in batches for i in range(len(batch))):
+            padded = np.pad(from_blocks(row["block"]).reshape(-1, n), ((0, 0), (0, 3))).ravel()
+            yield row.set_column(1, "block", to_blocks(padded, np.array([0, len(padded)])))
 
-    questions = [(counts[-2], partial(columns, first=1, end=n))]
-    questions += [(table, partial(columns, first=1, end=n - 1)) for table in contexts[-1:]]
-    askers = counts[-1].blocks.select(F.col("part").cast("bigint").alias("asker"), "block")
+    questions = [(tables[-2], partial(columns, first=1, end=n))]
+    questions += [(table, partial(columns, first=1, end=n - 1)) for table in tables[-3:-2]]
+    askers = tables[-1].blocks.select(F.col("part").cast("bigint").alias("asker"), "block")
     sums = consult(askers, questions, context_sums, BLOCKS)
-    return GramTable.of_sums(sums, n - 1, 3, parts, _backoff_weights)
+    counts = tables[-2].blocks.mapInArrow(own_counts, BLOCKS)
+    return GramTable.of_sums(sums.union(counts), n - 1, 4, parts, _backoff_weights)
 
 
 def _backoff_weights(sums: np.ndarray) -> np.ndarray:
-    """Each context's total, and its weight: the mass it freed over the mass that can receive it.
+    """Each context's count, total and weight: the mass it freed over the mass that can receive it.
 
     A context whose counts are all reliable frees nothing, and gets one more count for the unseen.
     """
-    total, freed, shorter = sums.T
+    count, total, freed, shorter = sums.T
     closed = freed == 0
     total = total + closed
     unseen = (int(1 / _PROBABILITY_UNIT) - shorter) * _PROBABILITY_UNIT
     weight = (freed * _COUNT_UNIT + closed) / total / unseen
-    return np.column_stack([total, weight.view(np.uint64)])
+    return np.column_stack([count, total, weight.view(np.uint64)])
 
 
 def _each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:

@@ -50,8 +50,9 @@ def hamming_neighbors(spark: SparkSession, folder: str) -> DataFrame:
 def katz_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its log10 probability by a model that never saw the `held_out` fifth."""
     docs = _documents(spark, folder)
-    model = KatzModel.fit(docs.where(~_held_out(5)), MODEL_ORDER)
-    return model.score(docs).select(
+    training, others = docs.where(~_held_out(5)), docs.where(_held_out(5))
+    model, scores = KatzModel.fit_and_score(training, others, MODEL_ORDER)
+    return scores.select(
         "doc_id",
         _held_out(5),
         "n_tokens",

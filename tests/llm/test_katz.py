@@ -107,6 +107,16 @@ def test_scores_match_the_textbook_on_new_and_odd_rows(spark, trigrams):
         assert row[1:5] == pytest.approx(textbook.scores(text))
 
 
+@pytest.mark.parametrize("order", [1, 4])
+def test_fitting_and_scoring_at_once_matches_the_textbook(spark, order):
+    others, textbook = [*skewed_texts(4, 10), "only ever that", None], Textbook(TRAINING, order)
+    training = documents(spark, list(enumerate(TRAINING)))
+    unseen = documents(spark, list(enumerate(others, len(TRAINING))))
+    _, scores = KatzModel.fit_and_score(training, unseen, order)
+    for row, text in zip(tuples(scores), [*TRAINING, *others], strict=True):
+        assert row[1:5] == pytest.approx(textbook.scores(text))
+
+
 def test_every_context_of_the_textbook_model_sums_to_one():
     textbook = Textbook(TRAINING, 3)
     for context in [*textbook.followers, ("never", "w0"), ("never", "seen")]:
