@@ -26,9 +26,9 @@ def ids_and_texts(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
 
 
-def text_bytes(docs: DataFrame) -> int:
-    """The size of all texts together."""
-    return docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+def row_bytes(docs: DataFrame, overhead: int) -> int:
+    """The size of all texts together, with `overhead` more bytes for every row."""
+    return docs.agg(F.sum(F.octet_length(whole_text()).cast("bigint") + overhead)).first()[0] or 0
 
 
 def boxed(docs: DataFrame) -> DataFrame:

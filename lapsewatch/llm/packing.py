@@ -23,7 +23,7 @@ from tokenizers import Tokenizer
 
 from lapsewatch.llm.arrays import binary_column, bounds_of, ranges, text_chunks
 from lapsewatch.llm.columns import whole_text
-from lapsewatch.llm.corpus import ids_and_texts, text_bytes
+from lapsewatch.llm.corpus import ids_and_texts, row_bytes
 from lapsewatch.llm.tokenizing import BatchEncoder, SharedTokenizer
 
 _PIECES = (
@@ -31,6 +31,8 @@ _PIECES = (
     "sequence_id bigint, offset bigint, tier bigint, step bigint, device bigint"
 )
 _NUMBERS_PER_SHARD = 1 << 32
+# What a row weighs beside its text, so that short and empty texts can't crowd into one shard.
+_ROW_OVERHEAD = 64
 
 
 @dataclass(frozen=True)
@@ -73,7 +75,7 @@ def pack(
         `tier`, `step` and `device`.
     """
     shared = SharedTokenizer(docs.sparkSession, tokenizer)
-    shards = text_bytes(docs) // plan.shard_bytes + 1
+    shards = row_bytes(docs, _ROW_OVERHEAD) // plan.shard_bytes + 1
 
     def pack_shard(rows: pa.Table) -> pa.Table:
         return _pack_shard(rows, shared.load(), end_id, plan)

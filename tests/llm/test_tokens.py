@@ -156,3 +156,11 @@ def test_odd_rows_come_back_whole_from_their_sequences(spark, by_words):
     assert pack(documents(spark, []), tokenizer, 1).isEmpty()
     with pytest.raises(ValueError, match="divide"):
         PackingPlan(tiers=(3, 8))
+
+
+def test_empty_texts_are_dealt_to_many_shards(spark):
+    docs = documents(spark, [(doc_id, "" if doc_id % 2 else None) for doc_id in range(600)])
+    plan = PackingPlan(shard_bytes=4096)
+    pieces = pack(docs, from_file(queries.PACKING_VOCABULARY), 1, plan).collect()
+    assert sorted((piece.doc_id, piece.length) for piece in pieces) == [(i, 1) for i in range(600)]
+    assert max(Counter(piece.sequence_id for piece in pieces).values()) < 100
