@@ -81,6 +81,24 @@ class Recognizer:
 
 _PHONE_WORDS = ("phone", "tel", "call", "mobile", "fax", "teléfono", "téléphone", "telefon")
 
+# The countries whose IBAN ends with a full group of four, by its length (ISO 13616). Only the
+# length tells such an IBAN from a short word or number that follows it.
+_IBAN_COUNTRIES = {
+    16: "BE",
+    20: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    24: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    28: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    32: "LC",
+}
+
+
+def _iban_pattern() -> str:
+    group = r"(?:\x20?[A-Z0-9]{4})"
+    full = [rf"(?:{codes})..{group}{{{size // 4 - 1}}}" for size, codes in _IBAN_COUNTRIES.items()]
+    other = rf"....{group}{{2,7}}(?:\x20?[A-Z0-9]{{1,3}})?"
+    return rf"\b(?=[A-Z]{{2}}[0-9]{{2}})(?:{'|'.join([*full, other])})\b"
+
+
 RECOGNIZERS = (
     Recognizer(
         "email",
@@ -112,7 +130,7 @@ RECOGNIZERS = (
     ),
     Recognizer(
         "iban",
-        r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b",
+        _iban_pattern(),
         lambda match: (F.length(F.replace(match, F.lit(" "))) >= 15) & passes_mod_97(match),
         90,
         ("iban", "account", "bank", "cuenta", "compte", "konto"),

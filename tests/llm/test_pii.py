@@ -70,6 +70,9 @@ def test_checksums_confirm_and_context_moves_the_score(spark):
         "version 1.2.3.4": [("ip", 0.5)],
         "to GB82 WEST 1234 5698 7654 32.": [("iban", 0.9)],
         "to GB83 WEST 1234 5698 7654 32.": [],
+        "to BE68 5390 0754 7034 BIC follows": [("iban", 0.9)],
+        "to ES9121000418450200051332 200 EUR": [("iban", 0.9)],
+        "to BE69 5390 0754 7034 BIC follows": [],
         "call (212) 555-0100": [("local_phone", 0.65)],
         "recall (212) 555-0100": [],
         f"call {'x' * 40} (212) 555-0100": [],
