@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from lapsewatch.llm.arrays import binary_column, bounds_of, ranges, text_chunks
+from lapsewatch.llm.arrays import binary_column, bounds_of, text_chunks
 from lapsewatch.llm.columns import whole_text
 from lapsewatch.llm.corpus import ids_and_texts, row_bytes
 from lapsewatch.llm.tokenizing import BatchEncoder, SharedTokenizer
@@ -95,13 +95,15 @@ def sequences(pieces: DataFrame) -> DataFrame:
 
 def _pack_shard(rows: pa.Table, encoder: BatchEncoder, end_id: int, plan: PackingPlan) -> pa.Table:
     rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-    encoded = [encoder.encode(chunk["text"]) for chunk in text_chunks(rows.to_batches())]
-    ids = np.concatenate([np.insert(part, bounds[1:], end_id) for part, bounds in encoded])
-    sizes = np.concatenate([np.diff(bounds) + 1 for _, bounds in encoded])
+    # A worker outlives its tasks, and Arrow's pool would keep all that the earlier ones freed.
+    pa.default_memory_pool().release_unused()
+    ids = list(_ids_per_document(rows, encoder, end_id))
+    sizes = np.array([len(own) for own in ids])
 
     placed = np.array(list(_placements(sizes.tolist(), plan))).T
     length, document, start, sequence, offset, tier, step, device = placed
-    piece_ids = ids[ranges(bounds_of(sizes)[document] + start, length)].astype("<u4")
+    pieces = [ids[number][low:high] for number, low, high in zip(document, start, start + length)]
+    piece_ids = np.concatenate(pieces, dtype="<i4")
     first_number = rows["shard"][0].as_py() * _NUMBERS_PER_SHARD
     return pa.table(
         {
@@ -119,6 +121,13 @@ def _pack_shard(rows: pa.Table, encoder: BatchEncoder, end_id: int, plan: Packin
     )
 
 
+def _ids_per_document(rows: pa.Table, encoder: BatchEncoder, end_id: int) -> Iterator[np.ndarray]:
+    for chunk in text_chunks(rows.to_batches()):
+        ids, bounds = encoder.encode(chunk["text"])
+        ended = np.insert(ids, bounds[1:], end_id)
+        yield from np.split(ended, bounds_of(np.diff(bounds) + 1)[1:-1])
+
+
 def _placements(sizes: list[int], plan: PackingPlan) -> Iterator[tuple[int, ...]]:
     """Each piece, followed by its sequence, offset, tier, step and device."""
     sequence = 0
