@@ -1,11 +1,14 @@
-"""Landing delivered files as typed tables. A bad file never stops the job; it is listed."""
+"""Landing delivered files as typed tables. A bad file never stops the job; it is listed.
+
+Each file is decoded once, into a table in the shared folder that outlives any executor.
+"""
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 
 from lapsewatch.sources import feature_csv, workbooks
 from lapsewatch.sources.workbooks import Layout
 from lapsewatch.storage.outputs import Output
+from lapsewatch.storage.scratch import short_lived_table
 
 
 def land_workbooks(files: DataFrame, layout: Layout, folder: str, label: str = "run") -> Output:
@@ -17,15 +20,12 @@ def land_workbooks(files: DataFrame, layout: Layout, folder: str, label: str = "
         folder: The output folder; a rerun replaces what it holds.
         label: The label of the commit.
     """
-    records = workbooks.unpack(files, layout).persist(StorageLevel.DISK_ONLY)
-    try:
+    with short_lived_table(workbooks.unpack(files, layout)) as records:
         tables = {
             "rows": workbooks.typed_rows(records, layout),
             "files": workbooks.file_log(records, layout),
         }
         return Output(files.sparkSession, folder).write(tables, label)
-    finally:
-        records.unpersist()
 
 
 def land_feature_files(files: DataFrame, folder: str) -> Output:
@@ -35,9 +35,6 @@ def land_feature_files(files: DataFrame, folder: str) -> Output:
         files: `file_name` and `file_text`, as `sources.files.as_text` gives for a folder.
         folder: The output folder; a rerun replaces what it holds.
     """
-    records = feature_csv.split_records(files).persist(StorageLevel.DISK_ONLY)
-    try:
+    with short_lived_table(feature_csv.split_records(files)) as records:
         tables = {"rows": feature_csv.typed_rows(records), "rejects": feature_csv.rejects(records)}
         return Output(files.sparkSession, folder).write(tables)
-    finally:
-        records.unpersist()

@@ -7,13 +7,14 @@ read only the columns they need.
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cache
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.storage.filesystem import create_temporary_folder, resolve
 
+_session_folders: dict[tuple[str, str | None], str] = {}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session may leave it unset."""
@@ -26,11 +27,14 @@ def shared_folder(spark: SparkSession) -> str:
     return folder
 
 
-@cache
 def _session_folder(spark: SparkSession) -> str:
-    folder = f"{shared_folder(spark)}/lapsewatch-{uuid4().hex}"
-    create_temporary_folder(spark, folder)
-    return folder
+    # Every micro-batch comes with a new session object, which must not get a folder of its own.
+    key = spark.sparkContext.applicationId, spark.conf.get("spark.checkpoint.dir", None)
+    if key not in _session_folders:
+        folder = f"{shared_folder(spark)}/lapsewatch-{uuid4().hex}"
+        create_temporary_folder(spark, folder)
+        _session_folders.setdefault(key, folder)
+    return _session_folders[key]
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
@@ -51,10 +55,19 @@ def short_lived_folder(spark: SparkSession) -> Iterator[str]:
 
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, for a result that several steps read."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "stage")
+    return _written(rows, scratch_folder(rows.sparkSession, "stage"))
+
+
+@contextmanager
+def short_lived_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """`materialize`, for a table that is removed as soon as the block ends."""
+    with short_lived_folder(rows.sparkSession) as folder:
+        yield _written(rows, folder)
+
+
+def _written(rows: DataFrame, folder: str) -> DataFrame:
     rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:

@@ -12,7 +12,13 @@ from lapsewatch.storage import outputs
 from lapsewatch.storage.appends import AppendedTables
 from lapsewatch.storage.outputs import Output
 from lapsewatch.storage.reports import RunOutputs
-from lapsewatch.storage.scratch import materialize, shared_folder, short_lived_folder
+from lapsewatch.storage.scratch import (
+    materialize,
+    scratch_folder,
+    shared_folder,
+    short_lived_folder,
+    short_lived_table,
+)
 from lapsewatch.storage.upserts import UpsertTable
 from tests.support import tuples
 
@@ -136,6 +142,20 @@ def test_a_short_lived_folder_goes_with_its_block(spark):
     assert not Path(folder).exists()
 
 
+def test_a_short_lived_table_is_shared_and_goes_even_after_an_error(spark):
+    with pytest.raises(KeyError), short_lived_table(spark.range(3)) as rows:
+        files = [Path(name.removeprefix("file://")) for name in rows.inputFiles()]
+        assert tuples(rows) == [(0,), (1,), (2,)]
+        assert all(file.exists() and file.is_relative_to(shared_folder(spark)) for file in files)
+        raise KeyError
+    assert files and not any(file.exists() for file in files)
+
+
+def test_the_sessions_of_an_application_share_one_scratch_folder(spark):
+    sessions = spark, spark.newSession()
+    assert len({Path(scratch_folder(session, "stage")).parent for session in sessions}) == 1
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     shared = Path(shared_folder(spark).removeprefix("file:"))
     assert all(str(shared) in file for file in materialize(spark.range(3)).inputFiles())
