@@ -17,7 +17,10 @@ from lapsewatch.llm.arrays import bounds_of, mix, ranges, run_starts, text_chunk
 from lapsewatch.llm.corpus import ids_and_texts
 from lapsewatch.llm.words import Words
 
-_WINDOWS = "signature bigint, doc_id bigint, centre int, first int, end int, tied boolean"
+_WINDOWS = (
+    "signature bigint, doc_id bigint, centre int, first int, end int, low int, high int,"
+    " tied boolean"
+)
 # Small enough for a tree level's arrays to stay in the processor's cache.
 _CHUNK_BYTES = 512 * 1024
 
@@ -26,11 +29,14 @@ class Windows(NamedTuple):
     """The subsequences of `width` tokens that start from `first` until before `end`.
 
     Their minimum is the token at `centre`. If `tied`, some of them hold it more than once.
+    The longer subsequences with that minimum lie within its subtree, from `low` until `high`.
     """
 
     centre: np.ndarray
     first: np.ndarray
     end: np.ndarray
+    low: np.ndarray
+    high: np.ndarray
     tied: np.ndarray
 
 
@@ -47,7 +53,7 @@ def compact_windows(docs: DataFrame, shingle_words: int, width: int, hashes: int
                 values = mix(shingles + seed)
                 windows = cartesian_windows(values, bounds, width)
                 text = bounds.searchsorted(windows.centre, "right") - 1
-                places = [(place - bounds[text]).astype(np.int32) for place in windows[:3]]
+                places = [(place - bounds[text]).astype(np.int32) for place in windows[:-1]]
                 keys = values[windows.centre].view(np.int64), chunk["doc_id"].take(text)
                 names = ["signature", "doc_id", *Windows._fields]
                 yield pa.record_batch([*keys, *places, windows.tied], names)
@@ -59,7 +65,7 @@ def cartesian_windows(values: np.ndarray, bounds: np.ndarray, width: int) -> Win
     """Grow the Cartesian trees of all texts from their roots, a level at a time."""
     starts, ends = bounds[:-1], bounds[1:]
     none = np.zeros(0, np.int64)
-    levels = [Windows(none, none, none, none.astype(bool))]
+    levels = [Windows(none, none, none, none, none, none.astype(bool))]
     while (wide := ends - starts >= width).any():
         starts, ends = starts[wide], ends[wide]
         subtree, centre = _minima(values, starts, ends)
@@ -95,5 +101,6 @@ def _windows(
     repeats = (following < first + width) & (first < end)
     opens = ~(repeats & np.roll(repeats, 1))
     tied = following < centre + width
-    merged = Windows(centre[opens], first[opens], end[np.roll(opens, -1)], tied[opens])
+    starts = first[opens], end[np.roll(opens, -1)]
+    merged = Windows(centre[opens], *starts, left[opens], right[opens], tied[opens])
     return Windows(*[column[merged.first < merged.end] for column in merged])

@@ -4,7 +4,7 @@
 2. Each window is aligned with the first window of the corpus that has its signature. So a passage
    that a million documents share gives a million rows, and never their pairs.
 3. An interval join keeps the passages on whose alignment enough hash functions agree.
-4. Those candidates are verified against the shingles of their source.
+4. Those candidates are verified against the shingles of their source, at every length.
 5. A signature's first holder may have only part of a passage, and hide its true source. So the
    passages whose signatures all recur, but which aren't settled, are matched by their full hash.
 
@@ -21,7 +21,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.arrays import binary_column, bounds_of, combine, ranges, text_chunks
+from lapsewatch.llm.arrays import binary_column, bounds_of, combine, ranges, run_starts, text_chunks
 from lapsewatch.llm.columns import WORD, let
 from lapsewatch.llm.compact_windows import compact_windows
 from lapsewatch.llm.corpus import boxed, ids_and_texts, one_row_per_id
@@ -43,7 +43,7 @@ class PassageSearch:
     """What counts as a repeated passage.
 
     Attributes:
-        min_words: The length of the passages that are compared. Longer repeats consist of them.
+        min_words: The length of the shortest passages that are compared.
         shingle_words: The length of the shingles by which they are compared.
         similarity: The least Jaccard similarity of two passages' shingles. A repeat must also
             begin and end with shingles of its source, so that no text around it is taken along.
@@ -108,14 +108,19 @@ def _repeats(docs: DataFrame, search: PassageSearch, keys: list[str]) -> DataFra
 def _alignments(texts: DataFrame, search: PassageSearch) -> DataFrame:
     """The windows whose signature several documents have, with the `shift` to its first holder."""
     found = compact_windows(texts, search.shingle_words, search.width, search.hashes)
-    with staged(found) as windows:
+    # A window's starts nearly always follow from its subtree, so only the difference is stored.
+    usual_end = f"(least(centre, high - {search.width}) + 1)"
+    slim = found.withColumn("end", F.expr(f"end - {usual_end}")).drop("first")
+    with staged(slim) as windows:
         holders = {"source": F.min(F.struct("doc_id", "centre")), "last_id": F.max("doc_id")}
         shared = with_group_aggregates(windows, "signature", **holders)
         return store(
             shared.where("source.doc_id < last_id").selectExpr(
                 "doc_id",
-                "first",
-                "end",
+                f"greatest(low, centre - {search.width} + 1) AS first",
+                f"end + {usual_end} AS end",
+                "low",
+                "high",
                 "source.doc_id AS source_doc_id",
                 "source.centre - centre AS shift",
                 "source.doc_id < doc_id OR source.centre != centre OR tied AS suspect",
@@ -123,10 +128,15 @@ def _alignments(texts: DataFrame, search: PassageSearch) -> DataFrame:
         )
 
 
+def _subtrees(alignments: DataFrame, search: PassageSearch) -> DataFrame:
+    """Widen each window to all starts in its subtree, so that it stands for every length."""
+    return alignments.withColumns({"first": F.col("low"), "end": F.col("high") - search.width + 1})
+
+
 def _verified(texts: DataFrame, alignments: DataFrame, search: PassageSearch) -> DataFrame:
     """Stretches of passage starts with their source, and unsettled starts with their `digest`."""
     diagonal = ["doc_id", "source_doc_id", "shift"]
-    foreign = alignments.where("source_doc_id < doc_id")
+    foreign = _subtrees(alignments.where("source_doc_id < doc_id"), search)
     candidates = store(covered(foreign, diagonal, search.min_agreeing))
     suspects = store(covered(alignments, ["doc_id"], search.hashes, marked_by="suspect"))
     parts = {
@@ -226,9 +236,41 @@ def _compare(mine: np.ndarray, theirs: np.ndarray, search: PassageSearch) -> tup
         either = _distinct_per_row(np.hstack([a, b]))
         both = _distinct_per_row(a) + _distinct_per_row(b) - either
         similar[starts] = both / either >= search.similarity
+    for first, end in _long_repeats(mine, aligned, nearby, search):
+        similar[first : end - width + 1] = True
     return equal, similar
 
 
+def _long_repeats(
+    mine: np.ndarray, aligned: np.ndarray, shared: np.ndarray, search: PassageSearch
+) -> Iterator[tuple[int, int]]:
+    """From each run of `shared` shingles, the longest stretch that is similar as a whole."""
+    places = np.flatnonzero(shared)
+    if not len(places) or places[-1] + 1 - places[0] < search.width:
+        return
+    last, reached = places[-1] + 1, 0
+    apart = np.stack([_previous_equal(mine), _previous_equal(aligned)])
+    in_turn = _previous_equal(np.column_stack([mine, aligned]).ravel()) // 2
+    together = np.stack([in_turn[0::2], in_turn[1::2]])
+    for first in np.flatnonzero(shared & run_starts(shared)):
+        if reached == last or last - first < search.width:
+            return
+        # A shingle is new to a stretch if its previous occurrence lies before the stretch.
+        sizes, either = ((at[:, first:last] < first).sum(0).cumsum() for at in (apart, together))
+        ends = np.flatnonzero(shared[first:last] & ((sizes - either) / either >= search.similarity))
+        if (end := first + ends.max(initial=-1) + 1) >= max(first + search.width, reached + 1):
+            reached = end
+            yield first, end
+
+
+def _previous_equal(values: np.ndarray) -> np.ndarray:
+    """For each value, the last place before it that holds the same; -1 without any."""
+    order = np.argsort(values, kind="stable")
+    previous = np.empty(len(values), np.int64)
+    previous[order] = np.where(run_starts(values[order]), -1, np.roll(order, 1))
+    return previous
+
+
 def _distinct_per_row(values: np.ndarray) -> np.ndarray:
     return np.count_nonzero(np.diff(np.sort(values, axis=1), axis=1), axis=1) + 1
 

@@ -39,6 +39,11 @@ def around(doc_id: int, passage: list[str]) -> tuple[int, str]:
     return doc_id, " ".join([*own[:20], *passage, *own[20:]])
 
 
+def changed(words: list[str], seed: int, *places: int) -> list[str]:
+    others = dict(zip(places, invented_words(20_000 + seed, len(places))))
+    return [others.get(place, word) for place, word in enumerate(words)]
+
+
 @settings(deadline=None, max_examples=300)
 @given(
     st.lists(st.lists(st.integers(0, 9), max_size=40), min_size=1, max_size=4), st.integers(1, 8)
@@ -46,7 +51,11 @@ def around(doc_id: int, passage: list[str]) -> tuple[int, str]:
 def test_windows_tile_all_starts_and_name_their_minimum(texts, width):
     values, bounds = np.array(sum(texts, []), np.uint64), bounds_of([*map(len, texts)])
     starts = []
-    for centre, first, end, tied in zip(*cartesian_windows(values, bounds, width)):
+    for centre, first, end, low, high, tied in zip(*cartesian_windows(values, bounds, width)):
+        assert first == max(low, centre - width + 1) and end + width - 1 <= high
+        assert values[centre] == values[low:high].min()
+        assert low in bounds or values[low - 1] <= values[centre]
+        assert high in bounds or values[high] < values[centre]
         for start in range(first, end):
             window = values[start : start + width]
             assert values[centre] == window.min()
@@ -80,6 +89,13 @@ def test_passages_are_bounded_to_the_word_and_bridge_small_edits(spark):
     assert passages == [(2, 1, 20, 50), (4, 1, 20, 160), (5, 1, 20, 80)]
 
 
+def test_a_long_passage_repeats_though_no_fifty_of_its_words_do(spark):
+    source = invented_words(1, 100)
+    copies = [source, changed(source, 1, 49, 50), changed(source, 2, *range(45, 55))]
+    docs = documents(spark, [around(n, words) for n, words in enumerate(copies)])
+    assert tuples(repeated_passages(docs)) == [(1, 0, 20, 100)]
+
+
 def test_earlier_holders_of_its_parts_do_not_hide_a_repeat(spark):
     passage, run = invented_words(1, 55), ["same"] * 60
     fragments = [around(n, passage[n : n + 5]) for n in range(51)]
