@@ -7,6 +7,8 @@
 4. Those candidates are verified against the shingles of their source, at every length.
 5. A signature's first holder may have only part of a passage, and hide its true source. So the
    passages whose signatures all recur, but which aren't settled, are matched by their full hash.
+6. What is still open, though enough of its signatures recur anywhere, is aligned with the further
+   holders of its shingles until it is settled or none is left; see `holders`.
 
 Exact repeats are therefore always found. Near repeats are found with high probability.
 """
@@ -26,6 +28,7 @@ from lapsewatch.llm.columns import WORD, let
 from lapsewatch.llm.compact_windows import compact_windows
 from lapsewatch.llm.corpus import boxed, ids_and_texts, one_row_per_id
 from lapsewatch.llm.groups import covered, with_group_aggregates
+from lapsewatch.llm.holders import with_further_sources
 from lapsewatch.llm.stages import staged, store
 from lapsewatch.llm.words import Words
 from lapsewatch.operators.joins import LookupTable, lookup
@@ -98,10 +101,21 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
 def _repeats(docs: DataFrame, search: PassageSearch, keys: list[str]) -> DataFrame:
     """Per `keys`, the repeated stretches of words from `first` until before `end`."""
     texts = ids_and_texts(docs).where("doc_id IS NOT NULL")
-    findings = _verified(texts, _alignments(texts, search), search)
+    alignments = _alignments(texts, search)
+    subtrees, diagonal = _subtrees(alignments, search), ["doc_id", "source_doc_id", "shift"]
+    foreign = subtrees.where("source_doc_id < doc_id")
+    candidates = store(covered(foreign, diagonal, search.min_agreeing))
+    suspects = store(covered(alignments, ["doc_id"], search.hashes, marked_by="suspect"))
+    findings = _verified(texts, candidates, suspects, search)
     unsettled = findings.where("digest IS NOT NULL").drop("source_doc_id")
     exact = with_group_aggregates(unsettled, "digest", source_doc_id=F.min("doc_id"))
-    starts = findings.unionByName(exact).where("source_doc_id < doc_id")
+    found = store(findings.unionByName(exact).where("source_doc_id < doc_id").drop("digest"))
+
+    def verify(further: DataFrame) -> DataFrame:
+        return _verified(texts, further, suspects.limit(0), search).drop("digest")
+
+    recurring = _shingles(texts, covered(subtrees, ["doc_id"], search.min_agreeing), search)
+    starts = with_further_sources(recurring, found, verify, search.width, search.similarity)
     return covered(starts.withColumn("end", F.col("end") + search.min_words - 1), keys)
 
 
@@ -133,12 +147,30 @@ def _subtrees(alignments: DataFrame, search: PassageSearch) -> DataFrame:
     return alignments.withColumns({"first": F.col("low"), "end": F.col("high") - search.width + 1})
 
 
-def _verified(texts: DataFrame, alignments: DataFrame, search: PassageSearch) -> DataFrame:
+def _shingles(texts: DataFrame, starts: DataFrame, search: PassageSearch) -> DataFrame:
+    """`doc_id`, `place` and `shingle` throughout the passages with these `starts`."""
+
+    def list_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for chunk in text_chunks(batches):
+            shingles, bounds = Words.of(chunk["text"]).shingle_hashes(search.shingle_words)
+            text = np.repeat(np.arange(len(chunk)), chunk["spans"].value_lengths())
+            first, end = (edge.to_numpy() for edge in chunk["spans"].flatten().flatten())
+            text, places = np.repeat(text, end - first), ranges(first, end - first)
+            values = places.astype(np.int32), shingles[bounds[text] + places].view(np.int64)
+            names = ["doc_id", "place", "shingle"]
+            yield pa.record_batch([chunk["doc_id"].take(text), *values], names)
+
+    spans = covered(starts.withColumn("end", F.col("end") + search.width - 1), ["doc_id"])
+    listed = spans.groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
+    return lookup(texts, listed, ["doc_id"], "inner").mapInArrow(
+        list_all, "doc_id bigint, place int, shingle bigint"
+    )
+
+
+def _verified(
+    texts: DataFrame, candidates: DataFrame, suspects: DataFrame, search: PassageSearch
+) -> DataFrame:
     """Stretches of passage starts with their source, and unsettled starts with their `digest`."""
-    diagonal = ["doc_id", "source_doc_id", "shift"]
-    foreign = _subtrees(alignments.where("source_doc_id < doc_id"), search)
-    candidates = store(covered(foreign, diagonal, search.min_agreeing))
-    suspects = store(covered(alignments, ["doc_id"], search.hashes, marked_by="suspect"))
     parts = {
         "candidates": candidates,
         "suspects": suspects,
@@ -166,7 +198,7 @@ def _source_blocks(texts: DataFrame, candidates: DataFrame, search: PassageSearc
     low = F.greatest(F.col("first") + F.col("shift") - _SLACK, F.lit(0))
     high = F.col("end") + F.col("shift") + search.width + _SLACK
     block = F.explode(F.sequence(F.floor(low / _BLOCK), F.floor(high / _BLOCK))).alias("block")
-    needs = candidates.select("doc_id", "source_doc_id", block)
+    needs = candidates.select("doc_id", "source_doc_id", block).distinct()
     wanted = needs.groupBy("source_doc_id").agg(F.collect_set("block").alias("blocks"))
 
     def cut_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -104,6 +104,13 @@ def test_earlier_holders_of_its_parts_do_not_hide_a_repeat(spark):
     assert tuples(repeated_passages(docs)) == [(99, 98, 20, 55), (101, 100, 20, 540)]
 
 
+def test_a_near_repeat_is_found_behind_many_holders_of_its_phrases(spark):
+    passage = invented_words(1, 50)
+    phrases = [around(n, passage[n % 3 * 12 :][:26]) for n in range(60)]
+    docs = documents(spark, [*phrases, around(98, passage), around(99, changed(passage, 1, 25))])
+    assert tuples(repeated_passages(docs)) == [(99, 98, 20, 50)]
+
+
 def test_a_passage_in_most_documents_stays_only_in_the_first(spark, as_on_a_cluster):
     passage = invented_words(1, 60)
     copy = (300, " ".join(passage).title().replace("É", "é") + "\n")
