@@ -57,7 +57,7 @@ class PassageSearch:
     min_words: int = 50
     shingle_words: int = 5
     similarity: float = 0.8
-    hashes: int = 4
+    hashes: int = 6
     min_agreeing: int = 2
 
     @property

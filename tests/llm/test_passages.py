@@ -111,6 +111,21 @@ def test_a_near_repeat_is_found_behind_many_holders_of_its_phrases(spark):
     assert tuples(repeated_passages(docs)) == [(99, 98, 20, 50)]
 
 
+def test_recall_of_template_variants_at_the_threshold(spark):
+    rows, expected = [], set()
+    for n in range(600):
+        template = invented_words(n, 51)
+        variant = changed(template, n, 10, 40)
+        edits = [["replaced"], ["inserted", variant[25]], []]
+        copy = [*variant[:25], *edits[n % 3], *variant[26:]][:50]
+        own, theirs = shingles(copy), shingles(variant[:50])
+        assert 0.8 <= len(own & theirs) / len(own | theirs) < 0.81
+        rows += [around(3 * n + i, words) for i, words in enumerate([template, variant, copy])]
+        expected.add((3 * n + 2, 3 * n + 1, 20, 50))
+    found = set(tuples(repeated_passages(documents(spark, rows))))
+    assert found <= expected and len(found) >= 0.99 * len(expected)
+
+
 def test_a_passage_in_most_documents_stays_only_in_the_first(spark, as_on_a_cluster):
     passage = invented_words(1, 60)
     copy = (300, " ".join(passage).title().replace("É", "é") + "\n")
