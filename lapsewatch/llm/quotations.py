@@ -47,14 +47,12 @@ def hashed_passages(text: Column) -> Column:
     """A message's passages, each with its quote `level`, its `passage` hash and its `chars`.
 
     Level 0 is the writer's own text. The passages are the sentences, whose hashes don't depend on
-    case, punctuation or line wrapping. Own text and unpunctuated quotations also give their lines.
+    case, punctuation or line wrapping, and the lines, to which a quotation may have been trimmed.
     """
 
     def of_block(block: Column, level: Column) -> Column:
         def pieces(content: Column) -> Column:
-            by_line = (level == 0) | ~content.rlike(_SENTENCE_BREAK)
-            lines = F.when(by_line, F.split(content, "\n")).otherwise(F.array())
-            return F.concat(F.split(content, _SENTENCE_BREAK), lines)
+            return F.concat(F.split(content, _SENTENCE_BREAK), F.split(content, "\n"))
 
         def described(plain: Column) -> Column:
             fields = {"level": level, "passage": F.xxhash64(plain), "chars": F.length(plain)}

@@ -55,6 +55,15 @@ def test_each_level_links_to_its_own_original_despite_case_and_wrapping(garden):
     assert links == [(1, 1, 0), (2, 1, 0), (3, 1, 1), (3, 2, 0), (4, 2, 2)]
 
 
+def test_a_quotation_trimmed_to_lines_links_without_a_whole_sentence(spark):
+    lines = ["I filled two beds with new", "soil last spring. The clay one kept", "its water for"]
+    texts = ["\n".join([*lines, "a whole week."]), SAND, f"> {lines[1]}\n{THANKS}"]
+    texts.append(f"> {lines[1]}\n> {lines[2]}\n{LOAM}")
+    rows = [(1, turn, "user", text) for turn, text in enumerate(texts)]
+    links = quotation_links(messages(spark, rows))
+    assert tuples(links, "message.turn", "original.turn") == [(2, 0), (3, 0)]
+
+
 def test_repeated_rows_add_nothing_to_a_link(garden):
     assert tuples(quotation_links(garden.union(garden))) == tuples(quotation_links(garden))
 
