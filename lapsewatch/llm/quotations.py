@@ -10,15 +10,15 @@ null text is empty, and a null `conv_id` is a conversation like any other. No st
 of a conversation, and a long conversation is never held by one task.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.columns import let, whole_text
-from lapsewatch.llm.groups import with_group_aggregates
-from lapsewatch.llm.stages import store
-from lapsewatch.operators.joins import LookupTable
+from lapsewatch.llm.stages import staged, store
+from lapsewatch.operators.joins import LookupTable, lookup
 from lapsewatch.operators.ordered import OrderedGroups, Running, sum_after, sum_before
 
 # A passage of fewer letters and digits, such as "yes", doesn't tell where it came from.
@@ -26,6 +26,10 @@ MIN_PASSAGE_CHARS = 10
 # Up to this many messages are put in order within one row, and more by joins, to the same result.
 SHORT_CONVERSATION = 256
 
+_QUOTATION = ["message", "level"]
+# By this factor the number of writers that were tried for a passage grows with each pass.
+_GROWTH = 8
+
 _MARKS = r"(?:[ \t]*+>)"
 # Consecutive lines that begin with the same quote marks, or with none.
 _BLOCK = rf"(?dm)^({_MARKS}*+).*+(?:\n\1(?!{_MARKS}).*+)*+"
@@ -74,8 +78,9 @@ def hashed_passages(text: Column) -> Column:
 def quotation_links(messages: DataFrame) -> DataFrame:
     """Who quotes whom: `message`, quote `level`, `original`, and the matching `chars`.
 
-    A passage's original is the first message of its conversation that has it as its own text, and
-    must precede the quotation. Messages are named by structs of `conv_id`, `turn` and a `digest`.
+    Of the earlier messages of its conversation that have a passage as their own text, its original
+    is the one that covers most of what is quoted at that level, the later one if two tie. Messages
+    are named by structs of `conv_id`, `turn` and a `digest`.
     """
     return _links(_parsed(_named(messages).distinct()))
 
@@ -94,7 +99,6 @@ def reply_threads(messages: DataFrame, short: int = SHORT_CONVERSATION) -> DataF
     """
     parsed = _parsed(_named(messages))
     links = _links(parsed).unionByName(parsed.select("message"), allowMissingColumns=True)
-    # Copies of a message multiply all its `chars` alike, so they don't change which link wins.
     strength = F.when(F.isnotnull("original"), F.struct(-F.col("level"), "chars", "original"))
     quoting = store(links.groupBy("message").agg(F.max(strength)["original"].alias("quoted")))
     texts = parsed.drop("passages").repartition("message").distinct()
@@ -144,12 +148,65 @@ def _parsed(named: DataFrame) -> DataFrame:
 
 
 def _links(parsed: DataFrame) -> DataFrame:
+    uses, quotation = _uses(parsed), Window.partitionBy(*_QUOTATION)
+    # Nobody can beat the latest writers if they are the only ones, or all the same message.
+    several = F.min("original").over(quotation) != F.max("original").over(quotation)
+    is_contested = several & (F.max("writers").over(quotation) > 1)
+    quoted = store(uses.where("level > 0 AND writers > 0").withColumn("contested", is_contested))
+    columns = [*_QUOTATION, "original", "chars"]
+    traced = quoted.where("NOT contested").select(columns)
+    if not (contested := quoted.where("contested").drop("original")).isEmpty():
+        wanted = contested.select("passage").distinct()
+        written = uses.where("level = 0").selectExpr("passage", "message original", "writers rank")
+        for decided in _contests(contested, store(lookup(written, wanted, ["passage"], "semi"))):
+            traced = traced.union(decided.select(columns))
+    return traced.groupBy(*_QUOTATION, "original").agg(F.sum("chars").alias("chars"))
+
+
+def _uses(parsed: DataFrame) -> DataFrame:
+    """Each use of a passage, with the number of its earlier `writers`; the latest is `original`."""
     found = parsed.select("message", F.inline("passages"))
-    passages = found.withColumn("passage", F.xxhash64("message.conv_id", "passage"))
-    first_writer = F.min(F.when(F.col("level") == 0, F.col("message")))
-    traced = with_group_aggregates(passages, "passage", original=first_writer)
-    quotations = traced.where("level > 0 AND original < message")
-    return quotations.groupBy("message", "level", "original").agg(F.sum("chars").alias("chars"))
+    # A message's quotations come before its own text, so that it can't quote itself.
+    keys = {"passage": F.xxhash64("message.conv_id", "passage"), "rise": -F.col("level")}
+    with staged(found.withColumns(keys).distinct()) as passages:
+        ordered = OrderedGroups.of(passages, ["passage"], ["message", "rise"])
+    is_own = F.col("level") == 0
+    counted = ordered.with_running(
+        original=_latest(F.when(is_own, F.col("message"))), writers=sum_before(is_own.cast("int"))
+    )
+    return counted.rows().drop("rise")
+
+
+def _contests(quoted: DataFrame, written: DataFrame) -> Iterator[DataFrame]:
+    """The `quoted` passages, each with the `original` that covers most of its quotation.
+
+    Writers are tried from the latest backwards. An untried one can have only the passages whose
+    writers aren't used up, so a quotation is decided as soon as those can't win any more. A
+    signature under every message therefore doesn't bring all of them into the contest.
+    """
+    tried, quotation = 0, Window.partitionBy(*_QUOTATION)
+    passage = [*_QUOTATION, "passage", "chars", "writers"]
+    by_rank = LookupTable(written, ["passage", "rank"], stored=True)
+    by_writer = LookupTable(written, ["passage", "original"], stored=True)
+    while not (quoted := quoted.select(passage)).isEmpty():
+        tried = _GROWTH * max(tried, 1)
+        untried = F.greatest(F.col("writers") - tried, F.lit(0))
+        ranks = quoted.withColumn("rank", F.explode(F.sequence(untried, F.col("writers") - 1)))
+        rivals = by_rank.join_to(ranks, "inner").select(*_QUOTATION, "original").distinct()
+        matches = by_writer.join_to(rivals.join(quoted, _QUOTATION), "inner")
+        cover = F.sum("chars").over(Window.partitionBy(*_QUOTATION, "original"))
+        leaders = matches.withColumn("cover", cover).groupBy(passage).agg(
+            F.max(F.struct("cover", "original")).alias("best"),
+            F.max(F.when(F.col("rank") == untried, F.col("original"))).alias("earliest"),
+        )
+        limit = F.struct(
+            F.sum(F.when(untried > 0, F.col("chars"))).over(quotation).alias("cover"),
+            F.min(F.when(untried > 0, F.col("earliest"))).over(quotation).alias("original"),
+        )
+        judged = leaders.withColumn("beatable", (untried > 0) & (F.col("best") < limit))
+        judged = store(judged.withColumn("undecided", F.max("beatable").over(quotation)))
+        yield judged.where("NOT undecided").withColumn("original", F.col("best.original"))
+        quoted = judged.where("undecided")
 
 
 def _placed(quoting: DataFrame, short: int) -> DataFrame:

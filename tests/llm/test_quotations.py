@@ -64,6 +64,23 @@ def test_a_quotation_trimmed_to_lines_links_without_a_whole_sentence(spark):
     assert tuples(links, "message.turn", "original.turn") == [(2, 0), (3, 0)]
 
 
+def test_the_writer_who_covers_most_of_a_quotation_is_its_original(spark):
+    footer = "This message is meant only for the members of the allotment society."
+    conversations = [
+        [f"{own}\n{footer}" for own in (LOAM, SAND, THANKS)] + [f"> {SAND}\n> {footer}\n{footer}"],
+        [LOAM, LOAM, SAND, f"> {LOAM}", LOAM],
+        [LOAM, SAND, f"{LOAM}\n{SAND}", *[LOAM, SAND] * 10, f"> {LOAM}\n> {SAND}"],
+    ]
+    rows = [
+        (conv_id, turn, "user", text)
+        for conv_id, texts in enumerate(conversations)
+        for turn, text in enumerate(texts)
+    ]
+    links = quotation_links(messages(spark, rows))
+    found = tuples(links, "message.conv_id", "message.turn", "original.turn")
+    assert found == [(0, 3, 1), (1, 3, 1), (2, 23, 2)]
+
+
 def test_repeated_rows_add_nothing_to_a_link(garden):
     assert tuples(quotation_links(garden.union(garden))) == tuples(quotation_links(garden))
 
