@@ -16,7 +16,7 @@ END_OF_DOCUMENT = 1
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
 BASE_PII_KINDS = ("email", "ip", "card", "phone")
 TOXIC_FROM = 0.7
-MODEL_ORDER = 2
+MODEL_ORDER = 3
 NEIGHBORS = 10
 QUERY_EVERY = 50
 
