@@ -7,6 +7,7 @@ read only the columns they need.
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewatch.storage.filesystem import create_temporary_folder, resolve
 
 _session_folders: dict[tuple[str, str | None], str] = {}
+_scope_folder: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -38,8 +40,8 @@ def _session_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder. What is written there lasts until the session ends."""
-    return f"{_session_folder(spark)}/{purpose}-{uuid4().hex}"
+    """An unused path in the shared folder, which lasts as long as the session or `scratch_scope`."""
+    return f"{_scope_folder.get() or _session_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
 @contextmanager
@@ -53,6 +55,17 @@ def short_lived_folder(spark: SparkSession) -> Iterator[str]:
         store.delete(path, True)
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove, when the block ends, all scratch folders and tables that its thread made in it."""
+    with short_lived_folder(spark) as folder:
+        outer = _scope_folder.set(folder)
+        try:
+            yield
+        finally:
+            _scope_folder.reset(outer)
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute `rows` once, for a result that several steps read."""
     return _written(rows, scratch_folder(rows.sparkSession, "stage"))

@@ -15,6 +15,7 @@ from lapsewatch.storage.reports import RunOutputs
 from lapsewatch.storage.scratch import (
     materialize,
     scratch_folder,
+    scratch_scope,
     shared_folder,
     short_lived_folder,
     short_lived_table,
@@ -151,6 +152,19 @@ def test_a_short_lived_table_is_shared_and_goes_even_after_an_error(spark):
     assert files and not any(file.exists() for file in files)
 
 
+def test_a_scope_takes_its_own_tables_along_and_no_others(spark):
+    def is_there(table) -> bool:
+        return Path(table.inputFiles()[0].removeprefix("file://")).exists()
+
+    before = materialize(spark.range(3))
+    with scratch_scope(spark):
+        outer = materialize(spark.range(3))
+        with scratch_scope(spark):
+            inner = materialize(spark.range(3))
+        assert is_there(outer) and not is_there(inner)
+    assert is_there(before) and not is_there(outer) and is_there(materialize(before))
+
+
 def test_the_sessions_of_an_application_share_one_scratch_folder(spark):
     sessions = spark, spark.newSession()
     assert len({Path(scratch_folder(session, "stage")).parent for session in sessions}) == 1
