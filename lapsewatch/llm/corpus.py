@@ -37,15 +37,15 @@ def boxed(docs: DataFrame) -> DataFrame:
 
 
 def one_row_per_id(docs: DataFrame) -> DataFrame:
-    """Of rows that share a `doc_id`, one with the greatest text. Rows without an id all stay.
+    """Of rows that share a `doc_id`, the one with the greatest text. Rows without an id all stay.
 
-    Only the texts of repeated ids are shuffled.
+    Ties go to the row that is greatest as JSON. Only the texts of repeated ids are shuffled.
     """
     counts = docs.groupBy("doc_id").count().where("doc_id IS NOT NULL AND count > 1")
     repeated = LookupTable(counts.select("doc_id"), ["doc_id"])
     if repeated.rows.isEmpty():
         return docs
     rows = docs.select("doc_id", whole_text(), F.struct("*").alias("row"))
-    greatest = F.max_by("row", "text").alias("row")
+    greatest = F.max_by("row", F.struct("text", F.to_json("row"))).alias("row")
     chosen = repeated.join_to(rows, "semi").groupBy("doc_id").agg(greatest)
     return repeated.join_to(rows, "anti").select("row.*").union(chosen.select("row.*"))

@@ -3,21 +3,33 @@
 Like all intermediate tables they lie in the shared folder, and outlive any executor.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from threading import Lock
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.storage.scratch import scratch_folder, short_lived_folder
+from lapsewatch.storage.scratch import scratch_folder, scratch_scope, short_lived_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# Per session with writes under way: their number, and the setting that the last of them restores.
+_writes: dict[SparkSession, tuple[int, str]] = {}
+_writes_lock = Lock()
+
 
 def store(rows: DataFrame) -> DataFrame:
     """Compute `rows` into a tightly compressed table, and free the shuffle files that this took."""
     return _written(rows, scratch_folder(rows.sparkSession, "stage"))
 
 
+def store_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """`store` what `compute` returns, and remove all tables that it wrote on the way."""
+    folder = scratch_folder(spark, "stage")
+    with scratch_scope(spark):
+        return _written(compute(), folder)
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """`store`, for a table that is needed only until the block ends."""
@@ -26,11 +38,23 @@ def staged(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _written(rows: DataFrame, folder: str) -> DataFrame:
-    spark = rows.sparkSession
-    before = spark.conf.get(_RELEASE_SHUFFLES)
-    spark.conf.set(_RELEASE_SHUFFLES, True)
-    try:
+    with _releasing_shuffles(rows.sparkSession):
         rows.write.parquet(folder, compression="zstd")
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def _releasing_shuffles(spark: SparkSession) -> Iterator[None]:
+    with _writes_lock:
+        running, before = _writes.get(spark) or (0, spark.conf.get(_RELEASE_SHUFFLES))
+        _writes[spark] = running + 1, before
+        spark.conf.set(_RELEASE_SHUFFLES, True)
+    try:
+        yield
     finally:
-        spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(folder)
+        with _writes_lock:
+            running, before = _writes.pop(spark)
+            if running > 1:
+                _writes[spark] = running - 1, before
+            else:
+                spark.conf.set(_RELEASE_SHUFFLES, before)
