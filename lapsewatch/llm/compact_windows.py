@@ -6,23 +6,12 @@ the minimum of every subsequence that contains it and stays within its subtree.
 least `width` tokens matter, which leaves about two nodes per `width` tokens.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
 
-from lapsewatch.llm.arrays import bounds_of, mix, ranges, run_starts, text_chunks
-from lapsewatch.llm.corpus import ids_and_texts
-from lapsewatch.llm.words import Words
-
-_WINDOWS = (
-    "signature bigint, doc_id bigint, centre int, first int, end int, low int, high int,"
-    " tied boolean"
-)
-# Small enough for a tree level's arrays to stay in the processor's cache.
-_CHUNK_BYTES = 512 * 1024
+from lapsewatch.llm.arrays import bounds_of, mix, ranges, run_starts
 
 
 class Windows(NamedTuple):
@@ -40,25 +29,21 @@ class Windows(NamedTuple):
     tied: np.ndarray
 
 
-def compact_windows(docs: DataFrame, shingle_words: int, width: int, hashes: int) -> DataFrame:
-    """The `Windows` over each text's word shingles, with their `doc_id` and min-hash `signature`.
+def signed_windows(
+    shingles: np.ndarray, bounds: np.ndarray, width: int, hashes: int
+) -> Iterator[tuple[np.ndarray, Windows]]:
+    """Per hash function: the windows' min-hash signatures, and the windows.
 
-    For each of the `hashes` functions, exactly one window covers each possible start.
+    In text that repeats itself a minimum recurs, and each recurrence has a subtree up to the same
+    end. All but the first are cut off one period after their window, to keep their total linear.
     """
-
-    def find_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches, _CHUNK_BYTES):
-            shingles, bounds = Words.of(chunk["text"]).shingle_hashes(shingle_words)
-            for seed in range(hashes):
-                values = mix(shingles + seed)
-                windows = cartesian_windows(values, bounds, width)
-                text = bounds.searchsorted(windows.centre, "right") - 1
-                places = [(place - bounds[text]).astype(np.int32) for place in windows[:-1]]
-                keys = values[windows.centre].view(np.int64), chunk["doc_id"].take(text)
-                names = ["signature", "doc_id", *Windows._fields]
-                yield pa.record_batch([*keys, *places, windows.tied], names)
-
-    return ids_and_texts(docs).mapInArrow(find_all, _WINDOWS)
+    for seed in range(hashes):
+        values = mix(shingles + seed)
+        windows = cartesian_windows(values, bounds, width)
+        signatures, period = values[windows.centre], windows.centre + 1 - windows.low
+        recurs = (values[windows.low - 1] == signatures) & ~np.isin(windows.low, bounds)
+        shortened = np.minimum(windows.high, windows.end + width + period)
+        yield signatures, windows._replace(high=np.where(recurs, shortened, windows.high))
 
 
 def cartesian_windows(values: np.ndarray, bounds: np.ndarray, width: int) -> Windows:

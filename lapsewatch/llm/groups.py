@@ -1,8 +1,6 @@
 """Two kinds of window over groups of rows: group totals under skew, and interval sweeps."""
 
 from collections.abc import Sequence
-from functools import reduce
-from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -33,16 +31,13 @@ def with_group_aggregates(rows: DataFrame, key: str, **aggregates: Column) -> Da
     return ordinary.unionByName(crowded.join(F.broadcast(totals), key))
 
 
-def covered(
-    intervals: DataFrame, keys: Sequence[str], depth: int = 1, marked_by: str | None = None
-) -> DataFrame:
+def covered(intervals: DataFrame, keys: Sequence[str], depth: int = 1) -> DataFrame:
     """Join the intervals of each group: the longest stretches that `depth` or more of them cover.
 
     Args:
         intervals: `keys`, and integers `first` and `end`, the end excluded.
         keys: The columns of a group. A group is sorted in one task.
         depth: How many intervals must cover a place.
-        marked_by: A boolean column that must be true for at least one of those.
 
     Returns:
         `keys`, `first` and `end`.
@@ -52,12 +47,8 @@ def covered(
         for place, step in (("first", 1), ("end", -1))
     ]
     sweep = Window.partitionBy(*keys).orderBy("place")
-    conditions = [F.sum("step").over(sweep) >= depth]
-    if marked_by:
-        conditions.append(F.sum(F.col("step") * F.col(marked_by).cast("int")).over(sweep) > 0)
-    states = intervals.select("*", F.inline(F.array(*edges))).select(
-        *keys, "place", reduce(and_, conditions).alias("inside")
-    )
+    steps = intervals.select(*keys, F.inline(F.array(*edges)))
+    states = steps.select(*keys, "place", (F.sum("step").over(sweep) >= depth).alias("inside"))
     changes = states.withColumn("was_inside", F.lag("inside", 1, False).over(sweep))
     stretches = changes.where("inside != was_inside").withColumn("end", F.lead("place").over(sweep))
     return stretches.where("inside").select(*keys, F.col("place").alias("first"), "end")

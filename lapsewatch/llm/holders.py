@@ -1,187 +1,205 @@
-"""The search for a passage's source among all earlier holders of its shingles.
+"""The search for a passage's source among the earlier holders of its signatures.
 
-Holders are tried in their order, in batches that grow. A source that is still to be found can
-share only shingles that have untried holders. So a stretch leaves the search once it is settled, or
-once too few of its shingles have any: a frequent line amid new text is compared with nothing.
+The first holders settle nearly everything. A word stays *open* if it isn't settled, but lies in a
+passage whose shingles earlier documents have nearly all. Only the windows around open words go on to
+further holders, in batches that grow, until they are settled or none is left.
 """
 
-from collections.abc import Callable, Iterable, Iterator
-from functools import cache
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.arrays import bounds_of, ranges, run_starts
+from lapsewatch.llm.arrays import binary_column, bounds_of, row_numbers
+from lapsewatch.llm.census import EARLIER, NOBODY
 from lapsewatch.llm.groups import covered, with_group_aggregates
+from lapsewatch.llm.resemblance import (
+    PassageSearch,
+    coverage,
+    dense_starts,
+    dense_starts_of_texts,
+    spans,
+)
 from lapsewatch.llm.stages import staged, store
+from lapsewatch.llm.stretches import WORD_BYTES, Stretches, holders_of
+from lapsewatch.llm.verification import MEETING_WORDS, verified_repeats
 from lapsewatch.operators.joins import lookup
 from lapsewatch.operators.ordered import OrderedGroups, sum_before
 
-_GROWTH = 8
-_ROUNDING = 1e-6
-_CANDIDATES = "doc_id bigint, source_doc_id bigint, shift bigint, first bigint, end bigint"
-_PROBES = "doc_id bigint, place int, first bigint, end bigint"
+_GROWTH = 16
+_STRETCH = ["doc_id", "start"]
+_WINDOWS = "signature bigint, doc_id bigint, start bigint, centre int, low int, high int"
+_QUESTIONS = (
+    "doc_id bigint, start bigint, words binary, signature bigint, centre int, open binary,"
+    " tied boolean"
+)
 
 
-def with_further_sources(
-    shingles: DataFrame,
-    found: DataFrame,
-    verify: Callable[[DataFrame], DataFrame],
-    width: int,
-    similarity: float,
+def windows_of(stretches: DataFrame, search: PassageSearch) -> DataFrame:
+    """Per window whose shingle recurs: its `signature`, stretch, `centre`, `low` and `high`."""
+
+    def find_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, text in Stretches.in_chunks(batch, search):
+                signatures, windows = text.windows(search.core, search.hashes)
+                stretch = text.stretch[windows.centre]
+                columns = {
+                    "signature": signatures.view(np.int64),
+                    "doc_id": text.doc_ids[stretch],
+                    "start": text.starts[stretch],
+                }
+                for name in ("centre", "low", "high"):
+                    columns[name] = (getattr(windows, name) - text.bounds[stretch]).astype(np.int32)
+                yield pa.record_batch(columns).filter(holders_of(rows)[windows.centre] != NOBODY)
+
+    return store(stretches.mapInArrow(find_all, _WINDOWS))
+
+
+def repeats_of_first_holders(
+    stretches: DataFrame, windows: DataFrame, search: PassageSearch
 ) -> DataFrame:
-    """Add to `found` the repeats of any holder, wherever they can settle more of a document.
-
-    Args:
-        shingles: `doc_id`, `place` and `shingle`, for all text that may repeat or be repeated.
-        found: `doc_id`, `source_doc_id`, and the settled starts from `first` until before `end`.
-        verify: Gives such rows for candidates, which have these columns and a `shift`.
-        width: The least number of shingles in a passage.
-        similarity: The least Jaccard similarity that `verify` accepts.
+    """Align each window with its signature's first holder, and verify where enough hashes agree.
+
+    A window stands for all passages in its subtree, and so for every length. A passage that a
+    million documents share gives a million candidates, and never their pairs.
     """
-    share = 2 * similarity / (1 + similarity)
-    with staged(shingles) as held:
-        dated = with_group_aggregates(held, "shingle", first_id=F.min("doc_id"))
-        probes = _open_places(dated.where("first_id < doc_id"), found, width, share)
-        if probes.isEmpty():
+    first_holder = F.min(F.struct(*_STRETCH, "centre"))
+    dated = with_group_aggregates(windows, "signature", source=first_holder)
+    alignments = dated.where("source.doc_id < doc_id").selectExpr(
+        *_STRETCH,
+        "source.doc_id AS source_doc_id",
+        "source.start AS source_start",
+        "source.centre - centre AS shift",
+        "low AS first",
+        f"high - {search.width - 1} AS end",
+    )
+    diagonal = [*_STRETCH, "source_doc_id", "source_start", "shift"]
+    agreed = covered(alignments.where("first < end"), diagonal, search.min_agreeing)
+    candidates = agreed.selectExpr(
+        *_STRETCH,
+        "array(source_doc_id, source_start) AS meeting",
+        "-shift AS centre",
+        "first AS low",
+        f"end + {search.width - 1} AS high",
+        "binary(NULL) AS open",
+        "false AS tied",
+    )
+    with staged(_pieces(stretches, candidates, search)) as askers:
+        named = stretches.selectExpr("array(doc_id, start) meeting", *_STRETCH, "words", "0 centre")
+        sources = lookup(named, askers.select("meeting").distinct(), ["meeting"], "semi")
+        return verified_repeats(askers, sources, search)
+
+
+def with_further_sources(
+    stretches: DataFrame, windows: DataFrame, found: DataFrame, search: PassageSearch
+) -> DataFrame:
+    """Add to the repeats `found` those of any holder, wherever they settle an open word."""
+    questions = _questions(stretches, found, search)
+    if questions.isEmpty():
+        return found
+    holders = _ranked_holders(stretches, windows, questions, search)
+    meeting = F.array("signature", "tile").alias("meeting")
+    tried, until = 0, 1
+    while True:
+        # A null tile stands for all those that later batches hold.
+        tile = F.when(F.col("tile") < until, F.col("tile")).alias("tile")
+        untried = holders.where(F.col("tile") >= tried)
+        tiles = untried.groupBy("signature", tile).agg(F.min("doc_id").alias("first_id"))
+        asking = lookup(questions, tiles, ["signature"], "inner").where("first_id < doc_id")
+        with staged(asking.select(meeting, *questions.drop("signature").columns)) as askers:
+            is_due = F.col("meeting")[1].isNotNull()
+            batch = untried.where(tile.isNotNull()).select(meeting, *_STRETCH, "words", "centre")
+            found = found.union(verified_repeats(askers.where(is_due), batch, search))
+            if (waiting := askers.where(~is_due).select("doc_id")).isEmpty():
+                return found
+            unsettled = lookup(stretches, waiting.distinct(), ["doc_id"], "semi")
+        if (questions := _questions(unsettled, found, search)).isEmpty():
             return found
-        asked = lookup(held, probes.select("doc_id", "place"), ["doc_id", "place"], "semi")
-        holders = _ranked(lookup(held, asked.select("shingle").distinct(), ["shingle"], "semi"))
-
-    tried = 0
-    while not probes.isEmpty():
-        until = _GROWTH * max(tried, 1)
-        asking = store(probes.join(holders, ["doc_id", "place"]))
-        batch = holders.where(F.col("rank").between(tried, until - 1))
-        batch = batch.selectExpr("shingle", "doc_id AS source_doc_id", "place AS source_place")
-        pairs = lookup(asking, batch, ["shingle"], "inner").where("source_doc_id < doc_id")
-        waiting = asking.where(F.col("earlier") > until)
-        possible = _candidates(pairs, waiting, until // _GROWTH, width, share)
-        if not (candidates := store(_unsettled(possible, found, width))).isEmpty():
-            found = found.unionByName(verify(candidates))
-        probes, tried = _open_places(waiting, found, width, share), until
-    return found
-
-
-def _candidates(
-    pairs: DataFrame, waiting: DataFrame, salts: int, width: int, share: float
+        tried, until = until, _GROWTH * until
+
+
+def _pieces(stretches: DataFrame, parts: DataFrame, search: PassageSearch) -> DataFrame:
+    """Cut the shingles from `low` until `high` out of their stretch, and count `centre` from there."""
+    described = F.struct(*parts.drop(*_STRETCH).columns)
+    # Each list is bounded by the length of its own stretch.
+    listed = parts.groupBy(_STRETCH).agg(F.collect_list(described).alias("parts"))
+    each = lookup(stretches, listed, _STRETCH, "inner").select("*", F.inline("parts"))
+    low, size = F.col("low"), F.col("high") - F.col("low") + search.shingle_words - 1
+    moved = {
+        "start": F.col("start") + low,
+        "centre": F.col("centre") - low,
+        "words": F.substring("words", low * WORD_BYTES + 1, size * WORD_BYTES),
+    }
+    return each.withColumns(moved).select("words", *parts.drop("low", "high").columns)
+
+
+def _ranked_holders(
+    stretches: DataFrame, windows: DataFrame, questions: DataFrame, search: PassageSearch
 ) -> DataFrame:
-    """Where each source could be repeated, even if it also held all the `waiting` shingles."""
-
-    def find_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct pieces that have an asked `signature`, dealt in their order to numbered tiles."""
+    asked = questions.groupBy("signature").agg(F.max("doc_id").alias("last_id"))
+    wanted = lookup(windows, asked, ["signature"], "inner").where("doc_id < last_id")
+    pieces, content = _pieces(stretches, wanted.drop("last_id"), search), ["words", "centre"]
+    firsts = pieces.groupBy("signature", *content).agg(F.min(F.struct(*_STRETCH)).alias("first"))
+    size = F.octet_length("words").alias("size")
+    with staged(firsts.select("signature", *content, "first.*", size)) as distinct:
+        ordered = OrderedGroups.of(distinct, ["signature"], [*_STRETCH, "centre", "size"])
+    tile = F.floor(F.col("before") / (MEETING_WORDS * WORD_BYTES))
+    return store(ordered.with_running(before=sum_before("size")).rows().withColumn("tile", tile))
+
+
+def _questions(stretches: DataFrame, found: DataFrame, search: PassageSearch) -> DataFrame:
+    """Each window's passages that could be repeats, if they hold a word that `found` leaves open."""
+
+    def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for doc_id, matches, unknown in zip(*batch.columns):
-                columns = [column.to_numpy() for column in matches.values.flatten()]
-                stretches = _possible(*columns, unknown.values.to_numpy(), width, share)
-                rows += [(doc_id.as_py(), *stretch) for stretch in stretches]
-            names = ["doc_id", "source_doc_id", "shift", "first", "end"]
-            yield pa.record_batch([*np.array(rows, np.int64).reshape(-1, 5).T], names)
-
-    stretch, salt = ["doc_id", "first"], F.pmod(F.xxhash64("source_doc_id"), F.lit(salts))
-    match = F.expr("struct(source_doc_id, place, source_place - place AS shift)")
-    matches = pairs.groupBy(*stretch, salt).agg(F.collect_list(match).alias("matches"))
-    unknown = waiting.groupBy(*stretch).agg(F.collect_list("place").alias("unknown"))
-    work = matches.join(unknown.hint("merge"), stretch, "left")
-    listed = work.select("doc_id", "matches", F.coalesce("unknown", F.array()).alias("unknown"))
-    return listed.mapInArrow(find_all, _CANDIDATES)
-
-
-def _possible(
-    sources: np.ndarray,
-    places: np.ndarray,
-    shifts: np.ndarray,
-    unknown: np.ndarray,
-    width: int,
-    share: float,
-) -> Iterator[tuple[int, int, int, int]]:
-    """Source, shift and starts, where a source's `places` and the `unknown` ones are dense."""
-    # For each place, the least number of shingles that any stretch around it lacks.
-    every = np.r_[places, unknown]
-    origin = every.min() - width
-    gain = np.full(every.max() + width - origin, -share)
-    gain[unknown - origin] += 1
-    total = np.r_[0, gain.cumsum()]
-    lacks = np.minimum.accumulate(total)[:-width] - np.maximum.accumulate(total[::-1])[::-1][width:]
-    lacking = sliding_window_view(lacks, width).min(axis=1)[places - origin - width + 1]
-
-    @cache
-    def dense_with(further: frozenset[int]) -> list[tuple[int, int]]:
-        filled = np.sort(np.concatenate([unknown, np.fromiter(further, unknown.dtype)]))
-        return [(filled[low], filled[high]) for low, high in _dense_stretches(filled, width, share)]
-
-    is_further = gain[places - origin] == -share
-    order = np.argsort(sources, kind="stable")
-    bounds = np.r_[np.flatnonzero(run_starts(sources[order])), len(order)]
-    enough = np.diff(bounds) + _ROUNDING >= np.minimum.reduceat(lacking[order], bounds[:-1])
-    for start, stop in zip(bounds[:-1][enough], bounds[1:][enough]):
-        own = order[start:stop]
-        for low, high in dense_with(frozenset(places[own[is_further[own]]].tolist())):
-            inside = own[(places[own] >= low) & (places[own] <= high)]
-            for shift in set(shifts[inside].tolist()):
-                yield sources[own[0]], shift, low, high - width + 2
-
-
-def _unsettled(candidates: DataFrame, found: DataFrame, width: int) -> DataFrame:
-    """The candidates that reach beyond the shingles which `found` covers."""
-    spans = covered(found.withColumn("end", F.col("end") + width - 1), ["doc_id"])
-    within = F.expr(f"doc_id = settled_id AND low <= first AND end + {width - 1} <= high")
-    return candidates.join(spans.toDF("settled_id", "low", "high"), within, "anti")
-
-
-def _ranked(held: DataFrame) -> DataFrame:
-    """Add each holder's `rank` for its shingle, and how many lie in `earlier` documents."""
-    places = F.sort_array(F.collect_list("place")).alias("places")
-    per_document = store(held.groupBy("shingle", "doc_id").agg(places))
-    ordered = OrderedGroups.of(per_document, ["shingle"], ["doc_id"])
-    counted = ordered.with_running(earlier=sum_before(F.size("places"))).rows()
-    each = counted.select("*", F.posexplode("places").alias("n", "place")).drop("places")
-    return store(each.withColumn("rank", F.col("earlier") + F.col("n")).drop("n"))
-
-
-def _open_places(known: DataFrame, found: DataFrame, width: int, share: float) -> DataFrame:
-    """The `known` places in stretches that could be repeats, and that `found` doesn't cover."""
+            for rows, text in Stretches.in_chunks(batch, search):
+                known = holders_of(rows) == EARLIER
+                yield _around_open_words(text, known, _open_words(rows, text, known, search), search)
 
-    def find_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            places, stretches = batch["places"].flatten().to_numpy(), []
-            bounds = bounds_of(batch["places"].value_lengths().to_numpy())
-            for row, (start, stop) in enumerate(pairwise(bounds.tolist())):
-                own = places[start:stop]
-                is_open = np.ones(own[-1] + 1, bool)
-                for first, end in batch["settled"][row].as_py():
-                    is_open[first : end + width - 1] = False
-                for low, high in _dense_stretches(own, width, share):
-                    if is_open[own[low] : own[high] + 1].any():
-                        stretches.append((row, start + low, start + high))
-            rows, lows, highs = np.array(stretches, np.int64).reshape(-1, 3).T
-            sizes = highs - lows + 1
-            starts = [np.repeat(at, sizes) for at in (places[lows], places[highs] - width + 2)]
-            keys = batch["doc_id"].take(np.repeat(rows, sizes)), places[ranges(lows, sizes)]
-            names = ["doc_id", "place", "first", "end"]
-            yield pa.record_batch([*keys, *np.array(starts, np.int64)], names)
-
-    settled = found.select("doc_id", F.array("first", "end").alias("starts"))
-    both = known.select("doc_id", "place").unionByName(settled, allowMissingColumns=True)
     # Each list is bounded by the length of its own document.
-    work = both.groupBy("doc_id").agg(
-        F.sort_array(F.collect_list("place")).alias("places"),
-        F.collect_set("starts").alias("settled"),
+    listed = found.groupBy("doc_id").agg(F.collect_set(F.struct("first", "end")).alias("settled"))
+    start = F.col("start")
+    end = start + F.octet_length("words") / WORD_BYTES
+    within = F.filter("settled", lambda span: (span["first"] >= start) & (span["end"] <= end))
+    is_done = F.exists("settled", lambda span: (span["first"] == start) & (span["end"] == end))
+    joined = lookup(stretches, listed, ["doc_id"]).withColumn("settled", F.coalesce(within, F.array()))
+    return store(joined.where(~is_done).mapInArrow(ask, _QUESTIONS))
+
+
+def _open_words(
+    rows: pa.RecordBatch, text: Stretches, known: np.ndarray, search: PassageSearch
+) -> np.ndarray:
+    possible = dense_starts_of_texts(known, text.bounds, search, search.width, text.shingles)
+    stretch = row_numbers(rows["settled"].value_lengths().to_numpy())
+    origin = (text.bounds[:-1] - text.starts)[stretch]
+    settled = [edge.to_numpy() + origin for edge in rows["settled"].flatten().flatten()]
+    size = len(text.words)
+    return (coverage(*spans(possible, search.min_words), size) > 0) & (coverage(*settled, size) == 0)
+
+
+def _around_open_words(
+    text: Stretches, known: np.ndarray, is_open: np.ndarray, search: PassageSearch
+) -> pa.RecordBatch:
+    # Passages that agree on enough of all hash functions agree on one of these.
+    signatures, windows = text.windows(search.width, search.hashes - search.min_agreeing + 1)
+    opened, overhang = bounds_of(is_open), search.shingle_words - 1
+    hopeful = known[windows.centre] & (opened[windows.high + overhang] > opened[windows.low])
+    asked = []
+    for window in np.flatnonzero(hopeful).tolist():
+        centre, low, high = windows.centre[window], windows.low[window], windows.high[window]
+        starts = low + np.flatnonzero(dense_starts(known[low:high], search, centre - low))
+        if len(starts) and opened[starts[-1] + search.min_words] > opened[starts[0]]:
+            first, end = starts[0], starts[-1] + search.width
+            copies = np.count_nonzero(text.shingles[first:end] == text.shingles[centre])
+            asked.append((window, first, end, copies))
+    window, firsts, ends, copies = np.array(asked, np.int64).reshape(-1, 4).T
+    pieces, places = text.cut(firsts, ends)
+    return pieces.as_rows(
+        signature=signatures[window].view(np.int64),
+        centre=(windows.centre[window] - firsts).astype(np.int32),
+        open=binary_column(is_open[places], pieces.bounds),
+        tied=copies > 1,
     )
-    enough = work.where(F.size("places") >= max(share * width - _ROUNDING, 1))
-    return store(enough.mapInArrow(find_all, _PROBES))
-
-
-def _dense_stretches(places: np.ndarray, width: int, share: float) -> Iterator[tuple[int, int]]:
-    """Join all stretches of `width` or more that `places` fill to `share`: first and last index."""
-    surplus = np.arange(len(places)) - share * places
-    best_ahead = np.maximum.accumulate(surplus[::-1])
-    highs = len(places) - 1 - best_ahead.searchsorted(surplus + share - 1 - _ROUNDING)
-    lows = np.flatnonzero(places[highs] - places + 1 >= width)
-    highs = np.maximum.accumulate(highs[lows])
-    opens = lows > np.r_[-1, highs][:-1]
-    return zip(lows[opens].tolist(), highs[np.roll(opens, -1)].tolist())

@@ -1,77 +1,37 @@
 """Substring deduplication: passages that repeat, exactly or nearly, from an earlier document.
 
-1. Compact windows give every passage of a document one min-hash signature per hash function.
-2. Each window is aligned with the first window of the corpus that has its signature. So a passage
-   that a million documents share gives a million rows, and never their pairs.
-3. An interval join keeps the passages on whose alignment enough hash functions agree.
-4. Those candidates are verified against the shingles of their source, at every length.
-5. A signature's first holder may have only part of a passage, and hide its true source. So the
-   passages whose signatures all recur, but which aren't settled, are matched by their full hash.
-6. What is still open, though enough of its signatures recur anywhere, is aligned with the further
-   holders of its shingles until it is settled or none is left; see `holders`.
+1. Compact windows give every passage one min-hash signature per hash function. Only the stretches
+   of text whose signatures and shingles recur go on; see `stretches`.
+2. Of identical stretches, the first document's stands for all.
+3. Each window is aligned with the first that has its signature. An interval join keeps the passages
+   on whose alignment enough hash functions agree, and these are verified at every length.
+4. A first holder may have only part of a passage, and hide its true source. So what is still open
+   tries the further holders of its signatures until it is settled or none is left; see `holders`.
 
 Exact repeats are therefore always found. Near repeats are found with high probability.
 """
 
-from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
-from functools import reduce
-
-import numpy as np
-import pyarrow as pa
-from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.arrays import binary_column, bounds_of, combine, ranges, run_starts, text_chunks
+from lapsewatch.llm import holders
 from lapsewatch.llm.columns import WORD, let
-from lapsewatch.llm.compact_windows import compact_windows
 from lapsewatch.llm.corpus import boxed, ids_and_texts, one_row_per_id
 from lapsewatch.llm.groups import covered, with_group_aggregates
-from lapsewatch.llm.holders import with_further_sources
-from lapsewatch.llm.stages import staged, store
-from lapsewatch.llm.words import Words
-from lapsewatch.operators.joins import LookupTable, lookup
-
-# Sources are fetched in blocks of this many shingles, so a long source is never copied whole.
-_BLOCK = 64
-# How far inserted or deleted words may move a passage's ends from their aligned place.
-_SLACK = 4
-_COMPARED_AT_ONCE = 4096
-_FINDINGS = "doc_id bigint, first bigint, end bigint, source_doc_id bigint, digest bigint"
-
-
-@dataclass(frozen=True)
-class PassageSearch:
-    """What counts as a repeated passage.
-
-    Attributes:
-        min_words: The length of the shortest passages that are compared.
-        shingle_words: The length of the shingles by which they are compared.
-        similarity: The least Jaccard similarity of two passages' shingles. A repeat must also
-            begin and end with shingles of its source, so that no text around it is taken along.
-        hashes: The number of min-hash functions.
-        min_agreeing: How many of them must agree for a passage to be verified.
-    """
-
-    min_words: int = 50
-    shingle_words: int = 5
-    similarity: float = 0.8
-    hashes: int = 6
-    min_agreeing: int = 2
-
-    @property
-    def width(self) -> int:
-        """The number of shingles in a passage."""
-        return self.min_words - self.shingle_words + 1
+from lapsewatch.llm.resemblance import PassageSearch
+from lapsewatch.llm.stages import store, store_result
+from lapsewatch.llm.stretches import WORD_BYTES, recurring_stretches
+from lapsewatch.operators.joins import lookup
 
 
 def repeated_passages(docs: DataFrame, search: PassageSearch = PassageSearch()) -> DataFrame:
     """The longest stretches of each document that repeat a document with a lower id.
 
-    A passage's first document is left alone, as are repeats within one document. Rows that share
-    an id count as one (see `one_row_per_id`); rows without an id, null and short texts and other
-    columns take no part.
+    A passage's first document is left alone, as are repeats within one document. Of sources that
+    have the same text, the lowest id is named. Rows that share an id count as one (see
+    `one_row_per_id`); rows without an id, null and short texts and other columns take no part, and
+    an empty table gives no rows. A text of any length is searched whole, by a task that needs some
+    200 bytes of memory per word.
 
     Returns:
         `doc_id`, `source_doc_id`, and the stretch's `first_word` (from 0) and `n_words`. Stretches
@@ -100,211 +60,22 @@ def remove_repeated_passages(docs: DataFrame, search: PassageSearch = PassageSea
 
 def _repeats(docs: DataFrame, search: PassageSearch, keys: list[str]) -> DataFrame:
     """Per `keys`, the repeated stretches of words from `first` until before `end`."""
-    texts = ids_and_texts(docs).where("doc_id IS NOT NULL")
-    alignments = _alignments(texts, search)
-    subtrees, diagonal = _subtrees(alignments, search), ["doc_id", "source_doc_id", "shift"]
-    foreign = subtrees.where("source_doc_id < doc_id")
-    candidates = store(covered(foreign, diagonal, search.min_agreeing))
-    suspects = store(covered(alignments, ["doc_id"], search.hashes, marked_by="suspect"))
-    findings = _verified(texts, candidates, suspects, search)
-    unsettled = findings.where("digest IS NOT NULL").drop("source_doc_id")
-    exact = with_group_aggregates(unsettled, "digest", source_doc_id=F.min("doc_id"))
-    found = store(findings.unionByName(exact).where("source_doc_id < doc_id").drop("digest"))
-
-    def verify(further: DataFrame) -> DataFrame:
-        return _verified(texts, further, suspects.limit(0), search).drop("digest")
-
-    recurring = _shingles(texts, covered(subtrees, ["doc_id"], search.min_agreeing), search)
-    starts = with_further_sources(recurring, found, verify, search.width, search.similarity)
-    return covered(starts.withColumn("end", F.col("end") + search.min_words - 1), keys)
-
-
-def _alignments(texts: DataFrame, search: PassageSearch) -> DataFrame:
-    """The windows whose signature several documents have, with the `shift` to its first holder."""
-    found = compact_windows(texts, search.shingle_words, search.width, search.hashes)
-    # A window's starts nearly always follow from its subtree, so only the difference is stored.
-    usual_end = f"(least(centre, high - {search.width}) + 1)"
-    slim = found.withColumn("end", F.expr(f"end - {usual_end}")).drop("first")
-    with staged(slim) as windows:
-        holders = {"source": F.min(F.struct("doc_id", "centre")), "last_id": F.max("doc_id")}
-        shared = with_group_aggregates(windows, "signature", **holders)
-        return store(
-            shared.where("source.doc_id < last_id").selectExpr(
-                "doc_id",
-                f"greatest(low, centre - {search.width} + 1) AS first",
-                f"end + {usual_end} AS end",
-                "low",
-                "high",
-                "source.doc_id AS source_doc_id",
-                "source.centre - centre AS shift",
-                "source.doc_id < doc_id OR source.centre != centre OR tied AS suspect",
-            )
-        )
-
-
-def _subtrees(alignments: DataFrame, search: PassageSearch) -> DataFrame:
-    """Widen each window to all starts in its subtree, so that it stands for every length."""
-    return alignments.withColumns({"first": F.col("low"), "end": F.col("high") - search.width + 1})
-
-
-def _shingles(texts: DataFrame, starts: DataFrame, search: PassageSearch) -> DataFrame:
-    """`doc_id`, `place` and `shingle` throughout the passages with these `starts`."""
-
-    def list_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            shingles, bounds = Words.of(chunk["text"]).shingle_hashes(search.shingle_words)
-            text = np.repeat(np.arange(len(chunk)), chunk["spans"].value_lengths())
-            first, end = (edge.to_numpy() for edge in chunk["spans"].flatten().flatten())
-            text, places = np.repeat(text, end - first), ranges(first, end - first)
-            values = places.astype(np.int32), shingles[bounds[text] + places].view(np.int64)
-            names = ["doc_id", "place", "shingle"]
-            yield pa.record_batch([chunk["doc_id"].take(text), *values], names)
-
-    spans = covered(starts.withColumn("end", F.col("end") + search.width - 1), ["doc_id"])
-    listed = spans.groupBy("doc_id").agg(F.collect_list(F.struct("first", "end")).alias("spans"))
-    return lookup(texts, listed, ["doc_id"], "inner").mapInArrow(
-        list_all, "doc_id bigint, place int, shingle bigint"
-    )
-
-
-def _verified(
-    texts: DataFrame, candidates: DataFrame, suspects: DataFrame, search: PassageSearch
-) -> DataFrame:
-    """Stretches of passage starts with their source, and unsettled starts with their `digest`."""
-    parts = {
-        "candidates": candidates,
-        "suspects": suspects,
-        "blocks": _source_blocks(texts, candidates, search),
-    }
-    nested = [
-        rows.select("doc_id", F.struct(*rows.drop("doc_id").columns).alias(name))
-        for name, rows in parts.items()
-    ]
-    # Each list is bounded by the length of its own document.
-    work = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), nested)
-    work = work.groupBy("doc_id").agg(*[F.collect_list(name).alias(name) for name in parts])
-    involved = candidates.select("doc_id").union(suspects.select("doc_id")).distinct()
-
-    def verify_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            yield from _verify_chunk(chunk, search)
-
-    joined = lookup(texts, involved, ["doc_id"], "semi").join(work.hint("merge"), "doc_id")
-    return store(joined.mapInArrow(verify_all, _FINDINGS))
-
-
-def _source_blocks(texts: DataFrame, candidates: DataFrame, search: PassageSearch) -> DataFrame:
-    """Per `doc_id`, each `block` of a source that its candidates need, with the `shingles`."""
-    low = F.greatest(F.col("first") + F.col("shift") - _SLACK, F.lit(0))
-    high = F.col("end") + F.col("shift") + search.width + _SLACK
-    block = F.explode(F.sequence(F.floor(low / _BLOCK), F.floor(high / _BLOCK))).alias("block")
-    needs = candidates.select("doc_id", "source_doc_id", block).distinct()
-    wanted = needs.groupBy("source_doc_id").agg(F.collect_set("block").alias("blocks"))
-
-    def cut_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in text_chunks(batches):
-            shingles, bounds = Words.of(chunk["text"]).shingle_hashes(search.shingle_words)
-            text = np.repeat(np.arange(len(chunk)), chunk["blocks"].value_lengths())
-            blocks = chunk["blocks"].flatten()
-            starts = bounds[text] + blocks.to_numpy() * _BLOCK
-            sizes = np.clip(bounds[text + 1] - starts, 0, _BLOCK)
-            content = binary_column(shingles[ranges(starts, sizes)], bounds_of(sizes))
-            columns = [chunk["source_doc_id"].take(text), blocks, content]
-            yield pa.record_batch(columns, ["source_doc_id", "block", "shingles"])
-
-    sources = texts.withColumnRenamed("doc_id", "source_doc_id")
-    blocks = lookup(sources, wanted, ["source_doc_id"], "inner").mapInArrow(
-        cut_blocks, "source_doc_id bigint, block bigint, shingles binary"
-    )
-    table = LookupTable(store(blocks), ["source_doc_id", "block"], stored=True)
-    return table.join_to(needs, "inner")
-
-
-def _verify_chunk(chunk: pa.RecordBatch, search: PassageSearch) -> Iterator[pa.RecordBatch]:
-    shingles, bounds = Words.of(chunk["text"]).shingle_hashes(search.shingle_words)
-    unsettled, verified = np.zeros(len(shingles), bool), []
-    for start, doc in zip(bounds.tolist(), chunk.drop_columns("text").to_pylist()):
-        own, still_open = shingles[start:], unsettled[start:]
-        for suspect in doc["suspects"]:
-            still_open[suspect["first"] : suspect["end"]] = True
-        blocks = {(b["source_doc_id"], b["block"]): b["shingles"] for b in doc["blocks"]}
-        for candidate in doc["candidates"]:
-            source, shift, first, end = candidate.values()
-            mine = own[first : end + search.width - 1]
-            theirs = _assembled(blocks, source, first + shift - _SLACK, len(mine) + 2 * _SLACK)
-            equal, similar = _compare(mine, theirs, search)
-            still_open[first:end] &= ~equal
-            edges = np.flatnonzero(np.diff(similar, prepend=False, append=False)) + first
-            verified += [(doc["doc_id"], *run, source) for run in edges.reshape(-1, 2).tolist()]
-
-    names = ["doc_id", "first", "end", "source_doc_id", "digest"]
-    columns = np.array(verified, np.int64).reshape(-1, 4).T
-    yield pa.record_batch([*columns, pa.nulls(len(verified), pa.int64())], names)
-    places = np.flatnonzero(unsettled)
-    text = bounds.searchsorted(places, "right") - 1
-    first, no_source = places - bounds[text], pa.nulls(len(places), pa.int64())
-    digest = combine(shingles[places + i] for i in range(search.width)).view(np.int64)
-    yield pa.record_batch([chunk["doc_id"].take(text), first, first + 1, no_source, digest], names)
-
-
-def _assembled(blocks: dict[tuple, bytes], source: int, start: int, size: int) -> np.ndarray:
-    """A stretch of a source's shingles, with zeros before its start and after its end."""
-    numbers = range(start // _BLOCK, (start + size) // _BLOCK + 1)
-    joined = b"".join(blocks.get((source, n), b"").ljust(8 * _BLOCK, b"\0") for n in numbers)
-    return np.frombuffer(joined, np.uint64)[start % _BLOCK :][:size]
-
-
-def _compare(mine: np.ndarray, theirs: np.ndarray, search: PassageSearch) -> tuple[np.ndarray, ...]:
-    """Which passages of `mine` equal, and which resemble, their like in `theirs`."""
-    width, aligned = search.width, theirs[_SLACK:-_SLACK]
-    differing = bounds_of(mine != aligned)
-    equal = differing[width:] == differing[:-width]
-    nearby = (sliding_window_view(theirs, len(mine)) == mine).any(axis=0)
-    doubtful = np.flatnonzero(nearby[: len(equal)] & nearby[width - 1 :] & ~equal)
-    similar = equal.copy()
-    for low in range(0, len(doubtful), _COMPARED_AT_ONCE):
-        starts = doubtful[low : low + _COMPARED_AT_ONCE]
-        a, b = (sliding_window_view(side, width)[starts] for side in (mine, aligned))
-        either = _distinct_per_row(np.hstack([a, b]))
-        both = _distinct_per_row(a) + _distinct_per_row(b) - either
-        similar[starts] = both / either >= search.similarity
-    for first, end in _long_repeats(mine, aligned, nearby, search):
-        similar[first : end - width + 1] = True
-    return equal, similar
-
-
-def _long_repeats(
-    mine: np.ndarray, aligned: np.ndarray, shared: np.ndarray, search: PassageSearch
-) -> Iterator[tuple[int, int]]:
-    """From each run of `shared` shingles, the longest stretch that is similar as a whole."""
-    places = np.flatnonzero(shared)
-    if not len(places) or places[-1] + 1 - places[0] < search.width:
-        return
-    last, reached = places[-1] + 1, 0
-    apart = np.stack([_previous_equal(mine), _previous_equal(aligned)])
-    in_turn = _previous_equal(np.column_stack([mine, aligned]).ravel()) // 2
-    together = np.stack([in_turn[0::2], in_turn[1::2]])
-    for first in np.flatnonzero(shared & run_starts(shared)):
-        if reached == last or last - first < search.width:
-            return
-        # A shingle is new to a stretch if its previous occurrence lies before the stretch.
-        sizes, either = ((at[:, first:last] < first).sum(0).cumsum() for at in (apart, together))
-        ends = np.flatnonzero(shared[first:last] & ((sizes - either) / either >= search.similarity))
-        if (end := first + ends.max(initial=-1) + 1) >= max(first + search.width, reached + 1):
-            reached = end
-            yield first, end
-
-
-def _previous_equal(values: np.ndarray) -> np.ndarray:
-    """For each value, the last place before it that holds the same; -1 without any."""
-    order = np.argsort(values, kind="stable")
-    previous = np.empty(len(values), np.int64)
-    previous[order] = np.where(run_starts(values[order]), -1, np.roll(order, 1))
-    return previous
-
 
-def _distinct_per_row(values: np.ndarray) -> np.ndarray:
-    return np.count_nonzero(np.diff(np.sort(values, axis=1), axis=1), axis=1) + 1
+    def search_all() -> DataFrame:
+        recurring = recurring_stretches(ids_and_texts(docs).where("doc_id IS NOT NULL"), search)
+        hashed = recurring.withColumn("digest", F.unhex(F.sha2("words", 256)))
+        dated = with_group_aggregates(hashed, "digest", source_doc_id=F.min("doc_id"))
+        dated = store(dated.drop("digest"))
+        end = f"start + octet_length(words) DIV {WORD_BYTES} AS end"
+        whole = dated.selectExpr("doc_id", "source_doc_id", "start AS first", end)
+        copies = whole.where(f"source_doc_id < doc_id AND end - first >= {search.min_words}")
+
+        stretches = dated.where("source_doc_id = doc_id").drop("source_doc_id")
+        windows = holders.windows_of(stretches, search)
+        found = copies.union(holders.repeats_of_first_holders(stretches, windows, search))
+        return covered(holders.with_further_sources(stretches, windows, found, search), keys)
+
+    return store_result(docs.sparkSession, search_all)
 
 
 def _without(text: Column, cuts: Column) -> Column:
