@@ -2,7 +2,8 @@
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of the input
 tables. All but the last return the columns that they were given. This module belongs to
-`lapsewatch.llm`, whose operators state what becomes of nulls, empty texts and repeated rows.
+`lapsewatch.llm`, whose operators state what becomes of nulls, of empty and very long texts and of
+repeated rows. An empty table passes through every stage as an empty table.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 from lapsewatch.llm import passages, pii, quality, simhash
 from lapsewatch.llm.corpus import read_table, spread_scan
 from lapsewatch.llm.queries import pack_for_training
-from lapsewatch.llm.stages import store
+from lapsewatch.llm.stages import store_result
 
 
 def clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -49,11 +50,18 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the table `documents`, writing each result as Parquet for the next."""
-    docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
-    return docs
+    """Apply all stages to the table `documents`, writing each result as Parquet for the next.
+
+    Once a stage's result is written, its input and its own intermediate tables are removed.
+    """
+
+    def through(stages: list) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (_, stage) = stages
+        return store_result(spark, lambda: stage(spark, through(earlier), sf_dir))
+
+    return through(STAGES)
 
 
 def _remeasured(docs: DataFrame) -> DataFrame:
