@@ -17,6 +17,9 @@ QUERIES = (
     queries.hamming_neighbors,
     queries.byte_bpe_round_trip,
     queries.packed_pieces,
+    queries.exact_copy_groups,
+    queries.periodic_runs,
+    queries.phrase_collocations,
 )
 
 

@@ -6,8 +6,11 @@ from tokenizers import Tokenizer
 
 from lapsewatch.llm import hamming_search, packing, passages, pii, quality, quotations, simhash
 from lapsewatch.llm.byte_bpe import ByteBpe
+from lapsewatch.llm.collocations import top_collocations
 from lapsewatch.llm.corpus import read_table, spread_scan
+from lapsewatch.llm.exact_copies import exact_duplicates
 from lapsewatch.llm.katz import KatzModel
+from lapsewatch.llm.periodic_runs import Run, find_runs, strongest_run
 from lapsewatch.llm.tokenizing import vocabulary_file
 from lapsewatch.llm.toxicity import ToxicityModel
 
@@ -110,6 +113,39 @@ def byte_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def exact_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: the one that stays among those with the same text apart from white space."""
+    groups = exact_duplicates(_documents(spark, folder))
+    return groups.withColumn("text_sha256", F.lower(F.hex("digest"))).drop("digest")
+
+
+def periodic_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: how often its text runs in a loop, and the loop with the most periods."""
+    return summarize_runs(_documents(spark, folder))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Per language: the 2,000 phrases of two or three words that hold together best."""
+    docs = read_table(spark, folder, "documents").select("text", "lang")
+    return top_collocations(spread_scan(docs))
+
+
+def summarize_runs(docs: DataFrame) -> DataFrame:
+    """`find_runs` in brief: the strongest run, and digests of all runs and the collapsed text."""
+
+    def line(run: Column) -> Column:
+        return F.concat(F.concat_ws(",", *[run[name] for name in Run._fields]), F.lit("\n"))
+
+    return find_runs(docs).withColumn("best", strongest_run(F.col("runs"))).select(
+        "doc_id",
+        F.size("runs").cast("bigint").alias("n_runs"),
+        "best.*",
+        F.expr("1000 * best.length DIV best.period").alias("exponent_milli"),
+        F.sha2(F.array_join(F.transform("runs", line), ""), 256).alias("runs_sha256"),
+        F.sha2("collapsed", 256).alias("collapsed_sha256"),
+    )
+
+
 def pack_for_training(docs: DataFrame) -> DataFrame:
     """`packing.pack` with the production vocabulary, into sequences of up to 2,048 tokens."""
     tokenizer = Tokenizer.from_file(str(vocabulary_file(PACKING_VOCABULARY)))
