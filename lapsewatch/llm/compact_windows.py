@@ -48,29 +48,48 @@ def signed_windows(
 
 def cartesian_windows(values: np.ndarray, bounds: np.ndarray, width: int) -> Windows:
     """Grow the Cartesian trees of all texts from their roots, a level at a time."""
-    starts, ends = bounds[:-1], bounds[1:]
-    none = np.zeros(0, np.int64)
-    levels = [Windows(none, none, none, none, none, none.astype(bool))]
+    starts, ends, contenders = bounds[:-1], bounds[1:], _contenders(values, width)
+    levels = [np.zeros((4, 0), np.int64)]
     while (wide := ends - starts >= width).any():
         starts, ends = starts[wide], ends[wide]
-        subtree, centre = _minima(values, starts, ends)
+        subtree, centre = _minima(values, contenders, starts, ends)
         # Equal minima form a chain of right children, which is taken at once.
         is_first = run_starts(subtree)
-        is_last = np.roll(is_first, -1)
-        left, right = np.where(is_first, starts[subtree], np.roll(centre, 1) + 1), ends[subtree]
-        following = np.where(is_last, right + width, np.roll(centre, -1))
-        levels.append(_windows(left, centre, right, following, width))
-        starts, ends = np.r_[left, centre[is_last] + 1], np.r_[centre, ends]
-    return Windows(*map(np.concatenate, zip(*levels)))
-
-
-def _minima(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+        is_last = np.append(is_first[1:], True)
+        left, right = starts[subtree], ends[subtree]
+        following = right + width
+        left[~is_first], following[~is_last] = centre[~is_last] + 1, centre[~is_first]
+        levels.append((left, centre, right, following))
+        starts, ends = np.append(left, centre[is_last] + 1), np.append(centre, ends)
+    return _windows(*np.hstack(levels), width)
+
+
+def _contenders(values: np.ndarray, width: int) -> np.ndarray:
+    """The few places that can be nodes: by their leading bits, the least of some `width` values."""
+
+    def sliding(extreme: np.ufunc, bits: np.ndarray) -> np.ndarray:
+        reach = 1
+        while step := min(reach, width - reach):
+            bits, reach = extreme(bits[:-step], bits[step:]), reach + step
+        return bits
+
+    if len(values) < width:
+        return np.zeros(0, np.int64)
+    leading = (values >> 48).astype(np.uint16)
+    least = np.pad(sliding(np.minimum, leading), width - 1)
+    return np.flatnonzero(sliding(np.maximum, least) == leading)
+
+
+def _minima(
+    values: np.ndarray, contenders: np.ndarray, starts: np.ndarray, ends: np.ndarray
+) -> tuple[np.ndarray, np.ndarray]:
     """Every place at which a stretch has its minimum, with the number of that stretch."""
-    sizes = ends - starts
-    offsets, inside = bounds_of(sizes)[:-1], values[ranges(starts, sizes)]
+    firsts = contenders.searchsorted(starts)
+    sizes = contenders.searchsorted(ends) - firsts
+    offsets, places = bounds_of(sizes)[:-1], contenders[ranges(firsts, sizes)]
+    inside = values[places]
     hits = np.flatnonzero(inside == np.repeat(np.minimum.reduceat(inside, offsets), sizes))
-    stretch = offsets.searchsorted(hits, "right") - 1
-    return stretch, hits + (starts - offsets)[stretch]
+    return offsets.searchsorted(hits, "right") - 1, places[hits]
 
 
 def _windows(
