@@ -3,6 +3,9 @@
 Each file is decoded once, into a table in the shared folder that outlives any executor.
 """
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from lapsewatch.sources import feature_csv, workbooks
@@ -11,21 +14,26 @@ from lapsewatch.storage.outputs import Output
 from lapsewatch.storage.scratch import short_lived_table
 
 
-def land_workbooks(files: DataFrame, layout: Layout, folder: str, label: str = "run") -> Output:
+def land_workbooks(files: DataFrame, layout: Layout, folder: str) -> Output:
     """Write the sheets' `rows`, and `files`: each file's outcome and reason for rejection.
 
     Args:
         files: `file_name` and `file_bytes`, as `sources.files.read_files` gives for a folder.
         layout: `PROGRAM_LAYOUT` or `ROSTER_LAYOUT`.
         folder: The output folder; a rerun replaces what it holds.
-        label: The label of the commit.
     """
+    with decoded_workbooks(files, layout) as tables:
+        return Output(files.sparkSession, folder).write(tables)
+
+
+@contextmanager
+def decoded_workbooks(files: DataFrame, layout: Layout) -> Iterator[dict[str, DataFrame]]:
+    """The tables `rows` and `files` of `land_workbooks`, which can be read until the block ends."""
     with short_lived_table(workbooks.unpack(files, layout)) as records:
-        tables = {
+        yield {
             "rows": workbooks.typed_rows(records, layout),
             "files": workbooks.file_log(records, layout),
         }
-        return Output(files.sparkSession, folder).write(tables, label)
 
 
 def land_feature_files(files: DataFrame, folder: str) -> Output:

@@ -3,11 +3,8 @@
 Every write goes to a subfolder of its own and counts only once an empty marker of the same
 name exists under `_committed`. A job that stops halfway leaves the earlier output in force, a
 rerun replaces it, and nothing is ever deleted. One job at a time may write to a folder.
-
-The markers are filed in numbered pages, so finding the newest commits never lists the old ones.
 """
 
-from bisect import bisect_left
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 from functools import partial
@@ -17,9 +14,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.session import concurrently
-from lapsewatch.storage.filesystem import create_marker, exists, names_descending
-
-_MARKERS_PER_PAGE = 100
+from lapsewatch.storage.filesystem import create_marker, names_descending
 
 
 class Commit(NamedTuple):
@@ -37,15 +32,12 @@ class Output:
         self.spark = spark
         self.folder = folder
 
-    def commits(self, label: str = "*", before: int | None = None) -> Iterator[Commit]:
-        """The finished writes, newest first: all, or those with a label or `before` a number."""
-        last_page = self._last_page() if before is None else before // _MARKERS_PER_PAGE
-        for page in range(last_page, -1, -1):
-            pattern = f"{self._page(page)}/????????-????????-{label}"
-            for name in names_descending(self.spark, pattern):
-                number, _, found_label = name.split("-", 2)
-                if before is None or int(number) < before:
-                    yield Commit(int(number), found_label, f"{self.folder}/{name}")
+    def commits(self, label: str = "*") -> Iterator[Commit]:
+        """The finished writes, newest first: all, or those with the given label."""
+        pattern = f"{self.folder}/_committed/????????-????????-{label}"
+        for name in names_descending(self.spark, pattern):
+            number, _, found_label = name.split("-", 2)
+            yield Commit(int(number), found_label, f"{self.folder}/{name}")
 
     def last_label(self, skipping: str | tuple[str, ...] = ()) -> str:
         """The newest label that doesn't start with `skipping`; empty without any."""
@@ -77,7 +69,7 @@ class Output:
         number = next((commit.number for commit in self.commits()), 0) + 1
         name = f"{number:08d}-{uuid4().hex[:8]}-{label}"
         yield f"{self.folder}/{name}"
-        create_marker(self.spark, f"{self._page(number // _MARKERS_PER_PAGE)}/{name}")
+        create_marker(self.spark, f"{self.folder}/_committed/{name}")
 
     def write(self, tables: Mapping[str, DataFrame], label: str = "run") -> "Output":
         """Commit the named tables together, as Parquet."""
@@ -91,15 +83,3 @@ class Output:
     def read(self, table: str, label: str = "*") -> DataFrame:
         """The named table of the `current` commit."""
         return self.spark.read.parquet(f"{self.current(label)}/{table}")
-
-    def _page(self, page: int) -> str:
-        return f"{self.folder}/_committed" + (f"/page-{page}" if page else "")
-
-    def _last_page(self) -> int:
-        def is_missing(page: int) -> bool:
-            return not exists(self.spark, self._page(page))
-
-        beyond = 1
-        while not is_missing(beyond):
-            beyond *= 2
-        return bisect_left(range(1, beyond), True, key=is_missing)

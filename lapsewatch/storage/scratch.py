@@ -40,7 +40,7 @@ def _session_folder(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """An unused path in the shared folder, which lasts as long as the session or `scratch_scope`."""
+    """An unused path in the shared folder, which goes with the session or `scratch_scope`."""
     return f"{_scope_folder.get() or _session_folder(spark)}/{purpose}-{uuid4().hex}"
 
 

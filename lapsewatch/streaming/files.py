@@ -1,44 +1,47 @@
 """Streams of delivered files, as `sources.files.stream_files` gives for a folder."""
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.functions.status import churn_label
-from lapsewatch.jobs.ingest import land_workbooks
+from lapsewatch.jobs.ingest import decoded_workbooks
 from lapsewatch.model.training import ChurnModel
 from lapsewatch.plans.programs import CODE
 from lapsewatch.plans.watchlist import combined_risks, risk_by_program
 from lapsewatch.sources.feature_csv import feature_rows
 from lapsewatch.sources.workbooks import Layout
-from lapsewatch.storage.appends import AppendedTables
 from lapsewatch.storage.outputs import Output
 from lapsewatch.storage.upserts import UpsertTable
-from lapsewatch.streaming.sinks import StreamJob, batch_label, batch_writer
+from lapsewatch.streaming.sinks import (
+    StreamJob,
+    batch_label,
+    batch_writer,
+    read_batches,
+    write_batch,
+)
 
 
 def land_arriving_workbooks(files: DataFrame, layout: Layout, folder: str) -> StreamJob:
     """Append each file's rows to the landed table exactly once. The job's result is the file log.
 
-    A micro-batch's rows and log entries are one commit, so they can't disagree after a stop.
+    `rows` and `files` in `folder` are plain Parquet tables with a partition per micro-batch. A file
+    is logged only once its rows have landed.
     """
-    landed = _landed(files.sparkSession, folder)
 
     def commit(arrived: DataFrame, number: int) -> None:
-        if landed.last_batch() != batch_label(number):
-            land_workbooks(arrived, layout, landed.output.folder, batch_label(number))
-        landed.compact()
+        with decoded_workbooks(arrived, layout) as tables:
+            for name in ("rows", "files"):
+                write_batch(tables[name], f"{folder}/{name}", number)
 
-    return StreamJob(batch_writer(files, folder, commit), lambda: landed.read("files"))
+    log = partial(read_batches, files.sparkSession, f"{folder}/files")
+    return StreamJob(batch_writer(files, folder, commit), log)
 
 
 def landed_rows(spark: SparkSession, folder: str) -> DataFrame:
     """All rows that `land_arriving_workbooks` has landed in `folder`."""
-    return _landed(spark, folder).read("rows")
-
-
-def _landed(spark: SparkSession, folder: str) -> AppendedTables:
-    return AppendedTables(Output(spark, f"{folder}/landed"), ["rows", "files"])
+    return read_batches(spark, f"{folder}/rows")
 
 
 def score_arriving_files(

@@ -8,12 +8,14 @@ stream's checkpoint lies beside the table, so that the two are kept and moved to
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from uuid import uuid4
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lapsewatch.operators.dedup import last_per_key
+from lapsewatch.storage.filesystem import exists, move
 from lapsewatch.storage.upserts import UpsertTable
 
 _BATCH = "_batch"
@@ -49,6 +51,19 @@ def batch_label(number: int) -> str:
     return f"batch{number}"
 
 
+def write_batch(rows: DataFrame, table: str, number: int) -> None:
+    """Add the partition `batch=<number>` to a Parquet table by one rename, unless it is there."""
+    partition, draft = f"{table}/batch={number}", f"{table}/_draft-{uuid4().hex}"
+    if not exists(rows.sparkSession, partition):
+        rows.write.parquet(draft)
+        move(rows.sparkSession, draft, partition)
+
+
+def read_batches(spark: SparkSession, table: str) -> DataFrame:
+    """All that `write_batch` has added to a table."""
+    return spark.read.parquet(table).drop("batch")
+
+
 def upsert_into(totals: DataFrame, keys: Sequence[str], folder: str) -> StreamJob:
     """Keep a streaming aggregation's current row per key in `folder`, writing only what changes."""
     newest = partial(last_per_key, keys=keys, order=[_BATCH])

@@ -8,8 +8,6 @@ import pytest
 
 from lapsewatch.operators.dedup import last_per_key
 from lapsewatch.operators.reshape import small_table
-from lapsewatch.storage import outputs
-from lapsewatch.storage.appends import AppendedTables
 from lapsewatch.storage.outputs import Output
 from lapsewatch.storage.reports import RunOutputs
 from lapsewatch.storage.scratch import (
@@ -37,32 +35,7 @@ def test_a_stop_leaves_the_earlier_output_in_force(spark, tmp_path):
 
     output.write({"rows": spark.range(3)})
     assert output.read("rows").count() == 3
-    assert AppendedTables(output, ["rows"]).read("rows").count() == 5
-
-
-def test_the_newest_commit_is_found_without_listing_the_old_ones(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(outputs, "_MARKERS_PER_PAGE", 4)
-    output = Output(spark, str(tmp_path))
-    for number in range(1, 43):
-        with output.commit(f"n{number}"):
-            assert output.last_label() == (f"n{number - 1}" if number > 1 else "")
-    assert [commit.number for commit in output.commits()] == list(range(42, 0, -1))
-    assert output.has("n1") and next(output.commits(before=8)).number == 7
-
-    listing = Mock(wraps=outputs.names_descending)
-    monkeypatch.setattr(outputs, "names_descending", listing)
-    assert output.last_label() == "n42" and listing.call_count == 1
-
-
-def test_appended_batches_are_merged_into_few_folders(spark, tmp_path):
-    tables = AppendedTables(Output(spark, str(tmp_path)), ["rows"], fan_in=2)
-    for number in range(7):
-        tables.output.write({"rows": spark.range(number, number + 1, 1, 1)}, f"batch{number}")
-        tables.compact()
-        rows = tables.read("rows")
-        assert tables.last_batch() == f"batch{number}"
-        assert tuples(rows) == [(each,) for each in range(number + 1)]
-        assert len({Path(file).parent for file in rows.inputFiles()}) == (number + 1).bit_count()
+    assert [commit.number for commit in output.commits()] == [2, 1]
 
 
 @pytest.mark.parametrize("large", [False, True])

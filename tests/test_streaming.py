@@ -19,7 +19,7 @@ from lapsewatch.sources.files import as_text, stream_files
 from lapsewatch.sources.tables import Tables
 from lapsewatch.sources.workbooks import PROGRAM_LAYOUT
 from lapsewatch.storage import outputs
-from lapsewatch.streaming import files, tables
+from lapsewatch.streaming import files, sinks, tables
 from tests.made_up import STOP_WORDS
 from tests.support import assert_same_table, run_sql, unpack_files
 
@@ -34,20 +34,20 @@ JOBS = {
 }
 
 
-def stop_twice(start_job) -> None:
+def stop_twice(start_job, module=outputs, step: str = "create_marker") -> None:
     """Stop the job just before it commits its next batch, and on the restart just after."""
-    create_marker = outputs.create_marker
+    commit = getattr(module, step)
 
     def stop_before(*_):
         raise InterruptedError
 
     def stop_after(*arguments):
-        create_marker(*arguments)
+        commit(*arguments)
         raise InterruptedError
 
     for stop in (stop_before, stop_after):
         with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
-            patch.setattr(outputs, "create_marker", stop)
+            patch.setattr(module, step, stop)
             start_job().catch_up()
 
 
@@ -87,12 +87,13 @@ def test_each_arriving_workbook_lands_once(spark, small, tmp_path):
     assert start_job().catch_up().count() == 5
     for path in delivered[5:]:
         shutil.copy(path, arrivals)
-    stop_twice(start_job)
+    stop_twice(start_job, sinks, "move")
     log = start_job().catch_up()
 
     at_once = land_workbooks(workbooks, PROGRAM_LAYOUT, str(tmp_path / "at_once"))
     assert_same_table(log, at_once.read("files"))
     assert_same_table(files.landed_rows(spark, stored), at_once.read("rows"))
+    assert spark.read.parquet(f"{stored}/files").where("batch = 0").count() == 5
     assert_same_table(stream_workbook_ingest(spark, small.folder), log.drop("detalle"))
 
 
