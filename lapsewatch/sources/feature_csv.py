@@ -12,14 +12,12 @@ from lapsewatch.functions.values import parse_as
 from lapsewatch.operators.ordered import OrderedGroups, sum_before
 from lapsewatch.operators.reshape import one_row_per_number, spread
 from lapsewatch.schemas import FEATURE_FILE, require_columns
+from lapsewatch.sources.quoted_csv import FIELD, scan_csv
 from lapsewatch.storage.scratch import materialize
 
 BAD_HEADER, FIELD_COUNT = "bad_header", "field_count"
 
-# A field's quoted part, if any, can hold commas, line feeds and doubled quotes. The quantifiers
-# are possessive so that matching never backtracks and needs no stack.
-_FIELD = r'(?:"(?:[^"]++|"")*+")?+[^,\n]*+'
-_RECORD = rf"({_FIELD}(?:,{_FIELD})*+)(?:\n|\z)"
+_RECORD = rf"({FIELD}(?:,{FIELD})*+)(?:\n|\z)"
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 _RECORDS_PER_CHUNK = 1_000
 
@@ -69,13 +67,13 @@ def split_records(files: DataFrame) -> DataFrame:
     )
 
 
-def typed_rows(records: DataFrame) -> DataFrame:
-    """One row per sound record: `file_name`, the code, the state and the 27 features."""
+def typed_rows(records: DataFrame, *kept: str) -> DataFrame:
+    """One row per sound record: `file_name`, the columns `kept`, code, state and 27 features."""
     columns = [
         parse_as(F.get("values", index), column.type).alias(column.name)
         for index, column in enumerate(FEATURE_FILE)
     ]
-    return records.where(F.col("motivo").isNull()).select("file_name", *columns)
+    return records.where(F.col("motivo").isNull()).select("file_name", *kept, *columns)
 
 
 def rejects(records: DataFrame) -> DataFrame:
@@ -88,20 +86,6 @@ def feature_rows(files: DataFrame) -> DataFrame:
     return typed_rows(split_records(files))
 
 
-def scan_csv(spark: SparkSession, path: str) -> DataFrame:
-    """One CSV table, whose parts share a header, with all its columns as text.
-
-    Spark can share a file out over tasks only if no quoted field holds a line break, so a parallel
-    pass looks for one first. If there is one, each part is read by a single task.
-    """
-    line = F.col("value")
-    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
-    has_breaks = not spark.read.text(path).where(quotes % 2 == 1).isEmpty()
-    return spark.read.csv(
-        path, header=True, escape='"', multiLine=has_breaks, enforceSchema=False, mode="FAILFAST"
-    )
-
-
 def read_feature_csv(spark: SparkSession, path: str) -> DataFrame:
     """The typed rows of `scan_csv`, numbered from 0 as `fila`.
 
@@ -128,7 +112,7 @@ def _fields(record: Column) -> Column:
         inner = F.replace(F.regexp_replace(field, '(?s)^"(.*)"', "$1"), F.lit('""'), F.lit('"'))
         return F.when(field.startswith('"'), inner).otherwise(field)
 
-    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({_FIELD}),"))
+    quoted = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(f"({FIELD}),"))
     return F.when(record.contains('"'), F.transform(quoted, unquoted)).otherwise(
         F.split(record, ",")
     )
