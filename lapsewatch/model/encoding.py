@@ -6,7 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.values import as_category, nan_as_null
@@ -113,8 +113,8 @@ class Scaling:
         moments = {feature: (mean, deviation) for feature, mean, deviation in measured.collect()}
         return cls({name: moments.get(name, (None, None)) for name in columns})
 
-    def rounded(self) -> "Scaling":
-        """The moments to nine digits of the deviation, free of the order they were summed in.
+    def rounded(self, significant: int = 9) -> "Scaling":
+        """The moments to so many digits of the deviation, free of the order they were summed in.
 
         Trees split halfway between training values, often exactly on another row's value. The
         last bits of a z-score would then decide which way that row goes.
@@ -122,18 +122,18 @@ class Scaling:
         moments = dict(self.moments)
         for name, (mean, deviation) in self.moments.items():
             if deviation and math.isfinite(deviation):
-                digits = 8 - math.floor(math.log10(deviation))
+                digits = significant - 1 - math.floor(math.log10(deviation))
                 moments[name] = round(mean, digits), round(deviation, digits)
         return Scaling(moments)
 
     def scale(self, rows: DataFrame) -> DataFrame:
         """Replace each column by its z-score; missing values stay missing."""
-        return rows.withColumns(
-            {
-                name: nan_as_null((F.col(name).cast("double") - mean) / deviation)
-                for name, (mean, deviation) in self.moments.items()
-            }
-        )
+        return rows.withColumns({name: self.z_score(name) for name in self.moments})
+
+    def z_score(self, name: str) -> Column:
+        """One column's z-score; null where it is missing."""
+        mean, deviation = self.moments[name]
+        return nan_as_null((F.col(name).cast("double") - mean) / deviation)
 
 
 @dataclass(frozen=True)

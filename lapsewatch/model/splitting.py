@@ -13,12 +13,17 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.shares import exact_share
 from lapsewatch.functions.status import churn_label
-from lapsewatch.operators.sampling import exact_sample, random_draw
+from lapsewatch.operators.joins import lookup
+from lapsewatch.operators.ordered import OrderedGroups, sum_before
+from lapsewatch.operators.sampling import exact_sample, exact_share_of, random_draw
 from lapsewatch.plans.programs import CODE
 from lapsewatch.settings import ModelSettings
 
 TRAIN, TEST, UNUSED = "train", "test", "unused"
 
+# A program with more than this share of the rows is held out only if the others are too few.
+_LARGE_PROGRAM = 0.05
+
 
 class ClassBalanceError(ValueError):
     """The labels don't allow the training set that was asked for."""
@@ -80,6 +85,40 @@ def with_split(rows: DataFrame, row_key: Sequence[str], settings: ModelSettings)
     return rows.withColumn("split", F.when(~balanced, UNUSED).when(held_out, TEST).otherwise(TRAIN))
 
 
+def with_stratified_split(
+    rows: DataFrame, row_key: Sequence[str], settings: ModelSettings
+) -> DataFrame:
+    """Add `split` without balancing: exactly each label's test share, rounded up, is held out."""
+    held_out = F.lit(False)
+    for in_class in F.col("label") == 0, F.col("label") == 1:
+        of_class = rows.where(in_class)
+        drawn = exact_share_of(of_class, row_key, settings.test_share, settings.split_seed)
+        held_out |= in_class & drawn
+    return rows.withColumn("split", F.when(held_out, TEST).otherwise(TRAIN))
+
+
+def with_program_split(rows: DataFrame, settings: ModelSettings) -> DataFrame:
+    """Add a `split` that all rows with the same code share, null being one code.
+
+    Programs are held out in a random order until they have the test share of the rows. Drawing each
+    by itself would miss that share widely when one program has many of the rows.
+    """
+    total, size = rows.count(), F.col("count")
+    programs = rows.groupBy(CODE).count().withColumns(
+        {
+            "all": F.lit(0),
+            "is_large": size > _LARGE_PROGRAM * total,
+            "draw": random_draw([CODE], settings.split_seed),
+        }
+    )
+    ordered = OrderedGroups.of(programs, ["all"], ["is_large", "draw", CODE])
+    held_out = F.col("before") + size / 2 <= settings.test_share * total
+    split = F.when(held_out, TEST).otherwise(TRAIN).alias("split")
+    program = F.struct(CODE).alias("_program")
+    splits = ordered.with_running(before=sum_before(size)).rows().select(program, split)
+    return lookup(rows.select("*", program), splits, ["_program"], "inner").drop("_program")
+
+
 def row_fold(row_key: Sequence[str], folds: int, seed: int) -> Column:
     """A random fold, from 0, for each row."""
     return F.pmod(random_draw(row_key, seed), folds).cast("int")

@@ -1,10 +1,13 @@
 """Random choices that depend on a row's identity alone, never on its position or partition."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.shares import exact_share
+
 # Each narrowing pass counts the draws under 2 ** 12 prefixes.
 _BITS_PER_PASS = 12
 _SORTABLE_DRAWS = 20_000
@@ -16,6 +19,18 @@ def random_draw(key: Sequence[str], seed: int) -> Column:
     return F.xxhash64(F.lit(seed), *[F.isnull(name) for name in key], *key)
 
 
+def random_fraction(key: Sequence[str], seed: int) -> Column:
+    """`random_draw` as a number from 0 to just below 1."""
+    return F.shiftrightunsigned(random_draw(key, seed), 11) / 2.0**53
+
+
+def exact_share_of(rows: DataFrame, key: Sequence[str], share: float, seed: int) -> Column:
+    """A condition that holds for a random `share` of `rows`, rounded up. `key` identifies a row."""
+    population = rows.count()
+    size = math.ceil(population * exact_share(share))
+    return exact_sample(rows, random_draw(key, seed), size, population)
+
+
 def exact_sample(rows: DataFrame, draw: Column, size: int, population: int) -> Column:
     """A condition that holds for exactly `size` of the `population` rows in `rows`.
 
