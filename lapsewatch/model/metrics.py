@@ -36,20 +36,22 @@ def scores(scored: DataFrame) -> DataFrame:
     Weighted recall equals accuracy. For hard predictions the area under the ROC curve is the mean
     of the two classes' recalls; it is null if a class is absent.
     """
-    tn, fp, fn, tp = map(F.col, COUNTS)
+    return confusion(scored).withColumns(scores_of_counts(*map(F.col, COUNTS)))
+
+
+def scores_of_counts(tn: Column, fp: Column, fn: Column, tp: Column) -> dict[str, Column]:
+    """The three `scores` by name."""
     negatives, positives = tn + fp, fn + tp
 
     def class_f1(hits: Column) -> Column:
         return F.zeroifnull(F.try_divide(2 * hits, 2 * hits + fp + fn))
 
     weighted_f1 = class_f1(tp) * positives + class_f1(tn) * negatives
-    return confusion(scored).withColumns(
-        {
-            "recall": F.try_divide(tp + tn, positives + negatives),
-            "f1": F.try_divide(weighted_f1, positives + negatives),
-            "auc": (F.try_divide(tp, positives) + F.try_divide(tn, negatives)) / 2,
-        }
-    )
+    return {
+        "recall": F.try_divide(tp + tn, positives + negatives),
+        "f1": F.try_divide(weighted_f1, positives + negatives),
+        "auc": (F.try_divide(tp, positives) + F.try_divide(tn, negatives)) / 2,
+    }
 
 
 def rounded_scores(scored: DataFrame) -> DataFrame:

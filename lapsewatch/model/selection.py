@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.shares import exact_share
-from lapsewatch.model import metrics
+from lapsewatch.model import intervals, metrics
 from lapsewatch.model.encoding import FeatureEncoder
 from lapsewatch.model.splitting import (
     TEST,
@@ -97,15 +97,39 @@ def feature_lift(
 
     `extended` tells the two rows apart. Both models have the same training and test rows.
     """
+    both = _without_and_with(features, row_key, candidates, settings)
+    return metrics.ranking_scores(both, ["extended"])
 
+
+def feature_lift_interval(
+    features: DataFrame,
+    row_key: Sequence[str],
+    candidates: Sequence[str],
+    settings: ModelSettings = STUDY_SETTINGS,
+) -> DataFrame:
+    """`intervals.auc_intervals` of the two models of `feature_lift`, `extended` and `plain`.
+
+    The candidates help beyond chance only if the interval of the difference lies above 0.
+    """
+    both = _without_and_with(features, row_key, candidates, settings)
+    extended, probability = F.col("extended"), F.col("probability")
+    paired = both.groupBy(*dict.fromkeys([*row_key, CODE, "label"])).agg(
+        F.max(F.when(extended, probability)).alias("extended"),
+        F.max(F.when(~extended, probability)).alias("plain"),
+    )
+    return intervals.auc_intervals(materialize(paired), row_key, ("extended", "plain"))
+
+
+def _without_and_with(
+    features: DataFrame, row_key: Sequence[str], candidates: Sequence[str], settings: ModelSettings
+) -> DataFrame:
     def score(added: Sequence[str]) -> DataFrame:
         chosen = replace(settings, features=(*settings.features, *added))
         test = score_without_leaks(features, row_key, chosen).where(F.col("split") == TEST)
-        extended = F.lit(bool(added)).alias("extended")
-        return test.select(extended, "label", "probability", "prediction")
+        return test.withColumn("extended", F.lit(bool(added)))
 
     both = concurrently(features.sparkSession, [partial(score, ()), partial(score, candidates)])
-    return metrics.ranking_scores(reduce(DataFrame.unionByName, both), ["extended"])
+    return reduce(DataFrame.unionByName, both)
 
 
 def backtest_in_time(
