@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.plans import portfolio
+from lapsewatch.plans import neighbourhoods, portfolio
 from lapsewatch.sources.tables import Tables
 
 
@@ -26,6 +26,12 @@ def churn_rate_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     return portfolio.churn_by_segment(Tables(spark, folder).read("prepared_features"))
 
 
+def program_neighbourhoods(spark: SparkSession, folder: str) -> DataFrame:
+    """Each program's position, and the fees and cancellations within 250 metres of it."""
+    tables = Tables(spark, folder)
+    return neighbourhoods.surroundings(tables.read("program_export"), tables.stop_words())
+
+
 def tenure_survival(spark: SparkSession, folder: str) -> DataFrame:
     """Per plan, the estimated share of programs that outlast each tenure."""
     return portfolio.survival_by_plan(Tables(spark, folder).read("prepared_features"))
