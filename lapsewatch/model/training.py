@@ -83,10 +83,15 @@ class ChurnModel:
     def save(self, output: Output) -> None:
         """Make this boosted-tree model the current one in `output`, all parts together."""
         with output.commit() as folder:
-            self.encoder.save(folder)
-            self.classifier.save(f"{folder}/trees")
-            threshold = small_table(output.spark, [(self.threshold,)], "threshold double")
-            threshold.write.parquet(f"{folder}/threshold")
+            self.write(folder)
+
+    def write(self, folder: str) -> None:
+        """Write all parts into the folder of a commit that is under way."""
+        self.encoder.save(folder)
+        self.classifier.save(f"{folder}/trees")
+        spark = self.encoder.codes.values.sparkSession
+        threshold = small_table(spark, [(self.threshold,)], "threshold double")
+        threshold.write.parquet(f"{folder}/threshold")
 
     @classmethod
     def load(cls, output: Output) -> "ChurnModel":
