@@ -9,7 +9,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lapsewatch.jobs import churn, features, ingest, updates
+from lapsewatch.jobs import churn, estimates, features, ingest, updates
+from lapsewatch.jobs.promotion import Candidate
 from lapsewatch.model.splitting import ClassBalanceError
 from lapsewatch.model.training import ChurnModel, train
 from lapsewatch.plans.features import row_key_of
@@ -19,6 +20,7 @@ from lapsewatch.session import session_builder
 from lapsewatch.settings import FeatureSettings, ModelSettings
 from lapsewatch.sources.feature_csv import read_feature_csv
 from lapsewatch.sources.files import as_text, read_files, stream_files
+from lapsewatch.sources.quoted_csv import HeaderMismatchError
 from lapsewatch.sources.tables import Tables, read_stop_words
 from lapsewatch.sources.workbooks import PROGRAM_LAYOUT, ROSTER_LAYOUT
 from lapsewatch.storage.outputs import Output
@@ -28,7 +30,13 @@ from lapsewatch.streaming import tables as table_streams
 from lapsewatch.streaming.sinks import StreamJob
 
 _LAYOUTS = {"programs": PROGRAM_LAYOUT, "roster": ROSTER_LAYOUT}
-_BAD_INPUT = MissingColumnsError, ClassBalanceError, updates.ChangedExportError, FileNotFoundError
+_BAD_INPUT = (
+    MissingColumnsError,
+    HeaderMismatchError,
+    ClassBalanceError,
+    updates.ChangedExportError,
+    FileNotFoundError,
+)
 
 
 def run_workbooks(spark: SparkSession, args: Namespace) -> None:
@@ -81,6 +89,32 @@ def fit(spark: SparkSession, args: Namespace) -> None:
     model.save(Output(spark, args.output))
 
 
+def promote(spark: SparkSession, args: Namespace) -> None:
+    """Retrain with new feature files, and replace the saved model if the new one does better."""
+    prepared, files = _prepared(spark, args.prepared), as_text(read_files(spark, args.files, "csv"))
+    in_use, trials = Output(spark, args.model), Output(spark, args.output)
+    print(f"model in use: {in_use.current()}")
+    Candidate.fit(prepared, files, _settings(ModelSettings, args)).challenge(in_use, trials)
+    trials.read("decision").show()
+
+
+def estimate(spark: SparkSession, args: Namespace) -> None:
+    """Estimate tenures, missing fees, the tone of notes, holder matches or category rates."""
+    tables = Tables(spark, args.tables)
+    if args.subject == "tenures":
+        built = features.write_feature_table(*tables.raw_inputs(), f"{args.output}/features")
+        estimates.write_remaining_tenures(built, args.output)
+    elif args.subject == "fees":
+        estimates.write_fee_estimates(tables.read("program_export"), args.output)
+    elif args.subject == "tones":
+        estimates.write_note_tones(tables.read("program_notes"), tables.stop_words(), args.output)
+    elif args.subject == "matches":
+        export = tables.read("program_export")
+        estimates.write_holder_matches(export, tables.stop_words(), args.output)
+    else:
+        estimates.write_target_encoding(tables.read("prepared_features"), args.output)
+
+
 def score(spark: SparkSession, args: Namespace) -> None:
     """Score a folder of feature CSV files with a saved model."""
     churn.score_files(as_text(read_files(spark, args.files, "csv")), args.model, args.output)
@@ -191,6 +225,7 @@ def _parser() -> argparse.ArgumentParser:
         "kind": {"choices": [*_LAYOUTS, "features"]},
         "layout": {"choices": list(_LAYOUTS)},
         "job": {"choices": ["programs", "invoices", "cancellations", "households"]},
+        "subject": {"choices": ["tenures", "fees", "tones", "matches", "rates"]},
         "--tables": path("folder with the input tables, each as <name>.parquet"),
         "--exports": path("folder of ODS program exports"),
         "--rosters": path("folder of XLSX member rosters"),
@@ -232,6 +267,8 @@ def _parser() -> argparse.ArgumentParser:
     add(retrain, "--features", *dated, settings=[ModelSettings])
     add(backtest, "--tables", "--run-date")
     add(fit, "--features", settings=[ModelSettings])
+    add(promote, "--features", "--files", "--model", settings=[ModelSettings])
+    add(estimate, "subject", "--tables")
     add(score, "--files", "--model")
     add(land, "kind", "--files")
     add(build_features, "--tables", settings=[FeatureSettings])

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewatch.jobs.estimates import write_fee_estimates
 from lapsewatch.jobs.features import quarantine_payloads
 from lapsewatch.plans import programs, quality, sketches
 from lapsewatch.sources.tables import Tables
@@ -29,6 +30,12 @@ def impute_fees(spark: SparkSession, folder: str) -> DataFrame:
     return programs.imputed_fees(Tables(spark, folder).read("program_export"))
 
 
+def predict_missing_fees(spark: SparkSession, folder: str) -> DataFrame:
+    """Both fees of each clean row beside their estimates from the rest of that row."""
+    export = Tables(spark, folder).read("program_export")
+    return write_fee_estimates(export, scratch_folder(spark, "fees")).read("fees")
+
+
 def program_tenure(spark: SparkSession, folder: str) -> DataFrame:
     """Each program's days until its cancellation or the snapshot, repaired where not positive."""
     return programs.tenures(Tables(spark, folder).read("program_export"))

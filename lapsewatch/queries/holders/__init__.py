@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewatch.model.linkage import link_holders
 from lapsewatch.plans import holders, sketches
 from lapsewatch.sources.tables import Tables
 
@@ -23,6 +24,13 @@ def holder_identity_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return holders.identity_clusters(Tables(spark, folder).read("program_export"))
 
 
+def holder_match_probability(spark: SparkSession, folder: str) -> DataFrame:
+    """For two holder profiles that share a name or a document, the chance that they are one."""
+    tables = Tables(spark, folder)
+    pairs, _ = link_holders(tables.read("program_export"), tables.stop_words())
+    return pairs
+
+
 def holder_winback(spark: SparkSession, folder: str) -> DataFrame:
     """For each cancellation, the next program that the same holder applied for."""
     return holders.winbacks(Tables(spark, folder).read("program_export"))

@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.status import churn_label
 from lapsewatch.functions.values import nan_as_null
-from lapsewatch.model import drift, metrics, screening, selection
+from lapsewatch.jobs.estimates import write_target_encoding
+from lapsewatch.model import drift, intervals, metrics, screening, selection
 from lapsewatch.model.calibration import calibrate
 from lapsewatch.model.encoding import OrdinalCodes, Scaling
 from lapsewatch.model.explanations import explain
+from lapsewatch.model.oversampling import oversample
 from lapsewatch.model.splitting import in_balanced_set, labelled, with_split
 from lapsewatch.model.training import train
 from lapsewatch.operators.reshape import spread
@@ -31,6 +33,12 @@ def encode_features(spark: SparkSession, folder: str) -> DataFrame:
     return encoded.select("fila", churn_label("estado").alias("label"), *CATEGORIES, *numbers)
 
 
+def target_encode_categories(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category as its smoothed cancellation rate among the programs of other folds."""
+    output = write_target_encoding(_features(spark, folder), scratch_folder(spark, "rates"))
+    return output.read("rows")
+
+
 def standardize_features(spark: SparkSession, folder: str) -> DataFrame:
     """All rows' encoded features as z-scores, by the statistics of the labelled rows."""
     encoded = encode_features(spark, folder)
@@ -44,6 +52,11 @@ def balance_classes(spark: SparkSession, folder: str) -> DataFrame:
     return rows.select("fila", "label", selected.alias("selected"))
 
 
+def oversample_minority(spark: SparkSession, folder: str) -> DataFrame:
+    """The scaled labelled rows, and synthetic ones between neighbours that balance the training."""
+    return oversample(_features(spark, folder))
+
+
 def split_train_test(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each labelled row is for training, for testing or unused."""
     rows = labelled(_features(spark, folder))
@@ -63,6 +76,12 @@ def holdout_metrics(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.rounded_scores(model.score(spread(holdout.test))).drop("tasa")
 
 
+def metric_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """95% intervals for the test scores of the trained model and a simple rule, and the lead."""
+    model, holdout = train(_features(spark, folder), _ROW_KEY)
+    return intervals.against_rule(model.score(spread(holdout.test)), _ROW_KEY)
+
+
 def feature_importance(spark: SparkSession, folder: str) -> DataFrame:
     """The features, ranked by what they contribute to the trained model."""
     model, _ = train(_features(spark, folder), _ROW_KEY)

@@ -2,8 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewatch.jobs.estimates import write_note_tones
 from lapsewatch.plans import notes
 from lapsewatch.sources.tables import Tables
+from lapsewatch.storage.scratch import scratch_folder
 
 
 def clean_note_text(spark: SparkSession, folder: str) -> DataFrame:
@@ -17,6 +19,13 @@ def note_sentiment(spark: SparkSession, folder: str) -> DataFrame:
     return notes.sentiment(Tables(spark, folder).read("program_notes"))
 
 
+def score_note_tone(spark: SparkSession, folder: str) -> DataFrame:
+    """Each note's tone as a model reads it from the text, and its program's prevailing tone."""
+    tables = Tables(spark, folder)
+    written, stop_words = tables.read("program_notes"), tables.stop_words()
+    return write_note_tones(written, stop_words, scratch_folder(spark, "tone")).read("notes")
+
+
 def note_terms_by_status(spark: SparkSession, folder: str) -> DataFrame:
     """Per word, the share of cancelled programs among those whose notes use it."""
     tables = Tables(spark, folder)

@@ -1,12 +1,15 @@
 """Whole churn runs, what they publish, and how their flags hold up."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.jobs import churn
+from lapsewatch.jobs.estimates import write_remaining_tenures
 from lapsewatch.jobs.features import write_feature_table
+from lapsewatch.jobs.promotion import Candidate
 from lapsewatch.jobs.updates import FeatureStore, later_deliveries
 from lapsewatch.model import metrics, selection
 from lapsewatch.model.splitting import labelled
@@ -69,6 +72,26 @@ def score_new_files(spark: SparkSession, folder: str) -> DataFrame:
     return churn.score_files(files, saved.folder, scratch_folder(spark, "scores"))
 
 
+def promote_retrained_model(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered rows, scored by the model in use and by a retrained one that may replace it."""
+    tables, in_use = Tables(spark, folder), Output(spark, scratch_folder(spark, "model"))
+    features, files = tables.read("prepared_features"), tables.read("feature_files")
+    candidate, _ = concurrently(
+        spark,
+        [lambda: Candidate.fit(features, files), lambda: train(features, ["fila"])[0].save(in_use)],
+    )
+    return candidate.challenge(in_use, Output(spark, scratch_folder(spark, "trials")))
+
+
+def remaining_tenure(spark: SparkSession, folder: str) -> DataFrame:
+    """For each active feature row, its median days left and its chance of cancelling in a year."""
+    output = scratch_folder(spark, "tenure")
+    features = write_feature_table(*Tables(spark, folder).raw_inputs(), f"{output}/features")
+    return write_remaining_tenures(features, f"{output}/forecast").read("outlook").select(
+        "fila", *PLAN_KEY, CODE, "duracion", "forma", "dias_restantes", "riesgo_365"
+    )
+
+
 def publish_flagged_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that the baseline rule flags, as they read back from the dated CSV."""
     flagged = churn.flagged_rows(_predicted_by_rule(spark, folder)).drop("label")
@@ -142,10 +165,12 @@ def point_in_time_backtest(spark: SparkSession, folder: str) -> DataFrame:
 
 def past_cancellation_lift(spark: SparkSession, folder: str) -> DataFrame:
     """The leak-free model's test scores without and with the counts of past cancellations."""
-    export, roster, stop_words = Tables(spark, folder).raw_inputs()
-    features = write_feature_table(export, roster, stop_words, scratch_folder(spark, "features"))
-    extended = materialize(status_log.with_past_cancellations(features, export, stop_words))
-    return selection.feature_lift(extended, row_key_of(features), list(status_log.REASON_COUNTS))
+    return selection.feature_lift(*_with_past_cancellations(spark, folder))
+
+
+def past_cancellation_lift_interval(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether those counts change the model's ROC area by more than chance."""
+    return selection.feature_lift_interval(*_with_past_cancellations(spark, folder))
 
 
 def flag_list_changes(spark: SparkSession, folder: str) -> DataFrame:
@@ -165,5 +190,15 @@ def flag_list_changes(spark: SparkSession, folder: str) -> DataFrame:
     return watchlist.changes(earlier.outputs.read_watchlist(), later.outputs.read_watchlist())
 
 
+def _with_past_cancellations(
+    spark: SparkSession, folder: str
+) -> tuple[DataFrame, Sequence[str], list[str]]:
+    """The feature table with the counts of past cancellations, its row key, and those counts."""
+    export, roster, stop_words = Tables(spark, folder).raw_inputs()
+    features = write_feature_table(export, roster, stop_words, scratch_folder(spark, "features"))
+    extended = materialize(status_log.with_past_cancellations(features, export, stop_words))
+    return extended, row_key_of(features), list(status_log.REASON_COUNTS)
+
+
 def _predicted_by_rule(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.with_rule_prediction(labelled(Tables(spark, folder).read("prepared_features")))
