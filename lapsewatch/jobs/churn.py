@@ -14,7 +14,6 @@ from lapsewatch.model import metrics
 from lapsewatch.model.reasons import FOREST_SETTINGS, predict_reasons
 from lapsewatch.model.splitting import TEST
 from lapsewatch.model.training import ChurnModel, train
-from lapsewatch.operators.joins import LookupTable
 from lapsewatch.operators.reshape import spread
 from lapsewatch.plans import watchlist
 from lapsewatch.plans.features import ROW_KEY, row_key_of
@@ -71,24 +70,19 @@ def run_from_features(
     `business_headers`, the flagged CSV is headed in camel case, like such a file.
     """
     row_key = row_key_of(features)
-    needed = list(dict.fromkeys([*row_key, CODE, "estado", *settings.features]))
+    needed = dict.fromkeys([*row_key, CODE, "estado", *settings.features])
     require_columns(features, needed, "the feature table")
-    # However wide the table is, only these columns are trained on and scored.
-    model, holdout = train(features.select(needed), row_key, settings)
-    key = F.struct(*row_key).alias("key")
-    scored = model.score(spread(holdout.rows))
-    scored = materialize(scored.select(key, CODE, "label", "split", "probability", "prediction"))
-    scores = metrics.rounded_scores(scored.where(F.col("split") == TEST)).first().asDict()
+    model, holdout = train(features, row_key, settings)
+    labelled = materialize(model.score(spread(holdout.rows)))
+    scores = metrics.rounded_scores(labelled.where(F.col("split") == TEST)).first().asDict()
     log.info("test scores of the run for %s: %s", run_date, scores)
 
-    verdicts = LookupTable(scored.drop(CODE), ["key"], stored=True)
-    labelled = verdicts.join_to(features.select("*", key), "inner").drop("key")
     outputs = RunOutputs(features.sparkSession, folder, run_date)
     with outputs.publishing() as draft:
         flagged = flagged_rows(labelled).drop("label", "split", "probability")
         draft.write_flagged(flagged, business_headers)
-        draft.write_report(flagged_rows(scored), scores)
-        draft.write_watchlist(watchlist.risk_by_program(scored.where("label = 0")))
+        draft.write_report(flagged, scores)
+        draft.write_watchlist(watchlist.risk_by_program(labelled.where("label = 0")))
     active = (
         labelled.where("label = 0")
         .drop("label", "split")
