@@ -1,8 +1,8 @@
 """The search for a passage's source among the earlier holders of its signatures.
 
 The first holders settle nearly everything. A word stays *open* if it isn't settled, but lies in a
-passage whose shingles earlier documents have nearly all. Only the windows around open words go on to
-further holders, in batches that grow, until they are settled or none is left.
+passage whose shingles earlier documents have nearly all. Only the windows around open words go on
+to further holders, in batches that grow, until they are settled or none is left.
 """
 
 from collections.abc import Iterable, Iterator
@@ -24,7 +24,7 @@ from lapsewatch.llm.resemblance import (
 )
 from lapsewatch.llm.stages import staged, store
 from lapsewatch.llm.stretches import WORD_BYTES, Stretches, holders_of
-from lapsewatch.llm.verification import MEETING_WORDS, verified_repeats
+from lapsewatch.llm.verification import MEETING_WORDS, piece_weight, verified_repeats
 from lapsewatch.operators.joins import lookup
 from lapsewatch.operators.ordered import OrderedGroups, sum_before
 
@@ -121,7 +121,7 @@ def with_further_sources(
 
 
 def _pieces(stretches: DataFrame, parts: DataFrame, search: PassageSearch) -> DataFrame:
-    """Cut the shingles from `low` until `high` out of their stretch, and count `centre` from there."""
+    """Cut the shingles from `low` until `high` out of their stretch; count `centre` from there."""
     described = F.struct(*parts.drop(*_STRETCH).columns)
     # Each list is bounded by the length of its own stretch.
     listed = parts.groupBy(_STRETCH).agg(F.collect_list(described).alias("parts"))
@@ -138,26 +138,27 @@ def _pieces(stretches: DataFrame, parts: DataFrame, search: PassageSearch) -> Da
 def _ranked_holders(
     stretches: DataFrame, windows: DataFrame, questions: DataFrame, search: PassageSearch
 ) -> DataFrame:
-    """The distinct pieces that have an asked `signature`, dealt in their order to numbered tiles."""
+    """The distinct pieces with an asked `signature`, dealt in their order to numbered tiles."""
     asked = questions.groupBy("signature").agg(F.max("doc_id").alias("last_id"))
     wanted = lookup(windows, asked, ["signature"], "inner").where("doc_id < last_id")
     pieces, content = _pieces(stretches, wanted.drop("last_id"), search), ["words", "centre"]
     firsts = pieces.groupBy("signature", *content).agg(F.min(F.struct(*_STRETCH)).alias("first"))
-    size = F.octet_length("words").alias("size")
+    size = piece_weight().alias("size")
     with staged(firsts.select("signature", *content, "first.*", size)) as distinct:
         ordered = OrderedGroups.of(distinct, ["signature"], [*_STRETCH, "centre", "size"])
-    tile = F.floor(F.col("before") / (MEETING_WORDS * WORD_BYTES))
+    tile = F.floor(F.col("before") / MEETING_WORDS)
     return store(ordered.with_running(before=sum_before("size")).rows().withColumn("tile", tile))
 
 
 def _questions(stretches: DataFrame, found: DataFrame, search: PassageSearch) -> DataFrame:
-    """Each window's passages that could be repeats, if they hold a word that `found` leaves open."""
+    """Each window's passages that could be repeats, if `found` leaves a word of them open."""
 
     def ask(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, text in Stretches.in_chunks(batch, search):
                 known = holders_of(rows) == EARLIER
-                yield _around_open_words(text, known, _open_words(rows, text, known, search), search)
+                is_open = _open_words(rows, text, known, search)
+                yield _around_open_words(text, known, is_open, search)
 
     # Each list is bounded by the length of its own document.
     listed = found.groupBy("doc_id").agg(F.collect_set(F.struct("first", "end")).alias("settled"))
@@ -165,7 +166,8 @@ def _questions(stretches: DataFrame, found: DataFrame, search: PassageSearch) ->
     end = start + F.octet_length("words") / WORD_BYTES
     within = F.filter("settled", lambda span: (span["first"] >= start) & (span["end"] <= end))
     is_done = F.exists("settled", lambda span: (span["first"] == start) & (span["end"] == end))
-    joined = lookup(stretches, listed, ["doc_id"]).withColumn("settled", F.coalesce(within, F.array()))
+    joined = lookup(stretches, listed, ["doc_id"])
+    joined = joined.withColumn("settled", F.coalesce(within, F.array()))
     return store(joined.where(~is_done).mapInArrow(ask, _QUESTIONS))
 
 
@@ -177,7 +179,8 @@ def _open_words(
     origin = (text.bounds[:-1] - text.starts)[stretch]
     settled = [edge.to_numpy() + origin for edge in rows["settled"].flatten().flatten()]
     size = len(text.words)
-    return (coverage(*spans(possible, search.min_words), size) > 0) & (coverage(*settled, size) == 0)
+    may_repeat = coverage(*spans(possible, search.min_words), size) > 0
+    return may_repeat & (coverage(*settled, size) == 0)
 
 
 def _around_open_words(

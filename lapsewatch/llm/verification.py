@@ -1,8 +1,8 @@
 """Comparing pieces of text with their possible sources.
 
-Askers and holders that have the same `meeting` come together in one task. An asker tries the earlier
-holders in their order, many at once, and stops as soon as its open words are settled. A meeting with
-many askers is split, and its holders are copied to each part.
+Askers and holders that have the same `meeting` come together in one task. An asker tries the
+earlier holders in their order, many at once, and stops as soon as its open words are settled. A
+meeting with many askers is split, and its holders are copied to each part.
 """
 
 from collections.abc import Iterable, Iterator
@@ -13,7 +13,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.arrays import bounds_of, combine, ranges
@@ -25,11 +25,18 @@ from lapsewatch.operators.joins import LookupTable
 # About so many words of holders, and as many of askers, meet in one place.
 MEETING_WORDS = 1 << 14
 
+# Handling a piece at all takes about as long as comparing so many words.
+_OVERHEAD_WORDS = 100
 _PLACES_AT_ONCE = 1 << 18
 _ROWS_AT_ONCE = 10_000
 _REPEATS = "doc_id bigint, source_doc_id bigint, first bigint, end bigint"
 
 
+def piece_weight() -> Column:
+    """What a row of `words` counts for towards `MEETING_WORDS`."""
+    return F.octet_length("words") / WORD_BYTES + _OVERHEAD_WORDS
+
+
 def verified_repeats(askers: DataFrame, holders: DataFrame, search: PassageSearch) -> DataFrame:
     """The askers' passages that repeat an earlier holder of their meeting and settle open words.
 
@@ -44,7 +51,7 @@ def verified_repeats(askers: DataFrame, holders: DataFrame, search: PassageSearc
         A stored table of `doc_id`, `source_doc_id`, and the words from `first` until before `end`.
     """
     both = askers.unionByName(holders, allowMissingColumns=True)
-    size, asks = F.octet_length("words") / WORD_BYTES, F.col("tied").isNotNull()
+    size, asks = piece_weight(), F.col("tied").isNotNull()
     # Copying the holders never takes more than the askers themselves.
     room = F.greatest(F.sum(F.when(~asks, size)), F.lit(MEETING_WORDS))
     salts = both.groupBy("meeting").agg(F.ceil(F.sum(F.when(asks, size)) / room).alias("salts"))
@@ -128,19 +135,17 @@ class _Holders:
         if asker.tied:
             for source, found in self._equal_passages(asker):
                 yield from settling(source, found)
-        for sources, theirs, shared in self._aligned(asker):
-            if not is_open.any():
-                return
-            dense, row = dense_starts(shared, self.search), 0
-            while len(useful := np.flatnonzero((dense[row:] & self._reaching(is_open)).any(axis=1))):
-                row += useful[0]
-                for low, high in zip(*spans(dense[row], self.search.width)):
+        batches, width = self._aligned(asker), self.search.width
+        while is_open.any() and (batch := next(batches, None)):
+            sources, theirs, shared = batch
+            dense, rows = dense_starts(shared, self.search), np.arange(len(sources))
+            while len(rows := rows[(dense[rows] & self._reaching(is_open)).any(axis=1)]):
+                row, rows = rows[0], rows[1:]
+                sides = asker.shingles, theirs[row], shared[row]
+                for low, high in zip(*spans(dense[row], width)):
                     if is_open[low : high + overhang].any():
-                        sides = (side[low:high] for side in (asker.shingles, theirs[row], shared[row]))
-                        similar = similar_spans(*sides, self.search)
+                        similar = similar_spans(*[side[low:high] for side in sides], self.search)
                         yield from settling(sources[row], ((low + a, low + b) for a, b in similar))
-                if (row := row + 1) == len(dense):
-                    break
 
     def _reaching(self, is_open: np.ndarray) -> np.ndarray:
         """The starts of the shortest passages that have an open word."""
@@ -158,7 +163,8 @@ class _Holders:
             places = firsts + self.centres[low:high, None] + offsets
             # Beyond a holder's ends, the places themselves stand in for shingles that nobody has.
             inside = (places >= firsts) & (places < ends)
-            theirs = np.where(inside, self.shingles.take(places, mode="clip"), places.view(np.uint64))
+            held = self.shingles.take(places, mode="clip")
+            theirs = np.where(inside, held, places.view(np.uint64))
             shared = theirs[:, : len(mine)] == mine
             for drift in range(1, 2 * SLACK + 1):
                 shared |= theirs[:, drift : drift + len(mine)] == mine
