@@ -1,12 +1,14 @@
 """Compact windows against sliding minima, and repeated passages against brute force."""
 
+import random
+from collections import defaultdict
 from itertools import pairwise
 
 import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lapsewatch.llm import queries
+from lapsewatch.llm import holders, queries, verification
 from lapsewatch.llm.arrays import bounds_of
 from lapsewatch.llm.compact_windows import cartesian_windows
 from lapsewatch.llm.passages import remove_repeated_passages, repeated_passages
@@ -138,3 +140,92 @@ def test_a_passage_in_most_documents_stays_only_in_the_first(spark, as_on_a_clus
 
 def test_an_empty_table_has_no_repeats(spark):
     assert remove_repeated_passages(documents(spark, [])).isEmpty()
+
+
+def near_repeats(rows: Rows) -> set[tuple[int, int]]:
+    """The words of all passages, of any length, that resemble an earlier one on some alignment."""
+    texts, held, repeated = {}, defaultdict(list), set()
+    for doc_id, text in sorted(rows):
+        words = lower_words(text)
+        mine = texts[doc_id] = [tuple(words[i : i + 5]) for i in range(len(words) - 4)]
+        diagonals = defaultdict(list)
+        for place, shingle in enumerate(mine):
+            for source, other in held[shingle]:
+                diagonals[source, other - place].append(place)
+        for (source, shift), places in diagonals.items():
+            reached = 0
+            for i, first in enumerate(places):
+                for j in range(len(places) - 1, i, -1):
+                    if (last := places[j]) < max(first + 45, reached):
+                        break
+                    if j - i < 0.7 * (last - first):
+                        continue
+                    own = set(mine[first : last + 1])
+                    theirs = set(texts[source][first + shift : last + shift + 1])
+                    if len(own & theirs) >= 0.8 * len(own | theirs):
+                        repeated.update((doc_id, place) for place in range(first, last + 5))
+                        reached = last + 1
+        for place, shingle in enumerate(mine):
+            held[shingle].append((doc_id, place))
+    return repeated
+
+
+def near_copies(count: int) -> Rows:
+    """Copies of one text, each with three words replaced by one of two others."""
+    text, draw, rows = invented_words(1, 110), random.Random(1), []
+    for doc_id in range(count):
+        edits = {place: draw.choice(["this", "that"]) for place in draw.sample(range(110), 3)}
+        rows.append((doc_id, " ".join(edits.get(place, word) for place, word in enumerate(text))))
+    return rows
+
+
+def test_recall_and_precision_on_the_sample_against_all_alignments(tiny, sample_rows):
+    found = marked(queries.repeated_passages(tiny.spark, tiny.folder).collect())
+    expected = near_repeats(sample_rows)
+    only_near = expected - exact_repeats(sample_rows)
+    assert len(found & only_near) >= 0.98 * len(only_near) > 0
+    assert len(found & expected) >= 0.98 * len(found)
+
+
+def test_a_group_of_near_copies_is_searched_through_all_its_tiles(spark, monkeypatch):
+    for module in holders, verification:
+        monkeypatch.setattr(module, "MEETING_WORDS", 400)
+    rows = near_copies(40)
+    assert marked(repeated_passages(documents(spark, rows)).collect()) == near_repeats(rows)
+
+
+def test_twice_the_documents_with_shared_lines_give_about_twice_the_pairs(spark, monkeypatch):
+    pairs = []
+
+    def counting(askers, held, search):
+        met = askers.join(held.selectExpr("meeting", "doc_id AS source"), "meeting")
+        pairs[-1] += met.where("source < doc_id").count()
+        return verification.verified_repeats(askers, held, search)
+
+    monkeypatch.setattr(holders, "verified_repeats", counting)
+    lines = [invented_words(n, 12 + 12 * n) for n in range(7)] + [["same"] * 40]
+    draw, rows = random.Random(1), []
+    for doc_id in range(1_600):
+        chosen = enumerate(draw.sample(lines, 4), 10 * doc_id)
+        edited = [changed(line, seed, draw.randrange(len(line))) for seed, line in chosen]
+        parts = [around(100_000 + 10 * doc_id + n, line)[1] for n, line in enumerate(edited)]
+        rows.append((doc_id, " ".join(parts)))
+    for size in 800, 1_600:
+        pairs.append(0)
+        repeated_passages(documents(spark, rows[:size]))
+    assert 0 < pairs[1] < 2.2 * pairs[0]
+
+
+def test_a_very_long_near_copy_and_texts_that_share_an_id(spark):
+    source, other = invented_words(1, 60_000), invented_words(2, 60)
+    edits = [*range(30, 30_000, 60), *range(30_000, 60_000, 20)]
+    rows = [
+        (1, " ".join(source)),
+        (2, " ".join(changed(source, 1, *edits))),
+        (3, " ".join(["a", *source[:60]])),
+        (3, " ".join(["b", *other])),
+        (4, " ".join(other)),
+    ]
+    (*long_copy, size), by_greatest_text = tuples(repeated_passages(documents(spark, rows)))
+    assert long_copy == [2, 1, 0] and 30_000 < size < 40_000
+    assert by_greatest_text == (4, 3, 0, 60)

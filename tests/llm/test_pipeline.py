@@ -1,6 +1,7 @@
 """The stages together. The address in these texts is made up."""
 
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +9,7 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from lapsewatch.llm import pii, quality, quotations
 from lapsewatch.llm.__main__ import main
-from lapsewatch.storage.scratch import materialize
+from lapsewatch.storage.scratch import materialize, scratch_folder, scratch_scope
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from tests.support import tuples
 
@@ -37,9 +38,11 @@ def test_every_stage_s_decisions_take_effect(spark):
     assert set(tuples(pack(spark, docs, ""), "doc_id")) == set(tuples(docs, "doc_id"))
 
 
-def test_most_sample_documents_reach_a_sequence(tiny, sample_rows):
-    packed = corpus_pipeline.run(tiny.spark, tiny.folder).select("doc_id").distinct()
-    texts = [dict(sample_rows)[doc_id] for (doc_id,) in packed.collect()]
+def test_most_sample_documents_reach_a_sequence_and_only_the_result_is_left(tiny, sample_rows):
+    with scratch_scope(tiny.spark):
+        packed = corpus_pipeline.run(tiny.spark, tiny.folder).select("doc_id").distinct()
+        texts = [dict(sample_rows)[doc_id] for (doc_id,) in packed.collect()]
+        assert len(list(Path(scratch_folder(tiny.spark, "unused")).parent.iterdir())) == 1
     assert 0.6 * len(sample_rows) < len(texts) == len(set(texts)) < len(sample_rows)
 
 
