@@ -5,12 +5,14 @@ After Norouzi, Punjani and Fleet, "Fast exact search in Hamming space with multi
 that differ in r // m bits from the query's segment r % m. By the pigeonhole principle every code
 within r bits has then been seen, so a query stops once its k-th best distance is at most r.
 
-The corpus is cut into shards and the queries into blocks, both of bounded size. Each task searches
-one shard for one block, and the shards' best are merged.
+The corpus is cut into shards of bounded size. A task indexes a shard once, and the queries stream
+past it in blocks. The shards are searched in waves that grow, and a query takes its k-th distance
+so far into the next wave as a bound: no shard searches beyond it or reports anything farther.
 """
 
 import math
-from itertools import pairwise
+from collections.abc import Iterable, Iterator
+from itertools import groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -19,13 +21,16 @@ from pyspark.sql import functions as F
 
 from lapsewatch.llm.arrays import bounds_of, ranges, run_starts, slices
 from lapsewatch.llm.columns import array_sum, indices
-from lapsewatch.storage.scratch import materialize
+from lapsewatch.llm.stages import store, store_result
 
 # A shard holds about this many 64-bit words of codes.
-SHARD_WORDS = 1 << 20
+SHARD_WORDS = 1 << 21
 
-# A block of queries has about this many words of codes and results.
-_BLOCK_WORDS = 1 << 21
+# Codes travel in blocks of about this many words, a query's results included.
+_BLOCK_WORDS = 1 << 18
+# By this factor the number of shards that were searched grows with each wave.
+_GROWTH = 8
+_MATCHES = "query_id bigint, neighbor_id bigint, distance bigint"
 _AT_ONCE = 1 << 19
 _INDEX_BITS = 32
 _NOT_FOUND = np.iinfo(np.int64).max
@@ -52,42 +57,77 @@ def nearest_codes(
 
     Both tables have a bigint `id` and a `code`, an array of bigints; other columns are ignored.
     Missing or null words of a code are zeros. Rows with a null id or code take no part, and of rows
-    that share an id only the least code does. A query that is in the corpus finds itself.
+    that share an id only the least code does. A query that is in the corpus finds itself. If either
+    table is empty, so is the result.
 
     Returns:
         `query_id`, `neighbor_id`, `distance` and `rank` from 1. Ties go to the lower id.
     """
+    return store_result(corpus.sparkSession, lambda: _search(queries, corpus, k, shard_words))
+
+
+def _search(queries: DataFrame, corpus: DataFrame, k: int, shard_words: int) -> DataFrame:
     # Of equal codes, only the k lowest ids can be among anybody's best k.
-    corpus = materialize(_first(_usable(corpus), k, "code", "id").drop("rank"))
-    queries = materialize(_usable(queries))
+    corpus = store(_first(_usable(corpus), k, "code", "id").drop("rank"))
+    queries = store(_usable(queries))
     sizes = F.count("*"), F.max(F.size("code"))
     indexed, corpus_words = corpus.agg(*sizes).first()
     asked, query_words = queries.agg(*sizes).first()
     words = max(corpus_words or 1, query_words or 1)
-    side = math.sqrt(corpus.sparkSession.sparkContext.defaultParallelism)
-    shards = math.ceil(max(indexed * words / shard_words, side))
-    blocks = math.ceil(max(asked * (words + k) / _BLOCK_WORDS, side))
-
-    def dealt(rows: DataFrame, own: str, owners: int, every: str, copies: int) -> DataFrame:
-        keys = {
-            own: F.pmod(F.xxhash64("id"), F.lit(owners)).cast("int"),
-            every: F.explode(indices(F.lit(copies))),
-            "code": F.transform(indices(F.lit(words)), lambda i: F.zeroifnull(F.get("code", i))),
-        }
-        return rows.select("id", *[value.alias(name) for name, value in keys.items()])
-
-    def search(block: pa.Table, shard: pa.Table) -> pa.Table:
-        shard = shard.sort_by("id")
-        best = MultiIndex(_codes(shard, words)).search(_codes(block, words), k)
-        query, _ = found = np.nonzero(best != _NOT_FOUND)
-        distance, neighbor = np.divmod(best[found], 1 << _INDEX_BITS)
-        columns = [block["id"].take(query), shard["id"].take(neighbor), distance]
-        return pa.table(columns, ["query_id", "neighbor_id", "distance"])
-
-    grid = dealt(queries, "block", blocks, "shard", shards).groupBy("block", "shard")
-    tasks = grid.cogroup(dealt(corpus, "shard", shards, "block", blocks).groupBy("block", "shard"))
-    found = tasks.applyInArrow(search, "query_id bigint, neighbor_id bigint, distance bigint")
-    return _first(found, k, "query_id", "distance", "neighbor_id")
+    cores = corpus.sparkSession.sparkContext.defaultParallelism
+    shards = max(math.ceil(indexed * words / shard_words), cores)
+
+    def in_blocks(rows: DataFrame, blocks: int) -> DataFrame:
+        padded = F.transform(indices(F.lit(words)), lambda i: F.zeroifnull(F.get("code", i)))
+        bound = F.coalesce("bound", F.lit(64 * words)).cast("bigint")
+        dealt = rows.groupBy(F.pmod(F.xxhash64("id"), F.lit(blocks)).alias("block"))
+        row = F.concat(F.array("id", bound), padded)
+        return dealt.agg(F.flatten(F.collect_list(row)).alias("rows"))
+
+    best = corpus.selectExpr("id query_id", "id neighbor_id", "id distance", "0 rank").limit(0)
+    first, end = 0, cores
+    while first < shards:
+        wave = corpus.where(F.pmod(F.xxhash64("id"), F.lit(shards)).between(first, end - 1))
+        blocks_per_shard = 1 + indexed * words // shards // _BLOCK_WORDS
+        held = in_blocks(wave.withColumn("bound", F.lit(0)), shards * blocks_per_shard)
+        bounds = best.where(F.col("rank") == k).selectExpr("query_id AS id", "distance AS bound")
+        bounded = queries.join(bounds, "id", "left")
+        asking = in_blocks(bounded, 1 + asked * (words + k) // _BLOCK_WORDS)
+        blocks = held.selectExpr(f"block % {shards} AS shard", "false AS asks", "rows").union(
+            asking.selectExpr(f"explode(sequence({first}, {end - 1}))", "true", "rows")
+        )
+        placed = blocks.repartitionById(end - first, (F.col("shard") - first).cast("int"))
+        found = placed.sortWithinPartitions("shard", "asks").mapInArrow(
+            lambda batches: _search_shards(batches, words, k), _MATCHES
+        )
+        found = best.drop("rank").union(found)
+        best = store(_first(found, k, "query_id", "distance", "neighbor_id"))
+        first, end = end, min(_GROWTH * end, shards)
+    return best
+
+
+def _search_shards(
+    batches: Iterable[pa.RecordBatch], words: int, k: int
+) -> Iterator[pa.RecordBatch]:
+    """Index each shard's blocks, and answer the blocks of queries that follow them."""
+    blocks = (
+        (shard.as_py(), asks.as_py(), rows.values.to_numpy().reshape(-1, 2 + words))
+        for batch in batches
+        for shard, asks, rows in zip(*batch.columns)
+    )
+    indexed_shard = None
+    for (shard, asks), run in groupby(blocks, lambda block: block[:2]):
+        if not asks:
+            held = np.vstack([rows for *_, rows in run])
+            held = held[held[:, 0].argsort()]
+            indexed_shard, index = shard, MultiIndex(held[:, 2:].astype(np.uint64))
+        elif shard == indexed_shard:
+            for *_, rows in run:
+                best = index.search(rows[:, 2:].astype(np.uint64), k, rows[:, 1])
+                query, _ = found = np.nonzero(best != _NOT_FOUND)
+                distance, neighbor = np.divmod(best[found], 1 << _INDEX_BITS)
+                columns = [rows[query, 0], held[neighbor, 0], distance]
+                yield pa.record_batch(columns, ["query_id", "neighbor_id", "distance"])
 
 
 class MultiIndex:
@@ -101,9 +141,15 @@ class MultiIndex:
             _Segment(codes, word, low, high) for word in range(codes.shape[1]) for low, high in cuts
         ]
 
-    def search(self, queries: np.ndarray, k: int) -> np.ndarray:
-        """Per query, its best `k` in order, each a distance and a code's index in one integer."""
-        best = np.full((len(queries), min(k, len(self._codes))), _NOT_FOUND)
+    def search(self, queries: np.ndarray, k: int, bounds: np.ndarray | None = None) -> np.ndarray:
+        """Per query, its best `k` in order, each a distance and a code's index in one integer.
+
+        Given `bounds`, only the codes within a query's bound count, which may be fewer.
+        """
+        bounds = np.full(len(queries), 64 * queries.shape[1]) if bounds is None else bounds
+        # Until a place is taken, it holds a stand-in that ranks just behind all codes in bounds.
+        vacant = (bounds[:, None] + 1 << _INDEX_BITS) - 1
+        best = vacant.repeat(min(k, len(self._codes)), axis=1)
         active = np.arange(len(queries) if best.size else 0)
         covered = 0
         while len(active):
@@ -114,7 +160,7 @@ class MultiIndex:
                 self._probe(segment, flips, queries, active[part], best)
             active = active[best[active, -1] >> _INDEX_BITS > covered]
             covered += 1
-        return best
+        return np.where(best == vacant, _NOT_FOUND, best)
 
     def _probe(
         self,
@@ -165,10 +211,6 @@ def _merge(best: np.ndarray, query: np.ndarray, entry: np.ndarray) -> None:
     best[query[rank < k], rank[rank < k]] = entry[rank < k]
 
 
-def _codes(rows: pa.Table, words: int) -> np.ndarray:
-    return rows["code"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, words)
-
-
 def _usable(rows: DataFrame) -> DataFrame:
     return rows.select("id", "code").dropna().groupBy("id").agg(F.min("code").alias("code"))
 
