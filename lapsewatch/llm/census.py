@@ -73,7 +73,7 @@ def take_census(
 
 
 class _Tally(NamedTuple):
-    """Distinct keys, their first holders, whether they have several, and where each given key is."""
+    """Distinct keys, their first holders, whether they have several, and each given key's place."""
 
     keys: np.ndarray
     first_ids: np.ndarray

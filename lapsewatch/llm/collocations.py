@@ -76,7 +76,7 @@ def _standalone(counts: DataFrame, rule: CollocationRule) -> DataFrame:
     """
     words = F.size(F.split("phrase", " ")).alias("words")
     candidates = counts.select(*_PHRASE, words, F.col("count").alias("a")).where("words > 1")
-    inner = F.array(*[F.expr(f"substring_index(phrase, ' ', {n})") for n in ("words - 1", "1 - words")])
+    inner = F.expr("transform(array(words - 1, 1 - words), n -> substring_index(phrase, ' ', n))")
     around = candidates.where("words > 2").select("lang", F.explode(inner).alias("phrase"), "a")
     longer = around.groupBy(_PHRASE).agg(F.max("a").alias("longer"))
     is_absorbed = 100 * F.col("longer") >= rule.absorbing_percent * F.col("a")

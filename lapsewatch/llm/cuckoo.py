@@ -1,8 +1,8 @@
 """A cuckoo filter (Fan, Andersen, Kaminsky and Mitzenmacher, CoNEXT 2014) for many keys at a time.
 
-A key leaves a 16-bit fingerprint in one of two buckets. Either bucket follows from the other and the
-fingerprint, so fingerprints can make way for each other without their keys. A larger table, though,
-needs more bits of each key than the filter has kept.
+A key leaves a 16-bit fingerprint in one of two buckets. Either bucket follows from the other and
+the fingerprint, so fingerprints can make way for each other without their keys. A larger table,
+though, needs more bits of each key than the filter has kept.
 """
 
 import numpy as np
@@ -73,7 +73,7 @@ class CuckooFilter:
         raise FilterOverflow
 
     def delete(self, keys: np.ndarray) -> None:
-        """Remove distinct keys. Each must have been inserted, or it may take another's fingerprint."""
+        """Remove distinct keys. One that was never inserted may take another's fingerprint."""
         prints, buckets = self._address(keys)
         # At most two buckets full of keys can compete for the same slots.
         for _ in range(4 * SLOTS):

@@ -2,8 +2,8 @@
 
 Texts are equal if they are the same without their ASCII white space. The index deals the digests of
 this *content* to buckets, each with a cuckoo filter. A digest that misses its filter is new for
-certain, and its text is never compared. Only the hits are held against the contents of their bucket.
-A filter that overflows is rebuilt, twice as large, from the keys stored beside it.
+certain, and its text is never compared. Only the hits are held against the contents of their
+bucket. A filter that overflows is rebuilt, twice as large, from the keys stored beside it.
 
 A null text is an empty one, and other columns than `doc_id` and `text` are ignored. A text of any
 length is digested whole, which takes a few times its size in memory.
@@ -101,7 +101,7 @@ class DigestIndex:
         return replace(self, contents=contents, filters=store(self._per_bucket(dead, _dismiss)))
 
     def known(self, docs: DataFrame) -> DataFrame:
-        """The `doc_id` of each row whose text equals a live document's. The index stays as it is."""
+        """The `doc_id` of each row whose text equals a live document's. Nothing is inserted."""
         asking = store(self._digested(docs))
         slots_only = replace(self, filters=self.filters.select("bucket", "slots"))
         hits = slots_only._per_bucket(asking.select("key").distinct(), _probe, "key bigint")
@@ -133,7 +133,8 @@ class DigestIndex:
         placed = lookup(rows, classes.where("content IS NULL").drop("content"), ["digest"])
         if not (clashing := classes.where("content IS NOT NULL")).isEmpty():
             apart = lookup(suspects, clashing, ["digest", "content"], "inner").drop("content")
-            placed = lookup(placed, clashing.select("digest"), ["digest"], "anti").unionByName(apart)
+            others = lookup(placed, clashing.select("digest"), ["digest"], "anti")
+            placed = others.unionByName(apart)
         return placed.withColumn("best", F.coalesce("best", "standing")).selectExpr(
             "doc_id",
             "best.doc_id AS keep_id",
@@ -220,7 +221,8 @@ def _admit(state: pa.Table, arrivals: pa.Table) -> pa.Table:
     # A false hit needs its own fingerprint, since the one that it met can be deleted.
     distinct_hits = np.unique(np.concatenate(hits))
     insert(np.setdiff1d(distinct_hits, np.concatenate(stored), assume_unique=True))
-    return _state(arrivals if len(arrivals) else state, cuckoo, np.concatenate(stored), distinct_hits)
+    of_bucket = arrivals if len(arrivals) else state
+    return _state(of_bucket, cuckoo, np.concatenate(stored), distinct_hits)
 
 
 def _dismiss(state: pa.Table, dead: pa.Table) -> pa.Table:

@@ -1,8 +1,9 @@
 """Finding and collapsing text that is caught in a loop: a word or passage repeated back to back.
 
-A *run* is a stretch of words with a smallest period that no neighbouring word continues. The squares
-that `squares` finds in a suffix automaton grow, word by word, into exactly these runs. The automaton
-reads every stretch in which a run can lie: all pairs of neighbours in a run recur within it.
+A *run* is a stretch of words with a smallest period that no neighbouring word continues. The
+squares that `squares` finds in a suffix automaton grow, word by word, into exactly these runs. The
+automaton reads every stretch in which a run can lie: all pairs of neighbours in a run recur within
+it.
 """
 
 from collections import defaultdict
@@ -48,7 +49,7 @@ class RunRule:
             raise ValueError("a run has at least two periods")
 
     def runs_in(self, words: list[bytes], offset: int = 0) -> list[Run]:
-        """The runs among these words, which are numbered from `offset`, by start and then period."""
+        """The runs among these words, which are numbered from `offset`, by start and period."""
         # A run's later squares overwrite its earlier ones.
         ends = {(start, period): end for start, end, period in periodic_suffixes(words)}
         return [
@@ -87,7 +88,7 @@ def find_runs(docs: DataFrame, rule: RunRule = RunRule()) -> DataFrame:
 
 
 def strongest_run(runs: Column) -> Column:
-    """The run with the most periods, compared exactly; the first of equals, and null without any."""
+    """The run with the most periods, compared exactly: the first of equals; null without any."""
 
     def stronger(best: Column, run: Column) -> Column:
         exceeds = run["length"] * best["period"] > best["length"] * run["period"]

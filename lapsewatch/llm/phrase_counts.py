@@ -122,7 +122,9 @@ def _chunks(texts: pa.Array, window: int, trigger_every: int) -> tuple[np.ndarra
     return words.bounds.searchsorted(firsts, "right") - 1, text, np.diff(cuts).astype(np.int32)
 
 
-def _weighted_phrases(chunks: pa.RecordBatch, max_words: int, parts: int) -> Iterator[pa.RecordBatch]:
+def _weighted_phrases(
+    chunks: pa.RecordBatch, max_words: int, parts: int
+) -> Iterator[pa.RecordBatch]:
     """Per length, the distinct phrases that start at owned words, with their counts, by part."""
     listed = pc.split_pattern(chunks["text"], " ")
     words, bounds = listed.flatten().dictionary_encode(), listed.offsets.to_numpy()

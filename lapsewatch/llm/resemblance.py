@@ -62,7 +62,9 @@ class PassageSearch:
         return shared * self.share.denominator - self.share.numerator
 
 
-def dense_starts(shared: np.ndarray, search: PassageSearch, centre: int | None = None) -> np.ndarray:
+def dense_starts(
+    shared: np.ndarray, search: PassageSearch, centre: int | None = None
+) -> np.ndarray:
     """Per row, the passages that begin and end at `shared` places and have enough of them.
 
     Given a `centre`, only the passages that contain this place count.

@@ -1,10 +1,10 @@
 """All primitive squares of a sequence, from its suffix automaton, one symbol at a time.
 
-The suffixes of what has been read lie on one path of suffix links. Each state is *coloured* with the
-place where its strings last ended, and a link-cut tree keeps every path segment of one colour as a
-splay tree. Appending a symbol accesses the new path, and so meets each old colour on it once, which
-takes a logarithmic number of steps on average. If a segment's longest suffix last ended no farther
-back than it is long, the two occurrences touch or overlap, and their distance is a period.
+The suffixes of what has been read lie on one path of suffix links. Each state is *coloured* with
+the place where its strings last ended, and a link-cut tree keeps every path segment of one colour
+as a splay tree. Appending a symbol accesses the new path, and so meets each old colour on it once,
+which takes a logarithmic number of steps on average. If a segment's longest suffix last ended no
+farther back than it is long, the two occurrences touch or overlap, and their distance is a period.
 """
 
 from collections.abc import Hashable, Iterable, Iterator

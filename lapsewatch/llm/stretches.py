@@ -2,7 +2,8 @@
 
 Compact windows do the bulk of it: a passage stays only if enough of its signatures recur in other
 documents. Then the shingles of what is left are counted, since a repeat shares nearly all of them.
-A frequent line amid new text passes the first test but not the second, and is compared with nothing.
+A frequent line amid new text passes the first test but not the second, and is compared with
+nothing.
 """
 
 from collections.abc import Iterable, Iterator

@@ -97,7 +97,8 @@ def test_odd_rows_ties_and_a_hot_phrase(spark, as_on_a_cluster, rule):
     rows = [(None, text) for _, text in ODD_ROWS] + [("und", "same same")]
     rows += [("tie", "é z! z é; 🙂 a: ～ b? one two three\x0bone two")] * 10
     for lang in ["en"] * 200 + ["", "EN"] * 20:
-        rows.append((lang, " ".join(draw.choices(vocabulary, [9, *[1] * 11], k=draw.randint(0, 40)))))
+        words = draw.choices(vocabulary, [9, *[1] * 11], k=draw.randint(0, 40))
+        rows.append((lang, " ".join(words)))
     assert tuples(top_collocations(corpus(spark, rows), rule)) == plain_collocations(rows, rule)
 
 

@@ -108,8 +108,8 @@ def test_an_index_grows_shrinks_and_is_read_back(spark, tmp_path):
     assert verdicts(index.groups()) == plain_groups(live)
 
     texts = {content(text) for _, text in live}
-    filled = [np.count_nonzero(np.frombuffer(row.slots, np.uint16)) for row in index.filters.collect()]
-    assert sum(filled) == len(texts)
+    slots = b"".join(row.slots for row in index.filters.collect())
+    assert np.count_nonzero(np.frombuffer(slots, np.uint16)) == len(texts)
     asked = [(n, f"text\n{n}") for n in range(70_000)]
     expected = [(n,) for n, text in asked if content(text) in texts]
     assert tuples(index.known(documents(spark, asked))) == expected
