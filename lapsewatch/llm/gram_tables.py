@@ -1,14 +1,17 @@
-"""Hash-partitioned tables of n-grams, shuffled in blocks.
+"""Partitioned tables of n-grams, shuffled in blocks.
 
 A corpus has about as many n-grams as words, and a Spark row for each would be several times the
 size of the text. So a task first merges its equal n-grams, which also flattens the frequent ones,
-and then sends each partition one row: a *block* of variable-length integers.
+and then sends each part one row: a *block* of variable-length integers.
 
-An n-gram is a row of unsigned 64-bit word ids, told from others by a 64-bit hash of them.
+N-grams are held as a matrix of unsigned 64-bit word ids, with a row per position, and are told
+apart by a 64-bit hash. All but the last word are the *context*. The n-grams of a context lie in one
+part, unless it is *hot*, in which case they are spread over all.
 """
 
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import groupby, pairwise
 from typing import NamedTuple
 
@@ -20,16 +23,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.arrays import binary_column, bounds_of, combine, flat_bytes, run_starts
-from lapsewatch.llm.stages import store
+from lapsewatch.llm.stages import store_in_turn
 
 BLOCKS = "part int, block binary"
+# The weight of a context that a table lacks.
+NEUTRAL_WEIGHT = np.float64(1).view(np.uint64)
 
 # A task unpacks about this many bytes of blocks at a time.
 _AT_ONCE = 2 * 1024 * 1024
+# It merges the counts that it has received whenever they have doubled, from so many on.
+_MERGED_FROM = 1 << 20
 # So many integers stay in the processor's cache over several passes.
 _CACHED_WORDS = 1 << 13
 
 Batches = Iterator[pa.RecordBatch]
+Question = Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
 
 
 def to_blocks(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
@@ -73,147 +81,276 @@ def _leading_integers(words: np.ndarray) -> np.ndarray:
     return words
 
 
-def partial_sums(grams: np.ndarray, amounts: Sequence[np.ndarray], parts: int) -> pa.RecordBatch:
-    """`BLOCKS` whose rows are the distinct n-grams, each followed by the sums of its amounts."""
-    distinct = _Distinct.of(grams, parts)
-    return distinct.blocks(distinct.with_sums(amounts))
+def context_hashes(contexts: np.ndarray) -> np.ndarray:
+    """The hash of each context, which is 0 for the empty one."""
+    return combine(contexts) if len(contexts) else np.zeros(contexts.shape[1], np.uint64)
+
+
+class Trie(NamedTuple):
+    """One part of a table. Context `i` has a total, a weight, and the next `sizes[i]` words."""
+
+    contexts: np.ndarray
+    sizes: np.ndarray
+    totals: np.ndarray
+    weights: np.ndarray
+    words: np.ndarray
+    counts: np.ndarray
+
+    @classmethod
+    def of_counts(cls, grams: np.ndarray, counts: np.ndarray) -> "Trie":
+        """From distinct n-grams. The totals and weights are 0."""
+        context, _ = pd.factorize(context_hashes(grams[:-1]))
+        # In the order of their first words, the contexts compress better.
+        first_word = np.minimum(grams[:-1][:1].sum(axis=0), 1 << 30).view(np.int64)
+        order = np.argsort(first_word << 32 | context)
+        firsts = np.flatnonzero(run_starts(context[order]))
+        sizes, zeros = np.diff(firsts, append=len(order)), np.zeros(len(firsts), np.uint64)
+        return cls(grams[:-1, order[firsts]], sizes, zeros, zeros, grams[-1, order], counts[order])
+
+    @classmethod
+    def unpack(cls, values: np.ndarray) -> "Trie":
+        """From the integers of a block that `pack` made."""
+        length, size = values[:2].tolist()
+        of_contexts, of_words = np.split(values[2:], [(length + 3) * size])
+        contexts, (sizes, *weighed) = np.split(of_contexts.reshape(-1, size), [length])
+        return cls(contexts, sizes.view(np.int64), *weighed, *of_words.reshape(2, -1))
+
+    def pack(self) -> pa.Array:
+        """The whole trie as one block."""
+        columns = np.array(self.contexts.shape), self.contexts.ravel(), *self[1:]
+        values = np.concatenate([column.view(np.uint64) for column in columns])
+        return to_blocks(values, np.array([0, len(values)]))
+
+    def grams(self, skipped: int = 0) -> np.ndarray:
+        """All n-grams, without the first so many words."""
+        return np.vstack([self.contexts[skipped:].repeat(self.sizes, axis=1), self.words])
 
 
 @dataclass(frozen=True)
-class GramTable:
-    """A stored table with one block per part, whose rows are `n` ids and `width` values."""
+class Layout:
+    """How the n-grams of one length are divided.
+
+    Attributes:
+        n: Their length.
+        parts: The number of parts.
+        hot: The hashes of the hot contexts.
+        waves: In how many turns the parts are worked on, to limit the shuffle files at any time.
+    """
 
-    blocks: DataFrame
     n: int
-    width: int
     parts: int
+    hot: np.ndarray
+    waves: int
 
-    @classmethod
-    def of_sums(
-        cls,
-        blocks: DataFrame,
-        n: int,
-        width: int,
-        parts: int,
-        finish: Callable[[np.ndarray], np.ndarray] = lambda sums: sums,
-    ) -> "GramTable":
-        """Add up blocks of `partial_sums`. The table holds what `finish` makes of the sums."""
-
-        def add_up(batches: Batches) -> Batches:
-            rows = np.zeros((0, n + width), np.uint64)
-            for batch in batches:
-                rows = np.vstack([rows, from_blocks(batch["block"]).reshape(-1, n + width)])
-                rows = _Distinct.of(rows[:, :n], 1).with_sums(rows.T[n:])
-            values = np.hstack([rows[:, :n], finish(rows[:, n:])]).ravel()
-            block = to_blocks(values, np.array([0, len(values)]))
-            yield pa.record_batch({"part": batch["part"][:1], "block": block})
-
-        final_width = finish(np.zeros((0, width), np.uint64)).shape[1]
-        return cls(store(_per_group(blocks, ["part"], add_up, BLOCKS)), n, final_width, parts)
-
-    def answers(self, askers: DataFrame, question: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-        """Per asker and part, the values of the distinct n-grams asked for; see `consult`."""
-        n, width, parts = self.n, self.width, self.parts
-        schema = f"{BLOCKS}, asker bigint"
-
-        def ask(batches: Iterable[pa.RecordBatch]) -> Batches:
-            for row in (batch[i : i + 1] for batch in batches for i in range(len(batch))):
-                distinct = _Distinct.of(question(from_blocks(row["block"])), parts)
-                requests = distinct.blocks(distinct.grams)
-                yield requests.append_column("asker", pa.repeat(row["asker"][0], len(requests)))
+    def hot_numbers(self, hashes: np.ndarray) -> np.ndarray:
+        """The place of each context's hash in `hot`; -1 for the others."""
+        return self._hot_index.get_indexer(hashes)
+
+    def locate(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each n-gram's hash and part."""
+        contexts = context_hashes(grams[:-1])
+        hashes = _extended(contexts, grams[-1])
+        deciding = np.where(self.hot_numbers(contexts) < 0, contexts, hashes)
+        return hashes, ((deciding >> 32) * self.parts >> 32).astype(np.min_scalar_type(self.parts))
+
+    @cached_property
+    def _hot_index(self) -> pd.Index:
+        return pd.Index(self.hot)
+
+
+@dataclass(frozen=True)
+class GramTable:
+    """A stored table with one packed `Trie` per part.
+
+    No part knows all of a hot context, so `hot_values` has their totals and weights.
+    """
+
+    blocks: DataFrame
+    layout: Layout
+    hot_values: np.ndarray
+
+    def answers(self, askers: DataFrame, question: Question) -> DataFrame:
+        """Per asker and part, what it has on the distinct n-grams asked for; see `consult`."""
+        layout, hot_values, schema = self.layout, self.hot_values, f"{BLOCKS}, asker bigint"
 
         def answer(batches: Batches) -> Batches:
-            held = _Part(np.zeros((0, n + width), np.uint64), n)
+            held = _Part(None, layout, hot_values)
             for batch in batches:
                 # The table's own block has no asker, and so comes first.
                 if batch["asker"].null_count:
-                    held = _Part(from_blocks(batch["block"][:1]).reshape(-1, n + width), n)
+                    held = _Part(Trie.unpack(from_blocks(batch["block"][:1])), layout, hot_values)
                     batch = batch[1:]
                 yield batch.set_column(1, "block", held.look_up(batch["block"]))
 
-        requests = askers.select("asker", "block").mapInArrow(ask, schema)
-        both = self.blocks.unionByName(requests, allowMissingColumns=True)
-        return store(_per_group(both, ["part", "asker"], answer, schema))
+        def of_wave(wave: int) -> DataFrame:
+            def ask(batches: Iterable[pa.RecordBatch]) -> Batches:
+                for row, values in _unpacked(batches):
+                    requests = _Distinct.of(question(row, values), layout, wave).blocks()
+                    yield requests.append_column("asker", pa.repeat(row["asker"][0], len(requests)))
+
+            held = self.blocks.where(F.col("part") % layout.waves == wave).select("part", "block")
+            both = held.unionByName(askers.mapInArrow(ask, schema), allowMissingColumns=True)
+            return _per_group(both, ["part", "asker"], answer, schema)
+
+        return store_in_turn(askers.sparkSession, map(of_wave, range(layout.waves)))
+
+
+def count_grams(
+    rows: DataFrame,
+    grams_of: Question,
+    layout: Layout,
+    summarize: Callable[[np.ndarray, np.ndarray], dict],
+    schema: str,
+) -> DataFrame:
+    """Count the n-grams of all `rows` into `BLOCKS`, each a `Trie`.
+
+    `summarize` gets a part's n-grams and counts, and gives the further columns in `schema`.
+    """
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Batches:
+        for row, values in _unpacked(batches):
+            distinct = _Distinct.of(grams_of(row, values), layout)
+            yield distinct.blocks(np.bincount(distinct.kinds)[distinct.order].view(np.uint64))
+
+    def add_up(batches: Batches) -> Batches:
+        held, limit = [], _MERGED_FROM
+        for batch in batches:
+            held.append(from_blocks(batch["block"]).reshape(-1, layout.n + 1))
+            if sum(map(len, held)) > limit:
+                held = [_merged(held)]
+                limit = max(limit, 2 * len(held[0]))
+        grams, (counts,) = np.split(_merged(held).T, [layout.n])
+        summary = {name: [value] for name, value in summarize(grams, counts).items()}
+        block = Trie.of_counts(grams, counts).pack()
+        yield pa.record_batch({"part": batch["part"][:1], "block": block, **summary})
+
+    return _per_group(rows.mapInArrow(count, BLOCKS), ["part"], add_up, f"{BLOCKS}, {schema}")
 
 
 def consult(
     askers: DataFrame,
-    questions: Sequence[tuple[GramTable, Callable[[np.ndarray], np.ndarray]]],
+    questions: Sequence[tuple[GramTable, Question]],
     conclude: Callable[[pa.RecordBatch, np.ndarray, list[np.ndarray]], pa.RecordBatch],
     schema: str,
+    waves: int,
 ) -> DataFrame:
-    """Let each row of a stored table look up n-grams, and compute something from what it finds.
+    """Let each row of a stored table look up n-grams, and store what it makes of the answers.
 
     Args:
         askers: A unique `asker`, a `block` and any other columns.
-        questions: Tables, each with a function from a block's integers to n-grams of that table.
-        conclude: Gets the row, its integers, and per table the values of every n-gram asked for,
-            which are zeros where the table lacks it.
+        questions: Tables, each with a function from a row and its block's integers to n-grams.
+        conclude: Gets the row, its integers, and per table two values for every n-gram asked for:
+            its count and its context's total, or else 0 and its context's weight.
         schema: The columns that `conclude` returns.
+        waves: In how many turns the askers get their answers.
     """
-    rows = askers
-    for number, (table, question) in enumerate(questions):
-        answers = table.answers(askers, question).withColumn("table", F.lit(number))
-        rows = rows.unionByName(answers, allowMissingColumns=True)
-    shapes = [(table.width, table.parts, question) for table, question in questions]
+    shapes = [(table.layout, question) for table, question in questions]
 
     def receive(batches: Batches) -> Batches:
         group = pa.concat_batches(list(batches))
-        values, found = from_blocks(group["block"][:1]), []
-        for number, (width, parts, question) in enumerate(shapes):
+        row, values, found = group[:1], from_blocks(group["block"][:1]), []
+        for number, (layout, question) in enumerate(shapes):
             blocks = group["block"][1:].filter(group["table"][1:].to_numpy() == number)
-            inverse = _Distinct.of(question(values), parts).inverse
-            found.append(from_blocks(blocks).reshape(-1, width).take(inverse, axis=0))
-        yield conclude(group[:1], values, found)
+            distinct, answers = _Distinct.of(question(row, values), layout), from_blocks(blocks)
+            found.append(answers.reshape(-1, 2).take(distinct.places(), axis=0).T)
+        yield conclude(row, values, found)
+
+    def in_waves() -> Iterator[DataFrame]:
+        rows = askers
+        for number, (table, question) in enumerate(questions):
+            answers = table.answers(askers, question).withColumn("table", F.lit(number))
+            rows = rows.unionByName(answers, allowMissingColumns=True)
+        for wave in range(waves):
+            due = rows.where(F.pmod(F.xxhash64("asker"), F.lit(waves)) == wave)
+            yield _per_group(due, ["asker", "table", "part"], receive, schema)
 
-    return _per_group(rows, ["asker", "table", "part"], receive, schema)
+    return store_in_turn(askers.sparkSession, in_waves())
 
 
 class _Distinct(NamedTuple):
-    """Distinct n-grams in the order of their parts, and where each given n-gram is among them."""
+    """The `kinds` of some `grams`, the `order` of these by part, and in it their `parts`."""
 
     grams: np.ndarray
-    part: np.ndarray
-    inverse: np.ndarray
+    kinds: np.ndarray
+    order: np.ndarray
+    parts: np.ndarray
 
     @classmethod
-    def of(cls, grams: np.ndarray, parts: int) -> "_Distinct":
-        codes, hashes = pd.factorize(combine(grams.T))
-        part = (hashes % parts).astype(np.min_scalar_type(parts))
-        order = np.argsort(part, kind="stable")
-        rank, example = np.empty_like(order), np.empty_like(order)
-        rank[order], example[codes] = np.arange(len(order)), np.arange(len(codes))
-        return cls(grams.take(example[order], axis=0), part[order], rank[codes])
-
-    def with_sums(self, amounts: Sequence[np.ndarray]) -> np.ndarray:
-        """The distinct n-grams, each followed by the sums of the given n-grams' amounts."""
-        sums = np.zeros((len(amounts), len(self.grams)), np.uint64)
-        for total, amount in zip(sums, amounts):
-            np.add.at(total, self.inverse, amount)
-        return np.hstack([self.grams, sums.T])
-
-    def blocks(self, rows: np.ndarray) -> pa.RecordBatch:
-        """`BLOCKS` of `rows`, which has a row per distinct n-gram."""
-        starts = np.flatnonzero(run_starts(self.part))
+    def of(cls, grams: np.ndarray, layout: Layout, wave: int | None = None) -> "_Distinct":
+        hashes, parts = layout.locate(grams)
+        if wave is not None and layout.waves > 1:
+            due = np.flatnonzero(parts % layout.waves == wave)
+            grams, hashes, parts = grams.take(due, axis=1), hashes[due], parts[due]
+        kinds, distinct = pd.factorize(hashes)
+        part_of_kind = np.empty(len(distinct), parts.dtype)
+        part_of_kind[kinds] = parts
+        order = np.argsort(part_of_kind, kind="stable")
+        return cls(grams, kinds, order, part_of_kind[order])
+
+    def blocks(self, *amounts: np.ndarray) -> pa.RecordBatch:
+        """`BLOCKS` of the distinct n-grams, each followed by its amounts."""
+        example = np.empty_like(self.order)
+        example[self.kinds] = np.arange(len(self.kinds))
+        rows = np.column_stack([*self.grams.take(example[self.order], axis=1), *amounts])
+        starts = np.flatnonzero(run_starts(self.parts))
         blocks = to_blocks(rows.ravel(), np.append(starts, len(rows)) * rows.shape[1])
-        return pa.record_batch({"part": self.part[starts].astype(np.int32), "block": blocks})
+        return pa.record_batch({"part": self.parts[starts].astype(np.int32), "block": blocks})
 
+    def places(self) -> np.ndarray:
+        """Where each of the n-grams is in `blocks`."""
+        place = np.empty_like(self.order)
+        place[self.order] = np.arange(len(place))
+        return place[self.kinds]
 
-class _Part:
-    """One part of a table, ready for lookups."""
 
-    def __init__(self, rows: np.ndarray, n: int) -> None:
-        self._n = n
-        self._hashes = pd.Index(combine(rows.T[:n]))
-        # The last row, all zeros, answers for the n-grams that aren't there.
-        self._values = np.pad(rows[:, n:], ((0, 1), (0, 0)))
+class _Part:
+    """One part of a table, ready for lookups. Without a trie it has no n-grams."""
+
+    def __init__(self, trie: Trie | None, layout: Layout, hot_values: np.ndarray) -> None:
+        none = np.zeros((layout.n, 0), np.uint64)
+        trie = trie or Trie.of_counts(none, none[0])
+        contexts = context_hashes(trie.contexts)
+        hot = layout.hot_numbers(contexts)
+        totals = np.where(hot < 0, trie.totals, hot_values[0][hot]).repeat(trie.sizes)
+        self._n = layout.n
+        self._grams = pd.Index(_extended(contexts.repeat(trie.sizes), trie.words))
+        self._contexts = pd.Index(np.append(layout.hot, contexts[hot < 0]))
+        # The last entry of each answers for what isn't there.
+        self._values = np.pad(np.column_stack([trie.counts, totals]), ((0, 1), (0, 0)))
+        self._weights = np.concatenate([hot_values[1], trie.weights[hot < 0], [NEUTRAL_WEIGHT]])
 
     def look_up(self, requests: pa.Array) -> pa.Array:
-        """For each block of n-grams, a block of their values."""
-        rows = self._hashes.get_indexer(combine(from_blocks(requests).reshape(-1, self._n).T))
+        """For each block of n-grams, a block of their answers."""
+        grams = from_blocks(requests).reshape(-1, self._n).T
+        contexts = context_hashes(grams[:-1])
+        rows = self._grams.get_indexer(_extended(contexts, grams[-1]))
+        answers, unseen = self._values.take(rows, axis=0), np.flatnonzero(rows < 0)
+        answers[unseen, 1] = self._weights[self._contexts.get_indexer(contexts[unseen])]
         data, bounds = flat_bytes(requests)
         asked = np.flatnonzero(data < 0x80).searchsorted(bounds) // self._n
-        return to_blocks(self._values.take(rows, axis=0).ravel(), asked * self._values.shape[1])
+        return to_blocks(answers.ravel(), 2 * asked)
+
+
+def _extended(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The hashes of n-grams, from those of their contexts and from their last words."""
+    return words * 0x9E3779B97F4A7C15 + hashes
+
+
+def _merged(counted: list[np.ndarray]) -> np.ndarray:
+    """Add up rows of ids that end in a count."""
+    rows = np.vstack(counted)
+    kinds, distinct = pd.factorize(_extended(context_hashes(rows.T[:-2]), rows[:, -2]))
+    example, counts = np.empty(len(distinct), np.int64), np.zeros(len(distinct), np.uint64)
+    example[kinds] = np.arange(len(rows))
+    np.add.at(counts, kinds, rows[:, -1].copy())
+    rows = rows.take(example, axis=0)
+    rows[:, -1] = counts
+    return rows
+
+
+def _unpacked(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    for row in (batch[i : i + 1] for batch in batches for i in range(len(batch))):
+        yield row, from_blocks(row["block"])
 
 
 def _per_group(

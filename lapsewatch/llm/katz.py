@@ -7,7 +7,7 @@
 The recursion ends in unigrams with half a count added, which leaves room for one unknown word.
 
 The tokens of a text are its words, with A-Z in lower case, and one end. Every n-gram is kept, in
-partitioned tables, and no process holds all of them or all followers of one context.
+partitioned tables, and no process holds all of them or all followers of a frequent context.
 """
 
 import json
@@ -27,10 +27,13 @@ from lapsewatch.llm.arrays import bounds_of, list_column, ranges, text_chunks
 from lapsewatch.llm.corpus import ids_and_texts
 from lapsewatch.llm.gram_tables import (
     BLOCKS,
+    NEUTRAL_WEIGHT,
     GramTable,
+    Layout,
+    Trie,
     consult,
-    from_blocks,
-    partial_sums,
+    context_hashes,
+    count_grams,
     to_blocks,
 )
 from lapsewatch.llm.stages import staged, store
@@ -47,8 +50,11 @@ _NUMBERED_WORDS = 1 << 19
 _RANKED_WORDS = 1 << 25
 _CHUNK_BYTES = 4 * 1024 * 1024
 _TOKENS_PER_PART = 1_000_000
+# A context is hot if it has more than an eighth of a part's tokens, but at most so many can be.
+_MAX_HOT_CONTEXTS = 1 << 18
 # Counts and probabilities are summed as multiples of these units, so their order can't matter.
 _COUNT_UNIT, _PROBABILITY_UNIT = 2.0**-24, 2.0**-62
+_SUMMARY = "n int, parts int, waves int, hot binary, statistics string"
 _SCORES = "doc_id bigint, n_tokens bigint, n_known bigint, unigram_score double, score double"
 
 
@@ -84,8 +90,7 @@ class KatzModel:
 
     Attributes:
         numbered: The hashes of the numbered words.
-        tables: Per n from 1, the n-grams with their counts. In all but the last, each also has its
-            total count and backoff weight as a context, so one lookup serves two tokens.
+        tables: Per n from 1, the n-grams with their counts and their contexts' totals and weights.
         statistics: Those of each table's counts.
     """
 
@@ -113,83 +118,114 @@ class KatzModel:
         seen = store(_token_blocks(training, numbered, order))
         model = cls._of_tokens(seen, numbered, order)
         unseen = store(_token_blocks(others, numbered, order))
-        both = seen.union(unseen.withColumn("asker", -1 - F.col("asker")))
-        return model, model._score_tokens(both)
+        unseen = unseen.withColumns({"asker": -1 - F.col("asker"), "seen": F.lit(False)})
+        return model, model._score_tokens(seen.withColumn("seen", F.lit(True)).union(unseen))
 
     @classmethod
     def _of_tokens(cls, corpus: DataFrame, numbered: np.ndarray, order: int) -> "KatzModel":
+        cores = corpus.sparkSession.sparkContext.defaultParallelism
         tokens = corpus.agg(F.sum("tokens")).first()[0] or 0
-        parts = max(tokens // _TOKENS_PER_PART, corpus.sparkSession.sparkContext.defaultParallelism)
-        tables = [_count(corpus, n, parts) for n in range(1, order + 1)]
-        statistics = [_statistics(table) for table in tables]
-        for n in range(2, order + 1):
-            tables[n - 2] = _normalize(tables[:n], statistics[:n])
-        return cls(numbered, tables, statistics)
+        parts = max(tokens // _TOKENS_PER_PART, cores)
+        hot_from = tokens / min(8 * parts, _MAX_HOT_CONTEXTS)
+        model, frequent = cls(numbered, [], []), np.zeros(0, np.uint64)
+        for n in range(1, order + 1):
+            hot = np.append(frequent, context_hashes(np.full((n - 1, 1), _START, np.uint64)))
+            # Longer n-grams are both larger and more often distinct.
+            layout = Layout(n, parts, hot, waves=max(min((n - 1) ** 2, parts // cores), 1))
+            frequent = model._add_order(corpus.select("block"), layout, hot_from)
+        return model
+
+    def _add_order(self, corpus: DataFrame, layout: Layout, hot_from: float) -> np.ndarray:
+        """Add the next table, and return the hashes of its n-grams that are hot as contexts."""
+
+        def summarize(grams: np.ndarray, counts: np.ndarray) -> dict:
+            classes = np.minimum(counts, MAX_DISCOUNTED + 2).view(np.int64)
+            hot = context_hashes(grams[:, counts > hot_from]).view(np.int64)
+            return {"total": int(counts.sum()), "frequency": np.bincount(classes), "hot": hot}
+
+        summary = "total bigint, frequency array<bigint>, hot array<bigint>"
+        counting = count_grams(corpus, partial(_grams, n=layout.n), layout, summarize, summary)
+        with staged(counting) as counted:
+            statistics = _statistics(counted)
+            if self.tables:
+                below = self.tables[-1], self.statistics[-1]
+                table = _normalized(counted, layout, statistics, *below)
+            else:
+                blocks = store(counted.select("part", "block"))
+                table = GramTable(blocks, layout, np.zeros((2, 1), np.uint64))
+            self.tables.append(table)
+            self.statistics.append(statistics)
+            return counted.select(F.explode("hot")).toArrow()[0].to_numpy().view(np.uint64)
 
     def score(self, docs: DataFrame) -> DataFrame:
         """Score every whole text. Null is empty; repeated rows and null ids stay.
 
+        An empty table gives no rows. A task needs some 200 bytes per word of its longest text.
+
         Returns:
             Per row: `doc_id`; `n_tokens`, and `n_known` of them seen in training; the text's log10
             probability by unigrams (`unigram_score`) and by the model (`score`); and `perplexity`.
         """
-        return self._score_tokens(store(_token_blocks(docs, self.numbered, len(self.tables))))
+        tokens = _token_blocks(docs, self.numbered, len(self.tables))
+        with staged(tokens.withColumn("seen", F.lit(False))) as corpus:
+            return self._score_tokens(corpus)
 
     def _score_tokens(self, corpus: DataFrame) -> DataFrame:
+        """A chunk that was `seen` in training never backs off, and so needn't ask every table."""
         order, statistics = len(self.tables), self.statistics
 
-        def conclude(row: pa.RecordBatch, ids: np.ndarray, found: list) -> pa.RecordBatch:
-            *shorter, longest = found
-            tokens = np.flatnonzero(ids[_places(ids, with_starts=True)] != _START)
-            counts = [*[values[tokens, 0] for values in shorter], longest[:, 0]]
-            contexts = [values.take(tokens - 1, axis=0)[:, 1:] for values in shorter]
+        def question(row: pa.RecordBatch, ids: np.ndarray, n: int) -> np.ndarray:
+            return _grams(row, ids[:0] if row["seen"][0].as_py() and 1 < n < order else ids, n)
 
+        def conclude(row: pa.RecordBatch, ids: np.ndarray, found: list) -> pa.RecordBatch:
             def probability(n: int) -> np.ndarray:
+                counts, of_context = found[n - 1]
                 if n == 1:
-                    return statistics[0].smoothed(counts[0])
-                total, weight = contexts[n - 2].T
-                seen = statistics[n - 1].discounted(counts[n - 1], total)
-                backoff = np.where(total > 0, weight.view(np.float64), 1.0)
-                return np.where(counts[n - 1] > 0, seen, backoff * probability(n - 1))
-
-            starts = np.r_[0, np.flatnonzero(ids[ids != _START] == _END)[:-1] + 1]
+                    return statistics[0].smoothed(counts)
+                seen = statistics[n - 1].discounted(counts, of_context)
+                if counts.all():
+                    return seen
+                return np.where(counts > 0, seen, of_context.view(np.float64) * probability(n - 1))
+
+            ends = np.flatnonzero(ids[ids != _START] == _END) + 1
+            starts = np.append(0, ends[:-1])
             per_token = {
-                "n_tokens": np.ones(len(counts[0]), np.int64),
-                "n_known": (counts[0] > 0).astype(np.int64),
+                "n_known": (found[0][0] > 0).astype(np.int64),
                 "unigram_score": np.log10(probability(1)),
                 "score": np.log10(probability(order)),
             }
             sums = {name: np.add.reduceat(values, starts) for name, values in per_token.items()}
-            return pa.record_batch({"doc_id": row["doc_ids"].flatten(), **sums})
+            sizes = {"doc_id": row["doc_ids"].flatten(), "n_tokens": ends - starts}
+            return pa.record_batch(sizes | sums)
 
-        questions = [
-            (table, partial(_grams, n=table.n, with_starts=table.n < order))
-            for table in self.tables
-        ]
-        scores = consult(corpus, questions, conclude, _SCORES)
+        questions = [(table, partial(question, n=table.layout.n)) for table in self.tables]
+        scores = consult(corpus, questions, conclude, _SCORES, self.tables[-1].layout.waves)
         return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
     def save(self, folder: str) -> None:
         """Write the model to a new folder."""
-        spark = self.tables[0].blocks.sparkSession
-        for table in self.tables:
-            table.blocks.write.parquet(f"{folder}/grams-{table.n}", compression="zstd")
-        summary = self.tables[0].parts, json.dumps(self.statistics), self.numbered.tobytes()
-        schema = "parts int, statistics string, numbered binary"
-        small_table(spark, [summary], schema).write.parquet(f"{folder}/summary")
+        spark, summary = self.tables[0].blocks.sparkSession, []
+        for table, statistics in zip(self.tables, self.statistics):
+            layout, blocks = table.layout, table.blocks.select("part", "block")
+            blocks.write.parquet(f"{folder}/grams-{layout.n}", compression="zstd")
+            hot = np.vstack([layout.hot, table.hot_values]).tobytes()
+            summary.append((layout.n, layout.parts, layout.waves, hot, json.dumps(statistics)))
+        small_table(spark, summary, _SUMMARY).write.parquet(f"{folder}/summary")
+        words = small_table(spark, [(self.numbered.tobytes(),)], "numbered binary")
+        words.write.parquet(f"{folder}/words")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "KatzModel":
         """Read a model that `save` wrote."""
-        parts, listed, numbered = spark.read.parquet(f"{folder}/summary").first()
-        statistics = [Statistics(*fields) for fields in json.loads(listed)]
-
-        def table(n: int) -> GramTable:
-            blocks = spark.read.schema(BLOCKS).parquet(f"{folder}/grams-{n}")
-            return GramTable(blocks, n, 3 if n < len(statistics) else 1, parts)
-
-        tables = [table(n) for n in range(1, len(statistics) + 1)]
-        return cls(np.frombuffer(numbered, np.uint64), tables, statistics)
+        (numbered,) = spark.read.parquet(f"{folder}/words").first()
+        model = cls(np.frombuffer(numbered, np.uint64), [], [])
+        for row in sorted(spark.read.parquet(f"{folder}/summary").collect()):
+            blocks = spark.read.schema(BLOCKS).parquet(f"{folder}/grams-{row.n}")
+            hot = np.frombuffer(row.hot, np.uint64).reshape(3, -1)
+            layout = Layout(row.n, row.parts, hot[0], row.waves)
+            model.tables.append(GramTable(blocks, layout, hot[1:]))
+            model.statistics.append(Statistics(*json.loads(row.statistics)))
+        return model
 
 
 def good_turing_discounts(frequency: dict[int, int]) -> list[float]:
@@ -256,91 +292,66 @@ def _token_blocks(docs: DataFrame, numbered: np.ndarray, order: int) -> DataFram
     return chunks.withColumn("asker", F.monotonically_increasing_id())
 
 
-def _places(ids: np.ndarray, with_starts: bool) -> np.ndarray:
-    """Where the tokens are and, `with_starts`, the place before each text's first token."""
-    wanted = ids != _START
-    if with_starts:
-        wanted[:-1] |= ids[1:] != _START
-    return np.flatnonzero(wanted)
-
-
-def _grams(ids: np.ndarray, n: int, with_starts: bool = False) -> np.ndarray:
-    """The n-gram that ends at each of the `_places`."""
-    last = _places(ids, with_starts)
-    return np.column_stack([ids[last - distance] for distance in reversed(range(n))])
+def _grams(_row: pa.RecordBatch, ids: np.ndarray, n: int) -> np.ndarray:
+    """The n-gram that ends at each token."""
+    is_token = ids[n - 1 :] != _START
+    return np.stack([ids[first:][: len(is_token)][is_token] for first in range(n)])
 
 
-def _count(corpus: DataFrame, n: int, parts: int) -> GramTable:
-    def count_chunks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for ids in _each_block(batches):
-            grams = _grams(ids, n)
-            yield partial_sums(grams, [np.ones(len(grams), np.uint64)], parts)
-
-    return GramTable.of_sums(corpus.select("block").mapInArrow(count_chunks, BLOCKS), n, 1, parts)
-
-
-def _statistics(counts: GramTable) -> Statistics:
-    n = counts.n
-
-    def histograms(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for values in _each_block(batches):
-            histogram = pc.value_counts(values[n :: n + 1].astype(np.int64))
-            yield pa.RecordBatch.from_struct_array(histogram)
-
-    rows = counts.blocks.mapInArrow(histograms, "values bigint, counts bigint")
-    classes = rows.groupBy(F.least("values", F.lit(MAX_DISCOUNTED + 2)))
-    found = classes.agg(F.sum("counts"), F.sum(F.col("values") * F.col("counts"))).collect()
-    frequency = {count: grams for count, grams, _ in found}
+def _statistics(counted: DataFrame) -> Statistics:
+    classes = counted.select(F.posexplode("frequency")).groupBy("pos").agg(F.sum("col"))
+    frequency = dict(classes.collect())
     freed = [
         round((1 - discount) * count / _COUNT_UNIT) * _COUNT_UNIT
         for count, discount in enumerate(good_turing_discounts(frequency), 1)
     ]
-    return Statistics(sum(total for *_, total in found), sum(frequency.values()), [0, *freed, 0])
+    total = counted.agg(F.sum("total")).first()[0] or 0
+    return Statistics(total, sum(frequency.values()), [0, *freed, 0])
 
 
-def _normalize(tables: list[GramTable], statistics: list[Statistics]) -> GramTable:
-    """Add totals and backoff weights to the next-to-last table. Those before it have theirs."""
-    n, parts = tables[-1].n, tables[-1].parts
-    lower, own = statistics[-2:]
+def _normalized(
+    counted: DataFrame, layout: Layout, own: Statistics, shorter: GramTable, lower: Statistics
+) -> GramTable:
+    """Give the contexts their totals and backoff weights, by the table of `shorter` n-grams."""
 
-    def columns(values: np.ndarray, first: int, end: int) -> np.ndarray:
-        return values.reshape(-1, n + 1)[:, first:end]
+    def suffixes(_row: pa.RecordBatch, values: np.ndarray) -> np.ndarray:
+        return Trie.unpack(values).grams(skipped=1)
 
-    def context_sums(_row: pa.RecordBatch, values: np.ndarray, found: list) -> pa.RecordBatch:
+    def weigh(row: pa.RecordBatch, values: np.ndarray, found: list) -> pa.RecordBatch:
+        trie, (counts, totals) = Trie.unpack(values), found[0]
         # Every seen n-gram ends in a seen shorter one, whose probability needs no backoff.
-        known = found[0][:, 0]
-        shorter = lower.discounted(known, found[1][:, 1]) if n > 2 else lower.smoothed(known)
-        count = values[n :: n + 1]
-        scaled = own.freed_of(count) / _COUNT_UNIT, shorter / _PROBABILITY_UNIT
-        amounts = [count, *[np.rint(amount).astype(np.uint64) for amount in scaled]]
-        return partial_sums(columns(values, 0, n - 1), [np.zeros_like(count), *amounts], parts)
+        chances = lower.discounted(counts, totals) if layout.n > 2 else lower.smoothed(counts)
+        scaled = own.freed_of(trie.counts) / _COUNT_UNIT, chances / _PROBABILITY_UNIT
+        amounts = [trie.counts, *[np.rint(amount).astype(np.uint64) for amount in scaled]]
+        sums = np.add.reduceat(amounts, bounds_of(trie.sizes)[:-1], axis=1)
+        totals, weights = _backoff_weights(sums)
+
+        hot = layout.hot_numbers(context_hashes(trie.contexts))
+        shares = np.vstack([hot[hot >= 0], sums[:, hot >= 0].astype(np.int64)]).T.tolist()
+        block = trie._replace(totals=totals, weights=weights).pack()
+        columns = [row["part"], block, pa.array([shares], pa.list_(pa.list_(pa.int64())))]
+        return pa.record_batch(columns, ["part", "block", "shares"])
 
-    def own_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for row in (batch[i : i + 1] for batch in batches for i in range(len(batch))):
-            padded = np.pad(from_blocks(row["block"]).reshape(-1, n), ((0, 0), (0, 3))).ravel()
-            yield row.set_column(1, "block", to_blocks(padded, np.array([0, len(padded)])))
+    askers = counted.selectExpr("bigint(part) AS asker", "part", "block")
+    schema = f"{BLOCKS}, shares array<array<bigint>>"
+    blocks = consult(askers, [(shorter, suffixes)], weigh, schema, layout.waves)
 
-    questions = [(tables[-2], partial(columns, first=1, end=n))]
-    questions += [(table, partial(columns, first=1, end=n - 1)) for table in tables[-3:-2]]
-    askers = tables[-1].blocks.select(F.col("part").cast("bigint").alias("asker"), "block")
-    sums = consult(askers, questions, context_sums, BLOCKS)
-    counts = tables[-2].blocks.mapInArrow(own_counts, BLOCKS)
-    return GramTable.of_sums(sums.union(counts), n - 1, 4, parts, _backoff_weights)
+    share = F.col("col")
+    by_context = blocks.select(F.explode("shares")).groupBy(share[0])
+    hot, *sums = map(np.array, by_context.agg(*[F.sum(share[i]) for i in (1, 2, 3)]).toArrow())
+    hot_values = np.full((2, len(layout.hot)), NEUTRAL_WEIGHT)
+    hot_values[:, hot] = _backoff_weights(np.array(sums, np.uint64))
+    return GramTable(blocks, layout, hot_values)
 
 
-def _backoff_weights(sums: np.ndarray) -> np.ndarray:
-    """Each context's count, total and weight: the mass it freed over the mass that can receive it.
+def _backoff_weights(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each context's total, and its weight: the mass it freed over the mass that can receive it.
 
     A context whose counts are all reliable frees nothing, and gets one more count for the unseen.
     """
-    count, total, freed, shorter = sums.T
+    total, freed, shorter = sums
     closed = freed == 0
     total = total + closed
     unseen = (int(1 / _PROBABILITY_UNIT) - shorter) * _PROBABILITY_UNIT
     weight = (freed * _COUNT_UNIT + closed) / total / unseen
-    return np.column_stack([count, total, weight.view(np.uint64)])
-
-
-def _each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-    for batch in batches:
-        yield from (from_blocks(batch["block"][i : i + 1]) for i in range(len(batch)))
+    return total, weight.view(np.uint64)

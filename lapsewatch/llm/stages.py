@@ -3,8 +3,9 @@
 Like all intermediate tables they lie in the shared folder, and outlive any executor.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
+from functools import reduce
 from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,14 @@ def store_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataF
         return _written(compute(), folder)
 
 
+def store_in_turn(spark: SparkSession, pieces: Iterable[DataFrame]) -> DataFrame:
+    """`store_result` for the pieces that a generator yields; only one's shuffles take up disk."""
+    folder = scratch_folder(spark, "stage")
+    with scratch_scope(spark):
+        written = [_written(piece, f"{folder}/{number}") for number, piece in enumerate(pieces)]
+    return reduce(DataFrame.union, written)
+
+
 @contextmanager
 def staged(rows: DataFrame) -> Iterator[DataFrame]:
     """`store`, for a table that is needed only until the block ends."""

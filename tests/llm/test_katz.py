@@ -76,10 +76,11 @@ TRAINING = [*skewed_texts(1, 150), *["only ever this"] * 9, None]
 
 @pytest.fixture(scope="module")
 def trigrams(spark):
-    """A model in which few words are numbered, fitted on many small chunks."""
+    """A model in which few words are numbered, fitted on many small chunks and in several waves."""
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(katz, "_NUMBERED_WORDS", 10)
         patch.setattr(katz, "_CHUNK_BYTES", 500)
+        patch.setattr(katz, "_TOKENS_PER_PART", 250)
         return KatzModel.fit(documents(spark, list(enumerate(TRAINING))), order=3)
 
 
