@@ -7,33 +7,37 @@ follow the message that it answers.
 Messages have the columns `conv_id`, `turn`, `role` and `text`; others are ignored. They were
 written in the order of `turn`, null first, with ties broken by a hash. Repeated rows count once, a
 null text is empty, and a null `conv_id` is a conversation like any other. No step gathers the texts
-of a conversation, and a long conversation is never held by one task.
+of a conversation, and a long conversation is never held by one task. A message of any length is
+parsed whole, in some ten times its size of memory. An empty table gives no rows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.columns import let, whole_text
-from lapsewatch.llm.stages import staged, store
+from lapsewatch.llm.columns import array_sum, let, whole_text
+from lapsewatch.llm.stages import store, store_result
 from lapsewatch.operators.joins import LookupTable, lookup
 from lapsewatch.operators.ordered import OrderedGroups, Running, sum_after, sum_before
 
-# A passage of fewer letters and digits, such as "yes", doesn't tell where it came from.
-MIN_PASSAGE_CHARS = 10
-# Up to this many messages are put in order within one row, and more by joins, to the same result.
+# Up to this many messages are traced and put in order by one task, and more by many, to the same
+# result.
 SHORT_CONVERSATION = 256
 
 _QUOTATION = ["message", "level"]
+# For the size of a conversation, so many passages count as one message.
+_PASSAGES_PER_MESSAGE = 16
 # By this factor the number of writers that were tried for a passage grows with each pass.
 _GROWTH = 8
 
 _MARKS = r"(?:[ \t]*+>)"
 # Consecutive lines that begin with the same quote marks, or with none.
 _BLOCK = rf"(?dm)^({_MARKS}*+).*+(?:\n\1(?!{_MARKS}).*+)*+"
-_QUOTED_LINE = rf"(?dm)^{_MARKS}.*+\n?"
+_FENCE = "```"
+# The prompt of an interactive Python session, which looks like a quotation three levels deep.
+_PROMPT, _PROMPT_LEVEL = ">>> ", 3
 # A line such as "Ann wrote:" that announces a quotation.
 _ATTRIBUTION = (
     r"(?dm)^(?=.*+(?<=:[ \t\r]{0,3})\n\s{0,8}>)"
@@ -42,9 +46,14 @@ _ATTRIBUTION = (
 _SENTENCE_BREAK = r"[.!?…](?:\s|$)|[。！？]|\n[ \t\r]*+\n"
 
 
-def own_text(text: Column) -> Column:
-    """A message without its quoted lines, the lines that announce them, and outer white space."""
-    return F.btrim(F.regexp_replace(_unannounced(text), _QUOTED_LINE, ""), F.lit(" \t\r\n"))
+def own_text(text: Column, with_prompts: bool = False) -> Column:
+    """A message without its quoted lines, the lines that announce them, and outer white space.
+
+    Nothing within a fenced code block is a quotation, nor, `with_prompts`, is a line after `>>> `.
+    """
+    quoted_line = rf"(?dm)^{f'(?!{_PROMPT})' * with_prompts}{_MARKS}.*+\n?"
+    own = _by_fences(text, lambda prose: F.regexp_replace(_unannounced(prose), quoted_line, ""))
+    return F.btrim(own, F.lit(" \t\r\n"))
 
 
 def hashed_passages(text: Column) -> Column:
@@ -52,6 +61,7 @@ def hashed_passages(text: Column) -> Column:
 
     Level 0 is the writer's own text. The passages are the sentences, whose hashes don't depend on
     case, punctuation or line wrapping, and the lines, to which a quotation may have been trimmed.
+    However short, each counts; one without letters or digits goes by its symbols.
     """
 
     def of_block(block: Column, level: Column) -> Column:
@@ -63,26 +73,24 @@ def hashed_passages(text: Column) -> Column:
             return F.struct(*[value.alias(name) for name, value in fields.items()])
 
         unmarked = F.when(level > 0, F.regexp_replace(block, f"(?dm)^{_MARKS}++", ""))
-        plain = F.transform(let(unmarked.otherwise(block), pieces), _letters_and_digits)
+        plain = F.transform(let(unmarked.otherwise(block), pieces), _normalized)
         return F.transform(F.array_distinct(plain), described)
 
     def with_level(block: Column) -> Column:
-        marks = F.regexp_count(F.regexp_extract(block, f"^{_MARKS}*+", 0), F.lit(">"))
-        return let(marks, lambda level: of_block(block, level))
+        return let(_level(block), lambda level: of_block(block, level))
 
-    blocks = F.regexp_extract_all(_unannounced(text), F.lit(_BLOCK), 0)
-    passages = F.flatten(F.transform(blocks, with_level))
-    return F.filter(passages, lambda passage: passage["chars"] >= MIN_PASSAGE_CHARS)
+    passages = F.array_distinct(F.flatten(F.transform(_blocks(text), with_level)))
+    return F.filter(passages, lambda passage: passage["chars"] > 0)
 
 
-def quotation_links(messages: DataFrame) -> DataFrame:
+def quotation_links(messages: DataFrame, short: int = SHORT_CONVERSATION) -> DataFrame:
     """Who quotes whom: `message`, quote `level`, `original`, and the matching `chars`.
 
     Of the earlier messages of its conversation that have a passage as their own text, its original
     is the one that covers most of what is quoted at that level, the later one if two tie. Messages
     are named by structs of `conv_id`, `turn` and a `digest`.
     """
-    return _links(_parsed(_named(messages).distinct()))
+    return _links(_parsed(_named(messages)), short)
 
 
 def reply_threads(messages: DataFrame, short: int = SHORT_CONVERSATION) -> DataFrame:
@@ -92,26 +100,15 @@ def reply_threads(messages: DataFrame, short: int = SHORT_CONVERSATION) -> DataF
     two tie. Without such a link it answers the message before it. `messages` is read once, and
     `short` changes only the plan; see `SHORT_CONVERSATION`.
 
+    Lines after `>>> ` stay if they link to nothing and no line is quoted two levels deep.
+
     Returns:
         Per message: `conv_id`; its `position` from 0 in a depth-first walk of the replies, older
         ones first; its `turn` and `depth`; the `reply_to_turn`; whether that is `linked` by a
-        quotation; its `role` and `text`.
+        quotation; its `role` and `text`; and `unlinked_chars`, the length of what was removed at
+        levels that link to no message.
     """
-    parsed = _parsed(_named(messages))
-    links = _links(parsed).unionByName(parsed.select("message"), allowMissingColumns=True)
-    strength = F.when(F.isnotnull("original"), F.struct(-F.col("level"), "chars", "original"))
-    quoting = store(links.groupBy("message").agg(F.max(strength)["original"].alias("quoted")))
-    texts = parsed.drop("passages").repartition("message").distinct()
-    return texts.join(_placed(quoting, short), "message").selectExpr(
-        "message.conv_id",
-        "position",
-        "message.turn",
-        "depth",
-        "parent.turn AS reply_to_turn",
-        "linked",
-        "role",
-        "text",
-    )
+    return store_result(messages.sparkSession, lambda: _threads(_parsed(_named(messages)), short))
 
 
 def transcripts(threads: DataFrame, messages_per_part: int = 64) -> DataFrame:
@@ -127,6 +124,64 @@ def transcripts(threads: DataFrame, messages_per_part: int = 64) -> DataFrame:
     return spoken.agg(F.array_join(ordered["text"], "\n").alias("text"))
 
 
+def _threads(parsed: DataFrame, short: int) -> DataFrame:
+    links = _links(parsed, short).unionByName(parsed.select("message"), allowMissingColumns=True)
+    strength = F.when(F.isnotnull("original"), F.struct(-F.col("level"), "chars", "original"))
+    quoting = store(
+        links.groupBy("message").agg(
+            F.max(strength)["original"].alias("quoted"), F.collect_set("level").alias("levels")
+        )
+    )
+    texts = parsed.drop("passages").repartition("message").distinct()
+    placed = texts.join(quoting, "message").join(_placed(quoting.drop("levels"), short), "message")
+
+    has_prompts = F.isnotnull("prompted") & ~F.array_contains("levels", _PROMPT_LEVEL)
+
+    def unlinked_chars(block: Column) -> Column:
+        stays = has_prompts & (block["level"] == _PROMPT_LEVEL)
+        is_linked = F.array_contains("levels", block["level"])
+        return F.when(stays | is_linked, 0).otherwise(block["chars"])
+
+    return placed.select(
+        "message.conv_id",
+        "position",
+        "message.turn",
+        "depth",
+        F.col("parent.turn").alias("reply_to_turn"),
+        "linked",
+        "role",
+        F.when(has_prompts, F.col("prompted")).otherwise(F.col("text")).alias("text"),
+        array_sum(F.col("quotations"), unlinked_chars).alias("unlinked_chars"),
+    )
+
+
+def _by_fences(
+    text: Column,
+    of_prose: Callable[[Column], Column],
+    of_code: Callable[[Column], Column] = lambda code: code,
+) -> Column:
+    """Change the text outside and inside fenced code blocks. A fence that never closes is prose."""
+
+    def changed(parts: Column) -> Column:
+        def of_part(part: Column, i: Column) -> Column:
+            is_code = (i % 2 == 1) & (i < F.size(parts) - 1)
+            return F.when(is_code, of_code(part)).otherwise(of_prose(part))
+
+        return F.array_join(F.transform(parts, of_part), _FENCE)
+
+    parts = F.when(text.contains(_FENCE), F.split(text, f"(?dm)^{_FENCE}")).otherwise(F.array(text))
+    return let(parts, changed)
+
+
+def _blocks(text: Column) -> Column:
+    unmarked = _by_fences(text, _unannounced, lambda code: F.replace(code, F.lit(">")))
+    return F.regexp_extract_all(unmarked, F.lit(_BLOCK), 0)
+
+
+def _level(block: Column) -> Column:
+    return F.regexp_count(F.regexp_extract(block, f"^{_MARKS}*+", 0), F.lit(">"))
+
+
 def _unannounced(text: Column) -> Column:
     return F.regexp_replace(text, _ATTRIBUTION, "")
 
@@ -136,26 +191,43 @@ def _named(messages: DataFrame) -> DataFrame:
     return messages.select(name.alias("message"), "role", whole_text())
 
 
-def _letters_and_digits(text: Column) -> Column:
+def _normalized(text: Column) -> Column:
+    """A passage's letters and digits in lower case or, without any, its symbols."""
+
+    def or_symbols(letters: Column) -> Column:
+        return F.when(letters != "", letters).otherwise(F.regexp_replace(text, r"(?U)\s+", ""))
+
     # Taking the spaces out first leaves the slower regular expression few matches.
-    return F.regexp_replace(F.replace(F.lower(text), F.lit(" ")), r"[^\p{L}\p{N}]+", "")
+    squeezed = F.replace(F.lower(text), F.lit(" "))
+    return let(F.regexp_replace(squeezed, r"[^\p{L}\p{N}]+", ""), or_symbols)
 
 
 def _parsed(named: DataFrame) -> DataFrame:
-    """A stored table of each row's `message`, `role`, own `text` and hashed `passages`."""
+    """A stored table of each row's `message`, `role`, own `text` and hashed `passages`.
+
+    `quotations` has each quoted block's level and length. `prompted` is the text with its prompts,
+    or null if it can have none.
+    """
     text = F.col("text")
-    return store(named.withColumns({"text": own_text(text), "passages": hashed_passages(text)}))
-
-
-def _links(parsed: DataFrame) -> DataFrame:
-    uses, quotation = _uses(parsed), Window.partitionBy(*_QUOTATION)
-    # Nobody can beat the latest writers if they are the only ones, or all the same message.
-    several = F.min("original").over(quotation) != F.max("original").over(quotation)
-    is_contested = several & (F.max("writers").over(quotation) > 1)
-    quoted = store(uses.where("level > 0 AND writers > 0").withColumn("contested", is_contested))
-    columns = [*_QUOTATION, "original", "chars"]
-    traced = quoted.where("NOT contested").select(columns)
-    if not (contested := quoted.where("contested").drop("original")).isEmpty():
+
+    def measured(block: Column) -> Column:
+        return F.struct(_level(block).alias("level"), F.length(block).alias("chars"))
+
+    may_prompt = text.contains(_PROMPT) & ~text.rlike(f"(?dm)^{_MARKS}{{2}}(?!{_MARKS})")
+    columns = {
+        "text": own_text(text),
+        "prompted": F.when(may_prompt, own_text(text, with_prompts=True)),
+        "passages": hashed_passages(text),
+        "quotations": F.filter(F.transform(_blocks(text), measured), lambda b: b["level"] > 0),
+    }
+    # The generator keeps a costly input from being computed again for each of these.
+    return store(named.withColumn("text", F.explode(F.array(text))).withColumns(columns))
+
+
+def _links(parsed: DataFrame, short: int) -> DataFrame:
+    uses, columns = _uses(parsed, short), [*_QUOTATION, "original", "chars"]
+    traced = uses.where("level > 0 AND NOT contested").select(columns)
+    if not (contested := uses.where("contested").drop("original")).isEmpty():
         wanted = contested.select("passage").distinct()
         written = uses.where("level = 0").selectExpr("passage", "message original", "writers rank")
         for decided in _contests(contested, store(lookup(written, wanted, ["passage"], "semi"))):
@@ -163,18 +235,54 @@ def _links(parsed: DataFrame) -> DataFrame:
     return traced.groupBy(*_QUOTATION, "original").agg(F.sum("chars").alias("chars"))
 
 
-def _uses(parsed: DataFrame) -> DataFrame:
-    """Each use of a passage, with the number of its earlier `writers`; the latest is `original`."""
-    found = parsed.select("message", F.inline("passages"))
-    # A message's quotations come before its own text, so that it can't quote itself.
-    keys = {"passage": F.xxhash64("message.conv_id", "passage"), "rise": -F.col("level")}
-    with staged(found.withColumns(keys).distinct()) as passages:
-        ordered = OrderedGroups.of(passages, ["passage"], ["message", "rise"])
-    is_own = F.col("level") == 0
-    counted = ordered.with_running(
-        original=_latest(F.when(is_own, F.col("message"))), writers=sum_before(is_own.cast("int"))
+def _uses(parsed: DataFrame, short: int) -> DataFrame:
+    """A stored table of each passage that is written, or quoted after it was.
+
+    It has the number of earlier `writers`, the latest as `original`, and whether its quotation is
+    `contested`. A short conversation is shuffled once for all this, with its passages still packed.
+    """
+    keyed = parsed.select(F.struct("message.conv_id").alias("conversation"), "message", "passages")
+    size = F.sum(1 + F.size("passages") / _PASSAGES_PER_MESSAGE)
+    long = _long_conversations(keyed, size, short)
+
+    group, order, is_own = ["conversation", "passage"], ["message", "rise"], F.col("level") == 0
+    latest, writers = _latest(F.when(is_own, F.col("message"))), sum_before(is_own.cast("int"))
+
+    def unpacked(messages: DataFrame) -> DataFrame:
+        each = messages.distinct().select("conversation", "message", F.inline("passages"))
+        # A message's quotations come before its own text, so that it can't quote itself.
+        return each.withColumn("rise", -F.col("level"))
+
+    def judged(uses: DataFrame) -> DataFrame:
+        quotation = Window.partitionBy("conversation", *_QUOTATION)
+        # Nobody can beat the latest writers if they are the only ones, or all the same message.
+        several = F.min("original").over(quotation) != F.max("original").over(quotation)
+        is_contested = ~is_own & several & (F.max("writers").over(quotation) > 1)
+        return uses.where(is_own | (F.col("writers") > 0)).select(
+            *_QUOTATION,
+            F.xxhash64(*group).alias("passage"),
+            "chars",
+            "original",
+            "writers",
+            is_contested.alias("contested"),
+        )
+
+    near = unpacked(long.join_to(keyed, "anti").repartition("conversation")).withColumns(
+        {
+            "original": latest.over(latest.value, group, order),
+            "writers": F.zeroifnull(writers.over(writers.value, group, order)),
+        }
     )
-    return counted.rows().drop("rise")
+    if long.rows.isEmpty():
+        return store(judged(near))
+    far = OrderedGroups.of(unpacked(long.join_to(keyed, "semi")), group, order)
+    far = far.with_running(original=latest, writers=writers).rows()
+    return store(judged(near).union(judged(far)))
+
+
+def _long_conversations(rows: DataFrame, size: Column, short: int) -> LookupTable:
+    sizes = rows.groupBy("conversation").agg(size.alias("size"))
+    return LookupTable(sizes.where(F.col("size") > short).drop("size"), ["conversation"])
 
 
 def _contests(quoted: DataFrame, written: DataFrame) -> Iterator[DataFrame]:
@@ -212,8 +320,7 @@ def _contests(quoted: DataFrame, written: DataFrame) -> Iterator[DataFrame]:
 def _placed(quoting: DataFrame, short: int) -> DataFrame:
     """From each `message` and the one it `quoted`: its `parent`, `linked`, `position`, `depth`."""
     keyed = quoting.withColumn("conversation", F.struct("message.conv_id"))
-    sizes = keyed.groupBy("conversation").count()
-    long = LookupTable(sizes.where(F.col("count") > short).drop("count"), ["conversation"])
+    long = _long_conversations(keyed, F.count("*"), short)
     places = _placed_by_paths(long.join_to(keyed, "anti"))
     if long.rows.isEmpty():
         return places

@@ -1,6 +1,7 @@
 """Threading by quotations. All messages here are made up."""
 
 import random
+from collections import Counter
 
 import pytest
 
@@ -81,6 +82,52 @@ def test_the_writer_who_covers_most_of_a_quotation_is_its_original(spark):
     assert found == [(0, 3, 1), (1, 3, 1), (2, 23, 2)]
 
 
+def test_short_quotations_link_and_code_that_links_to_nothing_stays(spark):
+    prompts = "Like this:\n>>> total = first + second\n>>> print(total)\n5"
+    fenced = "Run it:\n```\n> make all\n```"
+    conversations = [[asked, SAND, f"> {asked}\nYes."] for asked in ("Ship it?", "明天几点开会？", "👍")]
+    conversations += [
+        [LOAM, SAND, prompts],
+        [LOAM, SAND, f">>> {LOAM}\nYes."],
+        [fenced, SAND, f"> make all\n{fenced}"],
+        [LOAM, SAND, ">>> From elsewhere.\n>> So is this.\nYes."],
+    ]
+    rows = [
+        (conv_id, turn, "user", text)
+        for conv_id, texts in enumerate(conversations)
+        for turn, text in enumerate(texts)
+    ]
+    last = reply_threads(messages(spark, rows)).where("turn = 2")
+    assert tuples(last, "conv_id", "reply_to_turn", "linked", "text", "unlinked_chars") == [
+        *[(n, 0, True, "Yes.", 0) for n in range(3)],
+        (3, 1, False, prompts, 0),
+        (4, 0, True, "Yes.", 0),
+        (5, 0, True, fenced, 0),
+        (6, 1, False, "Yes.", 33),
+    ]
+
+
+@in_a_row_and_by_joins
+def test_random_threads_link_as_when_every_earlier_message_is_tried(spark, short):
+    draw, rows, expected = random.Random(2), [], Counter()
+    lines = [letter * size for letter, size in zip("abcdefghijkl", [1, 2, 2, 3, 4, 4] * 2)]
+    for conv_id, size in enumerate([1, 5, 12, 70]):
+        written = []
+        for turn in range(size):
+            by_level = [draw.sample(lines, draw.randint(0, 4)) for _ in range(3)]
+            text = "\n".join(f"{'> ' * n}{line}." for n in (2, 1, 0) for line in by_level[n])
+            rows.append((conv_id, turn, "user", text))
+            for level in (1, 2):
+                cover = [sum(map(len, own & set(by_level[level]))) for own in written]
+                for line in by_level[level]:
+                    if rivals := [(cover[n], n) for n, own in enumerate(written) if line in own]:
+                        expected[conv_id, turn, level, max(rivals)[1]] += len(line)
+            written.append(set(by_level[0]))
+    links = quotation_links(messages(spark, rows), short)
+    found = tuples(links, "message.conv_id", "message.turn", "level", "original.turn", "chars")
+    assert found == sorted((*link, chars) for link, chars in expected.items())
+
+
 def test_repeated_rows_add_nothing_to_a_link(garden):
     assert tuples(quotation_links(garden.union(garden))) == tuples(quotation_links(garden))
 
@@ -88,7 +135,7 @@ def test_repeated_rows_add_nothing_to_a_link(garden):
 @in_a_row_and_by_joins
 def test_replies_follow_what_they_answer(garden, short):
     threads = reply_threads(garden, short)
-    assert tuples(threads.drop("role")) == [
+    assert tuples(threads.drop("role", "unlinked_chars")) == [
         (1, 0, 0, 0, None, False, QUESTION),
         (1, 1, 1, 1, 0, True, LOAM),
         (1, 2, 3, 2, 1, True, THANKS),
@@ -97,6 +144,9 @@ def test_replies_follow_what_they_answer(garden, short):
         (1, 5, 5, 3, 4, False, ""),
         (2, 0, 9, 0, None, False, "Wrong list."),
     ]
+    assert tuples(threads.where("unlinked_chars > 0"), "turn", "unlinked_chars") == [
+        (4, len("> Nobody here ever said this.")), (5, len("> Yes.")), (9, len(f"> {LOAM}"))
+    ]
     assert tuples(transcripts(threads, messages_per_part=3))[1:] == [
         (1, 1, f"<|user|>\n{SAND}\n<|user|>\nNot in winter."),
         (2, 0, "<|user|>\nWrong list."),
