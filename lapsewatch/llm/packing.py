@@ -28,7 +28,7 @@ from lapsewatch.llm.tokenizing import BatchEncoder, SharedTokenizer
 
 _PIECES = (
     "doc_id bigint, start bigint, length bigint, ids binary, doc_tokens bigint, "
-    "sequence_id bigint, offset bigint, tier bigint, step bigint, device bigint"
+    "sequence_id bigint, offset bigint, tier bigint, step bigint, device bigint, document bigint"
 )
 _NUMBERS_PER_SHARD = 1 << 32
 # What a row weighs beside its text, so that short and empty texts can't crowd into one shard.
@@ -67,12 +67,13 @@ def pack(
 
     Every sequence but the last of a shard is exactly as long as its tier, and every step but the
     last is complete. A null or empty text gives only `end_id`. Rows that repeat both id and text
-    are packed once; a null id is an id like any other; other columns are ignored.
+    are packed once; a null id is an id like any other; other columns are ignored; an empty table
+    gives no rows. A text of any length is packed whole, by the one task of its shard.
 
     Returns:
         Per piece: `doc_id`; its `start` and `length` among the document's `doc_tokens`; its `ids`
         as little-endian 32-bit integers; its `sequence_id` and `offset` there; and the sequence's
-        `tier`, `step` and `device`.
+        `tier`, `step` and `device`. `document` is a number that tells apart texts with one id.
     """
     shared = SharedTokenizer(docs.sparkSession, tokenizer)
     shards = row_bytes(docs, _ROW_OVERHEAD) // plan.shard_bytes + 1
@@ -117,6 +118,7 @@ def _pack_shard(rows: pa.Table, encoder: BatchEncoder, end_id: int, plan: Packin
             "tier": tier,
             "step": first_number + step,
             "device": device,
+            "document": first_number + document,
         }
     )
 

@@ -147,12 +147,15 @@ def test_steps_are_even_and_independent_of_the_input_s_partitions(spark):
 
 def test_odd_rows_come_back_whole_from_their_sequences(spark, by_words):
     tokenizer = from_file(queries.PACKING_VOCABULARY)
-    pieces = pack(documents(spark, ODD_ROWS[:-1]), tokenizer, 1)
+    rows = [*ODD_ROWS, (-4, "Another")]
+    pieces = pack(documents(spark, rows), tokenizer, 1)
     joined = {row.sequence_id: np.frombuffer(row.ids, "<u4") for row in sequences(pieces).collect()}
-    restored = {doc_id: [] for doc_id, _ in ODD_ROWS}
+    restored = {}
     for piece in pieces.orderBy(F.col("start")).collect():
-        restored[piece.doc_id] += joined[piece.sequence_id][piece.offset :][: piece.length].tolist()
-    assert restored == {doc_id: [*by_words(text), 1] for doc_id, text in ODD_ROWS[:-1]}
+        ids = joined[piece.sequence_id][piece.offset :][: piece.length].tolist()
+        restored.setdefault(piece.document, [piece.doc_id]).extend(ids)
+    expected = [[doc_id, *by_words(text), 1] for doc_id, text in set(rows)]
+    assert sorted(restored.values(), key=str) == sorted(expected, key=str)
     assert pack(documents(spark, []), tokenizer, 1).isEmpty()
     with pytest.raises(ValueError, match="divide"):
         PackingPlan(tiers=(3, 8))
