@@ -80,7 +80,9 @@ class ByteBpe:
         """Per row of `docs`: `doc_id` and the `ids` of its whole text.
 
         A null or empty text has no ids, bytes that aren't UTF-8 count as U+FFFD, and the name of
-        a special token is ordinary text. Repeated rows and null ids stay; other columns go.
+        a special token is ordinary text. Repeated rows and null ids stay; other columns go; an
+        empty table gives no rows. A text of any length is encoded whole, by a task whose memory is
+        proportional to its number of tokens.
 
         Args:
             docs: The documents.

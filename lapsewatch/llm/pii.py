@@ -165,7 +165,8 @@ def find_pii(
     """Add, or replace, `spans`: each `kind`, `start`, `end` and `score` found in the row's text.
 
     Spans count code points, exclude their end, and come by recognizer and then by start. Spans of
-    different kinds may overlap. A null or empty text has none. Every row stands for itself.
+    different kinds may overlap. A null or empty text has none. Every row stands for itself, and
+    an empty table stays empty. A text of any length is searched whole, in a few times its size.
     """
     return with_fields(docs, F.struct(_spans(whole_text(), recognizers, min_score).alias("spans")))
 

@@ -59,7 +59,9 @@ class QualityRules:
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Add each row's measures and verdict, in place of columns that have the same names.
 
-    A null text counts as empty, and so is rejected. Every row is judged by its own text alone.
+    A null text counts as empty, and so is rejected. Every row is judged by its own text alone, and
+    an empty table stays empty. A text of any length is judged whole, in memory that is proportional
+    to its number of words.
 
     Returns:
         Of the text as given: `n_words`, `word_chars`, `n_symbols`, `n_dup_lines` (lines with a

@@ -46,7 +46,9 @@ def near_duplicate_classes(
 
     Fingerprints link if they differ in at most `max_distance` bits. Copies are searched once,
     however many there are. Repeated rows each get a row. A row without an id links like any other,
-    and its `component_id` is null only if its whole class lacks ids. Other columns are ignored.
+    and its `component_id` is null only if its whole class lacks ids. Other columns are ignored,
+    and an empty table gives no rows. A text of any length is fingerprinted whole, by a task whose
+    memory is proportional to its number of words.
     """
     rows = materialize(fingerprints(docs, shingle_words))
     totals = F.min("doc_id").alias("first_id"), F.count("*").alias("copies")

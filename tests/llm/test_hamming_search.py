@@ -28,6 +28,22 @@ def test_the_index_is_exact_for_scattered_and_clustered_codes(monkeypatch, size,
     distances = np.bitwise_count(asked[:, None] ^ corpus).sum(axis=2, dtype=np.int64)
     expected = np.sort(distances << 32 | np.arange(size), axis=1)[:, :k]
     assert np.array_equal(MultiIndex(corpus).search(asked, k), expected)
+    bounded = MultiIndex(corpus).search(asked, k, np.full(len(asked), 2))
+    assert np.array_equal(bounded, np.where(expected >> 32 <= 2, expected, np.iinfo(np.int64).max))
+
+
+def test_bounds_that_pass_from_wave_to_wave_lose_no_neighbour_or_tie(spark):
+    values = np.random.default_rng(1).integers(1 << 14, size=3_000)
+    corpus = codes(spark, [(n, [value]) for n, value in enumerate(values.tolist())])
+    expected = [
+        (query, other, bits, rank)
+        for query in range(0, 3_000, 50)
+        for rank, (bits, other) in enumerate(
+            sorted(zip(np.bitwise_count(values ^ values[query]).tolist(), range(3_000)))[:5], 1
+        )
+    ]
+    found = nearest_codes(corpus.where("id % 50 = 0"), corpus, 5, shard_words=30)
+    assert tuples(found) == sorted(expected)
 
 
 def test_the_query_has_a_recall_of_one(small):

@@ -86,6 +86,12 @@ def test_one_document_of_each_class_stays(spark, as_on_a_cluster):
     assert tuples(kept, "doc_id", "_salt") == [(doc_id, "extra") for doc_id in ids]
 
 
+def test_of_rows_with_one_id_the_greatest_text_and_then_the_greatest_row_stays(spark):
+    rows = [(1, "a", "z"), (1, "b", "x"), (1, "b", "y"), (2, "b", "z"), (3, "a", "z")]
+    docs = small_table(spark, rows, "doc_id bigint, text string, source string")
+    assert tuples(drop_near_duplicates(docs)) == [(1, "b", "y"), (3, "a", "z")]
+
+
 def test_narrow_ids_and_untyped_null_texts_are_accepted(spark):
     docs = spark.range(3).selectExpr("int(id) AS doc_id", "NULL AS text")
     assert tuples(near_duplicate_classes(docs)) == [(0, 0, 0), (1, 0, 0), (2, 0, 0)]

@@ -3,11 +3,12 @@
 import math
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
 
-from lapsewatch.llm import queries
+from lapsewatch.llm import queries, toxicity
 from lapsewatch.llm.toxicity import FtrlSettings, ToxicityModel
 from lapsewatch.operators.reshape import small_table
 from tests.llm.corpora import ODD_ROWS, documents, invented_words
@@ -75,6 +76,60 @@ def test_one_example_moves_the_bias_by_the_proximal_rule(spark):
     assert score == pytest.approx(1 / (1 + math.exp(-weight)))
 
 
+def plain_features(text: str) -> set[tuple]:
+    words = text.split()
+    pairs = {(a, b, gap) for gap in (1, 2) for a, b in zip(words, words[gap:])}
+    return {(), *zip(words), *pairs}
+
+
+def plain_ftrl(shards: list[list[tuple]], s: FtrlSettings) -> dict[tuple, float]:
+    """What each feature adds to the log-odds, by the textbook loop over dictionaries."""
+    counts = Counter(), Counter()
+    for text, toxic in sum(shards, []):
+        counts[toxic].update(plain_features(text))
+    prior, value = s.prior_examples / (counts[0] + counts[1]).total(), {}
+    for feature, count in (counts[0] + counts[1]).items():
+        harmless, toxic = (of_class[feature] / of_class.total() + prior for of_class in counts)
+        worth = math.log(toxic / harmless) ** 2 * (s.pair_value if len(feature) > 1 else 1)
+        if count > 1 and worth >= 0.01:
+            value[feature] = worth
+    value[()] = 1
+
+    def weight(z: float, n: float) -> float:
+        shrunk = math.copysign(max(abs(z) - s.l1, 0), z)
+        return -shrunk / ((s.beta + math.sqrt(n)) / s.alpha + s.l2)
+
+    shared = {feature: np.zeros(2) for feature in value}
+    for _ in range(s.epochs):
+        before = dict(shared)
+        for examples in shards:
+            state = dict(before)
+            for text, toxic in examples:
+                weights = {f: weight(*state[f]) for f in plain_features(text) & set(value)}
+                chance = 1 / (1 + math.exp(-sum(w * value[f] for f, w in weights.items())))
+                for f, w in weights.items():
+                    g = (chance - toxic) * (s.toxic_weight if toxic else 1) * value[f]
+                    sigma = (math.sqrt(state[f][1] + g * g) - math.sqrt(state[f][1])) / s.alpha
+                    state[f] = state[f] + (g - sigma * w, g * g)
+            shared = {f: shared[f] + state[f] - before[f] for f in value}
+    return {feature: weight(*shared[feature]) * value[feature] for feature in value}
+
+
+def test_scores_match_a_plain_loop_over_many_examples(spark):
+    draw, settings = random.Random(1), FtrlSettings(alpha=0.3, l1=0.5, l2=0.1, shards=3)
+    texts = [" ".join(draw.choices("abcdefghijkl", k=draw.randint(0, 8))) for _ in range(400)]
+    docs = documents(spark, list(enumerate(texts)))
+    toxic = [int(draw.random() < (0.9 if "a" in text else 0.05)) for text in texts[:300]]
+    marks = labels(spark, enumerate(toxic))
+
+    examples = toxicity._examples(docs, marks, settings).selectExpr("*", "spark_partition_id()")
+    shards = [[row[:2] for row in examples.collect() if row[2] == shard] for shard in range(3)]
+    adds = plain_ftrl(shards, settings)
+    margins = np.array([sum(adds.get(f, 0) for f in plain_features(text)) for text in texts])
+    scores = [score for _, score in tuples(ToxicityModel.fit(docs, marks, settings).score(docs))]
+    assert np.allclose(scores, 1 / (1 + np.exp(-margins)), atol=1e-4) and np.ptp(scores) > 0.5
+
+
 def test_odd_rows_and_empty_tables(spark, model):
     scores = model.score(documents(spark, ODD_ROWS)).collect()
     assert len(scores) == len(ODD_ROWS) and all(0 <= row.score < 0.7 for row in scores)
