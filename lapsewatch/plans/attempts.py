@@ -89,12 +89,14 @@ def frequent_counts(counts: DataFrame, frequent: LookupTable) -> DataFrame:
 def count_matrix(counts: DataFrame, frequent: LookupTable) -> DataFrame:
     """`comment_counts` with one row per code: the four named columns, and `FURTHER_COMMENTS`.
 
-    The named columns always exist; that of a rare comment is 0 throughout.
+    The named columns always exist; that of a rare comment is 0 throughout. Other columns of
+    `counts` must depend on the code alone, and stay.
     """
     name, amount, named = F.col("columna"), F.col("gestiones"), NAMED_COMMENTS.values()
     sums = conditional_sums(amount, {each: name == each for each in named})
     further = count_map(F.when(~name.isin(*named), name), amount).alias(FURTHER_COMMENTS)
-    return frequent.join_to(counts).groupBy(CODE).agg(*sums, further)
+    of_program = counts.drop("comentario", "gestiones").columns
+    return frequent.join_to(counts).groupBy(of_program).agg(*sums, further)
 
 
 def lag_profile(export: DataFrame) -> DataFrame:

@@ -127,16 +127,17 @@ def repaired_programs(digests: DataFrame) -> DataFrame:
 def invoiced_comment_counts(export: DataFrame) -> DataFrame:
     """The attempts per invoiced program and comment, which decide the comments' rarity."""
     billing = _usable(program_digests(export)).select(CODE, "facturas", "comentarios")
-    return _comment_counts(materialize(billing))
+    counts = _billed_comment_counts(materialize(billing))
+    return materialize(counts.select(CODE, "comentario", "gestiones"))
 
 
 def _usable(digests: DataFrame) -> DataFrame:
     return programs.sound(digests).where(programs.has_household_size())
 
 
-def _comment_counts(usable: DataFrame) -> DataFrame:
-    invoiced = invoices.pooled_by_program(usable).select(CODE)
-    return materialize(attempts.comment_counts(usable).join(invoiced, CODE))
+def _billed_comment_counts(usable: DataFrame) -> DataFrame:
+    """The invoiced programs' attempts per comment, each with its program's discount features."""
+    return attempts.comment_counts(usable).join(invoices.pooled_by_program(usable), CODE)
 
 
 def _has_usable_fee(settings: FeatureSettings) -> Column:
@@ -152,10 +153,9 @@ def program_features(
     """The features that the export alone gives, for the usable rows of stored digests."""
 
     def billing() -> tuple[LookupTable, DataFrame]:
-        counts = _comment_counts(_usable(digests))
+        counts = materialize(_billed_comment_counts(_usable(digests)))
         frequent = attempts.frequent_comments(counts, settings.comment_share)
-        pooled = invoices.pooled_by_program(_usable(digests))
-        by_code = LookupTable(pooled.join(attempts.count_matrix(counts, frequent), CODE), [CODE])
+        by_code = LookupTable(attempts.count_matrix(counts, frequent), [CODE])
         return by_code, attempts.further_columns(frequent)
 
     repaired, (by_code, columns) = concurrently(

@@ -2,16 +2,18 @@
 
 import json
 from datetime import datetime
+from hashlib import sha256
 
 import pytest
 
 from lapsewatch.jobs import features as jobs
 from lapsewatch.plans import features, households, invoices, programs
 from lapsewatch.plans.attempts import SUCCESS
+from lapsewatch.queries.features import attempt_matrix
 from lapsewatch.schemas import MissingColumnsError
 from lapsewatch.settings import FeatureSettings
 from lapsewatch.storage.outputs import Output
-from tests.made_up import STOP_WORDS, program, table
+from tests.made_up import STOP_WORDS, program, table, write_table
 from tests.support import assert_same_table, tuples
 
 
@@ -33,6 +35,24 @@ def test_a_broken_earliest_row_displaces_its_sound_copy(spark):
     assert tuples(programs.cleaned(export(spark, program(1), broken, program(3))), "fila") == [(3,)]
 
 
+def test_further_comments_are_listed_for_every_invoiced_program(spark, tmp_path):
+    wrong, shouted = "Dirección errada", "DIRECCIÓN ERRADA"
+    rows = [
+        program(1, gestiones_recaudo=attempts_with(wrong, SUCCESS, wrong, shouted)),
+        program(2),
+        program(3, gestiones_recaudo=attempts_with("Sin factura"), cuotas="[]"),
+    ]
+    write_table(tmp_path / "program_export.parquet", "program_export", rows)
+
+    def listed(*counts: int) -> list[tuple]:
+        digests = [sha256(comment.encode()).hexdigest()[:8] for comment in (wrong, shouted)]
+        names = [f"comentario_direccion_errada_{digest}" for digest in digests]
+        return sorted(zip(names, (wrong, shouted), counts))
+
+    found = tuples(attempt_matrix(spark, str(tmp_path)))
+    assert found == [(1, 1, 0, 0, 0, listed(2, 1)), (2, 0, 0, 0, 0, listed(0, 0))]
+
+
 def test_imputation_replaces_both_fees_by_means_that_include_the_row(spark):
     fees = [("10", 20.0), ("30", 40.0), (None, 90.0)]
     rows = [program(n, valor_cuota_1=a, valor_ultima_cuota=b) for n, (a, b) in enumerate(fees)]
