@@ -81,12 +81,11 @@ def synthesize(
     draws = rows.sparkSession.range(1, count + 1).toDF("numero").select(
         "numero",
         F.pmod(random_draw(["numero"], seed), F.lit(points.count()).cast("bigint")).alias("place"),
-        F.pmod(random_draw(["numero"], seed + 1), neighbours).cast("int").alias("choice"),
         random_fraction(["numero"], seed + 2).alias("paso"),
     )
-    started = origins.join_to(draws, "inner").selectExpr(
-        "numero", "id AS origen", "neighbours[choice] AS vecino", "paso", "vector AS start"
-    )
+    choice = F.pmod(random_draw(["numero"], seed + 1), F.size("neighbours")).cast("int")
+    started = origins.join_to(draws, "inner").withColumn("vecino", F.get("neighbours", choice))
+    started = started.selectExpr("numero", "id AS origen", "vecino", "paso", "vector AS start")
     ends = LookupTable(points.toDF("vecino", "end"), ["vecino"], stored=True)
     start, end, step = F.col("start"), F.col("end"), F.col("paso")
     between = [

@@ -49,7 +49,11 @@ class TargetRates:
 
 
 def encode_out_of_fold(
-    features: DataFrame, columns: Sequence[str] = CATEGORIES, folds: int = 5, strength: float = 20
+    features: DataFrame,
+    columns: Sequence[str] = CATEGORIES,
+    keep: Sequence[str] = (),
+    folds: int = 5,
+    strength: float = 20,
 ) -> tuple[DataFrame, TargetRates]:
     """Encode the rows that a model will learn from, without showing any its own label.
 
@@ -57,7 +61,7 @@ def encode_out_of_fold(
     rates and its prior come from the labelled rows of the other folds.
 
     Returns:
-        Every row's `fila`, `label`, `fold` and rates; and the rates with which to score new rows.
+        Every row's `fila`, `label`, `fold`, `keep` and rates; and the rates to score new rows with.
     """
     require_columns(features, ["fila", CODE, "estado", *columns], "the feature table")
     fold = F.pmod(F.coalesce(CODE, "fila"), F.lit(folds)).cast("int")
@@ -77,7 +81,8 @@ def encode_out_of_fold(
     counted = _values(rows, ["label", "fold"], columns).groupBy(_VALUE).agg(*totals)
     table = materialize(counted.select(*_VALUE, F.array(*shrunk).alias("rates")))
 
-    encoded = _as_rates(rows, ["fila", "label", "fold"], columns, table, F.expr("rates[fold]"))
+    kept = ["fila", "label", "fold", *keep]
+    encoded = _as_rates(rows, kept, columns, table, F.expr("rates[fold]"))
     overall = table.select(*_VALUE, F.col("rates")[folds].alias("rate"))
     return encoded, TargetRates(overall, priors[folds], columns)
 

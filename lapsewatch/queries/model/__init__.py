@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lapsewatch.functions.status import churn_label
 from lapsewatch.functions.values import nan_as_null
 from lapsewatch.jobs.estimates import write_target_encoding
-from lapsewatch.model import drift, intervals, metrics, screening, selection
+from lapsewatch.model import drift, intervals, metrics, preparations, screening, selection
 from lapsewatch.model.calibration import calibrate
 from lapsewatch.model.encoding import OrdinalCodes, Scaling
 from lapsewatch.model.explanations import explain
@@ -152,6 +152,11 @@ def compare_classifiers(spark: SparkSession, folder: str) -> DataFrame:
     return selection.compare(_features(spark, folder), _ROW_KEY)
 
 
+def compare_preparations(spark: SparkSession, folder: str) -> DataFrame:
+    """Undersampling against synthetic rows and against target rates, on the same test rows."""
+    return preparations.compare(_features(spark, folder))
+
+
 def leak_free_holdout(spark: SparkSession, folder: str) -> DataFrame:
     """Probabilities from a model without the tenure, on a split that keeps programs whole."""
     scored = selection.score_without_leaks(_features(spark, folder), _ROW_KEY)

@@ -5,6 +5,7 @@ import math
 import numpy as np
 import pytest
 
+from lapsewatch.model import preparations
 from lapsewatch.model.oversampling import oversample
 from lapsewatch.model.splitting import ClassBalanceError
 from lapsewatch.operators import neighbours
@@ -12,6 +13,7 @@ from lapsewatch.operators.neighbours import nearest_neighbours
 from lapsewatch.operators.reshape import small_table
 from lapsewatch.queries.model import oversample_minority
 from lapsewatch.schemas import FEATURES
+from lapsewatch.settings import ModelSettings
 from tests import made_up
 from tests.support import assert_same_table
 
@@ -72,6 +74,14 @@ def test_dirty_rows_give_the_same_draws_in_any_order(dirty):
     assert rows.where("split = 'synthetic'").select("label").distinct().collect() == [(0,)]
 
 
+def test_every_preparation_learns_and_is_tested_on_the_same_rows(small):
+    settings = ModelSettings(trees=3, max_depth=4)
+    scores = preparations.compare(small.read("prepared_features"), settings).toPandas()
+    assert sorted(scores.preparation) == ["oversampled", "target_encoded", "undersampled"]
+    assert len(scores[["test_rows", "cancelados"]].drop_duplicates()) == 1
+    assert (scores.auc > 0.7).all()
+
+
 def test_too_few_rows_of_a_class_are_refused(spark):
     rows = [{"fila": n, "estado": "Activo" if n > 7 else "Inactivo"} for n in range(40)]
     with pytest.raises(ClassBalanceError, match="6 training rows.* 5 inactive"):
