@@ -35,14 +35,14 @@ def signed_windows(
     """Per hash function: the windows' min-hash signatures, and the windows.
 
     In text that repeats itself a minimum recurs, and each recurrence has a subtree up to the same
-    end. All but the first are cut off one period after their window, to keep their total linear.
+    end. All but the first are cut off a little after their window, to keep their total linear.
     """
     for seed in range(hashes):
         values = mix(shingles + seed)
         windows = cartesian_windows(values, bounds, width)
         signatures, period = values[windows.centre], windows.centre + 1 - windows.low
         recurs = (values[windows.low - 1] == signatures) & ~np.isin(windows.low, bounds)
-        shortened = np.minimum(windows.high, windows.end + width + period)
+        shortened = np.minimum(windows.high, windows.end + 2 * width + period)
         yield signatures, windows._replace(high=np.where(recurs, shortened, windows.high))
 
 
