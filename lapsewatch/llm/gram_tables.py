@@ -19,7 +19,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.arrays import binary_column, bounds_of, combine, flat_bytes, run_starts
@@ -34,7 +34,11 @@ _AT_ONCE = 2 * 1024 * 1024
 # It merges the counts that it has received whenever they have doubled, from so many on.
 _MERGED_FROM = 1 << 20
 # So many integers stay in the processor's cache over several passes.
-_CACHED_WORDS = 1 << 13
+_CACHED_WORDS = 12_000
+# In eight encoded bytes, every other group of 7, 14 and 28 bits, and its distance from the last.
+_GAPS = (1, 0x7F007F007F007F00), (2, 0x3FFF00003FFF0000), (4, 0x0FFFFFFF00000000)
+# By an integer's size, the marks on those of its first eight bytes that another follows.
+_CONTINUED = np.array([0x8080808080808080 >> 8 * max(9 - size, 0) for size in range(11)], np.uint64)
 
 Batches = Iterator[pa.RecordBatch]
 Question = Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
@@ -42,43 +46,68 @@ Question = Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
 
 def to_blocks(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One block per row of unsigned integers, each written seven bits to a byte."""
-    sizes = np.ones(len(values), np.uint8)
-    for bits in range(7, int(values.max(initial=0)).bit_length(), 7):
-        sizes += values >= 1 << bits
-    places = bounds_of(sizes)
-    data = np.empty(places[-1], np.uint8)
-    at = places[:-1]
-    while len(at):
-        data[at] = values.astype(np.uint8) | 0x80
-        longer = np.flatnonzero(values > 0x7F)
-        at, values = at[longer] + 1, values[longer] >> 7
-    data[places[1:] - 1] &= 0x7F
-    return binary_column(data, places[bounds])
+    pieces, offsets, written = [np.zeros(0, np.uint8)], np.zeros(len(bounds), np.int64), 0
+    for first in range(0, len(values), _CACHED_WORDS):
+        piece, places = _encoded(values[first : first + _CACHED_WORDS])
+        ending = slice(*bounds.searchsorted([first, first + _CACHED_WORDS], "right"))
+        offsets[ending] = written + places[bounds[ending] - first]
+        pieces.append(piece)
+        written += len(piece)
+    return binary_column(np.concatenate(pieces), offsets)
 
 
 def from_blocks(blocks: pa.Array | pa.ChunkedArray) -> np.ndarray:
     """The integers of all these blocks."""
     data, _ = flat_bytes(blocks)
-    bounds = np.r_[0, np.flatnonzero(data < 0x80) + 1]
-    unaligned = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
-    values = _leading_integers(unaligned[bounds[:-1]])
-    long = np.flatnonzero(np.diff(bounds) > 8)
-    values[long] |= _leading_integers(unaligned[bounds[long] + 8]) << 56
+    values, done, first = np.empty(np.count_nonzero(data < 0x80), np.uint64), 0, 0
+    while done < len(values):
+        piece, read = _decoded(data[first : first + 2 * _CACHED_WORDS])
+        values[done : done + len(piece)] = piece
+        done, first = done + len(piece), first + read
     return values
 
 
-def _leading_integers(words: np.ndarray) -> np.ndarray:
-    """Turn each eight bytes into the integer that they begin with, or into its first 56 bits."""
-    for first in range(0, len(words), _CACHED_WORDS):
-        bits = words[first : first + _CACHED_WORDS]
-        last_bytes = ~bits & 0x8080808080808080
-        bits &= (last_bytes ^ (last_bytes - 1)) & 0x7F7F7F7F7F7F7F7F
-        # Close the gaps between the groups of 7 bits, then between those of 14 and of 28.
-        for gap, mask in (1, 0x7F007F007F007F00), (2, 0x3FFF00003FFF0000), (4, 0x0FFFFFFF00000000):
-            upper = bits & mask
-            bits ^= upper
-            bits |= upper >> gap
-    return words
+def _encoded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of some integers, and each one's bounds in them."""
+    sizes = np.ones(len(values), np.uint8)
+    for bits in range(7, int(values.max()).bit_length(), 7):
+        sizes += (values >= 1 << bits).view(np.uint8)
+    if sizes.max() == 1:
+        return values.astype(np.uint8), np.arange(len(values) + 1)
+    long, sizes = np.flatnonzero(sizes > 8), sizes.astype(np.int64)
+    places, words = bounds_of(sizes), values & (1 << 56) - 1
+    for gap, mask in reversed(_GAPS):
+        words += (words & mask >> gap) * ((1 << gap) - 1)
+    words |= _CONTINUED.take(sizes)
+
+    # The first eight bytes of an integer fall into two aligned words.
+    aligned, at = np.zeros(places[-1] // 8 + 2, "<u8"), places[:-1] >> 3
+    shift = (places[:-1].view(np.uint64) & 7) << 3
+    np.add.at(aligned, at, words << shift)
+    np.add.at(aligned[1:], at, words >> 1 >> (shift ^ 63))
+    data = aligned.view(np.uint8)
+    data[places[long + 1] - 1] = 1
+    data[places[long] + 8] = values[long] >> 56
+    return data[: places[-1]], places
+
+
+def _decoded(data: np.ndarray) -> tuple[np.ndarray, int]:
+    """The integers that end within these bytes, and how many bytes they take."""
+    if (is_last := data < 0x80).all():
+        return data, len(data)
+    bounds = np.flatnonzero(np.concatenate([[True], is_last]))
+    padded = np.concatenate([data, np.zeros(8, np.uint8)])
+    values = np.ndarray(len(data), "<u8", padded, strides=(1,)).take(bounds[:-1])
+    last_bytes = ~values & 0x8080808080808080
+    values &= (last_bytes ^ (last_bytes - 1)) & 0x7F7F7F7F7F7F7F7F
+    for gap, mask in _GAPS:
+        upper = values & mask
+        values ^= upper
+        values |= upper >> gap
+    # A ninth byte is continued only if the highest bit is set, so it holds all the top eight.
+    long = np.flatnonzero(last_bytes == 0)
+    values[long] |= data[bounds[long] + 8].astype(np.uint64) << 56
+    return values, bounds[-1]
 
 
 def context_hashes(contexts: np.ndarray) -> np.ndarray:
@@ -117,9 +146,9 @@ class Trie(NamedTuple):
 
     def pack(self) -> pa.Array:
         """The whole trie as one block."""
-        columns = np.array(self.contexts.shape), self.contexts.ravel(), *self[1:]
-        values = np.concatenate([column.view(np.uint64) for column in columns])
-        return to_blocks(values, np.array([0, len(values)]))
+        columns = np.array(self.contexts.shape), *self.contexts, *self[1:]
+        blocks = [to_blocks(each.view(np.uint64), np.array([0, len(each)])) for each in columns]
+        return pc.binary_join_element_wise(*blocks, b"")
 
     def grams(self, skipped: int = 0) -> np.ndarray:
         """All n-grams, without the first so many words."""
@@ -148,10 +177,15 @@ class Layout:
 
     def locate(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each n-gram's hash and part."""
-        contexts = context_hashes(grams[:-1])
-        hashes = _extended(contexts, grams[-1])
-        deciding = np.where(self.hot_numbers(contexts) < 0, contexts, hashes)
-        return hashes, ((deciding >> 32) * self.parts >> 32).astype(np.min_scalar_type(self.parts))
+        size = grams.shape[1]
+        hashes, parts = np.empty(size, np.uint64), np.empty(size, np.min_scalar_type(self.parts))
+        for first in range(0, size, 4 * _CACHED_WORDS):
+            piece = slice(first, first + 4 * _CACHED_WORDS)
+            contexts = context_hashes(grams[:-1, piece])
+            hashes[piece] = _extended(contexts, grams[-1, piece])
+            deciding = np.where(self.hot_numbers(contexts) < 0, contexts, hashes[piece])
+            parts[piece] = (deciding >> 32) * self.parts >> 32
+        return hashes, parts
 
     @cached_property
     def _hot_index(self) -> pd.Index:
@@ -162,7 +196,8 @@ class Layout:
 class GramTable:
     """A stored table with one packed `Trie` per part.
 
-    No part knows all of a hot context, so `hot_values` has their totals and weights.
+    The `blocks` also have their part's `wave`, by which a scan skips the files of other waves. No
+    part knows all of a hot context, so `hot_values` has their totals and weights.
     """
 
     blocks: DataFrame
@@ -188,7 +223,7 @@ class GramTable:
                     requests = _Distinct.of(question(row, values), layout, wave).blocks()
                     yield requests.append_column("asker", pa.repeat(row["asker"][0], len(requests)))
 
-            held = self.blocks.where(F.col("part") % layout.waves == wave).select("part", "block")
+            held = self.blocks.where(F.col("wave") == wave).select("part", "block")
             both = held.unionByName(askers.mapInArrow(ask, schema), allowMissingColumns=True)
             return _per_group(both, ["part", "asker"], answer, schema)
 
@@ -210,7 +245,7 @@ def count_grams(
     def count(batches: Iterable[pa.RecordBatch]) -> Batches:
         for row, values in _unpacked(batches):
             distinct = _Distinct.of(grams_of(row, values), layout)
-            yield distinct.blocks(np.bincount(distinct.kinds)[distinct.order].view(np.uint64))
+            yield distinct.blocks(distinct.counts())
 
     def add_up(batches: Batches) -> Batches:
         held, limit = [], _MERGED_FROM
@@ -233,6 +268,7 @@ def consult(
     conclude: Callable[[pa.RecordBatch, np.ndarray, list[np.ndarray]], pa.RecordBatch],
     schema: str,
     waves: int,
+    turn: Column,
 ) -> DataFrame:
     """Let each row of a stored table look up n-grams, and store what it makes of the answers.
 
@@ -243,6 +279,7 @@ def consult(
             its count and its context's total, or else 0 and its context's weight.
         schema: The columns that `conclude` returns.
         waves: In how many turns the askers get their answers.
+        turn: A number made from `asker`. Its remainder is the asker's `wave`, which is added.
     """
     shapes = [(table.layout, question) for table, question in questions]
 
@@ -261,46 +298,55 @@ def consult(
             answers = table.answers(askers, question).withColumn("table", F.lit(number))
             rows = rows.unionByName(answers, allowMissingColumns=True)
         for wave in range(waves):
-            due = rows.where(F.pmod(F.xxhash64("asker"), F.lit(waves)) == wave)
-            yield _per_group(due, ["asker", "table", "part"], receive, schema)
+            due = rows.where(F.pmod(turn, F.lit(waves)) == wave)
+            concluded = _per_group(due, ["asker", "table", "part"], receive, schema)
+            yield concluded.withColumn("wave", F.lit(wave))
 
     return store_in_turn(askers.sparkSession, in_waves())
 
 
 class _Distinct(NamedTuple):
-    """The `kinds` of some `grams`, the `order` of these by part, and in it their `parts`."""
+    """Some `grams`, their `parts`, an `order` by part, and in it where a run of equals begins."""
 
     grams: np.ndarray
-    kinds: np.ndarray
-    order: np.ndarray
     parts: np.ndarray
+    order: np.ndarray
+    is_first: np.ndarray
 
     @classmethod
     def of(cls, grams: np.ndarray, layout: Layout, wave: int | None = None) -> "_Distinct":
+        # One sort of plain integers orders by part, by the hash's leading bits and by place. Two
+        # n-grams that share these bits can alternate; they then travel in several runs each.
         hashes, parts = layout.locate(grams)
+        part_bits, places = layout.parts.bit_length(), (1 << len(hashes).bit_length()) - 1
+        keys = parts.astype(np.uint64) << 64 - part_bits
+        keys |= hashes >> part_bits & ~np.uint64(places)
+        keys |= np.arange(len(keys), dtype=np.uint32)
         if wave is not None and layout.waves > 1:
-            due = np.flatnonzero(parts % layout.waves == wave)
-            grams, hashes, parts = grams.take(due, axis=1), hashes[due], parts[due]
-        kinds, distinct = pd.factorize(hashes)
-        part_of_kind = np.empty(len(distinct), parts.dtype)
-        part_of_kind[kinds] = parts
-        order = np.argsort(part_of_kind, kind="stable")
-        return cls(grams, kinds, order, part_of_kind[order])
+            keys = keys.compress(parts % layout.waves == wave)
+        keys.sort()
+        keys &= places
+        order = keys.view(np.int64)
+        return cls(grams, parts, order, run_starts(hashes.take(order)))
+
+    def counts(self) -> np.ndarray:
+        """The length of each run."""
+        return np.diff(np.flatnonzero(np.append(self.is_first, True))).view(np.uint64)
 
     def blocks(self, *amounts: np.ndarray) -> pa.RecordBatch:
-        """`BLOCKS` of the distinct n-grams, each followed by its amounts."""
-        example = np.empty_like(self.order)
-        example[self.kinds] = np.arange(len(self.kinds))
-        rows = np.column_stack([*self.grams.take(example[self.order], axis=1), *amounts])
-        starts = np.flatnonzero(run_starts(self.parts))
+        """`BLOCKS` with the n-gram of each run, followed by its amounts."""
+        examples = self.order.compress(self.is_first)
+        rows = np.column_stack([*self.grams.take(examples, axis=1), *amounts])
+        parts = self.parts.take(examples)
+        starts = np.flatnonzero(run_starts(parts))
         blocks = to_blocks(rows.ravel(), np.append(starts, len(rows)) * rows.shape[1])
-        return pa.record_batch({"part": self.parts[starts].astype(np.int32), "block": blocks})
+        return pa.record_batch({"part": parts[starts].astype(np.int32), "block": blocks})
 
     def places(self) -> np.ndarray:
         """Where each of the n-grams is in `blocks`."""
-        place = np.empty_like(self.order)
-        place[self.order] = np.arange(len(place))
-        return place[self.kinds]
+        places = np.empty(len(self.order), np.int32)
+        places[self.order] = self.is_first.astype(np.int32).cumsum(dtype=np.int32) - 1
+        return places
 
 
 class _Part:

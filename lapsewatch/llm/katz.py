@@ -23,7 +23,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.arrays import bounds_of, list_column, ranges, text_chunks
+from lapsewatch.llm.arrays import bounds_of, list_column, ranges, row_numbers, text_chunks
 from lapsewatch.llm.corpus import ids_and_texts
 from lapsewatch.llm.gram_tables import (
     BLOCKS,
@@ -151,7 +151,7 @@ class KatzModel:
                 below = self.tables[-1], self.statistics[-1]
                 table = _normalized(counted, layout, statistics, *below)
             else:
-                blocks = store(counted.select("part", "block"))
+                blocks = store(counted.selectExpr("part", "block", "0 AS wave"))
                 table = GramTable(blocks, layout, np.zeros((2, 1), np.uint64))
             self.tables.append(table)
             self.statistics.append(statistics)
@@ -199,7 +199,8 @@ class KatzModel:
             return pa.record_batch(sizes | sums)
 
         questions = [(table, partial(question, n=table.layout.n)) for table in self.tables]
-        scores = consult(corpus, questions, conclude, _SCORES, self.tables[-1].layout.waves)
+        turns = self.tables[-1].layout.waves, F.xxhash64("asker")
+        scores = consult(corpus, questions, conclude, _SCORES, *turns).drop("wave")
         return scores.withColumn("perplexity", F.pow(10.0, -F.col("score") / F.col("n_tokens")))
 
     def save(self, folder: str) -> None:
@@ -220,7 +221,8 @@ class KatzModel:
         (numbered,) = spark.read.parquet(f"{folder}/words").first()
         model = cls(np.frombuffer(numbered, np.uint64), [], [])
         for row in sorted(spark.read.parquet(f"{folder}/summary").collect()):
-            blocks = spark.read.schema(BLOCKS).parquet(f"{folder}/grams-{row.n}")
+            stored = spark.read.schema(BLOCKS).parquet(f"{folder}/grams-{row.n}")
+            blocks = stored.withColumn("wave", F.col("part") % row.waves)
             hot = np.frombuffer(row.hot, np.uint64).reshape(3, -1)
             layout = Layout(row.n, row.parts, hot[0], row.waves)
             model.tables.append(GramTable(blocks, layout, hot[1:]))
@@ -323,7 +325,9 @@ def _normalized(
         chances = lower.discounted(counts, totals) if layout.n > 2 else lower.smoothed(counts)
         scaled = own.freed_of(trie.counts) / _COUNT_UNIT, chances / _PROBABILITY_UNIT
         amounts = [trie.counts, *[np.rint(amount).astype(np.uint64) for amount in scaled]]
-        sums = np.add.reduceat(amounts, bounds_of(trie.sizes)[:-1], axis=1)
+        sums, context = np.zeros((3, len(trie.sizes)), np.uint64), row_numbers(trie.sizes)
+        for per_context, amount in zip(sums, amounts):
+            np.add.at(per_context, context, amount)
         totals, weights = _backoff_weights(sums)
 
         hot = layout.hot_numbers(context_hashes(trie.contexts))
@@ -334,7 +338,7 @@ def _normalized(
 
     askers = counted.selectExpr("bigint(part) AS asker", "part", "block")
     schema = f"{BLOCKS}, shares array<array<bigint>>"
-    blocks = consult(askers, [(shorter, suffixes)], weigh, schema, layout.waves)
+    blocks = consult(askers, [(shorter, suffixes)], weigh, schema, layout.waves, F.col("asker"))
 
     share = F.col("col")
     by_context = blocks.select(F.explode("shares")).groupBy(share[0])

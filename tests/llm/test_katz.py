@@ -5,6 +5,7 @@ import random
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
+from itertools import pairwise
 
 import numpy as np
 import pytest
@@ -91,6 +92,18 @@ def test_blocks_hold_any_integers(rows):
     assert [from_blocks(blocks[i : i + 1]).tolist() for i in range(len(rows))] == rows
 
 
+def test_long_blocks_equal_a_plain_encoding():
+    def plain(value: int) -> bytes:
+        return bytes([value]) if value < 0x80 else bytes([value & 0x7F | 0x80]) + plain(value >> 7)
+
+    draw = random.Random(1)
+    values = [draw.getrandbits(draw.randint(1, 64)) for _ in range(30_000)] + [5] * 60_000
+    bounds = [0, 0, 1, 12_000, 12_000, 24_001, 50_000, len(values), len(values)]
+    blocks = to_blocks(np.array(values, np.uint64), np.array(bounds))
+    assert blocks.to_pylist() == [b"".join(map(plain, values[a:b])) for a, b in pairwise(bounds)]
+    assert from_blocks(blocks).tolist() == values
+
+
 def test_discounts_free_exactly_the_mass_of_the_singletons():
     frequency = {1: 1000, 2: 300, 3: 150, 4: 90, 5: 60, 6: 45}
     discounts = good_turing_discounts(frequency)
