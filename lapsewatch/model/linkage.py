@@ -5,6 +5,7 @@ holder, and with a chance *u* if they aren't. Both are fitted by EM on the count
 patterns, so the pairs are read once however many steps that takes.
 """
 
+from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -56,16 +57,18 @@ class MatchWeights(NamedTuple):
     u: np.ndarray
 
     @classmethod
-    def fit(cls, people: DataFrame, pairs: DataFrame) -> "MatchWeights":
+    def fit(cls, people: DataFrame, counted: Iterable[Sequence]) -> "MatchWeights":
         """Fit the weights on stored `profiles` and their `candidate_pairs`.
 
+        These come `counted`: each pattern of `AGREEMENTS` is followed by its number of pairs.
+
         The candidates were chosen for agreeing, and alone would make agreement look like no
         evidence. So all other pairs count too, as non-matches; how often these agree follows from
         the values' frequencies. A missing field tells nothing, and agreeing never speaks against a
         match.
         """
         size, (comparable, agreeing) = people.count(), _agreement_of_all_pairs(people)
-        patterns = np.array(sorted(pairs.groupBy(*AGREEMENTS).count().collect(), key=str), float)
+        patterns = np.array(sorted(map(tuple, counted), key=str), float)
         patterns = patterns.reshape(-1, len(FIELDS) + 1)
         agrees, differs, counts = patterns[:, :-1] == 1, patterns[:, :-1] == 0, patterns[:, -1]
 
@@ -98,7 +101,7 @@ def link_holders(export: DataFrame, stop_words: frozenset[str]) -> tuple[DataFra
     """The export's `candidate_pairs`, each with its match `probability`, and the weights."""
     people = materialize(profiles(export, stop_words))
     pairs = materialize(candidate_pairs(people))
-    weights = MatchWeights.fit(people, pairs)
+    weights = MatchWeights.fit(people, pairs.groupBy(*AGREEMENTS).count().collect())
     return pairs.withColumn("probability", weights.probability()), weights
 
 
