@@ -21,6 +21,7 @@ from lapsewatch.plans.programs import CODE
 from lapsewatch.plans.updates import CUTOFF
 from lapsewatch.session import concurrently
 from lapsewatch.settings import FeatureSettings
+from lapsewatch.sources.tables import Tables
 from lapsewatch.storage.outputs import Output
 from lapsewatch.storage.scratch import materialize
 from lapsewatch.storage.upserts import UpsertTable
@@ -39,9 +40,20 @@ class Delivery(NamedTuple):
     rows: DataFrame
 
 
-def first_delivery(export: DataFrame) -> Delivery:
-    """The full export with which a stored table starts."""
-    return Delivery(f"{_FIRST}-{_fingerprint_of(export)}", updates.as_first_export(export))
+def table_fingerprint(tables: Tables, name: str, folder: str) -> str:
+    """A mark of an input table's content, which is noted in `folder` beside one of its file list.
+
+    So the rows are read again only when a file's name, size or time of change is new.
+    """
+    notes, listing = Output(tables.spark, f"{folder}/{name}"), _fingerprint_of(tables.files(name))
+    if not notes.has(f"{listing}-*"):
+        notes.write({}, f"{listing}-{_fingerprint_of(tables.read(name))}")
+    return next(notes.commits(f"{listing}-*")).label.removeprefix(f"{listing}-")
+
+
+def first_delivery(export: DataFrame, mark: str | None = None) -> Delivery:
+    """The full export with which a stored table starts. Its `table_fingerprint` saves a pass."""
+    return Delivery(f"{_FIRST}-{mark or _fingerprint_of(export)}", updates.as_first_export(export))
 
 
 def later_deliveries(later: DataFrame) -> list[Delivery]:
@@ -129,15 +141,22 @@ class FeatureStore:
     stop_words: frozenset[str]
     settings: FeatureSettings = FeatureSettings()
 
-    def create(self, export: DataFrame, roster: DataFrame) -> DataFrame:
+    def create(
+        self,
+        export: DataFrame,
+        roster: DataFrame,
+        export_mark: str | None = None,
+        roster_mark: str | None = None,
+    ) -> DataFrame:
         """Store the first export's feature table, and return it.
 
         Whatever is stored from the same inputs and settings is used again, and the rest is rebuilt.
-        After another first export, `refresh` needs all later exports anew.
+        After another first export, `refresh` needs all later exports anew. An input whose
+        `table_fingerprint` is given isn't read unless it has changed.
         """
         digests, profiles, tables = map(self._output, ("first_digests", "profiles", "features"))
-        export_mark = _fingerprint_of(export)
-        roster_mark = f"{_fingerprint_of(roster)}-{self._settings_mark()}"
+        export_mark = export_mark or _fingerprint_of(export)
+        roster_mark = f"{roster_mark or _fingerprint_of(roster)}-{self._settings_mark()}"
 
         def store_digests() -> None:
             if digests.last_label() != export_mark:

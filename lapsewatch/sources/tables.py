@@ -22,6 +22,11 @@ class Tables:
         require_columns(self.spark.read.parquet(path), TABLES[name].names, name)
         return self.spark.read.schema(TABLES[name]).parquet(path)
 
+    def files(self, name: str) -> DataFrame:
+        """The `path`, `modificationTime` and `length` of the table's files, none being opened."""
+        reader = self.spark.read.format("binaryFile").option("recursiveFileLookup", True)
+        return reader.load(f"{self.folder}/{name}.parquet").drop("content")
+
     def read_spread(self, name: str) -> DataFrame:
         """`read`, for a job that decodes every row: a small table, too, keeps all cores busy."""
         return spread(self.read(name))

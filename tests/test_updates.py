@@ -10,8 +10,9 @@ from lapsewatch.plans.features import FIXED_COLUMNS
 from lapsewatch.queries.definitions import definition
 from lapsewatch.queries.updates import refresh_feature_table
 from lapsewatch.settings import FeatureSettings
+from lapsewatch.sources.tables import Tables
 from lapsewatch.storage.outputs import Output
-from tests.made_up import STOP_WORDS, program, table
+from tests.made_up import STOP_WORDS, program, table, write_table
 from tests.support import assert_same_table, connect, run_sql, tuples
 
 JOBS = {"merge_program_updates": updates.merge_exports, "status_history": updates.extend_history}
@@ -111,3 +112,23 @@ def test_a_stored_table_refuses_another_first_export(spark, tmp_path, name):
     start_with(10.0)
     with pytest.raises(updates.ChangedExportError):
         start_with(20.0)
+
+
+def test_an_input_is_hashed_again_only_when_its_files_change(spark, tmp_path, monkeypatch):
+    tables, reads, read = Tables(spark, str(tmp_path)), [], Tables.read
+    monkeypatch.setattr(Tables, "read", lambda self, name: reads.append(name) or read(self, name))
+
+    def deliver(file_name: str, *rows: dict) -> None:
+        write_table(tmp_path / "program_export.parquet" / file_name, "program_export", list(rows))
+
+    def mark() -> str:
+        return updates.table_fingerprint(tables, "program_export", f"{tmp_path}/inputs")
+
+    deliver("a.parquet", program(1))
+    first = mark()
+    assert mark() == first and len(reads) == 1
+    deliver("b.parquet")
+    assert mark() == first and len(reads) == 2
+    assert first_delivery(read(tables, "program_export")).label.endswith(f"-{first}")
+    deliver("b.parquet", program(2))
+    assert mark() != first
