@@ -6,8 +6,10 @@ from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrame
 
 from lapsewatch.jobs import churn
+from lapsewatch.queries.runs import publish_retention_list
 from lapsewatch.session import concurrently, session_builder
 from lapsewatch.sources.tables import Tables
 from tests import made_up
@@ -57,8 +59,8 @@ def tables(request) -> Tables:
 
 
 @pytest.fixture(scope="session")
-def full_runs(small, tmp_path_factory) -> dict[str, churn.ChurnRun]:
-    """A run with the production model from each kind of input. They take minutes, side by side."""
+def full_runs(small, tmp_path_factory) -> dict[str, churn.ChurnRun | DataFrame]:
+    """A production run from each kind of input, and the retention list. Each takes minutes."""
     workbooks = small.read("export_workbooks"), small.read("roster_workbooks"), small.stop_words()
     jobs = {
         "features": partial(churn.run_from_features, small.read("prepared_features")),
@@ -67,7 +69,8 @@ def full_runs(small, tmp_path_factory) -> dict[str, churn.ChurnRun]:
     }
     day = date(2024, 1, 15)
     runs = [partial(job, str(tmp_path_factory.mktemp(name)), day) for name, job in jobs.items()]
-    return dict(zip(jobs, concurrently(small.spark, runs)))
+    runs.append(partial(publish_retention_list, small.spark, small.folder))
+    return dict(zip([*jobs, "retention_list"], concurrently(small.spark, runs)))
 
 
 @pytest.fixture

@@ -26,6 +26,16 @@ def test_runs_are_accurate_and_selective(full_runs, source, recall, most_flagged
     assert 0.05 <= run.active.agg(F.avg("results")).first()[0] <= most_flagged
 
 
+def test_the_retention_list_is_selective_and_reads_back_whole(full_runs):
+    rows = full_runs["retention_list"].toPandas()
+    assert rows.listed.equals((rows.label == 0) & (rows.probability > 0.7))
+    assert (rows.entradas == rows.groupby("codigo_programa").listed.transform("sum")).all()
+    assert 0.03 <= rows[rows.label == 0].listed.mean() <= 0.35
+    test = rows[rows.split == "test"]
+    ranks, positives = test.probability.rank()[test.label == 1], test.label.sum()
+    assert (ranks.mean() - (positives + 1) / 2) / (len(test) - positives) >= 0.60
+
+
 def test_flagged_programs_cancel_more_often(full_runs, small):
     backtest = churn.backtest(full_runs["tables"].outputs, small.read("program_updates"))
     cancelling = shares(backtest.read("outcomes"), by="flagged", of="cancelado")
