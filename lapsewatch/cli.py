@@ -99,7 +99,7 @@ def promote(spark: SparkSession, args: Namespace) -> None:
 
 
 def estimate(spark: SparkSession, args: Namespace) -> None:
-    """Estimate tenures, missing fees, the tone of notes, holder matches or category rates."""
+    """Fit one of the small models, and write its estimates with how good they are."""
     tables = Tables(spark, args.tables)
     if args.subject == "tenures":
         built = features.write_feature_table(*tables.raw_inputs(), f"{args.output}/features")
@@ -111,6 +111,10 @@ def estimate(spark: SparkSession, args: Namespace) -> None:
     elif args.subject == "matches":
         export = tables.read("program_export")
         estimates.write_holder_matches(export, tables.stop_words(), args.output)
+    elif args.subject == "customers":
+        estimates.write_customers(tables.read("program_export"), tables.stop_words(), args.output)
+    elif args.subject == "scorecard":
+        estimates.write_scorecard(tables.read("prepared_features"), args.output)
     else:
         estimates.write_target_encoding(tables.read("prepared_features"), args.output)
 
@@ -143,14 +147,18 @@ def apply_updates(spark: SparkSession, args: Namespace) -> None:
     tables = Tables(spark, args.tables)
     export, roster, stop_words = tables.raw_inputs()
     later = updates.later_deliveries(tables.read("program_updates"))
-    deliveries = [updates.first_delivery(export), *later]
+    export_mark, roster_mark = (
+        updates.table_fingerprint(tables, name, f"{args.output}/inputs")
+        for name in ("program_export", "member_roster")
+    )
+    deliveries = [updates.first_delivery(export, export_mark), *later]
     for name, apply in (("current", updates.merge_exports), ("history", updates.extend_history)):
         table = apply(spark, deliveries, f"{args.output}/{name}")
         if args.compact:
             table.compact()
     settings = _settings(FeatureSettings, args)
     store = updates.FeatureStore(spark, f"{args.output}/features", stop_words, settings)
-    store.create(export, roster)
+    store.create(export, roster, export_mark, roster_mark)
     store.refresh(later)
 
 
@@ -225,7 +233,9 @@ def _parser() -> argparse.ArgumentParser:
         "kind": {"choices": [*_LAYOUTS, "features"]},
         "layout": {"choices": list(_LAYOUTS)},
         "job": {"choices": ["programs", "invoices", "cancellations", "households"]},
-        "subject": {"choices": ["tenures", "fees", "tones", "matches", "rates"]},
+        "subject": {
+            "choices": ["tenures", "fees", "tones", "matches", "customers", "scorecard", "rates"]
+        },
         "--tables": path("folder with the input tables, each as <name>.parquet"),
         "--exports": path("folder of ODS program exports"),
         "--rosters": path("folder of XLSX member rosters"),

@@ -3,13 +3,19 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lapsewatch.model.fees import predict_fees
 from lapsewatch.model.linkage import link_holders
+from lapsewatch.model.metrics import ranking_scores
+from lapsewatch.model.resolution import resolve_holders
+from lapsewatch.model.scorecard import Scorecard
+from lapsewatch.model.splitting import TRAIN, UNUSED, labelled, with_split
 from lapsewatch.model.survival import WeibullModel, lifetimes
 from lapsewatch.model.target_encoding import encode_out_of_fold
 from lapsewatch.model.tone import learn_tone
-from lapsewatch.settings import FeatureSettings
+from lapsewatch.plans.programs import CODE
+from lapsewatch.settings import FeatureSettings, ModelSettings
 from lapsewatch.storage.outputs import Output
 
 log = logging.getLogger(__name__)
@@ -43,6 +49,26 @@ def write_holder_matches(export: DataFrame, stop_words: frozenset[str], folder:
     return _written(folder, "weights", pairs=pairs, weights=weights.table(export.sparkSession))
 
 
+def write_customers(export: DataFrame, stop_words: frozenset[str], folder: str) -> Output:
+    """Write the holder profiles as numbered `customers`, and the fields' `weights`."""
+    rows, weights = resolve_holders(export, stop_words)
+    return _written(folder, "weights", customers=rows, weights=weights.table(export.sparkSession))
+
+
+def write_scorecard(
+    features: DataFrame, folder: str, settings: ModelSettings = ModelSettings()
+) -> Output:
+    """Write a `card` from a run's training rows, the scored `rows`, and each split's `scores`."""
+    rows = with_split(labelled(features), ["fila"], settings)
+    card = Scorecard.fit(rows.where(F.col("split") == TRAIN), settings.features)
+    scored = card.score(rows, settings.threshold).select(
+        "fila", CODE, "label", "split", "puntos", "probability", "prediction"
+    )
+    scores = ranking_scores(scored.where(F.col("split") != UNUSED), ["split"])
+    lines = card.table(features.sparkSession)
+    return _written(folder, "scores", card=lines, rows=scored, scores=scores)
+
+
 def write_fee_estimates(
     export: DataFrame, folder: str, settings: FeatureSettings = FeatureSettings()
 ) -> Output:

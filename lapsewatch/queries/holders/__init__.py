@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.model.linkage import link_holders
+from lapsewatch.model.resolution import resolve_holders
 from lapsewatch.plans import holders, sketches
 from lapsewatch.sources.tables import Tables
 
@@ -31,6 +32,12 @@ def holder_match_probability(spark: SparkSession, folder: str) -> DataFrame:
     return pairs
 
 
+def resolved_holders(spark: SparkSession, folder: str) -> DataFrame:
+    """Each holder profile's customer, by chains of matches that are at least 90% likely."""
+    tables = Tables(spark, folder)
+    return resolve_holders(tables.read("program_export"), tables.stop_words()).customers
+
+
 def holder_winback(spark: SparkSession, folder: str) -> DataFrame:
     """For each cancellation, the next program that the same holder applied for."""
     return holders.winbacks(Tables(spark, folder).read("program_export"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.status import churn_label
 from lapsewatch.functions.values import nan_as_null
-from lapsewatch.jobs.estimates import write_target_encoding
+from lapsewatch.jobs.estimates import write_scorecard, write_target_encoding
 from lapsewatch.model import drift, intervals, metrics, preparations, screening, selection
 from lapsewatch.model.calibration import calibrate
 from lapsewatch.model.encoding import OrdinalCodes, Scaling
@@ -131,6 +131,16 @@ def logistic_churn_coefficients(spark: SparkSession, folder: str) -> DataFrame:
     return screening.logistic_coefficients(_features(spark, folder))
 
 
+def churn_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """The points that AdaBoost gives each range or value of a feature, to be added up by hand."""
+    return write_scorecard(_features(spark, folder), scratch_folder(spark, "card")).read("card")
+
+
+def scorecard_predictions(spark: SparkSession, folder: str) -> DataFrame:
+    """Every labelled row's points on that card, with their probability and prediction."""
+    return write_scorecard(_features(spark, folder), scratch_folder(spark, "card")).read("rows")
+
+
 def principal_components(spark: SparkSession, folder: str) -> DataFrame:
     """The directions in which the numbers vary together, to spot redundant ones."""
     return screening.principal_components(_features(spark, folder))
