@@ -29,6 +29,8 @@ from lapsewatch.operators.joins import lookup
 from lapsewatch.operators.ordered import OrderedGroups, sum_before
 
 _GROWTH = 16
+# Every open passage meets the first tile, whose first few holders settle most. So it is smaller.
+_FIRST_TILE_SHARE = 0.25
 _STRETCH = ["doc_id", "start"]
 _WINDOWS = "signature bigint, doc_id bigint, start bigint, centre int, low int, high int"
 _QUESTIONS = (
@@ -146,7 +148,7 @@ def _ranked_holders(
     size = piece_weight().alias("size")
     with staged(firsts.select("signature", *content, "first.*", size)) as distinct:
         ordered = OrderedGroups.of(distinct, ["signature"], [*_STRETCH, "centre", "size"])
-    tile = F.floor(F.col("before") / MEETING_WORDS)
+    tile = F.floor(F.col("before") / MEETING_WORDS + 1 - _FIRST_TILE_SHARE)
     return store(ordered.with_running(before=sum_before("size")).rows().withColumn("tile", tile))
 
 
