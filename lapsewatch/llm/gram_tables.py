@@ -22,7 +22,8 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.arrays import binary_column, bounds_of, combine, flat_bytes, run_starts
+from lapsewatch.llm.arrays import bounds_of, combine, run_starts
+from lapsewatch.llm.blocks import block_bounds, from_blocks, to_blocks
 from lapsewatch.llm.stages import store_in_turn
 
 BLOCKS = "part int, block binary"
@@ -33,83 +34,13 @@ NEUTRAL_WEIGHT = np.float64(1).view(np.uint64)
 _AT_ONCE = 2 * 1024 * 1024
 # It merges the counts that it has received whenever they have doubled, from so many on.
 _MERGED_FROM = 1 << 20
-# So many integers stay in the processor's cache over several passes.
-_CACHED_WORDS = 12_000
-# In eight encoded bytes, every other group of 7, 14 and 28 bits, and its distance from the last.
-_GAPS = (1, 0x7F007F007F007F00), (2, 0x3FFF00003FFF0000), (4, 0x0FFFFFFF00000000)
-# By an integer's size, the marks on those of its first eight bytes that another follows.
-_CONTINUED = np.array([0x8080808080808080 >> 8 * max(9 - size, 0) for size in range(11)], np.uint64)
+# So many n-grams stay in the processor's cache over several passes.
+_CACHED_GRAMS = 48_000
 
 Batches = Iterator[pa.RecordBatch]
 Question = Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
 
 
-def to_blocks(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
-    """One block per row of unsigned integers, each written seven bits to a byte."""
-    pieces, offsets, written = [np.zeros(0, np.uint8)], np.zeros(len(bounds), np.int64), 0
-    for first in range(0, len(values), _CACHED_WORDS):
-        piece, places = _encoded(values[first : first + _CACHED_WORDS])
-        ending = slice(*bounds.searchsorted([first, first + _CACHED_WORDS], "right"))
-        offsets[ending] = written + places[bounds[ending] - first]
-        pieces.append(piece)
-        written += len(piece)
-    return binary_column(np.concatenate(pieces), offsets)
-
-
-def from_blocks(blocks: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """The integers of all these blocks."""
-    data, _ = flat_bytes(blocks)
-    values, done, first = np.empty(np.count_nonzero(data < 0x80), np.uint64), 0, 0
-    while done < len(values):
-        piece, read = _decoded(data[first : first + 2 * _CACHED_WORDS])
-        values[done : done + len(piece)] = piece
-        done, first = done + len(piece), first + read
-    return values
-
-
-def _encoded(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of some integers, and each one's bounds in them."""
-    sizes = np.ones(len(values), np.uint8)
-    for bits in range(7, int(values.max()).bit_length(), 7):
-        sizes += (values >= 1 << bits).view(np.uint8)
-    if sizes.max() == 1:
-        return values.astype(np.uint8), np.arange(len(values) + 1)
-    long, sizes = np.flatnonzero(sizes > 8), sizes.astype(np.int64)
-    places, words = bounds_of(sizes), values & (1 << 56) - 1
-    for gap, mask in reversed(_GAPS):
-        words += (words & mask >> gap) * ((1 << gap) - 1)
-    words |= _CONTINUED.take(sizes)
-
-    # The first eight bytes of an integer fall into two aligned words.
-    aligned, at = np.zeros(places[-1] // 8 + 2, "<u8"), places[:-1] >> 3
-    shift = (places[:-1].view(np.uint64) & 7) << 3
-    np.add.at(aligned, at, words << shift)
-    np.add.at(aligned[1:], at, words >> 1 >> (shift ^ 63))
-    data = aligned.view(np.uint8)
-    data[places[long + 1] - 1] = 1
-    data[places[long] + 8] = values[long] >> 56
-    return data[: places[-1]], places
-
-
-def _decoded(data: np.ndarray) -> tuple[np.ndarray, int]:
-    """The integers that end within these bytes, and how many bytes they take."""
-    if (is_last := data < 0x80).all():
-        return data, len(data)
-    bounds = np.flatnonzero(np.concatenate([[True], is_last]))
-    padded = np.concatenate([data, np.zeros(8, np.uint8)])
-    values = np.ndarray(len(data), "<u8", padded, strides=(1,)).take(bounds[:-1])
-    last_bytes = ~values & 0x8080808080808080
-    values &= (last_bytes ^ (last_bytes - 1)) & 0x7F7F7F7F7F7F7F7F
-    for gap, mask in _GAPS:
-        upper = values & mask
-        values ^= upper
-        values |= upper >> gap
-    # A ninth byte is continued only if the highest bit is set, so it holds all the top eight.
-    long = np.flatnonzero(last_bytes == 0)
-    values[long] |= data[bounds[long] + 8].astype(np.uint64) << 56
-    return values, bounds[-1]
-
-
 def context_hashes(contexts: np.ndarray) -> np.ndarray:
     """The hash of each context, which is 0 for the empty one."""
     return combine(contexts) if len(contexts) else np.zeros(contexts.shape[1], np.uint64)
@@ -147,8 +78,8 @@ class Trie(NamedTuple):
     def pack(self) -> pa.Array:
         """The whole trie as one block."""
         columns = np.array(self.contexts.shape), *self.contexts, *self[1:]
-        blocks = [to_blocks(each.view(np.uint64), np.array([0, len(each)])) for each in columns]
-        return pc.binary_join_element_wise(*blocks, b"")
+        values = np.concatenate([column.view(np.uint64) for column in columns])
+        return to_blocks(values, np.array([0, len(values)]))
 
     def grams(self, skipped: int = 0) -> np.ndarray:
         """All n-grams, without the first so many words."""
@@ -179,8 +110,8 @@ class Layout:
         """Each n-gram's hash and part."""
         size = grams.shape[1]
         hashes, parts = np.empty(size, np.uint64), np.empty(size, np.min_scalar_type(self.parts))
-        for first in range(0, size, 4 * _CACHED_WORDS):
-            piece = slice(first, first + 4 * _CACHED_WORDS)
+        for first in range(0, size, _CACHED_GRAMS):
+            piece = slice(first, first + _CACHED_GRAMS)
             contexts = context_hashes(grams[:-1, piece])
             hashes[piece] = _extended(contexts, grams[-1, piece])
             deciding = np.where(self.hot_numbers(contexts) < 0, contexts, hashes[piece])
@@ -372,9 +303,7 @@ class _Part:
         rows = self._grams.get_indexer(_extended(contexts, grams[-1]))
         answers, unseen = self._values.take(rows, axis=0), np.flatnonzero(rows < 0)
         answers[unseen, 1] = self._weights[self._contexts.get_indexer(contexts[unseen])]
-        data, bounds = flat_bytes(requests)
-        asked = np.flatnonzero(data < 0x80).searchsorted(bounds) // self._n
-        return to_blocks(answers.ravel(), 2 * asked)
+        return to_blocks(answers.ravel(), block_bounds(requests) // self._n * 2)
 
 
 def _extended(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:

@@ -24,6 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.llm.arrays import bounds_of, list_column, ranges, row_numbers, text_chunks
+from lapsewatch.llm.blocks import to_blocks
 from lapsewatch.llm.corpus import ids_and_texts
 from lapsewatch.llm.gram_tables import (
     BLOCKS,
@@ -34,7 +35,6 @@ from lapsewatch.llm.gram_tables import (
     consult,
     context_hashes,
     count_grams,
-    to_blocks,
 )
 from lapsewatch.llm.stages import staged, store
 from lapsewatch.llm.words import Words

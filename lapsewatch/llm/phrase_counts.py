@@ -28,7 +28,7 @@ from lapsewatch.llm.arrays import (
     run_starts,
     text_chunks,
 )
-from lapsewatch.llm.gram_tables import from_blocks, to_blocks
+from lapsewatch.llm.blocks import from_blocks, to_blocks
 from lapsewatch.llm.words import Words
 
 UNKNOWN_LANGUAGE = "und"

@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 
 from lapsewatch.llm import katz, queries
 from lapsewatch.llm.arrays import bounds_of
-from lapsewatch.llm.gram_tables import from_blocks, to_blocks
+from lapsewatch.llm.blocks import block_bounds, from_blocks, to_blocks
 from lapsewatch.llm.katz import KatzModel, good_turing_discounts
 from tests.llm.corpora import ODD_ROWS, documents, lower_words
 from tests.support import assert_same_table, tuples
@@ -93,15 +93,20 @@ def test_blocks_hold_any_integers(rows):
 
 
 def test_long_blocks_equal_a_plain_encoding():
-    def plain(value: int) -> bytes:
-        return bytes([value]) if value < 0x80 else bytes([value & 0x7F | 0x80]) + plain(value >> 7)
+    def plain(left: list[int]) -> bytes:
+        pieces = [len(left).to_bytes(4, "little")]
+        for size, limit in (1, 2**7), (1, 2**7), (1, 2**7), (2, 2**15), (4, 2**28):
+            pieces += [(v % limit + limit * (v >= limit)).to_bytes(size, "little") for v in left]
+            left = [v // limit for v in left if v >= limit]
+        return b"".join(pieces)
 
     draw = random.Random(1)
     values = [draw.getrandbits(draw.randint(1, 64)) for _ in range(30_000)] + [5] * 60_000
     bounds = [0, 0, 1, 12_000, 12_000, 24_001, 50_000, len(values), len(values)]
     blocks = to_blocks(np.array(values, np.uint64), np.array(bounds))
-    assert blocks.to_pylist() == [b"".join(map(plain, values[a:b])) for a, b in pairwise(bounds)]
+    assert blocks.to_pylist() == [plain(values[a:b]) for a, b in pairwise(bounds)]
     assert from_blocks(blocks).tolist() == values
+    assert block_bounds(blocks).tolist() == bounds
 
 
 def test_discounts_free_exactly_the_mass_of_the_singletons():
