@@ -6,12 +6,12 @@ Each file is decoded once, into a table in the shared folder that outlives any e
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from lapsewatch.sources import feature_csv, workbooks
 from lapsewatch.sources.workbooks import Layout
 from lapsewatch.storage.outputs import Output
-from lapsewatch.storage.scratch import short_lived_table
+from lapsewatch.storage.scratch import scratch_scope, short_lived_table
 
 
 def land_workbooks(files: DataFrame, layout: Layout, folder: str) -> Output:
@@ -43,6 +43,16 @@ def land_feature_files(files: DataFrame, folder: str) -> Output:
         files: `file_name` and `file_text`, as `sources.files.as_text` gives for a folder.
         folder: The output folder; a rerun replaces what it holds.
     """
-    with short_lived_table(feature_csv.split_records(files)) as records:
+    return _land_records(feature_csv.split_records(files), folder)
+
+
+def land_feature_folder(spark: SparkSession, source: str, folder: str) -> Output:
+    """`land_feature_files` for the CSV files in `source`, each of which can have any size."""
+    with scratch_scope(spark):
+        return _land_records(feature_csv.scan_records(spark, source), folder)
+
+
+def _land_records(found: DataFrame, folder: str) -> Output:
+    with short_lived_table(found) as records:
         tables = {"rows": feature_csv.typed_rows(records), "rejects": feature_csv.rejects(records)}
-        return Output(files.sparkSession, folder).write(tables)
+        return Output(found.sparkSession, folder).write(tables)

@@ -2,17 +2,20 @@
 
 Spark's CSV reader gives all files of a folder one column order. Delivered files each have their
 own, so `split_records` cuts them into fields with expressions and matches columns file by file.
-Nothing here leaves the JVM, and it works on streams as well.
+Nothing here leaves the JVM, and it works on streams as well. `scan_records` does the same for a
+folder, without ever holding a file in one task.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.functions.values import parse_as
+from lapsewatch.operators.joins import lookup
 from lapsewatch.operators.ordered import OrderedGroups, sum_before
 from lapsewatch.operators.reshape import one_row_per_number, spread
 from lapsewatch.schemas import FEATURE_FILE, require_columns
-from lapsewatch.sources.quoted_csv import FIELD, scan_csv
+from lapsewatch.sources.files import file_name_of, read_files, read_lines
+from lapsewatch.sources.quoted_csv import FIELD, OVERSIZED, UNCLOSED_QUOTE, records_of, scan_csv
 from lapsewatch.storage.scratch import materialize
 
 BAD_HEADER, FIELD_COUNT = "bad_header", "field_count"
@@ -32,16 +35,8 @@ def split_records(files: DataFrame) -> DataFrame:
         F.transform(lines, lambda line: F.regexp_replace(line, r"\r\z", "")),
         lambda record: F.trim(record) != "",
     )
-    expected = F.lit([column.header for column in FEATURE_FILE])
     header = F.coalesce(F.get("records", 0), F.lit(""))
-    with_records = _named(spread(files), "records", records)
-    by_file = _named(with_records, "headers", _fields(header)).withColumns(
-        {
-            "missing": F.array_join(F.array_except(expected, "headers"), ", "),
-            "width": F.size("headers"),
-            "order": F.transform(expected, lambda name: F.array_position("headers", name) - 1),
-        }
-    )
+    by_file = _with_layout(_named(spread(files), "records", records), header)
 
     accepted = F.col("missing") == ""
     body = F.when(accepted, F.slice("records", 2, F.size("records"))).otherwise(F.array(header))
@@ -49,22 +44,26 @@ def split_records(files: DataFrame) -> DataFrame:
     by_record = by_file.select("*", F.posexplode(body).alias("index", "texto")).repartition(
         "file_name", F.floor(F.col("index") / _RECORDS_PER_CHUNK)
     )
+    return _judged(by_record, F.col("index") + 1, F.lit(None).cast("string"))
 
-    def field_or_null(index: Column) -> Column:
-        field = F.get("fields", index.cast("int"))
-        return F.when(field != "", field)
 
-    found = F.size("fields")
-    return _named(by_record, "fields", _fields(F.col("texto"))).select(
-        "file_name",
-        F.when(accepted, F.col("index") + 1).alias("registro"),
-        F.when(~accepted, BAD_HEADER).when(found != F.col("width"), FIELD_COUNT).alias("motivo"),
-        F.when(accepted, F.format_string("%d fields under %d headers", found, "width"))
-        .otherwise(F.concat(F.lit("missing headers: "), "missing"))
-        .alias("detalle"),
-        "texto",
-        F.transform("order", field_or_null).alias("values"),
-    )
+def scan_records(spark: SparkSession, folder: str) -> DataFrame:
+    """`split_records` for a folder's CSV files, which can have any size: many tasks read each.
+
+    A quote that is never closed takes the rest of its file into one record, which is rejected.
+    """
+    named = {"file_name": file_name_of(F.col("file")), "texto": F.col("value")}
+    records = records_of(read_lines(spark, folder, "csv")).withColumns(named)
+    records = materialize(records.drop("file", "value"))
+    # The listing also has the files without a single record.
+    listed = read_files(spark, folder, "csv").select("file_name")
+    firsts = listed.join(records.where("number = 0"), "file_name", "left").fillna({"texto": ""})
+    files = materialize(_with_layout(firsts, F.col("texto")).drop("headers"))
+
+    layouts = files.where("missing = ''").drop("number", "texto", "fault")
+    bodies = lookup(records.where("number > 0"), layouts, ["file_name"], "inner")
+    rows = bodies.unionByName(files.where("missing != ''"))
+    return _judged(rows, F.col("number"), F.col("fault"))
 
 
 def typed_rows(records: DataFrame, *kept: str) -> DataFrame:
@@ -102,6 +101,41 @@ def read_feature_csv(spark: SparkSession, path: str) -> DataFrame:
     return materialize(numbered.select("fila", *columns))
 
 
+def _with_layout(files: DataFrame, header: Column) -> DataFrame:
+    """Add the headers that are `missing`, the file's `width`, and the `order` of its columns."""
+    expected = F.lit([column.header for column in FEATURE_FILE])
+    return _named(files, "headers", _fields(header)).withColumns(
+        {
+            "missing": F.array_join(F.array_except(expected, "headers"), ", "),
+            "width": F.size("headers"),
+            "order": F.transform(expected, lambda name: F.array_position("headers", name) - 1),
+        }
+    )
+
+
+def _judged(records: DataFrame, number: Column, fault: Column) -> DataFrame:
+    """Cut each `texto` into `values` by its file's layout, and tell why it is rejected if it is."""
+
+    def field_or_null(index: Column) -> Column:
+        field = F.get("fields", index.cast("int"))
+        return F.when(field != "", field)
+
+    accepted, found = F.col("missing") == "", F.size("fields")
+    miscounted = F.when(found != F.col("width"), FIELD_COUNT)
+    return _named(records, "fields", _fields(F.col("texto"))).select(
+        "file_name",
+        F.when(accepted, number).alias("registro"),
+        F.coalesce(F.when(~accepted, BAD_HEADER), fault, miscounted).alias("motivo"),
+        F.when(~accepted, F.concat(F.lit("missing headers: "), "missing"))
+        .when(fault == UNCLOSED_QUOTE, "the file ends within quotes")
+        .when(fault == OVERSIZED, "too long to hold; only its first line is shown")
+        .otherwise(F.format_string("%d fields under %d headers", found, "width"))
+        .alias("detalle"),
+        "texto",
+        F.transform("order", field_or_null).alias("values"),
+    )
+
+
 def _named(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column behind a generator, so that it isn't inlined into each of its uses."""
     return rows.withColumn(name, F.explode(F.array(value)))

@@ -1,6 +1,6 @@
-"""Folders of delivered files as tables with one row per file."""
+"""Folders of delivered files as tables with one row per file, or per line."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -12,6 +12,16 @@ def read_files(spark: SparkSession, folder: str, extension: str) -> DataFrame:
     return _named(reader.load(folder))
 
 
+def read_lines(spark: SparkSession, folder: str, extension: str) -> DataFrame:
+    """The files of `read_files`, cut at their line feeds. A large one is read by many tasks."""
+    return spark.read.text(folder, lineSep="\n", pathGlobFilter=_any_case(extension))
+
+
+def file_name_of(url: Column) -> Column:
+    """The name at the end of a file's URL, in which a plus sign stands for itself."""
+    return F.url_decode(F.replace(F.substring_index(url, "/", -1), F.lit("+"), F.lit("%2B")))
+
+
 def stream_files(
     spark: SparkSession, folder: str, extension: str, files_per_batch: int = 10_000
 ) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Reading one CSV table with many tasks, even if its quoted fields hold line breaks.
+"""Reading CSV files with many tasks each, even if their quoted fields hold line breaks.
 
 Spark splits a CSV file only on the promise that every line is a record. Here the tasks read plain
 lines instead. A split doesn't know whether it begins inside quotes, so it follows the running
@@ -19,8 +19,13 @@ _QUOTED = r'"(?:[^"]++|"")*+'
 FIELD = rf'(?:{_QUOTED}")?+[^,\n]*+'
 _ENDS_INSIDE = rf'\A(?:(?:{_QUOTED}"|(?!"))[^,]*+,)*+{_QUOTED}\z'
 
+# One stray quote can make a record of the rest of its file, which no task could hold.
+MAX_RECORD_BYTES = 64 * 1024 * 1024
+UNCLOSED_QUOTE, OVERSIZED = "unclosed_quote", "oversized"
+
 _DIALECT = {"escape": '"', "mode": "FAILFAST"}
 _SPLIT = ["file", "split"]
+_RECORD = ["file", "number"]
 
 
 class HeaderMismatchError(ValueError):
@@ -31,7 +36,8 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
     """One CSV table, whose parts share a header, with all its columns as text.
 
     Records end in LF or CRLF, and blank lines are skipped. A record with too few or too many fields
-    is an error. If no field holds a line break, this is a plain scan.
+    is an error, as is one whose lines exceed `MAX_RECORD_BYTES` together. If no field holds a line
+    break, this is a plain scan.
 
     Raises:
         HeaderMismatchError: Fields hold line breaks, and the parts' headers differ.
@@ -42,40 +48,55 @@ def scan_csv(spark: SparkSession, path: str) -> DataFrame:
 
     # This reads no more than the first record.
     schema = spark.read.csv(path, header=True, multiLine=True, **_DIALECT).schema
-    parsed = _records(lines).select("is_header", F.from_csv("value", schema.toDDL(), _DIALECT))
+    complaint = F.format_string("record %d of %s is too long; is a quote open?", "number", "file")
+    text = F.when(F.col("fault") == OVERSIZED, F.raise_error(complaint)).otherwise(F.col("value"))
+    fields = F.from_csv(text, schema.toDDL(), _DIALECT)
+    parsed = records_of(lines).select(F.col("number") == 0, fields)
     parsed = parsed.toDF("is_header", "fields")
     if parsed.where("is_header").distinct().count() > 1:
         raise HeaderMismatchError(f"the parts of {path} have different headers")
     return parsed.where("NOT is_header").select("fields.*")
 
 
-def _records(lines: DataFrame) -> DataFrame:
-    """The text of each record as `value`, and whether it `is_header`: the first in its file."""
+def records_of(lines: DataFrame) -> DataFrame:
+    """The records of some files, from a text scan that cuts them at line feeds.
+
+    Returns:
+        The `file`'s URL; the record's `number` there, from 0 and without blank lines; its text as
+        `value`; and its `fault`: null, `UNCLOSED_QUOTE` if the file ends within its quotes, or
+        `OVERSIZED` if its lines exceed `MAX_RECORD_BYTES`. Then `value` is only the first line.
+    """
     traced = materialize(_traced(lines))
     placed = lookup(traced, _splits(traced), _SPLIT, "inner")
     course = F.when(F.col("entered"), F.col("if_inside")).otherwise(F.col("if_outside"))
-    record = F.coalesce(course["record"], "carried")
-    numbered = placed.select(
-        "split",
+    numbered = placed.where(course["begins_inside"] | _is_filled()).select(
+        *_SPLIT,
         "line",
-        "value",
-        record.alias("record"),
-        (record == F.col("header")).alias("is_header"),
-        ((record == F.col("line")) & ~course["ends_inside"]).alias("is_whole"),
+        F.make_valid_utf8("value").alias("value"),
+        (F.col("earlier") + course["records"] - 1).alias("number"),
+        *[course[name].alias(name) for name in ("begins_inside", "ends_inside")],
     )
+    is_part = F.col("begins_inside") | F.col("ends_inside")
+    whole = numbered.where(~is_part).select(*_RECORD, "value")
+    records = whole.unionByName(_joined(numbered.where(is_part)), allowMissingColumns=True)
+    return records.withColumn("value", F.regexp_replace("value", r"\r\z", ""))
 
+
+def _joined(parts: DataFrame) -> DataFrame:
+    """Put the lines of each record together, once it is known that they fit into a task."""
+    sizes = parts.groupBy(_RECORD).agg(F.sum(F.octet_length("value") + 1).alias("bytes"))
+    measured = lookup(parts, sizes.where(F.col("bytes") > MAX_RECORD_BYTES), _RECORD)
     in_order = F.sort_array(F.collect_list(F.struct("split", "line", "value")))
-    broken = numbered.where("NOT is_whole").groupBy("record", "is_header")
-    joined = broken.agg(F.array_join(in_order["value"], "\n").alias("value")).drop("record")
-    records = numbered.where("is_whole").select(joined.columns).union(joined)
-    return records.where(_is_filled()).withColumn("value", F.regexp_replace("value", r"\r\z", ""))
+    fault = F.when(F.count("bytes") > 0, OVERSIZED).when(F.bool_and("ends_inside"), UNCLOSED_QUOTE)
+    grouped = measured.where("bytes IS NULL OR NOT begins_inside").groupBy(_RECORD)
+    return grouped.agg(F.array_join(in_order["value"], "\n").alias("value"), fault.alias("fault"))
 
 
 def _traced(lines: DataFrame) -> DataFrame:
     """Each `line`, and what it is `if_outside` and `if_inside` quotes at the start of its `split`.
 
-    Each case tells whether the line `ends_inside`, and the first line of its `record`, which is
-    null if that lies in an earlier split.
+    Each case tells whether the line `begins_inside` and `ends_inside`, and how many `records` have
+    begun in the split up to it.
     """
     text = F.col("value")
     classified = lines.select(
@@ -92,7 +113,8 @@ def _traced(lines: DataFrame) -> DataFrame:
         begins_inside = _begins_inside(F.lit(entered))
         return F.struct(
             F.when(begins_inside, F.col("stays")).otherwise(F.col("opens")).alias("ends_inside"),
-            F.max(F.when(~begins_inside, F.col("line"))).over(in_split).alias("record"),
+            begins_inside.alias("begins_inside"),
+            F.count_if(~begins_inside & _is_filled()).over(in_split).alias("records"),
         )
 
     cases = course(False).alias("if_outside"), course(True).alias("if_inside")
@@ -100,24 +122,19 @@ def _traced(lines: DataFrame) -> DataFrame:
 
 
 def _splits(traced: DataFrame) -> DataFrame:
-    """Per split: whether it is `entered` within quotes, the record `carried` in, the `header`."""
+    """Per split: whether it is `entered` within quotes, and how many records began `earlier`."""
     summaries = traced.groupBy(*_SPLIT).agg(
         F.max_by("if_outside.ends_inside", "line").alias("opens"),
         F.max_by("if_inside.ends_inside", "line").alias("stays"),
-        F.max("if_outside.record").alias("last_if_outside"),
-        F.max("if_inside.record").alias("last_if_inside"),
-        F.min(F.when(_is_filled(), F.col("line"))).alias("first_filled"),
+        F.max("if_outside.records").alias("if_outside"),
+        F.max("if_inside.records").alias("if_inside"),
     )
     # A file has one row here per split: some 8,000 for each terabyte.
     in_file = Window.partitionBy("file").orderBy("split")
     entered = _begins_inside(F.lit(False))
-    last = F.when(entered, F.col("last_if_inside")).otherwise(F.col("last_if_outside"))
-    return _with_parity(summaries, in_file).select(
-        *_SPLIT,
-        entered.alias("entered"),
-        F.last(last, ignorenulls=True).over(_before(in_file)).alias("carried"),
-        F.first("first_filled", ignorenulls=True).over(in_file).alias("header"),
-    )
+    begun = F.when(entered, F.col("if_inside")).otherwise(F.col("if_outside"))
+    earlier = F.zeroifnull(F.sum(begun).over(_before(in_file))).alias("earlier")
+    return _with_parity(summaries, in_file).select(*_SPLIT, entered.alias("entered"), earlier)
 
 
 def _with_parity(pieces: DataFrame, order: WindowSpec) -> DataFrame:
