@@ -2,13 +2,16 @@
 
 This is SMOTE (Chawla, Bowyer, Hall and Kegelmeyer, JAIR 2002): a synthetic row lies at a random
 point between a training row of the rarer class and one of its nearest neighbours in that class.
+`oversample` does this on z-scores, categories included. `balanced_rows` is the paper's variant for
+mixed data, SMOTE-NC, and gives feature rows whose categories are real values.
 """
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lapsewatch.functions.values import as_category, nan_as_null
 from lapsewatch.model.encoding import OrdinalCodes, Scaling, categories_of
 from lapsewatch.model.splitting import (
     TRAIN,
@@ -20,6 +23,7 @@ from lapsewatch.model.splitting import (
 from lapsewatch.operators.joins import LookupTable
 from lapsewatch.operators.neighbours import nearest_neighbours
 from lapsewatch.operators.ordered import OrderedGroups, sum_before
+from lapsewatch.operators.reshape import long_form
 from lapsewatch.operators.sampling import random_draw, random_fraction
 from lapsewatch.schemas import require_columns
 from lapsewatch.settings import ModelSettings
@@ -27,6 +31,11 @@ from lapsewatch.storage.scratch import materialize
 
 SYNTHETIC = "synthetic"
 
+# A value with this share of the rows gets an axis of its own, so a category has at most 50 axes.
+_AXIS_SHARE = 0.02
+# Two such values then lie as far apart as two numbers that differ by their standard deviation.
+_AXIS_LENGTH = 0.5**0.5
+
 
 def oversample(
     features: DataFrame, settings: ModelSettings = ModelSettings(), neighbours: int = 5
@@ -48,11 +57,7 @@ def oversample(
     encoded = OrdinalCodes.fit(features, categories_of(features, columns)).encode(features)
     rows = with_stratified_split(labelled(encoded), ["fila"], settings)
     training = rows.where(F.col("split") == TRAIN)
-    if min(sizes := ClassSizes.of(training)) <= neighbours:
-        raise ClassBalanceError(
-            f"oversampling needs {neighbours + 1} training rows of each class, but has "
-            f"{sizes.active} active and {sizes.inactive} inactive ones"
-        )
+    sizes = _class_sizes(training, neighbours)
 
     scaled = Scaling.fit(training, columns).rounded(12).scale(rows).fillna(0.0, columns)
     real = materialize(scaled.select("fila", "label", "split", *columns))
@@ -66,31 +71,109 @@ def oversample(
     )
 
 
+def balanced_rows(
+    training: DataFrame,
+    row_key: Sequence[str],
+    settings: ModelSettings = ModelSettings(),
+    neighbours: int = 5,
+) -> DataFrame:
+    """Labelled feature rows, and as many synthetic ones of the rarer label as balance them.
+
+    A synthetic row's numbers lie between those of its origin and of a near neighbour; where either
+    is missing, the origin's stands. Each category takes the value that is most common among all the
+    origin's neighbours, of equally common ones the nearest neighbour's.
+
+    Returns:
+        `row_key`, `numero`, `label` and the features, with numbers as doubles. `numero` is 0 for
+        the given rows. It counts the synthetic ones from 1, which have their origin's key.
+
+    Raises:
+        ClassBalanceError: A label has too few rows for each to have enough neighbours.
+    """
+    sizes, features = _class_sizes(training, neighbours), settings.features
+    categories = categories_of(training, features)
+    numbers = [name for name in features if name not in categories]
+    real = training.select(*row_key, F.lit(0).cast("bigint").alias("numero"), "label", *features)
+    real = real.withColumns({name: nan_as_null(F.col(name).cast("double")) for name in numbers})
+    rarer = real.where(F.col("label") == sizes.index(min(sizes)))
+    minority = materialize(rarer.withColumn("id", random_draw(row_key, settings.balance_seed)))
+
+    points = materialize(minority.select("id", _position(minority, categories, numbers)))
+    draws = _draws(points, max(sizes) - min(sizes), neighbours, settings.balance_seed)
+    wanted = F.posexplode(F.concat(F.array("origen", "vecino"), "neighbours")).alias("place", "id")
+    rows = LookupTable(minority.select("id", F.struct(*real.columns).alias("row")), ["id"])
+    fetched = rows.join_to(materialize(draws.select("numero", "paso", wanted)), "inner")
+    in_order = F.sort_array(F.collect_list(F.struct("place", "row")))["row"]
+    related = fetched.groupBy("numero", "paso").agg(in_order.alias("rows"))
+
+    start, end, around = F.col("rows")[0], F.col("rows")[1], F.slice("rows", 3, neighbours)
+    made = {name: start[name] for name in (*row_key, "label")}
+    made |= {name: _most_common(around[name]) for name in categories}
+    for name in numbers:
+        made[name] = start[name] + F.zeroifnull(F.col("paso") * (end[name] - start[name]))
+    return real.union(related.withColumns(made).select(real.columns))
+
+
 def synthesize(
     rows: DataFrame, columns: Sequence[str], count: int, neighbours: int, seed: int
 ) -> DataFrame:
-    """`count` new rows between stored `rows`: `numero`, `origen`, `vecino`, `paso` and `columns`.
+    """`count` new rows between stored `rows`: `numero`, `origen`, `vecino`, `paso` and `columns`."""
+    points = rows.select(F.col("fila").alias("id"), F.array(*columns).alias("vector"))
+    started = _draws(points, count, neighbours, seed).drop("neighbours")
+    ends = LookupTable(points.toDF("vecino", "end"), ["vecino"], stored=True)
+    start, end, step = F.col("start"), F.col("end"), F.col("paso")
+    between = [
+        (start[i] + step * (end[i] - start[i])).alias(name) for i, name in enumerate(columns)
+    ]
+    return ends.join_to(materialize(started), "inner").select(
+        "numero", "origen", "vecino", "paso", *between
+    )
+
+
+def _class_sizes(training: DataFrame, neighbours: int) -> ClassSizes:
+    if min(sizes := ClassSizes.of(training)) <= neighbours:
+        raise ClassBalanceError(
+            f"oversampling needs {neighbours + 1} training rows of each class, but has "
+            f"{sizes.active} active and {sizes.inactive} inactive ones"
+        )
+    return sizes
+
+
+def _draws(points: DataFrame, count: int, neighbours: int, seed: int) -> DataFrame:
+    """Per `numero`: an `origen` at `start`, its `neighbours`, a `vecino` among them and a `paso`.
 
     All three draws follow from `numero` and the seed, so a retried task makes the same rows.
     """
-    points = rows.select(F.col("fila").alias("id"), F.array(*columns).alias("vector"))
     near = nearest_neighbours(points, neighbours, seed=seed).rows.withColumn("all", F.lit(0))
     numbered = OrderedGroups.of(near, ["all"], ["id"]).with_running(place=sum_before(F.lit(1)))
     origins = LookupTable(numbered.rows().join(points, "id").drop("all"), ["place"])
 
-    draws = rows.sparkSession.range(1, count + 1).toDF("numero").select(
+    draws = points.sparkSession.range(1, count + 1).toDF("numero").select(
         "numero",
         F.pmod(random_draw(["numero"], seed), F.lit(points.count()).cast("bigint")).alias("place"),
         random_fraction(["numero"], seed + 2).alias("paso"),
     )
     choice = F.pmod(random_draw(["numero"], seed + 1), F.size("neighbours")).cast("int")
-    started = origins.join_to(draws, "inner").withColumn("vecino", F.get("neighbours", choice))
-    started = started.selectExpr("numero", "id AS origen", "vecino", "paso", "vector AS start")
-    ends = LookupTable(points.toDF("vecino", "end"), ["vecino"], stored=True)
-    start, end, step = F.col("start"), F.col("end"), F.col("paso")
-    between = [
-        (start[i] + step * (end[i] - start[i])).alias(name) for i, name in enumerate(columns)
-    ]
-    return ends.join_to(materialize(started), "inner").select(
-        "numero", "origen", "vecino", "paso", *between
-    )
+    drawn = origins.join_to(draws, "inner").withColumn("vecino", F.get("neighbours", choice))
+    return drawn.drop("place").withColumnsRenamed({"id": "origen", "vector": "start"})
+
+
+def _position(rows: DataFrame, categories: Sequence[str], numbers: Sequence[str]) -> Column:
+    """A row's `vector`: its numbers' z-scores, and a coordinate per frequent category value."""
+    axes = [F.lit(0.0)]
+    if numbers:
+        scaling = Scaling.fit(rows, numbers).rounded()
+        axes += [F.zeroifnull(scaling.z_score(name)) for name in numbers]
+    if categories:
+        texts = rows.select(*[as_category(name).alias(name) for name in categories])
+        counts = long_form(texts, categories).groupBy("feature", "value").count()
+        frequent = sorted(counts.where(F.col("count") >= _AXIS_SHARE * rows.count()).collect())
+        for name, value, _ in frequent:
+            axes.append((as_category(name) == value).cast("double") * _AXIS_LENGTH)
+    return F.array(*axes).alias("vector")
+
+
+def _most_common(values: Column) -> Column:
+    """The most frequent element of a short array, null included; of equals the first."""
+    votes = F.transform(values, lambda own: F.size(F.filter(values, lambda v: v.eqNullSafe(own))))
+    return F.get(values, F.array_position(votes, F.array_max(votes)).cast("int") - 1)

@@ -11,12 +11,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lapsewatch.model.encoding import FeatureEncoder, OrdinalCodes, categories_of
-from lapsewatch.model.splitting import TEST, TRAIN, ClassSizes, labelled, with_split
+from lapsewatch.model.oversampling import balanced_rows
+from lapsewatch.model.splitting import (
+    TEST,
+    TRAIN,
+    ClassSizes,
+    labelled,
+    with_split,
+    with_stratified_split,
+)
 from lapsewatch.operators.reshape import small_table
 from lapsewatch.schemas import require_columns
-from lapsewatch.settings import ModelSettings
+from lapsewatch.settings import OVERSAMPLE, ModelSettings
 from lapsewatch.storage.outputs import Output
-from lapsewatch.storage.scratch import checkpoint
+from lapsewatch.storage.scratch import checkpoint, materialize
 
 log = logging.getLogger(__name__)
 
@@ -113,7 +121,8 @@ class Holdout:
     def of(cls, features: DataFrame, row_key: Sequence[str], settings: ModelSettings) -> "Holdout":
         """Balance and split a feature table. Codes come from all rows, scaling from training."""
         require_columns(features, [*row_key, "estado", *settings.features], "the feature table")
-        rows = with_split(labelled(features), row_key, settings)
+        divide = with_stratified_split if settings.balance == OVERSAMPLE else with_split
+        rows = divide(labelled(features), row_key, settings)
         training = rows.where(F.col("split") == TRAIN)
         if sum(ClassSizes.of(training).require_both()) > settings.partitions * _COMFORTABLE_ROWS:
             log.warning("%d partitions are few for these rows; set more", settings.partitions)
@@ -147,7 +156,11 @@ def train(
     Balancing, splitting and encoding each take a pass over `features`, so it should be stored.
 
     Raises:
-        ClassBalanceError: A class is absent, or the active rows are the fewer.
+        ClassBalanceError: A class is absent, or too small to be balanced as the settings ask.
     """
     holdout = Holdout.of(features, row_key, settings)
-    return fit_trees(holdout.training, row_key, holdout.encoder, settings), holdout
+    training = holdout.training
+    if settings.balance == OVERSAMPLE:
+        training = materialize(balanced_rows(training, row_key, settings))
+        row_key = [*row_key, "numero"]
+    return fit_trees(training, row_key, holdout.encoder, settings), holdout

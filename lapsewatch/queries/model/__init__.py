@@ -10,8 +10,14 @@ from lapsewatch.model import drift, intervals, metrics, preparations, screening,
 from lapsewatch.model.calibration import calibrate
 from lapsewatch.model.encoding import OrdinalCodes, Scaling
 from lapsewatch.model.explanations import explain
-from lapsewatch.model.oversampling import oversample
-from lapsewatch.model.splitting import in_balanced_set, labelled, with_split
+from lapsewatch.model.oversampling import balanced_rows, oversample
+from lapsewatch.model.splitting import (
+    TRAIN,
+    in_balanced_set,
+    labelled,
+    with_split,
+    with_stratified_split,
+)
 from lapsewatch.model.training import train
 from lapsewatch.operators.reshape import spread
 from lapsewatch.plans.programs import CODE
@@ -57,6 +63,12 @@ def oversample_minority(spark: SparkSession, folder: str) -> DataFrame:
     return oversample(_features(spark, folder))
 
 
+def oversampled_feature_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """What a run that oversamples learns from: real and synthetic rows with readable categories."""
+    rows = with_stratified_split(labelled(_features(spark, folder)), _ROW_KEY, ModelSettings())
+    return balanced_rows(rows.where(F.col("split") == TRAIN), _ROW_KEY)
+
+
 def split_train_test(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each labelled row is for training, for testing or unused."""
     rows = labelled(_features(spark, folder))

@@ -4,6 +4,8 @@ from dataclasses import dataclass
 
 from lapsewatch.schemas import FEATURES
 
+UNDERSAMPLE, OVERSAMPLE = "undersample", "oversample"
+
 
 @dataclass(frozen=True)
 class FeatureSettings:
@@ -38,6 +40,8 @@ class ModelSettings:
     Attributes:
         features: The columns that the model reads. Those of type text are categories.
         threshold: The probability above which a row is predicted to cancel.
+        balance: How the classes are made equal: `UNDERSAMPLE` drops active rows, whereas
+            `OVERSAMPLE` adds synthetic training rows and leaves the test rows their class shares.
         partitions: Over how many tasks the training rows are dealt. MLlib samples rows per
             partition, so this is part of the model, like a seed, and follows neither the cluster
             nor the data. Allow about one per million training rows.
@@ -55,6 +59,7 @@ class ModelSettings:
     balance_seed: int = 42
     split_seed: int = 100
     fit_seed: int = 0
+    balance: str = UNDERSAMPLE
 
     def __post_init__(self) -> None:
         for name in ("test_share", "threshold"):
@@ -62,5 +67,7 @@ class ModelSettings:
                 raise ValueError(f"{name} must lie between 0 and 1")
         if not self.features or len(set(self.features)) < len(self.features):
             raise ValueError("features must name at least one column, and none twice")
+        if self.balance not in (UNDERSAMPLE, OVERSAMPLE):
+            raise ValueError(f"balance must be {UNDERSAMPLE} or {OVERSAMPLE}")
         if self.balance_seed == self.split_seed:
             raise ValueError("balance_seed and split_seed must differ to give independent draws")
