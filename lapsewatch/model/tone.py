@@ -116,6 +116,10 @@ class ToneStudy(NamedTuple):
     notes: DataFrame
     errors: DataFrame
 
+    def with_sentiment(self, features: DataFrame) -> DataFrame:
+        """Add each program's `sentimiento` as a category, which is null without recent notes."""
+        return lookup(features, self.notes.select(CODE, "sentimiento").distinct(), [CODE])
+
 
 def learn_tone(
     notes: DataFrame, stop_words: frozenset[str], settings: ToneSettings = ToneSettings()

@@ -2,11 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lapsewatch.model.tone import learn_tone
 from lapsewatch.model.training import train
 from lapsewatch.sources.tables import Tables
 from lapsewatch.sources.workbooks import PROGRAM_LAYOUT
 from lapsewatch.storage.scratch import scratch_folder
 from lapsewatch.streaming.files import land_arriving_workbooks, score_arriving_files
+from lapsewatch.streaming.notes import score_arriving_notes
 from lapsewatch.streaming.tables import (
     check_households,
     count_cancellations,
@@ -47,6 +49,17 @@ def stream_household_checks(spark: SparkSession, folder: str) -> DataFrame:
     return check_households(roster, stop_words, scratch_folder(spark, "households")).catch_up()
 
 
+def stream_note_sentiment(spark: SparkSession, folder: str) -> DataFrame:
+    """Each program's prevailing tone, as a saved scorer reads it from the notes that arrive."""
+    tables = Tables(spark, folder)
+    job = score_arriving_notes(
+        tables.stream("program_notes"),
+        lambda: learn_tone(tables.read("program_notes"), tables.stop_words()).model,
+        scratch_folder(spark, "tones"),
+    )
+    return job.catch_up()
+
+
 def stream_score_features(spark: SparkSession, folder: str) -> DataFrame:
     """The watchlist of active programs in the feature files that have arrived."""
     tables = Tables(spark, folder)
