@@ -15,8 +15,11 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.values import nan_as_null, parse_number
 from lapsewatch.model.encoding import Scaling
-from lapsewatch.model.splitting import ClassBalanceError, labelled
+from lapsewatch.model.splitting import TEST, TRAIN, ClassBalanceError, labelled, with_program_split
+from lapsewatch.operators.concordance import concordance
 from lapsewatch.operators.reshape import small_table
+from lapsewatch.settings import ModelSettings
+from lapsewatch.storage.scratch import materialize
 
 COVARIATES = (
     "edad",
@@ -77,7 +80,7 @@ class WeibullModel:
         `riesgo_<horizon_days>`, the chance of cancelling within that many days.
         """
         days = F.col("duracion")
-        hazard = F.exp(self.shape * (F.log(days) - self._log_scale()))
+        hazard = F.exp(self.shape * (F.log(days) - self.log_scale()))
         # Both are written as changes of the cumulative hazard, which loses no digits when small.
         remaining = days * F.expm1(F.log1p(F.try_divide(F.lit(math.log(2)), hazard)) / self.shape)
         risk = -F.expm1(-hazard * F.expm1(self.shape * F.log1p(horizon_days / days)))
@@ -92,9 +95,24 @@ class WeibullModel:
         ]
         return small_table(spark, described, "covariate string, mean double, time_ratio double")
 
-    def _log_scale(self) -> Column:
+    def log_scale(self) -> Column:
+        """A row's ln L. The lower it is, the sooner the program is expected to cancel."""
         terms = [
             weight * F.zeroifnull(self.scaling.z_score(name))
             for weight, name in zip(self.weights, self.scaling.moments, strict=True)
         ]
         return sum(terms, F.lit(self.intercept))
+
+
+def held_out_concordance(rows: DataFrame, settings: ModelSettings = ModelSettings()) -> DataFrame:
+    """How often a model of some programs' `lifetimes` tells which of two others cancels first.
+
+    Returns:
+        One row for the held-out programs, with the fields of `Concordance` and its `c_index`.
+    """
+    rows = materialize(with_program_split(rows, settings))
+    model = WeibullModel.fit(rows.where(F.col("split") == TRAIN))
+    test = rows.where(F.col("split") == TEST)
+    found = concordance(test, F.col("duracion"), F.col("label") == 1, -model.log_scale())
+    schema = "comparable bigint, concordant bigint, tied bigint, c_index double"
+    return small_table(rows.sparkSession, [(*found, found.c_index)], schema)

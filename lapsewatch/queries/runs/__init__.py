@@ -11,7 +11,7 @@ from lapsewatch.jobs.estimates import write_remaining_tenures
 from lapsewatch.jobs.features import write_feature_table
 from lapsewatch.jobs.promotion import Candidate
 from lapsewatch.jobs.updates import FeatureStore, later_deliveries
-from lapsewatch.model import metrics, selection
+from lapsewatch.model import metrics, selection, survival, tone
 from lapsewatch.model.splitting import labelled
 from lapsewatch.model.training import train
 from lapsewatch.operators.joins import lookup
@@ -92,6 +92,13 @@ def remaining_tenure(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def tenure_concordance(spark: SparkSession, folder: str) -> DataFrame:
+    """How often the tenure model tells which of two programs that it never saw cancels first."""
+    output = scratch_folder(spark, "features")
+    features = write_feature_table(*Tables(spark, folder).raw_inputs(), output)
+    return survival.held_out_concordance(survival.lifetimes(features))
+
+
 def publish_flagged_csv(spark: SparkSession, folder: str) -> DataFrame:
     """The rows that the baseline rule flags, as they read back from the dated CSV."""
     flagged = churn.flagged_rows(_predicted_by_rule(spark, folder)).drop("label")
@@ -173,6 +180,15 @@ def past_cancellation_lift_interval(spark: SparkSession, folder: str) -> DataFra
     return selection.feature_lift_interval(*_with_past_cancellations(spark, folder))
 
 
+def note_tone_lift_interval(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the tone read from a program's notes changes the ROC area by more than chance."""
+    tables = Tables(spark, folder)
+    features = write_feature_table(*tables.raw_inputs(), scratch_folder(spark, "features"))
+    study = tone.learn_tone(tables.read("program_notes"), tables.stop_words())
+    extended = materialize(study.with_sentiment(features))
+    return selection.feature_lift_interval(extended, row_key_of(features), ["sentimiento"])
+
+
 def flag_list_changes(spark: SparkSession, folder: str) -> DataFrame:
     """Which programs joined or left the flagged list between the first export and the latest."""
     tables, runs = Tables(spark, folder), scratch_folder(spark, "runs")
