@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewatch.jobs import churn, estimates, features, ingest, updates
 from lapsewatch.jobs.promotion import Candidate
 from lapsewatch.model.splitting import ClassBalanceError
+from lapsewatch.model.tone import ToneModel
 from lapsewatch.model.training import ChurnModel, train
 from lapsewatch.plans.features import row_key_of
 from lapsewatch.queries.catalog import all_queries
@@ -27,6 +28,7 @@ from lapsewatch.storage.outputs import Output
 from lapsewatch.storage.reports import RunOutputs
 from lapsewatch.streaming import files as file_streams
 from lapsewatch.streaming import tables as table_streams
+from lapsewatch.streaming.notes import score_arriving_notes
 from lapsewatch.streaming.sinks import StreamJob
 
 _LAYOUTS = {"programs": PROGRAM_LAYOUT, "roster": ROSTER_LAYOUT}
@@ -130,7 +132,7 @@ def land(spark: SparkSession, args: Namespace) -> None:
         layout = _LAYOUTS[args.kind]
         ingest.land_workbooks(read_files(spark, args.files, layout.extension), layout, args.output)
     else:
-        ingest.land_feature_files(as_text(read_files(spark, args.files, "csv")), args.output)
+        ingest.land_feature_folder(spark, args.files, args.output)
 
 
 def build_features(spark: SparkSession, args: Namespace) -> None:
@@ -193,6 +195,12 @@ def stream_scores(spark: SparkSession, args: Namespace) -> None:
     _follow(job, args.every)
 
 
+def stream_notes(spark: SparkSession, args: Namespace) -> None:
+    """Score service notes from their text as they arrive, with the scorer of `estimate tones`."""
+    arriving, saved = Tables(spark, args.tables).stream("program_notes"), Output(spark, args.model)
+    _follow(score_arriving_notes(arriving, lambda: ToneModel.load(saved), args.output), args.every)
+
+
 def query(spark: SparkSession, args: Namespace) -> None:
     """Write a ready-made query's result as the table `result`, and show its first rows."""
     result = all_queries()[args.name](spark, args.tables)
@@ -242,7 +250,7 @@ def _parser() -> argparse.ArgumentParser:
         "--features": path("prepared features: CSV if the path ends in .csv, else Parquet")
         | {"dest": "prepared"},
         "--files": path("folder of delivered files"),
-        "--model": path("folder in which `fit` saved a model"),
+        "--model": path("folder of a saved model"),
         "--output": path("folder for the results"),
         "--stop-words": {"metavar": "PATH", "help": "text, one word per line (default: Spark's)"},
         "--run-date": {"type": date.fromisoformat, "default": date.today(), "help": "yyyy-mm-dd"},
@@ -286,6 +294,7 @@ def _parser() -> argparse.ArgumentParser:
     add(stream_table, "job", "--tables", "--every")
     add(stream_workbooks, "layout", "--files", "--every")
     add(stream_scores, "--files", "--model", "--every")
+    add(stream_notes, "--tables", "--model", "--every")
     add(query, "name", "--tables")
     return parser
 
