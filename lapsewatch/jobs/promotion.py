@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from lapsewatch.model.encoding import FeatureEncoder, OrdinalCodes, categories_of
 from lapsewatch.model.metrics import ranking_scores
+from lapsewatch.model.oversampling import balanced_rows
 from lapsewatch.model.splitting import (
     TEST,
     TRAIN,
@@ -25,7 +26,7 @@ from lapsewatch.model.training import ChurnModel, fit_trees
 from lapsewatch.operators.reshape import small_table
 from lapsewatch.plans.features import row_key_of
 from lapsewatch.plans.programs import CODE
-from lapsewatch.settings import ModelSettings
+from lapsewatch.settings import OVERSAMPLE, ModelSettings
 from lapsewatch.sources.feature_csv import split_records, typed_rows
 from lapsewatch.storage.outputs import Output
 from lapsewatch.storage.scratch import materialize
@@ -52,7 +53,7 @@ class Candidate:
         The other programs are held out whole, and give the model not even a category's code.
 
         Raises:
-            ClassBalanceError: A class is absent, or the active rows are the fewer.
+            ClassBalanceError: A class is absent, or too small to be balanced as settings ask.
         """
         landed = materialize(labelled(typed_rows(split_records(files), "registro")))
         delivered = materialize(with_program_split(landed, settings))
@@ -62,7 +63,11 @@ class Candidate:
         rows = materialize(both.select(*dict.fromkeys([*row_key, "label", *settings.features])))
 
         ClassSizes.of(rows).require_both()
-        training = rows.where(in_balanced_set(rows, row_key, settings.balance_seed))
+        if settings.balance == OVERSAMPLE:
+            training = materialize(balanced_rows(rows, row_key, settings))
+            row_key = [*row_key, "numero"]
+        else:
+            training = rows.where(in_balanced_set(rows, row_key, settings.balance_seed))
         codes = OrdinalCodes.fit(rows, categories_of(rows, settings.features))
         encoder = FeatureEncoder.fit(training, settings.features, codes)
         return cls(fit_trees(training, row_key, encoder, settings), delivered)

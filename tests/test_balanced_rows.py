@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from lapsewatch.jobs.promotion import Candidate
 from lapsewatch.model.metrics import ranking_scores
 from lapsewatch.model.oversampling import balanced_rows
 from lapsewatch.model.training import train
@@ -38,6 +39,13 @@ def test_a_model_that_oversamples_uses_every_row_and_ranks_real_test_rows(small)
     assert scores.cancelados["test"] < 0.35 * scores.test_rows["test"]
 
 
+def test_a_candidate_that_oversamples_copes_with_few_active_rows(small):
+    features = small.read("prepared_features").where("estado = 'Inactivo' OR fila % 10 = 0")
+    settings = ModelSettings(("localidad", "duracion"), trees=1, max_depth=2, balance=OVERSAMPLE)
+    model = Candidate.fit(features, small.read("feature_files").limit(0), settings).model
+    assert 0.4 < model.score(features).toPandas().probability.mean() < 0.65
+
+
 def test_an_unknown_way_to_balance_is_refused():
     with pytest.raises(ValueError, match="balance must be"):
         ModelSettings(balance="weights")
