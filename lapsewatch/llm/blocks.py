@@ -14,19 +14,18 @@ from lapsewatch.llm.arrays import binary_column, bounds_of, flat_bytes
 _HEADER = np.dtype("<u4")
 # Each plane's type, and the number of its bits below the mark. These add up to 64.
 _PLANES = ("u1", 7), ("u1", 7), ("u1", 7), ("<u2", 15), ("<u4", 28)
+# So many integers stay in the processor's cache over several passes.
+_CACHED = 1 << 15
 
 
 def to_blocks(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     """One block per row of unsigned integers."""
-    pieces = [binary_column(np.diff(bounds).astype(_HEADER), np.arange(len(bounds)))]
-    for kind, bits in _PLANES:
-        is_continued, plane = values >= 1 << bits, values.astype(kind)
-        plane |= is_continued * plane.dtype.type(1 << bits)
-        pieces.append(binary_column(plane, bounds))
-        continued = np.flatnonzero(is_continued)
-        values, bounds = values.take(continued), continued.searchsorted(bounds)
-        values >>= bits
-    return pc.binary_join_element_wise(*pieces, b"")
+    cut = [_planes_of(piece) for piece in np.array_split(values, len(values) // _CACHED + 1)]
+    columns = [binary_column(np.diff(bounds).astype(_HEADER), np.arange(len(bounds)))]
+    for plane, (_, bits) in zip(map(np.concatenate, zip(*cut)), _PLANES):
+        columns.append(binary_column(plane, bounds))
+        bounds = _marked_before(plane >= 1 << bits, bounds)
+    return pc.binary_join_element_wise(*columns, b"")
 
 
 def from_blocks(blocks: pa.Array | pa.ChunkedArray) -> np.ndarray:
@@ -35,17 +34,12 @@ def from_blocks(blocks: pa.Array | pa.ChunkedArray) -> np.ndarray:
     starts, bounds, planes = offsets[:-1] + _HEADER.itemsize, block_bounds(blocks), []
     for kind, bits in _PLANES:
         ends = starts + np.diff(bounds) * np.dtype(kind).itemsize
-        plane = _gathered(data, starts, ends).view(kind)
-        continued = np.flatnonzero(plane >= 1 << bits)
-        planes.append((plane, bits, continued))
-        starts, bounds = ends, continued.searchsorted(bounds)
-
-    values = np.zeros(0, np.uint64)
-    for plane, bits, continued in reversed(planes):
-        longer, values = values, plane.astype(np.uint64)
-        longer <<= bits
-        longer |= plane.take(continued) ^ 1 << bits
-        values[continued] = longer
+        planes.append(_gathered(data, starts, ends).view(kind))
+        starts, bounds = ends, _marked_before(planes[-1] >= 1 << bits, bounds)
+
+    values = np.empty(len(planes[0]), np.uint64)
+    for first in range(0, len(values), _CACHED):
+        _fill(values[first : first + _CACHED], planes)
     return values
 
 
@@ -55,6 +49,35 @@ def block_bounds(blocks: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return bounds_of(_gathered(data, offsets[:-1], offsets[:-1] + _HEADER.itemsize).view(_HEADER))
 
 
+def _planes_of(values: np.ndarray) -> list[np.ndarray]:
+    planes = []
+    for kind, bits in _PLANES:
+        is_continued = values >= 1 << bits
+        planes.append(values.astype(kind) | is_continued * np.dtype(kind).type(1 << bits))
+        values = values.compress(is_continued) >> bits
+    return planes
+
+
+def _fill(values: np.ndarray, planes: list[np.ndarray], level: int = 0) -> np.ndarray:
+    """Fill `values` from the planes from `level` on, and leave of each plane what is unread."""
+    plane, planes[level] = planes[level][: len(values)], planes[level][len(values) :]
+    values[:], bits = plane, _PLANES[level][1]
+    (continued,) = (plane >= 1 << bits).nonzero()
+    if len(continued):
+        higher = _fill(np.empty(len(continued), np.uint64), planes, level + 1)
+        # The mark has added one to the higher bits already.
+        np.add.at(values, continued, higher - 1 << bits)
+    return values
+
+
+def _marked_before(marks: np.ndarray, places: np.ndarray) -> np.ndarray:
+    """How many marks are set before each of a few places. They are counted 64 at a time."""
+    packed = np.packbits(marks, bitorder="little")
+    words = np.append(packed, np.zeros(8 - len(packed) % 8, np.uint8)).view("<u8")
+    in_word = words[places >> 6] & (1 << (places & 63).astype(np.uint64)) - 1
+    return bounds_of(np.bitwise_count(words))[places >> 6] + np.bitwise_count(in_word)
+
+
 def _gathered(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """The bytes from each start to its end. Arrow copies such a stretch as a whole."""
     edges = np.append(np.column_stack([starts, ends]), len(data))
