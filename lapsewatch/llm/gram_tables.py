@@ -22,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.arrays import bounds_of, combine, run_starts
+from lapsewatch.llm.arrays import bounds_of, combine, mix, run_starts
 from lapsewatch.llm.blocks import block_bounds, from_blocks, to_blocks
 from lapsewatch.llm.stages import store_in_turn
 
@@ -35,7 +35,8 @@ _AT_ONCE = 2 * 1024 * 1024
 # It merges the counts that it has received whenever they have doubled, from so many on.
 _MERGED_FROM = 1 << 20
 # So many n-grams stay in the processor's cache over several passes.
-_CACHED_GRAMS = 48_000
+_CACHED_GRAMS = 32_000
+_GOLDEN_RATIO = 0x9E3779B97F4A7C15
 
 Batches = Iterator[pa.RecordBatch]
 Question = Callable[[pa.RecordBatch, np.ndarray], np.ndarray]
@@ -57,15 +58,19 @@ class Trie(NamedTuple):
     counts: np.ndarray
 
     @classmethod
-    def of_counts(cls, grams: np.ndarray, counts: np.ndarray) -> "Trie":
-        """From distinct n-grams. The totals and weights are 0."""
-        context, _ = pd.factorize(context_hashes(grams[:-1]))
-        # In the order of their first words, the contexts compress better.
-        first_word = np.minimum(grams[:-1][:1].sum(axis=0), 1 << 30).view(np.int64)
-        order = np.argsort(first_word << 32 | context)
-        firsts = np.flatnonzero(run_starts(context[order]))
-        sizes, zeros = np.diff(firsts, append=len(order)), np.zeros(len(firsts), np.uint64)
-        return cls(grams[:-1, order[firsts]], sizes, zeros, zeros, grams[-1, order], counts[order])
+    def of_counts(cls, rows: np.ndarray) -> "Trie":
+        """From a row per distinct n-gram, which ends in its count. The totals and weights are 0."""
+        # One sort of plain integers orders by first word, by context and by place. In the order of
+        # their first words, the contexts compress better.
+        bits = len(rows).bit_length()
+        keys = np.minimum(rows.T[:-2][:1].sum(axis=0), (1 << 64 - 2 * bits) - 1) << 2 * bits
+        keys |= last_equals(context_hashes(rows.T[:-2])).astype(np.uint64) << bits
+        keys |= np.arange(len(rows), dtype=np.uint32)
+        keys.sort()
+        rows = rows.take((keys & (1 << bits) - 1).view(np.int64), axis=0)
+        firsts = np.flatnonzero(run_starts(keys >> bits))
+        sizes, zeros = np.diff(firsts, append=len(rows)), np.zeros(len(firsts), np.uint64)
+        return cls(rows.take(firsts, axis=0).T[:-2], sizes, zeros, zeros, *rows.T[-2:])
 
     @classmethod
     def unpack(cls, values: np.ndarray) -> "Trie":
@@ -104,7 +109,11 @@ class Layout:
 
     def hot_numbers(self, hashes: np.ndarray) -> np.ndarray:
         """The place of each context's hash in `hot`; -1 for the others."""
-        return self._hot_index.get_indexer(hashes)
+        shift, is_taken, index = self._hot_index
+        likely = np.flatnonzero(is_taken.take((hashes >> shift).view(np.int64)))
+        numbers = np.full(len(hashes), -1, np.int32)
+        numbers[likely] = index.get_indexer(hashes.take(likely))
+        return numbers
 
     def locate(self, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Each n-gram's hash and part."""
@@ -112,15 +121,21 @@ class Layout:
         hashes, parts = np.empty(size, np.uint64), np.empty(size, np.min_scalar_type(self.parts))
         for first in range(0, size, _CACHED_GRAMS):
             piece = slice(first, first + _CACHED_GRAMS)
-            contexts = context_hashes(grams[:-1, piece])
-            hashes[piece] = _extended(contexts, grams[-1, piece])
-            deciding = np.where(self.hot_numbers(contexts) < 0, contexts, hashes[piece])
+            deciding = context_hashes(grams[:-1, piece])
+            hashes[piece] = _extended(deciding, grams[-1, piece])
+            # The one context of all unigrams is always hot.
+            spread = np.flatnonzero(self.hot_numbers(deciding) >= 0) if self.n > 1 else slice(None)
+            deciding[spread] = hashes[piece][spread]
             parts[piece] = (deciding >> 32) * self.parts >> 32
         return hashes, parts
 
     @cached_property
-    def _hot_index(self) -> pd.Index:
-        return pd.Index(self.hot)
+    def _hot_index(self) -> tuple[int, np.ndarray, pd.Index]:
+        """Most contexts are ruled out by their hash's leading bits, before the index is asked."""
+        bits = len(self.hot).bit_length() + 6
+        is_taken = np.zeros(1 << bits, bool)
+        is_taken[self.hot >> 64 - bits] = True
+        return 64 - bits, is_taken, pd.Index(self.hot)
 
 
 @dataclass(frozen=True)
@@ -185,9 +200,10 @@ def count_grams(
             if sum(map(len, held)) > limit:
                 held = [_merged(held)]
                 limit = max(limit, 2 * len(held[0]))
-        grams, (counts,) = np.split(_merged(held).T, [layout.n])
+        counted = _merged(held)
+        grams, (counts,) = np.split(counted.T, [layout.n])
         summary = {name: [value] for name, value in summarize(grams, counts).items()}
-        block = Trie.of_counts(grams, counts).pack()
+        block = Trie.of_counts(counted).pack()
         yield pa.record_batch({"part": batch["part"][:1], "block": block, **summary})
 
     return _per_group(rows.mapInArrow(count, BLOCKS), ["part"], add_up, f"{BLOCKS}, {schema}")
@@ -236,56 +252,73 @@ def consult(
     return store_in_turn(askers.sparkSession, in_waves())
 
 
+def last_equals(values: np.ndarray) -> np.ndarray:
+    """For each unsigned 64-bit integer, the place of the last that equals it, in linear time.
+
+    All claim a slot of a table by their hash, and the last to do so keeps it. The few that lose
+    their slot to another value try again among themselves, with another hash.
+    """
+    bits, places = len(values).bit_length() + 1, np.arange(len(values), dtype=np.int32)
+    slots, table = values * _GOLDEN_RATIO, np.zeros(1 << bits, np.int32)
+    slots >>= 64 - bits
+    np.maximum.at(table, slots.view(np.int64), places)
+    keepers = table.take(slots.view(np.int64))
+    lost = np.flatnonzero(values.take(keepers) != values)
+    if len(lost):
+        keepers[lost] = lost.take(last_equals(mix(values.take(lost))))
+    return keepers
+
+
 class _Distinct(NamedTuple):
-    """Some `grams`, their `parts`, an `order` by part, and in it where a run of equals begins."""
+    """Some n-grams, of which equal ones travel once.
+
+    Attributes:
+        grams: The n-grams.
+        equals: For each, the place of the last that equals it.
+        examples: These places without repeats, in the order of their parts and then ascending.
+        parts: The part of each example.
+    """
 
     grams: np.ndarray
+    equals: np.ndarray
+    examples: np.ndarray
     parts: np.ndarray
-    order: np.ndarray
-    is_first: np.ndarray
 
     @classmethod
     def of(cls, grams: np.ndarray, layout: Layout, wave: int | None = None) -> "_Distinct":
-        # One sort of plain integers orders by part, by the hash's leading bits and by place. Two
-        # n-grams that share these bits can alternate; they then travel in several runs each.
         hashes, parts = layout.locate(grams)
-        part_bits, places = layout.parts.bit_length(), (1 << len(hashes).bit_length()) - 1
-        keys = parts.astype(np.uint64) << 64 - part_bits
-        keys |= hashes >> part_bits & ~np.uint64(places)
-        keys |= np.arange(len(keys), dtype=np.uint32)
         if wave is not None and layout.waves > 1:
-            keys = keys.compress(parts % layout.waves == wave)
-        keys.sort()
-        keys &= places
-        order = keys.view(np.int64)
-        return cls(grams, parts, order, run_starts(hashes.take(order)))
+            due = np.flatnonzero(parts % layout.waves == wave)
+            grams, hashes, parts = (each.take(due, axis=-1) for each in (grams, hashes, parts))
+        equals = last_equals(hashes)
+        examples = _examples(equals)
+        parts = parts.take(examples)
+        order = parts.argsort(kind="stable")
+        return cls(grams, equals, examples.take(order), parts.take(order))
 
     def counts(self) -> np.ndarray:
-        """The length of each run."""
-        return np.diff(np.flatnonzero(np.append(self.is_first, True))).view(np.uint64)
+        """How often each example occurs."""
+        return np.bincount(self.equals).take(self.examples).view(np.uint64)
 
     def blocks(self, *amounts: np.ndarray) -> pa.RecordBatch:
-        """`BLOCKS` with the n-gram of each run, followed by its amounts."""
-        examples = self.order.compress(self.is_first)
-        rows = np.column_stack([*self.grams.take(examples, axis=1), *amounts])
-        parts = self.parts.take(examples)
-        starts = np.flatnonzero(run_starts(parts))
+        """`BLOCKS` with each example, followed by its amounts."""
+        rows = np.column_stack([*self.grams.take(self.examples, axis=1), *amounts])
+        starts = np.flatnonzero(run_starts(self.parts))
         blocks = to_blocks(rows.ravel(), np.append(starts, len(rows)) * rows.shape[1])
-        return pa.record_batch({"part": parts[starts].astype(np.int32), "block": blocks})
+        return pa.record_batch({"part": self.parts[starts].astype(np.int32), "block": blocks})
 
     def places(self) -> np.ndarray:
         """Where each of the n-grams is in `blocks`."""
-        places = np.empty(len(self.order), np.int32)
-        places[self.order] = self.is_first.astype(np.int32).cumsum(dtype=np.int32) - 1
-        return places
+        places = np.empty(len(self.equals), np.int32)
+        places[self.examples] = np.arange(len(self.examples), dtype=np.int32)
+        return places.take(self.equals)
 
 
 class _Part:
     """One part of a table, ready for lookups. Without a trie it has no n-grams."""
 
     def __init__(self, trie: Trie | None, layout: Layout, hot_values: np.ndarray) -> None:
-        none = np.zeros((layout.n, 0), np.uint64)
-        trie = trie or Trie.of_counts(none, none[0])
+        trie = trie or Trie.of_counts(np.zeros((0, layout.n + 1), np.uint64))
         contexts = context_hashes(trie.contexts)
         hot = layout.hot_numbers(contexts)
         totals = np.where(hot < 0, trie.totals, hot_values[0][hot]).repeat(trie.sizes)
@@ -308,18 +341,22 @@ class _Part:
 
 def _extended(hashes: np.ndarray, words: np.ndarray) -> np.ndarray:
     """The hashes of n-grams, from those of their contexts and from their last words."""
-    return words * 0x9E3779B97F4A7C15 + hashes
+    return words * _GOLDEN_RATIO + hashes
+
+
+def _examples(equals: np.ndarray) -> np.ndarray:
+    """The distinct places among those of `last_equals`, ascending."""
+    return np.flatnonzero(equals == np.arange(len(equals), dtype=equals.dtype))
 
 
 def _merged(counted: list[np.ndarray]) -> np.ndarray:
     """Add up rows of ids that end in a count."""
     rows = np.vstack(counted)
-    kinds, distinct = pd.factorize(_extended(context_hashes(rows.T[:-2]), rows[:, -2]))
-    example, counts = np.empty(len(distinct), np.int64), np.zeros(len(distinct), np.uint64)
-    example[kinds] = np.arange(len(rows))
-    np.add.at(counts, kinds, rows[:, -1].copy())
-    rows = rows.take(example, axis=0)
-    rows[:, -1] = counts
+    equals = last_equals(_extended(context_hashes(rows.T[:-2]), rows[:, -2]))
+    examples, counts = _examples(equals), np.zeros(len(rows), np.uint64)
+    np.add.at(counts, equals, rows[:, -1].copy())
+    rows = rows.take(examples, axis=0)
+    rows[:, -1] = counts.take(examples)
     return rows
 
 

@@ -19,11 +19,10 @@ from typing import NamedTuple
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.llm.arrays import bounds_of, list_column, ranges, row_numbers, text_chunks
+from lapsewatch.llm.arrays import bounds_of, list_column, ranges, text_chunks
 from lapsewatch.llm.blocks import to_blocks
 from lapsewatch.llm.corpus import ids_and_texts
 from lapsewatch.llm.gram_tables import (
@@ -35,6 +34,7 @@ from lapsewatch.llm.gram_tables import (
     consult,
     context_hashes,
     count_grams,
+    last_equals,
 )
 from lapsewatch.llm.stages import staged, store
 from lapsewatch.llm.words import Words
@@ -255,9 +255,10 @@ def _frequent_words(docs: DataFrame) -> np.ndarray:
 
     def recurring(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in text_chunks(batches, _CHUNK_BYTES):
-            counted = pc.value_counts(Words.of(chunk["text"]).hashes().view(np.int64))
-            rows = pa.RecordBatch.from_struct_array(counted)
-            yield rows.filter(pc.greater(rows["counts"], 1))
+            hashes = Words.of(chunk["text"]).hashes()
+            counts = np.bincount(last_equals(hashes))
+            again = np.flatnonzero(counts > 1)
+            yield pa.record_batch({"values": hashes[again].view(np.int64), "counts": counts[again]})
 
     words = ids_and_texts(docs).mapInArrow(recurring, "values bigint, counts bigint")
     totals = store(words.groupBy("values").agg(F.sum("counts").alias("counts")))
@@ -325,9 +326,10 @@ def _normalized(
         chances = lower.discounted(counts, totals) if layout.n > 2 else lower.smoothed(counts)
         scaled = own.freed_of(trie.counts) / _COUNT_UNIT, chances / _PROBABILITY_UNIT
         amounts = [trie.counts, *[np.rint(amount).astype(np.uint64) for amount in scaled]]
-        sums, context = np.zeros((3, len(trie.sizes)), np.uint64), row_numbers(trie.sizes)
-        for per_context, amount in zip(sums, amounts):
-            np.add.at(per_context, context, amount)
+        # Running sums may wrap around; their differences are exact all the same.
+        lasts = trie.sizes.cumsum() - 1
+        running = np.stack([amount.cumsum().take(lasts) for amount in amounts])
+        sums = np.diff(running, prepend=np.uint64(0))
         totals, weights = _backoff_weights(sums)
 
         hot = layout.hot_numbers(context_hashes(trie.contexts))

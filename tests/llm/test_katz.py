@@ -15,6 +15,7 @@ from hypothesis import strategies as st
 from lapsewatch.llm import katz, queries
 from lapsewatch.llm.arrays import bounds_of
 from lapsewatch.llm.blocks import block_bounds, from_blocks, to_blocks
+from lapsewatch.llm.gram_tables import last_equals
 from lapsewatch.llm.katz import KatzModel, good_turing_discounts
 from tests.llm.corpora import ODD_ROWS, documents, lower_words
 from tests.support import assert_same_table, tuples
@@ -109,6 +110,14 @@ def test_long_blocks_equal_a_plain_encoding():
     assert block_bounds(blocks).tolist() == bounds
 
 
+@pytest.mark.parametrize("size", [0, 1, 2, 50_000])
+def test_every_integer_finds_the_last_that_equals_it(size):
+    draw = random.Random(size)
+    values = [draw.getrandbits(draw.randint(1, 20)) << draw.choice([0, 44]) for _ in range(size)]
+    last = {value: place for place, value in enumerate(values)}
+    assert last_equals(np.array(values, np.uint64)).tolist() == [last[value] for value in values]
+
+
 def test_discounts_free_exactly_the_mass_of_the_singletons():
     frequency = {1: 1000, 2: 300, 3: 150, 4: 90, 5: 60, 6: 45}
     discounts = good_turing_discounts(frequency)
