@@ -22,11 +22,11 @@ from lapsewatch.model.splitting import (
     labelled,
     with_program_split,
 )
-from lapsewatch.model.training import ChurnModel, fit_trees
+from lapsewatch.model.training import ChurnModel, fit_trees, fit_trees_on_rates, training_key
 from lapsewatch.operators.reshape import small_table
 from lapsewatch.plans.features import row_key_of
 from lapsewatch.plans.programs import CODE
-from lapsewatch.settings import OVERSAMPLE, ModelSettings
+from lapsewatch.settings import OVERSAMPLE, RATES, ModelSettings
 from lapsewatch.sources.feature_csv import split_records, typed_rows
 from lapsewatch.storage.outputs import Output
 from lapsewatch.storage.scratch import materialize
@@ -57,7 +57,7 @@ class Candidate:
         """
         landed = materialize(labelled(typed_rows(split_records(files), "registro")))
         delivered = materialize(with_program_split(landed, settings))
-        row_key = [*row_key_of(features), *_RECORD]
+        row_key = training_key([*row_key_of(features), *_RECORD], settings)
         new = delivered.where(F.col("split") == TRAIN)
         both = labelled(features).unionByName(new, allowMissingColumns=True)
         rows = materialize(both.select(*dict.fromkeys([*row_key, "label", *settings.features])))
@@ -68,6 +68,8 @@ class Candidate:
             row_key = [*row_key, "numero"]
         else:
             training = rows.where(in_balanced_set(rows, row_key, settings.balance_seed))
+        if settings.encoding == RATES:
+            return cls(fit_trees_on_rates(training, row_key, settings), delivered)
         codes = OrdinalCodes.fit(rows, categories_of(rows, settings.features))
         encoder = FeatureEncoder.fit(training, settings.features, codes)
         return cls(fit_trees(training, row_key, encoder, settings), delivered)

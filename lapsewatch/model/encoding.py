@@ -3,6 +3,7 @@
 import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.ml.functions import array_to_vector
@@ -14,12 +15,12 @@ from lapsewatch.operators.joins import LookupTable
 from lapsewatch.operators.ordered import OrderedGroups, sum_before
 from lapsewatch.operators.reshape import long_form, small_table
 from lapsewatch.schemas import CATEGORIES, FEATURES
+from lapsewatch.storage.filesystem import exists
 from lapsewatch.storage.scratch import materialize
 
 # A column with up to this many values has them sent with the tasks; one with more is joined.
 MAX_INLINE_VALUES = 2_000
 
-_VALUES = "feature string, value string"
 _MOMENTS = "position int, feature string, mean double, deviation double, category boolean"
 
 
@@ -36,11 +37,13 @@ class OrdinalCodes:
         columns: The categories that they cover.
     """
 
+    SCHEMA = "feature string, value string"
+
     def __init__(self, values: DataFrame, columns: Sequence[str]) -> None:
         self.columns = list(columns)
         listed, long = values.take(MAX_INLINE_VALUES + 1), []
         if len(listed) <= MAX_INLINE_VALUES:
-            self.values = small_table(values.sparkSession, listed, _VALUES)
+            self.values = small_table(values.sparkSession, listed, self.SCHEMA)
         else:
             self.values = materialize(values)
             sizes = self.values.groupBy("feature").count().collect()
@@ -49,7 +52,7 @@ class OrdinalCodes:
 
         self._joined = {name: self._code_table(name) for name in long}
         self._inline = {
-            name: sorted(row.value for row in listed if row.feature == name)
+            name: sorted(row for row in listed if row.feature == name)
             for name in columns
             if name not in long
         }
@@ -58,7 +61,7 @@ class OrdinalCodes:
     def fit(cls, rows: DataFrame, columns: Sequence[str] = CATEGORIES) -> "OrdinalCodes":
         """Learn the values in `rows`; null is a value like any other."""
         if not columns:
-            return cls(small_table(rows.sparkSession, [], _VALUES), columns)
+            return cls(small_table(rows.sparkSession, [], cls.SCHEMA), columns)
         texts = rows.select(*[as_category(name).alias(name) for name in columns])
         return cls(long_form(texts, columns).distinct(), columns)
 
@@ -69,6 +72,10 @@ class OrdinalCodes:
             encoded = table.join_to(encoded.withColumn("_value", as_category(name)).drop(name))
         return (self._encode_inline(encoded) if self._inline else encoded).select(rows.columns)
 
+    def save(self, folder: str) -> None:
+        """Write the values, which fix their codes, into `folder`."""
+        self.values.write.parquet(f"{folder}/categories")
+
     def _code_table(self, name: str) -> LookupTable:
         values = self.values.where(F.col("feature") == name)
         ordered = OrderedGroups.of(values, ["feature"], ["value"])
@@ -78,8 +85,9 @@ class OrdinalCodes:
 
     def _encode_inline(self, rows: DataFrame) -> DataFrame:
         indexes = {name: f"_index_{name}" for name in self._inline}
+        labels = [[row.value for row in listed] for listed in self._inline.values()]
         indexer = StringIndexerModel.from_arrays_of_labels(
-            list(self._inline.values()), list(indexes), list(indexes.values()), "keep"
+            labels, list(indexes), list(indexes.values()), "keep"
         )
         indexed = indexer.transform(rows.withColumns({name: as_category(name) for name in indexes}))
         # The indexer gives unseen values an index past the known ones.
@@ -90,6 +98,44 @@ class OrdinalCodes:
         return indexed.withColumns(codes)
 
 
+class RateCodes(OrdinalCodes):
+    """Gives each of the `values` its `rate` in place of a code, and any other value the `prior`."""
+
+    SCHEMA = f"{OrdinalCodes.SCHEMA}, rate double"
+
+    def __init__(self, values: DataFrame, columns: Sequence[str], prior: float) -> None:
+        super().__init__(values, columns)
+        self.prior = prior
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """Replace each category by its rate. Rows move only if rates are too many to broadcast."""
+        rates = {
+            name: F.get(F.lit([row.rate for row in listed]), F.col(name))
+            for name, listed in self._inline.items()
+        }
+        return super().encode(rows).withColumns(rates).fillna(self.prior, self.columns)
+
+    def save(self, folder: str) -> None:
+        """Write the rates and the prior into `folder`."""
+        super().save(folder)
+        prior = small_table(self.values.sparkSession, [(self.prior,)], "prior double")
+        prior.write.parquet(f"{folder}/prior")
+
+    def _code_table(self, name: str) -> LookupTable:
+        rates = self.values.where(F.col("feature") == name).select("value", "rate")
+        return LookupTable(rates.toDF("_value", name), ["_value"], stored=True)
+
+
+class Precoded(NamedTuple):
+    """Stands in for the codes of category `columns` that have become numbers already."""
+
+    columns: Sequence[str]
+
+    def encode(self, rows: DataFrame) -> DataFrame:
+        """The rows as they are."""
+        return rows
+
+
 @dataclass(frozen=True)
 class Scaling:
     """Each column's mean and population deviation; both are None for a column without values."""
@@ -140,11 +186,11 @@ class Scaling:
 class FeatureEncoder:
     """Codes and scaling together, so that training and scoring can't prepare rows differently.
 
-    MLlib's learners take no missing values. A missing number or unseen category is given the
+    MLlib's learners take no missing values. A missing number or a value without a code is given the
     training mean, and each number is followed by a flag that tells whether it was missing.
     """
 
-    codes: OrdinalCodes
+    codes: OrdinalCodes | Precoded
     scaling: Scaling
 
     @classmethod
@@ -182,12 +228,12 @@ class FeatureEncoder:
         return scaled.select("_row.*", vector.alias("vector"))
 
     def save(self, folder: str) -> None:
-        """Write the category values, which fix their codes, and the scaling into `folder`."""
+        """Write the codes and the scaling into `folder`."""
         moments = [
             (position, name, *pair, name in self.codes.columns)
             for position, (name, pair) in enumerate(self.scaling.moments.items())
         ]
-        self.codes.values.write.parquet(f"{folder}/categories")
+        self.codes.save(folder)
         spark = self.codes.values.sparkSession
         small_table(spark, moments, _MOMENTS).write.parquet(f"{folder}/scaling")
 
@@ -196,6 +242,9 @@ class FeatureEncoder:
         """Read what `save` wrote."""
         stored = sorted(spark.read.schema(_MOMENTS).parquet(f"{folder}/scaling").collect())
         moments = {row.feature: (row.mean, row.deviation) for row in stored}
-        values = spark.read.schema(_VALUES).parquet(f"{folder}/categories")
+        values = spark.read.parquet(f"{folder}/categories")
         categories = [row.feature for row in stored if row.category]
+        if exists(spark, f"{folder}/prior"):
+            (prior,) = spark.read.parquet(f"{folder}/prior").first()
+            return cls(RateCodes(values, categories, prior), Scaling(moments))
         return cls(OrdinalCodes(values, categories), Scaling(moments))

@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 
 from lapsewatch.functions.status import churn_label
 from lapsewatch.functions.values import as_category
-from lapsewatch.operators.joins import lookup
+from lapsewatch.model.encoding import RateCodes
+from lapsewatch.operators.joins import LookupTable
 from lapsewatch.operators.reshape import long_form, small_table
 from lapsewatch.plans.programs import CODE
 from lapsewatch.schemas import CATEGORIES, require_columns
 from lapsewatch.storage.outputs import Output
 from lapsewatch.storage.scratch import materialize
 
+FOLDS, STRENGTH = 5, 20
+
 _VALUE = ["feature", "value"]
 
 
@@ -31,10 +34,13 @@ class TargetRates:
     prior: float
     columns: Sequence[str]
 
+    def as_codes(self) -> RateCodes:
+        """The rates in the form in which a model applies them."""
+        return RateCodes(self.rates, self.columns, self.prior)
+
     def encode(self, rows: DataFrame, keep: Sequence[str]) -> DataFrame:
-        """The columns `keep`, which must identify a row, and each category as its rate."""
-        rate = F.coalesce("rate", F.lit(self.prior))
-        return _as_rates(rows, keep, self.columns, self.rates, rate)
+        """The columns `keep`, and each category as its rate."""
+        return self.as_codes().encode(rows.select(*keep, *self.columns))
 
     def save(self, output: Output) -> None:
         """Make these the current rates in `output`."""
@@ -52,8 +58,8 @@ def encode_out_of_fold(
     features: DataFrame,
     columns: Sequence[str] = CATEGORIES,
     keep: Sequence[str] = (),
-    folds: int = 5,
-    strength: float = 20,
+    folds: int = FOLDS,
+    strength: float = STRENGTH,
 ) -> tuple[DataFrame, TargetRates]:
     """Encode the rows that a model will learn from, without showing any its own label.
 
@@ -64,11 +70,35 @@ def encode_out_of_fold(
         Every row's `fila`, `label`, `fold`, `keep` and rates; and the rates to score new rows with.
     """
     require_columns(features, ["fila", CODE, "estado", *columns], "the feature table")
-    fold = F.pmod(F.coalesce(CODE, "fila"), F.lit(folds)).cast("int")
-    rows = features.withColumns({"label": churn_label("estado"), "fold": fold})
+    rows = features.withColumn("label", churn_label("estado"))
+    program, kept = F.coalesce(CODE, "fila"), ["fila", "label", "fold", *keep]
+    return rates_out_of_fold(rows, program, F.col("label"), columns, kept, folds, strength)
+
+
+def rates_out_of_fold(
+    rows: DataFrame,
+    group: Column,
+    outcome: Column,
+    columns: Sequence[str],
+    keep: Sequence[str],
+    folds: int = FOLDS,
+    strength: float = STRENGTH,
+) -> tuple[DataFrame, TargetRates]:
+    """`encode_out_of_fold` for any rows.
+
+    Args:
+        rows: A stored table.
+        group: An integer whose remainder is the row's `fold`.
+        outcome: 0 or 1, or null for a row that gets rates but has no part in them.
+        columns: The categories.
+        keep: The columns to return before the rates. They must identify a row.
+        folds: Into how many folds the groups are divided.
+        strength: How many rows the prior counts for.
+    """
+    rows = rows.withColumns({"fold": F.pmod(group, F.lit(folds)).cast("int"), "_outcome": outcome})
 
     # Each array has a total per fold left out, and last the one with no fold left out.
-    evidence = [F.when(F.col("fold") != left_out, F.col("label")) for left_out in range(folds + 1)]
+    evidence = [F.when(F.col("fold") != out, F.col("_outcome")) for out in range(folds + 1)]
     totals = [
         F.array(*[F.count(label) for label in evidence]).alias("seen"),
         F.array(*[F.count_if(label == 1) for label in evidence]).alias("cancelled"),
@@ -78,23 +108,16 @@ def encode_out_of_fold(
         (F.col("cancelled")[i] + strength * prior) / (F.col("seen")[i] + strength)
         for i, prior in enumerate(priors)
     ]
-    counted = _values(rows, ["label", "fold"], columns).groupBy(_VALUE).agg(*totals)
+    counted = _values(rows, ["_outcome", "fold"], columns).groupBy(_VALUE).agg(*totals)
     table = materialize(counted.select(*_VALUE, F.array(*shrunk).alias("rates")))
 
-    kept = ["fila", "label", "fold", *keep]
-    encoded = _as_rates(rows, kept, columns, table, F.expr("rates[fold]"))
+    # One join serves all categories. After a broadcast, a row is whole again before it moves.
+    values = _values(rows, list(dict.fromkeys([*keep, "fold"])), columns)
+    rated, rate = LookupTable(table, _VALUE, stored=True).join_to(values), F.expr("rates[fold]")
+    wide = [F.max(F.when(F.col("feature") == name, rate)).alias(name) for name in columns]
     overall = table.select(*_VALUE, F.col("rates")[folds].alias("rate"))
-    return encoded, TargetRates(overall, priors[folds], columns)
+    return rated.groupBy(*keep).agg(*wide), TargetRates(overall, priors[folds], columns)
 
 
 def _values(rows: DataFrame, keep: Sequence[str], columns: Sequence[str]) -> DataFrame:
     return long_form(rows, columns, keep).withColumn("value", as_category("value"))
-
-
-def _as_rates(
-    rows: DataFrame, keep: Sequence[str], columns: Sequence[str], table: DataFrame, rate: Column
-) -> DataFrame:
-    """One join serves all categories. After a broadcast, a row is whole again before it moves."""
-    rated = lookup(_values(rows, keep, columns), table, _VALUE)
-    wide = [F.max(F.when(F.col("feature") == name, rate)).alias(name) for name in columns]
-    return rated.groupBy(*keep).agg(*wide)

@@ -2,7 +2,7 @@
 
 import logging
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml import Model
 from pyspark.ml.classification import GBTClassificationModel, GBTClassifier
@@ -10,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lapsewatch.model.encoding import FeatureEncoder, OrdinalCodes, categories_of
+from lapsewatch.model.encoding import FeatureEncoder, OrdinalCodes, Precoded, Scaling, categories_of
 from lapsewatch.model.oversampling import balanced_rows
 from lapsewatch.model.splitting import (
     TEST,
@@ -20,9 +20,11 @@ from lapsewatch.model.splitting import (
     with_split,
     with_stratified_split,
 )
+from lapsewatch.model.target_encoding import rates_out_of_fold
 from lapsewatch.operators.reshape import small_table
+from lapsewatch.plans.programs import CODE
 from lapsewatch.schemas import require_columns
-from lapsewatch.settings import OVERSAMPLE, ModelSettings
+from lapsewatch.settings import OVERSAMPLE, RATES, ModelSettings
 from lapsewatch.storage.outputs import Output
 from lapsewatch.storage.scratch import checkpoint, materialize
 
@@ -148,6 +150,36 @@ def fit_trees(
     return ChurnModel(encoder, boosted_trees(settings).fit(matrix), settings.threshold)
 
 
+def training_key(row_key: Sequence[str], settings: ModelSettings) -> list[str]:
+    """What training rows carry besides label and features. Rates need each row's program."""
+    return list(dict.fromkeys([*row_key, CODE] if settings.encoding == RATES else row_key))
+
+
+def fit_trees_on_rates(
+    training: DataFrame, row_key: Sequence[str], settings: ModelSettings
+) -> ChurnModel:
+    """`fit_trees` with each category as its cancellation rate among these rows.
+
+    The trees learn from rates that leave out the row's own program, and the model scores with those
+    of all rows. A synthetic row goes with its origin's program, and counts for no rate.
+    """
+    categories = categories_of(training, settings.features)
+    if not categories:
+        encoder = FeatureEncoder.fit(training, settings.features)
+        return fit_trees(training, row_key, encoder, settings)
+    program = F.coalesce(CODE, F.xxhash64(*[name for name in row_key if name != "numero"]))
+    is_real = F.col("numero") == 0 if "numero" in row_key else F.lit(True)
+    outcome = F.when(is_real, F.col("label"))
+    keyed = training.withColumn("_key", F.struct(*row_key))
+    keep = ["_key", "label", *[name for name in settings.features if name not in categories]]
+    rated, rates = rates_out_of_fold(keyed, program, outcome, categories, keep)
+
+    rated = materialize(rated)
+    scaling = Scaling.fit(rated, settings.features).rounded()
+    model = fit_trees(rated, ["_key"], FeatureEncoder(Precoded(categories), scaling), settings)
+    return replace(model, encoder=FeatureEncoder(rates.as_codes(), scaling))
+
+
 def train(
     features: DataFrame, row_key: Sequence[str], settings: ModelSettings = ModelSettings()
 ) -> tuple[ChurnModel, Holdout]:
@@ -159,8 +191,11 @@ def train(
         ClassBalanceError: A class is absent, or too small to be balanced as the settings ask.
     """
     holdout = Holdout.of(features, row_key, settings)
-    training = holdout.training
+    training, row_key = holdout.training, training_key(row_key, settings)
+    require_columns(training, row_key, "the feature table")
     if settings.balance == OVERSAMPLE:
         training = materialize(balanced_rows(training, row_key, settings))
         row_key = [*row_key, "numero"]
+    if settings.encoding == RATES:
+        return fit_trees_on_rates(training, row_key, settings), holdout
     return fit_trees(training, row_key, holdout.encoder, settings), holdout

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from lapsewatch.schemas import FEATURES
 
 UNDERSAMPLE, OVERSAMPLE = "undersample", "oversample"
+CODES, RATES = "codes", "rates"
 
 
 @dataclass(frozen=True)
@@ -42,6 +43,8 @@ class ModelSettings:
         threshold: The probability above which a row is predicted to cancel.
         balance: How the classes are made equal: `UNDERSAMPLE` drops active rows, whereas
             `OVERSAMPLE` adds synthetic training rows and leaves the test rows their class shares.
+        encoding: What the model reads of a category: `CODES` number its values in text order,
+            whereas `RATES` are their cancellation rates among the training rows.
         partitions: Over how many tasks the training rows are dealt. MLlib samples rows per
             partition, so this is part of the model, like a seed, and follows neither the cluster
             nor the data. Allow about one per million training rows.
@@ -60,6 +63,7 @@ class ModelSettings:
     split_seed: int = 100
     fit_seed: int = 0
     balance: str = UNDERSAMPLE
+    encoding: str = CODES
 
     def __post_init__(self) -> None:
         for name in ("test_share", "threshold"):
@@ -69,5 +73,7 @@ class ModelSettings:
             raise ValueError("features must name at least one column, and none twice")
         if self.balance not in (UNDERSAMPLE, OVERSAMPLE):
             raise ValueError(f"balance must be {UNDERSAMPLE} or {OVERSAMPLE}")
+        if self.encoding not in (CODES, RATES):
+            raise ValueError(f"encoding must be {CODES} or {RATES}")
         if self.balance_seed == self.split_seed:
             raise ValueError("balance_seed and split_seed must differ to give independent draws")
