@@ -36,11 +36,11 @@ def write_target_encoding(features: DataFrame, folder: str) -> Output:
 
 
 def write_remaining_tenures(features: DataFrame, folder: str) -> Output:
-    """Write the `outlook` of a feature table's active rows, and the covariates' `effects`."""
+    """Write the active feature rows' `outlook` and `income`, and the covariates' `effects`."""
     rows = lifetimes(features)
-    model = WeibullModel.fit(rows)
-    outlook, effects = model.forecast(rows.where("label = 0")), model.effects(rows.sparkSession)
-    return _written(folder, "effects", outlook=outlook, effects=effects)
+    model, active = WeibullModel.fit(rows), rows.where("label = 0")
+    forecasts = {"outlook": model.forecast(active), "income": model.income(active)}
+    return _written(folder, "effects", effects=model.effects(rows.sparkSession), **forecasts)
 
 
 def write_holder_matches(export: DataFrame, stop_words: frozenset[str], folder: str) -> Output:

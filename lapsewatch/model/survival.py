@@ -17,7 +17,9 @@ from lapsewatch.functions.values import nan_as_null, parse_number
 from lapsewatch.model.encoding import Scaling
 from lapsewatch.model.splitting import TEST, TRAIN, ClassBalanceError, labelled, with_program_split
 from lapsewatch.operators.concordance import concordance
+from lapsewatch.operators.dedup import first_per_key
 from lapsewatch.operators.reshape import small_table
+from lapsewatch.plans.programs import CODE
 from lapsewatch.settings import ModelSettings
 from lapsewatch.storage.scratch import materialize
 
@@ -30,6 +32,7 @@ COVARIATES = (
     "q_mascotas",
     "tasa_no_ejecutada",
 )
+DAYS_PER_MONTH = 365.25 / 12
 
 
 def lifetimes(features: DataFrame) -> DataFrame:
@@ -79,14 +82,36 @@ class WeibullModel:
         That is the shape `forma`; `dias_restantes`, after which half of such programs are gone; and
         `riesgo_<horizon_days>`, the chance of cancelling within that many days.
         """
-        days = F.col("duracion")
-        hazard = F.exp(self.shape * (F.log(days) - self.log_scale()))
-        # Both are written as changes of the cumulative hazard, which loses no digits when small.
+        days, hazard = F.col("duracion"), self._hazard_so_far()
         remaining = days * F.expm1(F.log1p(F.try_divide(F.lit(math.log(2)), hazard)) / self.shape)
-        risk = -F.expm1(-hazard * F.expm1(self.shape * F.log1p(horizon_days / days)))
-        outlook = {"dias_restantes": remaining, f"riesgo_{horizon_days}": risk}
+        outlook = {"dias_restantes": remaining, f"riesgo_{horizon_days}": self._risk(horizon_days)}
         return rows.withColumns({"forma": F.lit(self.shape), **outlook})
 
+    def income(self, rows: DataFrame, months: int = 36) -> DataFrame:
+        """What the running programs in `rows` will still pay in each of the coming months.
+
+        A program counts once, by its first `fila`, and keeps paying its last fee. Rows without a
+        code are programs of their own, and a missing fee counts as none.
+
+        Returns:
+            Per `mes` from 1: the expected `programas` that run at its end, their expected `cuotas`,
+            and the standard deviation `desviacion` of these. That takes the model for true and the
+            cancellations for independent, so it is the least error to reckon with.
+        """
+        programs = rows.select(
+            F.struct(CODE, F.when(F.isnull(CODE), F.col("fila"))).alias("program"),
+            *dict.fromkeys(["fila", "duracion", "valor_ultima_cuota", *self.scaling.moments]),
+        )
+        month = F.explode(F.sequence(F.lit(1), F.lit(months)))
+        ahead = first_per_key(programs, ["program"], ["fila"]).withColumn("mes", month)
+        risk, fee = F.col("risk"), F.zeroifnull(nan_as_null("valor_ultima_cuota"))
+        at_risk = ahead.withColumn("risk", self._risk(F.col("mes") * DAYS_PER_MONTH))
+        return at_risk.groupBy("mes").agg(
+            F.sum(1 - risk).alias("programas"),
+            F.sum(fee * (1 - risk)).alias("cuotas"),
+            F.sqrt(F.sum(fee * fee * risk * (1 - risk))).alias("desviacion"),
+        )
+
     def effects(self, spark: SparkSession) -> DataFrame:
         """Per `covariate`: its `mean`, and the factor by which one more unit stretches tenures."""
         described = [
@@ -103,6 +128,14 @@ class WeibullModel:
         ]
         return sum(terms, F.lit(self.intercept))
 
+    def _hazard_so_far(self) -> Column:
+        """Forecasts are written as changes of this cumulative hazard, to lose no digits."""
+        return F.exp(self.shape * (F.log("duracion") - self.log_scale()))
+
+    def _risk(self, more_days: Column | int) -> Column:
+        growth = F.expm1(self.shape * F.log1p(more_days / F.col("duracion")))
+        return -F.expm1(-self._hazard_so_far() * growth)
+
 
 def held_out_concordance(rows: DataFrame, settings: ModelSettings = ModelSettings()) -> DataFrame:
     """How often a model of some programs' `lifetimes` tells which of two others cancels first.
