@@ -1,6 +1,7 @@
 """Whole churn runs, what they publish, and how their flags hold up."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,7 +22,7 @@ from lapsewatch.plans.households import PLAN_KEY
 from lapsewatch.plans.programs import CODE, WORKBOOK_POSITION
 from lapsewatch.schemas import KNOWN_IN_ADVANCE
 from lapsewatch.session import concurrently
-from lapsewatch.settings import ModelSettings
+from lapsewatch.settings import RATES, ModelSettings
 from lapsewatch.sources.feature_csv import feature_rows
 from lapsewatch.sources.files import as_text, read_files
 from lapsewatch.sources.tables import Tables
@@ -64,12 +65,12 @@ def retrain_and_score(spark: SparkSession, folder: str) -> DataFrame:
 
 def score_new_files(spark: SparkSession, folder: str) -> DataFrame:
     """The delivered feature files, scored by a model that was trained, saved and loaded again."""
-    tables = Tables(spark, folder)
-    saved = Output(spark, scratch_folder(spark, "model"))
-    model, _ = train(tables.read("prepared_features"), ["fila"])
-    model.save(saved)
-    files = tables.read("feature_files")
-    return churn.score_files(files, saved.folder, scratch_folder(spark, "scores"))
+    return _scored_files(Tables(spark, folder), ModelSettings())
+
+
+def score_files_by_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """The same by a smaller model that reads cancellation rates, and the prior for a new value."""
+    return _scored_files(Tables(spark, folder), replace(selection.STUDY_SETTINGS, encoding=RATES))
 
 
 def promote_retrained_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -85,13 +86,16 @@ def promote_retrained_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def remaining_tenure(spark: SparkSession, folder: str) -> DataFrame:
     """For each active feature row, its median days left and its chance of cancelling in a year."""
-    output = scratch_folder(spark, "tenure")
-    features = write_feature_table(*Tables(spark, folder).raw_inputs(), f"{output}/features")
-    return write_remaining_tenures(features, f"{output}/forecast").read("outlook").select(
+    return _tenure_forecasts(Tables(spark, folder)).read("outlook").select(
         "fila", *PLAN_KEY, CODE, "duracion", "forma", "dias_restantes", "riesgo_365"
     )
 
 
+def fee_income_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """For each of the next 36 months, how many active programs will remain, and with what fees."""
+    return _tenure_forecasts(Tables(spark, folder)).read("income")
+
+
 def tenure_concordance(spark: SparkSession, folder: str) -> DataFrame:
     """How often the tenure model tells which of two programs that it never saw cancels first."""
     output = scratch_folder(spark, "features")
@@ -218,3 +222,17 @@ def _with_past_cancellations(
 
 def _predicted_by_rule(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.with_rule_prediction(labelled(Tables(spark, folder).read("prepared_features")))
+
+
+def _scored_files(tables: Tables, settings: ModelSettings) -> DataFrame:
+    saved = Output(tables.spark, scratch_folder(tables.spark, "model"))
+    model, _ = train(tables.read("prepared_features"), ["fila"], settings)
+    model.save(saved)
+    files = tables.read("feature_files")
+    return churn.score_files(files, saved.folder, scratch_folder(tables.spark, "scores"))
+
+
+def _tenure_forecasts(tables: Tables) -> Output:
+    output = scratch_folder(tables.spark, "tenure")
+    features = write_feature_table(*tables.raw_inputs(), f"{output}/features")
+    return write_remaining_tenures(features, f"{output}/forecast")
