@@ -19,13 +19,14 @@ def map_labels(rows: DataFrame, column: str, function: Callable[[Column], Column
     pass over that one column, so `rows` should be a stored table.
     """
     label = F.col(column)
+    computed = function(label)
     if rows.isStreaming:
-        return rows.withColumn(column, function(label))
+        return rows.withColumn(column, computed)
     counts = rows.where(F.octet_length(label) <= _MAX_LABEL_BYTES).groupBy(column).count()
     common = counts.where(F.col("count") * _MAX_ENTRIES >= counts.agg(F.sum("count")).scalar())
-    known = common.select(column, function(label).alias("_known"))
+    known = common.select(column, computed.alias("_known"))
     return (
         rows.join(F.broadcast(known), column, "left")
-        .withColumn(column, F.coalesce("_known", function(label)))
+        .withColumn(column, F.coalesce("_known", computed))
         .select(rows.columns)
     )

@@ -107,14 +107,18 @@ def holder_profiles(
     and such a holder, typically a company, would first multiply them by very many plans.
     """
     _require_roster_columns(roster)
-    members = households.MemberCounts(roster, stop_words, settings)
-    holders = LookupTable(households.summary(members), [HOLDER])
-    named = roster.withColumnRenamed("nombre_tomador", HOLDER)
-    plans = households.plans(roster, stop_words)
-    possible = holders.join_to(plans, source=named).where("plausible")
+
+    def summarized() -> tuple[LookupTable, DataFrame]:
+        members = households.MemberCounts(roster, stop_words, settings)
+        return LookupTable(households.summary(members), [HOLDER]), members.further_columns()
+
+    (holders, columns), plans = concurrently(
+        roster.sparkSession, [summarized, lambda: materialize(households.plans(roster, stop_words))]
+    )
+    possible = holders.join_to(plans).where("plausible")
     impossible = holders.rows.where("NOT plausible")
     profiles = possible.unionByName(impossible, allowMissingColumns=True).drop("plausible")
-    return FeatureTable(profiles, members.further_columns())
+    return FeatureTable(profiles, columns)
 
 
 def repaired_programs(digests: DataFrame) -> DataFrame:
