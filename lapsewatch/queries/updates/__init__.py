@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from lapsewatch.jobs import updates
 from lapsewatch.plans.households import PLAN_KEY
 from lapsewatch.plans.programs import CODE, PROGRAM_KEY
+from lapsewatch.session import concurrently
 from lapsewatch.sources.tables import Tables
 from lapsewatch.storage.scratch import scratch_folder
 
@@ -48,5 +49,11 @@ def refresh_feature_table(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _all_deliveries(tables: Tables) -> list[updates.Delivery]:
-    first = updates.first_delivery(tables.read("program_export"))
-    return [first, *updates.later_deliveries(tables.read("program_updates"))]
+    first, later = concurrently(
+        tables.spark,
+        [
+            lambda: updates.first_delivery(tables.read("program_export")),
+            lambda: updates.later_deliveries(tables.read("program_updates")),
+        ],
+    )
+    return [first, *later]

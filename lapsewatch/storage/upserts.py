@@ -72,7 +72,7 @@ class UpsertTable:
         changes = self._spark.read.schema(base.schema).parquet(*later)
         # Hashes also match null keys; a collision only sends one more key through the merge.
         key = F.xxhash64(*self._keys).alias(_KEY)
-        changed = LookupTable(changes.select(key).distinct(), [_KEY])
+        changed = LookupTable(changes.select(key).distinct(), [_KEY], likely_few=True)
         if not changed.is_small:
             return self._merge(base.unionByName(changes)).select(base.columns)
         keyed = base.select("*", key)
