@@ -1,6 +1,8 @@
 """The neighbour join against all distances, and the synthetic rows that rest on it."""
 
 import math
+import tracemalloc
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -86,3 +88,31 @@ def test_too_few_rows_of_a_class_are_refused(spark):
     rows = [{"fila": n, "estado": "Activo" if n > 7 else "Inactivo"} for n in range(40)]
     with pytest.raises(ClassBalanceError, match="6 training rows.* 5 inactive"):
         oversample(made_up.table(spark, "prepared_features", rows))
+
+
+def test_a_full_tile_is_compared_in_less_memory_than_its_own_vectors_take():
+    random = np.random.default_rng(2)
+    asking, held = random.normal(size=(50_000, 90)), random.normal(size=(1_000, 90))
+    tracemalloc.start()
+    try:
+        asker, found, squared = neighbours._pairs(asking, held, 6)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+
+    assert peak < asking.nbytes
+    assert np.array_equal(asker, np.repeat(np.arange(50_000), 6))
+    for row in range(0, 50_000, 499):
+        true = np.square(asking[row] - held).sum(axis=1)
+        assert sorted(found[asker == row]) == sorted(true.argsort()[:6])
+        assert np.array_equal(squared[asker == row], true[found[asker == row]])
+
+
+def test_long_vectors_get_smaller_tiles_and_the_same_neighbours(spark, monkeypatch):
+    vectors = np.random.default_rng(3).normal(size=(300, 40))
+    points = small_table(spark, enumerate(vectors.tolist()), "id bigint, vector array<double>")
+    expected = sorted(nearest_neighbours(points, k=3).rows.collect())
+    monkeypatch.setattr(neighbours, "TILE_COORDINATES", 40 * 25)
+    monkeypatch.setattr(neighbours, "_matches", matches := Mock(wraps=neighbours._matches))
+    assert sorted(nearest_neighbours(points, k=3).rows.collect()) == expected
+    assert matches.call_args.args[-1] == 25
