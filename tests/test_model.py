@@ -7,9 +7,9 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from lapsewatch.model import encoding, metrics, selection
-from lapsewatch.model.encoding import OrdinalCodes, Scaling
+from lapsewatch.model.encoding import FeatureEncoder, OrdinalCodes, Scaling
 from lapsewatch.model.splitting import ClassBalanceError, labelled, with_split
-from lapsewatch.model.training import ChurnModel, Holdout, train
+from lapsewatch.model.training import ChurnModel, Holdout, train, training_matrix
 from lapsewatch.operators.reshape import small_table
 from lapsewatch.queries import model as queries
 from lapsewatch.schemas import FEATURES, HOUSEHOLD_COUNTS, MissingColumnsError
@@ -196,3 +196,11 @@ def test_every_classifier_beats_chance_also_in_an_observing_session(small):
     assert [row.model for row in found] == ["boosted_trees", "logistic", "neural_network"]
     assert len({row.test_rows for row in found}) == 1
     assert min(row.recall for row in found) >= 0.60 and max(row.recall for row in found) >= 0.67
+
+
+@pytest.mark.parametrize(("size", "partitions"), [(1_000, 2), (600_000, 3)])
+def test_more_training_rows_get_more_partitions(spark, size, partitions):
+    rows = spark.range(size).selectExpr("id AS fila", "id % 70 AS edad", "int(id % 2) AS label")
+    matrix = training_matrix(rows, ["fila"], FeatureEncoder.fit(rows, ["edad"]), 2)
+    sizes = [count for _, count in matrix.groupBy(F.spark_partition_id()).count().collect()]
+    assert (len(sizes), sum(sizes)) == (partitions, size) and max(sizes) <= 250_000
