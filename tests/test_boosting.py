@@ -94,3 +94,31 @@ def test_rows_that_nothing_divides_give_leaves_and_leave_no_cache(spark, rows, m
     assert set(context._jsc.getPersistentRDDs()) <= cached
     # The training matrix stays until the session ends.
     assert len(set(folder.glob("rdd-*")) - written) <= 1
+
+
+def test_a_level_reads_only_the_bins_and_residuals_of_the_sample(spark, rows, monkeypatch):
+    read, sums = spark.sparkContext.accumulator(0), boosting._sums
+
+    def measured(splits, paths, nodes, blocks):
+        blocks = list(blocks)
+        read.add(sum(values.nbytes for block in blocks for values in block.values()))
+        return sums(splits, paths, nodes, blocks)
+
+    monkeypatch.setattr(training, "MAX_UNPACKED_ROWS", 0)
+    monkeypatch.setattr(boosting, "_sums", measured)
+    fitted(rows, replace(SAMPLED, features=("pets", "paid"), trees=1, max_depth=1))
+    assert read.value == pytest.approx(3_200 * (1 + 4), rel=0.05)
+
+
+def test_rows_find_their_leaves_in_trees_of_more_than_256_nodes(spark, monkeypatch):
+    monkeypatch.setattr(training, "MAX_UNPACKED_ROWS", 0)
+    # Each of 512 kinds of row has its own cancellation rate, so every node is worth dividing.
+    bits = {f"bit{place}": f"shiftright(id, {place}) & 1" for place in range(9)}
+    columns = [f"{value} AS {name}" for name, value in bits.items()]
+    rows = spark.range(512**2).selectExpr("id fila", "int(id div 512 < id % 512) label", *columns)
+    whole = {"row_sample": 1.0, "feature_sample": 1.0}
+    model = fitted(rows, ModelSettings(features=tuple(bits), trees=1, max_depth=9, **whole))
+
+    assert model.classifier.totalNumNodes == 1_023
+    expected = 1 / (1 + np.exp(2 - 4 * np.arange(512) / 512))
+    assert probabilities(model, rows.where("fila < 512")) == pytest.approx(expected, abs=1e-9)
