@@ -56,6 +56,7 @@ def test_a_model_without_any_split_scores_all_rows_alike(features, monkeypatch):
     "name",
     [
         "retrain_and_score",
+        "score_new_files",
     ],
 )
 def test_a_query_gives_the_same_rows_from_batches(tiny, trained, monkeypatch, name):
