@@ -57,6 +57,7 @@ def test_a_model_without_any_split_scores_all_rows_alike(features, monkeypatch):
     [
         "retrain_and_score",
         "score_new_files",
+        "metric_intervals",
     ],
 )
 def test_a_query_gives_the_same_rows_from_batches(tiny, trained, monkeypatch, name):
