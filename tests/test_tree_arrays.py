@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 from pyspark.ml.classification import GBTClassificationModel
 
-from lapsewatch.model import training
+from lapsewatch.model import metrics, selection, training
 from lapsewatch.model.training import ChurnModel
 from lapsewatch.queries.catalog import all_queries
 from lapsewatch.settings import ModelSettings
@@ -58,6 +58,7 @@ def test_a_model_without_any_split_scores_all_rows_alike(features, monkeypatch):
         "retrain_and_score",
         "score_new_files",
         "metric_intervals",
+        "flag_threshold_curve",
     ],
 )
 def test_a_query_gives_the_same_rows_from_batches(tiny, trained, monkeypatch, name):
@@ -67,3 +68,10 @@ def test_a_query_gives_the_same_rows_from_batches(tiny, trained, monkeypatch, na
     expected = all_queries()[name](tiny.spark, tiny.folder).toArrow()
     score_in_batches(monkeypatch)
     assert_same_table(all_queries()[name](tiny.spark, tiny.folder), expected)
+
+
+def test_the_rows_of_a_threshold_curve_are_scored_on_all_cores(features, trained, monkeypatch):
+    monkeypatch.setattr(selection, "train", lambda *_: trained)
+    monkeypatch.setattr(metrics, "threshold_curve", lambda scored: scored.rdd.getNumPartitions())
+    cores = features.sparkSession.sparkContext.defaultParallelism
+    assert selection.threshold_curve(features, ["fila"]) == cores
