@@ -5,6 +5,7 @@ import pytest
 from pyspark.ml.classification import GBTClassificationModel
 
 from lapsewatch.model import metrics, selection, training
+from lapsewatch.model.explanations import explain
 from lapsewatch.model.training import ChurnModel
 from lapsewatch.queries.catalog import all_queries
 from lapsewatch.settings import ModelSettings
@@ -60,6 +61,7 @@ def test_a_model_without_any_split_scores_all_rows_alike(features, monkeypatch):
         "metric_intervals",
         "flag_threshold_curve",
         "stream_score_features",
+        "risk_explanations",
     ],
 )
 def test_a_query_gives_the_same_rows_from_batches(tiny, trained, monkeypatch, name):
@@ -76,3 +78,13 @@ def test_the_rows_of_a_threshold_curve_are_scored_on_all_cores(features, trained
     monkeypatch.setattr(metrics, "threshold_curve", lambda scored: scored.rdd.getNumPartitions())
     cores = features.sparkSession.sparkContext.defaultParallelism
     assert selection.threshold_curve(features, ["fila"]) == cores
+
+
+def test_explanations_add_up_to_the_scores_and_share_their_nodes(features, trained, monkeypatch):
+    model, _ = trained
+    score_in_batches(monkeypatch)
+    scored = model.score(features)
+    monkeypatch.setattr(GBTClassificationModel, "save", lambda *_: pytest.fail("read twice"))
+    for row in explain(model, scored).collect():
+        log_odds = row.base + sum(row.contributions)
+        assert 1 / (1 + np.exp(-log_odds)) == pytest.approx(row.probability, abs=1e-12)
