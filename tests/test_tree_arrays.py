@@ -62,6 +62,7 @@ def test_a_model_without_any_split_scores_all_rows_alike(features, monkeypatch):
         "flag_threshold_curve",
         "stream_score_features",
         "risk_explanations",
+        "calibrated_risk",
     ],
 )
 def test_a_query_gives_the_same_rows_from_batches(tiny, trained, monkeypatch, name):
