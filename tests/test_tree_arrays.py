@@ -64,6 +64,7 @@ def test_a_model_without_any_split_scores_all_rows_alike(features, monkeypatch):
         "risk_explanations",
         "calibrated_risk",
         "train_churn_model",
+        "holdout_metrics",
     ],
 )
 def test_a_query_gives_the_same_rows_from_batches(tiny, trained, monkeypatch, name):
