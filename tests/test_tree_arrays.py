@@ -91,3 +91,12 @@ def test_explanations_add_up_to_the_scores_and_share_their_nodes(features, train
     for row in explain(model, scored).collect():
         log_odds = row.base + sum(row.contributions)
         assert 1 / (1 + np.exp(-log_odds)) == pytest.approx(row.probability, abs=1e-12)
+
+
+def test_a_loaded_model_scores_without_being_saved_again(features, trained, monkeypatch, tmp_path):
+    model, _ = trained
+    expected = model.score(features)
+    model.save(saved := Output(features.sparkSession, str(tmp_path)))
+    score_in_batches(monkeypatch)
+    monkeypatch.setattr(GBTClassificationModel, "save", lambda *_: pytest.fail("saved again"))
+    assert_same_table(ChurnModel.load(saved).score(features), expected)
