@@ -4,9 +4,11 @@ import re
 
 import pytest
 
-from lapsewatch.plans import attempts, features, invoices, programs
+from lapsewatch.operators import categories
+from lapsewatch.plans import attempts, features, households, invoices, programs
 from lapsewatch.queries.catalog import all_queries
 from lapsewatch.sources.feature_csv import feature_rows
+from tests.support import tuples
 
 
 def physical_plan(rows) -> str:
@@ -70,3 +72,17 @@ def test_no_step_pairs_all_rows_sorts_in_one_task_or_leaves_the_jvm(tiny, monkey
     for step in steps:
         assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|MapInArrow", step)
         assert not re.search(r"(Sort|Window) \[.*\n.*Exchange SinglePartition", step)
+
+
+def test_further_counts_are_summed_without_sorting_and_equal_the_collected_ones(dirty, monkeypatch):
+    export, roster, stop_words = dirty.raw_inputs()
+    members = households.MemberCounts(roster, stop_words)
+    counts = features.invoiced_comment_counts(export)
+    frequent = attempts.frequent_comments(counts, 0.01)
+    summed = members.matrix(), attempts.count_matrix(counts, frequent)
+    monkeypatch.setattr(categories, "MAX_SUMMED_COUNTS", 0)
+    collected = members.matrix(), attempts.count_matrix(counts, frequent)
+    for found, expected in zip(summed, collected):
+        assert not re.search("ObjectHashAggregate|Sort", physical_plan(found))
+        assert "ObjectHashAggregate" in physical_plan(expected)
+        assert tuples(found.drop(households.MEAN_AGE)) == tuples(expected.drop(households.MEAN_AGE))
