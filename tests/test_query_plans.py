@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from lapsewatch.operators import categories
+from lapsewatch.operators.memo import map_labels
 from lapsewatch.plans import attempts, features, households, invoices, programs
 from lapsewatch.queries.catalog import all_queries
 from lapsewatch.sources.feature_csv import feature_rows
@@ -86,3 +88,20 @@ def test_further_counts_are_summed_without_sorting_and_equal_the_collected_ones(
         assert not re.search("ObjectHashAggregate|Sort", physical_plan(found))
         assert "ObjectHashAggregate" in physical_plan(expected)
         assert tuples(found.drop(households.MEAN_AGE)) == tuples(expected.drop(households.MEAN_AGE))
+
+
+def marked_by_task(label, stop_words=()):
+    """Stands in for cleaning, and shows in how many tasks a label was cleaned."""
+    return F.concat_ws("@", label, F.spark_partition_id())
+
+
+def test_a_missing_label_is_cleaned_once(spark):
+    rows = spark.range(40, numPartitions=4).selectExpr("if(id % 2 = 0, 'a', NULL) AS label")
+    assert len(set(map_labels(rows, "label", marked_by_task).collect())) == 2
+
+
+def test_plans_and_professions_are_cleaned_once_per_spelling(tiny, monkeypatch, as_on_a_cluster):
+    monkeypatch.setattr(households, "compact_label", marked_by_task)
+    plans = households.plans(tiny.read("member_roster"), frozenset()).collect()
+    for raw, cleaned in ("plan_raw", "nombre_plan"), ("profesion_raw", "profesion_tomador"):
+        assert len({(row[raw], row[cleaned]) for row in plans}) == len({row[raw] for row in plans})
