@@ -6,6 +6,7 @@ from hashlib import sha256
 
 import pytest
 
+from lapsewatch.functions import values
 from lapsewatch.jobs import features as jobs
 from lapsewatch.plans import features, households, invoices, programs
 from lapsewatch.plans.attempts import SUCCESS
@@ -171,3 +172,17 @@ def test_rejected_payloads_are_kept_with_their_text(spark, tmp_path):
     rows = export(spark, program(1, cuotas="sin cuotas", gestiones_recaudo="[]"), program(2))
     rejects = jobs.quarantine_payloads(rows, str(tmp_path)).read("rejects")
     assert tuples(rejects) == [(1, "cuotas", "sin cuotas")]
+
+
+def test_a_discount_of_zero_is_read_without_matching_a_pattern(spark, monkeypatch):
+    amounts = 0, "0", "00", 10, "0x", None
+    listed = [{"porcentajeDescuento": amount, "valorDescuento": amount} for amount in amounts]
+    rows = export(spark, program(1, cuotas=json.dumps(listed)))
+
+    def discounts() -> list[tuple]:
+        lines = tuples(invoices.lines(rows), "posicion", "porcentaje_descuento", "valor_descuento")
+        return [line[1:] for line in lines]
+
+    assert discounts() == [(0, 0)] * 3 + [(10, 10)] + [(None, None)] * 2
+    monkeypatch.setattr(values, "_NUMBER_TEXT", "matches nothing")
+    assert discounts() == [(0, 0)] * 2 + [(None, None)] * 4
