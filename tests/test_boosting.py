@@ -122,3 +122,15 @@ def test_rows_find_their_leaves_in_trees_of_more_than_256_nodes(spark, monkeypat
     assert model.classifier.totalNumNodes == 1_023
     expected = 1 / (1 + np.exp(2 - 4 * np.arange(512) / 512))
     assert probabilities(model, rows.where("fila < 512")) == pytest.approx(expected, abs=1e-9)
+
+
+def test_rows_are_packed_without_a_stored_matrix_and_give_its_trees(rows, monkeypatch):
+    monkeypatch.setattr(training, "MAX_UNPACKED_ROWS", 0)
+    monkeypatch.setattr(boosting, "EDGE_ROWS", 500)
+    settings, encoder = replace(SAMPLED, trees=2), FeatureEncoder.fit(rows, SAMPLED.features)
+    matrix = training.training_matrix(rows, ["fila"], encoder, settings.partitions)
+    stored = ChurnModel(encoder, training.fit_classifier(training.boosted_trees(settings), matrix))
+
+    monkeypatch.setattr(training, "checkpoint", lambda _: pytest.fail("the vectors were stored"))
+    found = fit_trees(rows, ["fila"], encoder, settings)
+    assert probabilities(found, rows) == probabilities(stored, rows)
