@@ -134,3 +134,12 @@ def test_rows_are_packed_without_a_stored_matrix_and_give_its_trees(rows, monkey
     monkeypatch.setattr(training, "checkpoint", lambda _: pytest.fail("the vectors were stored"))
     found = fit_trees(rows, ["fila"], encoder, settings)
     assert probabilities(found, rows) == probabilities(stored, rows)
+
+
+def test_all_tasks_get_about_as_many_packed_rows(spark, monkeypatch):
+    monkeypatch.setattr(boosting, "MOST_TASK_ROWS", 13_000)
+    columns = "int(id % 2) AS label", "array(double(id % 4)) AS vector", "id AS draw"
+    rows = spark.range(50_000, numPartitions=1).selectExpr(*columns)
+    packed = boosting._packed(rows, 50_000, boosting._splits(np.arange(4.0)[:, None], 32))
+    sizes = packed.mapPartitions(lambda blocks: [sum(len(block["sign"]) for block in blocks)])
+    assert sizes.collect() == [12_500] * 4
