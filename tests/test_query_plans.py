@@ -10,6 +10,7 @@ from lapsewatch.operators.memo import map_labels
 from lapsewatch.plans import attempts, features, households, invoices, programs
 from lapsewatch.queries.catalog import all_queries
 from lapsewatch.sources.feature_csv import feature_rows
+from lapsewatch.storage.scratch import materialize
 from tests.support import tuples
 
 
@@ -105,3 +106,11 @@ def test_plans_and_professions_are_cleaned_once_per_spelling(tiny, monkeypatch,
     plans = households.plans(tiny.read("member_roster"), frozenset()).collect()
     for raw, cleaned in ("plan_raw", "nombre_plan"), ("profesion_raw", "profesion_tomador"):
         assert len({(row[raw], row[cleaned]) for row in plans}) == len({row[raw] for row in plans})
+
+
+def test_localities_are_cleaned_once_per_spelling(tiny, monkeypatch, as_on_a_cluster):
+    monkeypatch.setattr(programs, "clean_text", marked_by_task)
+    export = tiny.read("program_export").withColumn("localidad_venta", F.lit("Centro"))
+    digests = materialize(features.program_digests(export))
+    rows = features.program_features(digests, frozenset()).features.collect()
+    assert len({row.localidad for row in rows}) == 1
