@@ -1,6 +1,7 @@
 """Boosted trees on packed rows, against MLlib's and on any number of tasks."""
 
 from dataclasses import replace
+from functools import partial
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -143,3 +144,19 @@ def test_all_tasks_get_about_as_many_packed_rows(spark, monkeypatch):
     packed = boosting._packed(rows, 50_000, boosting._splits(np.arange(4.0)[:, None], 32))
     sizes = packed.mapPartitions(lambda blocks: [sum(len(block["sign"]) for block in blocks)])
     assert sizes.collect() == [12_500] * 4
+
+
+def test_a_fit_pickles_the_code_of_its_levels_only_once(rows, monkeypatch):
+    pickled, sums = [], boosting._sums
+
+    class Counted:
+        __call__ = staticmethod(sums)
+
+        def __reduce__(self):
+            pickled.append(self)
+            return partial, (sums,)
+
+    monkeypatch.setattr(training, "MAX_UNPACKED_ROWS", 0)
+    monkeypatch.setattr(boosting, "_sums", Counted())
+    assert fitted(rows, replace(SAMPLED, trees=2)).classifier.totalNumNodes == 30
+    assert len(pickled) == 1
