@@ -1,12 +1,14 @@
 """Large boosted-tree models applied to batches of rows, against MLlib's scores."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.ml.classification import GBTClassificationModel
 
 from lapsewatch.model import metrics, selection, training
 from lapsewatch.model.explanations import explain
 from lapsewatch.model.training import ChurnModel
+from lapsewatch.model.tree_arrays import Tree, TreeArrays
 from lapsewatch.queries.catalog import all_queries
 from lapsewatch.settings import ModelSettings
 from lapsewatch.storage.outputs import Output
@@ -100,3 +102,30 @@ def test_a_loaded_model_scores_without_being_saved_again(features, trained, monk
     score_in_batches(monkeypatch)
     monkeypatch.setattr(GBTClassificationModel, "save", lambda *_: pytest.fail("saved again"))
     assert_same_table(ChurnModel.load(saved).score(features), expected)
+
+
+def test_no_row_is_walked_through_the_upper_levels_by_itself(features, trained):
+    model, _ = trained
+    vectors = model.encoder.with_array(features).toArrow()["vector"].combine_chunks()
+
+    class Unwalked(np.ndarray):
+        def take(self, *_):
+            pytest.fail("each row looked up its next node")
+
+    trees = [tree._replace(children=tree.children.view(Unwalked)) for tree in model.trees.trees]
+    found = [leaves.tolist() for _, leaves in model.trees._replace(trees=trees).leaves(vectors)]
+    assert found == [leaves.tolist() for _, leaves in model.trees.leaves(vectors)]
+
+
+@pytest.mark.parametrize("depth", [1, 8, 11])
+def test_batches_of_any_size_reach_their_leaves_at_any_depth(depth):
+    # Node 2n sends the value n to its leaf 2n + 1, and larger values on to node 2n + 2.
+    nodes = np.arange(2 * depth + 1)
+    is_inner = (nodes % 2 == 0) & (nodes < 2 * depth)
+    children = nodes[:, None] + is_inner[:, None] * np.array([1, 2])
+    tree = Tree(nodes // 2 * is_inner, children, 1.0 * nodes, list(nodes[is_inner, None]))
+    arrays = TreeArrays(np.zeros(depth, int), np.arange(depth), [tree], [tree.upper_paths()], 1)
+    for size in (0, 1, 64, 65, 1_000):
+        values = np.arange(size) % 13
+        ((_, leaves),) = arrays.leaves(pa.array(values[:, None].tolist(), pa.list_(pa.float64())))
+        assert leaves.tolist() == np.minimum(2 * values + 1, 2 * depth).tolist()
