@@ -209,3 +209,17 @@ def test_deliveries_with_nothing_usable_are_all_reported(dirty):
         ("roster_workbooks", None, "unreadable", 1),
     ]
     assert ingest.ingest_program_workbooks(dirty.spark, dirty.folder).isEmpty()
+
+
+def test_only_large_parts_are_streamed_and_give_the_same_rows(monkeypatch):
+    data = xlsx("".join(xlsx_row(number, ["Ana", number, None, 2.5]) for number in range(1, 40)))
+    with monkeypatch.context() as patch:
+        patch.setattr(sheets, "iterparse", lambda _: pytest.fail("a small part was streamed"))
+        at_once = list(sheets.xlsx_rows(data))
+    monkeypatch.setattr(sheets, "_MAX_UNSTREAMED_PART", 0)
+    assert len(at_once) == 39 and list(sheets.xlsx_rows(data)) == at_once
+
+
+def test_a_small_part_with_two_faults_reports_the_first():
+    with pytest.raises(ValueError, match="many"):
+        list(sheets.xlsx_rows(xlsx('<row r="1"><c r="A1"><v>many</v></c></row><row></c>')))
